@@ -1,0 +1,93 @@
+"""A stored table with one row per key, which takes upserts without being rewritten."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from toxledger.operators.ordered import keep_first
+from toxledger.operators.rows import union_all
+from toxledger.sources import filesystem
+from toxledger.sources.tables import MissingTableError
+
+
+class KeyedTable:
+    """Numbered Parquet folders: a snapshot, then the rows that changed in each later version.
+
+    An upsert writes one new folder and never touches an older one, so readers see either all of
+    it or none of it, and a failure leaves the table as it was. Every ``snapshot_every`` versions
+    the whole table is written again, which keeps reads short. Folders older than the newest
+    snapshot are no longer read and may be expired. Keys are never null, and there is one writer
+    at a time.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, key: Sequence[str], snapshot_every: int = 16
+    ) -> None:
+        self.spark = spark
+        self.folder = folder
+        self.key = list(key)
+        self.snapshot_every = snapshot_every
+
+    def exists(self) -> bool:
+        """Whether any version was completely written."""
+        return bool(self._live_versions())
+
+    def read(self) -> DataFrame:
+        """The current rows. Later upserts do not change what the returned frame holds."""
+        return self._read(self._live_versions())
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert ``rows``, one per key, replacing stored rows with the same key."""
+        live = self._live_versions()
+        self._write(rows, max(live, default=-1) + 1, live)
+
+    def accumulate(
+        self, rows: DataFrame, version: int, combine: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Fold ``rows`` into the stored rows with the same keys, at most once per ``version``.
+
+        ``combine`` reduces stored and new rows to one row per key. A stream passes its batch id as
+        the version, so a batch that is replayed after a failure is not counted again.
+        """
+        live = self._live_versions()
+        if version <= max(live, default=-1):
+            return
+        if live:
+            touched = self._read(live).join(rows.select(*self.key), self.key, "left_semi")
+            rows = combine(touched.unionByName(rows))
+        self._write(rows, version, live)
+
+    def _live_versions(self) -> dict[int, str]:
+        """The folders of the newest snapshot and of the changes since, oldest first."""
+        live = {}
+        for path in reversed(filesystem.glob(self.spark, filesystem.join(self.folder, "[0-9]*"))):
+            if filesystem.is_committed(self.spark, path):
+                version, kind = path.rpartition("/")[2].split("-")
+                live[int(version)] = path
+                if kind == "snapshot":
+                    break
+        return dict(sorted(live.items()))
+
+    def _read(self, live: dict[int, str]) -> DataFrame:
+        if not live:
+            raise MissingTableError(f"No table is stored in {self.folder}")
+        snapshot_path, *change_paths = live.values()
+        snapshot = self.spark.read.parquet(snapshot_path)
+        if not change_paths:
+            return snapshot
+        changes = union_all(
+            self.spark.read.schema(snapshot.schema).parquet(path).withColumn("_age", F.lit(age))
+            for age, path in enumerate(reversed(change_paths))
+        )
+        return self._overlay(snapshot, keep_first(changes, self.key, ["_age"]).drop("_age"))
+
+    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        unchanged = base.join(changes.select(*self.key), self.key, "left_anti")
+        return changes.unionByName(unchanged)
+
+    def _write(self, rows: DataFrame, version: int, live: dict[int, str]) -> None:
+        kind = "changes" if 0 < len(live) < self.snapshot_every else "snapshot"
+        if live and kind == "snapshot":
+            rows = self._overlay(self._read(live), rows)
+        rows.write.mode("overwrite").parquet(filesystem.join(self.folder, f"{version:012d}-{kind}"))
