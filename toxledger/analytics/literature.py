@@ -1,0 +1,124 @@
+"""The five dose-finding fields that registries do not hold, from publication-linked evidence.
+
+Where the text of a publication is at hand, its statements are quoted. Otherwise the fields are
+estimated from the results that the published trials posted. Estimates are leads for a curator, not
+findings: events are not reported per dose.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from toxledger.analytics.dosing import DRUG_AND_UNIT, dose_toxicity_slopes
+from toxledger.analytics.safety import EVENT, most_reported_events
+from toxledger.clinical.trials import LITERATURE_COLUMNS
+from toxledger.functions import dosage
+from toxledger.functions.events import is_high_grade
+from toxledger.functions.text import strip
+from toxledger.functions.vocabulary import DOSE_FINDING_PHASES
+from toxledger.operators.joins import fan_out, lookup, side_by_side
+from toxledger.operators.ordered import collect_in_order, commonest, first_non_null
+from toxledger.operators.rows import filter_computed
+from toxledger.sources.scratch import materialize
+
+# A dose is not tolerated once a third of the patients have a dose-limiting event.
+_TOLERATED_PCT = 33.33
+
+# The phases that test the dose which dose finding recommended.
+_PHASE_TWO = ("II", "II/III")
+
+# A smaller change in the share of high grades per doubling of the dose counts as none.
+_NOTABLE_SLOPE = 0.01
+
+_DESCRIBED_EVENTS = 3
+
+# How publications speak of each field.
+_DLT = r"\b(?:dose[- ]limiting toxicit(?:y|ies)|dlts?)\b"
+_MTD = r"\b(?:maximum[- ]tolerated dose|mtd)\b"
+_RP2D = r"\b(?:recommended phase (?:2|ii) dose|rp2d)\b"
+_DOSE_DEPENDENT = r"\bdose[- ](?:dependent|related)\b"
+_TOXICITY = r"toxicit|adverse event|side effect"
+_DENIAL = r"\b(?:no|not|none|neither|without)\b"
+
+
+def quoted_fields(reading_list: DataFrame, publications: DataFrame) -> DataFrame:
+    """What each drug's publications state, from those whose ``text`` names the drug.
+
+    Where they differ, a reported toxicity beats its denial, and else the publication with the
+    lowest id and its earliest sentence win. Each text is parsed once, however many drugs cite it.
+    """
+    sentences = publications.select(
+        "pmid_or_doi", F.posexplode(F.split("text", r"(?<=[.!?])\s+")).alias("sentence_no", "sentence")
+    )
+    said = F.lower("sentence")
+    denied = said.rlike(_DENIAL)
+
+    def dose_after(term: str) -> Column:
+        # The clause ends at the next term, so that one field does not take another's dose.
+        clause = F.regexp_extract(said, f"(?s){term}((?:{term}|(?!{_MTD}|{_RP2D}|;).)*+)", 1)
+        dose = dosage.dose_summary(dosage.dose_amount(clause), dosage.dose_unit(clause))
+        return F.when(~clause.rlike(_DENIAL), dose)
+
+    about_pattern = said.rlike(_DOSE_DEPENDENT) & said.rlike(_TOXICITY)
+    statements = sentences.select(
+        "pmid_or_doi",
+        F.struct("pmid_or_doi", "sentence_no", "sentence").alias("position"),
+        F.when(said.rlike(_DLT), ~denied).alias("has_dlt"),
+        F.when(said.rlike(_DLT) & ~denied, strip(F.col("sentence"))).alias("dlt_description"),
+        dose_after(_MTD).alias("mtd_value"),
+        dose_after(_RP2D).alias("rp2d_value"),
+        F.when(about_pattern, F.when(denied, "flat").otherwise("rising")).alias("dose_toxicity_pattern"),
+    )
+    texts = [name for name, kind in LITERATURE_COLUMNS.items() if kind == "string"]
+    telling = filter_computed(statements, F.col("has_dlt").isNotNull() | F.coalesce(*texts).isNotNull())
+
+    cited = lookup(reading_list, publications.select("pmid_or_doi", "text"), "pmid_or_doi")
+    about_drug = cited.where(F.lower("text").contains(F.lower("drug_name")) & (F.col("drug_name") != ""))
+    sources = about_drug.select("drug_name", "pmid_or_doi").distinct()
+    return fan_out(telling, sources, "pmid_or_doi").groupBy("drug_name").agg(
+        F.bool_or("has_dlt").alias("has_dlt"),
+        *(first_non_null(name, "position").alias(name) for name in texts),
+    )
+
+
+def estimated_fields(trials: DataFrame, own: DataFrame, events: DataFrame) -> DataFrame:
+    """Estimates from stored ``trials`` (drug, study and phase), their own arms and their events.
+
+    A serious event of grade 3 or more in a dose-finding trial counts as dose-limiting. The maximum
+    tolerated dose is the highest dose of such a trial in which no dose-limiting event struck a
+    third of the patients, and the recommended dose is the commonest in phase II. Doses are compared
+    only in the drug's usual unit.
+    """
+    dose_finding = F.col("trial_phase").isin(*DOSE_FINDING_PHASES)
+    limiting = F.when(F.col("severity_grade").isNotNull(), F.col("is_serious") & is_high_grade(F.col("severity_grade")))
+    too_frequent = F.coalesce(F.col("frequency_pct") >= _TOLERATED_PCT, F.lit(False))
+    verdicts = events.groupBy("study_id").agg(
+        F.bool_or(limiting).alias("has_dlt"), (~F.bool_or(limiting & too_frequent)).alias("tolerated")
+    ).dropna(subset="has_dlt")
+    early = lookup(trials.where(dose_finding), verdicts, "study_id", how="inner")
+    flags = early.groupBy("drug_name").agg(F.bool_or("has_dlt").alias("has_dlt"))
+
+    limiting_events = events.where(limiting & (F.col(EVENT) != ""))
+    named = most_reported_events(trials.where(dose_finding).drop("trial_phase"), limiting_events, _DESCRIBED_EVENTS)
+    names = collect_in_order(F.col(EVENT), F.col("event_rank"))
+    descriptions = named.groupBy("drug_name").agg(F.array_join(names, "; ").alias("dlt_description"))
+
+    arms = materialize(lookup(own, commonest(own, ["drug_name"], "dose_unit"), *DRUG_AND_UNIT, how="left_semi"))
+    dose = dosage.dose_summary(F.col("dose_amount"), F.col("dose_unit"))
+    tolerated = arms.join(early.where("tolerated"), ["drug_name", "study_id"], "left_semi")
+    highest = tolerated.groupBy("drug_name").agg(F.max_by(dose, "dose_amount").alias("mtd_value"))
+    later = arms.join(trials.where(F.col("trial_phase").isin(*_PHASE_TWO)), ["drug_name", "study_id"], "left_semi")
+    recommended = commonest(later.withColumn("rp2d_value", dose), ["drug_name"], "rp2d_value")
+
+    slope = F.col("slope")
+    pattern = F.when(slope > _NOTABLE_SLOPE, "rising").when(slope < -_NOTABLE_SLOPE, "falling").otherwise("flat")
+    patterns = dose_toxicity_slopes(arms, events).select("drug_name", pattern.alias("dose_toxicity_pattern"))
+    return side_by_side([flags, descriptions, highest, recommended, patterns], "drug_name")
+
+
+def prefer_quotes(quoted: DataFrame | None, estimated: DataFrame) -> DataFrame:
+    """One row per drug that says its ``evidence``. Quotes and estimates are never mixed."""
+    estimated = estimated.withColumn("evidence", F.lit("estimated from posted results"))
+    if quoted is None:
+        return estimated
+    unquoted = estimated.join(quoted, "drug_name", "left_anti")
+    return quoted.withColumn("evidence", F.lit("publication text")).unionByName(unquoted)

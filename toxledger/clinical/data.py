@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from toxledger.clinical import drugs, events, studies
 from toxledger.clinical.organs import OrganRules
+from toxledger.sources import filesystem
 from toxledger.sources.fields import RELATION_FIELDS, resolve_columns
-from toxledger.sources.tables import read_table, with_row_order
+from toxledger.sources.tables import read_table, table_path, with_row_order
 
 
 class TrialData:
@@ -25,6 +26,10 @@ class TrialData:
         self._stored_as = stored_as or {}
         self._opened: dict[str, DataFrame] = {}
 
+    def has(self, name: str) -> bool:
+        """Whether the export holds an optional table."""
+        return filesystem.exists(self.spark, table_path(self.folder, self._stored_as.get(name, name)))
+
     def stored(self, name: str) -> DataFrame:
         """A raw table exactly as it is stored."""
         if name not in self._opened:

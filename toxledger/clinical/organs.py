@@ -82,3 +82,8 @@ def primary_organs(summaries: DataFrame, rules: OrganRules) -> DataFrame:
     tagged = rules.tag(pieces.withColumn("piece", strip(F.col("piece"))), "piece")
     primary = commonest(tagged, ["study_id"], "organ_system", ties="position")
     return primary.withColumnRenamed("organ_system", "primary_toxic_organ_system")
+
+
+def with_primary_organ(summaries: DataFrame, rules: OrganRules) -> DataFrame:
+    """Add the result of :func:`primary_organs` to the study summaries themselves."""
+    return summaries.join(primary_organs(summaries, rules), "study_id", "left")

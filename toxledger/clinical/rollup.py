@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from toxledger.functions.dosage import dose_range
 from toxledger.operators.ordered import ListRule, commonest, distinct_lists, first_non_null
+from toxledger.sources.scratch import materialize
 
 DRUG = "drug_name_clean"
 
@@ -105,15 +106,14 @@ TRIAL_COLUMNS = (
     "study_source",
 )
 DOSAGE_COLUMNS = ("dose_range", "dose_unit", "routes", "frequencies", "is_used_in_combination")
-SAFETY_COLUMNS = (
+EVENT_COLUMNS = (
     "adverse_event_names",
     "ae_frequency_data",
     "severity_grades",
     "primary_toxic_organ_system",
     "high_grade_toxicity_present",
-    "source_type",
-    "pmid_or_doi",
 )
+SAFETY_COLUMNS = (*EVENT_COLUMNS, "source_type", "pmid_or_doi")
 
 
 def rollup_inputs(trials: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -141,3 +141,8 @@ def roll_up(trials: DataFrame, columns: Sequence[str] | None = None) -> DataFram
         values = rule.per_drug(trials, rule.source).withColumnRenamed(rule.source, name)
         drugs = drugs.join(values, DRUG, "left")
     return drugs.select(F.col(DRUG).alias("drug_name"), *columns)
+
+
+def roll_up_computed(trials: DataFrame, columns: Sequence[str] = tuple(RULES)) -> DataFrame:
+    """:func:`roll_up` for rows that are not stored. Their inputs are computed once beforehand."""
+    return roll_up(materialize(rollup_inputs(trials, columns)), columns)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from toxledger.clinical import gold, quality
 from toxledger.clinical.gold import TARGET_DRUG_COUNT
 from toxledger.clinical.rollup import roll_up
+from toxledger.operators.ordered import Order
 from toxledger.plans.stages import enrich_drug_trials
 from toxledger.sources.workspace import Workspace
 
@@ -39,6 +40,13 @@ def store_coverage(gold_table: DataFrame, workspace: Workspace) -> DataFrame:
     return coverage
 
 
+def repair_drug_table(drugs: DataFrame, order: Order, workspace: Workspace) -> DataFrame:
+    """Check a drug table from any source, store its repaired form and return the findings."""
+    repaired, findings = gold.validate_drugs(drugs, order)
+    workspace.save(repaired, "repaired_drugs")
+    return findings
+
+
 def publish(top_drugs: DataFrame, workspace: Workspace) -> DataFrame:
     """Validate the top drugs and write all exports. Returns the gold CSV as read back.
 

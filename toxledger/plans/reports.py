@@ -7,13 +7,13 @@ from toxledger.clinical import gold, quality
 from toxledger.clinical.data import TrialData
 from toxledger.clinical.drugs import standardize_drugs
 from toxledger.clinical.events import event_names
-from toxledger.clinical.organs import primary_organs
+from toxledger.clinical.organs import primary_organs, with_primary_organ
+from toxledger.clinical.rollup import roll_up_computed
 from toxledger.clinical.trials import drug_trials
 from toxledger.operators.profiling import commonest_values, count_values
 from toxledger.operators.ranking import exact_summary
 from toxledger.plans.publishing import GOLD_TABLE, SAMPLE_ROWS, store_coverage
-from toxledger.plans.rollups import scored_drugs
-from toxledger.plans.stages import toxicity_rows
+from toxledger.plans.stages import enriched_rows, toxicity_rows
 from toxledger.sources.scratch import materialize
 from toxledger.sources.workspace import Workspace
 
@@ -27,20 +27,24 @@ SHOWN_VALUES = {
 }
 
 
+def _best_drugs(data: TrialData, count: int) -> DataFrame:
+    """The gold columns and rank of the best drugs, without storing any stage."""
+    scored = materialize(gold.with_score(roll_up_computed(enriched_rows(data))))
+    return gold.top_drugs(scored, count)
+
+
 def _gold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold.top_drugs(scored_drugs(TrialData(spark, data_dir))).drop("drug_rank")
+    return _best_drugs(TrialData(spark, data_dir), gold.TARGET_DRUG_COUNT).drop("drug_rank")
 
 
-def _scoring_inputs(data: TrialData) -> DataFrame:
+def scoring_inputs(data: TrialData) -> DataFrame:
     """The drug-trial columns that decide a drug's rank."""
-    names = event_names(data.events)
     trials = drug_trials(
         data.drugs,
         data.studies.drop("row_no"),
         data.conditions,
         data.dosage,
-        names,
-        primary_organs(names, data.organ_rules),
+        with_primary_organ(event_names(data.events), data.organ_rules),
     )
     return gold.scoring_inputs(trials)
 
@@ -54,7 +58,7 @@ def gold_coverage_report(
 
 def gold_sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 best ranked rows of the gold table with their rank, to look over before a release."""
-    return gold.top_drugs(scored_drugs(TrialData(spark, data_dir)), SAMPLE_ROWS).orderBy("drug_rank")
+    return _best_drugs(TrialData(spark, data_dir), SAMPLE_ROWS).orderBy("drug_rank")
 
 
 def unpack_gold_events(
@@ -103,13 +107,13 @@ def value_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def completeness_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many drugs reach each completeness score, and how many of them make the gold table."""
-    scores = gold.rank_keys_from_trials(_scoring_inputs(TrialData(spark, data_dir)))
+    scores = gold.rank_keys_from_trials(scoring_inputs(TrialData(spark, data_dir)))
     return gold.score_distribution(scores)
 
 
 def size_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """A plausibility check: the median enrolment, and the median and most trials per gold drug."""
-    trials = materialize(_scoring_inputs(TrialData(spark, data_dir)))
+    trials = materialize(scoring_inputs(TrialData(spark, data_dir)))
     gold_drugs = gold.top_ranks(gold.rank_keys_from_trials(trials))
     values = trials.select(F.lit("size").alias("measure"), F.col("sample_size").alias("value")).union(
         gold_drugs.select(F.lit("trials"), F.col("num_trials").cast("double"))

@@ -1,32 +1,12 @@
 """Jobs with one row per drug, each for one subject of the gold table and from only its inputs."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
-from toxledger.clinical import gold, rollup
+from toxledger.clinical import rollup
 from toxledger.clinical.data import TrialData
 from toxledger.clinical.events import study_events
-from toxledger.clinical.organs import primary_organs
+from toxledger.clinical.organs import with_primary_organ
 from toxledger.clinical.trials import drug_trials
-from toxledger.plans.stages import enriched_rows
-from toxledger.sources.scratch import materialize
-
-
-def roll_up_columns(trials: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Compute the inputs of the drug ``columns`` once, and roll them up."""
-    return rollup.roll_up(materialize(rollup.rollup_inputs(trials, columns)), columns)
-
-
-def safety_tables(data: TrialData, events: DataFrame) -> list[DataFrame]:
-    """The study tables behind a drug's safety columns, for the given cleaned events."""
-    summaries = study_events(events)
-    return [summaries, primary_organs(summaries, data.organ_rules), data.publications]
-
-
-def scored_drugs(data: TrialData) -> DataFrame:
-    """All gold columns and the completeness score of every drug, without storing any stage."""
-    return materialize(gold.with_score(roll_up_columns(enriched_rows(data), list(rollup.RULES))))
 
 
 def drug_identity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,17 +18,18 @@ def drug_trial_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """In how many trials each drug was tested, in which phases, for what and on whom."""
     data = TrialData(spark, data_dir)
     trials = drug_trials(data.drugs, data.studies.drop("row_no"), data.conditions)
-    return roll_up_columns(trials, rollup.TRIAL_COLUMNS)
+    return rollup.roll_up_computed(trials, rollup.TRIAL_COLUMNS)
 
 
 def drug_dosage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The doses, routes and schedules of each drug's trials, and whether any combined drugs."""
     data = TrialData(spark, data_dir)
-    return roll_up_columns(drug_trials(data.drugs, data.dosage), rollup.DOSAGE_COLUMNS)
+    return rollup.roll_up_computed(drug_trials(data.drugs, data.dosage), rollup.DOSAGE_COLUMNS)
 
 
 def drug_safety_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The adverse events, main organ system, high-grade flag and sources of each drug's trials."""
     data = TrialData(spark, data_dir)
-    trials = drug_trials(data.drugs, *safety_tables(data, data.events))
-    return roll_up_columns(trials, rollup.SAFETY_COLUMNS)
+    events = with_primary_organ(study_events(data.events), data.organ_rules)
+    trials = drug_trials(data.drugs, events, data.publications)
+    return rollup.roll_up_computed(trials, rollup.SAFETY_COLUMNS)

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from toxledger.clinical import quality, trials
+from toxledger.clinical import trials
 from toxledger.clinical.data import TrialData
 from toxledger.clinical.drugs import APPROVAL_FLAGS
 from toxledger.clinical.events import event_gravity, event_names, study_events
-from toxledger.clinical.organs import primary_organs
+from toxledger.clinical.organs import primary_organs, with_primary_organ
 from toxledger.clinical.studies import COHORT_COLUMNS, TRIAL_INFO_COLUMNS, first_records
 from toxledger.clinical.trials import DRUG_TRIAL_COLUMNS, ROW_KEY, attach, drug_trials
 from toxledger.functions.numbers import percent
@@ -163,15 +163,13 @@ def derive_toxicity_profile(
 
 def enriched_rows(data: TrialData) -> DataFrame:
     """The whole drug-trial table, straight from the raw tables."""
-    events = study_events(data.events)
     rows = drug_trials(
         data.drugs,
         data.studies.select("study_id", *TRIAL_INFO_COLUMNS, *COHORT_COLUMNS),
         data.conditions,
         data.dosage,
         data.publications,
-        events,
-        primary_organs(events, data.organ_rules),
+        with_primary_organ(study_events(data.events), data.organ_rules),
     )
     return rows.select(*DRUG_TRIAL_COLUMNS)
 

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from toxledger.operators.joins import lookup
 from toxledger.operators.ordered import keep_first
 from toxledger.operators.rows import union_all
 from toxledger.sources import filesystem
@@ -17,8 +18,7 @@ class KeyedTable:
     An upsert writes one new folder and never touches an older one, so readers see either all of
     it or none of it, and a failure leaves the table as it was. Every ``snapshot_every`` versions
     the whole table is written again, which keeps reads short. Folders older than the newest
-    snapshot are no longer read and may be expired. Keys are never null, and there is one writer
-    at a time.
+    snapshot are no longer read and may be expired. There is one writer at a time.
     """
 
     def __init__(
@@ -54,7 +54,7 @@ class KeyedTable:
         if version <= max(live, default=-1):
             return
         if live:
-            touched = self._read(live).join(rows.select(*self.key), self.key, "left_semi")
+            touched = lookup(self._read(live), rows.select(*self.key), *self.key, how="left_semi")
             rows = combine(touched.unionByName(rows))
         self._write(rows, version, live)
 
@@ -80,14 +80,16 @@ class KeyedTable:
             self.spark.read.schema(snapshot.schema).parquet(path).withColumn("_age", F.lit(age))
             for age, path in enumerate(reversed(change_paths))
         )
-        return self._overlay(snapshot, keep_first(changes, self.key, ["_age"]).drop("_age"))
-
-    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        unchanged = base.join(changes.select(*self.key), self.key, "left_anti")
-        return changes.unionByName(unchanged)
+        changed = keep_first(changes, self.key, ["_age"]).drop("_age")
+        unchanged = lookup(snapshot, changes.select(*self.key), *self.key, how="left_anti")
+        return changed.unionByName(unchanged)
 
     def _write(self, rows: DataFrame, version: int, live: dict[int, str]) -> None:
-        kind = "changes" if 0 < len(live) < self.snapshot_every else "snapshot"
-        if live and kind == "snapshot":
-            rows = self._overlay(self._read(live), rows)
-        rows.write.mode("overwrite").parquet(filesystem.join(self.folder, f"{version:012d}-{kind}"))
+        def store(table: DataFrame, kind: str) -> None:
+            path = filesystem.join(self.folder, f"{version:012d}-{kind}")
+            # Only a failed attempt at this same version can have left anything at this path.
+            table.write.mode("overwrite").parquet(path)
+
+        store(rows, "changes" if live else "snapshot")
+        if len(live) >= self.snapshot_every:
+            store(self.read(), "snapshot")

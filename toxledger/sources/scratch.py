@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,3 +38,12 @@ def materialize(df: DataFrame) -> DataFrame:
     path = filesystem.join(_scratch_folder(spark), uuid.uuid4().hex)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` on the executors for a block of work. What is lost there is recomputed."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
