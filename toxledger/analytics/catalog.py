@@ -9,13 +9,13 @@ from toxledger.functions.text import blank_to_null, strip
 from toxledger.operators.fuzzy import near_matches
 from toxledger.operators.joins import fan_out, lookup
 from toxledger.operators.ordered import first_non_null
-from toxledger.operators.rows import filter_computed
+from toxledger.operators.rows import filter_computed, without_nulls
 from toxledger.sources.scratch import materialize
 
 
 def _by_drugbank_id(mechanisms: DataFrame) -> DataFrame:
     identified = mechanisms.withColumn("drugbank_id_clean", blank_to_null(strip(F.col("drugbank_id"))))
-    return identified.dropna(subset="drugbank_id_clean")
+    return without_nulls(identified, "drugbank_id_clean")
 
 
 def drug_mechanisms(drugs: DataFrame, mechanisms: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def drug_mechanisms(drugs: DataFrame, mechanisms: DataFrame) -> DataFrame:
 
 def drug_targets(drugs: DataFrame, mechanisms: DataFrame) -> DataFrame:
     """Each pair of ``drug_name`` and ``target_name`` once."""
-    targets = _by_drugbank_id(mechanisms).select("drugbank_id_clean", "target_name").dropna().distinct()
+    targets = without_nulls(_by_drugbank_id(mechanisms).select("drugbank_id_clean", "target_name")).distinct()
     identities = roll_up(drugs, ["drugbank_id_clean"])
     return identities.join(targets, "drugbank_id_clean").select("drug_name", "target_name")
 

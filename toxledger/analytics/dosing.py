@@ -8,7 +8,7 @@ from toxledger.functions import dosage
 from toxledger.functions.events import is_high_grade
 from toxledger.operators.joins import BLOCK_SIZE, lookup, substring_join
 from toxledger.operators.ranking import exact_summary
-from toxledger.operators.rows import filter_computed
+from toxledger.operators.rows import filter_computed, without_nulls
 from toxledger.sources.scratch import materialize
 
 DRUG_AND_UNIT = ["drug_name", "dose_unit"]
@@ -63,7 +63,7 @@ def dose_toxicity_slopes(own: DataFrame, events: DataFrame, min_studies: int = 3
     Each study with grades is one point, at the highest of its :func:`own_arms` in the unit.
     """
     high_share = F.avg(is_high_grade(F.col("severity_grade")).cast("int"))
-    shares = events.groupBy("study_id").agg(high_share.alias("y")).dropna()
+    shares = without_nulls(events.groupBy("study_id").agg(high_share.alias("y")))
     doses = own.groupBy(*DRUG_AND_UNIT, "study_id").agg(F.log2(F.max("dose_amount")).alias("x"))
     fitted = lookup(doses, shares, "study_id", how="inner").groupBy(*DRUG_AND_UNIT).agg(
         F.count("*").alias("num_studies"),

@@ -8,6 +8,7 @@ from toxledger.functions.text import blank_to_null, strip, translate
 from toxledger.functions.vocabulary import DOSE_FINDING_PHASES, PHASE_ORDER
 from toxledger.operators.joins import fan_out, lookup, side_by_side
 from toxledger.operators.ordered import commonest
+from toxledger.operators.rows import without_nulls
 
 _LANDSCAPE_LEVELS = ("study_source", "trial_phase", "start_year")
 
@@ -76,6 +77,6 @@ def stop_reasons(drug_studies: DataFrame, outcomes: DataFrame) -> DataFrame:
         F.count_if("for_safety").alias("safety_stops"),
         (F.count_if("stopped") / F.count("*")).alias("stop_share"),
     )
-    reasons = outcomes.select("study_id", reason.alias("main_reason")).dropna().distinct()
+    reasons = without_nulls(outcomes.select("study_id", reason.alias("main_reason"))).distinct()
     main_reasons = commonest(fan_out(reasons, drug_studies, "study_id"), ["drug_name"], "main_reason")
     return counts.join(main_reasons, "drug_name", "left")

@@ -93,7 +93,7 @@ def estimated_fields(trials: DataFrame, own: DataFrame, events: DataFrame) -> Da
     too_frequent = F.coalesce(F.col("frequency_pct") >= _TOLERATED_PCT, F.lit(False))
     verdicts = events.groupBy("study_id").agg(
         F.bool_or(limiting).alias("has_dlt"), (~F.bool_or(limiting & too_frequent)).alias("tolerated")
-    ).dropna(subset="has_dlt")
+    ).where(F.col("has_dlt").isNotNull())
     early = lookup(trials.where(dose_finding), verdicts, "study_id", how="inner")
     flags = early.groupBy("drug_name").agg(F.bool_or("has_dlt").alias("has_dlt"))
 

@@ -7,6 +7,7 @@ from toxledger.clinical.events import event_gravity
 from toxledger.operators.cooccurrence import CoOccurrence
 from toxledger.operators.graphs import connected_components, trace_roots
 from toxledger.operators.joins import lookup
+from toxledger.operators.rows import without_nulls
 from toxledger.sources.scratch import materialize
 
 # The relation types whose target is another study.
@@ -23,9 +24,9 @@ def _with_component(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
 def study_families(studies: DataFrame, relations: DataFrame) -> DataFrame:
     """Each known or linked study with the lowest id and the size of its family."""
     links = relations.where(F.col("relation_type").isin(*STUDY_LINK_TYPES))
-    links = links.select("study_id", "related_id").dropna()
+    links = without_nulls(links.select("study_id", "related_id"))
     linked_ids = links.select(F.explode(F.array(*links.columns)))
-    ids = studies.select("study_id").dropna().union(linked_ids).distinct()
+    ids = without_nulls(studies.select("study_id")).union(linked_ids).distinct()
     members = _with_component(ids, "study_id", links)
     families = members.groupBy("component").agg(
         F.min("study_id").alias("family_id"), F.count("*").alias("family_size")

@@ -13,7 +13,7 @@ from toxledger.functions.numbers import percent
 from toxledger.operators.itemsets import frequent_sets
 from toxledger.operators.joins import fan_out, lookup
 from toxledger.operators.ordered import top_per_group
-from toxledger.operators.rows import filter_computed
+from toxledger.operators.rows import filter_computed, without_nulls
 from toxledger.sources.scratch import materialize
 
 EVENT = "ae_name_clean"
@@ -29,7 +29,7 @@ def row_counts() -> list[Column]:
 
 def named_events(events: DataFrame) -> DataFrame:
     """The cleaned events that have both a study and a name."""
-    return filter_computed(events.dropna(subset="study_id"), F.col(EVENT).isNotNull())
+    return filter_computed(without_nulls(events, "study_id"), F.col(EVENT).isNotNull())
 
 
 def pooled_incidence(drug_studies: DataFrame, events: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def most_reported_events(drug_studies: DataFrame, events: DataFrame, k: int = 20
 
 def organ_profiles(drug_studies: DataFrame, events: DataFrame, rules: OrganRules) -> DataFrame:
     """Each drug's event rows per organ system, and the system's share of the drug's rows."""
-    tagged = rules.tag(events.dropna(subset="study_id"))
+    tagged = rules.tag(without_nulls(events, "study_id"))
     mapped = filter_computed(tagged, F.col("organ_system").isNotNull())
     per_study = mapped.groupBy("study_id", "organ_system").agg(*row_counts())
     event_rows, *graver_rows = (F.sum(name).alias(name) for name in ROW_COUNTS)

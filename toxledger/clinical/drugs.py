@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from toxledger.functions.drugs import approval_flag, clean_drug_name
 from toxledger.functions.text import strip
-from toxledger.operators.rows import filter_computed
+from toxledger.operators.rows import filter_computed, without_nulls
 from toxledger.sources.fields import DRUG_FIELDS, Fields
 
 APPROVAL_FLAGS = ("fda_approved", "ema_approved", "pmda_approved")
@@ -44,5 +44,5 @@ def clean_drugs(raw: DataFrame) -> DataFrame:
 
 def drug_studies(drugs: DataFrame) -> DataFrame:
     """Which drug was tested in which study: each pair of ``drug_name`` and ``study_id`` once."""
-    placed = drugs.dropna(subset="study_id")
+    placed = without_nulls(drugs, "study_id")
     return placed.select(F.col("drug_name_clean").alias("drug_name"), "study_id").distinct()

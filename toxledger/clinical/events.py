@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from toxledger.functions.events import clean_event_name, frequency_pct, is_high_grade, serious_flag
+from toxledger.functions.events import clean_event_name, frequency_pct, is_high_grade, lacks_event_name, serious_flag
 from toxledger.functions.numbers import to_number, whole_part
 from toxledger.functions.text import blank_to_null
 from toxledger.operators.ordered import collect_in_order, first_distinct, top_per_group
-from toxledger.operators.rows import filter_computed
+from toxledger.operators.rows import filter_computed, without_nulls
 from toxledger.sources.fields import EVENT_FIELDS, Fields
 
 CLEAN_EVENT_COLUMNS = (
@@ -58,7 +58,7 @@ def with_faults(raw: DataFrame) -> DataFrame:
 
     faults = {
         "no_study": F.col("study_id").isNull(),
-        "no_name": blank_to_null(clean_event_name(fields["adverse_event_name"])).isNull(),
+        "no_name": lacks_event_name(fields["adverse_event_name"]),
         "bad_grade": unreadable("_grade"),
         "bad_count": unreadable("_affected") | unreadable("_at_risk") | (F.least(affected, at_risk) < 0),
         "zero_at_risk": at_risk == 0,
@@ -71,7 +71,7 @@ def with_faults(raw: DataFrame) -> DataFrame:
 
 def event_names(events: DataFrame, order: str = "row_no", cap: int = LISTED_NAMES) -> DataFrame:
     """Each study's first event names, and the number of all its distinct ones."""
-    placed = events.dropna(subset="study_id")
+    placed = without_nulls(events, "study_id")
     return first_distinct(placed, ["study_id"], "ae_name_clean", order, cap).select(
         "study_id",
         F.array_join("values", "; ").alias("adverse_event_names"),
@@ -81,7 +81,7 @@ def event_names(events: DataFrame, order: str = "row_no", cap: int = LISTED_NAME
 
 def event_gravity(events: DataFrame) -> DataFrame:
     """Each study's number of serious rows, and whether it has a high grade (null if ungraded)."""
-    by_study = events.dropna(subset="study_id").groupBy("study_id")
+    by_study = without_nulls(events, "study_id").groupBy("study_id")
     return by_study.agg(
         F.sum(F.col("is_serious").cast("long")).alias("serious_ae_count"),
         is_high_grade(F.max("severity_grade")).alias("has_high_grade"),
@@ -90,7 +90,7 @@ def event_gravity(events: DataFrame) -> DataFrame:
 
 def top_events(events: DataFrame, k: int = TOP_EVENTS) -> DataFrame:
     """Each study's ``k`` most frequent event rows, as a JSON array. The earlier row wins a tie."""
-    rated = filter_computed(events.dropna(subset="study_id"), F.col("frequency_pct").isNotNull())
+    rated = filter_computed(without_nulls(events, "study_id"), F.col("frequency_pct").isNotNull())
     top = top_per_group(rated, ["study_id"], [F.desc("frequency_pct"), "row_no"], k, "position")
     entry = F.struct(
         F.col("ae_name_clean").alias("name"),
@@ -107,7 +107,7 @@ def severity_histogram(events: DataFrame) -> DataFrame:
     Grades such as 2 and 2.5 share a key, which then shows the count of the highest of them.
     """
     grade = F.col("severity_grade")
-    graded = filter_computed(events.dropna(subset="study_id"), grade.isNotNull())
+    graded = filter_computed(without_nulls(events, "study_id"), grade.isNotNull())
     bars = (
         graded.groupBy("study_id", grade)
         .count()
@@ -135,7 +135,7 @@ def summarize_exports(main: DataFrame, second: DataFrame) -> DataFrame:
     events = (
         main.withColumn("from_second", F.lit(False))
         .unionByName(second.withColumn("from_second", F.lit(True)))
-        .dropna(subset="study_id")
+        .where(F.col("study_id").isNotNull())
     )
     # A decimal has room to put the second export behind every 64-bit row number, and unlike a
     # struct it can be aggregated by hashing.

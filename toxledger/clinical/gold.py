@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from toxledger.clinical.rollup import DRUG, RULES, rollup_inputs
 from toxledger.operators.ordered import Order, keep_first
 from toxledger.operators.ranking import top_rows, with_rank
+from toxledger.operators.rows import without_nulls
 
 # How many drugs the gold table holds.
 TARGET_DRUG_COUNT = 5000
@@ -157,7 +158,7 @@ def unpack_events(gold: DataFrame) -> DataFrame:
         F.from_json("severity_grades", HISTOGRAM_TYPE).alias("histogram"),
         F.from_json("ae_frequency_data", TOP_EVENTS_TYPE).alias("events"),
     ).select("drug_name", "histogram", F.posexplode_outer("events").alias("position", "event"))
-    return events.dropna(subset="position").select(
+    return without_nulls(events, "position").select(
         "drug_name",
         (F.col("position") + 1).alias("event_no"),
         F.col("event.name").alias("ae_name"),

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from toxledger.functions.evaluation import computed_once
 from toxledger.functions.text import strip
 from toxledger.functions.vocabulary import ORGAN_KEYWORDS
 from toxledger.operators.joins import lookup, substring_join
@@ -53,7 +54,7 @@ def _compile(rules: list[Row]) -> Column:
         f"{literal(rule.organ_system)} AS organ_system, {literal(rule.keyword)} AS keyword)"
         for rule in rules
     )
-    return F.expr(f"CASE {branches} END")
+    return computed_once(F.expr(f"CASE {branches} END"))
 
 
 def standard_rules(spark: SparkSession) -> DataFrame:

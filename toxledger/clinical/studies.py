@@ -13,6 +13,7 @@ from toxledger.functions.studies import (
     normalize_status,
 )
 from toxledger.operators.ordered import first_distinct, first_non_null, keep_first
+from toxledger.operators.rows import without_nulls
 from toxledger.sources.fields import CONDITION_FIELDS, INTERVENTION_FIELDS, STUDY_FIELDS, Fields
 
 TRIAL_INFO_COLUMNS = ("trial_phase", "current_status")
@@ -71,14 +72,14 @@ def latest_records(records: DataFrame) -> DataFrame:
     """
     record = F.struct(*(name for name in records.columns if name != "study_id"))
     newest = F.max_by(record, F.struct("posted_at", "row_no"))
-    identified = records.dropna(subset="study_id")
+    identified = without_nulls(records, "study_id")
     return identified.groupBy("study_id").agg(newest.alias("newest")).select("study_id", "newest.*")
 
 
 def study_conditions(conditions: DataFrame, cap: int = LISTED_CONDITIONS) -> DataFrame:
     """Each study's first indications and, as a list of its own, its first MeSH ids."""
     fields = Fields(conditions, CONDITION_FIELDS)
-    placed = conditions.dropna(subset="study_id")
+    placed = without_nulls(conditions, "study_id")
 
     def listed(field: str, name: str) -> DataFrame:
         values = placed.select("study_id", "row_no", fields[field].alias(field))
@@ -93,7 +94,7 @@ def study_conditions(conditions: DataFrame, cap: int = LISTED_CONDITIONS) -> Dat
 def study_mesh_ids(conditions: DataFrame) -> DataFrame:
     """Each pair of ``study_id`` and ``condition_mesh_id`` once."""
     mesh_id = Fields(conditions, CONDITION_FIELDS)["condition_mesh_id"]
-    return conditions.select("study_id", mesh_id.alias("condition_mesh_id")).dropna().distinct()
+    return without_nulls(conditions.select("study_id", mesh_id.alias("condition_mesh_id"))).distinct()
 
 
 def arms(disposition: DataFrame, drugs_only: bool = False) -> DataFrame:
@@ -111,7 +112,7 @@ def arms(disposition: DataFrame, drugs_only: bool = False) -> DataFrame:
 def study_interventions(disposition: DataFrame, cap: int = LISTED_INTERVENTIONS) -> DataFrame:
     """Each study's first drug intervention texts, and the number of all its distinct ones."""
     has_texts = "intervention_name" in Fields(disposition, INTERVENTION_FIELDS)
-    drug_arms = arms(disposition, drugs_only=True).dropna(subset="study_id").where(F.lit(has_texts))
+    drug_arms = without_nulls(arms(disposition, drugs_only=True), "study_id").where(F.lit(has_texts))
     return first_distinct(drug_arms, ["study_id"], "intervention_name", "row_no", cap).select(
         "study_id",
         F.array_join("values", " | ").alias("intervention_descriptions"),
@@ -151,7 +152,7 @@ def publication_links(relations: DataFrame) -> DataFrame:
     """
     is_publication = is_publication_link(F.col("relation_type"))
     labels_its_links = relations.where(is_publication).exists()
-    return relations.dropna(subset="study_id").where(is_publication | ~labels_its_links)
+    return without_nulls(relations, "study_id").where(is_publication | ~labels_its_links)
 
 
 def first_publications(relations: DataFrame) -> DataFrame:

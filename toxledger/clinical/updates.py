@@ -8,6 +8,7 @@ from toxledger.clinical.organs import OrganRules, with_primary_organ
 from toxledger.clinical.rollup import DRUG, SAFETY_COLUMNS, roll_up_computed
 from toxledger.clinical.trials import ROW_KEY, attach, drug_trials
 from toxledger.operators.periods import validity_periods
+from toxledger.operators.rows import without_nulls
 from toxledger.sources.keyed_table import KeyedTable
 from toxledger.sources.scratch import materialize
 from toxledger.sources.workspace import Workspace
@@ -24,7 +25,7 @@ def merge_studies(table: KeyedTable, incoming: DataFrame) -> DataFrame:
     is_newer = F.struct("posted_at") > F.col("stored")
     action = F.when(F.col("stored").isNull(), "inserted").when(is_newer, "updated")
     judged = incoming.join(stored, "study_id", "left").withColumn("merge_action", action)
-    changes = materialize(judged.dropna(subset="merge_action").drop("stored"))
+    changes = materialize(without_nulls(judged, "merge_action").drop("stored"))
 
     table.upsert(changes.drop("merge_action"))
     actions = changes.select("study_id", "merge_action")
@@ -33,7 +34,7 @@ def merge_studies(table: KeyedTable, incoming: DataFrame) -> DataFrame:
 
 def status_history(records: DataFrame) -> DataFrame:
     """Each study's periods of one status. Of records with the same time, the last to arrive counts."""
-    timed = records.dropna(subset=["study_id", "posted_at"]).groupBy("study_id", "posted_at")
+    timed = without_nulls(records, "study_id", "posted_at").groupBy("study_id", "posted_at")
     versions = timed.agg(F.max_by("current_status", "row_no").alias("current_status"))
     return validity_periods(versions, "study_id", "posted_at", "current_status")
 
@@ -61,7 +62,7 @@ class DrugSafetyStore:
         values, a batch may safely be applied again, for instance after a failure.
         """
         rows = self._workspace.load(self._DRUG_ROWS)
-        studies = materialize(batch.select("study_id").dropna().distinct())
+        studies = materialize(without_nulls(batch.select("study_id")).distinct())
         drugs = materialize(rows.join(studies, "study_id", "left_semi").select(DRUG).distinct())
         self._recompute(
             materialize(events.join(studies, "study_id", "left_semi")),

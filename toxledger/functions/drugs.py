@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, NumericType
 
+from toxledger.functions.evaluation import computed_once
 from toxledger.functions.text import strip, title_case
 from toxledger.functions.vocabulary import APPROVED_TEXTS, NOISE_DRUG_NAMES
 
@@ -13,7 +14,7 @@ from toxledger.functions.vocabulary import APPROVED_TEXTS, NOISE_DRUG_NAMES
 def clean_drug_name(name: Column, noise: Sequence[str] = NOISE_DRUG_NAMES) -> Column:
     """The stripped name in title case. Null for placebo and other noise; empty text stays."""
     stripped = strip(name)
-    return F.when(~F.lower(stripped).isin(*noise), title_case(stripped))
+    return F.when(~F.lower(computed_once(stripped)).isin(*noise), title_case(stripped))
 
 
 def approval_flag(flag: Column, data_type: DataType, any_text_counts: bool = False) -> Column:

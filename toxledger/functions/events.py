@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from toxledger.functions.evaluation import computed_once
 from toxledger.functions.numbers import percent, round_half_even
 from toxledger.functions.text import strip, title_case
 from toxledger.functions.vocabulary import SERIOUS_TEXTS
@@ -10,10 +11,18 @@ from toxledger.functions.vocabulary import SERIOUS_TEXTS
 # Severe, life-threatening and fatal events have this grade or a higher one.
 HIGH_GRADE = 3
 
+_MISSING_NAME = "nan"
+
 
 def clean_event_name(name: Column) -> Column:
     """The stripped name in title case. The text ``nan`` is null; empty text stays."""
-    return title_case(F.nullif(F.lower(strip(name)), F.lit("nan")))
+    lowered = F.lower(strip(name))
+    return F.when(computed_once(lowered) != _MISSING_NAME, title_case(lowered))
+
+
+def lacks_event_name(name: Column) -> Column:
+    """Whether :func:`clean_event_name` would give null or empty text."""
+    return name.isNull() | F.lower(strip(name)).isin("", _MISSING_NAME)
 
 
 def frequency_pct(affected: Column, at_risk: Column) -> Column:

@@ -6,6 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from toxledger.operators.rows import without_nulls
+
 Order = Sequence[Column | str]
 
 
@@ -70,7 +72,7 @@ def distinct_lists(
     cells = F.array(*(F.col(rule.source).cast("string") for rule in rules.values()))
     long = df.select(key, order, F.posexplode(cells).alias("_rule", "_value"))
     longest = max(rule.cap for rule in rules.values())
-    lists = first_distinct(long.dropna(subset="_value"), [key, "_rule"], "_value", order, longest)
+    lists = first_distinct(without_nulls(long, "_value"), [key, "_rule"], "_value", order, longest)
 
     cap = F.lit([rule.cap for rule in rules.values()])[F.col("_rule")]
     text = F.array_join(F.slice("values", 1, cap), separator)

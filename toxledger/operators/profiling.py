@@ -123,7 +123,7 @@ def count_values(table: DataFrame) -> DataFrame:
     cells = F.array(*(_column(name).cast("string") for name in table.columns))
     return (
         table.select(F.posexplode(cells).alias("column_no", "field_value"))
-        .dropna()
+        .where(F.col("field_value").isNotNull())
         .groupBy("column_no", "field_value")
         .agg(F.count("*").alias("row_count"))
         .select(

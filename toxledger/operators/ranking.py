@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from toxledger.operators.joins import lookup
 from toxledger.operators.ordered import Order
+from toxledger.operators.rows import without_nulls
 from toxledger.sources.scratch import materialize
 
 # Numbers are sliced on a logarithmic scale, with this many slices for each doubling.
@@ -60,7 +61,7 @@ def exact_summary(
     number = F.col(value)
     scale = F.floor(F.signum(number) * F.log2(F.abs(number) + 1) * _SLICES_PER_DOUBLING)
     copies = F.sum(weight) if weight else F.count("*")
-    tallies = df.dropna(subset=value).groupBy(*by, value).agg(copies.alias("_copies"))
+    tallies = without_nulls(df, value).groupBy(*by, value).agg(copies.alias("_copies"))
     placed = _running_total(tallies.withColumn("_slice", scale), by, [value], F.col("_copies"))
 
     doubled, total = 2 * F.col("_so_far"), F.col("_total")

@@ -1,5 +1,6 @@
 """Appending and filtering rows."""
 
+import operator
 from collections.abc import Iterable
 from functools import reduce
 
@@ -17,6 +18,14 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
+def without_nulls(df: DataFrame, *columns: str) -> DataFrame:
+    """The rows with a value in all ``columns``, by default in every column.
+
+    Unlike ``dropna``, this is a filter that the Parquet scan and the optimizer understand.
+    """
+    return df.where(reduce(operator.and_, (F.col(name).isNotNull() for name in columns or df.columns)))
+
+
 def filter_computed(df: DataFrame, condition: Column) -> DataFrame:
     """Like ``where``, for a condition on columns that are costly to compute.
 

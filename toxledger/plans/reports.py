@@ -12,6 +12,7 @@ from toxledger.clinical.rollup import roll_up_computed
 from toxledger.clinical.trials import drug_trials
 from toxledger.operators.profiling import commonest_values, count_values
 from toxledger.operators.ranking import exact_summary
+from toxledger.operators.rows import without_nulls
 from toxledger.plans.publishing import GOLD_TABLE, SAMPLE_ROWS, store_coverage
 from toxledger.plans.stages import enriched_rows, toxicity_rows
 from toxledger.sources.scratch import materialize
@@ -89,7 +90,7 @@ def stage_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         data.studies.drop("row_no"),
         data.dosage,
         data.publications,
-        with_events.dropna().distinct(),
+        without_nulls(with_events).distinct(),
     )
     return quality.build_metrics(trials)
 

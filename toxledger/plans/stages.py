@@ -15,6 +15,7 @@ from toxledger.clinical.trials import DRUG_TRIAL_COLUMNS, ROW_KEY, attach, drug_
 from toxledger.functions.numbers import percent
 from toxledger.functions.vocabulary import PHASE_ORDER
 from toxledger.operators.ranking import exact_summary
+from toxledger.operators.rows import without_nulls
 from toxledger.sources.fields import DRUG_FIELDS, Fields, select_present
 from toxledger.sources.workspace import Workspace
 
@@ -138,7 +139,7 @@ def clean_dosage(spark: SparkSession, data_dir: str, work_dir: str | None = None
     stored = workspace.save(rows.select(*ROW_KEY, *trials.DOSAGE), "trial_dosage")
 
     figures = _figures(stored, **_filled_shares(["dose_amount", "dose_unit", "route", "frequency"]))
-    parsed = stored.dropna(subset="dose_amount").select(*ROW_KEY, "dose_summary")
+    parsed = without_nulls(stored, "dose_amount").select(*ROW_KEY, "dose_summary")
     examples = parsed.orderBy("row_no").take(_SHOWN_DOSE_PARSES)
     workspace.report("dosage", figures | {"first_parsed_rows": [row.asDict() for row in examples]})
     return stored

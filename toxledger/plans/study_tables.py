@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from toxledger.clinical import events
 from toxledger.clinical.data import TrialData
 from toxledger.clinical.organs import primary_organs
+from toxledger.operators.rows import without_nulls
 
 
 def study_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,4 +43,4 @@ def study_primary_organ(spark: SparkSession, data_dir: str) -> DataFrame:
     """The organ system that each study's listed events hit most often, or null if they hit none."""
     data = TrialData(spark, data_dir)
     organs = primary_organs(events.event_names(data.events), data.organ_rules)
-    return data.events.select("study_id").dropna().distinct().join(organs, "study_id", "left")
+    return without_nulls(data.events.select("study_id")).distinct().join(organs, "study_id", "left")

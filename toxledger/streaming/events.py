@@ -10,7 +10,7 @@ from toxledger.clinical.organs import UNMAPPED, OrganRules
 from toxledger.functions.events import is_high_grade
 from toxledger.functions.times import utc_month
 from toxledger.operators.joins import lookup
-from toxledger.operators.rows import filter_computed
+from toxledger.operators.rows import filter_computed, without_nulls
 from toxledger.sources.scratch import cached
 from toxledger.sources.workspace import Workspace
 from toxledger.streaming.job import StreamJob
@@ -71,7 +71,7 @@ class StudySummaries(StreamJob):
         return self._summaries.read()
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
-        single_tallies = clean_events(rows.dropna(subset="study_id")).select(
+        single_tallies = clean_events(without_nulls(rows, "study_id")).select(
             *self._tallies.key,
             "row_no",
             "severity_grade",
@@ -116,7 +116,7 @@ class MonthlyOrganCounts(StreamJob):
         return self._counts.read()
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
-        dated = clean_events(rows).dropna(subset="reported_at").select(
+        dated = without_nulls(clean_events(rows), "reported_at").select(
             utc_month(F.col("reported_at")).alias("report_month"),
             "ae_name_clean",
             "severity_grade",
