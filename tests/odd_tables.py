@@ -11,8 +11,25 @@ from datetime import UTC, datetime, timedelta
 HOT_STUDY = "NCT1"
 CROWDED_STUDIES = [HOT_STUDY, "NCT2", "EUCTR3"]
 STUDY_IDS = [
-    *(f"{prefix}{number}" for prefix in ("NCT", "EUCTR", "ChiCTR", "nct") for number in range(1, 16)),
-    *(None, None, "", " NCT1", "ISRCTN1", "IRCT1", "KCT1", "CTRI/1", "DRKS1", "JPRN-1", "ACTRN1", "試1"),
+    *(
+        f"{prefix}{number}"
+        for prefix in ("NCT", "EUCTR", "ChiCTR", "nct")
+        for number in range(1, 16)
+    ),
+    *(
+        None,
+        None,
+        "",
+        " NCT1",
+        "ISRCTN1",
+        "IRCT1",
+        "KCT1",
+        "CTRI/1",
+        "DRKS1",
+        "JPRN-1",
+        "ACTRN1",
+        "試1",
+    ),
 ]
 DRUG_NAMES = [
     *("alphamab", " ALPHAMAB\u00a0", "Alphamab\t", "alphamba", "lphamab", "betanib", "betanib xr"),
@@ -44,12 +61,36 @@ COUNTS = ["0", "1", "1", "2", "3", "+4", "5.", " 8\n", "12e0", ".5", "40", "800"
 GRADES = ["1", "2", "2", "3", "3.0", "4", "5", "2.5", "10", "0", "-0.5", "-2", "Grade 3"]
 FLAGS = [None, "", "true", "TRUE", "Approved", "y", "Y", " yes", "1", "1.0", "0", "Serious", "no"]
 PHASES = [None, "", "PHASE1", "Phase 1", "PHASE2", "Phase 2/Phase 3", "EARLY_PHASE1", "NA", "IV"]
-STATUSES = [None, "", "COMPLETED", "Completed", "TERMINATED", "UNKNOWN_STATUS", "NOT_YET_RECRUITING"]
+STATUSES = [
+    None,
+    "",
+    "COMPLETED",
+    "Completed",
+    "TERMINATED",
+    "UNKNOWN_STATUS",
+    "NOT_YET_RECRUITING",
+]
 AGES = [None, "", "18 Years", " 65 Years\u00a0", "N/A", "nan", "None", "none"]
 SEXES = [None, "", "ALL", "All", "FEMALE", "female", "MALE", "Both"]
 DOSES = [
-    *("200mg IV every 3 weeks", "2.5 mg/kg sc once weekly", "1,000 mg oral", ".5 mg b.i.d.", "0 mg"),
-    *("0.25 mg", "0.35 mg", "50 mg", "100\u00a0mg", "5 µg", "5 μg", "10 gélules", "75 mg/m²", "1.2.3 g"),
+    *(
+        "200mg IV every 3 weeks",
+        "2.5 mg/kg sc once weekly",
+        "1,000 mg oral",
+        ".5 mg b.i.d.",
+        "0 mg",
+    ),
+    *(
+        "0.25 mg",
+        "0.35 mg",
+        "50 mg",
+        "100\u00a0mg",
+        "5 µg",
+        "5 μg",
+        "10 gélules",
+        "75 mg/m²",
+        "1.2.3 g",
+    ),
     *("0.0005 mg tid", "20000000 iu", "7. units one-time", "tablets", "bi-weekly iv_line", "it"),
 ]
 IDENTIFIERS = [None] * 30 + ["", " ", " DB1", "db1", *(f"DB{number}" for number in range(150))]
@@ -61,7 +102,11 @@ _NEW_MONTH = datetime(2025, 7, 1, tzinfo=UTC)
 TIMES = [
     None,
     *(_NEW_MONTH + timedelta(microseconds=step) for step in (-1, 0, 1, 500_000)),
-    *(_NEW_MONTH - timedelta(days=days, minutes=minutes) for days in (1, 40, 900) for minutes in (5, 25, 70)),
+    *(
+        _NEW_MONTH - timedelta(days=days, minutes=minutes)
+        for days in (1, 40, 900)
+        for minutes in (5, 25, 70)
+    ),
 ]
 
 
@@ -117,19 +162,36 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
             draw(520, study_id=CROWDED_STUDIES, drug_name=DRUG_NAMES + RARE_DRUGS, **drug_fields),
         ),
         "conditions": table(
-            draw(160, study_id=busy, condition_name=TEXTS * 6 + RARE_EVENTS, condition_mesh_id=IDENTIFIERS[:50])
+            draw(
+                160,
+                study_id=busy,
+                condition_name=TEXTS * 6 + RARE_EVENTS,
+                condition_mesh_id=IDENTIFIERS[:50],
+            )
         ),
         "disposition": table(
             draw(
                 420,
                 study_id=busy,
-                intervention_type=["Drug", "DRUG", "Non-drug therapy", "drug/device", "Device", None],
+                intervention_type=[
+                    "Drug",
+                    "DRUG",
+                    "Non-drug therapy",
+                    "drug/device",
+                    "Device",
+                    None,
+                ],
                 intervention_name=arm_text,
             )
         ),
         "relations": table(
             draw(70, study_id=STUDY_IDS, relation_type=LINK_TYPES, related_id=STUDY_IDS),
-            draw(120, study_id=busy, relation_type=DOCUMENT_TYPES, related_id=TEXTS + ["11", "10.1/x"]),
+            draw(
+                120,
+                study_id=busy,
+                relation_type=DOCUMENT_TYPES,
+                related_id=TEXTS + ["11", "10.1/x"],
+            ),
         ),
         "adverse_events": table(
             draw(
@@ -158,7 +220,17 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
                 150,
                 drug_moa_id=[None, "MOA-2", "MOA-3"],
                 drugbank_id=IDENTIFIERS,
-                drug_name=["alphamab", "betanic", "b", "ide", "zx-100", "x" * 3001, "", "placebo", None],
+                drug_name=[
+                    "alphamab",
+                    "betanic",
+                    "b",
+                    "ide",
+                    "zx-100",
+                    "x" * 3001,
+                    "",
+                    "placebo",
+                    None,
+                ],
                 target_name=[None, "", "kinase", "Kinase", "é channel"],
             )
         ),

@@ -120,7 +120,9 @@ def file_stamps(folder: Path) -> dict[Path, int]:
 def frame(spark: SparkSession, schema: str, values: Iterable[tuple]) -> DataFrame:
     """A DataFrame from a DDL schema and a tuple per row, spread over several partitions."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    table = pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in values], fields)
+    table = pa.Table.from_pylist(
+        [dict(zip(fields.names, row, strict=True)) for row in values], fields
+    )
     return spark.createDataFrame(table).repartition(3)
 
 

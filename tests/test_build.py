@@ -136,9 +136,15 @@ def test_exports_and_reports_are_written(built):
         assert [line["drug_name"] for line in read_csv(built / export)] == EXAMPLE_GOLD["drug_name"]
     coverage = {line["column_name"]: line for line in read_csv(built / "coverage_report.csv")}
     assert list(coverage) == list(gold.GOLD_COLUMNS)
-    assert (coverage["fda_approved"]["coverage_pct"], coverage["fda_approved"]["tier"]) == ("33.3", "mid")
-
-    assert read_report(built, "ranking") == {"drugs_per_score": {"8": 1, "7": 1, "1": 1}, "lowest_score_kept": 1}
+    assert (
+        coverage["fda_approved"]["coverage_pct"],
+        coverage["fda_approved"]["tier"],
+    ) == ("33.3", "mid")
+
+    assert read_report(built, "ranking") == {
+        "drugs_per_score": {"8": 1, "7": 1, "1": 1},
+        "lowest_score_kept": 1,
+    }
     assert read_report(built, "coverage")["phase2_columns"] == 5
     assert [check["found"] for check in read_report(built, "validation")["checks"]] == [0, 0, 0]
 
@@ -192,7 +198,9 @@ def test_ranking_alone_replaces_the_top_list_and_needs_no_raw_table(spark, examp
     stored = file_stamps(tmp_path)
     ranking = [("Alpha", 1, 8, 2), ("Beta-X", 2, 7, 1), ("Gamma", 3, 1, 1)]
     assert rows(build.rerun_ranking_stage(spark, "nowhere", tmp_path)) == ranking
-    assert rows(build.rerun_ranking_stage(spark, "nowhere", tmp_path, target_count=2)) == ranking[:2]
+    assert rows(
+        build.rerun_ranking_stage(spark, "nowhere", tmp_path, target_count=2)
+    ) == ranking[:2]
     assert Workspace(spark, tmp_path).load("top_drugs").count() == 2
     assert read_report(tmp_path, "ranking")["lowest_score_kept"] == 7
     assert stored.items() <= file_stamps(tmp_path).items()
@@ -215,7 +223,9 @@ def test_an_export_with_other_names_few_columns_and_no_row_numbers(spark, tmp_pa
     }
     for name, lines in EXAMPLE.items():
         table = pa.Table.from_pylist(lines)
-        table = table.rename_columns([other_names.get(column, column) for column in table.column_names])
+        table = table.rename_columns(
+            [other_names.get(column, column) for column in table.column_names]
+        )
         folder = tmp_path / f"{name}.parquet"
         folder.mkdir()
         pq.write_table(table.slice(0, 1), folder / "a.parquet")
@@ -226,7 +236,11 @@ def test_an_export_with_other_names_few_columns_and_no_row_numbers(spark, tmp_pa
 @pytest.mark.parametrize(
     ("job", "report", "figures"),
     [
-        (stages.flatten_drug_trials, "flatten", {"distinct_studies": 3, "rows_with_publication": 2}),
+        (
+            stages.flatten_drug_trials,
+            "flatten",
+            {"distinct_studies": 3, "rows_with_publication": 2},
+        ),
         (stages.clean_drug_identity, "drug_identity", {"dropped_rows": 1, "distinct_names": 3}),
         (stages.clean_trial_info, "trial_info", {"unmapped_phases": 2}),
         (stages.attach_adverse_events, "adverse_events", {"rows_with_events_pct": 75}),
@@ -244,7 +258,13 @@ def test_publishing_repairs_and_reports_but_never_stops(spark, tmp_path):
     flawed = frame(
         spark,
         "note string, num_trials bigint, drug_name string, total_sample_size double",
-        [("lost", 1, "A", 3e6), ("kept", 9, "A", 5.0), ("", 1, None, 4e6), ("", 2, None, 0.0), ("big", 1, "", 2e6)],
+        [
+            ("lost", 1, "A", 3e6),
+            ("kept", 9, "A", 5.0),
+            ("", 1, None, 4e6),
+            ("", 2, None, 0.0),
+            ("big", 1, "", 2e6),
+        ],
     )
     exported = publishing.publish(flawed, Workspace(spark, tmp_path))
     assert rows(exported) == [("", 1, 2e6, "big"), ("A", 9, 5.0, "kept")]
@@ -260,7 +280,22 @@ def test_publishing_repairs_and_reports_but_never_stops(spark, tmp_path):
 
 
 def test_csv_keeps_hostile_text_for_spark_and_for_other_tools(spark, tmp_path):
-    texts = [" a ", "a,b", '"', '""', 'a"b', "\\", '\\"', "a\nb", "a\rb", "a\r\nb", "\r", "#", "NA", "é😀"]
+    texts = [
+        " a ",
+        "a,b",
+        '"',
+        '""',
+        'a"b',
+        "\\",
+        '\\"',
+        "a\nb",
+        "a\rb",
+        "a\r\nb",
+        "\r",
+        "#",
+        "NA",
+        "é😀",
+    ]
     table = frame(spark, "first string, last string", zip(texts, reversed(texts)))
     assert_same_rows(Workspace(spark, tmp_path).save_csv(table, "texts"), table)
     assert sorted(tuple(line.values()) for line in read_csv(tmp_path / "texts.csv")) == rows(table)

@@ -49,7 +49,9 @@ def test_jobs_are_listed_and_run_by_name(small_export, tmp_path, capsys):
 def test_a_stream_catches_up_and_stops(small_export, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    arrived = shutil.copyfile(Path(small_export, "adverse_events.parquet"), inbox / "monday.parquet")
+    arrived = shutil.copyfile(
+        Path(small_export, "adverse_events.parquet"), inbox / "monday.parquet"
+    )
     assert run("stream", "event_ingest", inbox, small_export, tmp_path) == 0
     stored = pq.read_table(tmp_path / "event_ingest" / "events")
     assert stored.num_rows == pq.read_metadata(arrived).num_rows

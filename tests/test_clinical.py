@@ -33,7 +33,9 @@ def test_absent_columns_give_null_where_null_values_give_empty_text(spark):
 
     raw = raw_frame(spark, "adverse_events", "study_id", ("A",))
     assert rows(events.event_gravity(events.clean_events(raw))) == [("A", 0, None)]
-    assert rows(events.event_gravity(events.clean_events(raw.drop("serious")))) == [("A", None, None)]
+    assert rows(
+        events.event_gravity(events.clean_events(raw.drop("serious")))
+    ) == [("A", None, None)]
 
 
 def test_without_intervention_types_every_arm_is_a_drug_arm(spark):
@@ -45,7 +47,9 @@ def test_without_intervention_types_every_arm_is_a_drug_arm(spark):
 def test_histogram_keys_ascend_by_number_and_show_their_highest_grade(spark):
     grades = [("A", grade) for grade in ("10", "2", "2", "2.5", "3", "3.0", "mild")]
     cleaned = events.clean_events(raw_frame(spark, "adverse_events", "study_id severity", *grades))
-    assert rows(events.severity_histogram(cleaned)) == [("A", '{"grade_2":1,"grade_3":2,"grade_10":1}')]
+    assert rows(events.severity_histogram(cleaned)) == [
+        ("A", '{"grade_2":1,"grade_3":2,"grade_10":1}')
+    ]
 
 
 def test_built_in_organ_rules(spark):
@@ -64,7 +68,10 @@ def test_built_in_organ_rules(spark):
 
     lists = [("tie", "Rash; Nausea"), ("majority", "Rash; Nausea; Vomiting"), ("none", "Fall")]
     summaries = frame(spark, "study_id string, adverse_event_names string", lists)
-    assert rows(organs.primary_organs(summaries, rules)) == [("majority", "Gastrointestinal"), ("tie", "Skin/Subcutaneous")]
+    assert rows(organs.primary_organs(summaries, rules)) == [
+        ("majority", "Gastrointestinal"),
+        ("tie", "Skin/Subcutaneous"),
+    ]
 
 
 def test_joined_organ_rules_agree_with_compiled_ones(spark, odd_export):
@@ -75,7 +82,9 @@ def test_joined_organ_rules_agree_with_compiled_ones(spark, odd_export):
 
 def test_rollup_skips_columns_without_input_and_caps_each_list_by_itself(spark):
     lines = [("A", -number, f"route{number}", f"phase{number}") for number in range(7)]
-    trials = frame(spark, "drug_name_clean string, row_no bigint, route string, trial_phase string", lines)
+    trials = frame(
+        spark, "drug_name_clean string, row_no bigint, route string, trial_phase string", lines
+    )
     assert rollup.roll_up(trials).first().asDict() == {
         "drug_name": "A",
         "trial_phases": "phase6; phase5; phase4; phase3; phase2; phase1; phase0",

@@ -43,9 +43,27 @@ def test_title_case_agrees_with_python(check):
 
 def test_only_finite_decimals_are_numbers(check):
     spelled = {"12": 12, "+12": 12, "12.": 12, ".5": 0.5, "-12e-1": -1.2, " 7\t\n": 7}
-    junk = ["", ".", "3d", "3f", "0x1p2", "NaN", "inf", "1e999", "1,200", "\xa07", "7\u2028", "٣", None]
+    junk = [
+        "",
+        ".",
+        "3d",
+        "3f",
+        "0x1p2",
+        "NaN",
+        "inf",
+        "1e999",
+        "1,200",
+        "\xa07",
+        "7\u2028",
+        "٣",
+        None,
+    ]
     check(numbers.to_number, spelled | dict.fromkeys(junk))
-    check(numbers.to_number, {0.1: 0.1, 1e300: 1e300, float("inf"): None, float("nan"): None}, "double")
+    check(
+        numbers.to_number,
+        {0.1: 0.1, 1e300: 1e300, float("inf"): None, float("nan"): None},
+        "double",
+    )
 
 
 def test_one_decimal_agrees_with_python(check):
@@ -79,7 +97,9 @@ def test_drug_names(check):
     ],
 )
 def test_approval_flags(check, kind, any_text_counts, cases):
-    check(lambda flag: drugs.approval_flag(flag, DataType.fromDDL(kind), any_text_counts), cases, kind)
+    check(
+        lambda flag: drugs.approval_flag(flag, DataType.fromDDL(kind), any_text_counts), cases, kind
+    )
 
 
 def test_study_ids(check):
@@ -88,7 +108,10 @@ def test_study_ids(check):
 
 
 def test_unknown_codes_pass_through(check):
-    check(studies.normalize_phase, {"PHASE1/PHASE2": "I/II", "NA": "NA", "phase1": "phase1", None: None})
+    check(
+        studies.normalize_phase,
+        {"PHASE1/PHASE2": "I/II", "NA": "NA", "phase1": "phase1", None: None},
+    )
     check(studies.normalize_status, {"ACTIVE_NOT_RECRUITING": "Active, not recruiting", "": ""})
     check(studies.normalize_sex, {"FEMALE": "Female", "Both": "Both"})
 
@@ -103,7 +126,10 @@ def test_age_range(check):
 
 
 def test_event_names(check):
-    check(events.clean_event_name, {" BACK pain": "Back Pain", "NaN ": None, "none": "None", "": "", None: None})
+    check(
+        events.clean_event_name,
+        {" BACK pain": "Back Pain", "NaN ": None, "none": "None", "": "", None: None},
+    )
 
 
 def test_frequency(check):
@@ -146,5 +172,10 @@ def test_dose_summary(check):
 
 
 def test_dose_range(check):
-    cases = {(5, 5): "5.0", (0, 5): "0.0 - 5.0", (0.25, 0.35): "0.2 - 0.3", (1.01, 1.02): "1.0 - 1.0"}
+    cases = {
+        (5, 5): "5.0",
+        (0, 5): "0.0 - 5.0",
+        (0.25, 0.35): "0.2 - 0.3",
+        (1.01, 1.02): "1.0 - 1.0",
+    }
     check(dosage.dose_range, cases | {(0, 0): None, (None, None): None}, "double double")

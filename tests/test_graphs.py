@@ -31,23 +31,31 @@ def test_roots_are_found_at_any_depth_and_cycles_have_none(spark):
     fan = [(node, 70) for node in range(100, 140)]
     cycles = [(200, 201), (201, 202), (202, 200), (203, 200), (204, 203), (210, 211), (211, 210)]
     roots = trace_roots(frame(spark, "node int, parent int", chain + fan + cycles))
-    assert rows(roots) == [(node, 0, node) for node, _ in chain] + [(node, 0, 71) for node, _ in fan]
+    assert rows(roots) == [(node, 0, node) for node, _ in chain] + [
+        (node, 0, 71) for node, _ in fan
+    ]
 
 
 @pytest.fixture(scope="module")
 def groups() -> list[set[int]]:
     rng = random.Random(3)
     sizes = [40, 30, 30, 12, *rng.choices(range(1, 6), k=40)]
-    return [{*rng.sample(range(60), size), *([0] if i % 2 else [])} for i, size in enumerate(sizes)] + [{99}]
+    return [
+        {*rng.sample(range(60), size), *([0] if i % 2 else [])} for i, size in enumerate(sizes)
+    ] + [{99}]
 
 
 @pytest.fixture(scope="module")
 def members(spark, groups):
-    return frame(spark, "item int, group int", [(item, i) for i, held in enumerate(groups) for item in held])
+    return frame(
+        spark, "item int, group int", [(item, i) for i, held in enumerate(groups) for item in held]
+    )
 
 
 @pytest.mark.parametrize("crowded_size", [1, 10, 100])
-def test_pairs_and_partners_are_exact_whatever_counts_as_crowded(spark, groups, members, crowded_size):
+def test_pairs_and_partners_are_exact_whatever_counts_as_crowded(
+    spark, groups, members, crowded_size
+):
     network = CoOccurrence(members, crowded_size)
     shared = defaultdict(list)
     for number, held in enumerate(groups):
@@ -61,11 +69,15 @@ def test_pairs_and_partners_are_exact_whatever_counts_as_crowded(spark, groups,
         if len(common) > 1
     )
     items = sorted({item for pair in shared for item in pair})
-    assert rows(network.partner_counts()) == [(item, sum(item in pair for pair in shared)) for item in items]
+    assert rows(network.partner_counts()) == [
+        (item, sum(item in pair for pair in shared)) for item in items
+    ]
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, 1000])
-def test_page_rank_equals_power_iteration_on_the_pair_weights(monkeypatch, groups, members, broadcast_limit):
+def test_page_rank_equals_power_iteration_on_the_pair_weights(
+    monkeypatch, groups, members, broadcast_limit
+):
     monkeypatch.setattr(cooccurrence, "_MAX_BROADCAST_SCORES", broadcast_limit)
     items = sorted({item for held in groups if len(held) > 1 for item in held})
     belongs = np.array([[item in held for held in groups] for item in items], dtype=float)

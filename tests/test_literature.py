@@ -16,9 +16,15 @@ NO_EVIDENCE = ("Beta", None, None, None, None, None, None, 0)
 def export(tmp_path) -> str:
     return write_export(
         tmp_path,
-        studies=records("study_id phase", *((study, "PHASE2" if study == "S4" else "PHASE1") for study in DOSES)),
-        drugs=records("study_id drug_name", *((study, "alpha") for study in DOSES), ("UNPUBLISHED", "beta")),
-        relations=records("study_id relation_type related_id", *((f"S{i}", "pubmed", str(i)) for i in range(1, 5))),
+        studies=records(
+            "study_id phase", *((study, "PHASE2" if study == "S4" else "PHASE1") for study in DOSES)
+        ),
+        drugs=records(
+            "study_id drug_name", *((study, "alpha") for study in DOSES), ("UNPUBLISHED", "beta")
+        ),
+        relations=records(
+            "study_id relation_type related_id", *((f"S{i}", "pubmed", str(i)) for i in range(1, 5))
+        ),
         disposition=records(
             "study_id intervention_type intervention_name",
             *((study, "Drug", f"Alpha {dose} mg") for study, dose in DOSES.items()),
@@ -43,7 +49,10 @@ def test_without_texts_the_published_trials_give_estimates(spark, export):
 
 
 def test_texts_that_name_the_drug_take_the_place_of_estimates(spark, export):
-    abstracts = {"1": "The MTD of gamma was 1 g.", "2": "No DLTs were seen. The RP2D of alpha is 25 mg."}
+    abstracts = {
+        "1": "The MTD of gamma was 1 g.",
+        "2": "No DLTs were seen. The RP2D of alpha is 25 mg.",
+    }
     texts = pa.table({"pmid_or_doi": list(abstracts), "text": list(abstracts.values())})
     pq.write_table(texts, f"{export}/publications.parquet")
     alpha = ("Alpha", False, None, None, "25.0 mg", None, "publication text", 4)
@@ -60,14 +69,20 @@ def test_texts_that_name_the_drug_take_the_place_of_estimates(spark, export):
         ("Toxicity was dose-dependent.", {"dose_toxicity_pattern": "rising"}),
         ("Adverse events were not dose related.", {"dose_toxicity_pattern": "flat"}),
         ("Exposure was dose-dependent.", {}),
-        pytest.param("The MTD was" + " really" * 20_000 + " 3 g", {"mtd_value": "3.0 g"}, id="long"),
+        pytest.param(
+            "The MTD was" + " really" * 20_000 + " 3 g", {"mtd_value": "3.0 g"}, id="long"
+        ),
     ],
 )
 def test_statements_are_read_from_sentences(spark, abstract, stated):
     cited = frame(spark, "drug_name string, pmid_or_doi string", [("Alpha", "1")])
-    texts = frame(spark, "pmid_or_doi string, text string", [("1", f"Alpha, 5 mg. {abstract}"), ("1", None)])
+    texts = frame(
+        spark, "pmid_or_doi string, text string", [("1", f"Alpha, 5 mg. {abstract}"), ("1", None)]
+    )
     found = quoted_fields(cited, texts).drop("drug_name").collect()
-    assert {name: value for row in found for name, value in row.asDict().items() if value is not None} == stated
+    assert {
+        name: value for row in found for name, value in row.asDict().items() if value is not None
+    } == stated
 
 
 def test_every_gold_drug_has_one_row_on_odd_tables(spark, odd_export):

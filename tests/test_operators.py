@@ -40,7 +40,7 @@ def test_first_distinct_keeps_order_cap_and_groups_of_nulls(spark, rng):
     result = ordered.first_distinct(table, ["key"], "value", "position", 4).collect()
 
     expected = {}
-    for key, values in grouped(line[:2] for line in lines).items():
+    for key, values in grouped(line[:2] for line in lines if line[0] is not None).items():
         distinct = [value for value in dict.fromkeys(values) if value is not None]
         expected[key] = (distinct[:4], len(distinct))
     assert {key: (values, count) for key, values, count in result} == expected
@@ -58,23 +58,38 @@ def test_side_by_side_and_lookup_match_null_keys(spark):
     right = frame(spark, "key string, y int", [("", 3), (None, 4)])
     keys = frame(spark, "key string", [(None,), ("",), ("a",), ("a",), ("z",)])
     found = joins.lookup(keys, joins.side_by_side([left, right], "key"), "key")
-    assert rows(found) == [(None, 2, 4), ("", None, 3), ("a", 1, None), ("a", 1, None), ("z", None, None)]
+    assert rows(found) == [
+        (None, 2, 4),
+        ("", None, 3),
+        ("a", 1, None),
+        ("a", 1, None),
+        ("z", None, None),
+    ]
 
 
 @pytest.mark.parametrize("block_size", [1, 4, 1000])
 def test_fan_out_equals_a_plain_join(spark, rng, block_size):
     facts = frame(spark, "key string, fact int", [(rng.choice(KEYS), i % 30) for i in range(40)])
     members = frame(spark, "key string, member int", [(rng.choice(KEYS), i) for i in range(50)])
-    assert rows(joins.fan_out(facts, members, "key", block_size)) == rows(facts.join(members, "key"))
+    assert rows(
+        joins.fan_out(facts, members, "key", block_size)
+    ) == rows(facts.join(members, "key"))
 
 
 def test_substring_join_finds_patterns_of_every_length_once(spark, rng):
     texts = ["".join(rng.choices("a😀\n", k=rng.randrange(40))) for _ in range(40)]
-    patterns = {text[start : start + size] for text in texts[:6] for start in (0, 5) for size in range(10)}
+    patterns = {
+        text[start : start + size] for text in texts[:6] for start in (0, 5) for size in range(10)
+    }
     found = joins.substring_join(
-        frame(spark, "text string", zip([*texts, None])), "text", frame(spark, "part string", zip(patterns)), "part"
+        frame(spark, "text string", zip([*texts, None])),
+        "text",
+        frame(spark, "part string", zip(patterns)),
+        "part",
+    )
+    assert rows(found) == sorted(
+        (text, part) for text in texts for part in patterns if part in text
     )
-    assert rows(found) == sorted((text, part) for text in texts for part in patterns if part in text)
 
 
 @pytest.mark.parametrize("by", [[], ["key"]])
@@ -92,11 +107,15 @@ def test_ranks_run_on_across_partitions(spark, rng, by):
 
 def test_weighted_medians_are_exact(spark, rng):
     values = [None, 0.0, 5.0, 5.0001, -3.5, 1e12, *(rng.uniform(-9, 9) for _ in range(30))]
-    lines = [(rng.choice([*KEYS, *"defghi"]), rng.choice(values), rng.randint(1, 3)) for _ in range(120)]
+    lines = [
+        (rng.choice([*KEYS, *"defghi"]), rng.choice(values), rng.randint(1, 3)) for _ in range(120)
+    ]
     table = frame(spark, "key string, value double, weight int", lines)
     result = ranking.exact_summary(table, ["key"], "value", "weight").collect()
 
-    copies = ((key, value) for key, value, weight in lines for _ in range(weight) if value is not None)
+    copies = (
+        (key, value) for key, value, weight in lines for _ in range(weight) if value is not None
+    )
     expected = {
         key: [len(group), min(group), statistics.median(group), max(group)]
         for key, group in grouped(copies).items()
@@ -107,7 +126,11 @@ def test_weighted_medians_are_exact(spark, rng):
 def test_periods_are_stitched_across_slices(spark, rng):
     start = datetime(2020, 1, 1, tzinfo=UTC)
     lines = [
-        (rng.choice(KEYS[:-1]), start + timedelta(minutes=minute), rng.choice(["x"] * 6 + ["y", None]))
+        (
+            rng.choice(KEYS[:-1]),
+            start + timedelta(minutes=minute),
+            rng.choice(["x"] * 6 + ["y", None]),
+        )
         for minute in sorted(rng.sample(range(3000), 400))
     ]
     table = frame(spark, "key string, seen timestamp, status string", lines)
@@ -116,7 +139,9 @@ def test_periods_are_stitched_across_slices(spark, rng):
     for key, history in grouped((key, rest) for key, *rest in lines).items():
         openings = [next(run) for _, run in groupby(history, key=lambda line: line[1])]
         ends = [time for time, _ in openings[1:]] + [None]
-        expected += [(key, i + 1, status, time, ends[i]) for i, (time, status) in enumerate(openings)]
+        expected += [
+            (key, i + 1, status, time, ends[i]) for i, (time, status) in enumerate(openings)
+        ]
     assert rows(validity_periods(table, "key", "seen", "status")) == sorted(expected)
 
 
@@ -139,8 +164,12 @@ def test_near_matches_miss_nothing(spark, rng):
 
     catalog = {"".join(rng.choices("abcdefé", k=size)) for size in range(18) for _ in range(3)}
     texts = {misspell(word) for word in sorted(catalog) for _ in range(25)}
-    found = near_matches(frame(spark, "text string", zip(texts)), frame(spark, "entry string", zip(catalog)))
-    measured = ((text, entry, edit_distance(text, entry)) for text, entry in product(texts, catalog))
+    found = near_matches(
+        frame(spark, "text string", zip(texts)), frame(spark, "entry string", zip(catalog))
+    )
+    measured = (
+        (text, entry, edit_distance(text, entry)) for text, entry in product(texts, catalog)
+    )
     assert rows(found) == sorted(match for match in measured if match[2] <= 2)
 
 
@@ -148,11 +177,17 @@ def test_frequent_sets_are_counted_exactly(spark, rng):
     items = [f"item{number:02}" for number in range(25)]
     baskets = [set(rng.choices(items, range(25, 0, -1), k=rng.randint(1, 12))) for _ in range(150)]
     baskets.append(set(items))
-    members = frame(spark, "basket int, item string", [(i, item) for i, held in enumerate(baskets) for item in held])
+    members = frame(
+        spark,
+        "basket int, item string",
+        [(i, item) for i, held in enumerate(baskets) for item in held],
+    )
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "70"}):
         result = frequent_sets(members, min_baskets=3, min_percent=6).collect()
 
-    counts = Counter(part for held in baskets for size in (1, 2, 3) for part in combinations(sorted(held), size))
+    counts = Counter(
+        part for held in baskets for size in (1, 2, 3) for part in combinations(sorted(held), size)
+    )
     expected = {part: count for part, count in counts.items() if len(part) > 1 and count >= 10}
     assert {tuple(row["items"]): row.baskets for row in result} == expected
     assert {len(part) for part in expected} == {2, 3}
@@ -172,7 +207,9 @@ def test_neighbors_are_complete_and_close(spark, monkeypatch, count):
     distances = np.linalg.norm(vectors[:, None] - vectors, axis=2)
     assert [row[:2] for row in result] == list(product(range(count), range(1, min(6, count))))
     assert len({(point, other) for point, _, other, _ in result if point != other}) == len(result)
-    assert [row[3] for row in result] == pytest.approx([distances[row[0], row[2]] for row in result], abs=1e-12)
+    assert [row[3] for row in result] == pytest.approx(
+        [distances[row[0], row[2]] for row in result], abs=1e-12
+    )
     best = np.sort(distances)
     exact = sum(distance <= best[point, number] + 1e-12 for point, number, _, distance in result)
     assert exact >= 0.95 * len(result)
@@ -180,9 +217,17 @@ def test_neighbors_are_complete_and_close(spark, monkeypatch, count):
 
 def test_profile_takes_any_column_and_empty_tables(spark):
     schema = "position int, `odd.name` string, tags array<int>, seen timestamp"
-    lines = [(2, "é" * 120, [1], None), (1, None, [1], datetime(2020, 1, 31, 8, 5, tzinfo=UTC)), (3, "", None, None)]
+    lines = [
+        (2, "é" * 120, [1], None),
+        (1, None, [1], datetime(2020, 1, 31, 8, 5, tzinfo=UTC)),
+        (3, "", None, None),
+    ]
     full = frame(spark, schema, lines)
-    profile = profile_columns({"full": full, "empty": full.limit(0)}, {"full": full.columns[1:], "empty": ["seen"]}, "position")
+    profile = profile_columns(
+        {"full": full, "empty": full.limit(0)},
+        {"full": full.columns[1:], "empty": ["seen"]},
+        "position",
+    )
     assert rows(profile) == [
         (0, "full", "odd.name", 3, 33.3, 2, "string", "é" * 100),
         (1, "full", "tags", 3, 33.3, 1, "array<int>", "[1]"),

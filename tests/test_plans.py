@@ -56,14 +56,20 @@ def test_listing_and_counting_names_share_one_scan(spark, small_export, final_pl
 
 def test_top_events_are_cut_before_the_shuffle(spark, small_export, final_plan):
     plan = final_plan(top_events(TrialData(spark, small_export).events))
-    assert re.search(r"Exchange hashpartitioning\(study_id.*\n.*WindowGroupLimit.*20, Partial", plan)
+    assert re.search(
+        r"Exchange hashpartitioning\(study_id.*\n.*WindowGroupLimit.*20, Partial", plan
+    )
 
 
 def test_a_lookup_into_an_aggregate_splits_the_hot_key(spark):
     key = F.when(F.col("id") % 3 == 0, "hot").when(F.col("id") > 1, F.col("id").cast("string"))
-    skewed = spark.range(60_000, numPartitions=8).select(key.alias("key"), F.md5(F.hex("id")).alias("load"))
+    skewed = spark.range(60_000, numPartitions=8).select(
+        key.alias("key"), F.md5(F.hex("id")).alias("load")
+    )
     with settings(spark, LARGE_TABLES):
-        joined = lookup(skewed, skewed.groupBy("key").count(), "key").where("length(load) + count > 0")
+        joined = lookup(
+            skewed, skewed.groupBy("key").count(), "key"
+        ).where("length(load) + count > 0")
         assert largest_task_share(joined) < 0.1
 
 

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, file_stamps, frame, rows
 from toxledger.plans import intake
-from toxledger.sources.keyed_table import KeyedTable
 from toxledger.sources.scratch import materialize, shared_folder
 from toxledger.sources.tables import MissingTableError, read_table, with_row_order
+from toxledger.sources.versioned import KeyedTable, TallyTable
 from toxledger.sources.workspace import Workspace
 
 
@@ -24,11 +24,19 @@ def write_file(path, **columns) -> str:
 def test_ingest_copies_exactly_and_skips_what_is_landed(spark, odd_export, tmp_path):
     intake.ingest_raw_tables(spark, odd_export, tmp_path, ["studies"])
     landed = file_stamps(tmp_path / "studies.parquet")
-    outcome = intake.ingest_raw_tables(spark, odd_export, tmp_path, ["studies", "results", "outcomes"])
-
-    assert rows(outcome) == [("outcomes", "loaded", 132, 5), ("results", "missing", None, None), ("studies", "skipped", 176, 14)]
+    outcome = intake.ingest_raw_tables(
+        spark, odd_export, tmp_path, ["studies", "results", "outcomes"]
+    )
+
+    assert rows(outcome) == [
+        ("outcomes", "loaded", 132, 5),
+        ("results", "missing", None, None),
+        ("studies", "skipped", 176, 14),
+    ]
     assert file_stamps(tmp_path / "studies.parquet") == landed
-    assert_same_rows(read_table(spark, tmp_path, "studies"), read_table(spark, odd_export, "studies"))
+    assert_same_rows(
+        read_table(spark, tmp_path, "studies"), read_table(spark, odd_export, "studies")
+    )
 
 
 def test_ingest_goes_on_past_a_broken_table_and_redoes_a_half_written_one(spark, tmp_path):
@@ -97,11 +105,12 @@ def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path, counts):
     assert rows(table.read()) == [("a", 1), ("b", 2)]
 
 
-def test_a_version_is_accumulated_only_once(spark, tmp_path, counts):
+@pytest.mark.parametrize("snapshot_every", [1, 2, 16])
+def test_a_version_is_added_only_once(spark, tmp_path, counts, snapshot_every):
     def add_up(lines):
         return lines.groupBy("key").agg(F.sum("amount").alias("amount"))
 
-    table = KeyedTable(spark, tmp_path, ["key"])
+    table = TallyTable(spark, tmp_path, add_up, snapshot_every)
     for version, line in [(0, ("a", 1)), (1, ("a", 10)), (1, ("a", 10)), (2, ("b", 5))]:
-        table.accumulate(counts(line), version, add_up)
+        table.add(counts(line), version)
     assert rows(table.read()) == [("a", 11), ("b", 5)]

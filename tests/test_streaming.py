@@ -57,7 +57,9 @@ def test_ingest_appends_every_row_once(run_stream, data):
 def test_resent_lines_are_passed_on_once(run_stream, data):
     lines = rows(data.stored("adverse_events").drop("row_no"))
     assert len(set(lines)) < len(lines)
-    assert Counter(rows(run_stream(events.ResentEventFilter, "adverse_events"))) == Counter(set(lines))
+    assert Counter(
+        rows(run_stream(events.ResentEventFilter, "adverse_events"))
+    ) == Counter(set(lines))
 
 
 def test_summaries_equal_those_of_the_batch_job(run_stream, spark, data):
@@ -75,11 +77,15 @@ def test_late_reports_count_in_their_own_month(run_stream, data):
             key = (f"{event['reported_at']:%Y-%m}", event["organ_system"] or "Unmapped")
             months[key].append((1, event["is_serious"], (event["severity_grade"] or 0) >= 3))
     expected = sorted((*key, *map(sum, zip(*lines))) for key, lines in months.items())
-    assert rows(run_stream(events.MonthlyOrganCounts, "adverse_events", data.organ_rules)) == expected
+    assert rows(
+        run_stream(events.MonthlyOrganCounts, "adverse_events", data.organ_rules)
+    ) == expected
 
 
 def test_alerts_keep_the_earliest_report(run_stream, data):
-    alarming = data.events.where("is_serious AND severity_grade >= 3").join(data.drug_studies, "study_id")
+    alarming = data.events.where("is_serious AND severity_grade >= 3").join(
+        data.drug_studies, "study_id"
+    )
     by_drug = defaultdict(list)
     for alert in alarming.orderBy(F.asc_nulls_last("reported_at"), "row_no").toArrow().to_pylist():
         by_drug[alert["drug_name"]].append(alert)
@@ -87,7 +93,9 @@ def test_alerts_keep_the_earliest_report(run_stream, data):
     expected = []
     for drug, alerts in sorted(by_drug.items()):
         earliest = (alerts[0][name] for name in ("reported_at", "study_id", "ae_name_clean"))
-        expected.append((drug, len(alerts), max(each["severity_grade"] for each in alerts), *earliest))
+        expected.append(
+            (drug, len(alerts), max(each["severity_grade"] for each in alerts), *earliest)
+        )
     assert rows(run_stream(events.HighGradeAlerts, "adverse_events", data.drug_studies)) == expected
 
 

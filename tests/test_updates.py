@@ -31,7 +31,8 @@ def test_a_refresh_rewrites_only_touched_drugs_and_can_be_repeated(spark, tmp_pa
         ),
     )
     once = updates.refresh_drug_table(spark, export, tmp_path)
-    assert rows(once.select("drug_name", "adverse_event_names", "severity_grades", "refreshed")) == [
+    shown = once.select("drug_name", "adverse_event_names", "severity_grades", "refreshed")
+    assert rows(shown) == [
         ("Spared", "Fever", '{"grade_1":1}', False),
         ("Touched", "Rash; Cough; Fever", '{"grade_1":1,"grade_4":1}', True),
     ]
@@ -54,14 +55,20 @@ def test_release_diff_equals_the_difference_of_two_builds(spark, tmp_path):
     }
     for name, values in additions.items():
         tables[name] += [study | values for study in newcomers]
-    history = [row for row in tables["adverse_events"] if not row.get("reported_at") or row["reported_at"] < updates.LAST_RELEASE]
+    history = [
+        row
+        for row in tables["adverse_events"]
+        if not row.get("reported_at") or row["reported_at"] < updates.LAST_RELEASE
+    ]
 
     def release(export: str) -> dict:
         drugs = run_sql(definition("aggregate_to_drugs"), export).drop_columns("completeness_score")
         return {row["drug_name"]: row for row in drugs.to_pylist() if row["drug_rank"] <= count}
 
     current = write_export(tmp_path / "new", **tables)
-    old, new = release(write_export(tmp_path / "old", **tables | {"adverse_events": history})), release(current)
+    old, new = release(
+        write_export(tmp_path / "old", **tables | {"adverse_events": history})
+    ), release(current)
     expected = [(name, "left", None, old[name]["drug_rank"], None) for name in old.keys() - new]
     expected += [(name, "entered", None, None, new[name]["drug_rank"]) for name in new.keys() - old]
     for name in old.keys() & new:

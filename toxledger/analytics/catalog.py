@@ -14,7 +14,9 @@ from toxledger.sources.scratch import materialize
 
 
 def _by_drugbank_id(mechanisms: DataFrame) -> DataFrame:
-    identified = mechanisms.withColumn("drugbank_id_clean", blank_to_null(strip(F.col("drugbank_id"))))
+    identified = mechanisms.withColumn(
+        "drugbank_id_clean", blank_to_null(strip(F.col("drugbank_id")))
+    )
     return without_nulls(identified, "drugbank_id_clean")
 
 
@@ -39,7 +41,9 @@ def drug_mechanisms(drugs: DataFrame, mechanisms: DataFrame) -> DataFrame:
 
 def drug_targets(drugs: DataFrame, mechanisms: DataFrame) -> DataFrame:
     """Each pair of ``drug_name`` and ``target_name`` once."""
-    targets = without_nulls(_by_drugbank_id(mechanisms).select("drugbank_id_clean", "target_name")).distinct()
+    targets = without_nulls(
+        _by_drugbank_id(mechanisms).select("drugbank_id_clean", "target_name")
+    ).distinct()
     identities = roll_up(drugs, ["drugbank_id_clean"])
     return identities.join(targets, "drugbank_id_clean").select("drug_name", "target_name")
 
@@ -50,7 +54,9 @@ def target_safety(targets: DataFrame, drug_studies: DataFrame, studies: DataFram
     ``studies`` holds ``has_high_grade`` and ``primary_toxic_organ_system``.
     """
     organ, count = F.col("primary_toxic_organ_system"), F.col("num_studies")
-    reached = fan_out(drug_studies, targets, "drug_name").select("target_name", "study_id").distinct()
+    reached = fan_out(drug_studies, targets, "drug_name").select(
+        "target_name", "study_id"
+    ).distinct()
     per_organ = lookup(reached, studies, "study_id").groupBy("target_name", organ).agg(
         F.count("*").alias("num_studies"),
         F.count("has_high_grade").alias("graded_studies"),
@@ -59,7 +65,9 @@ def target_safety(targets: DataFrame, drug_studies: DataFrame, studies: DataFram
     counts = per_organ.columns[2:]
     per_target = per_organ.groupBy("target_name").agg(
         *(F.sum(name).alias(name) for name in counts),
-        F.min_by(organ, F.when(organ.isNotNull(), F.struct(-count, organ))).alias("main_organ_system"),
+        F.min_by(
+            organ, F.when(organ.isNotNull(), F.struct(-count, organ))
+        ).alias("main_organ_system"),
     )
     classes = targets.groupBy("target_name").agg(F.count("*").alias("num_drugs"))
     return classes.join(per_target, "target_name", "left").fillna(0, counts)
@@ -69,8 +77,11 @@ def spelling_suggestions(drugs: DataFrame, mechanisms: DataFrame) -> DataFrame:
     """The nearest catalog name for each drug name that is at most two edits away from one."""
     cleaned = mechanisms.select(clean_drug_name(F.col("drug_name")).alias("text"))
     catalog = filter_computed(cleaned, F.col("text") != "").distinct()
-    names = drugs.groupBy(F.col("drug_name_clean").alias("text")).agg(F.count("*").alias("drug_rows"))
-    unknown = materialize(names.join(catalog, "text", "left_anti")).where(F.col("text") != "")
+    by_name = drugs.groupBy(F.col("drug_name_clean").alias("text"))
+    names = materialize(by_name.agg(F.count("*").alias("drug_rows")))
+    # Each name is about to become a hundred keys, so even a small table is worth every core.
+    unknown = names.where(F.col("text") != "").join(catalog, "text", "left_anti")
+    unknown = unknown.repartition(drugs.sparkSession.sparkContext.defaultParallelism, "text")
 
     matches = near_matches(unknown.select("text"), catalog)
     nearest = matches.groupBy("text").agg(F.min(F.struct("distance", "entry")).alias("nearest"))

@@ -40,8 +40,12 @@ def own_arms(
     tested = dosed.join(drugs.where("NOT crowded"), "study_id").where("contains(text, name)")
     crowded = drugs.where("crowded")
     if not crowded.isEmpty():
-        their_arms = lookup(dosed, crowded.select("study_id").distinct(), "study_id", how="left_semi")
-        tested = tested.unionByName(substring_join(their_arms, "text", crowded, "name", ["study_id"]))
+        their_arms = lookup(
+            dosed, crowded.select("study_id").distinct(), "study_id", how="left_semi"
+        )
+        tested = tested.unionByName(
+            substring_join(their_arms, "text", crowded, "name", ["study_id"])
+        )
     return tested.select(*DRUG_AND_UNIT, "study_id", "dose_amount")
 
 

@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from toxledger.clinical.studies import publication_links
+from toxledger.clinical.trials import drug_trials
 from toxledger.functions.text import blank_to_null, strip, translate
 from toxledger.functions.vocabulary import DOSE_FINDING_PHASES, PHASE_ORDER
 from toxledger.operators.joins import fan_out, lookup, side_by_side
 from toxledger.operators.ordered import commonest
 from toxledger.operators.rows import without_nulls
 
-_LANDSCAPE_LEVELS = ("study_source", "trial_phase", "start_year")
-
 
 def indication_progress(
     drug_studies: DataFrame, mesh_ids: DataFrame, studies: DataFrame
@@ -28,28 +27,33 @@ def indication_progress(
     )
 
 
-def landscape_totals(trials: DataFrame) -> DataFrame:
+def landscape_totals(drugs: DataFrame, studies: DataFrame, publications: DataFrame) -> DataFrame:
     """Exact counts by registry, phase and start year, with subtotals and a grand total.
 
-    ``detail`` is the number of columns grouped on. Drug-trial rows are reduced to studies and to
-    drugs before the subtotals multiply them.
+    ``detail`` is the number of columns grouped on. Drug rows are reduced to studies and to drugs
+    before the subtotals multiply them.
     """
-    levels = _LANDSCAPE_LEVELS
+    levels = ("study_source", "trial_phase", "start_year")
     detail = (len(levels) - F.bit_count(F.grouping_id())).alias("detail")
-    per_study = trials.groupBy(*levels, "study_id").agg(
-        F.count("*").alias("rows"), (F.count("pmid_or_doi") > 0).alias("linked")
-    )
+    studies = studies.select("study_id", "trial_phase", "start_year")
+
     # All rows of a study lie in one group, so studies add up. Drugs do not.
-    studies = per_study.rollup(*levels).agg(
+    rows_per_study = drugs.groupBy("study_id").agg(F.count("*").alias("rows"))
+    by_level = drug_trials(rows_per_study, studies, publications).rollup(*levels)
+    study_counts = by_level.agg(
         detail,
         F.sum("rows").alias("drug_rows"),
         F.count("study_id").alias("num_studies"),
-        F.count_if("linked").alias("linked_studies"),
+        F.count("pmid_or_doi").alias("linked_studies"),
+    )
+    listings = drugs.select("study_id", "drug_name_clean").distinct()
+    placed_drugs = drug_trials(listings, studies).select(*levels, "drug_name_clean").distinct()
+    drug_counts = placed_drugs.rollup(*levels).agg(
+        detail, F.count_distinct("drug_name_clean").alias("num_drugs")
+    )
+    return side_by_side([study_counts, drug_counts], "detail", *levels).select(
+        "detail", *levels, "drug_rows", "num_drugs", "num_studies", "linked_studies"
     )
-    per_drug = trials.select(*levels, "drug_name_clean").distinct()
-    drugs = per_drug.rollup(*levels).agg(detail, F.count_distinct("drug_name_clean").alias("num_drugs"))
-    totals = side_by_side([studies, drugs], "detail", *levels)
-    return totals.select("detail", *levels, "drug_rows", "num_drugs", "num_studies", "linked_studies")
 
 
 def reading_list(drug_studies: DataFrame, relations: DataFrame, studies: DataFrame) -> DataFrame:
@@ -78,5 +82,7 @@ def stop_reasons(drug_studies: DataFrame, outcomes: DataFrame) -> DataFrame:
         (F.count_if("stopped") / F.count("*")).alias("stop_share"),
     )
     reasons = without_nulls(outcomes.select("study_id", reason.alias("main_reason"))).distinct()
-    main_reasons = commonest(fan_out(reasons, drug_studies, "study_id"), ["drug_name"], "main_reason")
+    main_reasons = commonest(
+        fan_out(reasons, drug_studies, "study_id"), ["drug_name"], "main_reason"
+    )
     return counts.join(main_reasons, "drug_name", "left")

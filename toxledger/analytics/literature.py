@@ -47,7 +47,8 @@ def quoted_fields(reading_list: DataFrame, publications: DataFrame) -> DataFrame
     lowest id and its earliest sentence win. Each text is parsed once, however many drugs cite it.
     """
     sentences = publications.select(
-        "pmid_or_doi", F.posexplode(F.split("text", r"(?<=[.!?])\s+")).alias("sentence_no", "sentence")
+        "pmid_or_doi",
+        F.posexplode(F.split("text", r"(?<=[.!?])\s+")).alias("sentence_no", "sentence"),
     )
     said = F.lower("sentence")
     denied = said.rlike(_DENIAL)
@@ -66,13 +67,19 @@ def quoted_fields(reading_list: DataFrame, publications: DataFrame) -> DataFrame
         F.when(said.rlike(_DLT) & ~denied, strip(F.col("sentence"))).alias("dlt_description"),
         dose_after(_MTD).alias("mtd_value"),
         dose_after(_RP2D).alias("rp2d_value"),
-        F.when(about_pattern, F.when(denied, "flat").otherwise("rising")).alias("dose_toxicity_pattern"),
+        F.when(
+            about_pattern, F.when(denied, "flat").otherwise("rising")
+        ).alias("dose_toxicity_pattern"),
     )
     texts = [name for name, kind in LITERATURE_COLUMNS.items() if kind == "string"]
-    telling = filter_computed(statements, F.col("has_dlt").isNotNull() | F.coalesce(*texts).isNotNull())
+    telling = filter_computed(
+        statements, F.col("has_dlt").isNotNull() | F.coalesce(*texts).isNotNull()
+    )
 
     cited = lookup(reading_list, publications.select("pmid_or_doi", "text"), "pmid_or_doi")
-    about_drug = cited.where(F.lower("text").contains(F.lower("drug_name")) & (F.col("drug_name") != ""))
+    about_drug = cited.where(
+        F.lower("text").contains(F.lower("drug_name")) & (F.col("drug_name") != "")
+    )
     sources = about_drug.select("drug_name", "pmid_or_doi").distinct()
     return fan_out(telling, sources, "pmid_or_doi").groupBy("drug_name").agg(
         F.bool_or("has_dlt").alias("has_dlt"),
@@ -89,29 +96,45 @@ def estimated_fields(trials: DataFrame, own: DataFrame, events: DataFrame) -> Da
     only in the drug's usual unit.
     """
     dose_finding = F.col("trial_phase").isin(*DOSE_FINDING_PHASES)
-    limiting = F.when(F.col("severity_grade").isNotNull(), F.col("is_serious") & is_high_grade(F.col("severity_grade")))
+    limiting = F.when(
+        F.col("severity_grade").isNotNull(),
+        F.col("is_serious") & is_high_grade(F.col("severity_grade")),
+    )
     too_frequent = F.coalesce(F.col("frequency_pct") >= _TOLERATED_PCT, F.lit(False))
     verdicts = events.groupBy("study_id").agg(
-        F.bool_or(limiting).alias("has_dlt"), (~F.bool_or(limiting & too_frequent)).alias("tolerated")
+        F.bool_or(limiting).alias("has_dlt"),
+        (~F.bool_or(limiting & too_frequent)).alias("tolerated"),
     ).where(F.col("has_dlt").isNotNull())
     early = lookup(trials.where(dose_finding), verdicts, "study_id", how="inner")
     flags = early.groupBy("drug_name").agg(F.bool_or("has_dlt").alias("has_dlt"))
 
     limiting_events = events.where(limiting & (F.col(EVENT) != ""))
-    named = most_reported_events(trials.where(dose_finding).drop("trial_phase"), limiting_events, _DESCRIBED_EVENTS)
+    named = most_reported_events(
+        trials.where(dose_finding).drop("trial_phase"), limiting_events, _DESCRIBED_EVENTS
+    )
     names = collect_in_order(F.col(EVENT), F.col("event_rank"))
-    descriptions = named.groupBy("drug_name").agg(F.array_join(names, "; ").alias("dlt_description"))
+    descriptions = named.groupBy("drug_name").agg(
+        F.array_join(names, "; ").alias("dlt_description")
+    )
 
-    arms = materialize(lookup(own, commonest(own, ["drug_name"], "dose_unit"), *DRUG_AND_UNIT, how="left_semi"))
+    arms = materialize(
+        lookup(own, commonest(own, ["drug_name"], "dose_unit"), *DRUG_AND_UNIT, how="left_semi")
+    )
     dose = dosage.dose_summary(F.col("dose_amount"), F.col("dose_unit"))
     tolerated = arms.join(early.where("tolerated"), ["drug_name", "study_id"], "left_semi")
     highest = tolerated.groupBy("drug_name").agg(F.max_by(dose, "dose_amount").alias("mtd_value"))
-    later = arms.join(trials.where(F.col("trial_phase").isin(*_PHASE_TWO)), ["drug_name", "study_id"], "left_semi")
+    later = arms.join(
+        trials.where(F.col("trial_phase").isin(*_PHASE_TWO)), ["drug_name", "study_id"], "left_semi"
+    )
     recommended = commonest(later.withColumn("rp2d_value", dose), ["drug_name"], "rp2d_value")
 
     slope = F.col("slope")
-    pattern = F.when(slope > _NOTABLE_SLOPE, "rising").when(slope < -_NOTABLE_SLOPE, "falling").otherwise("flat")
-    patterns = dose_toxicity_slopes(arms, events).select("drug_name", pattern.alias("dose_toxicity_pattern"))
+    pattern = F.when(slope > _NOTABLE_SLOPE, "rising").when(
+        slope < -_NOTABLE_SLOPE, "falling"
+    ).otherwise("flat")
+    patterns = dose_toxicity_slopes(arms, events).select(
+        "drug_name", pattern.alias("dose_toxicity_pattern")
+    )
     return side_by_side([flags, descriptions, highest, recommended, patterns], "drug_name")
 
 

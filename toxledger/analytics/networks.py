@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from toxledger.clinical.events import event_gravity
+from toxledger.concurrency import together
 from toxledger.operators.cooccurrence import CoOccurrence
 from toxledger.operators.graphs import connected_components, trace_roots
 from toxledger.operators.joins import lookup
@@ -36,7 +37,9 @@ def study_families(studies: DataFrame, relations: DataFrame) -> DataFrame:
 
 def extension_roots(relations: DataFrame) -> DataFrame:
     """Each extension study with its first stated parent and the original trial behind that."""
-    extends = (F.col("relation_type") == "extension_of") & (F.col("study_id") != F.col("related_id"))
+    extends = (F.col("relation_type") == "extension_of") & (
+        F.col("study_id") != F.col("related_id")
+    )
     first_parent = F.min_by("related_id", "row_no").alias("parent_id")
     parents = materialize(relations.where(extends).groupBy("study_id").agg(first_parent))
     roots = trace_roots(parents).toDF("study_id", "root_id", "depth")
@@ -52,7 +55,9 @@ def synonym_groups(drugs: DataFrame) -> DataFrame:
     rows = materialize(rows).where(F.col("drug_name") != "")
 
     # Linking every name of an identifier to just one of them connects them all, without pairs.
-    uses = rows.unpivot("drug_name", identifiers, "kind", "identifier").where("identifier != ''").distinct()
+    uses = rows.unpivot(
+        "drug_name", identifiers, "kind", "identifier"
+    ).where("identifier != ''").distinct()
     hubs = uses.groupBy("kind", "identifier").agg(F.min("drug_name").alias("hub"))
     links = lookup(uses, hubs, "kind", "identifier").select("drug_name", "hub")
 
@@ -74,12 +79,22 @@ def combination_pairs(drug_studies: DataFrame, events: DataFrame) -> DataFrame:
         F.col("has_high_grade").cast("long").alias("high_grade_studies"),
     )
     pairs = CoOccurrence(drug_studies).repeated_pairs(grading)
-    named = pairs.withColumnsRenamed({"item_a": "drug_a", "item_b": "drug_b", "shared": "shared_studies"})
-    return named.withColumn("high_grade_share", F.try_divide("high_grade_studies", "graded_studies"))
+    named = pairs.withColumnsRenamed(
+        {"item_a": "drug_a", "item_b": "drug_b", "shared": "shared_studies"}
+    )
+    return named.withColumn(
+        "high_grade_share", F.try_divide("high_grade_studies", "graded_studies")
+    )
 
 
-def backbone_drugs(drug_studies: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def backbone_drugs(
+    drug_studies: DataFrame, iterations: int = 20, damping: float = 0.85
+) -> DataFrame:
     """Each drug's number of partners and weighted PageRank among drugs that share studies."""
     network = CoOccurrence(drug_studies)
-    ranked = network.partner_counts().join(network.page_rank(iterations, damping), "item")
-    return ranked.withColumnRenamed("item", "drug_name")
+    partners, scores = together(
+        drug_studies.sparkSession,
+        lambda: materialize(network.partner_counts()),
+        lambda: network.page_rank(iterations, damping),
+    )
+    return partners.join(scores, "item").withColumnRenamed("item", "drug_name")

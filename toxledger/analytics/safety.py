@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from toxledger.clinical.organs import OrganRules
+from toxledger.concurrency import together
 from toxledger.functions.events import is_high_grade
 from toxledger.functions.numbers import percent
 from toxledger.operators.itemsets import frequent_sets
-from toxledger.operators.joins import fan_out, lookup
+from toxledger.operators.joins import BLOCK_SIZE, fan_out, lookup
 from toxledger.operators.ordered import top_per_group
-from toxledger.operators.rows import filter_computed, without_nulls
+from toxledger.operators.rows import filter_computed, union_all, without_nulls
 from toxledger.sources.scratch import materialize
 
 EVENT = "ae_name_clean"
@@ -48,19 +49,59 @@ def pooled_incidence(drug_studies: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def most_reported_events(drug_studies: DataFrame, events: DataFrame, k: int = 20) -> DataFrame:
-    """Each drug's ``k`` events that most of its studies report. The higher frequency wins a tie."""
-    per_study = named_events(events).groupBy("study_id", EVENT).agg(
-        F.max("frequency_pct").alias("frequency_pct"), F.max("severity_grade").alias("grade")
+def _count_studies(
+    drug_studies: DataFrame, reports: DataFrame, crowded_size: int, also: DataFrame | None = None
+) -> DataFrame:
+    """For drugs and events: the exact ``num_studies`` with both, and the maxima over those studies.
+
+    ``reports`` holds a study, an event and then the values to maximize. A study with more than
+    ``crowded_size`` drugs would multiply them by all its events, so each drug sits out the largest
+    such study and only looks up there the events that it has met elsewhere. Events that a drug has
+    in that study alone are left out, except for the reports in ``also``.
+    """
+    values = reports.columns[2:]
+    crowded = drug_studies.groupBy("study_id").count().where(F.col("count") > crowded_size)
+    largest = F.max_by("study_id", F.struct("count", "study_id")).alias("study_id")
+    sat_out = lookup(
+        drug_studies, crowded, "study_id", how="inner"
+    ).groupBy("drug_name").agg(largest)
+
+    playing = lookup(drug_studies, sat_out, "drug_name", "study_id", how="left_anti")
+    met = fan_out(reports, playing, "study_id")
+    if also is not None:
+        met = union_all([met, lookup(sat_out, also, "study_id", how="inner").drop("study_id")])
+    counted = met.groupBy("drug_name", EVENT).agg(
+        F.count("study_id").alias("num_studies"), *(F.max(name).alias(name) for name in values)
     )
-    per_drug = fan_out(per_study, drug_studies, "study_id").groupBy("drug_name", EVENT).agg(
-        F.count("*").alias("num_studies"),
+
+    missed = lookup(reports, crowded, "study_id", how="inner").select(
+        "study_id", EVENT, F.struct(F.lit(1).alias("num_studies"), *values).alias("missed")
+    )
+    return lookup(lookup(counted, sat_out, "drug_name"), missed, "study_id", EVENT).select(
+        "drug_name",
+        EVENT,
+        (F.col("num_studies") + F.zeroifnull("missed.num_studies")).alias("num_studies"),
+        *(F.greatest(name, f"missed.{name}").alias(name) for name in values),
+    )
+
+
+def most_reported_events(
+    drug_studies: DataFrame, events: DataFrame, k: int = 20, crowded_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """Each drug's ``k`` events that most of its studies report. The higher frequency wins a tie."""
+    by_study = named_events(events).groupBy("study_id", EVENT)
+    reports = by_study.agg(
         F.max("frequency_pct").alias("max_frequency_pct"),
-        F.max("grade").alias("max_grade"),
+        F.max("severity_grade").alias("max_grade"),
     )
-    order = [F.desc("num_studies"), F.desc_nulls_last("max_frequency_pct"), EVENT]
-    top = top_per_group(per_drug, ["drug_name"], order, k, "event_rank")
-    return top.select("drug_name", "event_rank", *per_drug.columns[1:])
+    tie_break = [F.desc_nulls_last("max_frequency_pct"), EVENT]
+    # An event of a single study can only be among a drug's best if it is among that study's best.
+    best_of_study = top_per_group(reports, ["study_id"], tie_break, k, "rank").drop("rank")
+    counted = _count_studies(drug_studies, reports, crowded_size, also=best_of_study)
+    top = top_per_group(
+        counted, ["drug_name"], [F.desc("num_studies"), *tie_break], k, "event_rank"
+    )
+    return top.select("drug_name", "event_rank", *counted.columns[1:])
 
 
 def organ_profiles(drug_studies: DataFrame, events: DataFrame, rules: OrganRules) -> DataFrame:
@@ -76,39 +117,50 @@ def organ_profiles(drug_studies: DataFrame, events: DataFrame, rules: OrganRules
 
 
 def disproportionality_signals(
-    drug_studies: DataFrame, events: DataFrame, min_studies: int = 3, min_ratio: int = 2
+    drug_studies: DataFrame,
+    events: DataFrame,
+    min_studies: int = 3,
+    min_ratio: int = 2,
+    crowded_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """The events that a drug's studies report at least ``min_ratio`` times as often as others do.
 
     Each signal comes with its two-by-two table over the studies that have both a drug and a named
     event, its proportional reporting ratio and its uncorrected chi-square.
     """
-    reports = named_events(events).select("study_id", EVENT).distinct()
-    reports = materialize(lookup(reports, drug_studies.select("study_id").distinct(), "study_id", how="left_semi"))
-    studies = reports.select("study_id").distinct()
-    exposures = lookup(drug_studies, studies, "study_id", how="left_semi")
-
-    def with_margin(rows: DataFrame, key: str, margin: str) -> DataFrame:
-        margins = rows.groupBy(key).agg(F.count("*").alias(margin))
-        return lookup(rows, margins.where(F.col(margin) >= min_studies), key, how="inner")
-
-    together = fan_out(
-        with_margin(reports, EVENT, "event_studies"),
-        materialize(with_margin(exposures, "drug_name", "drug_studies")),
-        "study_id",
+    if min_studies < 2:
+        raise ValueError("A signal needs at least two studies.")
+    exposures, reports = together(
+        events.sparkSession,
+        lambda: materialize(drug_studies),
+        lambda: materialize(named_events(events).select("study_id", EVENT).distinct()),
+    )
+    studies = exposures.select("study_id").distinct().join(
+        reports.select("study_id").distinct(), "study_id"
     )
-    counted = together.groupBy("drug_name", EVENT, "drug_studies", "event_studies").count()
+    exposures, reports = (
+        lookup(rows, studies, "study_id", how="left_semi") for rows in (exposures, reports)
+    )
+
+    def margins(rows: DataFrame, key: str, name: str) -> DataFrame:
+        return rows.groupBy(key).agg(F.count("*").alias(name))
+
+    a = F.col("num_studies")
+    counted = _count_studies(exposures, reports, crowded_size).where(a >= min_studies)
+    counted = lookup(counted, margins(exposures, "drug_name", "with_drug"), "drug_name")
+    counted = lookup(counted, margins(reports, EVENT, "with_event"), EVENT)
 
     total = F.lit(studies.count())
-    a = F.col("count")
-    b, c = F.col("drug_studies") - a, F.col("event_studies") - a
+    b, c = F.col("with_drug") - a, F.col("with_event") - a
     d = total - a - b - c
 
     def times(left: Column, right: Column) -> Column:
         """An exact product, which as a bigint could overflow."""
         return left.cast("decimal(18)") * right.cast("decimal(18)")
 
-    signals = counted.where((a >= min_studies) & (c >= 1) & (times(a, c + d) >= times(min_ratio * c, a + b)))
+    signals = counted.where(
+        (a >= min_studies) & (c >= 1) & (times(a, c + d) >= times(min_ratio * c, a + b))
+    )
     excess = (times(a, d) - times(b, c)).cast("double")
     margins = times(a + b, c + d).cast("double") * times(a + c, b + d).cast("double")
     return signals.select(
@@ -128,6 +180,8 @@ def events_reported_together(
 ) -> DataFrame:
     """The pairs and triples of events that many studies report together."""
     reports = named_events(events).select("study_id", EVENT).distinct()
-    names = (F.get("items", i).alias(name) for i, name in enumerate(("event_a", "event_b", "event_c")))
+    names = (
+        F.get("items", i).alias(name) for i, name in enumerate(("event_a", "event_b", "event_c"))
+    )
     sets = frequent_sets(reports, min_studies, min_percent)
     return sets.select(*names, F.col("baskets").alias("num_studies"), "support", "lift")

@@ -44,7 +44,9 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The functions in :mod:`toxledger.plans` that need only a session and a data folder."""
     jobs = {}
     for module in pkgutil.iter_modules(plans.__path__, prefix=f"{plans.__name__}."):
-        for name, job in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
+        for name, job in inspect.getmembers(
+            importlib.import_module(module.name), inspect.isfunction
+        ):
             parameters = inspect.signature(job).parameters.values()
             required = [each.name for each in parameters if each.default is each.empty]
             if required == ["spark", "data_dir"] and not name.startswith("_"):
@@ -111,7 +113,9 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("raw_dir", help="the folder for the raw tables")
     tables = ingest.add_mutually_exclusive_group()
     tables.add_argument("--tables", nargs="+", default=ALL_TABLES, help="by default all eleven")
-    tables.add_argument("--priority-only", dest="tables", action="store_const", const=PRIORITY_TABLES)
+    tables.add_argument(
+        "--priority-only", dest="tables", action="store_const", const=PRIORITY_TABLES
+    )
 
     build = command("build", _build, "build and publish the gold table")
     add_folders(build)

@@ -28,12 +28,16 @@ class TrialData:
 
     def has(self, name: str) -> bool:
         """Whether the export holds an optional table."""
-        return filesystem.exists(self.spark, table_path(self.folder, self._stored_as.get(name, name)))
+        return filesystem.exists(
+            self.spark, table_path(self.folder, self._stored_as.get(name, name))
+        )
 
     def stored(self, name: str) -> DataFrame:
         """A raw table exactly as it is stored."""
         if name not in self._opened:
-            self._opened[name] = read_table(self.spark, self.folder, self._stored_as.get(name, name))
+            self._opened[name] = read_table(
+                self.spark, self.folder, self._stored_as.get(name, name)
+            )
         return self._opened[name]
 
     def raw(self, name: str) -> DataFrame:

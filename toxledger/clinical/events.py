@@ -3,7 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from toxledger.functions.events import clean_event_name, frequency_pct, is_high_grade, lacks_event_name, serious_flag
+from toxledger.functions.events import (
+    clean_event_name,
+    frequency_pct,
+    is_high_grade,
+    lacks_event_name,
+    serious_flag,
+)
 from toxledger.functions.numbers import to_number, whole_part
 from toxledger.functions.text import blank_to_null
 from toxledger.operators.ordered import collect_in_order, first_distinct, top_per_group
@@ -60,7 +66,9 @@ def with_faults(raw: DataFrame) -> DataFrame:
         "no_study": F.col("study_id").isNull(),
         "no_name": lacks_event_name(fields["adverse_event_name"]),
         "bad_grade": unreadable("_grade"),
-        "bad_count": unreadable("_affected") | unreadable("_at_risk") | (F.least(affected, at_risk) < 0),
+        "bad_count": unreadable("_affected") | unreadable("_at_risk") | (
+            F.least(affected, at_risk) < 0
+        ),
         "zero_at_risk": at_risk == 0,
         "over_100": (at_risk > 0) & (affected > at_risk),
     }
@@ -71,8 +79,7 @@ def with_faults(raw: DataFrame) -> DataFrame:
 
 def event_names(events: DataFrame, order: str = "row_no", cap: int = LISTED_NAMES) -> DataFrame:
     """Each study's first event names, and the number of all its distinct ones."""
-    placed = without_nulls(events, "study_id")
-    return first_distinct(placed, ["study_id"], "ae_name_clean", order, cap).select(
+    return first_distinct(events, ["study_id"], "ae_name_clean", order, cap).select(
         "study_id",
         F.array_join("values", "; ").alias("adverse_event_names"),
         F.col("distinct_count").alias("ae_count"),

@@ -6,10 +6,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from toxledger.clinical.rollup import DRUG, RULES, rollup_inputs
+from toxledger.clinical.rollup import DRUG, RULES
+from toxledger.clinical.trials import ROW_KEY
 from toxledger.operators.ordered import Order, keep_first
 from toxledger.operators.ranking import top_rows, with_rank
 from toxledger.operators.rows import without_nulls
+from toxledger.sources.fields import select_present
 
 # How many drugs the gold table holds.
 TARGET_DRUG_COUNT = 5000
@@ -41,7 +43,9 @@ HISTOGRAM_TYPE = "map<string, bigint>"
 
 def completeness_score(drugs: DataFrame) -> Column:
     """How many of the scored columns are filled. Empty text and zero count."""
-    filled = (F.col(name).isNotNull().cast("int") for name in SCORED_COLUMNS if name in drugs.columns)
+    filled = (
+        F.col(name).isNotNull().cast("int") for name in SCORED_COLUMNS if name in drugs.columns
+    )
     return sum(filled, F.lit(0))
 
 
@@ -63,11 +67,14 @@ def _rank_keys(scored: DataFrame) -> DataFrame:
     return scored.select("drug_name", "completeness_score", "num_trials")
 
 
-def scoring_inputs(trials: DataFrame) -> DataFrame:
-    """The drug-trial columns that decide ranks. Of long texts, only that they are there is kept."""
+def scoring_inputs(table: DataFrame) -> DataFrame:
+    """Reduce drug-trial or study rows to what decides ranks: of a text, only that it is there."""
+    numbers = [RULES[name].source for name in _SCORED_NUMBERS]
     texts = [RULES[name].source for name in SCORED_COLUMNS if name not in _SCORED_NUMBERS]
-    present = {name: F.when(F.col(name).isNotNull(), True) for name in texts}
-    return rollup_inputs(trials, [*SCORED_COLUMNS, "num_trials"]).withColumns(present)
+    inputs = select_present(table, [*ROW_KEY, *numbers, *texts])
+    return inputs.withColumns(
+        {name: F.when(F.col(name).isNotNull(), True) for name in texts if name in inputs.columns}
+    )
 
 
 def rank_keys_from_trials(inputs: DataFrame) -> DataFrame:
@@ -85,7 +92,7 @@ def rank_keys_from_trials(inputs: DataFrame) -> DataFrame:
 
 
 def score_distribution(scored: DataFrame, count: int = TARGET_DRUG_COUNT) -> DataFrame:
-    """For each of the few scores: the number of drugs, and how many are among the ``count`` best."""
+    """For each of the few scores: its drugs, and how many of them are among the ``count`` best."""
     drugs = F.col("num_drugs")
     better = F.sum(drugs).over(Window.orderBy(F.desc("completeness_score"))) - drugs
     per_score = scored.groupBy("completeness_score").agg(F.count("*").alias("num_drugs"))

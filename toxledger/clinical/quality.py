@@ -1,6 +1,6 @@
 """Coverage reports and audits."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from toxledger.clinical.drugs import APPROVAL_FLAGS
 from toxledger.clinical.trials import LITERATURE_COLUMNS, TOXICITY
 from toxledger.functions.numbers import percent, round_half_even
 from toxledger.functions.text import translate
-from toxledger.operators.profiling import measure
+from toxledger.operators.profiling import count_where
 from toxledger.operators.rows import one_row, union_all
 
 # Phase 1 of the table is what the registries fill, Phase 2 what needs the literature.
@@ -26,8 +26,12 @@ _SOURCE_LABELS = {
     **dict.fromkeys(rollup.TRIAL_COLUMNS, "studies table"),
     "disease_indications": "conditions table",
     **dict.fromkeys(rollup.DOSAGE_COLUMNS, "dispositions (parsed)"),
-    **dict.fromkeys(("adverse_event_names", "ae_frequency_data", "severity_grades"), "adverse_events table"),
-    **dict.fromkeys(("primary_toxic_organ_system", "high_grade_toxicity_present"), "derived (MedDRA)"),
+    **dict.fromkeys(
+        ("adverse_event_names", "ae_frequency_data", "severity_grades"), "adverse_events table"
+    ),
+    **dict.fromkeys(
+        ("primary_toxic_organ_system", "high_grade_toxicity_present"), "derived (MedDRA)"
+    ),
     **dict.fromkeys(LITERATURE_COLUMNS, "PHASE 2"),
     **dict.fromkeys(("source_type", "pmid_or_doi"), "relations table"),
 }
@@ -57,10 +61,10 @@ def is_filled(column: str) -> Column:
     return F.col(column) if column in _TWO_VALUED_FLAGS else F.col(column).isNotNull()
 
 
-def fill_counts(table: DataFrame) -> DataFrame:
-    """For every ``column_name``, in how many of the ``total`` rows it is ``filled``."""
-    counts = {name: F.count_if(is_filled(name)) for name in table.columns}
-    return measure(table, counts, "column_name", "filled")
+def fill_counts(table: DataFrame, columns: Sequence[str], weight: Column) -> DataFrame:
+    """For each ``column_name``, in how many of the ``total`` rows it is ``filled``."""
+    counts = count_where(table, {name: is_filled(name) for name in columns}, weight)
+    return counts.toDF("column_name", "filled", "total")
 
 
 def coverage_report(gold: DataFrame) -> DataFrame:
@@ -70,7 +74,7 @@ def coverage_report(gold: DataFrame) -> DataFrame:
     tier = F.when(needs_literature, "phase2").when(coverage > 50, "good").when(coverage > 10, "mid")
     share = round_half_even(percent(F.col("filled"), F.col("total")), 1)
     return (
-        fill_counts(gold)
+        fill_counts(gold, gold.columns, F.lit(1))
         .withColumn("coverage_pct", share)
         .withColumn("source", F.coalesce(translate(name, _SOURCE_LABELS), F.lit("other")))
         .withColumn("phase", F.when(needs_literature, FROM_LITERATURE).otherwise(FROM_REGISTRIES))
@@ -83,11 +87,11 @@ def coverage_summary(coverage: DataFrame) -> DataFrame:
     return coverage.groupBy("tier").agg(F.count("*").alias("num_columns"))
 
 
-def toxicity_coverage(trials: DataFrame) -> DataFrame:
+def toxicity_coverage(trials: DataFrame, weight: Column) -> DataFrame:
     """The fill of the toxicity and source columns. Up to 5% means that literature is needed."""
     filled, total = F.col("filled"), F.col("total")
     phase = F.when(filled * 100 > total * 5, FROM_REGISTRIES).otherwise(FROM_LITERATURE)
-    counts = fill_counts(trials.select(*TOXICITY))
+    counts = fill_counts(trials, TOXICITY, weight)
     return counts.withColumns({"filled_pct": percent(filled, total), "phase": phase})
 
 

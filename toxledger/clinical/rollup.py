@@ -116,11 +116,6 @@ EVENT_COLUMNS = (
 SAFETY_COLUMNS = (*EVENT_COLUMNS, "source_type", "pmid_or_doi")
 
 
-def rollup_inputs(trials: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Only those drug-trial columns from which the drug ``columns`` are made."""
-    return trials.select(DRUG, "row_no", *(RULES[name].source for name in columns))
-
-
 def roll_up(trials: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per ``drug_name`` with ``columns``: by default all that ``trials`` has inputs for.
 
@@ -133,7 +128,9 @@ def roll_up(trials: DataFrame, columns: Sequence[str] | None = None) -> DataFram
     def rules_of(kind: type) -> dict:
         return {name: RULES[name] for name in columns if isinstance(RULES[name], kind)}
 
-    aggregates = [rule.function(rule.source).alias(name) for name, rule in rules_of(Aggregate).items()]
+    aggregates = [
+        rule.function(rule.source).alias(name) for name, rule in rules_of(Aggregate).items()
+    ]
     drugs = trials.groupBy(DRUG).agg(F.count("*"), *aggregates)
     if lists := rules_of(ListRule):
         drugs = drugs.join(distinct_lists(trials, DRUG, lists, "row_no", "; "), DRUG, "left")
@@ -145,4 +142,5 @@ def roll_up(trials: DataFrame, columns: Sequence[str] | None = None) -> DataFram
 
 def roll_up_computed(trials: DataFrame, columns: Sequence[str] = tuple(RULES)) -> DataFrame:
     """:func:`roll_up` for rows that are not stored. Their inputs are computed once beforehand."""
-    return roll_up(materialize(rollup_inputs(trials, columns)), columns)
+    inputs = trials.select(DRUG, "row_no", *(RULES[name].source for name in columns))
+    return roll_up(materialize(inputs), columns)

@@ -79,10 +79,9 @@ def latest_records(records: DataFrame) -> DataFrame:
 def study_conditions(conditions: DataFrame, cap: int = LISTED_CONDITIONS) -> DataFrame:
     """Each study's first indications and, as a list of its own, its first MeSH ids."""
     fields = Fields(conditions, CONDITION_FIELDS)
-    placed = without_nulls(conditions, "study_id")
 
     def listed(field: str, name: str) -> DataFrame:
-        values = placed.select("study_id", "row_no", fields[field].alias(field))
+        values = conditions.select("study_id", "row_no", fields[field].alias(field))
         text = F.when(F.lit(field in fields), F.array_join("values", "; "))
         lists = first_distinct(values, ["study_id"], field, "row_no", cap)
         return lists.select("study_id", text.alias(name))
@@ -94,7 +93,9 @@ def study_conditions(conditions: DataFrame, cap: int = LISTED_CONDITIONS) -> Dat
 def study_mesh_ids(conditions: DataFrame) -> DataFrame:
     """Each pair of ``study_id`` and ``condition_mesh_id`` once."""
     mesh_id = Fields(conditions, CONDITION_FIELDS)["condition_mesh_id"]
-    return without_nulls(conditions.select("study_id", mesh_id.alias("condition_mesh_id"))).distinct()
+    return without_nulls(
+        conditions.select("study_id", mesh_id.alias("condition_mesh_id"))
+    ).distinct()
 
 
 def arms(disposition: DataFrame, drugs_only: bool = False) -> DataFrame:
@@ -112,7 +113,7 @@ def arms(disposition: DataFrame, drugs_only: bool = False) -> DataFrame:
 def study_interventions(disposition: DataFrame, cap: int = LISTED_INTERVENTIONS) -> DataFrame:
     """Each study's first drug intervention texts, and the number of all its distinct ones."""
     has_texts = "intervention_name" in Fields(disposition, INTERVENTION_FIELDS)
-    drug_arms = without_nulls(arms(disposition, drugs_only=True), "study_id").where(F.lit(has_texts))
+    drug_arms = arms(disposition, drugs_only=True).where(F.lit(has_texts))
     return first_distinct(drug_arms, ["study_id"], "intervention_name", "row_no", cap).select(
         "study_id",
         F.array_join("values", " | ").alias("intervention_descriptions"),

@@ -9,8 +9,8 @@ from toxledger.clinical.rollup import DRUG, SAFETY_COLUMNS, roll_up_computed
 from toxledger.clinical.trials import ROW_KEY, attach, drug_trials
 from toxledger.operators.periods import validity_periods
 from toxledger.operators.rows import without_nulls
-from toxledger.sources.keyed_table import KeyedTable
 from toxledger.sources.scratch import materialize
+from toxledger.sources.versioned import KeyedTable
 from toxledger.sources.workspace import Workspace
 
 
@@ -33,7 +33,7 @@ def merge_studies(table: KeyedTable, incoming: DataFrame) -> DataFrame:
 
 
 def status_history(records: DataFrame) -> DataFrame:
-    """Each study's periods of one status. Of records with the same time, the last to arrive counts."""
+    """Each study's periods of one status. Of simultaneous records, the last to arrive counts."""
     timed = without_nulls(records, "study_id", "posted_at").groupBy("study_id", "posted_at")
     versions = timed.agg(F.max_by("current_status", "row_no").alias("current_status"))
     return validity_periods(versions, "study_id", "posted_at", "current_status")

@@ -1,6 +1,6 @@
 """Missing grades, unmapped event names and trials at risk."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from toxledger.clinical.studies import latest_records
@@ -8,38 +8,54 @@ from toxledger.functions.events import is_high_grade
 from toxledger.learning.tokens import (
     TRAINING,
     category_tokens,
+    magnitude,
     magnitude_tokens,
     row_role,
     with_chances,
     word_tokens,
 )
+from toxledger.operators.joins import lookup
+from toxledger.operators.rows import without_nulls
 from toxledger.sources.scratch import materialize
 
 # A study's drugs are hashed into this many tokens, which bounds the tokens of any one study.
 _DRUG_TOKENS = 4096
 
 
-def _yes_or_no(rows: DataFrame, label: str, **settings: float) -> DataFrame:
-    """Train on the training rows, and give all others the ``probability`` that ``label`` holds."""
-    trains = F.col("row_role") == TRAINING
-    training = rows.where(trains).withColumn("label", F.col(label).cast("int"))
-    scored = with_chances(training, rows.where(~trains), classes=2, **settings)
-    return scored.withColumn("probability", F.col("chances")[1])
+def _trains() -> Column:
+    return F.col("row_role") == TRAINING
 
 
 def high_grade_chances(events: DataFrame) -> DataFrame:
-    """For each ungraded or held-out event row, the chance that its grade is 3 or more."""
+    """For each ungraded or held-out event row, the chance that its grade is 3 or more.
+
+    Rows that look alike to the model are counted first, so that training and scoring cost as much
+    as the different cases, not as the rows.
+    """
     categories = ("ae_name_clean", "meddra_id", "is_serious")
-    labelled = events.withColumn("is_high_grade", is_high_grade(F.col("severity_grade")))
-    rows = materialize(labelled.select("row_no", "is_high_grade", "frequency_pct", *categories))
+    case = (*categories, "frequency")
+    label = is_high_grade(F.col("severity_grade"))
+    rows = materialize(
+        events.select(
+            "row_no",
+            row_role(label, "ungraded").alias("row_role"),
+            label.alias("is_high_grade"),
+            *categories,
+            magnitude(F.col("frequency_pct")).alias("frequency"),
+        )
+    )
+    taught = F.when(_trains(), F.col("is_high_grade").cast("int")).alias("label")
+    cases = materialize(rows.groupBy(*case, taught).count())
     tokens = F.concat(
         category_tokens(*categories),
         word_tokens(F.col("ae_name_clean")),
-        magnitude_tokens("frequency_pct"),
+        magnitude_tokens(F.col("frequency")),
     )
-    rows = rows.withColumns({"tokens": tokens, "row_role": row_role(F.col("is_high_grade"), "ungraded")})
-    scored = _yes_or_no(rows, "is_high_grade", feature_bits=16, shrinkage=3.0, iterations=15)
-    return scored.select("row_no", "row_role", "is_high_grade", "probability")
+    training = without_nulls(cases, "label").withColumn("tokens", tokens)
+    open_cases = cases.where(F.col("label").isNull()).withColumn("tokens", tokens)
+    scored = with_chances(training, open_cases, classes=2, feature_bits=16, shrinkage=3.0)
+    chances = scored.select(*case, F.col("chances")[1].alias("probability"))
+    return lookup(rows.where(~_trains()), chances, *case).drop(*case)
 
 
 def termination_chances(records: DataFrame, drug_studies: DataFrame) -> DataFrame:
@@ -54,16 +70,25 @@ def termination_chances(records: DataFrame, drug_studies: DataFrame) -> DataFram
     status = F.col("raw_status")
     terminated = F.when(status.isin("TERMINATED", "COMPLETED"), status == "TERMINATED")
     tokens = F.concat(
-        category_tokens(*categories), magnitude_tokens("sample_size"), F.coalesce("drugs", F.array())
+        category_tokens(*categories),
+        magnitude_tokens(magnitude(F.col("sample_size"))),
+        F.coalesce("drugs", F.array()),
+    )
+    rows = materialize(
+        studies.join(drugs, "study_id", "left").select(
+            "study_id",
+            row_role(terminated, "unlabelled").alias("row_role"),
+            terminated.alias("was_terminated"),
+            tokens.alias("tokens"),
+        )
     )
-    rows = studies.join(drugs, "study_id", "left").select(
-        "study_id",
-        row_role(terminated, "unlabelled").alias("row_role"),
-        terminated.alias("was_terminated"),
-        tokens.alias("tokens"),
+    examples = {"label": F.col("was_terminated").cast("int"), "count": F.lit(1)}
+    training = rows.where(_trains()).withColumns(examples)
+    scored = with_chances(
+        training, rows.where(~_trains()), classes=2, feature_bits=14, shrinkage=20
     )
-    scored = _yes_or_no(materialize(rows), "was_terminated", feature_bits=14, shrinkage=20.0, iterations=20)
-    return scored.select("study_id", "row_role", "was_terminated", "probability")
+    probability = F.col("chances")[1].alias("probability")
+    return scored.select("study_id", "row_role", "was_terminated", probability)
 
 
 def organ_proposals(names: DataFrame) -> DataFrame:
@@ -82,13 +107,13 @@ def organ_proposals(names: DataFrame) -> DataFrame:
             F.concat(word_tokens(name), word_parts).alias("tokens"),
         )
     ).where(name != "")
-    trains = F.col("row_role") == TRAINING
-    seen = rows.where(trains).agg(F.sort_array(F.collect_set("rule_organ_system"))).first()[0]
+    training, open_names = rows.where(_trains()), rows.where(~_trains())
+    seen = training.agg(F.sort_array(F.collect_set("rule_organ_system"))).first()[0]
     systems = F.lit(seen).cast("array<string>")
 
     label = F.array_position(systems, F.col("rule_organ_system")) - 1
-    training = rows.where(trains).withColumn("label", label)
-    scored = with_chances(training, rows.where(~trains), len(seen), feature_bits=12, shrinkage=0.3, iterations=15)
+    training = training.withColumns({"label": label, "count": F.lit(1)})
+    scored = with_chances(training, open_names, classes=len(seen), feature_bits=12, shrinkage=0.3)
     confidence = F.array_max("chances")
     choice = F.get(systems, (F.array_position("chances", confidence) - 1).cast("int"))
     return scored.select(

@@ -48,8 +48,12 @@ class ToxicityProfiles:
 
         # The model's own centres are one step behind its last assignment.
         centre = vector_to_array(Summarizer.mean(F.col("features")))
-        clusters = materialize(assigned.groupBy("cluster_id").agg(F.count("*").alias("size"), centre.alias("centre")))
+        clusters = materialize(
+            assigned.groupBy("cluster_id").agg(F.count("*").alias("size"), centre.alias("centre"))
+        )
         squares = F.zip_with("profile", "centre", lambda own, mean: (own - mean) * (own - mean))
         distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
         members = lookup(assigned, clusters, "cluster_id")
-        return members.select("drug_name", "event_rows", "cluster_id", distance.alias("distance")), clusters
+        return members.select(
+            "drug_name", "event_rows", "cluster_id", distance.alias("distance")
+        ), clusters

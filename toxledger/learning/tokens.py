@@ -17,6 +17,7 @@ HOLDOUT = "holdout"
 _HOLDOUT_EVERY = 5
 
 _MAX_DOUBLINGS = 24
+_ITERATIONS = 20
 
 
 def row_role(label: Column, unlabelled: str) -> Column:
@@ -30,12 +31,16 @@ def category_tokens(*columns: str) -> Column:
     return F.array(*(F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in columns))
 
 
-def magnitude_tokens(column: str) -> Column:
-    """A token for each doubling that a number reaches, so that close numbers share most tokens."""
-    doublings = F.least(F.floor(F.log2(F.col(column) + 1)), F.lit(_MAX_DOUBLINGS))
-    steps = F.lit([f"{column}>=2^{step}" for step in range(_MAX_DOUBLINGS + 1)])
-    reached = F.slice(steps, 1, doublings.cast("int") + 1)
-    return F.when(F.col(column) >= 0, reached).otherwise(F.lit([f"{column} unknown"]))
+def magnitude(number: Column) -> Column:
+    """How many doublings a number reaches. Null if it is unknown or negative."""
+    doublings = F.least(F.floor(F.log2(number + 1)), F.lit(_MAX_DOUBLINGS))
+    return F.when(number >= 0, doublings.cast("int"))
+
+
+def magnitude_tokens(doublings: Column) -> Column:
+    """A token for each doubling up to a :func:`magnitude`, so that close numbers share most."""
+    steps = F.lit([f"magnitude>={step}" for step in range(_MAX_DOUBLINGS + 1)])
+    return F.coalesce(F.slice(steps, 1, doublings + 1), F.lit(["magnitude unknown"]))
 
 
 def word_tokens(text: Column) -> Column:
@@ -44,28 +49,30 @@ def word_tokens(text: Column) -> Column:
 
 
 def with_chances(
-    training: DataFrame,
-    rows: DataFrame,
-    classes: int,
-    feature_bits: int,
-    shrinkage: float,
-    iterations: int,
+    training: DataFrame, rows: DataFrame, classes: int, feature_bits: int, shrinkage: float
 ) -> DataFrame:
     """Fit a logistic regression to ``training``, and add each class's chance to ``rows``.
 
-    ``training`` has a ``label`` from 0 to ``classes`` - 1 and should be stored. ``shrinkage`` is the
-    precision of the prior on each weight, which keeps rare tokens from being trusted. Without two
-    classes to tell apart, every row gets the smoothed shares of the classes.
+    ``training`` has a ``label`` from 0 to ``classes`` - 1 and the ``count`` of examples that each
+    row stands for, and should be stored. ``shrinkage`` is the precision of the prior on each
+    coefficient, which keeps rare tokens from being trusted. Without two classes to tell apart,
+    every row gets the smoothed shares of the classes.
     """
-    sizes = dict(training.groupBy("label").count().collect())
+    sizes = dict(training.groupBy("label").sum("count").collect())
     total = sum(sizes.values())
     if len(sizes) < 2:
         shares = [(sizes.get(label, 0) + 1) / (total + classes) for label in range(classes)]
         return rows.withColumn("chances", F.lit(shares).cast("array<double>"))
 
-    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=2**feature_bits, binary=True)
+    hasher = HashingTF(
+        inputCol="tokens", outputCol="features", numFeatures=2**feature_bits, binary=True
+    )
     regression = LogisticRegression(
-        regParam=shrinkage / total, standardization=False, maxIter=iterations, tol=1e-4
+        weightCol="count",
+        regParam=shrinkage / total,
+        standardization=False,
+        maxIter=_ITERATIONS,
+        tol=1e-4,
     )
     model = regression.fit(hasher.transform(training))
     scored = model.transform(hasher.transform(rows))
@@ -74,7 +81,9 @@ def with_chances(
 
 def holdout_quality(scored: DataFrame, label: str) -> dict[str, float | None]:
     """How well ``probability`` foretells the boolean ``label`` on the held-out rows."""
-    holdout = scored.where(F.col("row_role") == HOLDOUT).withColumn(label, F.col(label).cast("double"))
+    holdout = scored.where(F.col("row_role") == HOLDOUT).withColumn(
+        label, F.col(label).cast("double")
+    )
     figures = holdout.agg(
         F.count("*").alias("holdout_rows"),
         F.avg(label).alias("true_share"),

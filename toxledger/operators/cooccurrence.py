@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from toxledger.operators.joins import BLOCK_SIZE, fan_out, lookup
 from toxledger.operators.ordered import top_per_group
-from toxledger.sources.scratch import materialize
+from toxledger.sources.scratch import cached, materialize
 
 # How many of an item's crowded groups are counted as whole sets when its partners are counted.
 _ANCHOR_GROUPS = 8
@@ -16,7 +16,7 @@ _ANCHOR_GROUPS = 8
 _MAX_BROADCAST_SCORES = 1_000_000
 
 # After this many iterations the scores are stored, which keeps plans and recovery short.
-_ITERATIONS_PER_PLAN = 4
+_ITERATIONS_PER_PLAN = 5
 
 
 class CoOccurrence:
@@ -45,7 +45,9 @@ class CoOccurrence:
         members = lookup(self._members, measures.toDF("group", *counts), "group")
         crowded = members.where(self._crowded)
         largest = crowded.groupBy("item").agg(F.max(F.struct("size", "group")).alias("out"))
-        playing = lookup(members, largest, "item").where(~F.col("group").eqNullSafe(F.col("out.group")))
+        playing = lookup(members, largest, "item").where(
+            ~F.col("group").eqNullSafe(F.col("out.group"))
+        )
 
         def side(suffix: str, extra: Sequence[str] = ()) -> DataFrame:
             own = (F.col(name).alias(f"{name}_{suffix}") for name in ("item", "out"))
@@ -61,7 +63,9 @@ class CoOccurrence:
             "item": F.when(a_first, F.col("item_b")).otherwise(F.col("item_a")),
         }
         candidates = pairs.withColumns(open_question).where("shared > 1 OR group IS NOT NULL")
-        missed = crowded.select("group", "item", F.struct(F.lit(1).alias("shared"), *counts).alias("missed"))
+        missed = crowded.select(
+            "group", "item", F.struct(F.lit(1).alias("shared"), *counts).alias("missed")
+        )
         totals = (
             (F.zeroifnull(name) + F.zeroifnull(f"missed.{name}")).alias(name)
             for name in ("shared", *counts)
@@ -79,17 +83,23 @@ class CoOccurrence:
         anchored = top_per_group(
             self._members.where(self._crowded), ["item"], largest_first, _ANCHOR_GROUPS, "position"
         )
-        anchors = anchored.groupBy("item").agg(F.sort_array(F.collect_list("group")).alias("anchors"))
+        anchors = anchored.groupBy("item").agg(
+            F.sort_array(F.collect_list("group")).alias("anchors")
+        )
         partners = self._members.select("group", F.col("item").alias("partner"))
 
-        anchor_groups = anchors.select("anchors").distinct().withColumn("group", F.explode("anchors"))
+        anchor_groups = anchors.select("anchors").distinct().withColumn(
+            "group", F.explode("anchors")
+        )
         unions = fan_out(anchor_groups, partners, "group").select("anchors", "partner").distinct()
         union_sizes = unions.groupBy("anchors").agg(F.count("*").alias("reached"))
         through_anchors = lookup(anchors, union_sizes, "anchors").select("item", "reached")
 
         is_anchor = F.array_contains("anchors", F.col("group")).eqNullSafe(True)
         other_groups = lookup(self._members, anchors, "item").where(~is_anchor)
-        visited = fan_out(other_groups, partners, "group").select("item", "anchors", "partner").distinct()
+        visited = fan_out(other_groups, partners, "group").select(
+            "item", "anchors", "partner"
+        ).distinct()
         beyond_anchors = lookup(visited, unions, "anchors", "partner", how="left_anti")
 
         reached = through_anchors.union(beyond_anchors.select("item", F.lit(1)))
@@ -99,33 +109,41 @@ class CoOccurrence:
     def page_rank(self, iterations: int, damping: float) -> DataFrame:
         """Each ``item``'s PageRank ``score``, where a link weighs as much as the groups it shares.
 
-        Scores flow through the groups and not along links: an item pays one share into each of its
-        groups and gets each group's whole pool back. A private pool with a negative payout then
-        takes away what the item got from itself. An iteration is linear in the memberships.
+        Scores flow through the groups and not along links: an item pays one share into the pool of
+        each of its groups, and receives what the others paid in. An iteration is therefore linear
+        in the memberships.
         """
-        new_id = F.monotonically_increasing_id()
-        items = self._members.groupBy("item").agg(
-            (1 / F.sum(F.col("size") - 1)).alias("share"), F.count("*").alias("groups")
-        )
-        items = materialize(items.withColumn("id", new_id))
-        groups = materialize(self._members.select("group").distinct().withColumn("pool", new_id))
+        items = self._members.groupBy("item").agg((1 / F.sum(F.col("size") - 1)).alias("share"))
+        items = materialize(items.withColumn("id", F.monotonically_increasing_id()))
         item_count = items.count()
-        small = item_count + groups.count() <= _MAX_BROADCAST_SCORES
-
-        shared = lookup(lookup(self._members, groups, "group"), items, "item")
-        private = items.select("id", "share", -1 - F.col("id"), -F.col("groups"))
-        flows = materialize(shared.select("id", "share", "pool", F.lit(1).alias("payout")).union(private))
-
-        def flows_with(vector: DataFrame, key: str) -> DataFrame:
-            return flows.join(F.broadcast(vector), key) if small else lookup(flows, vector, key)
+        few_items = item_count <= _MAX_BROADCAST_SCORES
 
+        members = lookup(self._members, items, "item").select("id", "group", "share")
+        if few_items:
+            members = members.repartition("group").sortWithinPartitions("group")
         even_score = 1 / max(item_count, 1)
-        paid_in = F.sum(F.col("score") * F.col("share"))
-        new_score = (1 - damping) * even_score + damping * F.sum(F.col("amount") * F.col("payout"))
+        new_score = (1 - damping) * even_score + damping * F.sum(F.col("pool") - _paid())
         scores = items.select("id", F.lit(even_score).alias("score"))
-        for iteration in range(1, iterations + 1):
-            pools = flows_with(scores, "id").groupBy("pool").agg(paid_in.alias("amount"))
-            scores = flows_with(pools, "pool").groupBy("id").agg(new_score.alias("score"))
-            if iteration % _ITERATIONS_PER_PLAN == 0:
-                scores = materialize(scores)
+        with cached(members):
+            for remaining in reversed(range(iterations)):
+                pooled = (_pool_in_place if few_items else _pool_by_join)(members, scores)
+                scores = pooled.groupBy("id").agg(new_score.alias("score"))
+                if not few_items or remaining % _ITERATIONS_PER_PLAN == 0:
+                    scores = materialize(scores)
         return items.join(scores, "id").select("item", "score")
+
+
+def _paid() -> Column:
+    return F.col("score") * F.col("share")
+
+
+def _pool_in_place(members: DataFrame, scores: DataFrame) -> DataFrame:
+    """With few items the scores can be broadcast, and no group can be too large for one task."""
+    scored = members.join(F.broadcast(scores), "id")
+    return scored.withColumn("pool", F.sum(_paid()).over(Window.partitionBy("group")))
+
+
+def _pool_by_join(members: DataFrame, scores: DataFrame) -> DataFrame:
+    """Works for any number of items and any size of group."""
+    scored = lookup(members, scores, "id")
+    return lookup(scored, scored.groupBy("group").agg(F.sum(_paid()).alias("pool")), "group")

@@ -34,11 +34,19 @@ def frequent_sets(members: DataFrame, min_baskets: int, min_percent: int) -> Dat
     singles = singles.toArrow().sort_by("item")
     numbered = singles.append_column("item_no", pa.array(range(len(singles)), pa.int32()))
     items = F.broadcast(members.sparkSession.createDataFrame(numbered))
-    baskets = members.join(items, "item").groupBy("basket").agg(F.collect_list("item_no").alias("item_nos"))
+    baskets = members.join(items, "item").groupBy("basket").agg(
+        F.collect_list("item_no").alias("item_nos")
+    )
     baskets = materialize(baskets.select("item_nos").where(F.size("item_nos") > 1))
 
-    pairs = materialize(_count(baskets, np.transpose(np.triu_indices(len(singles), 1)), len(singles)).where(frequent))
-    triples = _count(baskets, _triangles([row.item_nos for row in pairs.collect()]), len(singles)).where(frequent)
+    pairs = materialize(
+        _count(
+            baskets, np.transpose(np.triu_indices(len(singles), 1)), len(singles)
+        ).where(frequent)
+    )
+    triples = _count(
+        baskets, _triangles([row.item_nos for row in pairs.collect()]), len(singles)
+    ).where(frequent)
 
     parts = pairs.union(triples).select("*", F.explode("item_nos").alias("item_no"))
     named = parts.join(items.withColumnRenamed("baskets", "own_baskets"), "item_no")

@@ -19,7 +19,7 @@ _ANCHOR_LENGTH = 6
 
 
 def lookup(rows: DataFrame, table: DataFrame, *key: str, how: str = "left") -> DataFrame:
-    """Give each row the columns of its one match in ``table``. A null key matches a null key.
+    """Join ``rows`` to a ``table`` with one row, or a fixed few, per key. Null keys match.
 
     Null-safe equality also makes Spark shuffle both sides right below the join, even if ``table``
     was just aggregated on the key. Only then can adaptive execution split the rows of a hot key
@@ -36,7 +36,7 @@ def side_by_side(tables: Sequence[DataFrame], *key: str) -> DataFrame:
         return tables[0]
     stacked = union_all(tables)
     values = [name for name in stacked.columns if name not in key]
-    return stacked.groupBy(*key).agg(*(F.any_value(name, True).alias(name) for name in values))
+    return stacked.groupBy(*key).agg(*(F.max(name).alias(name) for name in values))
 
 
 def fan_out(

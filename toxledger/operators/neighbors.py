@@ -37,13 +37,17 @@ def nearest_neighbors(points: DataFrame, k: int, probes: int = 8) -> DataFrame:
     closest = top_per_group(hits, ["id"], ["distance", "found"], k + 1, "position")
     candidates = lookup(closest, vectors.select(F.col("id").alias("found"), "points"), "found")
     entries = F.transform("points", lambda point: F.struct("distance", point.alias("neighbor")))
-    nearby = candidates.groupBy("id").agg(F.sort_array(F.flatten(F.collect_list(entries))).alias("nearby"))
+    nearby = candidates.groupBy("id").agg(
+        F.sort_array(F.flatten(F.collect_list(entries))).alias("nearby")
+    )
 
     others = F.filter("nearby", lambda entry: entry["neighbor"] != F.col("point"))
     return (
         lookup(points, vectors.join(nearby, "id").select("vector", "nearby"), "vector")
         .select("point", F.posexplode(F.slice(others, 1, k)).alias("index", "entry"))
-        .select("point", (F.col("index") + 1).alias("neighbor_no"), "entry.neighbor", "entry.distance")
+        .select(
+            "point", (F.col("index") + 1).alias("neighbor_no"), "entry.neighbor", "entry.distance"
+        )
     )
 
 
@@ -59,12 +63,16 @@ def _with_cells(vectors: DataFrame, probes: int) -> DataFrame:
             for at in range(0, len(frame), 256):
                 rows = frame.iloc[at : at + 256]
                 # Up to a constant per row, this is the squared distance to each pivot.
-                remoteness = (pivots**2).sum(axis=1) - 2 * np.einsum("id,jd->ij", np.stack(rows["vector"]), pivots)
+                remoteness = (pivots**2).sum(axis=1) - 2 * np.einsum(
+                    "id,jd->ij", np.stack(rows["vector"]), pivots
+                )
                 yield rows.assign(cells=list(np.argsort(remoteness, axis=1)[:, :probes]))
 
     schema = vectors.withColumn("cells", F.lit(None).cast("array<bigint>")).schema
     located = vectors.mapInPandas(add_cells, schema)
-    return materialize(located.select("id", "vector", F.posexplode("cells").alias("probe_no", "cell")))
+    return materialize(
+        located.select("id", "vector", F.posexplode("cells").alias("probe_no", "cell"))
+    )
 
 
 def _search_cells(probing: DataFrame, k: int) -> DataFrame:

@@ -51,10 +51,10 @@ def first_distinct(
 
     Returns ``by``, the array ``values``, which is empty for a group of nulls, and the uncapped
     ``distinct_count``. Rows are reduced per group and value, which spreads a large group over all
-    tasks, and are cut to ``cap`` before anything is collected.
+    tasks, and are cut to ``cap`` before anything is collected. A null key forms no group.
     """
     seen_at = F.min(F.when(F.col(value).isNotNull(), F.col(order)))
-    seen = df.groupBy(*by, value).agg(seen_at.alias("_seen_at"))
+    seen = without_nulls(df, *by).groupBy(*by, value).agg(seen_at.alias("_seen_at"))
     listed = (
         top_per_group(seen, by, [F.asc_nulls_last("_seen_at")], cap, "_position")
         .groupBy(*by)

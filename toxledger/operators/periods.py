@@ -16,12 +16,18 @@ def validity_periods(observations: DataFrame, key: str, time: str, value: str) -
     the history of a very busy key is not sorted in one task.
     """
     in_slice = Window.partitionBy(key, "slice").orderBy(time)
-    opens_run = (F.row_number().over(in_slice) == 1) | ~F.lag(value).over(in_slice).eqNullSafe(F.col(value))
+    opens_run = (
+        F.row_number().over(in_slice) == 1
+    ) | ~F.lag(value).over(in_slice).eqNullSafe(F.col(value))
     runs = (
-        observations.select(key, time, value, F.floor(F.unix_seconds(time) / _SLICE_SECONDS).alias("slice"))
+        observations.select(
+            key, time, value, F.floor(F.unix_seconds(time) / _SLICE_SECONDS).alias("slice")
+        )
         .withColumn("opens_run", opens_run)
         .where("opens_run")
-        .withColumns({"run_no": F.row_number().over(in_slice), "run_end": F.lead(time).over(in_slice)})
+        .withColumns(
+            {"run_no": F.row_number().over(in_slice), "run_end": F.lead(time).over(in_slice)}
+        )
     )
     slices = runs.groupBy(key, "slice").agg(
         F.count("*").alias("runs"),
@@ -32,10 +38,16 @@ def validity_periods(observations: DataFrame, key: str, time: str, value: str) -
     # A slice's first run opens no period if it only continues the last run of the slice before.
     forward = Window.partitionBy(key).orderBy("slice")
     same_value = F.lag("last_value").over(forward).eqNullSafe(F.col("head")[value])
-    slices = slices.withColumn("continued", ((F.row_number().over(forward) > 1) & same_value).cast("int"))
+    slices = slices.withColumn(
+        "continued", ((F.row_number().over(forward) > 1) & same_value).cast("int")
+    )
     opened = F.col("runs") - F.col("continued")
-    first_opening = F.when(F.col("continued") == 1, F.col("head.run_end")).otherwise(F.col("head")[time])
-    later = Window.partitionBy(key).orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)
+    first_opening = F.when(
+        F.col("continued") == 1, F.col("head.run_end")
+    ).otherwise(F.col("head")[time])
+    later = Window.partitionBy(key).orderBy(F.desc("slice")).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     seams = slices.select(
         key,
         "slice",

@@ -11,7 +11,7 @@ from toxledger.functions.numbers import percent, round_half_even
 from toxledger.functions.text import translate
 from toxledger.functions.times import in_utc
 from toxledger.operators.ranking import with_rank
-from toxledger.operators.rows import one_row, union_all
+from toxledger.operators.rows import one_row, union_all, without_nulls
 
 # How many characters of a column's first value a profile shows.
 SAMPLE_LENGTH = 100
@@ -25,11 +25,19 @@ def _column(name: str) -> Column:
     return F.col(f"`{name.replace('`', '``')}`")
 
 
-def measure(df: DataFrame, counts: Mapping[str, Column], name: str, amount: str) -> DataFrame:
-    """Several counts in one pass: a row for each, with its name, amount and the ``total`` rows."""
-    wide = df.agg(F.count("*").alias("total"), F.array(*counts.values()).alias("_amounts"))
-    named = F.map_from_arrays(F.lit(list(counts)), "_amounts")
-    return wide.select(F.explode(named).alias(name, amount), "total")
+def count_where(df: DataFrame, conditions: Mapping[str, Column], weight: Column) -> DataFrame:
+    """In one pass, the ``count`` of rows that meet each ``condition``, and the ``total`` of rows.
+
+    A row counts ``weight`` times.
+    """
+
+    def count(weights: Column) -> Column:
+        return F.zeroifnull(F.sum(weights))
+
+    counts = F.array(*(count(F.when(condition, weight)) for condition in conditions.values()))
+    wide = df.agg(counts.alias("counts"), count(weight).alias("total"))
+    named = F.map_from_arrays(F.lit(list(conditions)), "counts")
+    return wide.select(F.explode(named).alias("condition", "count"), "total")
 
 
 def profile_columns(
@@ -118,18 +126,19 @@ def sketch_columns(table: DataFrame) -> DataFrame:
     return described.select(F.inline("columns"))
 
 
-def count_values(table: DataFrame) -> DataFrame:
-    """The ``row_count`` of every non-null ``field_value`` of every column (``field_name``)."""
-    cells = F.array(*(_column(name).cast("string") for name in table.columns))
-    return (
-        table.select(F.posexplode(cells).alias("column_no", "field_value"))
-        .where(F.col("field_value").isNotNull())
-        .groupBy("column_no", "field_value")
-        .agg(F.count("*").alias("row_count"))
-        .select(
-            F.lit(table.columns)[F.col("column_no")].alias("field_name"), "field_value", "row_count"
-        )
+def count_values(table: DataFrame, columns: list[str], weight: Column) -> DataFrame:
+    """The ``row_count`` of each non-null ``field_value`` in each column (``field_name``).
+
+    A row counts ``weight`` times.
+    """
+    cells = F.array(*(_column(name).cast("string") for name in columns))
+    long = table.select(
+        F.posexplode(cells).alias("column_no", "field_value"), weight.alias("weight")
     )
+    values = without_nulls(long, "field_value").groupBy("column_no", "field_value")
+    counts = values.agg(F.sum("weight").alias("row_count"))
+    field_name = F.lit(columns)[F.col("column_no")].alias("field_name")
+    return counts.select(field_name, "field_value", "row_count")
 
 
 def commonest_values(counts: DataFrame, keep: Mapping[str, int]) -> DataFrame:

@@ -32,14 +32,20 @@ def _running_total(sliced: DataFrame, by: Sequence[str], order: Order, weight: C
     )
     in_slice = Window.partitionBy(*by, "_slice").orderBy(*order)
     in_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    summed = lookup(sliced.withColumn("_so_far", F.sum(weight).over(in_slice)), offsets, *by, "_slice")
-    return summed.withColumn("_so_far", F.col("_before") + F.col("_so_far")).drop("_slice", "_before")
+    summed = lookup(
+        sliced.withColumn("_so_far", F.sum(weight).over(in_slice)), offsets, *by, "_slice"
+    )
+    return summed.withColumn(
+        "_so_far", F.col("_before") + F.col("_so_far")
+    ).drop("_slice", "_before")
 
 
 def with_rank(df: DataFrame, order: Order, rank: str, by: Sequence[str] = ()) -> DataFrame:
     """Number all rows of each group from 1, as a bigint. ``order`` must leave no ties."""
     # Range boundaries come from a sample. Storing the slices makes both readers see the same ones.
-    sliced = materialize(df.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
+    sliced = materialize(
+        df.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
+    )
     numbered = _running_total(sliced, by, order, F.lit(1))
     return numbered.withColumnRenamed("_so_far", rank).drop("_total")
 

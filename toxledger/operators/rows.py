@@ -23,7 +23,9 @@ def without_nulls(df: DataFrame, *columns: str) -> DataFrame:
 
     Unlike ``dropna``, this is a filter that the Parquet scan and the optimizer understand.
     """
-    return df.where(reduce(operator.and_, (F.col(name).isNotNull() for name in columns or df.columns)))
+    return df.where(
+        reduce(operator.and_, (F.col(name).isNotNull() for name in columns or df.columns))
+    )
 
 
 def filter_computed(df: DataFrame, condition: Column) -> DataFrame:

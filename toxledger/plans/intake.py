@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from toxledger.clinical.data import TrialData
 from toxledger.clinical.events import with_faults
 from toxledger.clinical.quality import audit_study_ids
+from toxledger.concurrency import together
 from toxledger.operators import profiling
 from toxledger.operators.rows import filter_computed, one_row, union_all
 from toxledger.sources.ingest import Landing, land_tables, union_shards
@@ -97,6 +98,9 @@ def quarantine_event_rows(
     workspace = Workspace(spark, work_dir)
     judged = with_faults(TrialData(spark, data_dir).raw("adverse_events"))
     faulty = F.col("reasons").isNotNull()
-    workspace.save(filter_computed(judged, ~faulty).drop("reasons"), "accepted_events")
-    quarantined = workspace.save(filter_computed(judged, faulty), "quarantined_events")
+    quarantined, _ = together(
+        spark,
+        lambda: workspace.save(filter_computed(judged, faulty), "quarantined_events"),
+        lambda: workspace.save(filter_computed(judged, ~faulty).drop("reasons"), "accepted_events"),
+    )
     return quarantined.select("row_no", "study_id", "reasons")

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from toxledger.analytics import landscape
 from toxledger.clinical.data import TrialData
 from toxledger.clinical.studies import study_mesh_ids
-from toxledger.clinical.trials import drug_trials
 from toxledger.sources.workspace import Workspace
 
 
@@ -19,14 +18,13 @@ def drug_indication_phases(spark: SparkSession, data_dir: str) -> DataFrame:
 def trial_landscape_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drugs, trials and literature links by registry, phase and start year, with subtotals."""
     data = TrialData(spark, data_dir)
-    studies = data.studies.select("study_id", "trial_phase", "start_year")
-    return landscape.landscape_totals(drug_trials(data.drugs, studies, data.publications))
+    return landscape.landscape_totals(data.drugs, data.studies, data.publications)
 
 
 def drug_publication_list(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Export every publication of each drug's trials: what to read to fill the literature fields."""
+    """Export every publication of each drug's trials: the reading list for its curators."""
     data = TrialData(spark, data_dir)
     publications = landscape.reading_list(data.drug_studies, data.relations, data.studies)
     exported = Workspace(spark, work_dir).save_csv(publications, "publication_links")

@@ -33,8 +33,14 @@ def fill_literature_fields(
     gold_drugs = materialize(ranks.select("drug_name"))
 
     links = publication_links(data.relations).where(F.col("related_id") != "")
-    published = lookup(links.select("study_id").distinct(), data.studies.select("study_id", "trial_phase"), "study_id")
-    trials = materialize(lookup(data.drug_studies.join(gold_drugs, "drug_name"), published, "study_id", how="inner"))
+    published = lookup(
+        links.select("study_id").distinct(),
+        data.studies.select("study_id", "trial_phase"),
+        "study_id",
+    )
+    trials = materialize(
+        lookup(data.drug_studies.join(gold_drugs, "drug_name"), published, "study_id", how="inner")
+    )
     drug_studies = trials.drop("trial_phase")
     events = lookup(data.events, trials.select("study_id").distinct(), "study_id", how="left_semi")
     own = own_arms(drug_studies, data.raw("disposition"))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from toxledger.clinical import gold, quality
 from toxledger.clinical.gold import TARGET_DRUG_COUNT
 from toxledger.clinical.rollup import roll_up
+from toxledger.concurrency import together
 from toxledger.operators.ordered import Order
 from toxledger.plans.stages import enrich_drug_trials
 from toxledger.sources.workspace import Workspace
@@ -20,9 +21,12 @@ SAMPLE_ROWS = 50
 def store_rankings(drug_trials: DataFrame, workspace: Workspace, target_count: int) -> DataFrame:
     """Store the table of all drugs and that of the best ones. Returns the former."""
     all_drugs = workspace.save(gold.with_score(roll_up(drug_trials)), ALL_DRUGS_TABLE)
-    workspace.save(gold.top_drugs(all_drugs, target_count).drop("drug_rank"), TOP_DRUGS_TABLE)
-
-    scores = gold.score_distribution(all_drugs, target_count).collect()
+    top_drugs = gold.top_drugs(all_drugs, target_count).drop("drug_rank")
+    scores, _ = together(
+        workspace.spark,
+        gold.score_distribution(all_drugs, target_count).collect,
+        lambda: workspace.save(top_drugs, TOP_DRUGS_TABLE),
+    )
     kept = [row.completeness_score for row in scores if row.gold_drugs]
     figures = {
         "drugs_per_score": {row.completeness_score: row.num_drugs for row in scores},
@@ -55,12 +59,20 @@ def publish(top_drugs: DataFrame, workspace: Workspace) -> DataFrame:
     conformed, differences = gold.conform_schema(top_drugs)
     order = gold.rank_order(conformed)
     repaired, findings = gold.validate_drugs(conformed, order)
-    workspace.report("validation", differences | {"checks": [row.asDict() for row in findings.collect()]})
-
-    published = workspace.save(repaired.orderBy(*order), GOLD_TABLE)
-    exported = workspace.save_csv(published.orderBy(*order), GOLD_TABLE)
-    store_coverage(published, workspace)
-    workspace.save_csv(published.orderBy(*order).limit(SAMPLE_ROWS), "sample_rows")
+    checks, published = together(
+        workspace.spark,
+        findings.collect,
+        lambda: workspace.save(repaired.orderBy(*order), GOLD_TABLE),
+    )
+    workspace.report("validation", differences | {"checks": [row.asDict() for row in checks]})
+
+    ranked = published.orderBy(*order)
+    exported, *_ = together(
+        workspace.spark,
+        lambda: workspace.save_csv(ranked, GOLD_TABLE),
+        lambda: workspace.save_csv(ranked.limit(SAMPLE_ROWS), "sample_rows"),
+        lambda: store_coverage(published, workspace),
+    )
     # No published name is null, so an empty field can only be the empty name.
     return exported.fillna({"drug_name": ""})
 

@@ -14,10 +14,20 @@ from toxledger.operators.profiling import commonest_values, count_values
 from toxledger.operators.ranking import exact_summary
 from toxledger.operators.rows import without_nulls
 from toxledger.plans.publishing import GOLD_TABLE, SAMPLE_ROWS, store_coverage
-from toxledger.plans.stages import enriched_rows, toxicity_rows
+from toxledger.plans.stages import enriched_rows, with_toxicity
 from toxledger.sources.scratch import materialize
 from toxledger.sources.workspace import Workspace
 
+CODED_TRIAL_FIELDS = [
+    "study_source",
+    "primary_toxic_organ_system",
+    "trial_phase",
+    "sex",
+    "raw_phase",
+    "raw_status",
+]
+CODED_EVENT_FIELDS = ["ae_name_clean", "severity_grade"]
+
 # How many values of a field the distributions show. Fields not named here show all.
 SHOWN_VALUES = {
     "study_source": 10,
@@ -77,7 +87,9 @@ def unpack_gold_events(
 
 def toxicity_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which toxicity and source fields the registries fill, and which need the literature."""
-    return quality.toxicity_coverage(toxicity_rows(TrialData(spark, data_dir)))
+    data = TrialData(spark, data_dir)
+    studies = with_toxicity(data.drugs.groupBy("study_id").count(), data)
+    return quality.toxicity_coverage(studies, weight=F.col("count"))
 
 
 def stage_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,11 +111,10 @@ def value_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commonest raw and cleaned values of the coded fields, to spot unmapped spellings."""
     data = TrialData(spark, data_dir)
     organs = primary_organs(event_names(data.events), data.organ_rules)
-    coded = drug_trials(data.drugs, data.studies.drop("row_no"), organs).select(
-        "study_source", "primary_toxic_organ_system", "trial_phase", "sex", "raw_phase", "raw_status"
-    )
-    event_values = count_values(data.events.select("ae_name_clean", "severity_grade"))
-    return commonest_values(count_values(coded).union(event_values), SHOWN_VALUES)
+    studies = drug_trials(data.drugs.groupBy("study_id").count(), data.studies, organs)
+    trial_values = count_values(studies, CODED_TRIAL_FIELDS, weight=F.col("count"))
+    event_values = count_values(data.events, CODED_EVENT_FIELDS, weight=F.lit(1))
+    return commonest_values(trial_values.union(event_values), SHOWN_VALUES)
 
 
 def completeness_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,9 +127,8 @@ def size_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """A plausibility check: the median enrolment, and the median and most trials per gold drug."""
     trials = materialize(scoring_inputs(TrialData(spark, data_dir)))
     gold_drugs = gold.top_ranks(gold.rank_keys_from_trials(trials))
-    values = trials.select(F.lit("size").alias("measure"), F.col("sample_size").alias("value")).union(
-        gold_drugs.select(F.lit("trials"), F.col("num_trials").cast("double"))
-    )
+    sizes = trials.select(F.lit("size"), "sample_size")
+    values = sizes.union(gold_drugs.select(F.lit("trials"), "num_trials")).toDF("measure", "value")
 
     def figure(measure: str, statistic: str) -> Column:
         return F.max(F.when(F.col("measure") == measure, F.col(statistic)))

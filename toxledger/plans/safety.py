@@ -1,4 +1,4 @@
-"""Jobs on the adverse events of each drug, over all its trials and without the gold table's caps."""
+"""Jobs on the adverse events of each drug, over all its trials and with no cap on names."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -145,19 +145,19 @@ def clean_dosage(spark: SparkSession, data_dir: str, work_dir: str | None = None
     return stored
 
 
-def toxicity_rows(data: TrialData) -> DataFrame:
-    """Each drug row with the nine toxicity and source columns."""
+def with_toxicity(drugs: DataFrame, data: TrialData) -> DataFrame:
+    """Add the nine toxicity and source columns to rows that have a ``study_id``."""
     organs = primary_organs(event_names(data.events), data.organ_rules)
-    rows = drug_trials(data.drugs, organs, event_gravity(data.events), data.publications)
-    return rows.select(*ROW_KEY, *trials.TOXICITY)
+    return drug_trials(drugs, organs, event_gravity(data.events), data.publications)
 
 
 def derive_toxicity_profile(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Stage 8: each drug row's main organ system, high-grade flag and source of evidence."""
-    workspace = Workspace(spark, work_dir)
-    stored = workspace.save(toxicity_rows(TrialData(spark, data_dir)), "trial_toxicity")
+    data, workspace = TrialData(spark, data_dir), Workspace(spark, work_dir)
+    rows = with_toxicity(data.drugs, data)
+    stored = workspace.save(rows.select(*ROW_KEY, *trials.TOXICITY), "trial_toxicity")
     workspace.report("toxicity", _figures(stored, **_filled_shares(trials.TOXICITY)))
     return stored
 

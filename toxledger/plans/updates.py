@@ -10,10 +10,11 @@ from toxledger.clinical.data import TrialData
 from toxledger.clinical.events import study_events
 from toxledger.clinical.organs import with_primary_organ
 from toxledger.clinical.studies import latest_records
-from toxledger.clinical.trials import drug_trials
+from toxledger.clinical.trials import attach, drug_trials
 from toxledger.clinical.updates import DrugSafetyStore, merge_studies, status_history
-from toxledger.sources.keyed_table import KeyedTable
+from toxledger.concurrency import together
 from toxledger.sources.scratch import materialize
+from toxledger.sources.versioned import KeyedTable
 from toxledger.sources.workspace import Workspace
 
 # Reports from this moment on count as new, unless a job is given another.
@@ -35,7 +36,9 @@ def merge_second_export(
 
     def current(export: TrialData) -> DataFrame:
         values = ("trial_phase", "current_status", "sample_size", "posted_at")
-        return latest_records(export.study_records.select("study_id", "row_no", *values)).drop("row_no")
+        return latest_records(
+            export.study_records.select("study_id", "row_no", *values)
+        ).drop("row_no")
 
     data = TrialData(spark, data_dir)
     table = KeyedTable(spark, Workspace(spark, work_dir).path("current_studies"), ["study_id"])
@@ -66,25 +69,39 @@ def gold_release_diff(
     since: datetime = LAST_RELEASE,
     target_count: int = gold.TARGET_DRUG_COUNT,
 ) -> DataFrame:
-    """The drugs that entered, left or changed in the gold table through events reported ``since``."""
+    """The drugs that enter, leave or change in the gold table with the events ``since``."""
     data = TrialData(spark, data_dir)
-    drugs = materialize(data.drugs)
-    # Only the event columns can differ, so all others are rolled up once for both releases.
-    registry = (data.studies.drop("row_no"), data.conditions, data.dosage, data.publications)
-    other_columns = [name for name in rollup.RULES if name not in rollup.EVENT_COLUMNS]
-    unchanged = materialize(rollup.roll_up_computed(drug_trials(drugs, *registry), other_columns))
-
-    def release(events: DataFrame) -> DataFrame:
-        trials = drug_trials(drugs, with_primary_organ(study_events(events), data.organ_rules))
-        whole = unchanged.join(rollup.roll_up_computed(trials, rollup.EVENT_COLUMNS), "drug_name")
-        return gold.top_drugs(materialize(gold.with_score(whole)), target_count)
-
-    return gold.diff_releases(release(data.events.where(~_reported_since(since))), release(data.events))
+    is_new, rules = _reported_since(since), data.organ_rules
+
+    def summarize(events: DataFrame) -> DataFrame:
+        return materialize(with_primary_organ(study_events(events), rules))
+
+    # Only the event columns can differ, and only through the studies that have new reports. The
+    # other columns matter for the ranks alone.
+    touched = materialize(data.events.where(is_new).select("study_id").distinct())
+    history = data.events.where(~is_new).join(touched, "study_id", "left_semi")
+    registry = drug_trials(data.drugs, data.studies.drop("row_no"), data.conditions, data.dosage)
+    rows, now, before = together(
+        spark,
+        lambda: materialize(gold.scoring_inputs(registry)),
+        lambda: summarize(data.events),
+        lambda: summarize(history),
+    )
+
+    def release(studies: DataFrame) -> DataFrame:
+        keys = gold.rank_keys_from_trials(attach(rows, gold.scoring_inputs(studies)))
+        ranks = materialize(gold.top_ranks(keys, target_count).select("drug_name", "drug_rank"))
+        ranked_rows = rows.join(ranks, F.col(rollup.DRUG) == F.col("drug_name"), "left_semi")
+        drugs = rollup.roll_up_computed(drug_trials(ranked_rows, studies), rollup.EVENT_COLUMNS)
+        return drugs.join(ranks, "drug_name")
+
+    earlier = now.join(touched, "study_id", "left_anti").unionByName(before)
+    return gold.diff_releases(*together(spark, lambda: release(earlier), lambda: release(now)))
 
 
 def study_status_history(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Turn each study's repeated records into a stored history of statuses with validity periods."""
+    """Turn each study's repeated records into a stored history of its statuses."""
     history = status_history(TrialData(spark, data_dir).study_records)
     return Workspace(spark, work_dir).save(history, "status_history")

@@ -2,12 +2,14 @@
 
 from collections.abc import Iterable, Sequence
 from enum import StrEnum
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from toxledger.concurrency import together
 from toxledger.operators.rows import union_all
 from toxledger.reporting import log
 from toxledger.sources import filesystem
@@ -51,7 +53,8 @@ def land_tables(source_dir: str, raw: Workspace, tables: Iterable[str]) -> dict[
     Tables that are landed already stay untouched, so an interrupted ingest can simply be run
     again. A missing or unreadable table is logged and does not hold up the others.
     """
-    outcomes = {table: _land_table(source_dir, raw, table) for table in dict.fromkeys(tables)}
+    landings = {table: partial(_land_table, source_dir, raw, table) for table in tables}
+    outcomes = dict(zip(landings, together(raw.spark, *landings.values())))
     raw.report("ingest", outcomes)
     return outcomes
 

@@ -59,4 +59,6 @@ def with_row_order(table: DataFrame) -> DataFrame:
     file_no = F.row_number().over(Window.orderBy("_file")).cast("long")
     files = located.select("_file").distinct().withColumn("_file_no", file_no)
     row_no = F.shiftleft("_file_no", _ROW_INDEX_BITS) + F.col("_at")
-    return located.join(files, "_file").withColumn("row_no", row_no).drop("_file", "_file_no", "_at")
+    return located.join(files, "_file").withColumn("row_no", row_no).drop(
+        "_file", "_file_no", "_at"
+    )

@@ -11,7 +11,7 @@ from toxledger.functions.events import is_high_grade
 from toxledger.functions.times import utc_month
 from toxledger.operators.joins import lookup
 from toxledger.operators.rows import filter_computed, without_nulls
-from toxledger.sources.scratch import cached
+from toxledger.sources.versioned import KeyedTable, TallyTable
 from toxledger.sources.workspace import Workspace
 from toxledger.streaming.job import StreamJob
 
@@ -26,7 +26,7 @@ class EventIngest(StreamJob):
         self._rules = rules
 
     def result(self) -> DataFrame:
-        return self.workspace.spark.read.parquet(self._path("events")).drop("batch")
+        return self.spark.read.parquet(self._path("events")).drop("batch")
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
         return clean_events(rows).writeStream.foreachBatch(self._append)
@@ -38,15 +38,12 @@ class EventIngest(StreamJob):
 
 
 class ResentEventFilter(StreamJob):
-    """Append each report line only the first time it comes, whatever its ``row_no``.
-
-    Every line ever seen stays in the stream's state, which should therefore be kept in RocksDB.
-    """
+    """Append each report line only the first time it comes, whatever its ``row_no``."""
 
     name = "distinct_events"
 
     def result(self) -> DataFrame:
-        return self.workspace.spark.read.parquet(self._path("lines"))
+        return self.spark.read.parquet(self._path("lines"))
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
         new_lines = rows.drop("row_no").dropDuplicates()
@@ -64,53 +61,50 @@ class StudySummaries(StreamJob):
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
-        self._tallies = self._keyed_table("tallies", "study_id", "ae_name_clean")
-        self._summaries = self._keyed_table("summaries", "study_id")
+        self._tallies = TallyTable(self.spark, self._path("tallies"), self._combine)
+        self._summaries = KeyedTable(self.spark, self._path("summaries"), ["study_id"])
 
     def result(self) -> DataFrame:
         return self._summaries.read()
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
-        single_tallies = clean_events(without_nulls(rows, "study_id")).select(
-            *self._tallies.key,
-            "row_no",
-            "severity_grade",
-            "reported_at",
-            F.lit(1).alias("event_rows"),
-            F.col("is_serious").cast("long").alias("serious_rows"),
-        )
-        return single_tallies.writeStream.foreachBatch(self._update)
+        return without_nulls(rows, "study_id").writeStream.foreachBatch(self._update)
 
-    def _combine(self, tallies: DataFrame) -> DataFrame:
-        return tallies.groupBy(*self._tallies.key).agg(
+    @staticmethod
+    def _combine(tallies: DataFrame) -> DataFrame:
+        return tallies.groupBy("study_id", "ae_name_clean").agg(
             F.min("row_no").alias("row_no"),
             *(F.max(name).alias(name) for name in ("severity_grade", "reported_at")),
             *(F.sum(name).alias(name) for name in ("event_rows", "serious_rows")),
         )
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self._combine(batch)) as news:
-            self._tallies.accumulate(news, batch_id, self._combine)
-            changed = news.select("study_id").distinct()
-            tallies = lookup(self._tallies.read(), changed, "study_id", how="left_semi")
-            totals = tallies.groupBy("study_id").agg(
-                F.sum("serious_rows").alias("serious_ae_count"),
-                is_high_grade(F.max("severity_grade")).alias("has_high_grade"),
-                F.sum("event_rows").alias("event_rows"),
-                F.max("reported_at").alias("last_reported_at"),
-            )
-            self._summaries.upsert(event_names(tallies).join(totals, "study_id"))
+        ones = {"event_rows": F.lit(1), "serious_rows": F.col("is_serious").cast("int")}
+        tallied = ("study_id", "ae_name_clean", "row_no", "severity_grade", "reported_at", *ones)
+        self._tallies.add(clean_events(batch).withColumns(ones).select(*tallied), batch_id)
+
+        changed = batch.select("study_id").distinct()
+        tallies = lookup(self._tallies.parts(), changed, "study_id", how="left_semi")
+        totals = tallies.groupBy("study_id").agg(
+            F.sum("serious_rows").alias("serious_ae_count"),
+            is_high_grade(F.max("severity_grade")).alias("has_high_grade"),
+            F.sum("event_rows").alias("event_rows"),
+            F.max("reported_at").alias("last_reported_at"),
+        )
+        self._summaries.upsert(event_names(tallies).join(totals, "study_id"))
 
 
 class MonthlyOrganCounts(StreamJob):
     """Count events per month of report and organ system. A late report corrects its own month."""
 
     name = "monthly_organ_counts"
+    _KEY = ("report_month", "organ_system")
 
     def __init__(self, workspace: Workspace, rules: OrganRules) -> None:
         super().__init__(workspace)
         self._rules = rules
-        self._counts = self._keyed_table("counts", "report_month", "organ_system")
+        # The table has a few rows per month, so every version may as well be complete.
+        self._counts = TallyTable(self.spark, self._path("counts"), self._combine, snapshot_every=1)
 
     def result(self) -> DataFrame:
         return self._counts.read()
@@ -125,12 +119,11 @@ class MonthlyOrganCounts(StreamJob):
         return dated.writeStream.foreachBatch(self._update)
 
     def _combine(self, counts: DataFrame) -> DataFrame:
-        return counts.groupBy(*self._counts.key).agg(*(F.sum(name).alias(name) for name in ROW_COUNTS))
+        return counts.groupBy(*self._KEY).agg(*(F.sum(name).alias(name) for name in ROW_COUNTS))
 
     def _update(self, events: DataFrame, batch_id: int) -> None:
         tagged = self._rules.tag(events).fillna({"organ_system": UNMAPPED})
-        with cached(tagged.groupBy(*self._counts.key).agg(*row_counts())) as counts:
-            self._counts.accumulate(counts, batch_id, self._combine)
+        self._counts.add(tagged.groupBy(*self._KEY).agg(*row_counts()), batch_id)
 
 
 class HighGradeAlerts(StreamJob):
@@ -144,7 +137,7 @@ class HighGradeAlerts(StreamJob):
     def __init__(self, workspace: Workspace, drug_studies: DataFrame) -> None:
         super().__init__(workspace)
         self._drug_studies = drug_studies
-        self._alerts = self._keyed_table("alerts", "drug_name")
+        self._alerts = TallyTable(self.spark, self._path("alerts"), self._combine)
 
     def result(self) -> DataFrame:
         return self._alerts.read().select(
@@ -160,11 +153,12 @@ class HighGradeAlerts(StreamJob):
         grade = F.col("severity_grade")
         alarming = filter_computed(clean_events(rows), F.col("is_serious") & is_high_grade(grade))
         undated = F.col("reported_at").isNull().alias("undated")
+        report = F.struct(undated, "reported_at", "row_no", "study_id", "ae_name_clean")
         single_alerts = alarming.select(
             "study_id",
             F.lit(1).alias("alert_rows"),
             grade.alias("max_grade"),
-            F.struct(undated, "reported_at", "row_no", "study_id", "ae_name_clean").alias("earliest"),
+            report.alias("earliest"),
         )
         return single_alerts.writeStream.foreachBatch(self._update)
 
@@ -178,5 +172,5 @@ class HighGradeAlerts(StreamJob):
 
     def _update(self, alerts: DataFrame, batch_id: int) -> None:
         per_study = self._combine(alerts, "study_id")
-        with cached(self._combine(lookup(self._drug_studies, per_study, "study_id", how="inner"))) as per_drug:
-            self._alerts.accumulate(per_drug, batch_id, self._combine)
+        per_drug = lookup(self._drug_studies, per_study, "study_id", how="inner")
+        self._alerts.add(per_drug.drop("study_id"), batch_id)

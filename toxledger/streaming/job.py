@@ -1,14 +1,36 @@
 """What all streaming jobs have in common: their source, and how they start and resume."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from toxledger.sources.keyed_table import KeyedTable
 from toxledger.sources.workspace import Workspace
 
+# Without a watermark, state grows with the stream, so it must not live on the executors' heaps.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in settings that the session leaves open. A stream copies them when it starts."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
 
 def read_inbox(
     spark: SparkSession, folder: str, schema: StructType, max_files_per_batch: int | None = None
@@ -31,12 +53,14 @@ class StreamJob(ABC):
 
     def __init__(self, workspace: Workspace) -> None:
         self.workspace = workspace
+        self.spark = workspace.spark
 
     def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process raw ``rows`` at an interval such as ``"5 minutes"``, or just those already there."""
+        """Process raw ``rows`` at an interval such as ``"5 minutes"``, or only those at hand."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(rows).option("checkpointLocation", self._path("progress"))
-        return writer.trigger(**trigger).start()
+        with _session_settings(self.spark, _STATE_ON_DISK):
+            return writer.trigger(**trigger).start()
 
     def catch_up(self, rows: DataFrame) -> None:
         """Process what has arrived since the last run, then stop."""
@@ -52,6 +76,3 @@ class StreamJob(ABC):
 
     def _path(self, *names: str) -> str:
         return self.workspace.path(self.name, *names)
-
-    def _keyed_table(self, name: str, *key: str) -> KeyedTable:
-        return KeyedTable(self.workspace.spark, self._path(name), key)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from toxledger.clinical.studies import TRIAL_INFO_COLUMNS, clean_studies, latest_records
+from toxledger.sources.versioned import KeyedTable
 from toxledger.sources.workspace import Workspace
 from toxledger.streaming.job import StreamJob
 
@@ -15,7 +16,7 @@ class LatestStudies(StreamJob):
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
-        self._studies = self._keyed_table("studies", "study_id")
+        self._studies = KeyedTable(self.spark, self._path("studies"), ["study_id"])
 
     def result(self) -> DataFrame:
         return self._studies.read()
