@@ -23,6 +23,10 @@ def test_an_export_without_keywords_is_landed_and_built(small_export, tmp_path):
         shutil.copyfile(Path(small_export, f"{table}.parquet"), source / f"{table}-00000.parquet")
 
     assert run("ingest", source, raw, "--priority-only") == 0
+    assert run("profile", raw, work) == 0
+    assert set(
+        pq.read_table(work / "column_profile.parquet")["table_name"].to_pylist()
+    ) == {*PRIORITY_TABLES}
     assert run("build", raw, work, "--count", 7) == 0
     published = pq.read_table(work / "gold_table.parquet")
     assert (published.num_rows, published["primary_toxic_organ_system"].null_count) == (7, 0)

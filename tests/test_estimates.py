@@ -4,6 +4,8 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tests.support import read_report, records, run_sql, write_export
 from toxledger.plans import intake, models, sketches
@@ -102,6 +104,8 @@ def test_organ_model_agrees_with_the_rules_on_held_out_names(spark, medium_expor
 
 
 def test_termination_model_beats_chance(spark, medium_export):
+    # After an observation, the session can no longer be serialized along with a model.
+    spark.range(1).observe(Observation(), F.count("*")).collect()
     scored = fetch(models.learn_trial_termination(spark, medium_export))
     holdout = scored[scored.row_role == "holdout"]
     assert roc_auc(holdout.was_terminated, holdout.probability) >= 0.66

@@ -52,6 +52,14 @@ def test_ingest_goes_on_past_a_broken_table_and_redoes_a_half_written_one(spark,
     assert in_order.select("name", "extra").collect() == [("z", None), ("b", 1), ("a", 2)]
 
 
+def test_ingest_writes_neither_over_its_source_nor_outside_its_folder(spark, tmp_path):
+    write_file(tmp_path / "drugs.parquet/0.parquet", name=["a"])
+    with pytest.raises(ValueError, match="its own folder"):
+        intake.ingest_raw_tables(spark, tmp_path, f"file:{tmp_path}/", ["drugs"])
+    with pytest.raises(ValueError, match="not a table name"):
+        intake.ingest_raw_tables(spark, tmp_path, tmp_path / "raw", ["../drugs"])
+
+
 def test_shards_are_appended_by_column_name(spark, tmp_path):
     shards = [
         write_file(tmp_path / "second.parquet", a=[1, 1], b=["x", "x"]),

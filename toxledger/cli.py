@@ -14,6 +14,7 @@ from toxledger.clinical.data import TrialData
 from toxledger.clinical.gold import TARGET_DRUG_COUNT
 from toxledger.clinical.organs import standard_rules
 from toxledger.plans.build import STAGES, Build, StageError, run_stages, stage_number
+from toxledger.plans.intake import store_profile
 from toxledger.reporting import log
 from toxledger.session import get_session
 from toxledger.sources.ingest import Landing, land_tables
@@ -68,6 +69,17 @@ def _ingest(args: argparse.Namespace) -> int:
     return int(Landing.FAILED in landed.values())
 
 
+def _profile(args: argparse.Namespace) -> int:
+    spark = get_session(args.master)
+    data = TrialData(spark, args.data_dir)
+    tables = [name for name in ALL_TABLES if data.has(name)]
+    if not tables:
+        raise MissingTableError(f"There is no raw table in {args.data_dir}")
+    profile = store_profile(data, tables, Workspace(spark, args.work_dir))
+    profile.orderBy("table_name").show(profile.count(), truncate=40)
+    return 0
+
+
 def _build(args: argparse.Namespace) -> int:
     spark = get_session(args.master)
     build = Build(TrialData(spark, args.data_dir), Workspace(spark, args.work_dir), args.count)
@@ -117,6 +129,8 @@ def _parser() -> argparse.ArgumentParser:
         "--priority-only", dest="tables", action="store_const", const=PRIORITY_TABLES
     )
 
+    add_folders(command("profile", _profile, "profile every raw table that is there"))
+
     build = command("build", _build, "build and publish the gold table")
     add_folders(build)
     build.add_argument("--count", type=int, default=TARGET_DRUG_COUNT, help="drugs to publish")

@@ -1,6 +1,5 @@
 """One export's raw tables, and the cleaned views of them that jobs start from."""
 
-from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,40 +14,36 @@ from toxledger.sources.tables import read_table, table_path, with_row_order
 class TrialData:
     """The tables in ``folder``. Each is opened on first use, so a job needs only those it reads.
 
-    ``stored_as`` gives the stored name of any table that does not go by its usual one.
+    Several exports can share a folder if their table names start with a ``prefix`` each.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, stored_as: Mapping[str, str] | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, prefix: str = "") -> None:
         self.spark = spark
         self.folder = str(folder)
-        self._stored_as = stored_as or {}
-        self._opened: dict[str, DataFrame] = {}
+        self._prefix = prefix
+        self._stored: dict[str, DataFrame] = {}
+        self._ordered: dict[str, DataFrame] = {}
 
     def has(self, name: str) -> bool:
-        """Whether the export holds an optional table."""
-        return filesystem.exists(
-            self.spark, table_path(self.folder, self._stored_as.get(name, name))
-        )
+        """Whether the export holds this table."""
+        return filesystem.exists(self.spark, table_path(self.folder, self._prefix + name))
 
     def stored(self, name: str) -> DataFrame:
         """A raw table exactly as it is stored."""
-        if name not in self._opened:
-            self._opened[name] = read_table(
-                self.spark, self.folder, self._stored_as.get(name, name)
-            )
-        return self._opened[name]
+        if name not in self._stored:
+            self._stored[name] = read_table(self.spark, self.folder, self._prefix + name)
+        return self._stored[name]
 
     def raw(self, name: str) -> DataFrame:
         """A raw table with its row order in ``row_no``."""
-        return with_row_order(self.stored(name))
+        if name not in self._ordered:
+            self._ordered[name] = with_row_order(self.stored(name))
+        return self._ordered[name]
 
     @cached_property
     def second_export(self) -> "TrialData":
         """The export that lies beside this one, in tables whose names start with ``alt_``."""
-        names = {name: f"alt_{name}" for name in ("studies", "drugs", "adverse_events")}
-        return TrialData(self.spark, self.folder, names)
+        return TrialData(self.spark, self.folder, prefix="alt_")
 
     @cached_property
     def drugs(self) -> DataFrame:

@@ -104,8 +104,8 @@ def top_events(events: DataFrame, k: int = TOP_EVENTS) -> DataFrame:
         "frequency_pct",
         whole_part(F.col("severity_grade")).alias("grade"),
     )
-    entries = collect_in_order(entry, F.col("position"))
-    return top.groupBy("study_id").agg(F.to_json(entries).alias("ae_frequency_data"))
+    entries = F.to_json(collect_in_order(entry, F.col("position")), {"ignoreNullFields": "true"})
+    return top.groupBy("study_id").agg(entries.alias("ae_frequency_data"))
 
 
 def severity_histogram(events: DataFrame) -> DataFrame:

@@ -3,13 +3,15 @@
 Tokens are hashed, so there is no vocabulary to collect and a model's size is fixed.
 """
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from toxledger.sources.scratch import scratch_path
+
 TRAINING = "training"
 HOLDOUT = "holdout"
 
@@ -74,8 +76,11 @@ def with_chances(
         maxIter=_ITERATIONS,
         tol=1e-4,
     )
-    model = regression.fit(hasher.transform(training))
-    scored = model.transform(hasher.transform(rows))
+    # A freshly fitted model holds its training summary and with it the session, which cannot always
+    # be sent to executors. A stored one holds only the coefficients.
+    path = scratch_path(training.sparkSession)
+    regression.fit(hasher.transform(training)).save(path)
+    scored = LogisticRegressionModel.load(path).transform(hasher.transform(rows))
     return scored.select(*rows.columns, vector_to_array("probability").alias("chances"))
 
 

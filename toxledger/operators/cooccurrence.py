@@ -15,6 +15,9 @@ _ANCHOR_GROUPS = 8
 # A vector of scores has 16 bytes per row. Up to this many rows it is broadcast, beyond it shuffled.
 _MAX_BROADCAST_SCORES = 1_000_000
 
+# The memberships that one task keeps in memory from one iteration to the next.
+_MEMBERS_PER_TASK = 2_000_000
+
 # After this many iterations the scores are stored, which keeps plans and recovery short.
 _ITERATIONS_PER_PLAN = 5
 
@@ -120,7 +123,9 @@ class CoOccurrence:
 
         members = lookup(self._members, items, "item").select("id", "group", "share")
         if few_items:
-            members = members.repartition("group").sortWithinPartitions("group")
+            tasks = self._members.count() // _MEMBERS_PER_TASK + 1
+            cores = members.sparkSession.sparkContext.defaultParallelism
+            members = members.repartition(max(tasks, cores), "group").sortWithinPartitions("group")
         even_score = 1 / max(item_count, 1)
         new_score = (1 - damping) * even_score + damping * F.sum(F.col("pool") - _paid())
         scores = items.select("id", F.lit(even_score).alias("score"))

@@ -5,6 +5,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from toxledger.operators.joins import probe
+
 MAX_EDITS = 2
 
 # A catalog entry is cut into this many segments. More segments make keys more selective.
@@ -39,10 +41,10 @@ def near_matches(texts: DataFrame, catalog: DataFrame) -> DataFrame:
     ]
     probes = _with_keys(texts.toDF("text"), "text", edited)
     index = _with_keys(catalog.toDF("entry"), "entry", unchanged)
-    compared = probes.join(index, "key").select(
-        "text", "entry", F.levenshtein("text", "entry", MAX_EDITS).alias("distance")
-    )
-    return compared.where(F.col("distance") >= 0).distinct()
+    # Beyond its threshold, Spark gives up early and returns -1.
+    distance = F.levenshtein("text", "entry", MAX_EDITS)
+    matches = probe(probes, index, ["key"], distance >= 0).select("text", "entry").distinct()
+    return matches.withColumn("distance", distance)
 
 
 def _with_keys(df: DataFrame, text: str, cases: list[tuple[int, int, int, int]]) -> DataFrame:

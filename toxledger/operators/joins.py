@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from toxledger.operators.rows import union_all
+from toxledger.operators.rows import filter_computed, union_all
 
 # How many members of one key a single row meets in one task of a many-to-many join.
 BLOCK_SIZE = 64
@@ -68,6 +68,15 @@ def fan_out(
     return joined.drop("_block")
 
 
+def probe(probes: DataFrame, index: DataFrame, key: Sequence[str], verify: Column) -> DataFrame:
+    """Join freshly exploded ``probes`` to an ``index``, and keep the pairs that pass ``verify``.
+
+    Spark's size estimates ignore an explode, so an inner join might broadcast the probes. The left
+    side of an outer join is never broadcast, and ``verify`` drops the probes without a match.
+    """
+    return filter_computed(probes.join(index, list(key), "left"), verify)
+
+
 def substring_join(
     texts: DataFrame, text: str, patterns: DataFrame, pattern: str, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -83,5 +92,4 @@ def substring_join(
         for length in lengths or [_ANCHOR_LENGTH]
     ]
     probes = texts.withColumn("_anchor", F.explode(F.array_distinct(F.concat(*stretches))))
-    candidates = probes.join(anchored, [*by, "_anchor"])
-    return candidates.where(F.col(text).contains(F.col(pattern))).drop("_anchor")
+    return probe(probes, anchored, [*by, "_anchor"], F.contains(text, pattern)).drop("_anchor")

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from toxledger.clinical import gold, studies
+from toxledger.clinical import gold, quality, studies
 from toxledger.clinical.data import TrialData
 from toxledger.clinical.events import study_events
 from toxledger.clinical.gold import TARGET_DRUG_COUNT
@@ -90,7 +90,8 @@ def _toxicity(build: Build) -> None:
         events,
         primary_organs(events, build.data.organ_rules),
     )
-    build.workspace.save(rows.select(*DRUG_TRIAL_COLUMNS), DRUG_TRIALS_TABLE)
+    stored = build.workspace.save(rows.select(*DRUG_TRIAL_COLUMNS), DRUG_TRIALS_TABLE)
+    build.workspace.report("drug_trials", quality.fill_figures(stored))
 
 
 def _rollup(build: Build) -> None:

@@ -54,6 +54,11 @@ def land_tables(source_dir: str, raw: Workspace, tables: Iterable[str]) -> dict[
     again. A missing or unreadable table is logged and does not hold up the others.
     """
     landings = {table: partial(_land_table, source_dir, raw, table) for table in tables}
+    for table in landings:
+        if not table.isidentifier():
+            raise ValueError(f"'{table}' is not a table name.")
+    if filesystem.is_same(raw.spark, source_dir, raw.folder):
+        raise ValueError("Landing an export in its own folder would replace its files.")
     outcomes = dict(zip(landings, together(raw.spark, *landings.values())))
     raw.report("ingest", outcomes)
     return outcomes

@@ -28,16 +28,20 @@ def _scratch_folder(spark: SparkSession) -> str:
     return filesystem.make_temporary_folder(spark, shared_folder(spark))
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder, for something that is needed only during this run."""
+    return filesystem.join(_scratch_folder(spark), uuid.uuid4().hex)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, store it for the rest of the run and return the stored rows.
 
     Like a checkpoint, this cuts the lineage. Being Parquet, the copy also lets each reader prune
     columns, and tells the planner its true size.
     """
-    spark = df.sparkSession
-    path = filesystem.join(_scratch_folder(spark), uuid.uuid4().hex)
+    path = scratch_path(df.sparkSession)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 @contextmanager

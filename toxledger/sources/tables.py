@@ -1,9 +1,11 @@
 """Reading the raw tables, each of which is a Parquet file or folder called ``NAME.parquet``."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from toxledger.operators.ranking import with_rank
 from toxledger.sources import filesystem
+from toxledger.sources.scratch import materialize
 
 # The tables of a registry export, and those among them that the jobs read.
 ALL_TABLES = (
@@ -52,13 +54,8 @@ def with_row_order(table: DataFrame) -> DataFrame:
     """
     if "row_no" in table.columns:
         return table
-    located = table.select(
-        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_at")
-    )
-    # One row per file: no more than the listing that Spark already holds to plan the scan.
-    file_no = F.row_number().over(Window.orderBy("_file")).cast("long")
-    files = located.select("_file").distinct().withColumn("_file_no", file_no)
-    row_no = F.shiftleft("_file_no", _ROW_INDEX_BITS) + F.col("_at")
-    return located.join(files, "_file").withColumn("row_no", row_no).drop(
-        "_file", "_file_no", "_at"
-    )
+    located = table.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _index")
+    files = materialize(with_rank(located.select("_file").distinct(), ["_file"], "_file_no"))
+    row_no = F.shiftleft("_file_no", _ROW_INDEX_BITS) + F.col("_index")
+    numbered = located.join(files, "_file", "left").withColumn("row_no", row_no)
+    return numbered.drop("_file", "_file_no", "_index")
