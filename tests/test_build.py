@@ -136,10 +136,8 @@ def test_exports_and_reports_are_written(built):
         assert [line["drug_name"] for line in read_csv(built / export)] == EXAMPLE_GOLD["drug_name"]
     coverage = {line["column_name"]: line for line in read_csv(built / "coverage_report.csv")}
     assert list(coverage) == list(gold.GOLD_COLUMNS)
-    assert (
-        coverage["fda_approved"]["coverage_pct"],
-        coverage["fda_approved"]["tier"],
-    ) == ("33.3", "mid")
+    assert coverage["fda_approved"]["coverage_pct"] == "33.3"
+    assert coverage["fda_approved"]["tier"] == "mid"
 
     assert read_report(built, "ranking") == {
         "drugs_per_score": {"8": 1, "7": 1, "1": 1},
@@ -198,9 +196,8 @@ def test_ranking_alone_replaces_the_top_list_and_needs_no_raw_table(spark, examp
     stored = file_stamps(tmp_path)
     ranking = [("Alpha", 1, 8, 2), ("Beta-X", 2, 7, 1), ("Gamma", 3, 1, 1)]
     assert rows(build.rerun_ranking_stage(spark, "nowhere", tmp_path)) == ranking
-    assert rows(
-        build.rerun_ranking_stage(spark, "nowhere", tmp_path, target_count=2)
-    ) == ranking[:2]
+    shorter = build.rerun_ranking_stage(spark, "nowhere", tmp_path, target_count=2)
+    assert rows(shorter) == ranking[:2]
     assert Workspace(spark, tmp_path).load("top_drugs").count() == 2
     assert read_report(tmp_path, "ranking")["lowest_score_kept"] == 7
     assert stored.items() <= file_stamps(tmp_path).items()

@@ -24,9 +24,8 @@ def test_an_export_without_keywords_is_landed_and_built(small_export, tmp_path):
 
     assert run("ingest", source, raw, "--priority-only") == 0
     assert run("profile", raw, work) == 0
-    assert set(
-        pq.read_table(work / "column_profile.parquet")["table_name"].to_pylist()
-    ) == {*PRIORITY_TABLES}
+    profile = pq.read_table(work / "column_profile.parquet")
+    assert set(profile["table_name"].to_pylist()) == set(PRIORITY_TABLES)
     assert run("build", raw, work, "--count", 7) == 0
     published = pq.read_table(work / "gold_table.parquet")
     assert (published.num_rows, published["primary_toxic_organ_system"].null_count) == (7, 0)

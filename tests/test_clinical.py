@@ -33,9 +33,8 @@ def test_absent_columns_give_null_where_null_values_give_empty_text(spark):
 
     raw = raw_frame(spark, "adverse_events", "study_id", ("A",))
     assert rows(events.event_gravity(events.clean_events(raw))) == [("A", 0, None)]
-    assert rows(
-        events.event_gravity(events.clean_events(raw.drop("serious")))
-    ) == [("A", None, None)]
+    unflagged = events.clean_events(raw.drop("serious"))
+    assert rows(events.event_gravity(unflagged)) == [("A", None, None)]
 
 
 def test_without_intervention_types_every_arm_is_a_drug_arm(spark):

@@ -47,13 +47,11 @@ def test_distinct_counts_are_within_five_percent(spark, export):
 
 def test_quantiles_are_within_half_a_percent_of_their_rank(spark, export):
     rated = exact("clean_event_rows", export).dropna(subset="frequency_pct")
-    rated = rated.merge(
-        exact("classify_organ_systems", export), how="left"
-    ).fillna({"organ_system": "Unmapped"})
+    rated = rated.merge(exact("classify_organ_systems", export), how="left")
+    rated = rated.fillna({"organ_system": "Unmapped"})
     estimates = sketches.approx_frequency_quantiles(spark, export).collect()
-    assert {
-        row.organ_system: row.event_rows for row in estimates
-    } == rated.organ_system.value_counts().to_dict()
+    counts = {row.organ_system: row.event_rows for row in estimates}
+    assert counts == rated.organ_system.value_counts().to_dict()
     for organ, count, *quantiles in estimates:
         values = rated.frequency_pct[rated.organ_system == organ]
         for share, estimate in zip((0.5, 0.9, 0.99), quantiles):
@@ -64,12 +62,10 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, export):
 
 def test_all_common_names_and_no_rare_ones_are_found(spark, export):
     counts = exact("clean_event_rows", export).ae_name_clean.value_counts()
-    found, total = fetch(
-        sketches.approx_common_events(spark, export)
-    ).set_index("ae_name_clean"), counts.sum()
-    assert set(counts.index[counts >= 0.005 * total]) <= set(found.index) <= set(
-        counts.index[counts >= 0.004 * total]
-    )
+    total = counts.sum()
+    common, tolerated = (set(counts.index[counts >= share * total]) for share in (0.005, 0.004))
+    found = fetch(sketches.approx_common_events(spark, export)).set_index("ae_name_clean")
+    assert common <= set(found.index) <= tolerated
     assert (found.named_rows == total).all()
     assert (found.approx_rows - counts[found.index]).abs().max() <= 0.001 * total
 
@@ -150,9 +146,8 @@ def test_similar_drugs_are_nearly_the_nearest(spark, export):
         profiles.index.get_indexer(found[name]) for name in ("drug_name", "neighbor_name")
     )
     assert np.abs(found.distance - distances[drug, neighbor]).max() < 1e-9
-    assert (
-        found.distance <= 1.2 * np.sort(distances)[drug, found.neighbor_no] + 0.01
-    ).mean() >= 0.98
+    best = np.sort(distances)[drug, found.neighbor_no]
+    assert (found.distance <= 1.2 * best + 0.01).mean() >= 0.98
 
 
 def test_clusters_are_tight_and_settled(spark, export, tmp_path):
@@ -168,6 +163,5 @@ def test_clusters_are_tight_and_settled(spark, export, tmp_path):
     assert np.abs(found.distance - own).max() < 1e-9
     assert (own <= nearest + 1e-12).mean() >= 0.97
     assert (own**2).sum() <= 0.6 * ((profiles - profiles.mean()) ** 2).values.sum()
-    assert sum(
-        each["size"] for each in read_report(tmp_path, "toxicity_clusters").values()
-    ) == len(found)
+    reported = read_report(tmp_path, "toxicity_clusters")
+    assert sum(cluster["size"] for cluster in reported.values()) == len(found)

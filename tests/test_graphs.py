@@ -40,9 +40,10 @@ def test_roots_are_found_at_any_depth_and_cycles_have_none(spark):
 def groups() -> list[set[int]]:
     rng = random.Random(3)
     sizes = [40, 30, 30, 12, *rng.choices(range(1, 6), k=40)]
-    return [
-        {*rng.sample(range(60), size), *([0] if i % 2 else [])} for i, size in enumerate(sizes)
-    ] + [{99}]
+    drawn = [set(rng.sample(range(60), size)) for size in sizes]
+    for group in drawn[1::2]:
+        group.add(0)
+    return [*drawn, {99}]
 
 
 @pytest.fixture(scope="module")

@@ -80,9 +80,8 @@ def test_statements_are_read_from_sentences(spark, abstract, stated):
         spark, "pmid_or_doi string, text string", [("1", f"Alpha, 5 mg. {abstract}"), ("1", None)]
     )
     found = quoted_fields(cited, texts).drop("drug_name").collect()
-    assert {
-        name: value for row in found for name, value in row.asDict().items() if value is not None
-    } == stated
+    fields = {name: value for row in found for name, value in row.asDict().items()}
+    assert {name: value for name, value in fields.items() if value is not None} == stated
 
 
 def test_every_gold_drug_has_one_row_on_odd_tables(spark, odd_export):

@@ -11,9 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, rows, settings
-from toxledger.operators import joins, neighbors, ordered, ranking
+from toxledger.operators import itemsets, joins, neighbors, ordered, ranking
 from toxledger.operators.fuzzy import near_matches
-from toxledger.operators.itemsets import frequent_sets
 from toxledger.operators.periods import validity_periods
 from toxledger.operators.profiling import profile_columns
 
@@ -71,9 +70,8 @@ def test_side_by_side_and_lookup_match_null_keys(spark):
 def test_fan_out_equals_a_plain_join(spark, rng, block_size):
     facts = frame(spark, "key string, fact int", [(rng.choice(KEYS), i % 30) for i in range(40)])
     members = frame(spark, "key string, member int", [(rng.choice(KEYS), i) for i in range(50)])
-    assert rows(
-        joins.fan_out(facts, members, "key", block_size)
-    ) == rows(facts.join(members, "key"))
+    joined = joins.fan_out(facts, members, "key", block_size)
+    assert rows(joined) == rows(facts.join(members, "key"))
 
 
 def test_substring_join_finds_patterns_of_every_length_once(spark, rng):
@@ -105,17 +103,13 @@ def test_ranks_run_on_across_partitions(spark, rng, by):
     assert dict(ranked.collect()) == expected
 
 
-def test_weighted_medians_are_exact(spark, rng):
+def test_medians_are_exact(spark, rng):
     values = [None, 0.0, 5.0, 5.0001, -3.5, 1e12, *(rng.uniform(-9, 9) for _ in range(30))]
-    lines = [
-        (rng.choice([*KEYS, *"defghi"]), rng.choice(values), rng.randint(1, 3)) for _ in range(120)
-    ]
-    table = frame(spark, "key string, value double, weight int", lines)
-    result = ranking.exact_summary(table, ["key"], "value", "weight").collect()
+    lines = [(rng.choice([*KEYS, *"defghi"]), rng.choice(values)) for _ in range(240)]
+    table = frame(spark, "key string, value double", lines)
+    result = ranking.exact_summary(table, ["key"], "value").collect()
 
-    copies = (
-        (key, value) for key, value, weight in lines for _ in range(weight) if value is not None
-    )
+    copies = ((key, value) for key, value in lines if value is not None)
     expected = {
         key: [len(group), min(group), statistics.median(group), max(group)]
         for key, group in grouped(copies).items()
@@ -173,7 +167,10 @@ def test_near_matches_miss_nothing(spark, rng):
     assert rows(found) == sorted(match for match in measured if match[2] <= 2)
 
 
-def test_frequent_sets_are_counted_exactly(spark, rng):
+@pytest.mark.parametrize("exceeded", [None, "_MAX_BITMAP_ITEMS", "_MAX_CANDIDATES"])
+def test_frequent_sets_are_counted_exactly(spark, rng, monkeypatch, exceeded):
+    if exceeded:
+        monkeypatch.setattr(itemsets, exceeded, 2)
     items = [f"item{number:02}" for number in range(25)]
     baskets = [set(rng.choices(items, range(25, 0, -1), k=rng.randint(1, 12))) for _ in range(150)]
     baskets.append(set(items))
@@ -183,7 +180,7 @@ def test_frequent_sets_are_counted_exactly(spark, rng):
         [(i, item) for i, held in enumerate(baskets) for item in held],
     )
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "70"}):
-        result = frequent_sets(members, min_baskets=3, min_percent=6).collect()
+        result = itemsets.frequent_sets(members, min_baskets=3, min_percent=6).collect()
 
     counts = Counter(
         part for held in baskets for size in (1, 2, 3) for part in combinations(sorted(held), size)

@@ -67,10 +67,8 @@ def test_a_lookup_into_an_aggregate_splits_the_hot_key(spark):
         key.alias("key"), F.md5(F.hex("id")).alias("load")
     )
     with settings(spark, LARGE_TABLES):
-        joined = lookup(
-            skewed, skewed.groupBy("key").count(), "key"
-        ).where("length(load) + count > 0")
-        assert largest_task_share(joined) < 0.1
+        joined = lookup(skewed, skewed.groupBy("key").count(), "key")
+        assert largest_task_share(joined.where("length(load) + count > 0")) < 0.1
 
 
 def test_fan_out_spreads_a_key_that_is_small_only_before_the_join(spark):

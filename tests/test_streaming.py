@@ -57,9 +57,8 @@ def test_ingest_appends_every_row_once(run_stream, data):
 def test_resent_lines_are_passed_on_once(run_stream, data):
     lines = rows(data.stored("adverse_events").drop("row_no"))
     assert len(set(lines)) < len(lines)
-    assert Counter(
-        rows(run_stream(events.ResentEventFilter, "adverse_events"))
-    ) == Counter(set(lines))
+    stored = run_stream(events.ResentEventFilter, "adverse_events")
+    assert Counter(rows(stored)) == Counter(set(lines))
 
 
 def test_summaries_equal_those_of_the_batch_job(run_stream, spark, data):
@@ -77,9 +76,8 @@ def test_late_reports_count_in_their_own_month(run_stream, data):
             key = (f"{event['reported_at']:%Y-%m}", event["organ_system"] or "Unmapped")
             months[key].append((1, event["is_serious"], (event["severity_grade"] or 0) >= 3))
     expected = sorted((*key, *map(sum, zip(*lines))) for key, lines in months.items())
-    assert rows(
-        run_stream(events.MonthlyOrganCounts, "adverse_events", data.organ_rules)
-    ) == expected
+    stored = run_stream(events.MonthlyOrganCounts, "adverse_events", data.organ_rules)
+    assert rows(stored) == expected
 
 
 def test_alerts_keep_the_earliest_report(run_stream, data):

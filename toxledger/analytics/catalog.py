@@ -14,15 +14,14 @@ from toxledger.sources.scratch import materialize
 
 
 def _by_drugbank_id(mechanisms: DataFrame) -> DataFrame:
-    identified = mechanisms.withColumn(
-        "drugbank_id_clean", blank_to_null(strip(F.col("drugbank_id")))
-    )
-    return without_nulls(identified, "drugbank_id_clean")
+    clean_id = blank_to_null(strip(F.col("drugbank_id")))
+    return without_nulls(mechanisms.withColumn("drugbank_id_clean", clean_id), "drugbank_id_clean")
 
 
 def drug_mechanisms(drugs: DataFrame, mechanisms: DataFrame) -> DataFrame:
     """Each drug's mechanism, its own or else the catalog's, and all its targets in the catalog."""
-    entries = _by_drugbank_id(mechanisms).groupBy("drugbank_id_clean").agg(
+    by_id = _by_drugbank_id(mechanisms).groupBy("drugbank_id_clean")
+    entries = by_id.agg(
         first_non_null("drug_moa_id", "row_no").alias("catalog_moa_id"),
         F.sort_array(F.collect_set("target_name")).alias("targets"),
     )
@@ -41,9 +40,8 @@ def drug_mechanisms(drugs: DataFrame, mechanisms: DataFrame) -> DataFrame:
 
 def drug_targets(drugs: DataFrame, mechanisms: DataFrame) -> DataFrame:
     """Each pair of ``drug_name`` and ``target_name`` once."""
-    targets = without_nulls(
-        _by_drugbank_id(mechanisms).select("drugbank_id_clean", "target_name")
-    ).distinct()
+    entries = _by_drugbank_id(mechanisms).select("drugbank_id_clean", "target_name")
+    targets = without_nulls(entries).distinct()
     identities = roll_up(drugs, ["drugbank_id_clean"])
     return identities.join(targets, "drugbank_id_clean").select("drug_name", "target_name")
 
@@ -54,20 +52,17 @@ def target_safety(targets: DataFrame, drug_studies: DataFrame, studies: DataFram
     ``studies`` holds ``has_high_grade`` and ``primary_toxic_organ_system``.
     """
     organ, count = F.col("primary_toxic_organ_system"), F.col("num_studies")
-    reached = fan_out(drug_studies, targets, "drug_name").select(
-        "target_name", "study_id"
-    ).distinct()
-    per_organ = lookup(reached, studies, "study_id").groupBy("target_name", organ).agg(
+    reached = fan_out(drug_studies, targets, "drug_name").drop("drug_name").distinct()
+    by_organ = lookup(reached, studies, "study_id").groupBy("target_name", organ)
+    per_organ = by_organ.agg(
         F.count("*").alias("num_studies"),
         F.count("has_high_grade").alias("graded_studies"),
         F.count_if("has_high_grade").alias("high_grade_studies"),
     )
     counts = per_organ.columns[2:]
+    main_organ = F.min_by(organ, F.when(organ.isNotNull(), F.struct(-count, organ)))
     per_target = per_organ.groupBy("target_name").agg(
-        *(F.sum(name).alias(name) for name in counts),
-        F.min_by(
-            organ, F.when(organ.isNotNull(), F.struct(-count, organ))
-        ).alias("main_organ_system"),
+        *(F.sum(name).alias(name) for name in counts), main_organ.alias("main_organ_system")
     )
     classes = targets.groupBy("target_name").agg(F.count("*").alias("num_drugs"))
     return classes.join(per_target, "target_name", "left").fillna(0, counts)

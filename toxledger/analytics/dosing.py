@@ -37,15 +37,13 @@ def own_arms(
     named = filter_computed(drug_studies, F.col("drug_name") != "")
     sizes = named.groupBy("study_id").agg((F.count("*") > crowded_size).alias("crowded"))
     drugs = materialize(lookup(named, sizes, "study_id").withColumn("name", F.lower("drug_name")))
-    tested = dosed.join(drugs.where("NOT crowded"), "study_id").where("contains(text, name)")
-    crowded = drugs.where("crowded")
+    few, crowded = drugs.where(~F.col("crowded")), drugs.where(F.col("crowded"))
+    tested = dosed.join(few, "study_id").where(F.contains("text", "name"))
     if not crowded.isEmpty():
-        their_arms = lookup(
-            dosed, crowded.select("study_id").distinct(), "study_id", how="left_semi"
-        )
-        tested = tested.unionByName(
-            substring_join(their_arms, "text", crowded, "name", ["study_id"])
-        )
+        crowded_studies = crowded.select("study_id").distinct()
+        their_arms = lookup(dosed, crowded_studies, "study_id", how="left_semi")
+        indexed = substring_join(their_arms, "text", crowded, "name", by=["study_id"])
+        tested = tested.unionByName(indexed)
     return tested.select(*DRUG_AND_UNIT, "study_id", "dose_amount")
 
 
@@ -69,7 +67,8 @@ def dose_toxicity_slopes(own: DataFrame, events: DataFrame, min_studies: int = 3
     high_share = F.avg(is_high_grade(F.col("severity_grade")).cast("int"))
     shares = without_nulls(events.groupBy("study_id").agg(high_share.alias("y")))
     doses = own.groupBy(*DRUG_AND_UNIT, "study_id").agg(F.log2(F.max("dose_amount")).alias("x"))
-    fitted = lookup(doses, shares, "study_id", how="inner").groupBy(*DRUG_AND_UNIT).agg(
+    points = lookup(doses, shares, "study_id", how="inner")
+    fitted = points.groupBy(*DRUG_AND_UNIT).agg(
         F.count("*").alias("num_studies"),
         F.avg("y").alias("mean_high_grade_share"),
         F.when(F.min("x") < F.max("x"), F.regr_slope("y", "x")).alias("slope"),

@@ -61,7 +61,8 @@ def reading_list(drug_studies: DataFrame, relations: DataFrame, studies: DataFra
     links = publication_links(relations).where(F.col("related_id") != "")
     publications = links.select("study_id", F.col("related_id").alias("pmid_or_doi")).distinct()
     phased = lookup(publications, studies.select("study_id", "trial_phase"), "study_id")
-    return fan_out(phased, drug_studies, "study_id").groupBy("drug_name", "pmid_or_doi").agg(
+    cited = fan_out(phased, drug_studies, "study_id")
+    return cited.groupBy("drug_name", "pmid_or_doi").agg(
         F.count("*").alias("num_studies"),
         F.min("study_id").alias("first_study_id"),
         (F.count_if(F.col("trial_phase").isin(*DOSE_FINDING_PHASES)) > 0).alias("from_phase_one"),
@@ -75,14 +76,13 @@ def stop_reasons(drug_studies: DataFrame, outcomes: DataFrame) -> DataFrame:
     per_study = outcomes.groupBy("study_id").agg(
         F.bool_or(stopped).alias("stopped"), F.bool_or(reason == "safety").alias("for_safety")
     )
-    counts = lookup(drug_studies, per_study, "study_id", how="inner").groupBy("drug_name").agg(
+    ended = lookup(drug_studies, per_study, "study_id", how="inner")
+    counts = ended.groupBy("drug_name").agg(
         F.count("*").alias("outcome_studies"),
         F.count_if("stopped").alias("stopped_studies"),
         F.count_if("for_safety").alias("safety_stops"),
         (F.count_if("stopped") / F.count("*")).alias("stop_share"),
     )
     reasons = without_nulls(outcomes.select("study_id", reason.alias("main_reason"))).distinct()
-    main_reasons = commonest(
-        fan_out(reasons, drug_studies, "study_id"), ["drug_name"], "main_reason"
-    )
-    return counts.join(main_reasons, "drug_name", "left")
+    given = fan_out(reasons, drug_studies, "study_id")
+    return counts.join(commonest(given, ["drug_name"], "main_reason"), "drug_name", "left")

@@ -17,7 +17,7 @@ from toxledger.functions.text import strip
 from toxledger.functions.vocabulary import DOSE_FINDING_PHASES
 from toxledger.operators.joins import fan_out, lookup, side_by_side
 from toxledger.operators.ordered import collect_in_order, commonest, first_non_null
-from toxledger.operators.rows import filter_computed
+from toxledger.operators.rows import filter_computed, without_nulls
 from toxledger.sources.scratch import materialize
 
 # A dose is not tolerated once a third of the patients have a dose-limiting event.
@@ -31,6 +31,9 @@ _NOTABLE_SLOPE = 0.01
 
 _DESCRIBED_EVENTS = 3
 
+_DRUG_AND_STUDY = ["drug_name", "study_id"]
+_TEXT_FIELDS = [name for name, kind in LITERATURE_COLUMNS.items() if kind == "string"]
+
 # How publications speak of each field.
 _DLT = r"\b(?:dose[- ]limiting toxicit(?:y|ies)|dlts?)\b"
 _MTD = r"\b(?:maximum[- ]tolerated dose|mtd)\b"
@@ -46,10 +49,20 @@ def quoted_fields(reading_list: DataFrame, publications: DataFrame) -> DataFrame
     Where they differ, a reported toxicity beats its denial, and else the publication with the
     lowest id and its earliest sentence win. Each text is parsed once, however many drugs cite it.
     """
-    sentences = publications.select(
-        "pmid_or_doi",
-        F.posexplode(F.split("text", r"(?<=[.!?])\s+")).alias("sentence_no", "sentence"),
+    drug = F.lower("drug_name")
+    cited = lookup(reading_list, publications.select("pmid_or_doi", "text"), "pmid_or_doi")
+    about_drug = cited.where((drug != "") & F.lower("text").contains(drug))
+    sources = about_drug.select("drug_name", "pmid_or_doi").distinct()
+    by_drug = fan_out(_statements(publications), sources, "pmid_or_doi").groupBy("drug_name")
+    return by_drug.agg(
+        F.bool_or("has_dlt").alias("has_dlt"),
+        *(first_non_null(name, "position").alias(name) for name in _TEXT_FIELDS),
     )
+
+
+def _statements(publications: DataFrame) -> DataFrame:
+    """The sentences that state any of the fields, with what they state and their ``position``."""
+    parts = F.posexplode(F.split("text", r"(?<=[.!?])\s+")).alias("sentence_no", "sentence")
     said = F.lower("sentence")
     denied = said.rlike(_DENIAL)
 
@@ -60,31 +73,18 @@ def quoted_fields(reading_list: DataFrame, publications: DataFrame) -> DataFrame
         return F.when(~clause.rlike(_DENIAL), dose)
 
     about_pattern = said.rlike(_DOSE_DEPENDENT) & said.rlike(_TOXICITY)
-    statements = sentences.select(
+    pattern = F.when(denied, "flat").otherwise("rising")
+    statements = publications.select("pmid_or_doi", parts).select(
         "pmid_or_doi",
         F.struct("pmid_or_doi", "sentence_no", "sentence").alias("position"),
         F.when(said.rlike(_DLT), ~denied).alias("has_dlt"),
         F.when(said.rlike(_DLT) & ~denied, strip(F.col("sentence"))).alias("dlt_description"),
         dose_after(_MTD).alias("mtd_value"),
         dose_after(_RP2D).alias("rp2d_value"),
-        F.when(
-            about_pattern, F.when(denied, "flat").otherwise("rising")
-        ).alias("dose_toxicity_pattern"),
-    )
-    texts = [name for name, kind in LITERATURE_COLUMNS.items() if kind == "string"]
-    telling = filter_computed(
-        statements, F.col("has_dlt").isNotNull() | F.coalesce(*texts).isNotNull()
-    )
-
-    cited = lookup(reading_list, publications.select("pmid_or_doi", "text"), "pmid_or_doi")
-    about_drug = cited.where(
-        F.lower("text").contains(F.lower("drug_name")) & (F.col("drug_name") != "")
-    )
-    sources = about_drug.select("drug_name", "pmid_or_doi").distinct()
-    return fan_out(telling, sources, "pmid_or_doi").groupBy("drug_name").agg(
-        F.bool_or("has_dlt").alias("has_dlt"),
-        *(first_non_null(name, "position").alias(name) for name in texts),
+        F.when(about_pattern, pattern).alias("dose_toxicity_pattern"),
     )
+    states_something = F.col("has_dlt").isNotNull() | F.coalesce(*_TEXT_FIELDS).isNotNull()
+    return filter_computed(statements, states_something)
 
 
 def estimated_fields(trials: DataFrame, own: DataFrame, events: DataFrame) -> DataFrame:
@@ -95,47 +95,49 @@ def estimated_fields(trials: DataFrame, own: DataFrame, events: DataFrame) -> Da
     third of the patients, and the recommended dose is the commonest in phase II. Doses are compared
     only in the drug's usual unit.
     """
-    dose_finding = F.col("trial_phase").isin(*DOSE_FINDING_PHASES)
-    limiting = F.when(
-        F.col("severity_grade").isNotNull(),
-        F.col("is_serious") & is_high_grade(F.col("severity_grade")),
-    )
-    too_frequent = F.coalesce(F.col("frequency_pct") >= _TOLERATED_PCT, F.lit(False))
-    verdicts = events.groupBy("study_id").agg(
-        F.bool_or(limiting).alias("has_dlt"),
-        (~F.bool_or(limiting & too_frequent)).alias("tolerated"),
-    ).where(F.col("has_dlt").isNotNull())
-    early = lookup(trials.where(dose_finding), verdicts, "study_id", how="inner")
-    flags = early.groupBy("drug_name").agg(F.bool_or("has_dlt").alias("has_dlt"))
-
-    limiting_events = events.where(limiting & (F.col(EVENT) != ""))
-    named = most_reported_events(
-        trials.where(dose_finding).drop("trial_phase"), limiting_events, _DESCRIBED_EVENTS
-    )
-    names = collect_in_order(F.col(EVENT), F.col("event_rank"))
-    descriptions = named.groupBy("drug_name").agg(
-        F.array_join(names, "; ").alias("dlt_description")
-    )
+    phase = F.col("trial_phase")
+    dose_finding = trials.where(phase.isin(*DOSE_FINDING_PHASES)).select(*_DRUG_AND_STUDY)
+    judged = lookup(dose_finding, _trial_verdicts(events), "study_id", how="inner")
+    flags = judged.groupBy("drug_name").agg(F.bool_or("has_dlt").alias("has_dlt"))
 
-    arms = materialize(
-        lookup(own, commonest(own, ["drug_name"], "dose_unit"), *DRUG_AND_UNIT, how="left_semi")
-    )
+    usual_units = commonest(own, ["drug_name"], "dose_unit")
+    arms = materialize(lookup(own, usual_units, *DRUG_AND_UNIT, how="left_semi"))
     dose = dosage.dose_summary(F.col("dose_amount"), F.col("dose_unit"))
-    tolerated = arms.join(early.where("tolerated"), ["drug_name", "study_id"], "left_semi")
+    tolerated = arms.join(judged.where("tolerated"), _DRUG_AND_STUDY, "left_semi")
     highest = tolerated.groupBy("drug_name").agg(F.max_by(dose, "dose_amount").alias("mtd_value"))
-    later = arms.join(
-        trials.where(F.col("trial_phase").isin(*_PHASE_TWO)), ["drug_name", "study_id"], "left_semi"
+    phase_two = arms.join(trials.where(phase.isin(*_PHASE_TWO)), _DRUG_AND_STUDY, "left_semi")
+    recommended = commonest(phase_two.withColumn("rp2d_value", dose), ["drug_name"], "rp2d_value")
+
+    fields = [flags, _descriptions(dose_finding, events), highest, recommended]
+    return side_by_side([*fields, _patterns(arms, events)], "drug_name")
+
+
+def _is_limiting() -> Column:
+    return F.col("is_serious") & is_high_grade(F.col("severity_grade"))
+
+
+def _trial_verdicts(events: DataFrame) -> DataFrame:
+    """For each graded study, whether it ``has_dlt`` and whether its doses were ``tolerated``."""
+    too_frequent = F.coalesce(F.col("frequency_pct") >= _TOLERATED_PCT, F.lit(False))
+    by_study = without_nulls(events, "severity_grade", "is_serious").groupBy("study_id")
+    return by_study.agg(
+        F.bool_or(_is_limiting()).alias("has_dlt"),
+        F.bool_and(~(_is_limiting() & too_frequent)).alias("tolerated"),
     )
-    recommended = commonest(later.withColumn("rp2d_value", dose), ["drug_name"], "rp2d_value")
 
+
+def _descriptions(dose_finding: DataFrame, events: DataFrame) -> DataFrame:
+    limiting = events.where(_is_limiting() & (F.col(EVENT) != ""))
+    top = most_reported_events(dose_finding, limiting, _DESCRIBED_EVENTS)
+    names = F.array_join(collect_in_order(F.col(EVENT), F.col("event_rank")), "; ")
+    return top.groupBy("drug_name").agg(names.alias("dlt_description"))
+
+
+def _patterns(arms: DataFrame, events: DataFrame) -> DataFrame:
     slope = F.col("slope")
-    pattern = F.when(slope > _NOTABLE_SLOPE, "rising").when(
-        slope < -_NOTABLE_SLOPE, "falling"
-    ).otherwise("flat")
-    patterns = dose_toxicity_slopes(arms, events).select(
-        "drug_name", pattern.alias("dose_toxicity_pattern")
-    )
-    return side_by_side([flags, descriptions, highest, recommended, patterns], "drug_name")
+    trend = F.when(slope > _NOTABLE_SLOPE, "rising").when(slope < -_NOTABLE_SLOPE, "falling")
+    pattern = trend.otherwise("flat").alias("dose_toxicity_pattern")
+    return dose_toxicity_slopes(arms, events).select("drug_name", pattern)
 
 
 def prefer_quotes(quoted: DataFrame | None, estimated: DataFrame) -> DataFrame:

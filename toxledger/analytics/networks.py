@@ -37,14 +37,14 @@ def study_families(studies: DataFrame, relations: DataFrame) -> DataFrame:
 
 def extension_roots(relations: DataFrame) -> DataFrame:
     """Each extension study with its first stated parent and the original trial behind that."""
-    extends = (F.col("relation_type") == "extension_of") & (
-        F.col("study_id") != F.col("related_id")
-    )
-    first_parent = F.min_by("related_id", "row_no").alias("parent_id")
-    parents = materialize(relations.where(extends).groupBy("study_id").agg(first_parent))
+    extensions = relations.where(F.col("relation_type") == "extension_of")
+    by_study = extensions.where(F.col("study_id") != F.col("related_id")).groupBy("study_id")
+    parents = materialize(by_study.agg(F.min_by("related_id", "row_no").alias("parent_id")))
     roots = trace_roots(parents).toDF("study_id", "root_id", "depth")
-    return parents.join(roots, "study_id", "left").withColumns(
-        {"depth": F.col("depth").cast("int"), "cyclic": F.col("root_id").isNull()}
+    return (
+        parents.join(roots, "study_id", "left")
+        .withColumn("depth", F.col("depth").cast("int"))
+        .withColumn("cyclic", F.col("root_id").isNull())
     )
 
 
@@ -55,9 +55,8 @@ def synonym_groups(drugs: DataFrame) -> DataFrame:
     rows = materialize(rows).where(F.col("drug_name") != "")
 
     # Linking every name of an identifier to just one of them connects them all, without pairs.
-    uses = rows.unpivot(
-        "drug_name", identifiers, "kind", "identifier"
-    ).where("identifier != ''").distinct()
+    cells = rows.unpivot("drug_name", identifiers, "kind", "identifier")
+    uses = cells.where(F.col("identifier") != "").distinct()
     hubs = uses.groupBy("kind", "identifier").agg(F.min("drug_name").alias("hub"))
     links = lookup(uses, hubs, "kind", "identifier").select("drug_name", "hub")
 
@@ -78,12 +77,11 @@ def combination_pairs(drug_studies: DataFrame, events: DataFrame) -> DataFrame:
         F.col("has_high_grade").isNotNull().cast("long").alias("graded_studies"),
         F.col("has_high_grade").cast("long").alias("high_grade_studies"),
     )
-    pairs = CoOccurrence(drug_studies).repeated_pairs(grading)
-    named = pairs.withColumnsRenamed(
-        {"item_a": "drug_a", "item_b": "drug_b", "shared": "shared_studies"}
-    )
-    return named.withColumn(
-        "high_grade_share", F.try_divide("high_grade_studies", "graded_studies")
+    return (
+        CoOccurrence(drug_studies)
+        .repeated_pairs(grading)
+        .withColumnsRenamed({"item_a": "drug_a", "item_b": "drug_b", "shared": "shared_studies"})
+        .withColumn("high_grade_share", F.try_divide("high_grade_studies", "graded_studies"))
     )
 
 

@@ -14,7 +14,7 @@ from toxledger.functions.numbers import percent
 from toxledger.operators.itemsets import frequent_sets
 from toxledger.operators.joins import BLOCK_SIZE, fan_out, lookup
 from toxledger.operators.ordered import top_per_group
-from toxledger.operators.rows import filter_computed, union_all, without_nulls
+from toxledger.operators.rows import filter_computed, require_computed, union_all, without_nulls
 from toxledger.sources.scratch import materialize
 
 EVENT = "ae_name_clean"
@@ -30,7 +30,7 @@ def row_counts() -> list[Column]:
 
 def named_events(events: DataFrame) -> DataFrame:
     """The cleaned events that have both a study and a name."""
-    return filter_computed(without_nulls(events, "study_id"), F.col(EVENT).isNotNull())
+    return require_computed(without_nulls(events, "study_id"), EVENT)
 
 
 def pooled_incidence(drug_studies: DataFrame, events: DataFrame) -> DataFrame:
@@ -62,13 +62,13 @@ def _count_studies(
     values = reports.columns[2:]
     crowded = drug_studies.groupBy("study_id").count().where(F.col("count") > crowded_size)
     largest = F.max_by("study_id", F.struct("count", "study_id")).alias("study_id")
-    sat_out = lookup(
-        drug_studies, crowded, "study_id", how="inner"
-    ).groupBy("drug_name").agg(largest)
+    in_crowded = lookup(drug_studies, crowded, "study_id", how="inner")
+    sat_out = in_crowded.groupBy("drug_name").agg(largest)
 
-    playing = lookup(drug_studies, sat_out, "drug_name", "study_id", how="left_anti")
-    met = fan_out(reports, playing, "study_id")
+    elsewhere = lookup(drug_studies, sat_out, "drug_name", "study_id", how="left_anti")
+    met = fan_out(reports, elsewhere, "study_id")
     if also is not None:
+        # Without its study id, such a row opens the pair but is not counted before the lookup.
         met = union_all([met, lookup(sat_out, also, "study_id", how="inner").drop("study_id")])
     counted = met.groupBy("drug_name", EVENT).agg(
         F.count("study_id").alias("num_studies"), *(F.max(name).alias(name) for name in values)
@@ -98,16 +98,14 @@ def most_reported_events(
     # An event of a single study can only be among a drug's best if it is among that study's best.
     best_of_study = top_per_group(reports, ["study_id"], tie_break, k, "rank").drop("rank")
     counted = _count_studies(drug_studies, reports, crowded_size, also=best_of_study)
-    top = top_per_group(
-        counted, ["drug_name"], [F.desc("num_studies"), *tie_break], k, "event_rank"
-    )
+    order = [F.desc("num_studies"), *tie_break]
+    top = top_per_group(counted, ["drug_name"], order, k, "event_rank")
     return top.select("drug_name", "event_rank", *counted.columns[1:])
 
 
 def organ_profiles(drug_studies: DataFrame, events: DataFrame, rules: OrganRules) -> DataFrame:
     """Each drug's event rows per organ system, and the system's share of the drug's rows."""
-    tagged = rules.tag(without_nulls(events, "study_id"))
-    mapped = filter_computed(tagged, F.col("organ_system").isNotNull())
+    mapped = require_computed(rules.tag(without_nulls(events, "study_id")), "organ_system")
     per_study = mapped.groupBy("study_id", "organ_system").agg(*row_counts())
     event_rows, *graver_rows = (F.sum(name).alias(name) for name in ROW_COUNTS)
     by_drug = fan_out(per_study, drug_studies, "study_id").groupBy("drug_name", "organ_system")
@@ -135,22 +133,22 @@ def disproportionality_signals(
         lambda: materialize(drug_studies),
         lambda: materialize(named_events(events).select("study_id", EVENT).distinct()),
     )
-    studies = exposures.select("study_id").distinct().join(
-        reports.select("study_id").distinct(), "study_id"
-    )
-    exposures, reports = (
-        lookup(rows, studies, "study_id", how="left_semi") for rows in (exposures, reports)
-    )
+    exposed, reporting = (rows.select("study_id").distinct() for rows in (exposures, reports))
+    studies = exposed.join(reporting, "study_id")
+    exposures = lookup(exposures, studies, "study_id", how="left_semi")
+    reports = lookup(reports, studies, "study_id", how="left_semi")
 
-    def margins(rows: DataFrame, key: str, name: str) -> DataFrame:
-        return rows.groupBy(key).agg(F.count("*").alias(name))
+    counted = _count_studies(exposures, reports, crowded_size)
+    repeated = counted.where(F.col("num_studies") >= min_studies)
+    per_drug = exposures.groupBy("drug_name").agg(F.count("*").alias("with_drug"))
+    per_event = reports.groupBy(EVENT).agg(F.count("*").alias("with_event"))
+    tables = lookup(lookup(repeated, per_drug, "drug_name"), per_event, EVENT)
+    return _judge_signals(tables, studies.count(), min_ratio)
 
-    a = F.col("num_studies")
-    counted = _count_studies(exposures, reports, crowded_size).where(a >= min_studies)
-    counted = lookup(counted, margins(exposures, "drug_name", "with_drug"), "drug_name")
-    counted = lookup(counted, margins(reports, EVENT, "with_event"), EVENT)
 
-    total = F.lit(studies.count())
+def _judge_signals(tables: DataFrame, total: int, min_ratio: int) -> DataFrame:
+    """Fill in each two-by-two table from its margins, and keep those whose ratio is high enough."""
+    a = F.col("num_studies")
     b, c = F.col("with_drug") - a, F.col("with_event") - a
     d = total - a - b - c
 
@@ -158,11 +156,9 @@ def disproportionality_signals(
         """An exact product, which as a bigint could overflow."""
         return left.cast("decimal(18)") * right.cast("decimal(18)")
 
-    signals = counted.where(
-        (a >= min_studies) & (c >= 1) & (times(a, c + d) >= times(min_ratio * c, a + b))
-    )
     excess = (times(a, d) - times(b, c)).cast("double")
     margins = times(a + b, c + d).cast("double") * times(a + c, b + d).cast("double")
+    signals = tables.where((c >= 1) & (times(a, c + d) >= times(min_ratio * c, a + b)))
     return signals.select(
         "drug_name",
         EVENT,
@@ -180,8 +176,9 @@ def events_reported_together(
 ) -> DataFrame:
     """The pairs and triples of events that many studies report together."""
     reports = named_events(events).select("study_id", EVENT).distinct()
-    names = (
-        F.get("items", i).alias(name) for i, name in enumerate(("event_a", "event_b", "event_c"))
+    return frequent_sets(reports, min_studies, min_percent).select(
+        *(F.get("items", i).alias(f"event_{letter}") for i, letter in enumerate("abc")),
+        F.col("baskets").alias("num_studies"),
+        "support",
+        "lift",
     )
-    sets = frequent_sets(reports, min_studies, min_percent)
-    return sets.select(*names, F.col("baskets").alias("num_studies"), "support", "lift")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from toxledger.analytics.safety import EVENT, named_events
 from toxledger.clinical.organs import UNMAPPED, OrganRules
 from toxledger.operators.joins import lookup
-from toxledger.operators.rows import filter_computed
+from toxledger.operators.rows import filter_computed, require_computed
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -41,9 +41,8 @@ def common_events(events: DataFrame, min_share: float = 0.005) -> DataFrame:
     bar = 0.9 * min_share
     most_names = math.ceil(1 / bar)
     sketch = f"approx_top_k({EVENT}, {most_names}, {max(_TRACKED_NAMES, 40 * most_names)})"
-    top = filter_computed(events, F.col(EVENT).isNotNull()).agg(
-        F.expr(sketch).alias("top"), F.count("*").alias("named_rows")
-    )
+    named = require_computed(events, EVENT)
+    top = named.agg(F.expr(sketch).alias("top"), F.count("*").alias("named_rows"))
     estimates = top.select(F.inline("top").alias(EVENT, "approx_rows"), "named_rows")
     return estimates.where(F.col("approx_rows") >= bar * F.col("named_rows"))
 
@@ -56,7 +55,8 @@ def event_variety(drug_studies: DataFrame, events: DataFrame) -> DataFrame:
     # Hashing makes the empty name count, which the sketch would otherwise skip.
     names = F.hll_sketch_agg(F.xxhash64(EVENT), _SKETCH_BITS)
     sketches = named_events(events).groupBy("study_id").agg(names.alias("names"))
-    return lookup(drug_studies, sketches, "study_id", how="inner").groupBy("drug_name").agg(
+    by_drug = lookup(drug_studies, sketches, "study_id", how="inner").groupBy("drug_name")
+    return by_drug.agg(
         F.count("*").alias("event_studies"),
         F.hll_sketch_estimate(F.hll_union_agg("names")).alias("approx_events"),
     )

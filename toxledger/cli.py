@@ -44,10 +44,9 @@ STREAMS = {
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The functions in :mod:`toxledger.plans` that need only a session and a data folder."""
     jobs = {}
-    for module in pkgutil.iter_modules(plans.__path__, prefix=f"{plans.__name__}."):
-        for name, job in inspect.getmembers(
-            importlib.import_module(module.name), inspect.isfunction
-        ):
+    for found in pkgutil.iter_modules(plans.__path__, prefix=f"{plans.__name__}."):
+        module = importlib.import_module(found.name)
+        for name, job in inspect.getmembers(module, inspect.isfunction):
             parameters = inspect.signature(job).parameters.values()
             required = [each.name for each in parameters if each.default is each.empty]
             if required == ["spark", "data_dir"] and not name.startswith("_"):

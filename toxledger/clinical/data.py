@@ -68,7 +68,7 @@ class TrialData:
     @cached_property
     def studies(self) -> DataFrame:
         """The first registry record of each study, cleaned."""
-        return studies.first_records(self.study_records)
+        return studies.first_records(self.study_records).drop("row_no")
 
     @cached_property
     def conditions(self) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from toxledger.functions.drugs import approval_flag, clean_drug_name
 from toxledger.functions.text import strip
-from toxledger.operators.rows import filter_computed, without_nulls
+from toxledger.operators.rows import require_computed, without_nulls
 from toxledger.sources.fields import DRUG_FIELDS, Fields
 
 APPROVAL_FLAGS = ("fda_approved", "ema_approved", "pmda_approved")
@@ -38,8 +38,7 @@ def standardize_drugs(raw: DataFrame) -> DataFrame:
 
 def clean_drugs(raw: DataFrame) -> DataFrame:
     """The standardized drug rows, without placebo and unnamed rows. Repeats stay."""
-    named = filter_computed(standardize_drugs(raw), F.col("drug_name_clean").isNotNull())
-    return named.drop("drug_name")
+    return require_computed(standardize_drugs(raw), "drug_name_clean").drop("drug_name")
 
 
 def drug_studies(drugs: DataFrame) -> DataFrame:

@@ -58,6 +58,7 @@ def with_faults(raw: DataFrame) -> DataFrame:
         "_at_risk": fields["num_at_risk"],
     }
     affected, at_risk = F.col("_affected"), F.col("_at_risk")
+    negative_count = F.least(affected, at_risk) < 0
 
     def unreadable(name: str) -> Column:
         return numbers[name].isNotNull() & F.col(name).isNull()
@@ -66,9 +67,7 @@ def with_faults(raw: DataFrame) -> DataFrame:
         "no_study": F.col("study_id").isNull(),
         "no_name": lacks_event_name(fields["adverse_event_name"]),
         "bad_grade": unreadable("_grade"),
-        "bad_count": unreadable("_affected") | unreadable("_at_risk") | (
-            F.least(affected, at_risk) < 0
-        ),
+        "bad_count": unreadable("_affected") | unreadable("_at_risk") | negative_count,
         "zero_at_risk": at_risk == 0,
         "over_100": (at_risk > 0) & (affected > at_risk),
     }

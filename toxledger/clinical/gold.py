@@ -43,10 +43,8 @@ HISTOGRAM_TYPE = "map<string, bigint>"
 
 def completeness_score(drugs: DataFrame) -> Column:
     """How many of the scored columns are filled. Empty text and zero count."""
-    filled = (
-        F.col(name).isNotNull().cast("int") for name in SCORED_COLUMNS if name in drugs.columns
-    )
-    return sum(filled, F.lit(0))
+    scored = select_present(drugs, SCORED_COLUMNS).columns
+    return sum((F.col(name).isNotNull().cast("int") for name in scored), F.lit(0))
 
 
 def with_score(drugs: DataFrame) -> DataFrame:
@@ -144,14 +142,14 @@ def validate_drugs(drugs: DataFrame, order: Order) -> Validation:
     named = F.col("drug_name").isNotNull()
     participants = F.col("total_sample_size") if "total_sample_size" in drugs.columns else F.lit(0)
     counts = unique.agg(
-        F.count("*").alias("unique"),
+        F.count("*").alias("different"),
         F.count_if(named).alias("named"),
         F.count_if(named & (participants > PLAUSIBLE_PARTICIPANTS)).alias("huge"),
-    ).withColumn("given", drugs.agg(F.count("*")).scalar())
-    findings = counts.selectExpr(
+    )
+    findings = counts.withColumn("given", drugs.agg(F.count("*")).scalar()).selectExpr(
         """stack(3,
-            'duplicate_names', 'WARN', given - `unique`, `unique`,
-            'null_names', 'WARN', `unique` - named, named,
+            'duplicate_names', 'WARN', given - different, different,
+            'null_names', 'WARN', different - named, named,
             'huge_totals', 'NOTE', huge, named
         ) AS (check_name, level, found, rows_left)"""
     )
@@ -160,11 +158,13 @@ def validate_drugs(drugs: DataFrame, order: Order) -> Validation:
 
 def unpack_events(gold: DataFrame) -> DataFrame:
     """The elements of ``ae_frequency_data`` as typed rows, each with the count of its grade."""
-    events = gold.select(
+    parsed = gold.select(
         "drug_name",
         F.from_json("severity_grades", HISTOGRAM_TYPE).alias("histogram"),
         F.from_json("ae_frequency_data", TOP_EVENTS_TYPE).alias("events"),
-    ).select("drug_name", "histogram", F.posexplode_outer("events").alias("position", "event"))
+    )
+    # An inner explode would have Spark parse the JSON again, to test whether it is empty.
+    events = parsed.select("*", F.posexplode_outer("events").alias("position", "event"))
     return without_nulls(events, "position").select(
         "drug_name",
         (F.col("position") + 1).alias("event_no"),

@@ -20,21 +20,18 @@ FROM_LITERATURE = "Phase 2"
 # A gold column is over 50% filled, over 10% filled, hardly filled, or waits for the literature.
 TIERS = ("good", "mid", "low", "phase2")
 
-# Where each gold column comes from.
-_SOURCE_LABELS = {
-    **dict.fromkeys(("drug_name", *rollup.IDENTITY_COLUMNS), "drugs table"),
-    **dict.fromkeys(rollup.TRIAL_COLUMNS, "studies table"),
-    "disease_indications": "conditions table",
-    **dict.fromkeys(rollup.DOSAGE_COLUMNS, "dispositions (parsed)"),
-    **dict.fromkeys(
-        ("adverse_event_names", "ae_frequency_data", "severity_grades"), "adverse_events table"
-    ),
-    **dict.fromkeys(
-        ("primary_toxic_organ_system", "high_grade_toxicity_present"), "derived (MedDRA)"
-    ),
-    **dict.fromkeys(LITERATURE_COLUMNS, "PHASE 2"),
-    **dict.fromkeys(("source_type", "pmid_or_doi"), "relations table"),
+# Where the gold columns come from.
+_COLUMN_SOURCES = {
+    "drugs table": ("drug_name", *rollup.IDENTITY_COLUMNS),
+    "studies table": tuple(name for name in rollup.TRIAL_COLUMNS if name != "disease_indications"),
+    "conditions table": ("disease_indications",),
+    "dispositions (parsed)": rollup.DOSAGE_COLUMNS,
+    "adverse_events table": ("adverse_event_names", "ae_frequency_data", "severity_grades"),
+    "derived (MedDRA)": ("primary_toxic_organ_system", "high_grade_toxicity_present"),
+    "PHASE 2": tuple(LITERATURE_COLUMNS),
+    "relations table": ("source_type", "pmid_or_doi"),
 }
+_SOURCE_LABELS = {name: source for source, names in _COLUMN_SOURCES.items() for name in names}
 
 # Flags that are false when nothing is known, so that only a true value counts as filled.
 _TWO_VALUED_FLAGS = (*APPROVAL_FLAGS, "is_combination", "is_used_in_combination")

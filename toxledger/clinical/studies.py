@@ -93,9 +93,8 @@ def study_conditions(conditions: DataFrame, cap: int = LISTED_CONDITIONS) -> Dat
 def study_mesh_ids(conditions: DataFrame) -> DataFrame:
     """Each pair of ``study_id`` and ``condition_mesh_id`` once."""
     mesh_id = Fields(conditions, CONDITION_FIELDS)["condition_mesh_id"]
-    return without_nulls(
-        conditions.select("study_id", mesh_id.alias("condition_mesh_id"))
-    ).distinct()
+    pairs = conditions.select("study_id", mesh_id.alias("condition_mesh_id"))
+    return without_nulls(pairs).distinct()
 
 
 def arms(disposition: DataFrame, drugs_only: bool = False) -> DataFrame:

@@ -15,7 +15,7 @@ from toxledger.learning.tokens import (
     word_tokens,
 )
 from toxledger.operators.joins import lookup
-from toxledger.operators.rows import without_nulls
+from toxledger.operators.rows import filter_computed, without_nulls
 from toxledger.sources.scratch import materialize
 
 # A study's drugs are hashed into this many tokens, which bounds the tokens of any one study.
@@ -100,13 +100,13 @@ def organ_proposals(names: DataFrame) -> DataFrame:
     name = F.col("ae_name_clean")
     word_parts = F.regexp_extract_all(F.lower(name), F.lit(r"(?=(\p{L}{4}))"), 1)
     rows = materialize(
-        names.select(
+        filter_computed(names, name != "").select(
             name,
             row_role(F.col("organ_system"), "unmapped").alias("row_role"),
             F.col("organ_system").alias("rule_organ_system"),
             F.concat(word_tokens(name), word_parts).alias("tokens"),
         )
-    ).where(name != "")
+    )
     training, open_names = rows.where(_trains()), rows.where(~_trains())
     seen = training.agg(F.sort_array(F.collect_set("rule_organ_system"))).first()[0]
     systems = F.lit(seen).cast("array<string>")

@@ -53,7 +53,5 @@ class ToxicityProfiles:
         )
         squares = F.zip_with("profile", "centre", lambda own, mean: (own - mean) * (own - mean))
         distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-        members = lookup(assigned, clusters, "cluster_id")
-        return members.select(
-            "drug_name", "event_rows", "cluster_id", distance.alias("distance")
-        ), clusters
+        members = lookup(assigned, clusters, "cluster_id").withColumn("distance", distance)
+        return members.select("drug_name", "event_rows", "cluster_id", "distance"), clusters

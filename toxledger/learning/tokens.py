@@ -86,14 +86,14 @@ def with_chances(
 
 def holdout_quality(scored: DataFrame, label: str) -> dict[str, float | None]:
     """How well ``probability`` foretells the boolean ``label`` on the held-out rows."""
-    holdout = scored.where(F.col("row_role") == HOLDOUT).withColumn(
-        label, F.col(label).cast("double")
-    )
-    figures = holdout.agg(
+    truth = F.col(label).cast("double").alias("label")
+    holdout = scored.where(F.col("row_role") == HOLDOUT).select(truth, "probability")
+    means = holdout.agg(
         F.count("*").alias("holdout_rows"),
-        F.avg(label).alias("true_share"),
+        F.avg("label").alias("true_share"),
         F.avg("probability").alias("mean_probability"),
-    ).first().asDict()
+    )
+    figures = means.first().asDict()
     has_both_classes = figures["true_share"] not in (None, 0, 1)
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol=label)
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
     return figures | {"roc_auc": evaluator.evaluate(holdout) if has_both_classes else None}

@@ -47,34 +47,10 @@ class CoOccurrence:
         counts = measures.columns[1:]
         members = lookup(self._members, measures.toDF("group", *counts), "group")
         crowded = members.where(self._crowded)
-        largest = crowded.groupBy("item").agg(F.max(F.struct("size", "group")).alias("out"))
-        playing = lookup(members, largest, "item").where(
-            ~F.col("group").eqNullSafe(F.col("out.group"))
-        )
-
-        def side(suffix: str, extra: Sequence[str] = ()) -> DataFrame:
-            own = (F.col(name).alias(f"{name}_{suffix}") for name in ("item", "out"))
-            return playing.select("group", *own, *extra)
-
-        met = fan_out(side("a", counts), side("b"), "group").where("item_a < item_b")
-        pairs = met.groupBy("item_a", "item_b", "out_a", "out_b").agg(
-            F.count("*").alias("shared"), *(F.sum(name).alias(name) for name in counts)
-        )
-        a_first = F.col("out_a") <= F.col("out_b")
-        open_question = {
-            "group": F.when(a_first, F.col("out_a.group")).when(~a_first, F.col("out_b.group")),
-            "item": F.when(a_first, F.col("item_b")).otherwise(F.col("item_a")),
-        }
-        candidates = pairs.withColumns(open_question).where("shared > 1 OR group IS NOT NULL")
-        missed = crowded.select(
-            "group", "item", F.struct(F.lit(1).alias("shared"), *counts).alias("missed")
-        )
-        totals = (
-            (F.zeroifnull(name) + F.zeroifnull(f"missed.{name}")).alias(name)
-            for name in ("shared", *counts)
-        )
-        settled = lookup(candidates, missed, "group", "item").select("item_a", "item_b", *totals)
-        return settled.where("shared > 1")
+        largest = crowded.groupBy("item").agg(F.max(F.struct("size", "group")).alias("sat_out"))
+        takes_part = ~F.col("group").eqNullSafe(F.col("sat_out.group"))
+        pairs = _count_meetings(lookup(members, largest, "item").where(takes_part), counts)
+        return _add_missed_group(pairs, crowded, counts).where(F.col("shared") > 1)
 
     def partner_counts(self) -> DataFrame:
         """For each ``item``, the exact number of ``partners`` with which it shares a group.
@@ -82,33 +58,29 @@ class CoOccurrence:
         Items with the same largest crowded groups, their anchors, share the union of these groups,
         which is built once. Only partners from their other groups are visited one by one.
         """
-        largest_first = [F.desc("size"), "group"]
-        anchored = top_per_group(
-            self._members.where(self._crowded), ["item"], largest_first, _ANCHOR_GROUPS, "position"
-        )
-        anchors = anchored.groupBy("item").agg(
-            F.sort_array(F.collect_list("group")).alias("anchors")
-        )
+        anchors = self._anchors()
         partners = self._members.select("group", F.col("item").alias("partner"))
 
-        anchor_groups = anchors.select("anchors").distinct().withColumn(
-            "group", F.explode("anchors")
-        )
-        unions = fan_out(anchor_groups, partners, "group").select("anchors", "partner").distinct()
+        anchor_sets = anchors.select("anchors").distinct()
+        anchor_groups = anchor_sets.withColumn("group", F.explode("anchors"))
+        unions = fan_out(anchor_groups, partners, "group").drop("group").distinct()
         union_sizes = unions.groupBy("anchors").agg(F.count("*").alias("reached"))
         through_anchors = lookup(anchors, union_sizes, "anchors").select("item", "reached")
 
         is_anchor = F.array_contains("anchors", F.col("group")).eqNullSafe(True)
-        other_groups = lookup(self._members, anchors, "item").where(~is_anchor)
-        visited = fan_out(other_groups, partners, "group").select(
-            "item", "anchors", "partner"
-        ).distinct()
+        other_groups = lookup(self._members.drop("size"), anchors, "item").where(~is_anchor)
+        visited = fan_out(other_groups, partners, "group").drop("group").distinct()
         beyond_anchors = lookup(visited, unions, "anchors", "partner", how="left_anti")
 
         reached = through_anchors.union(beyond_anchors.select("item", F.lit(1)))
         # Either way an item has reached itself exactly once.
         return reached.groupBy("item").agg((F.sum("reached") - 1).alias("partners"))
 
+    def _anchors(self) -> DataFrame:
+        crowded, largest_first = self._members.where(self._crowded), [F.desc("size"), "group"]
+        chosen = top_per_group(crowded, ["item"], largest_first, _ANCHOR_GROUPS, "position")
+        return chosen.groupBy("item").agg(F.sort_array(F.collect_list("group")).alias("anchors"))
+
     def page_rank(self, iterations: int, damping: float) -> DataFrame:
         """Each ``item``'s PageRank ``score``, where a link weighs as much as the groups it shares.
 
@@ -122,22 +94,55 @@ class CoOccurrence:
         few_items = item_count <= _MAX_BROADCAST_SCORES
 
         members = lookup(self._members, items, "item").select("id", "group", "share")
+        with_pools = _pool_by_join
         if few_items:
+            with_pools = _pool_in_place
             tasks = self._members.count() // _MEMBERS_PER_TASK + 1
             cores = members.sparkSession.sparkContext.defaultParallelism
             members = members.repartition(max(tasks, cores), "group").sortWithinPartitions("group")
+
         even_score = 1 / max(item_count, 1)
         new_score = (1 - damping) * even_score + damping * F.sum(F.col("pool") - _paid())
         scores = items.select("id", F.lit(even_score).alias("score"))
         with cached(members):
             for remaining in reversed(range(iterations)):
-                pooled = (_pool_in_place if few_items else _pool_by_join)(members, scores)
-                scores = pooled.groupBy("id").agg(new_score.alias("score"))
+                scores = with_pools(members, scores).groupBy("id").agg(new_score.alias("score"))
                 if not few_items or remaining % _ITERATIONS_PER_PLAN == 0:
                     scores = materialize(scores)
         return items.join(scores, "id").select("item", "score")
 
 
+def _count_meetings(members: DataFrame, counts: Sequence[str]) -> DataFrame:
+    """Each pair that meets in a group, with the groups that its two items sat out."""
+
+    def side(suffix: str, extra: Sequence[str] = ()) -> DataFrame:
+        own = (F.col(name).alias(f"{name}_{suffix}") for name in ("item", "sat_out"))
+        return members.select("group", *own, *extra)
+
+    met = fan_out(side("a", counts), side("b"), "group").where(F.col("item_a") < F.col("item_b"))
+    return met.groupBy("item_a", "item_b", "sat_out_a", "sat_out_b").agg(
+        F.count("*").alias("shared"), *(F.sum(name).alias(name) for name in counts)
+    )
+
+
+def _add_missed_group(pairs: DataFrame, crowded: DataFrame, counts: Sequence[str]) -> DataFrame:
+    """Count the smaller of a pair's two sat-out groups, if the other item belongs to it too."""
+    from_a = F.col("sat_out_a") <= F.col("sat_out_b")
+    # Null unless both items sat out a group: an item that did not is in no crowded group.
+    group = F.when(from_a, F.col("sat_out_a.group")).when(~from_a, F.col("sat_out_b.group"))
+    other_item = F.when(from_a, F.col("item_b")).otherwise(F.col("item_a"))
+    questions = pairs.withColumns({"group": group, "item": other_item})
+    hopeful = questions.where((F.col("shared") > 1) | F.col("group").isNotNull())
+
+    addition = F.struct(F.lit(1).alias("shared"), *counts).alias("missed")
+    answered = lookup(hopeful, crowded.select("group", "item", addition), "group", "item")
+    totals = (
+        (F.zeroifnull(name) + F.zeroifnull(f"missed.{name}")).alias(name)
+        for name in ("shared", *counts)
+    )
+    return answered.select("item_a", "item_b", *totals)
+
+
 def _paid() -> Column:
     return F.col("score") * F.col("share")
 

@@ -1,17 +1,25 @@
-"""Frequent pairs and triples, counted exactly with bitmaps."""
+"""Frequent pairs and triples, counted exactly and without expanding a basket into its subsets."""
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from toxledger.operators.joins import lookup
 from toxledger.sources.scratch import materialize
 
+# Up to this many frequent items, and this many candidate triples, are sent to every task.
+_MAX_BITMAP_ITEMS = 1_000
+_MAX_CANDIDATES = 5_000_000
+
 # How many candidates a task intersects at once, which bounds its memory.
-_CANDIDATES_PER_STEP = 2048
+_CANDIDATES_PER_STEP = 2_048
 
 
 def frequent_sets(members: DataFrame, min_baskets: int, min_percent: int) -> DataFrame:
@@ -20,55 +28,67 @@ def frequent_sets(members: DataFrame, min_baskets: int, min_percent: int) -> Dat
     ``members`` holds distinct, non-null rows of a basket and an item. The result has the sorted
     ``items``, the number of ``baskets``, their share as ``support``, and the ``lift`` over
     independent items.
-
-    Only sets whose subsets are all frequent are candidates. No basket is expanded into its pairs:
-    every task keeps a bitmap of its baskets per frequent item and reports one count per candidate.
-    The frequent items number at most 100 / ``min_percent`` times the mean size of a basket, however
-    many baskets there are, and that bounds what is collected and broadcast here.
     """
     members = materialize(members.toDF("basket", "item"))
     basket_count = members.select("basket").distinct().count()
-    frequent = F.col("baskets") >= max(min_baskets, -(-basket_count * min_percent // 100))
-
-    singles = members.groupBy("item").agg(F.count("*").alias("baskets")).where(frequent)
-    singles = singles.toArrow().sort_by("item")
-    numbered = singles.append_column("item_no", pa.array(range(len(singles)), pa.int32()))
-    items = F.broadcast(members.sparkSession.createDataFrame(numbered))
-    baskets = members.join(items, "item").groupBy("basket").agg(
-        F.collect_list("item_no").alias("item_nos")
+    threshold = max(min_baskets, math.ceil(basket_count * min_percent / 100))
+    item_counts = members.groupBy("item").agg(F.count("*").alias("item_baskets"))
+    singles = materialize(item_counts.where(F.col("item_baskets") >= threshold))
+
+    sets = _sets_by_bitmaps(members, singles, threshold)
+    if sets is None:
+        sets = _sets_by_pattern_growth(members, singles, threshold)
+
+    support = F.col("baskets") / basket_count
+    expected_support = F.product(F.col("item_baskets") / basket_count)
+    parts = sets.withColumn("item", F.explode("items")).join(singles, "item", "left")
+    return parts.groupBy("items", "baskets").agg(
+        support.alias("support"), (support / expected_support).alias("lift")
     )
-    baskets = materialize(baskets.select("item_nos").where(F.size("item_nos") > 1))
 
-    pairs = materialize(
-        _count(
-            baskets, np.transpose(np.triu_indices(len(singles), 1)), len(singles)
-        ).where(frequent)
+
+def _sets_by_bitmaps(members: DataFrame, singles: DataFrame, threshold: int) -> DataFrame | None:
+    """Count all pairs of frequent items, then the triples whose pairs are all frequent.
+
+    This is the fast way, and gives up with None if there are too many candidates to broadcast.
+    """
+    items = singles.select("item").limit(_MAX_BITMAP_ITEMS + 1).toArrow().sort_by("item")
+    if len(items) > _MAX_BITMAP_ITEMS:
+        return None
+    numbers = members.sparkSession.createDataFrame(
+        items.append_column("item_no", pa.array(range(len(items)), pa.int32()))
     )
-    triples = _count(
-        baskets, _triangles([row.item_nos for row in pairs.collect()]), len(singles)
-    ).where(frequent)
+    by_basket = members.join(F.broadcast(numbers), "item").groupBy("basket")
+    baskets = materialize(by_basket.agg(F.collect_list("item_no").alias("item_nos")).drop("basket"))
 
-    parts = pairs.union(triples).select("*", F.explode("item_nos").alias("item_no"))
-    named = parts.join(items.withColumnRenamed("baskets", "own_baskets"), "item_no")
-    support = F.col("baskets") / basket_count
-    return named.groupBy("item_nos", "baskets").agg(
-        F.sort_array(F.collect_list("item")).alias("items"),
-        support.alias("support"),
-        (support / F.product(F.col("own_baskets") / basket_count)).alias("lift"),
-    ).drop("item_nos")
+    def frequent(candidates: np.ndarray) -> DataFrame:
+        return _count(baskets, candidates, len(items)).where(F.col("baskets") >= threshold)
+
+    pairs = materialize(frequent(np.transpose(np.triu_indices(len(items), 1))))
+    triples = _triangles([row.item_nos for row in pairs.collect()])
+    if triples is None:
+        return None
+    parts = pairs.union(frequent(triples)).withColumn("item_no", F.explode("item_nos"))
+    by_set = parts.join(F.broadcast(numbers), "item_no").groupBy("item_nos", "baskets")
+    return by_set.agg(F.sort_array(F.collect_list("item")).alias("items")).drop("item_nos")
 
 
-def _triangles(pairs: list[list[int]]) -> np.ndarray:
-    """The ascending triples whose three pairs are all among the ascending ``pairs``."""
+def _triangles(pairs: list[list[int]]) -> np.ndarray | None:
+    """The ascending triples whose three pairs are all among ``pairs``, unless they are too many."""
     above = defaultdict(set)
     for low, high in pairs:
         above[low].add(high)
-    triples = [(a, b, c) for a, b in pairs for c in above[a] & above[b]]
-    return np.array(triples, dtype=np.int32).reshape(-1, 3)
+    triples = ((a, b, c) for a, b in pairs for c in above[a] & above[b])
+    found = np.fromiter(islice(triples, _MAX_CANDIDATES + 1), dtype=(np.int32, 3))
+    return found if len(found) <= _MAX_CANDIDATES else None
 
 
 def _count(baskets: DataFrame, candidates: np.ndarray, item_count: int) -> DataFrame:
-    """In how many ``baskets`` each row of ``candidates`` lies, for those that lie in any."""
+    """In how many ``baskets`` each row of ``candidates`` lies.
+
+    A task turns each batch of baskets into one bitmap per item, intersects these, and in the end
+    reports a single count per candidate.
+    """
     shared = baskets.sparkSession.sparkContext.broadcast(candidates.astype(np.int32))
     step = _CANDIDATES_PER_STEP
 
@@ -77,7 +97,7 @@ def _count(baskets: DataFrame, candidates: np.ndarray, item_count: int) -> DataF
         counts = np.zeros(len(sets), dtype=np.int64)
         for batch in batches:
             contents = batch.column("item_nos")
-            holds = np.zeros((item_count, -(-len(contents) // 64) * 64), dtype=bool)
+            holds = np.zeros((item_count, 64 * math.ceil(len(contents) / 64)), dtype=bool)
             holds[contents.flatten().to_numpy(), contents.value_parent_indices().to_numpy()] = True
             bitmaps = np.packbits(holds, axis=1).view(np.uint64)
             for at in range(0, len(sets), step):
@@ -89,3 +109,15 @@ def _count(baskets: DataFrame, candidates: np.ndarray, item_count: int) -> DataF
 
     partial = baskets.mapInArrow(count_partition, "item_nos array<int>, baskets bigint")
     return partial.groupBy("item_nos").agg(F.sum("baskets").alias("baskets"))
+
+
+def _sets_by_pattern_growth(members: DataFrame, singles: DataFrame, threshold: int) -> DataFrame:
+    """The slower way, for any number of frequent items. A basket is a sequence of one step."""
+    by_basket = lookup(members, singles, "item", how="left_semi").groupBy("basket")
+    baskets = materialize(by_basket.agg(F.array(F.collect_list("item")).alias("sequence")))
+    # Half a basket below the threshold, rounding up gives the threshold itself.
+    miner = PrefixSpan(minSupport=(threshold - 0.5) / baskets.count(), maxPatternLength=3)
+    sets = miner.findFrequentSequentialPatterns(baskets).select(
+        F.sort_array(F.flatten("sequence")).alias("items"), F.col("freq").alias("baskets")
+    )
+    return sets.where(F.size("items") > 1)

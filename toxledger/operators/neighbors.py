@@ -37,17 +37,15 @@ def nearest_neighbors(points: DataFrame, k: int, probes: int = 8) -> DataFrame:
     closest = top_per_group(hits, ["id"], ["distance", "found"], k + 1, "position")
     candidates = lookup(closest, vectors.select(F.col("id").alias("found"), "points"), "found")
     entries = F.transform("points", lambda point: F.struct("distance", point.alias("neighbor")))
-    nearby = candidates.groupBy("id").agg(
-        F.sort_array(F.flatten(F.collect_list(entries))).alias("nearby")
-    )
+    in_order = F.sort_array(F.flatten(F.collect_list(entries)))
+    nearby = vectors.join(candidates.groupBy("id").agg(in_order.alias("nearby")), "id")
 
     others = F.filter("nearby", lambda entry: entry["neighbor"] != F.col("point"))
+    neighbor_no = (F.col("index") + 1).alias("neighbor_no")
     return (
-        lookup(points, vectors.join(nearby, "id").select("vector", "nearby"), "vector")
+        lookup(points, nearby.select("vector", "nearby"), "vector")
         .select("point", F.posexplode(F.slice(others, 1, k)).alias("index", "entry"))
-        .select(
-            "point", (F.col("index") + 1).alias("neighbor_no"), "entry.neighbor", "entry.distance"
-        )
+        .select("point", neighbor_no, "entry.neighbor", "entry.distance")
     )
 
 
@@ -56,23 +54,21 @@ def _with_cells(vectors: DataFrame, probes: int) -> DataFrame:
     cell_count = min(math.isqrt(vectors.count()) + 1, _MAX_CELLS)
     sample = vectors.orderBy(F.xxhash64("id"), "id").take(cell_count)
     shared = vectors.sparkSession.sparkContext.broadcast(np.array([row.vector for row in sample]))
+    step = _BLOCK_ROWS**2 // cell_count + 1
 
     def add_cells(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pivots = shared.value
         for frame in frames:
-            for at in range(0, len(frame), 256):
-                rows = frame.iloc[at : at + 256]
+            for at in range(0, len(frame), step):
+                rows = frame.iloc[at : at + step]
+                products = np.einsum("id,jd->ij", np.stack(rows["vector"]), pivots)
                 # Up to a constant per row, this is the squared distance to each pivot.
-                remoteness = (pivots**2).sum(axis=1) - 2 * np.einsum(
-                    "id,jd->ij", np.stack(rows["vector"]), pivots
-                )
+                remoteness = (pivots**2).sum(axis=1) - 2 * products
                 yield rows.assign(cells=list(np.argsort(remoteness, axis=1)[:, :probes]))
 
     schema = vectors.withColumn("cells", F.lit(None).cast("array<bigint>")).schema
-    located = vectors.mapInPandas(add_cells, schema)
-    return materialize(
-        located.select("id", "vector", F.posexplode("cells").alias("probe_no", "cell"))
-    )
+    cells = F.posexplode("cells").alias("probe_no", "cell")
+    return materialize(vectors.mapInPandas(add_cells, schema).select("id", "vector", cells))
 
 
 def _search_cells(probing: DataFrame, k: int) -> DataFrame:
@@ -94,6 +90,7 @@ def _search_cells(probing: DataFrame, k: int) -> DataFrame:
             F.pmod(F.xxhash64("id"), F.col(one_of)).alias(one_of),
             F.explode(F.sequence(F.lit(0), F.col(all_of) - 1)).alias(all_of),
         )
+        # Both sides of the cogroup stem from one table, so their columns need new identities.
         return blocks.toDF(*blocks.columns).groupBy("cell", "rows", "columns")
 
     def search(searchers: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:

@@ -1,6 +1,6 @@
 """Turning timed observations into periods of validity."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from toxledger.operators.joins import lookup
@@ -15,56 +15,58 @@ def validity_periods(observations: DataFrame, key: str, time: str, value: str) -
     other. Runs are found within each hour and stitched together from one summary row per hour, so
     the history of a very busy key is not sorted in one task.
     """
-    in_slice = Window.partitionBy(key, "slice").orderBy(time)
-    opens_run = (
-        F.row_number().over(in_slice) == 1
-    ) | ~F.lag(value).over(in_slice).eqNullSafe(F.col(value))
-    runs = (
-        observations.select(
-            key, time, value, F.floor(F.unix_seconds(time) / _SLICE_SECONDS).alias("slice")
-        )
-        .withColumn("opens_run", opens_run)
-        .where("opens_run")
-        .withColumns(
-            {"run_no": F.row_number().over(in_slice), "run_end": F.lead(time).over(in_slice)}
-        )
-    )
-    slices = runs.groupBy(key, "slice").agg(
-        F.count("*").alias("runs"),
-        F.min(F.struct(time, value, "run_end")).alias("head"),
-        F.max_by(value, time).alias("last_value"),
+    runs = _runs_per_slice(observations.select(key, time, value).toDF("key", "time", "value"))
+    own_no = F.col("run_no") - F.col("continued")
+    periods = lookup(runs, _seams(runs), "key", "slice").where(own_no > 0)
+    return periods.select(
+        F.col("key").alias(key),
+        (F.col("opened_before") + own_no).cast("int").alias("period_no"),
+        F.col("value").alias(value),
+        F.col("time").alias("valid_from"),
+        F.coalesce("run_end", "next_opening").alias("valid_to"),
     )
 
-    # A slice's first run opens no period if it only continues the last run of the slice before.
-    forward = Window.partitionBy(key).orderBy("slice")
-    same_value = F.lag("last_value").over(forward).eqNullSafe(F.col("head")[value])
-    slices = slices.withColumn(
-        "continued", ((F.row_number().over(forward) > 1) & same_value).cast("int")
+
+def _repeats(previous: str, current: str, window: WindowSpec) -> Column:
+    """Whether there is a row before this one, and its ``previous`` equals this ``current``."""
+    has_previous = F.row_number().over(window) > 1
+    return has_previous & F.lag(previous).over(window).eqNullSafe(F.col(current))
+
+
+def _runs_per_slice(observations: DataFrame) -> DataFrame:
+    """The first row of every run within a slice, with its ``run_no`` and ``run_end`` there."""
+    in_slice = Window.partitionBy("key", "slice").orderBy("time")
+    return (
+        observations.withColumn("slice", F.floor(F.unix_seconds("time") / _SLICE_SECONDS))
+        .withColumn("repeats", _repeats("value", "value", in_slice))
+        .where(~F.col("repeats"))
+        .withColumn("run_no", F.row_number().over(in_slice))
+        .withColumn("run_end", F.lead("time").over(in_slice))
     )
-    opened = F.col("runs") - F.col("continued")
-    first_opening = F.when(
-        F.col("continued") == 1, F.col("head.run_end")
-    ).otherwise(F.col("head")[time])
-    later = Window.partitionBy(key).orderBy(F.desc("slice")).rowsBetween(
-        Window.unboundedPreceding, -1
+
+
+def _seams(runs: DataFrame) -> DataFrame:
+    """How each slice fits between its neighbors.
+
+    ``continued`` is 1 if its first run only continues the slice before, ``opened_before`` counts
+    the periods of all earlier slices, and ``next_opening`` is the start of the first later one.
+    """
+    slices = runs.groupBy("key", "slice").agg(
+        F.count("*").alias("runs"),
+        F.min(F.struct("time", "value", "run_end")).alias("head"),
+        F.max_by("value", "time").alias("last_value"),
     )
-    seams = slices.select(
-        key,
+    forward = Window.partitionBy("key").orderBy("slice")
+    backward = Window.partitionBy("key").orderBy(F.desc("slice"))
+    later_slices = backward.rowsBetween(Window.unboundedPreceding, -1)
+
+    continues = F.col("continues")
+    opened = F.col("runs") - continues.cast("int")
+    first_opening = F.when(continues, F.col("head.run_end")).otherwise(F.col("head.time"))
+    return slices.withColumn("continues", _repeats("last_value", "head.value", forward)).select(
+        "key",
         "slice",
-        "continued",
+        continues.cast("int").alias("continued"),
         (F.sum(opened).over(forward) - opened).alias("opened_before"),
-        F.min(first_opening).over(later).alias("next_opening"),
-    )
-
-    own_no = F.col("run_no") - F.col("continued")
-    return (
-        lookup(runs, seams, key, "slice")
-        .where(own_no > 0)
-        .select(
-            key,
-            (F.col("opened_before") + own_no).cast("int").alias("period_no"),
-            value,
-            F.col(time).alias("valid_from"),
-            F.coalesce("run_end", "next_opening").alias("valid_to"),
-        )
+        F.min(first_opening).over(later_slices).alias("next_opening"),
     )

@@ -132,9 +132,8 @@ def count_values(table: DataFrame, columns: list[str], weight: Column) -> DataFr
     A row counts ``weight`` times.
     """
     cells = F.array(*(_column(name).cast("string") for name in columns))
-    long = table.select(
-        F.posexplode(cells).alias("column_no", "field_value"), weight.alias("weight")
-    )
+    cell = F.posexplode(cells).alias("column_no", "field_value")
+    long = table.select(cell, weight.alias("weight"))
     values = without_nulls(long, "field_value").groupBy("column_no", "field_value")
     counts = values.agg(F.sum("weight").alias("row_count"))
     field_name = F.lit(columns)[F.col("column_no")].alias("field_name")

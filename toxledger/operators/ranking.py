@@ -32,20 +32,19 @@ def _running_total(sliced: DataFrame, by: Sequence[str], order: Order, weight: C
     )
     in_slice = Window.partitionBy(*by, "_slice").orderBy(*order)
     in_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    summed = lookup(
-        sliced.withColumn("_so_far", F.sum(weight).over(in_slice)), offsets, *by, "_slice"
+    summed = sliced.withColumn("_in_slice", F.sum(weight).over(in_slice))
+    return (
+        lookup(summed, offsets, *by, "_slice")
+        .withColumn("_so_far", F.col("_before") + F.col("_in_slice"))
+        .drop("_slice", "_before", "_in_slice")
     )
-    return summed.withColumn(
-        "_so_far", F.col("_before") + F.col("_so_far")
-    ).drop("_slice", "_before")
 
 
 def with_rank(df: DataFrame, order: Order, rank: str, by: Sequence[str] = ()) -> DataFrame:
     """Number all rows of each group from 1, as a bigint. ``order`` must leave no ties."""
     # Range boundaries come from a sample. Storing the slices makes both readers see the same ones.
-    sliced = materialize(
-        df.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
-    )
+    ranges = df.repartitionByRange(*by, *order)
+    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
     numbered = _running_total(sliced, by, order, F.lit(1))
     return numbered.withColumnRenamed("_so_far", rank).drop("_total")
 
@@ -56,18 +55,15 @@ def top_rows(df: DataFrame, order: Order, n: int, rank: str) -> DataFrame:
     return df.orderBy(*order).limit(n).withColumn(rank, position)
 
 
-def exact_summary(
-    df: DataFrame, by: Sequence[str], value: str, weight: str | None = None
-) -> DataFrame:
+def exact_summary(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Each group's ``count``, ``min``, exact ``median`` and ``max`` of the non-null ``value``.
 
-    A row counts ``weight`` times. With an even count, the median is the mean of the middle two.
-    Spark's own ``median`` would hold all distinct values of a group in the memory of one task.
+    With an even count, the median is the mean of the middle two. Spark's own ``median`` would hold
+    all distinct values of a group in the memory of one task.
     """
     number = F.col(value)
     scale = F.floor(F.signum(number) * F.log2(F.abs(number) + 1) * _SLICES_PER_DOUBLING)
-    copies = F.sum(weight) if weight else F.count("*")
-    tallies = without_nulls(df, value).groupBy(*by, value).agg(copies.alias("_copies"))
+    tallies = without_nulls(df, value).groupBy(*by, value).agg(F.count("*").alias("_copies"))
     placed = _running_total(tallies.withColumn("_slice", scale), by, [value], F.col("_copies"))
 
     doubled, total = 2 * F.col("_so_far"), F.col("_total")

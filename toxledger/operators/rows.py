@@ -23,9 +23,8 @@ def without_nulls(df: DataFrame, *columns: str) -> DataFrame:
 
     Unlike ``dropna``, this is a filter that the Parquet scan and the optimizer understand.
     """
-    return df.where(
-        reduce(operator.and_, (F.col(name).isNotNull() for name in columns or df.columns))
-    )
+    filled = (F.col(name).isNotNull() for name in columns or df.columns)
+    return df.where(reduce(operator.and_, filled))
 
 
 def filter_computed(df: DataFrame, condition: Column) -> DataFrame:
@@ -36,3 +35,12 @@ def filter_computed(df: DataFrame, condition: Column) -> DataFrame:
     as a scan cannot use such a filter. Exploding zero or one element filters in place.
     """
     return df.withColumn("_keep", F.explode(F.when(condition, F.array(F.lit(0))))).drop("_keep")
+
+
+def require_computed(df: DataFrame, text: str) -> DataFrame:
+    """Keep the rows in which the costly column ``text`` is not null, and declare it non-null.
+
+    Otherwise each later join on the column would add a null test of its own below the projection,
+    which repeats the work and stops Spark from sharing one scan between the branches of a plan.
+    """
+    return filter_computed(df, F.col(text).isNotNull()).fillna({text: ""})

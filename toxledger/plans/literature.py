@@ -1,5 +1,7 @@
 """The job that fills the gold table's literature fields."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,12 +12,22 @@ from toxledger.clinical import gold
 from toxledger.clinical.data import TrialData
 from toxledger.clinical.studies import publication_links
 from toxledger.clinical.trials import LITERATURE_COLUMNS
+from toxledger.concurrency import together
 from toxledger.operators.joins import lookup
 from toxledger.plans.reports import scoring_inputs
 from toxledger.sources.scratch import materialize
 from toxledger.sources.workspace import Workspace
 
 
+def _published_trials(data: TrialData, drugs: DataFrame) -> DataFrame:
+    """The studies of ``drugs`` that have a linked publication, each with its phase."""
+    links = publication_links(data.relations).where(F.col("related_id") != "")
+    phases = data.studies.select("study_id", "trial_phase")
+    published = lookup(links.select("study_id").distinct(), phases, "study_id")
+    tested = lookup(data.drug_studies, drugs, "drug_name", how="inner")
+    return lookup(tested, published, "study_id", how="inner")
+
+
 def fill_literature_fields(
     spark: SparkSession,
     data_dir: str,
@@ -32,19 +44,15 @@ def fill_literature_fields(
     ranks = gold.top_ranks(gold.rank_keys_from_trials(scoring_inputs(data)), target_count)
     gold_drugs = materialize(ranks.select("drug_name"))
 
-    links = publication_links(data.relations).where(F.col("related_id") != "")
-    published = lookup(
-        links.select("study_id").distinct(),
-        data.studies.select("study_id", "trial_phase"),
-        "study_id",
-    )
-    trials = materialize(
-        lookup(data.drug_studies.join(gold_drugs, "drug_name"), published, "study_id", how="inner")
-    )
+    trials = materialize(_published_trials(data, gold_drugs))
     drug_studies = trials.drop("trial_phase")
     events = lookup(data.events, trials.select("study_id").distinct(), "study_id", how="left_semi")
-    own = own_arms(drug_studies, data.raw("disposition"))
-    estimated = literature.estimated_fields(trials, materialize(own), materialize(events))
+    own, events = together(
+        spark,
+        lambda: materialize(own_arms(drug_studies, data.raw("disposition"))),
+        partial(materialize, events),
+    )
+    estimated = literature.estimated_fields(trials, own, events)
 
     quoted = None
     if data.has("publications"):

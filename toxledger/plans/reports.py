@@ -52,7 +52,7 @@ def scoring_inputs(data: TrialData) -> DataFrame:
     """The drug-trial columns that decide a drug's rank."""
     trials = drug_trials(
         data.drugs,
-        data.studies.drop("row_no"),
+        data.studies,
         data.conditions,
         data.dosage,
         with_primary_organ(event_names(data.events), data.organ_rules),
@@ -99,7 +99,7 @@ def stage_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     with_events = data.events.select("study_id", F.lit("").alias("adverse_event_names"))
     trials = drug_trials(
         standardize_drugs(data.raw("drugs")),
-        data.studies.drop("row_no"),
+        data.studies,
         data.dosage,
         data.publications,
         without_nulls(with_events).distinct(),

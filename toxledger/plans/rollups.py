@@ -17,7 +17,7 @@ def drug_identity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def drug_trial_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """In how many trials each drug was tested, in which phases, for what and on whom."""
     data = TrialData(spark, data_dir)
-    trials = drug_trials(data.drugs, data.studies.drop("row_no"), data.conditions)
+    trials = drug_trials(data.drugs, data.studies, data.conditions)
     return rollup.roll_up_computed(trials, rollup.TRIAL_COLUMNS)
 
 

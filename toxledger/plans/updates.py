@@ -36,9 +36,8 @@ def merge_second_export(
 
     def current(export: TrialData) -> DataFrame:
         values = ("trial_phase", "current_status", "sample_size", "posted_at")
-        return latest_records(
-            export.study_records.select("study_id", "row_no", *values)
-        ).drop("row_no")
+        records = export.study_records.select("study_id", "row_no", *values)
+        return latest_records(records).drop("row_no")
 
     data = TrialData(spark, data_dir)
     table = KeyedTable(spark, Workspace(spark, work_dir).path("current_studies"), ["study_id"])
@@ -80,7 +79,7 @@ def gold_release_diff(
     # other columns matter for the ranks alone.
     touched = materialize(data.events.where(is_new).select("study_id").distinct())
     history = data.events.where(~is_new).join(touched, "study_id", "left_semi")
-    registry = drug_trials(data.drugs, data.studies.drop("row_no"), data.conditions, data.dosage)
+    registry = drug_trials(data.drugs, data.studies, data.conditions, data.dosage)
     rows, now, before = together(
         spark,
         lambda: materialize(gold.scoring_inputs(registry)),

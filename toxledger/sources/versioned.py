@@ -127,3 +127,19 @@ class TallyTable:
             self._versions.write(self._combine(rows.unionByName(self.parts())), version, "snapshot")
         else:
             self._versions.write(self._combine(rows), version, "changes" if live else "snapshot")
+
+
+class AppendTable:
+    """Rows that are only ever added. It needs no snapshots: each version is a plain partition."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
+        self._folder = folder
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self._spark.read.parquet(self._folder).drop("version")
+
+    def append(self, rows: DataFrame, version: int) -> None:
+        """Add ``rows``. Repeating a version replaces its rows instead of adding them again."""
+        rows.write.mode("overwrite").parquet(filesystem.join(self._folder, f"version={version}"))

@@ -30,10 +30,10 @@ class Workspace:
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
+        if folder is None:
+            folder = filesystem.join(shared_folder(spark), f"job-{uuid.uuid4().hex}")
         self.spark = spark
-        self.folder = str(
-            folder or filesystem.join(shared_folder(spark), f"job-{uuid.uuid4().hex}")
-        )
+        self.folder = str(folder)
 
     def path(self, *names: str) -> str:
         """The path of an entry of the workspace."""

@@ -11,7 +11,7 @@ from toxledger.functions.events import is_high_grade
 from toxledger.functions.times import utc_month
 from toxledger.operators.joins import lookup
 from toxledger.operators.rows import filter_computed, without_nulls
-from toxledger.sources.versioned import KeyedTable, TallyTable
+from toxledger.sources.versioned import AppendTable, KeyedTable, TallyTable
 from toxledger.sources.workspace import Workspace
 from toxledger.streaming.job import StreamJob
 
@@ -24,17 +24,17 @@ class EventIngest(StreamJob):
     def __init__(self, workspace: Workspace, rules: OrganRules) -> None:
         super().__init__(workspace)
         self._rules = rules
+        self._events = AppendTable(self.spark, self._path("events"))
 
     def result(self) -> DataFrame:
-        return self.spark.read.parquet(self._path("events")).drop("batch")
+        return self._events.read()
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
         return clean_events(rows).writeStream.foreachBatch(self._append)
 
     def _append(self, events: DataFrame, batch_id: int) -> None:
         tagged = self._rules.tag(events).select(*CLEAN_EVENT_COLUMNS, "organ_system", "reported_at")
-        # Every batch has its own partition, so a replay replaces its rows instead of adding them.
-        tagged.write.mode("overwrite").parquet(self._path("events", f"batch={batch_id}"))
+        self._events.append(tagged, batch_id)
 
 
 class ResentEventFilter(StreamJob):
@@ -42,12 +42,21 @@ class ResentEventFilter(StreamJob):
 
     name = "distinct_events"
 
+    def __init__(self, workspace: Workspace) -> None:
+        super().__init__(workspace)
+        self._lines = AppendTable(self.spark, self._path("lines"))
+
     def result(self) -> DataFrame:
-        return self.spark.read.parquet(self._path("lines"))
+        return self._lines.read()
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
-        new_lines = rows.drop("row_no").dropDuplicates()
-        return new_lines.writeStream.format("parquet").option("path", self._path("lines"))
+        # ``dropDuplicates`` would send all copies of a line to one task, where an aggregate merges
+        # them before the shuffle. A stream's current time is that of its batch, also in a replay.
+        lines, this_batch = rows.drop("row_no"), F.current_timestamp()
+        stamped = lines.withColumn("_batch", this_batch)
+        first_seen = stamped.groupBy(*lines.columns).agg(F.min("_batch").alias("_batch"))
+        new_lines = first_seen.where(F.col("_batch") == this_batch).drop("_batch")
+        return new_lines.writeStream.outputMode("update").foreachBatch(self._lines.append)
 
 
 class StudySummaries(StreamJob):
