@@ -46,8 +46,8 @@ def test_without_intervention_types_every_arm_is_a_drug_arm(spark):
 def test_histogram_keys_ascend_by_number_and_show_their_highest_grade(spark):
     grades = [("A", grade) for grade in ("10", "2", "2", "2.5", "3", "3.0", "mild")]
     cleaned = events.clean_events(raw_frame(spark, "adverse_events", "study_id severity", *grades))
-    assert rows(events.severity_histogram(cleaned)) == [
-        ("A", '{"grade_2":1,"grade_3":2,"grade_10":1}')
+    assert rows(events.severity_summary(cleaned)) == [
+        ("A", '{"grade_2":1,"grade_3":2,"grade_10":1}', 0, True)
     ]
 
 

@@ -85,13 +85,15 @@ def event_names(events: DataFrame, order: str = "row_no", cap: int = LISTED_NAME
     )
 
 
+def _serious_count() -> Column:
+    """Aggregate: the serious rows. Null, and not zero, in an export without the flag."""
+    return F.sum(F.col("is_serious").cast("long")).alias("serious_ae_count")
+
+
 def event_gravity(events: DataFrame) -> DataFrame:
     """Each study's number of serious rows, and whether it has a high grade (null if ungraded)."""
-    by_study = without_nulls(events, "study_id").groupBy("study_id")
-    return by_study.agg(
-        F.sum(F.col("is_serious").cast("long")).alias("serious_ae_count"),
-        is_high_grade(F.max("severity_grade")).alias("has_high_grade"),
-    )
+    high_grade = is_high_grade(F.max("severity_grade")).alias("has_high_grade")
+    return without_nulls(events, "study_id").groupBy("study_id").agg(_serious_count(), high_grade)
 
 
 def top_events(events: DataFrame, k: int = TOP_EVENTS) -> DataFrame:
@@ -107,31 +109,38 @@ def top_events(events: DataFrame, k: int = TOP_EVENTS) -> DataFrame:
     return top.groupBy("study_id").agg(entries.alias("ae_frequency_data"))
 
 
-def severity_histogram(events: DataFrame) -> DataFrame:
-    """Each study's rows per grade, as a JSON object such as ``{"grade_1":4,"grade_3":2}``.
+def severity_summary(events: DataFrame) -> DataFrame:
+    """:func:`event_gravity` and, from the same scan, each study's rows per grade.
 
-    Grades such as 2 and 2.5 share a key, which then shows the count of the highest of them.
+    ``severity_grades`` is a JSON object such as ``{"grade_1":4,"grade_3":2}``, or null without
+    grades. Grades such as 2 and 2.5 share a key, which shows the count of the highest of them.
     """
-    grade = F.col("severity_grade")
-    graded = filter_computed(without_nulls(events, "study_id"), grade.isNotNull())
-    bars = (
-        graded.groupBy("study_id", grade)
-        .count()
-        .groupBy("study_id", whole_part(grade).alias("whole_grade"))
-        .agg(F.max_by("count", grade).alias("count"))
+    grade, whole_grade = F.col("severity_grade"), F.col("whole_grade")
+    by_grade = without_nulls(events, "study_id").groupBy("study_id", grade)
+    grades = by_grade.agg(F.count("*").alias("rows"), _serious_count())
+    serious_count = F.sum("serious_ae_count").alias("serious_ae_count")
+    by_key = grades.groupBy("study_id", whole_part(grade).alias("whole_grade"))
+    bars = by_key.agg(F.max_by("rows", grade).alias("rows"), serious_count)
+
+    bar = F.when(whole_grade.isNotNull(), F.struct(F.concat(F.lit("grade_"), whole_grade), "rows"))
+    histogram = F.to_json(F.map_from_entries(collect_in_order(bar, whole_grade)))
+    return bars.groupBy("study_id").agg(
+        F.when(F.count(whole_grade) > 0, histogram).alias("severity_grades"),
+        serious_count,
+        is_high_grade(F.max(whole_grade)).alias("has_high_grade"),
     )
-    bar = F.struct(F.concat(F.lit("grade_"), "whole_grade"), "count")
-    histogram = F.map_from_entries(collect_in_order(bar, F.col("whole_grade")))
-    return bars.groupBy("study_id").agg(F.to_json(histogram).alias("severity_grades"))
 
 
 def study_events(events: DataFrame) -> DataFrame:
-    """All six event columns of each study. Spark skips the parts that a reader does not select."""
+    """All six event columns of each study.
+
+    The three parts reduce the events in different ways, each reading only its own columns, and end
+    up partitioned alike. Spark skips the parts that a reader does not select.
+    """
     return (
         event_names(events)
         .join(top_events(events), "study_id", "left")
-        .join(severity_histogram(events), "study_id", "left")
-        .join(event_gravity(events), "study_id", "left")
+        .join(severity_summary(events), "study_id", "left")
     )
 
 

@@ -7,6 +7,7 @@ from toxledger.clinical.gold import TARGET_DRUG_COUNT
 from toxledger.clinical.rollup import roll_up
 from toxledger.concurrency import together
 from toxledger.operators.ordered import Order
+from toxledger.operators.ranking import exact_summary
 from toxledger.plans.stages import enrich_drug_trials
 from toxledger.sources.workspace import Workspace
 
@@ -51,6 +52,12 @@ def repair_drug_table(drugs: DataFrame, order: Order, workspace: Workspace) -> D
     return findings
 
 
+def _report_trials_per_drug(gold_table: DataFrame, workspace: Workspace) -> None:
+    if "num_trials" in gold_table.columns:
+        summary = exact_summary(gold_table, [], "num_trials").first()
+        workspace.report("trials_per_drug", summary.asDict())
+
+
 def publish(top_drugs: DataFrame, workspace: Workspace) -> DataFrame:
     """Validate the top drugs and write all exports. Returns the gold CSV as read back.
 
@@ -72,6 +79,7 @@ def publish(top_drugs: DataFrame, workspace: Workspace) -> DataFrame:
         lambda: workspace.save_csv(ranked, GOLD_TABLE),
         lambda: workspace.save_csv(ranked.limit(SAMPLE_ROWS), "sample_rows"),
         lambda: store_coverage(published, workspace),
+        lambda: _report_trials_per_drug(published, workspace),
     )
     # No published name is null, so an empty field can only be the empty name.
     return exported.fillna({"drug_name": ""})

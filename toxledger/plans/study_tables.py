@@ -36,7 +36,8 @@ def study_top_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def study_severity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each study's adverse event rows per severity grade, as JSON text."""
-    return events.severity_histogram(TrialData(spark, data_dir).events)
+    summaries = events.severity_summary(TrialData(spark, data_dir).events)
+    return without_nulls(summaries.select("study_id", "severity_grades"))
 
 
 def study_primary_organ(spark: SparkSession, data_dir: str) -> DataFrame:
