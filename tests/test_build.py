@@ -143,7 +143,7 @@ def test_exports_and_reports_are_written(built):
         "drugs_per_score": {"8": 1, "7": 1, "1": 1},
         "lowest_score_kept": 1,
     }
-    assert read_report(built, "trials_per_drug") == {"count": 3, "min": 1, "median": 1, "max": 2}
+    assert read_report(built, "trials_per_drug") == {"median": 1, "max": 2}
     assert read_report(built, "drug_trials")["dose_amount"] == 3
     assert read_report(built, "coverage")["phase2_columns"] == 5
     assert [check["found"] for check in read_report(built, "validation")["checks"]] == [0, 0, 0]

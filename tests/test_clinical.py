@@ -79,6 +79,16 @@ def test_joined_organ_rules_agree_with_compiled_ones(spark, odd_export):
     assert_same_rows(joined.tag(data.events), data.organ_rules.tag(data.events))
 
 
+@pytest.mark.parametrize("max_compiled", [0, 10])
+def test_keywords_are_taken_literally_even_if_empty(spark, max_compiled):
+    keywords = [(1, "Odd", "${x}'"), (2, "Dot", "."), (3, "Rest", "")]
+    table = raw_frame(spark, "organ_keywords", "rule_no organ_system keyword", *keywords)
+    expected = {"A${X}'": "Odd", "a.": "Dot", "a": "Rest", "": "Rest", None: None}
+    names = frame(spark, "ae_name_clean string", zip(expected))
+    tagged = organs.OrganRules(table, max_compiled).tag(names)
+    assert dict(tagged.drop("keyword").collect()) == expected
+
+
 def test_rollup_skips_columns_without_input_and_caps_each_list_by_itself(spark):
     lines = [("A", -number, f"route{number}", f"phase{number}") for number in range(7)]
     trials = frame(

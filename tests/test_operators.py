@@ -90,17 +90,15 @@ def test_substring_join_finds_patterns_of_every_length_once(spark, rng):
     )
 
 
-@pytest.mark.parametrize("by", [[], ["key"]])
-def test_ranks_run_on_across_partitions(spark, rng, by):
-    lines = [(rng.choice(KEYS), rng.randrange(3), i) for i in range(400)]
-    table = frame(spark, "key string, score int, id int", lines)
+@pytest.mark.parametrize("count", [0, 3, 400])
+def test_ranks_run_on_across_partitions(spark, rng, count):
+    lines = [(rng.randrange(3), number) for number in range(count)]
+    table = frame(spark, "score int, id int", lines)
     with settings(spark, MANY_PARTITIONS):
-        ranked = ranking.with_rank(table, [F.desc("score"), "id"], "rank", by).select("id", "rank")
+        ranked = ranking.with_rank(table, [F.desc("score"), "id"], "rank")
 
-    in_order = sorted(lines, key=lambda line: (-line[1], line[2]))
-    groups = grouped((key if by else None, number) for key, _, number in in_order)
-    expected = {number: rank for group in groups.values() for rank, number in enumerate(group, 1)}
-    assert dict(ranked.collect()) == expected
+    in_order = sorted(lines, key=lambda line: (-line[0], line[1]))
+    assert rows(ranked) == sorted((*line, rank) for rank, line in enumerate(in_order, 1))
 
 
 def test_medians_are_exact(spark, rng):

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from toxledger.clinical.rollup import DRUG, RULES
@@ -90,11 +90,13 @@ def rank_keys_from_trials(inputs: DataFrame) -> DataFrame:
 
 
 def score_distribution(scored: DataFrame, count: int = TARGET_DRUG_COUNT) -> DataFrame:
-    """For each of the few scores: its drugs, and how many of them are among the ``count`` best."""
-    drugs = F.col("num_drugs")
-    better = F.sum(drugs).over(Window.orderBy(F.desc("completeness_score"))) - drugs
-    per_score = scored.groupBy("completeness_score").agg(F.count("*").alias("num_drugs"))
-    return per_score.withColumn("gold_drugs", F.greatest(F.least(count - better, drugs), F.lit(0)))
+    """For each score: its number of drugs, and how many of them are among the ``count`` best."""
+
+    def per_score(drugs: DataFrame, name: str) -> DataFrame:
+        return drugs.groupBy("completeness_score").agg(F.count("*").alias(name))
+
+    kept = per_score(top_ranks(scored, count), "gold_drugs")
+    return per_score(scored, "num_drugs").join(kept, "completeness_score", "left").fillna(0)
 
 
 def with_drug_rank(scored: DataFrame) -> DataFrame:

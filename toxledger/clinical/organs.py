@@ -12,8 +12,8 @@ from toxledger.operators.ordered import commonest
 # Stands for the organ system of events that no rule covers, where every event needs one.
 UNMAPPED = "Unmapped"
 
-# Up to this many rules are compiled into one expression. A larger dictionary is joined.
-MAX_COMPILED_RULES = 256
+# Up to this many rules fit into one fast expression. A larger dictionary is joined.
+MAX_COMPILED_RULES = 128
 
 
 class OrganRules:
@@ -59,7 +59,7 @@ def _compile(rules: list[Row]) -> Column:
 
 def standard_rules(spark: SparkSession) -> DataFrame:
     """The built-in keywords as a rule table."""
-    pairs = [(organ, word) for organ, words in ORGAN_KEYWORDS.items() for word in words.split(", ")]
+    pairs = [(organ, word) for organ, words in ORGAN_KEYWORDS.items() for word in words]
     rules = [(rule_no, *pair) for rule_no, pair in enumerate(pairs, start=1)]
     return spark.createDataFrame(rules, "rule_no bigint, organ_system string, keyword string")
 

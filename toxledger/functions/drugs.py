@@ -14,7 +14,8 @@ from toxledger.functions.vocabulary import APPROVED_TEXTS, NOISE_DRUG_NAMES
 def clean_drug_name(name: Column, noise: Sequence[str] = NOISE_DRUG_NAMES) -> Column:
     """The stripped name in title case. Null for placebo and other noise; empty text stays."""
     stripped = strip(name)
-    return F.when(~F.lower(computed_once(stripped)).isin(*noise), title_case(stripped))
+    is_noise = F.lower(computed_once(stripped)).isin(*map(str.lower, noise))
+    return F.when(~is_noise, title_case(stripped))
 
 
 def approval_flag(flag: Column, data_type: DataType, any_text_counts: bool = False) -> Column:

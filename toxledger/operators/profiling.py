@@ -10,6 +10,7 @@ from pyspark.sql.types import DataType, TimestampType
 from toxledger.functions.numbers import percent, round_half_even
 from toxledger.functions.text import translate
 from toxledger.functions.times import in_utc
+from toxledger.operators.joins import lookup
 from toxledger.operators.ranking import with_rank
 from toxledger.operators.rows import one_row, union_all, without_nulls
 
@@ -142,8 +143,9 @@ def count_values(table: DataFrame, columns: list[str], weight: Column) -> DataFr
 
 def commonest_values(counts: DataFrame, keep: Mapping[str, int]) -> DataFrame:
     """Rank the result of :func:`count_values`, and cut the fields in ``keep`` to so many values."""
-    order = [F.desc("row_count"), "field_value"]
-    ranked = with_rank(counts, order, "value_rank", by=["field_name"])
-    rank = F.col("value_rank")
-    kept = ranked.where(rank <= F.coalesce(translate(F.col("field_name"), keep).cast("long"), rank))
-    return kept.withColumn("value_rank", rank.cast("int"))
+    placed = with_rank(counts, ["field_name", F.desc("row_count"), "field_value"], "place")
+    starts = placed.groupBy("field_name").agg(F.min("place").alias("start"))
+    rank = F.col("place") - F.col("start") + 1
+    limit = translate(F.col("field_name"), keep).cast("long")
+    kept = lookup(placed, starts, "field_name").where(limit.isNull() | (rank <= limit))
+    return kept.select(*counts.columns, rank.cast("int").alias("value_rank"))

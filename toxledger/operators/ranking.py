@@ -1,11 +1,11 @@
-"""Ranks and exact medians that never sort a whole group in one task.
+"""Ranks and exact medians that never sort a whole table or group in one task.
 
-Both cut the sorted rows into slices, work within each slice, and add what the earlier slices hold.
+Both cut the sorted rows into slices, count within each slice, and add what the earlier slices hold.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from toxledger.operators.joins import lookup
@@ -17,40 +17,24 @@ from toxledger.sources.scratch import materialize
 _SLICES_PER_DOUBLING = 64
 
 
-def _running_total(sliced: DataFrame, by: Sequence[str], order: Order, weight: Column) -> DataFrame:
-    """Add the group's ``_total`` weight and the weight ``_so_far``, up to and including the row.
+def with_rank(df: DataFrame, order: Order, rank: str) -> DataFrame:
+    """Number all rows from 1, as a bigint. ``order`` must leave no ties."""
+    in_order = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    place = {"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    # The ranges come from a sample, so they are stored before anything is derived from them.
+    sliced = materialize(in_order.withColumns(place))
 
-    The column ``_slice`` must never fall as the rows of a group go on in ``order``.
-    """
-    group = Window.partitionBy(*by)
-    slices = sliced.groupBy(*by, "_slice").agg(F.sum(weight).alias("_weight"))
-    offsets = slices.select(
-        *by,
-        "_slice",
-        (F.sum("_weight").over(group.orderBy("_slice")) - F.col("_weight")).alias("_before"),
-        F.sum("_weight").over(group).alias("_total"),
-    )
-    in_slice = Window.partitionBy(*by, "_slice").orderBy(*order)
-    in_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    summed = sliced.withColumn("_in_slice", F.sum(weight).over(in_slice))
-    return (
-        lookup(summed, offsets, *by, "_slice")
-        .withColumn("_so_far", F.col("_before") + F.col("_in_slice"))
-        .drop("_slice", "_before", "_in_slice")
-    )
-
-
-def with_rank(df: DataFrame, order: Order, rank: str, by: Sequence[str] = ()) -> DataFrame:
-    """Number all rows of each group from 1, as a bigint. ``order`` must leave no ties."""
-    # Range boundaries come from a sample. Storing the slices makes both readers see the same ones.
-    ranges = df.repartitionByRange(*by, *order)
-    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
-    numbered = _running_total(sliced, by, order, F.lit(1))
-    return numbered.withColumnRenamed("_so_far", rank).drop("_total")
+    # Ids are consecutive within a slice, so one number per slice turns them into ranks.
+    slices = sorted(sliced.groupBy("_slice").agg(F.min("_id"), F.count("*")).collect())
+    shifts, next_rank = [0] * (slices[-1][0] + 1 if slices else 1), 1
+    for number, first_id, size in slices:
+        shifts[number] = next_rank - first_id
+        next_rank += size
+    return sliced.withColumn(rank, F.col("_id") + F.lit(shifts)[F.col("_slice")]).drop(*place)
 
 
 def top_rows(df: DataFrame, order: Order, n: int, rank: str) -> DataFrame:
-    """The first ``n`` rows of the whole table, numbered from 1, as a bigint."""
+    """The first ``n`` rows, numbered from 1 as a bigint. Only these ever meet in one task."""
     position = F.row_number().over(Window.orderBy(*order)).cast("long")
     return df.orderBy(*order).limit(n).withColumn(rank, position)
 
@@ -62,16 +46,34 @@ def exact_summary(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     all distinct values of a group in the memory of one task.
     """
     number = F.col(value)
-    scale = F.floor(F.signum(number) * F.log2(F.abs(number) + 1) * _SLICES_PER_DOUBLING)
     tallies = without_nulls(df, value).groupBy(*by, value).agg(F.count("*").alias("_copies"))
-    placed = _running_total(tallies.withColumn("_slice", scale), by, [value], F.col("_copies"))
-
     doubled, total = 2 * F.col("_so_far"), F.col("_total")
     lower_middle = F.min(F.when(doubled >= total, number))
     upper_middle = F.min(F.when(doubled > total, number))
-    return placed.groupBy(*by).agg(
-        F.max(total).alias("count"),
+    groups = _with_running_count(tallies, by, value).groupBy(*by)
+    return groups.agg(
+        F.zeroifnull(F.max(total)).alias("count"),
         F.min(number).alias("min"),
         ((lower_middle + upper_middle) / 2).alias("median"),
         F.max(number).alias("max"),
     )
+
+
+def _with_running_count(tallies: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Add the group's ``_total`` of copies, and the copies ``_so_far`` up to this value."""
+    number = F.col(value)
+    scale = F.floor(F.signum(number) * F.log2(F.abs(number) + 1) * _SLICES_PER_DOUBLING)
+    sliced = tallies.withColumn("_slice", scale)
+
+    # This window sees a single row per slice, and the range of a double has only so many slices.
+    group = Window.partitionBy(*by)
+    sizes = sliced.groupBy(*by, "_slice").agg(F.sum("_copies").alias("_size"))
+    offsets = sizes.select(
+        *by,
+        "_slice",
+        (F.sum("_size").over(group.orderBy("_slice")) - F.col("_size")).alias("_before"),
+        F.sum("_size").over(group).alias("_total"),
+    )
+    in_slice = F.sum("_copies").over(Window.partitionBy(*by, "_slice").orderBy(value))
+    placed = lookup(sliced.withColumn("_in_slice", in_slice), offsets, *by, "_slice")
+    return placed.withColumn("_so_far", F.col("_before") + F.col("_in_slice"))

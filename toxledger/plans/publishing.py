@@ -1,13 +1,13 @@
 """Stages 9 and 10: ranking the drugs and publishing the best documented ones."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from toxledger.clinical import gold, quality
 from toxledger.clinical.gold import TARGET_DRUG_COUNT
 from toxledger.clinical.rollup import roll_up
 from toxledger.concurrency import together
 from toxledger.operators.ordered import Order
-from toxledger.operators.ranking import exact_summary
 from toxledger.plans.stages import enrich_drug_trials
 from toxledger.sources.workspace import Workspace
 
@@ -30,7 +30,7 @@ def store_rankings(drug_trials: DataFrame, workspace: Workspace, target_count: i
     )
     kept = [row.completeness_score for row in scores if row.gold_drugs]
     figures = {
-        "drugs_per_score": {row.completeness_score: row.num_drugs for row in scores},
+        "drugs_per_score": {row.completeness_score: row.num_drugs for row in sorted(scores)},
         "lowest_score_kept": min(kept, default=None),
     }
     workspace.report("ranking", figures)
@@ -54,8 +54,8 @@ def repair_drug_table(drugs: DataFrame, order: Order, workspace: Workspace) -> D
 
 def _report_trials_per_drug(gold_table: DataFrame, workspace: Workspace) -> None:
     if "num_trials" in gold_table.columns:
-        summary = exact_summary(gold_table, [], "num_trials").first()
-        workspace.report("trials_per_drug", summary.asDict())
+        median, most = gold_table.agg(F.median("num_trials"), F.max("num_trials")).first()
+        workspace.report("trials_per_drug", {"median": median, "max": most})
 
 
 def publish(top_drugs: DataFrame, workspace: Workspace) -> DataFrame:

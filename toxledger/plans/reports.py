@@ -120,7 +120,7 @@ def value_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
 def completeness_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many drugs reach each completeness score, and how many of them make the gold table."""
     scores = gold.rank_keys_from_trials(scoring_inputs(TrialData(spark, data_dir)))
-    return gold.score_distribution(scores)
+    return gold.score_distribution(materialize(scores))
 
 
 def size_medians(spark: SparkSession, data_dir: str) -> DataFrame:

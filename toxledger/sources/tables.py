@@ -21,8 +21,15 @@ ALL_TABLES = (
     "biomarkers",
     "relations",
 )
-PRIORITY_TABLES = tuple(
-    name for name in ALL_TABLES if name not in ("endpoints", "results", "biomarkers")
+PRIORITY_TABLES = (
+    "studies",
+    "drugs",
+    "drug_moa",
+    "conditions",
+    "adverse_events",
+    "disposition",
+    "outcomes",
+    "relations",
 )
 
 # A derived row number keeps its low bits for the position within a file.
