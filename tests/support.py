@@ -73,13 +73,15 @@ def run_sql(statement: str, export: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def _fetched(table: DataFrame | pa.Table) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
 def rows(table: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples, in a fixed order that tiny differences in floats do not upset."""
-    if isinstance(table, DataFrame):
-        table = table.toArrow()
     columns = (
         column.cast(_TYPES["time"]) if pa.types.is_timestamp(column.type) else column
-        for column in table.columns
+        for column in _fetched(table).columns
     )
     return sorted(zip(*(column.to_pylist() for column in columns)), key=_sort_key)
 
@@ -89,11 +91,10 @@ def _sort_key(row: tuple) -> list:
     return [(value is not None, value) for value in rounded]
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns and the same rows in any order, with floats equal to nine digits."""
-    if isinstance(expected, DataFrame):
-        expected = expected.toArrow()
-    assert actual.columns == expected.column_names
+    actual, expected = _fetched(actual), _fetched(expected)
+    assert actual.column_names == expected.column_names
     got, wanted = Counter(rows(actual)), Counter(rows(expected))
     surplus, lacking = list((got - wanted).elements()), list((wanted - got).elements())
     assert len(surplus) == len(lacking), f"surplus: {surplus[:3]}, lacking: {lacking[:3]}"

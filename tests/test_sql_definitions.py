@@ -1,5 +1,8 @@
 """Every job that has a SQL definition returns exactly what that definition says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from tests.support import assert_same_rows, run_sql, settings
@@ -8,15 +11,34 @@ from toxledger.sql_definitions import SQL_FOLDER, definition
 
 JOBS = {name: job for name, job in find_jobs().items() if (SQL_FOLDER / f"{name}.sql").exists()}
 
+# The odd rows go through the shuffle joins that large tables get.
+SETTINGS = {
+    "small_export": {},
+    "odd_export": {"spark.sql.autoBroadcastJoinThreshold": "-1"},
+}
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_sample_data(spark, small_export, name):
-    assert_same_rows(JOBS[name](spark, small_export), run_sql(definition(name), small_export))
+
+@pytest.fixture(scope="module", params=SETTINGS)
+def started(request, spark):
+    """An export, and the future result of each selected job on it.
+
+    On tables this small a job mostly waits for its planner, so several run at once.
+    """
+    export = request.getfixturevalue(request.param)
+    tests = (item for item in request.session.items if item.module is request.module)
+    selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
+
+    def run(name: str) -> pa.Table:
+        return JOBS[name](spark, export).toArrow()
+
+    with settings(spark, SETTINGS[request.param]), ThreadPoolExecutor(4) as pool:
+        yield export, {name: pool.submit(run, name) for name in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_odd_rows_with_the_joins_of_large_tables(spark, odd_export, name):
-    expected = run_sql(definition(name), odd_export)
+def test_job_matches_its_definition(started, name):
+    export, results = started
+    expected = run_sql(definition(name), export)
     assert expected.num_rows > 0
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert_same_rows(JOBS[name](spark, odd_export), expected)
+    assert_same_rows(results[name].result(), expected)
