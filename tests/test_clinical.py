@@ -1,11 +1,13 @@
 """Rules of the study and drug tables that random rows would rarely or never reach."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, raw_frame, rows
 from toxledger.clinical import events, organs, quality, rollup, studies
 from toxledger.clinical.data import TrialData
+from toxledger.plans.second_export import field_mapping_report
 from toxledger.sources.fields import EVENT_FIELDS, Fields
 
 
@@ -16,6 +18,15 @@ def test_the_first_accepted_name_wins_and_case_matters(spark):
     assert rows(table.select(fields["adverse_event_name"], fields["severity"])) == [(None, None)]
 
 
+def test_field_mapping_counts_what_the_chosen_column_lacks(spark, odd_export):
+    drugs = pq.read_table(f"{odd_export}/alt_drugs.parquet")
+    total, unnamed = len(drugs), drugs["name"].null_count
+    mapping = {line[:2]: line[2:] for line in rows(field_mapping_report(spark, odd_export))}
+    assert len(mapping) == 25 and unnamed > 0
+    assert mapping["drugs", "drug_name"] == ("name", total - unnamed, unnamed, total)
+    assert mapping["drugs", "drug_description"] == (None, 0, 0, total)
+
+
 def test_unlabelled_links_count_only_if_no_link_anywhere_is_labelled(spark):
     def first_links(*more):
         lines = [("A", "sibling", None), ("A", None, "7"), ("A", "grant", "1"), *more]

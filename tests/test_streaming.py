@@ -54,11 +54,14 @@ def test_ingest_appends_every_row_once(run_stream, data):
     assert_same_rows(stored, data.organ_rules.tag(data.events).select(*stored.columns))
 
 
-def test_resent_lines_are_passed_on_once(run_stream, data):
+def test_resent_lines_are_passed_on_once(run_stream, spark, data, tmp_path):
+    session_settings = spark.conf.getAll
     lines = rows(data.stored("adverse_events").drop("row_no"))
     assert len(set(lines)) < len(lines)
     stored = run_stream(events.ResentEventFilter, "adverse_events")
     assert Counter(rows(stored)) == Counter(set(lines))
+    assert any(tmp_path.rglob("*.changelog")), "the state should be kept in RocksDB"
+    assert spark.conf.getAll == session_settings
 
 
 def test_summaries_equal_those_of_the_batch_job(run_stream, spark, data):

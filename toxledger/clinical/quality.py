@@ -12,6 +12,7 @@ from toxledger.functions.numbers import percent, round_half_even
 from toxledger.functions.text import translate
 from toxledger.operators.profiling import count_where
 from toxledger.operators.rows import one_row, union_all
+from toxledger.sources.fields import AcceptedNames, Fields, select_present
 
 # Phase 1 of the table is what the registries fill, Phase 2 what needs the literature.
 FROM_REGISTRIES = "Phase 1"
@@ -124,6 +125,28 @@ def build_metrics(trials: DataFrame) -> DataFrame:
     )
 
 
+def field_mapping(table: DataFrame, accepted: AcceptedNames) -> DataFrame:
+    """For each ``field``, its ``source_column`` and in how many of the ``total`` rows it is filled.
+
+    ``passed_over`` counts the rows where it is null although another accepted column has a value.
+    """
+    fields = Fields(table, accepted)
+
+    def describe(field: str, source: str | None) -> Column:
+        present = select_present(table, accepted[field]).columns
+        any_value = F.coalesce(*(F.col(name).cast("string") for name in present), F.lit(None))
+        return F.struct(
+            F.lit(field).alias("field"),
+            F.lit(source).cast("string").alias("source_column"),
+            F.count(fields[field]).alias("filled"),
+            (F.count(any_value) - F.count(fields[field])).alias("passed_over"),
+            F.count("*").alias("total"),
+        )
+
+    described = F.array(*(describe(field, source) for field, source in fields.sources.items()))
+    return table.agg(described.alias("fields")).select(F.inline("fields"))
+
+
 def audit_study_ids(tables: Mapping[str, DataFrame], studies: DataFrame) -> DataFrame:
     """For each raw table: null and unknown study ids, resent rows, and the heaviest study."""
 

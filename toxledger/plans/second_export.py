@@ -1,11 +1,14 @@
 """Jobs that read the second export, whose columns have other names and types."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from toxledger.clinical.data import TrialData
 from toxledger.clinical.events import CLEAN_EVENT_COLUMNS, event_gravity, summarize_exports
+from toxledger.clinical.quality import field_mapping
 from toxledger.clinical.studies import COHORT_COLUMNS, TRIAL_INFO_COLUMNS
 from toxledger.clinical.trials import ROW_KEY, drug_trials, with_serious_as_high_grade
+from toxledger.operators.rows import union_all
 from toxledger.reporting import report
 from toxledger.sources.fields import EVENT_FIELDS, TABLE_FIELDS, Fields
 
@@ -33,6 +36,17 @@ def resolve_study_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("row_no", "study_id", *TRIAL_INFO_COLUMNS, *COHORT_COLUMNS)
 
 
+def field_mapping_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which column feeds each field of the second export, and what that choice leaves unused."""
+    export = TrialData(spark, data_dir).second_export
+
+    def mapping(table: str) -> DataFrame:
+        fields = field_mapping(export.stored(table), TABLE_FIELDS[table])
+        return fields.select(F.lit(table).alias("table_name"), "*")
+
+    return union_all(map(mapping, ("studies", "drugs", "adverse_events")))
+
+
 def combine_event_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each study's adverse event summary over both exports, the main one first."""
     data = TrialData(spark, data_dir)

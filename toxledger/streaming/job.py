@@ -1,7 +1,7 @@
 """What all streaming jobs have in common: their source, and how they start and resume."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +21,12 @@ _STATE_ON_DISK = {
 
 
 @contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
     """Fill in settings that the session leaves open. A stream copies them when it starts."""
+    settings = dict(_STATE_ON_DISK)
+    if spark.sparkContext.master.startswith("local"):
+        # Partitions of state are never coalesced, and one machine has no use for 200 stores.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     try:
         for key in unset:
@@ -60,7 +64,7 @@ class StreamJob(ABC):
         """Process raw ``rows`` at an interval such as ``"5 minutes"``, or only those at hand."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(rows).option("checkpointLocation", self._path("progress"))
-        with _session_settings(self.spark, _STATE_ON_DISK):
+        with _stream_settings(self.spark):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, rows: DataFrame) -> None:
