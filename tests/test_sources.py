@@ -1,5 +1,7 @@
 """Landing, storing and upserting tables."""
 
+from unittest.mock import Mock
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -82,6 +84,15 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert shared in Workspace(spark).folder
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock()
+    cluster.conf.get.return_value = None
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+
+
 @pytest.fixture
 def counts(spark):
     return lambda *lines: frame(spark, "key string, amount bigint", lines)
