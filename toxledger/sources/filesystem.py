@@ -27,10 +27,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI, with the scheme of its file system."""
+    filesystem, location = _open(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def is_same(spark: SparkSession, path: str, other: str) -> bool:
     """Whether two spellings name one location."""
-    (ours, here), (theirs, there) = _open(spark, path), _open(spark, other)
-    return ours.makeQualified(here).equals(theirs.makeQualified(there))
+    return qualified(spark, path) == qualified(spark, other)
 
 
 def is_committed(spark: SparkSession, folder: str) -> bool:
@@ -46,10 +51,15 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     filesystem, location = _open(spark, path)
     stream = filesystem.create(location, True)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 
