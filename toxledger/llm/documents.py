@@ -17,3 +17,9 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("text")))
     ranked = named.select(F.struct("*").alias("row"), place.alias("place"))
     return ranked.where("place = 1").select("row.*")
+
+
+def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` is not in ``unwanted``, with their columns in the same order."""
+    ids = unwanted.select(F.col("doc_id").alias("unwanted_id"))
+    return docs.join(ids, F.col("doc_id") == ids["unwanted_id"], "left_anti")
