@@ -1,16 +1,26 @@
 """Each corpus operator as a job over a folder of tables, reporting one row per document."""
 
+import math
 import os
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from toxledger.concurrency import together
 from toxledger.llm import bpe
+from toxledger.llm.documents import distinct_documents
+from toxledger.llm.html.extraction import extract_main_text
+from toxledger.llm.leaks.decontamination import find_leaks
 from toxledger.llm.licenses.scan import scan_licenses
+from toxledger.llm.neardup.groups import near_duplicate_groups
 from toxledger.llm.privacy.pseudonyms import pseudonymize, session_key
 from toxledger.llm.quality.label_model import judge_quality
 from toxledger.llm.quality.measures import measure
+from toxledger.llm.repeats.suffix_array import remove_repeated_bytes
+from toxledger.llm.repeats.suffix_tree import remove_repeated_passages
+from toxledger.llm.scoring.ppm import code_lengths, train_trie
+from toxledger.llm.scoring.unigrams import unigram_scores
 from toxledger.sources.scratch import materialize
 from toxledger.sources.tables import read_table
 
@@ -20,6 +30,12 @@ def multilingual_ranks(folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of each raw web page."""
+    pages = extract_main_text(read_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each document with the licences that it names, and say where the key phrases stand."""
     phrases = F.filter("notices", lambda notice: notice["is_phrase"])
@@ -35,6 +51,45 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the documents that hold benchmark items, with how many and the best coverage of one."""
+    docs = _documents(spark, data_dir)
+    leaks = find_leaks(docs, read_table(spark, data_dir, "benchmark"))
+    joined = docs.select("doc_id").dropna().distinct().join(leaks, "doc_id", "left")
+    return joined.groupBy("doc_id").agg(
+        (F.count("coverage") > 0).alias("contaminated"),
+        F.count("coverage").alias("n_items"),
+        F.coalesce(F.max("coverage"), F.lit(0.0)).alias("coverage"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document by a byte-level model and by word counts, both from nine tenths."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    docs = distinct_documents(_documents(spark, data_dir))
+    training = docs.where(~held_out)
+    by_words, by_bytes = together(
+        spark,
+        lambda: unigram_scores(docs, training),
+        lambda: code_lengths(docs, train_trie(training)),
+    )
+    return by_words.join(by_bytes, "doc_id").select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        F.col("score").alias("base_score"),
+        (F.col("bits") * -math.log10(2)).alias("score"),
+        (F.col("bits") / (F.col("n_bytes") + 1)).alias("bits_per_symbol"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share 85% of their five-word shingles, keeping the first of each."""
+    return near_duplicate_groups(_documents(spark, data_dir), min_percent=85)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide which documents are good enough to train on, by the weighted votes of rules."""
     measured = materialize(measure(_documents(spark, data_dir)).drop("text"))
@@ -66,6 +121,32 @@ def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report what is left of each document without the 100-byte strings that occur earlier."""
+    return remove_repeated_bytes(_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        _total_length("removed").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report what is left of each document without the 50-word passages of earlier documents."""
+    return remove_repeated_passages(_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        _total_length("removed").alias("n_removed"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def _total_length(spans: str) -> Column:
+    zero = F.lit(0).cast("long")
+    return F.aggregate(spans, zero, lambda total, span: total + span["end"] - span["start"])
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
