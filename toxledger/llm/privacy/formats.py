@@ -142,7 +142,7 @@ def _date(match: re.Match, cipher: Cipher) -> str | None:
 
 def _alone(pattern: str) -> re.Pattern:
     """A value that is not part of a longer word or number."""
-    return re.compile(rf"(?<!\w)(?<!\d[-./])(?P<value>{pattern})(?!\w|[-./]\d)", re.ASCII)
+    return re.compile(rf"(?<![\w+])(?<!\d[-./])(?P<value>{pattern})(?!\w|[-./]\d)", re.ASCII)
 
 
 _YEAR, _DAY, _MONTH = r"(?P<year>(?:19|20)\d\d)", r"(?P<day>\d\d?)", r"(?P<month>\d\d?)"
@@ -159,7 +159,6 @@ FORMATS = (
     Format("email", re.compile(_EMAIL), _email),
     Format("iban", _alone(r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?\d{1,3})?"), _iban),
     Format("phone", _alone(r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"), _phone),
-    Format("phone", _alone(r"\+[1-9](?:\)?[ .-]?\(?\d){7,14}"), _phone),
     Format("card", _alone(r"\d{4}(?:[ -]?\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{5}|[2-6]\d{12,18}"), _card),
     Format("ssn", _alone(r"\d{3}-\d\d-\d{4}"), _social_security_number),
     Format("ip", _alone(r"\d{1,3}(?:\.\d{1,3}){3}"), _ip_address),
@@ -170,4 +169,5 @@ FORMATS = (
     Format("date", _alone(rf"{_DAY}/{_MONTH}/{_YEAR}"), _date),
     Format("date", _alone(rf"{_DAY} {_MONTH_NAME} {_YEAR}"), _date),
     Format("date", _alone(rf"{_MONTH_NAME} {_DAY}, {_YEAR}"), _date),
+    Format("phone", _alone(r"\+[1-9](?:\)?[ .-]?\(?\d){7,14}"), _phone),
 )

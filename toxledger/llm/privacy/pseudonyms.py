@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from toxledger.llm.privacy.feistel import Cipher
-from toxledger.llm.privacy.formats import FORMATS
+from toxledger.llm.privacy.formats import FORMATS, Format
 from toxledger.llm.workers import annotate, utf8
 
 # Spark hides settings with "secret" in their name from its logs.
@@ -53,26 +53,43 @@ def session_key(spark: SparkSession) -> bytes:
 
 def rewrite(text: str, cipher: Cipher) -> tuple[str, list[tuple[str, int, int]]]:
     """``text`` with its pseudonyms, and the kind, start and end of each."""
-    pieces, spans, done, growth = [], [], 0, 0
-    for start, end, kind, pseudonym in sorted(_replacements(text, cipher)):
-        pieces += [text[done:start], pseudonym]
+    replacements = sorted(_replacements(text, cipher))
+    spans, growth = [], 0
+    for start, end, pseudonym, kind in replacements:
         spans.append((kind, start + growth, start + growth + len(pseudonym)))
-        done, growth = end, growth + len(pseudonym) - (end - start)
-    return "".join([*pieces, text[done:]]), spans
+        growth += len(pseudonym) - (end - start)
+    return _spliced(text, replacements), spans
 
 
 def _replacements(text: str, cipher: Cipher) -> Iterator[tuple[int, int, str, str]]:
-    taken = bytearray(len(text))
     line_end = 0
     while clue := _CLUE.search(text, line_end):
         line_start = text.rfind("\n", 0, clue.start()) + 1
         line_end = text.find("\n", clue.start()) + 1 or len(text)
+        line = text[line_start:line_end]
         for form in FORMATS:
-            for match in form.pattern.finditer(text, line_start, line_end):
-                start, end = match.span("value")
-                if not any(taken[start:end]) and (pseudonym := form.rewrite(match, cipher)):
-                    taken[start:end] = b"\1" * (end - start)
-                    yield start, end, form.kind, pseudonym
+            found = list(_valid_values(form, line, cipher))
+            for start, end, pseudonym in found:
+                yield line_start + start, line_start + end, pseudonym, form.kind
+            # Later formats must not see what this one took.
+            line = _spliced(line, [(start, end, "\n" * (end - start)) for start, end, _ in found])
+
+
+def _valid_values(form: Format, line: str, cipher: Cipher) -> Iterator[tuple[int, int, str]]:
+    position = 0
+    while match := form.pattern.search(line, position):
+        position = match.start() + 1
+        if pseudonym := form.rewrite(match, cipher):
+            position = match.end()
+            yield *match.span("value"), pseudonym
+
+
+def _spliced(text: str, replacements: list[tuple]) -> str:
+    pieces, done = [], 0
+    for start, end, new, *_ in replacements:
+        pieces += [text[done:start], new]
+        done = end
+    return "".join([*pieces, text[done:]])
 
 
 def _rewrite_texts(docs: DataFrame, cipher: Cipher) -> DataFrame:
