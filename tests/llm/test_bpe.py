@@ -38,6 +38,7 @@ def test_a_huge_run_survives_the_round_trip(codec, unit):
 
 
 def test_ids_that_split_a_character_decode_to_raw_bytes(spark, codec):
-    encoded = frame(spark, "doc_id long, token_ids array<int>", [(1, [codec.ranks[b"\xc3"]]), (2, None)])
+    ids = [(1, [codec.ranks[b"\xc3"]]), (2, None)]
+    encoded = frame(spark, "doc_id long, token_ids array<int>", ids)
     found = by_id(bpe.decode(encoded, multilingual_ranks()))
     assert (found[1].decoded, found[2].decoded) == (b"\xc3", b"")

@@ -72,7 +72,8 @@ def test_pages_without_an_article_are_empty():
 
 
 def test_very_long_and_very_deep_pages_are_read_whole():
-    pages = [f"<nav>{MENU}</nav><article>{ARTICLE}{f'<p>{FIRST}' * 20_000}", "<div>" * 20_000 + ARTICLE]
+    long = f"<nav>{MENU}</nav><article>{ARTICLE}" + f"<p>{FIRST}" * 20_000
+    pages = [long, "<div>" * 20_000 + ARTICLE]
     assert [text.count("\n") for text in main_texts(pages, layout_model())] == [20_003, 3]
 
 
@@ -95,7 +96,8 @@ def test_sample_pages_give_exactly_their_article(spark, medium_export):
 
 def test_a_model_learns_from_labelled_pages(spark):
     # On this site the text worth having stands in the footer.
-    pages = [(f"<article>{ARTICLE}</article><footer>Note {n}</footer>", f"Note {n}") for n in range(60)]
+    notes = [f"Note {number}" for number in range(60)]
+    pages = [(f"<article>{ARTICLE}</article><footer>{note}</footer>", note) for note in notes]
     labelled = frame(spark, "html string, text string", [*pages, (None, "")])
     model = fit_content_model(labelled, max_pages=30)
     assert rows(extract_main_text(labelled.select("html"), model)) == rows(labelled)

@@ -52,7 +52,8 @@ def test_matches_are_chained_over_edits_but_not_over_distance_or_disorder():
 
 def test_notices_stay_within_their_document(spark):
     long = prose(random.Random(0), 100_000)
-    texts = {1: "all rights", 2: "reserved cc", 3: "by", 4: None, 5: f"{long} CC-BY_cc by", 6: "accc by"}
+    texts = {1: "all rights", 2: "reserved cc", 3: "by", 4: None}
+    texts |= {5: f"{long} CC-BY_cc by", 6: "accc by"}
     found = by_id(scan_licenses(documents(spark, texts).coalesce(1).sortWithinPartitions("doc_id")))
     starts = {doc_id: [notice.start for notice in row.notices] for doc_id, row in found.items()}
     assert starts == {1: [], 2: [], 3: [], 4: [], 5: [100_000, 100_002], 6: []}

@@ -10,7 +10,13 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
 from toxledger.llm.privacy.feistel import Cipher, Feistel
-from toxledger.llm.privacy.pseudonyms import KEY_SETTING, pseudonymize, restore, rewrite, session_key
+from toxledger.llm.privacy.pseudonyms import (
+    KEY_SETTING,
+    pseudonymize,
+    restore,
+    rewrite,
+    session_key,
+)
 
 KEY = b"made-up key"
 
@@ -87,7 +93,8 @@ def test_spellings_of_one_value_stay_linked():
 
 def test_documents_are_linked_and_restored(spark):
     personal = "\n".join(value for _, value in VALUES)
-    texts = [personal, f"{prose(random.Random(0), 90_000)}\n{personal}", "On 5 May 1999.", *ODD_TEXTS]
+    long = f"{prose(random.Random(0), 90_000)}\n{personal}"
+    texts = [personal, long, "On 5 May 1999.", *ODD_TEXTS]
     hidden = pseudonymize(documents(spark, dict(enumerate(texts))), KEY)
     found = by_id(hidden)
     assert found[1].text.endswith(found[0].text) and len(found[1].replaced) == len(VALUES)

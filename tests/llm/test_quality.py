@@ -17,14 +17,16 @@ from toxledger.sources.tables import read_table
 def test_measures_match_plain_counting(spark):
     chance = random.Random(1)
     texts = [*ODD_TEXTS, "a b c a b c d", "a b", "c a b c", "x\n\nx\n x\nx\r\n \n \n#*$%&|<>!"]
-    texts += ["".join(chance.choices("ab é\n|", k=300)) for _ in range(20)] + [prose(chance, 90_000)]
+    texts += ["".join(chance.choices("ab é\n|", k=300)) for _ in range(20)]
+    texts += [prose(chance, 90_000)]
     found = by_id(measure(documents(spark, dict(enumerate(texts)))))
     for doc_id, text in enumerate(texts):
         words, row = utf8(text).split(), found[doc_id]
         lines = [line for line in utf8(text).split(b"\n") if line.split()]
         windows = list(zip(words, words[1:], words[2:]))
         counts = Counter(windows)
-        repeated = {i + j for i, window in enumerate(windows) if counts[window] > 1 for j in range(3)}
+        starts = [start for start, window in enumerate(windows) if counts[window] > 1]
+        repeated = {start + step for start in starts for step in range(3)}
         assert row.n_words == len(words)
         assert row.word_chars == len(b"".join(words).decode())
         assert row.n_symbols == sum(symbol in "#*$%&|<>" for symbol in text or "")

@@ -70,7 +70,8 @@ def test_repeated_passages_match_brute_force(spark, corpus, window, layout):
 
 def test_a_repeat_needs_the_full_length_within_one_document(spark):
     shared = "".join(random.Random(1).choices("abcdefgh", k=100))
-    texts = {1: f"<{shared}>", 2: f"[{shared}]", 3: f"({shared[:99]})", 4: shared[:50], 5: shared[50:]}
+    texts = {1: f"<{shared}>", 2: f"[{shared}]", 3: f"({shared[:99]})"}
+    texts |= {4: shared[:50], 5: shared[50:]}
     found = by_id(remove_repeated_bytes(documents(spark, texts)))
     assert {doc_id: row.kept.decode() for doc_id, row in found.items()} == texts | {2: "[]"}
 

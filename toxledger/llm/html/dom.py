@@ -46,7 +46,7 @@ IMPLIED_ENDS = {
 
 # Words in class, id and role attributes that hint at what an element holds.
 CONTENT_WORDS = "article body content entry main post prose story text"
-COMMENT_WORDS = "comment comments discussion feedback replies reply respond responses reviews thread"
+COMMENT_WORDS = "comment comments discussion feedback replies reply respond responses thread"
 CLUTTER_WORDS = """
     ad ads advert adverts advertisement advertising alert aside banner breadcrumb breadcrumbs
     complementary consent contentinfo cookie cookies copyright dialog disclaimer foot footer gdpr

@@ -45,7 +45,9 @@ class SuffixAutomaton:
                 state, length = self._moves[state][token], length + 1
             yield state, length
 
-    def maximal_matches(self, tokens: Iterable[int], min_length: int, first: int = 0) -> list[Match]:
+    def maximal_matches(
+        self, tokens: Iterable[int], min_length: int, first: int = 0
+    ) -> list[Match]:
         """All matches that cannot be extended and have ``min_length``. Tokens count from ``first``.
 
         Suffix links lead to the shorter matches with other templates, which a longer one hides.

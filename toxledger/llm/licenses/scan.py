@@ -88,13 +88,13 @@ class Scanner:
         long = sorted(m for m in matches if m.length >= self._needed_length(m.template))
         found = []
         for number, own in groupby(long, key=lambda match: match.template):
-            template, size = self._templates[number], self._sizes[number]
+            (label, _, is_phrase), size = self._templates[number], self._sizes[number]
             for chain in chains(list(own), self._max_gap):
                 spans = [(match.offset, match.offset + match.length) for match in chain]
                 coverage = sum(match.length for match in chain) / size
                 if coverage >= (self._min_coverage if size > _SHORT_TEMPLATE else 1):
                     place = chain[0].start, chain[-1].start + chain[-1].length
-                    found.append(Notice(template.label, template.is_phrase, *place, coverage, spans))
+                    found.append(Notice(label, is_phrase, *place, coverage, spans))
         return sorted(_without_overlaps(found), key=lambda notice: (notice.start, notice))
 
     def _needed_length(self, number: int) -> int:
@@ -118,7 +118,8 @@ def chains(matches: list[Match], max_gap: int) -> Iterator[list[Match]]:
             steps = match.start - earlier.start, match.offset - earlier.offset
             cut = max(0, earlier.length - min(steps))
             if min(steps) > 0 and max(steps) - earlier.length <= max_gap and cut < match.length:
-                rest = Match(match.template, match.start + cut, match.offset + cut, match.length - cut)
+                template, start, offset, length = match
+                rest = Match(template, start + cut, offset + cut, length - cut)
                 choice = max(choice, (best[index][0] + rest.length, index, rest))
         best.append(choice)
 

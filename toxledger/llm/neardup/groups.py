@@ -125,7 +125,7 @@ def _unsettled(placed: DataFrame) -> DataFrame:
 
 
 def _visits(sets: DataFrame, unsettled: DataFrame, at_home: DataFrame) -> DataFrame:
-    """Each asker with every other cell, its ``host``, where a higher rank has a rare shingle of it."""
+    """Each asker with every other cell, or ``host``, where a higher rank has its rare shingles."""
     documents = sets.join(unsettled, "doc_id")
     held = documents.select(F.col("cell").alias("host"), "rank", F.explode("shingles"))
     held = held.groupBy("col", "host").agg(F.max("rank").alias("highest"))

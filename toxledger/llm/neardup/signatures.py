@@ -119,4 +119,5 @@ def table_keys(documents: DataFrame) -> DataFrame:
     first = documents.select("*", F.posexplode("shared").alias("place", "first"))
     later = F.slice("shared", F.col("place") + 2, F.size("shared"))
     pairs = first.withColumn("second", F.explode(later))
-    return pairs.select(*documents.drop("shared").columns, F.xxhash64("first", "second").alias("key"))
+    key = F.xxhash64("first", "second").alias("key")
+    return pairs.select(*documents.drop("shared").columns, key)

@@ -151,6 +151,7 @@ _SECRET_NAME = r"""(?i:key|token|secret|password)["']?[ \t]{0,3}[:=][ \t]{0,3}["
 _SECRET_PREFIX = r"\b(?:AKIA|gh[pousr]_|sk-|xox[abp]-|Bearer )"
 _SECRET = rf"(?a)(?:{_SECRET_NAME}|{_SECRET_PREFIX})(?P<value>[\w+/-]{{16,4096}})"
 _EMAIL = r"(?<![\w.+-])(?P<value>[\w.+-]{1,64}+@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24})"
+_CARD = r"\d{4}(?:[ -]?\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{5}|[2-6]\d{12,18}"
 _ISO_DATE = rf"(?a)(?<![\w-])(?P<value>{_YEAR}-(?P<month>\d\d)-(?P<day>\d\d))(?!-?\d)"
 
 # Where valid values overlap, the format that comes first here wins.
@@ -159,7 +160,7 @@ FORMATS = (
     Format("email", re.compile(_EMAIL), _email),
     Format("iban", _alone(r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?\d{1,3})?"), _iban),
     Format("phone", _alone(r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"), _phone),
-    Format("card", _alone(r"\d{4}(?:[ -]?\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{5}|[2-6]\d{12,18}"), _card),
+    Format("card", _alone(_CARD), _card),
     Format("ssn", _alone(r"\d{3}-\d\d-\d{4}"), _social_security_number),
     Format("ip", _alone(r"\d{1,3}(?:\.\d{1,3}){3}"), _ip_address),
     Format("phone", _alone(r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"), _phone),

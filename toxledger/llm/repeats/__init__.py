@@ -4,5 +4,5 @@ Indexing every suffix would move a hundred times the corpus. So each window of t
 length picks an *anchor*, its short stretch with the lowest hash, and only suffixes that begin at
 anchors are indexed. Equal windows pick the same anchor, so no repeat is lost (Schleimer, Wilkerson
 and Aiken, 2003). Such a suffix travels as a *fragment*: cut off where its last window ends, and
-with the text back to where its first window begins. Repeats are decided on that text, not on hashes.
+with the text back to where its first window begins. Repeats are decided on that text itself.
 """

@@ -30,7 +30,7 @@ def remove_repeated_bytes(
 
     Earlier means in a document with a smaller ``doc_id``, or before it in the same one. Strings may
     overlap, and are judged on the input. ``min_bytes`` is 16 or more. The result has ``doc_id``,
-    ``n_bytes``, the maximal ``removed`` spans and the ``kept`` bytes, which need not be valid UTF-8.
+    ``n_bytes``, the maximal ``removed`` spans and the ``kept`` bytes, which may not be valid UTF-8.
     ``group_bytes`` and ``fan_out`` size the tasks and never change it.
 
     A null text is empty. Rows that share an id are one document, with the greatest text, and rows

@@ -100,7 +100,8 @@ def _bits_with_escapes(trie: ContextTrie, tokens: DataFrame) -> DataFrame:
         return F.when(above["found"], above).otherwise(below)
 
     def finish(last: Column) -> Column:
-        return last["bits"] + F.when(last["found"], 0).otherwise(F.log2(_SYMBOLS - last["followers"]))
+        uniform = F.log2(_SYMBOLS - last["followers"])
+        return last["bits"] + F.when(last["found"], 0).otherwise(uniform)
 
     zero = F.lit(0).cast("long")
     bits = F.aggregate(walk, state(F.lit(0.0), F.lit(False), zero, zero), descend, finish)

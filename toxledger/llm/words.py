@@ -8,7 +8,7 @@ import pyarrow as pa
 
 from toxledger.llm import arrays
 
-# For each byte, whether it belongs to a word: all but ASCII white space, or else only ASCII letters,
+# For each byte, whether it belongs to a word: all but ASCII white space, or only ASCII letters,
 # ASCII digits and the bytes of other characters.
 NON_SPACE = bytes(chr(byte) not in string.whitespace for byte in range(256))
 ALPHANUMERIC = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
