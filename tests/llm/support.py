@@ -1,7 +1,10 @@
 """Small corpora for the tests. All their texts are made up."""
 
 import random
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tests.support import frame
@@ -60,3 +63,23 @@ def by_id(result: DataFrame) -> dict[int, Row]:
 def utf8(text: str | None) -> bytes:
     """The bytes of a text, where null is empty."""
     return (text or "").encode()
+
+
+def write_corpus(folder: Path, docs: list[tuple], items: list[tuple], extra: str = "") -> str:
+    """Write rows of an id and a text as ``documents``, ``pages`` and ``benchmark``.
+
+    Each of the space-separated ``extra`` names becomes a further column that holds its own name.
+    """
+    pages = [(key, None, text and f"<article><p>{text}</article>") for key, text in docs]
+    tables = {
+        "documents": ("doc_id text", docs),
+        "pages": ("page_id url html", pages),
+        "benchmark": ("item_id text", items),
+    }
+    folder.mkdir(exist_ok=True)
+    for name, (columns, values) in tables.items():
+        key, *others = names = f"{columns} {extra}".split()
+        schema = pa.schema({key: pa.int64()} | dict.fromkeys(others, pa.string()))
+        lines = [dict(zip(names, (*row, *extra.split()))) for row in values]
+        pq.write_table(pa.Table.from_pylist(lines, schema), folder / f"{name}.parquet")
+    return str(folder)

@@ -24,6 +24,9 @@ from toxledger.llm.scoring.unigrams import unigram_scores
 from toxledger.sources.scratch import materialize
 from toxledger.sources.tables import read_table
 
+# DuckDB statements that define the exact parts of these results.
+SQL_FOLDER = Path(__file__).parent / "sql"
+
 
 def multilingual_ranks(folder: str | None = None) -> Path:
     """The rank file for many languages, in ``folder`` or else in ``TOKENIZER_DIR``."""
