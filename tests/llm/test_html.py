@@ -41,6 +41,8 @@ LAYOUTS = {
         today</div><p>No.<p>{SECOND}<form><p>Sign up for news</p><input></form></article>""",
     "wrapper": f"""<div class="page with-sidebar"><nav>{MENU}</nav><article>{ARTICLE}</article>
         <div class=sidebar>{REMARK}</div></div>""",
+    "line breaks": f"""<div class=nav>{MENU}</div><div id=content><h2>Flood</h2>{FIRST}<br>No.<br>
+        <br>{SECOND}</div><ol class=commentlist><li>{REMARK}<li>{REMARK}</ol>""",
     "flat": f"<body><nav>{MENU}</nav>{ARTICLE}<footer>{REMARK}</footer></body>",
     "bare": ARTICLE,
 }
@@ -49,7 +51,7 @@ LAYOUTS = {
 @pytest.mark.parametrize(
     "page, blocks",
     [
-        ("<p>a &amp;\n b&nbsp;&#233;<b>c</b><br>d<p>e", ["a & b éc d", "e"]),
+        ("<p>a &amp;\n b&nbsp;&#233;<b>c</b><br>d<p>e", ["a & b éc", "d", "e"]),
         ("<script>x='</p>'</script><style>p{}</style><!-- no --><title>t</title>a", ["a"]),
         ("<div>a<p hidden>b<p>c</div>d<span style='display: none'>e</span>", ["a", "c", "d"]),
         ("<ul><li>a<ul><li>b</ul>c<li>d</ul></div></p><![endif]>", ["a", "b", "c", "d"]),

@@ -9,7 +9,11 @@ from dataclasses import dataclass
 import numpy as np
 
 _BINS = 32
-_REGULARIZATION = 1.0
+_REGULARIZATION = 5.0
+
+# Each tree sees only this share of the features, so that no single cue is relied on.
+_FEATURE_SHARE = 0.35
+_MIN_FEATURES = 8
 
 # Examples that are predicted this well no longer take part in choosing splits.
 _NEGLIGIBLE_GRADIENT = 3e-3
@@ -32,7 +36,7 @@ class BoostedTrees:
 
 
 def fit_boosted_trees(
-    examples: np.ndarray, labels: np.ndarray, trees: int = 50, depth: int = 6, rate: float = 0.4
+    examples: np.ndarray, labels: np.ndarray, trees: int = 80, depth: int = 7, rate: float = 0.3
 ) -> BoostedTrees:
     """Fit by Newton steps on the logistic loss. ``examples`` has a row per feature."""
     levels = np.arange(1, _BINS) / _BINS
@@ -41,12 +45,15 @@ def fit_boosted_trees(
     bins = np.array([np.searchsorted(*pair) for pair in zip(edges, examples)], np.uint8)
     edges = np.pad(edges, [(0, 0), (0, 1)], constant_values=np.inf)
 
-    scores, fitted = np.zeros(len(labels)), []
+    scores, fitted, chance = np.zeros(len(labels)), [], np.random.default_rng(0)
     for _ in range(trees):
         predicted = 1 / (1 + np.exp(-scores))
         gradients, curvatures = labels - predicted, predicted * (1 - predicted)
         active = np.abs(gradients) > _NEGLIGIBLE_GRADIENT
-        features, cuts = _grow(bins[:, active], gradients[active], curvatures[active], depth)
+        seen = chance.permutation(len(bins))[: max(_MIN_FEATURES, int(_FEATURE_SHARE * len(bins)))]
+        sample = bins[seen].compress(active, axis=1)
+        chosen, cuts = _grow(sample, gradients[active], curvatures[active], depth)
+        features = seen[chosen]
         thresholds = edges[features, cuts]
         reached = _leaf_numbers(examples, features, thresholds)
         gradient, curvature = (np.bincount(reached, w, 1 << depth) for w in (gradients, curvatures))

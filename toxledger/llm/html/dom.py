@@ -75,6 +75,9 @@ _HINTS = {
     for word in words.split()
 }
 
+# Longer words also count within compounds such as "commentlist".
+_LONG_HINT_WORD = re.compile("|".join(sorted((w for w in _HINTS if len(w) > 4), reverse=True)))
+
 
 class Forest(NamedTuple):
     """The nodes of some pages in document order, so that a subtree runs from a node to its end.
@@ -122,9 +125,7 @@ class _TreeBuilder(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _VOID:
-            if tag == "br":
-                self.handle_data(" ")
-            elif tag == "hr":
+            if tag in ("br", "hr"):
                 self._end_block()
             return
         self._end_implied(tag)
@@ -207,4 +208,5 @@ def _read_attributes(attrs: list[tuple[str, str | None]]) -> tuple[int, bool]:
 
 @lru_cache(maxsize=4_096)
 def _hints_in(value: str) -> int:
-    return sum({_HINTS.get(word.lower(), 0) for word in _ATTRIBUTE_WORD.findall(value)})
+    words = [*_ATTRIBUTE_WORD.findall(value), *_LONG_HINT_WORD.findall(value.lower())]
+    return sum({_HINTS.get(word.lower(), 0) for word in words})

@@ -19,7 +19,7 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees | None = None) -> Da
     """Add the article of every whole ``html`` as ``text``, without menus, adverts or comments.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
-    joined by line breaks. The default ``model`` is :func:`layout_model`.
+    joined by line breaks. A ``<br>`` ends a block. The default ``model`` is :func:`layout_model`.
 
     A null or empty page, or one without an article, gives an empty text. Every row is handled by
     itself, whatever its id, and nothing is shuffled. Other columns are kept, except ``text``.
@@ -42,7 +42,7 @@ def fit_content_model(labelled: DataFrame, max_pages: int = 1_000) -> BoostedTre
 
 
 @cache
-def layout_model(pages: int = 800) -> BoostedTrees:
+def layout_model(pages: int = 1_500) -> BoostedTrees:
     """A model trained on that many made-up pages in common layouts."""
     return _fit(example_pages(pages))
 

@@ -5,6 +5,8 @@ import numpy as np
 from toxledger.llm import arrays
 from toxledger.llm.html.dom import BLOCK_KINDS, KIND_NUMBERS, Forest, Hint
 
+_ENCLOSING_KINDS = ("article", "header", "form", "furniture", "list")
+
 
 class Trees:
     """Sums and searches over all nodes of a forest at once, in time that ignores its depth."""
@@ -66,19 +68,18 @@ def node_features(forest: Forest) -> np.ndarray:
     plain_chars = np.where(in_clutter, 0, own_chars - forest.link_chars)
     plain = trees.below(plain_chars)
 
-    # The core is the element with the most plain text directly in its children.
     title = trees.best_of_page(is_text * is_kind["title"] * (1 + ~in_clutter + in_content))
     has_title = titles[trees.roots] > 0
-    weight = plain_chars * (1 + in_content + 4 * trees.above(is_body)) * (1 + is_kind["paragraph"])
-    gathered = np.bincount(trees.parents[trees.parents], weight, len(weight))
-    core = trees.best_of_page(gathered)
+    bodies = trees.above(is_body) + trees.above(is_content & trees.contains(trees.nodes, title))
+    core = _densest(trees, plain_chars * (1 + in_content + 4 * bodies) * (1 + is_kind["paragraph"]))
+    titled_core = trees.nearest(trees.contains(trees.nodes, np.where(has_title, title, core)))[core]
 
     columns = [
         is_text,
         *is_kind.values(),
         *has_hint.values(),
         *(trees.above(flags & ~is_text) for flags in has_hint.values()),
-        *(trees.above(is_kind[kind]) > 0 for kind in ("header", "form", "furniture", "list")),
+        *(trees.above(is_kind[kind]) > 0 for kind in _ENCLOSING_KINDS),
         trees.above(~is_text),
         chars,
         blocks,
@@ -103,13 +104,26 @@ def node_features(forest: Forest) -> np.ndarray:
         trees.contains(clutter, core),
         trees.contains(clutter, title),
         *_relative_place(trees, core),
+        *_relative_place(trees, titled_core),
+        *_relative_place(trees, trees.nearest(is_content)[core]),
         *_relative_place(trees, trees.parents[title]),
+        trees.contains(trees.nodes, title),
         *_sibling_statistics(forest.parents, [chars, link_density, is_kind["paragraph"]]),
         _ratio(chars, chars[trees.parents]),
     ]
     return np.array(columns, np.float32)
 
 
+def _densest(trees: Trees, weights: np.ndarray) -> np.ndarray:
+    """The element of each page with the most text close below it. Deeper text counts less."""
+    gathered, ancestors = np.zeros(len(weights)), trees.parents
+    for share in (1, 0.6, 0.4):
+        above_root = ancestors == trees.parents[ancestors] if share < 1 else False
+        ancestors = trees.parents[ancestors]
+        gathered += share * np.bincount(ancestors, np.where(above_root, 0, weights), len(weights))
+    return trees.best_of_page(gathered)
+
+
 def _relative_place(trees: Trees, landmark: np.ndarray) -> list[np.ndarray]:
     return [
         trees.contains(landmark, trees.nodes),

@@ -4,8 +4,8 @@ The features never look at words, so the text is filler. What varies is what the
 attribute words, nesting, links and lengths.
 """
 
+import itertools
 import random
-import string
 from collections.abc import Callable, Iterator
 
 from toxledger.llm.html.dom import CLUTTER_WORDS, COMMENT_WORDS, CONTENT_WORDS
@@ -24,22 +24,28 @@ class _Page:
         self._chance = chance
         self._semantic, self._named = chance.choice([(1, 0), (1, 0.6), (0.6, 1), (0, 1), (0, 0)])
         self._longest = chance.choice([4, 15, 60, 150]) if self._semantic or self._named else 120
-        self._paragraph_tag = "div" if self._odds(0.12) else "p"
+        self._paragraph_tag = chance.choices(["p", "div", "br"], [8, 1, 1])[0]
+        self._anonymous = self._tabular = False
+        self._serial_numbers = itertools.count()
         self.lines: list[str] = []
 
     def html(self) -> str:
         if self._odds(0.06):
             return self._only_article()
-        top = self._some(self._masthead, self._menu, self._notice, self._notice)
-        middle = [self._article() + self._some(self._comments, self._link_box, odds=0.3)]
+        article = self._article()
+        # Some sites mark their article, but name everything else in words of their own.
+        self._anonymous = self._odds(0.15)
+        middle = [article + self._some(self._comments, self._link_box, odds=0.3)]
         middle.insert(self._chance.randrange(2), self._some(self._sidebar, self._notice, odds=0.3))
-        bottom = self._some(self._comments, self._form, self._notice, odds=0.2)
+        self._tabular = not self._semantic and self._odds(0.3)
+        top = self._some(self._masthead, self._menu, self._notice, self._notice)
+        bottom = self._some(self._teasers, self._comments, self._form, self._notice, odds=0.2)
         bottom += self._some(self._footer, odds=0.85)
         body = "".join(middle)
         for _ in range(self._chance.randrange(3)):
             body = self._wrapper(body)
         page = top + body + bottom
-        if not self._semantic and self._odds(0.25):
+        if self._tabular:
             rows = ("<tr><td>" + "<td>".join(cells) for cells in ([top], middle, [bottom]))
             page = self._tag("table", "".join(rows))
         return f"<html><body>{self._wrapper(page) if self._odds(0.3) else page}</body></html>"
@@ -51,15 +57,21 @@ class _Page:
     def _article(self) -> str:
         level = self._chance.choice("1111112 ")
         title = f"<h{level}>{self._line(12)}</h{level}>" if level != " " else ""
-        if level == "1" and self._semantic == 1 and self._odds(0.2):
-            title = f"<header>{title}</header>"
-        body = self._paragraph() + self._repeat(self._passage, 0, self._chance.choice([1, 6, 20]))
-        if self._odds(0.3):
-            body = self._box("div", CONTENT_WORDS, body)
+        if level == "1" and self._odds(0.35):
+            title = self._box("header", "header", title)
+        first, further = self._paragraph, self._passage
+        if self._odds(0.15):
+            first = further = self._section
+        body = first() + self._repeat(further, 0, self._chance.choice([1, 6, 20]))
+        hinted = True
+        if self._odds(0.35):
+            body, hinted = self._box("div", CONTENT_WORDS, body), self._odds(0.6)
+        if self._named and self._odds(0.2):
+            body = self._tag("div", self._tag("div", body) + self._sidebar())
         ending = self._some(self._link_box, odds=0.2)
         if self._semantic or self._named:
             ending += self._some(self._comments, self._footer, self._form, odds=0.15)
-        return self._box("article article main", CONTENT_WORDS, title + body + ending)
+        return self._box("article article main", CONTENT_WORDS, title + body + ending, hinted)
 
     def _passage(self) -> str:
         kind = self._chance.randrange(30)
@@ -73,13 +85,17 @@ class _Page:
         if kind == 4:
             return self._tag("table", self._repeat(self._table_row, 1, 3))
         if kind == 5:
-            return self._tag("section div", self._repeat(self._paragraph, 1, 4))
+            return self._section()
         if kind == 6:
             return self._paragraph() + self._line(self._longest) + self._paragraph()
         if kind < 9 and (self._semantic or self._named):
             return self._notice()
         return self._paragraph()
 
+    def _section(self) -> str:
+        inner = self._repeat(self._paragraph, 1, 3)
+        return self._tag("section div", self._tag("div", inner) if self._odds(0.4) else inner)
+
     def _table_row(self) -> str:
         return self._tag("tr", self._repeat(lambda: self._tag("td", self._line(4)), 2, 3))
 
@@ -88,6 +104,10 @@ class _Page:
         if len(words) > 4 and self._odds(0.3):
             length = self._chance.randint(1, min(8, len(words) // 2))
             words[-length:] = [self._tag("a", " ".join(words[-length:]))]
+        if self._paragraph_tag == "br":
+            return " ".join(words) + "<br>"
+        if self._odds(0.05):
+            words.append(f"<br>{self._line(self._longest)}")
         return self._tag(self._paragraph_tag, " ".join(words))
 
     def _masthead(self) -> str:
@@ -110,6 +130,13 @@ class _Page:
         heading = self._some(lambda: self._tag("h2 h3", self._words(3)))
         return self._box("aside", CLUTTER_WORDS, heading + teasers + self._some(self._link_box))
 
+    def _teasers(self) -> str:
+        def teaser() -> str:
+            return self._tag("div li article", self._tag("h3", self._link(9)) + self._remark(30))
+
+        teasers = self._tag("h2", self._words(3)) + self._repeat(teaser, 2, 4)
+        return self._box("section aside", CLUTTER_WORDS, teasers, hinted=self._odds(0.5))
+
     def _footer(self) -> str:
         return self._box("footer", CLUTTER_WORDS, self._remark(40) + self._some(self._menu))
 
@@ -135,9 +162,13 @@ class _Page:
 
     def _box(self, tags: str, words: str, inner: str, hinted: bool = True) -> str:
         """An element that tells its role by tag or class, as far as the style of the page does."""
+        if self._anonymous and words != CONTENT_WORDS:
+            hinted = False
         tag = self._chance.choice(tags.split()) if hinted and self._odds(self._semantic) else "div"
         needs_name = tag in ("div", "section", "li") and (self._semantic or self._named)
         named = hinted and (needs_name or self._odds(self._named))
+        if self._tabular and not named and self._odds(0.7):
+            return f"{inner}<br>"
         name = self._chance.choice(words.split()) if named else "box"
         if named and words != CONTENT_WORDS and self._odds(0.15):
             name = f"{self._chance.choice(CONTENT_WORDS.split())}-{name}"
@@ -161,8 +192,9 @@ class _Page:
         return self.lines[-1]
 
     def _words(self, longest: int) -> str:
-        lengths = self._chance.choices(range(3, 9), k=self._chance.randint(1, longest))
-        return " ".join("".join(self._chance.choices(string.ascii_letters, k=n)) for n in lengths)
+        """Filler that begins with a word of its own, so that no two blocks are equal."""
+        first = f"{next(self._serial_numbers):x}" + "z" * self._chance.randrange(7)
+        return first + " lorem" * self._chance.randrange(longest)
 
     def _tag(self, tags: str, inner: str) -> str:
         tag = self._chance.choice(tags.split())
