@@ -31,6 +31,7 @@ FAN_OUT = 1_024
 
 _RUN_BYTES = 16 << 20
 _CROWDED_AT_ONCE = 500
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # A piece holds fragments or, if it is settled, spans that are known to be repeats.
 _PIECES = pa.schema({"group": pa.int64(), "settled": pa.bool_(), "content": pa.binary()})
@@ -57,7 +58,7 @@ def with_repeats(docs: DataFrame, index: SuffixIndex, group_bytes: int, fan_out:
     while level.ranges < plan.groups:
         level = _Level(index, plan.groups, min(level.ranges * fan_out, plan.groups))
         pieces = _per_group(pieces, level.forward, _PIECES)
-    return with_span_ends(docs, materialize(_per_group(pieces, level.finish, SPANS)))
+    return with_span_ends(docs, _store_and_release(_per_group(pieces, level.finish, SPANS)))
 
 
 @dataclass(frozen=True)
@@ -127,6 +128,17 @@ def _per_group(pieces: DataFrame, step: Callable, schema: pa.Schema) -> DataFram
     return pieces.groupBy("group").applyInArrow(apply, from_arrow_schema(schema))
 
 
+def _store_and_release(spans: DataFrame) -> DataFrame:
+    """Store the spans, and let Spark free the exchange before the texts are shuffled to them."""
+    settings = spans.sparkSession.conf
+    before = settings.get(_FREE_SHUFFLES)
+    settings.set(_FREE_SHUFFLES, "true")
+    try:
+        return materialize(spans)
+    finally:
+        settings.set(_FREE_SHUFFLES, before)
+
+
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     waiting, size = [], 0
     for batch in filter(len, batches):
