@@ -34,7 +34,7 @@ _CROWDED_AT_ONCE = 500
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # A piece holds fragments or, if it is settled, spans that are known to be repeats.
-_PIECES = pa.schema({"group": pa.int64(), "settled": pa.bool_(), "content": pa.binary()})
+_PIECES = pa.schema({"group": pa.int32(), "settled": pa.bool_(), "content": pa.binary()})
 _ROUTED = FRAGMENTS.append(pa.field("route", pa.uint32()))
 
 
@@ -57,8 +57,9 @@ def with_repeats(docs: DataFrame, index: SuffixIndex, group_bytes: int, fan_out:
     pieces = docs.mapInArrow(send, from_arrow_schema(_PIECES))
     while level.ranges < plan.groups:
         level = _Level(index, plan.groups, min(level.ranges * fan_out, plan.groups))
-        pieces = _per_group(pieces, level.forward, _PIECES)
-    return with_span_ends(docs, _store_and_release(_per_group(pieces, level.finish, SPANS)))
+        pieces = _per_group(pieces, 2 * plan.groups, level.forward, _PIECES)
+    spans = _per_group(pieces, plan.groups, level.finish, SPANS)
+    return with_span_ends(docs, _store_and_release(spans))
 
 
 @dataclass(frozen=True)
@@ -119,13 +120,16 @@ class _Level:
             yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_ROUTED)))
 
 
-def _per_group(pieces: DataFrame, step: Callable, schema: pa.Schema) -> DataFrame:
+def _per_group(pieces: DataFrame, groups: int, step: Callable, schema: pa.Schema) -> DataFrame:
+    """Apply ``step`` to each of at most so many ``groups``, in a task of its own."""
+
     def apply(group: pa.Table) -> pa.Table:
         settled = group["settled"].to_pylist()
         runs = [_unpack(content) for content, done in zip(group["content"], settled) if not done]
         return pa.Table.from_batches(step(runs, group.filter(settled)), schema)
 
-    return pieces.groupBy("group").applyInArrow(apply, from_arrow_schema(schema))
+    dealt = pieces.repartitionById(groups, "group")
+    return dealt.groupBy("group").applyInArrow(apply, from_arrow_schema(schema))
 
 
 def _store_and_release(spans: DataFrame) -> DataFrame:
