@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from toxledger.llm import arrays
 from toxledger.llm.documents import distinct_documents
+from toxledger.llm.packing import pack, unpack
 from toxledger.llm.repeats.fragments import FRAGMENTS, SuffixIndex, collapse_copies, maximal_repeats
 from toxledger.llm.repeats.partitioning import all_fragments, plan_partitioning
 from toxledger.llm.repeats.spans import SPANS, with_span_ends
@@ -87,7 +88,7 @@ class _Level:
 
     def finish(self, runs: list[pa.RecordBatch], settled: pa.Table) -> Iterator[pa.RecordBatch]:
         """The spans that a final group finds, and those that it was handed."""
-        yield from map(_unpack, settled["content"])
+        yield from map(unpack, settled["content"])
         if runs:
             yield maximal_repeats(self.index, self.index.merge(runs))
 
@@ -102,10 +103,10 @@ class _Level:
 
         rows, salts = [], math.ceil(self.groups / self.ranges)
         for start, end in pairwise([*starts, len(run)]):
-            content = _pack(run[start:end])
+            content = pack(run[start:end])
             rows.append((int(ranges[start]) * salts + zlib.crc32(content) % salts, False, content))
         if len(copies):
-            content = _pack(copies)
+            content = pack(copies)
             rows.append((zlib.crc32(content) % self.groups, True, content))
         return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_PIECES)))
 
@@ -125,7 +126,7 @@ def _per_group(pieces: DataFrame, groups: int, step: Callable, schema: pa.Schema
 
     def apply(group: pa.Table) -> pa.Table:
         settled = group["settled"].to_pylist()
-        runs = [_unpack(content) for content, done in zip(group["content"], settled) if not done]
+        runs = [unpack(content) for content, done in zip(group["content"], settled) if not done]
         return pa.Table.from_batches(step(runs, group.filter(settled)), schema)
 
     dealt = pieces.repartitionById(groups, "group")
@@ -153,16 +154,3 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield run
     if waiting:
         yield pa.concat_batches(waiting)
-
-
-def _pack(batch: pa.RecordBatch) -> bytes:
-    sink = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
-        writer.write_batch(batch)
-    return sink.getvalue().to_pybytes()
-
-
-def _unpack(content: pa.BinaryScalar) -> pa.RecordBatch:
-    options = pa.ipc.IpcReadOptions(use_threads=False)
-    return pa.ipc.open_stream(content.as_py(), options=options).read_next_batch()
