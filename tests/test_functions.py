@@ -1,6 +1,7 @@
 """Column expressions, against cases worked out by hand and against Python's own rules."""
 
 import random
+import sys
 from datetime import UTC, datetime
 
 import pytest
@@ -68,11 +69,25 @@ def test_only_finite_decimals_are_numbers(check):
 
 def test_one_decimal_agrees_with_python(check):
     values = [step / 200 for step in range(20_000)] + [1234567.25, 1e15, 0.049999, 9.95]
+    values += [2.0**53 + 2, 1.2345678901234567e17, 123456789012345678901234.0]
     check(numbers.one_decimal, {value: f"{value:.1f}" for value in values}, "double")
 
 
 def test_whole_part_cuts_toward_zero_and_never_fails(check):
-    check(numbers.whole_part, {2.5: 2, -2.5: -2, -0.5: 0, 1e30: 2**63 - 1, None: None}, "double")
+    check(numbers.whole_part, {2.5: 2, -2.5: -2, -0.5: 0, 1e30: 1e30, None: None}, "double")
+
+
+def test_whole_digits_are_exact_at_every_magnitude(check):
+    rng = random.Random(1)
+    values = [float(int(rng.uniform(-1, 1) * 2.0**power)) for power in range(0, 1024, 3)]
+    values += [2.0**63, -(2.0**63), 2.0**63 - 1024, 1e19, 1e22, sys.float_info.max]
+    digits = {value: str(int(value)) for value in values}
+    check(numbers.whole_digits, digits | {None: None}, "double")
+
+
+def test_plain_decimals_have_no_exponent(check):
+    cases = {3.0: "3.0", 1e7: "10000000.0", -12345678.25: "-12345678.25", -5.25e-4: "-0.000525"}
+    check(numbers.plain_decimal, cases | {1e-5: "0.00001", 1.05e8: "105000000.0"}, "double")
 
 
 def test_month_is_taken_in_utc(check):

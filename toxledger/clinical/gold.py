@@ -36,15 +36,17 @@ SCORED_COLUMNS = (
 )
 _SCORED_NUMBERS = ("dose_range", "total_sample_size")
 
-# The types of the two columns that hold JSON text.
-TOP_EVENTS_TYPE = "array<struct<name: string, frequency_pct: double, grade: bigint>>"
+# The types of the two columns that hold JSON text. A grade may have more digits than a bigint.
+TOP_EVENTS_TYPE = "array<struct<name: string, frequency_pct: double, grade: string>>"
 HISTOGRAM_TYPE = "map<string, bigint>"
 
 
 def completeness_score(drugs: DataFrame) -> Column:
     """How many of the scored columns are filled. Empty text and zero count."""
     scored = select_present(drugs, SCORED_COLUMNS).columns
-    return sum((F.col(name).isNotNull().cast("int") for name in scored), F.lit(0))
+    # In an ordering, a plain 0 would be taken for the position of a column.
+    zero = F.lit(False).cast("int")
+    return sum((F.col(name).isNotNull().cast("int") for name in scored), zero)
 
 
 def with_score(drugs: DataFrame) -> DataFrame:
@@ -172,7 +174,7 @@ def unpack_events(gold: DataFrame) -> DataFrame:
         (F.col("position") + 1).alias("event_no"),
         F.col("event.name").alias("ae_name"),
         "event.frequency_pct",
-        "event.grade",
+        F.col("event.grade").try_cast("long").alias("grade"),
         F.try_element_at("histogram", F.concat(F.lit("grade_"), "event.grade")).alias("grade_rows"),
     )
 

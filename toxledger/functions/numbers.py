@@ -1,5 +1,7 @@
 """Lenient parsing, rounding and formatting of numbers."""
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,10 +30,56 @@ def percent(part: Column, whole: Column) -> Column:
 
 
 def whole_part(number: Column) -> Column:
-    """``number`` cut toward zero, as a bigint. Unlike a cast, it never fails on a huge value."""
-    return F.when(number < 0, F.ceil(number)).otherwise(F.floor(number))
+    """``number`` cut toward zero. It stays a double, so no value is too large."""
+    return number - number % 1
+
+
+def whole_digits(whole: Column) -> Column:
+    """The exact decimal digits of a whole double, however large it is."""
+    huge = F.concat(F.when(whole < 0, "-").otherwise(""), _long_multiplication(F.abs(whole)))
+    return F.when(F.abs(whole) >= 2.0**63, huge).otherwise(whole.cast("long").cast("string"))
 
 
 def one_decimal(number: Column) -> Column:
     """Plain text with one decimal, rounded from the exact binary value: 0.35 gives ``0.3``."""
-    return F.replace(F.format_number(number, 1), F.lit(","))
+    has_no_fraction = F.abs(number).between(2.0**53, sys.float_info.max)
+    rounded = F.replace(F.format_number(number, 1), F.lit(","))
+    return F.when(has_no_fraction, F.concat(whole_digits(number), F.lit(".0"))).otherwise(rounded)
+
+
+def plain_decimal(number: Column) -> Column:
+    """The digits that a cast gives, but never with an exponent: ``1.0E7`` is ``10000000.0``."""
+    text = number.cast("string")
+    exponent = F.substring_index(text, "E", -1).try_cast("int")
+    digits = F.regexp_replace(text, r"0*E.*|[-.]", "")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    padded = F.concat(digits, F.repeat(F.lit("0"), exponent + 2 - F.length(digits)))
+    plain = F.when(exponent < 0, small).otherwise(F.overlay(padded, F.lit("."), exponent + 2, 0))
+    sign = F.when(number < 0, "-").otherwise("")
+    return F.when(text.contains("E"), F.concat(sign, plain)).otherwise(text)
+
+
+def _long_multiplication(huge: Column) -> Column:
+    """The digits of a double from 2^63 on, as a bigint times a power of two.
+
+    Spark has no integer that wide, so the product is worked out in groups of nine digits, lowest
+    first. Each step multiplies by at most 2^29 and moves every carry on by one group.
+    """
+    base, groups, bits = 10**9, 35, 29
+    exponent = F.floor(F.log2(huge)).cast("int") - 60
+    zeros = F.array_repeat(F.lit(0).cast("long"), groups - 1)
+    start = F.array_prepend(zeros, (huge / F.pow(2.0, exponent)).cast("long"))
+
+    def multiply(number: Column, step: Column) -> Column:
+        doublings = F.when(step >= 0, F.least(exponent - step * bits, F.lit(bits)))
+        factor = F.pow(2.0, F.greatest(doublings, F.lit(0))).cast("long")
+
+        def with_carry(group: Column, place: Column) -> Column:
+            below = F.zeroifnull(F.get(number, place - 1)) * factor
+            return group * factor % base + F.call_function("div", below, F.lit(base))
+
+        return F.transform(number, with_carry)
+
+    product = F.aggregate(F.sequence(F.lit(-2), F.lit(2 * groups)), start, multiply)
+    written = F.transform(F.reverse(product), lambda group: F.lpad(group.cast("string"), 9, "0"))
+    return F.ltrim(F.array_join(written, ""), F.lit("0"))
