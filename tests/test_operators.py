@@ -67,7 +67,9 @@ def test_side_by_side_and_lookup_match_null_keys(spark):
 
 
 @pytest.mark.parametrize("block_size", [1, 4, 1000])
-def test_fan_out_equals_a_plain_join(spark, rng, block_size):
+@pytest.mark.parametrize("split_keys", [1, 10_000])
+def test_fan_out_equals_a_plain_join(spark, rng, monkeypatch, block_size, split_keys):
+    monkeypatch.setattr(joins, "_MAX_SPLIT_KEYS", split_keys)
     facts = frame(spark, "key string, fact int", [(rng.choice(KEYS), i % 30) for i in range(40)])
     members = frame(spark, "key string, member int", [(rng.choice(KEYS), i) for i in range(50)])
     joined = joins.fan_out(facts, members, "key", block_size)

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from toxledger.operators.rows import filter_computed, union_all
+from toxledger.operators.rows import filter_computed, union_all, without_nulls
+from toxledger.sources.scratch import materialize
 
 # How many members of one key a single row meets in one task of a many-to-many join.
 BLOCK_SIZE = 64
@@ -14,8 +15,8 @@ BLOCK_SIZE = 64
 # is joined whole, so this bounds a broadcast and never the result.
 _MAX_SPLIT_KEYS = 10_000
 
-# The number of leading characters by which a pattern is indexed in a substring join.
-_ANCHOR_LENGTH = 6
+# A substring join indexes each pattern by a stretch of the greatest of these lengths that fits.
+_ANCHOR_LENGTHS = (0, 1, 2, 4, 8, 16, 32)
 
 
 def lookup(rows: DataFrame, table: DataFrame, *key: str, how: str = "left") -> DataFrame:
@@ -80,16 +81,58 @@ def probe(probes: DataFrame, index: DataFrame, key: Sequence[str], verify: Colum
 def substring_join(
     texts: DataFrame, text: str, patterns: DataFrame, pattern: str, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Pair each text with every pattern that occurs in it literally and agrees on ``by``.
+    """Pair each text with every pattern that occurs in it literally and agrees on ``by``."""
+    return substring_candidates(texts, text, patterns, pattern, by).where(F.contains(text, pattern))
 
-    Instead of testing all combinations, patterns are indexed by their first few characters and
-    each text looks up every stretch of that length which it holds.
+
+def substring_candidates(
+    texts: DataFrame, text: str, patterns: DataFrame, pattern: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """The pairs that :func:`substring_join` has to test.
+
+    A pattern is indexed by the stretch of it that the fewest other patterns have, so names that
+    differ only in a serial number are told apart. Each text looks up all its stretches.
+    """
+
+    def stretches(column: str, length: int) -> Column:
+        return F.regexp_extract_all(column, F.lit(f"(?s)(?=(.{{{length}}}))"), 1)
+
+    def with_anchors(table: DataFrame, anchors: Column) -> DataFrame:
+        exploded = table.withColumn("_anchor", F.explode(F.array_distinct(anchors)))
+        return exploded.withColumn("_anchor", F.struct(*by, "_anchor"))
+
+    fitting = F.filter(F.lit(list(_ANCHOR_LENGTHS)), lambda length: length <= F.length(pattern))
+    patterns, own_length = without_nulls(patterns, pattern, *by), F.array_max(fitting)
+    lengths = patterns.agg(F.collect_set(own_length)).first()[0] or [0]
+
+    own = F.coalesce(*(F.when(own_length == n, stretches(pattern, n)) for n in lengths))
+    options = with_anchors(patterns.select(*by, pattern), own)
+    counted = lookup(options, options.groupBy("_anchor").count().hint("merge"), "_anchor")
+    rarest = F.min(F.struct("count", "_anchor"))["_anchor"].alias("_anchor")
+    index = lookup(patterns, counted.groupBy(*by, pattern).agg(rarest), *by, pattern).drop(*by)
+    probes = with_anchors(texts, F.concat(*(stretches(text, length) for length in lengths)))
+    return fan_out(probes, materialize(index), "_anchor").drop("_anchor")
+
+
+def connected_pairs(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+    """Those ``pairs`` (a, c) for which some b is paired with a in ``left`` and c in ``right``.
+
+    Each table has two columns, matched by name, and distinct rows. From every (a, b), the search
+    follows whichever is shorter: the pairs asked about a, or the rows of b. So neither a common a
+    nor a crowded b is multiplied out.
     """
-    anchored = patterns.withColumn("_anchor", F.substring(pattern, 1, _ANCHOR_LENGTH))
-    lengths = anchored.agg(F.collect_set(F.length("_anchor"))).first()[0]
-    stretches = [
-        F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))"), 1)
-        for length in lengths or [_ANCHOR_LENGTH]
+    (a,), (b,) = (set(left.columns) & set(other.columns) for other in (pairs, right))
+    (c,) = set(right.columns) - {b}
+    pairs = materialize(pairs)
+    right = materialize(lookup(right, pairs.select(c).distinct(), c, how="left_semi"))
+    for key, table, size in ((a, pairs, "_asked"), (b, right, "_held")):
+        left = lookup(left, table.groupBy(key).count().toDF(key, size), key, how="inner")
+    left = materialize(left)
+
+    asked = fan_out(left.where("_asked <= _held").select(a, b), pairs, a)
+    held = fan_out(left.where("_asked > _held").select(a, b), right, b)
+    found = [
+        lookup(asked, right, b, c, how="left_semi"),
+        lookup(held, pairs, a, c, how="left_semi"),
     ]
-    probes = texts.withColumn("_anchor", F.explode(F.array_distinct(F.concat(*stretches))))
-    return probe(probes, anchored, [*by, "_anchor"], F.contains(text, pattern)).drop("_anchor")
+    return union_all(found).select(*pairs.columns).distinct()
