@@ -8,6 +8,7 @@ from toxledger.functions.events import is_high_grade
 from toxledger.learning.tokens import (
     TRAINING,
     category_tokens,
+    grouped_tokens,
     magnitude,
     magnitude_tokens,
     row_role,
@@ -18,19 +19,16 @@ from toxledger.operators.joins import lookup
 from toxledger.operators.rows import filter_computed, without_nulls
 from toxledger.sources.scratch import materialize
 
-# A study's drugs are hashed into this many tokens, which bounds the tokens of any one study.
-_DRUG_TOKENS = 4096
-
 
 def _trains() -> Column:
     return F.col("row_role") == TRAINING
 
 
-def high_grade_chances(events: DataFrame) -> DataFrame:
+def high_grade_chances(events: DataFrame, feature_bits: int = 16) -> DataFrame:
     """For each ungraded or held-out event row, the chance that its grade is 3 or more.
 
     Rows that look alike to the model are counted first, so that training and scoring cost as much
-    as the different cases, not as the rows.
+    as the different cases, not as the rows. Tokens are hashed into 2 ** ``feature_bits`` features.
     """
     categories = ("ae_name_clean", "meddra_id", "is_serious")
     case = (*categories, "frequency")
@@ -53,26 +51,32 @@ def high_grade_chances(events: DataFrame) -> DataFrame:
     )
     training = without_nulls(cases, "label").withColumn("tokens", tokens)
     open_cases = cases.where(F.col("label").isNull()).withColumn("tokens", tokens)
-    scored = with_chances(training, open_cases, classes=2, feature_bits=16, shrinkage=3.0)
+    scored = with_chances(training, open_cases, 2, feature_bits, shrinkage=3.0)
     chances = scored.select(*case, F.col("chances")[1].alias("probability"))
     return lookup(rows.where(~_trains()), chances, *case).drop(*case)
 
 
-def termination_chances(records: DataFrame, drug_studies: DataFrame) -> DataFrame:
-    """For each unfinished or held-out study, the chance that it is terminated early."""
+def termination_chances(
+    records: DataFrame, drug_studies: DataFrame, feature_bits: int = 18
+) -> DataFrame:
+    """For each unfinished or held-out study, the chance that it is terminated early.
+
+    Drug names and all other tokens are hashed once, into 2 ** ``feature_bits`` features. That
+    should be well above the number of drugs, since drugs that collide share a coefficient.
+    """
     categories = ("trial_phase", "sponsor_type", "study_type")
     studies = latest_records(
         records.select("study_id", "row_no", "posted_at", "raw_status", "sample_size", *categories)
     )
-    drug_token = F.concat(F.lit("drug="), F.pmod(F.xxhash64("drug_name"), F.lit(_DRUG_TOKENS)))
-    drugs = drug_studies.groupBy("study_id").agg(F.collect_set(drug_token).alias("drugs"))
+    drug_token = F.concat(F.lit("drug="), "drug_name")
+    drugs = grouped_tokens(drug_studies, "study_id", drug_token, feature_bits)
 
     status = F.col("raw_status")
     terminated = F.when(status.isin("TERMINATED", "COMPLETED"), status == "TERMINATED")
     tokens = F.concat(
         category_tokens(*categories),
         magnitude_tokens(magnitude(F.col("sample_size"))),
-        F.coalesce("drugs", F.array()),
+        F.coalesce("tokens", F.array()),
     )
     rows = materialize(
         studies.join(drugs, "study_id", "left").select(
@@ -84,18 +88,16 @@ def termination_chances(records: DataFrame, drug_studies: DataFrame) -> DataFram
     )
     examples = {"label": F.col("was_terminated").cast("int"), "count": F.lit(1)}
     training = rows.where(_trains()).withColumns(examples)
-    scored = with_chances(
-        training, rows.where(~_trains()), classes=2, feature_bits=14, shrinkage=20
-    )
+    scored = with_chances(training, rows.where(~_trains()), 2, feature_bits, shrinkage=20)
     probability = F.col("chances")[1].alias("probability")
     return scored.select("study_id", "row_role", "was_terminated", probability)
 
 
-def organ_proposals(names: DataFrame) -> DataFrame:
+def organ_proposals(names: DataFrame, feature_bits: int = 12) -> DataFrame:
     """An organ system for each unmapped or held-out name, learned from the text of mapped names.
 
     ``names`` are the classified event names. Parts of words carry what was learned over to unseen
-    words, from ``gastric`` to ``gastritis``.
+    words, from ``gastric`` to ``gastritis``. They are hashed into 2 ** ``feature_bits`` features.
     """
     name = F.col("ae_name_clean")
     word_parts = F.regexp_extract_all(F.lower(name), F.lit(r"(?=(\p{L}{4}))"), 1)
@@ -113,7 +115,7 @@ def organ_proposals(names: DataFrame) -> DataFrame:
 
     label = F.array_position(systems, F.col("rule_organ_system")) - 1
     training = training.withColumns({"label": label, "count": F.lit(1)})
-    scored = with_chances(training, open_names, classes=len(seen), feature_bits=12, shrinkage=0.3)
+    scored = with_chances(training, open_names, len(seen), feature_bits, shrinkage=0.3)
     confidence = F.array_max("chances")
     choice = F.get(systems, (F.array_position("chances", confidence) - 1).cast("int"))
     return scored.select(

@@ -18,7 +18,6 @@ HOLDOUT = "holdout"
 # One labelled row in so many is held out.
 _HOLDOUT_EVERY = 5
 
-_MAX_DOUBLINGS = 24
 _ITERATIONS = 20
 
 
@@ -35,14 +34,14 @@ def category_tokens(*columns: str) -> Column:
 
 def magnitude(number: Column) -> Column:
     """How many doublings a number reaches. Null if it is unknown or negative."""
-    doublings = F.least(F.floor(F.log2(number + 1)), F.lit(_MAX_DOUBLINGS))
-    return F.when(number >= 0, doublings.cast("int"))
+    return F.when(number >= 0, F.floor(F.log2(number + 1)).cast("int"))
 
 
 def magnitude_tokens(doublings: Column) -> Column:
     """A token for each doubling up to a :func:`magnitude`, so that close numbers share most."""
-    steps = F.lit([f"magnitude>={step}" for step in range(_MAX_DOUBLINGS + 1)])
-    return F.coalesce(F.slice(steps, 1, doublings + 1), F.lit(["magnitude unknown"]))
+    steps = F.sequence(F.lit(0), doublings)
+    tokens = F.transform(steps, lambda step: F.concat(F.lit("magnitude>="), step))
+    return F.coalesce(tokens, F.lit(["magnitude unknown"]))
 
 
 def word_tokens(text: Column) -> Column:
@@ -50,6 +49,22 @@ def word_tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\p{L}+"), 0)
 
 
+def grouped_tokens(rows: DataFrame, key: str, token: Column, feature_bits: int) -> DataFrame:
+    """Each ``key``'s ``tokens``, with one for each feature that any of its tokens is hashed to.
+
+    A model of that width cannot tell this from all tokens, and no list outgrows the width.
+    """
+    hashed = _hasher(feature_bits).transform(rows.select(key, F.array(token).alias("tokens")))
+    feature = F.unwrap_udt("features")["indices"][0]
+    distinct = hashed.groupBy(key, feature).agg(F.min(F.col("tokens")[0]).alias("token"))
+    return distinct.groupBy(key).agg(F.collect_list("token").alias("tokens"))
+
+
+def _hasher(feature_bits: int) -> HashingTF:
+    width = 2**feature_bits
+    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=width, binary=True)
+
+
 def with_chances(
     training: DataFrame, rows: DataFrame, classes: int, feature_bits: int, shrinkage: float
 ) -> DataFrame:
@@ -66,9 +81,7 @@ def with_chances(
         shares = [(sizes.get(label, 0) + 1) / (total + classes) for label in range(classes)]
         return rows.withColumn("chances", F.lit(shares).cast("array<double>"))
 
-    hasher = HashingTF(
-        inputCol="tokens", outputCol="features", numFeatures=2**feature_bits, binary=True
-    )
+    hasher = _hasher(feature_bits)
     regression = LogisticRegression(
         weightCol="count",
         regParam=shrinkage / total,

@@ -12,20 +12,22 @@ from toxledger.operators.joins import lookup
 from toxledger.operators.ordered import collect_in_order, top_per_group
 from toxledger.sources.scratch import materialize
 
-# The most cells there can be, which bounds the pivots that are sent to every task.
-_MAX_CELLS = 20_000
-
 # A task compares at most about this many searching vectors with this many residents of a cell.
 _BLOCK_ROWS = 2_000
 
 
-def nearest_neighbors(points: DataFrame, k: int, probes: int = 8) -> DataFrame:
+def nearest_neighbors(
+    points: DataFrame, k: int, probes: int = 8, max_cells: int = 1_000_000
+) -> DataFrame:
     """For each ``point``, ``k`` other points: ``neighbor_no``, ``neighbor`` and true ``distance``.
 
     ``points`` holds a unique id and an array of doubles, and should be stored. Equal vectors are
     searched for once. About the square root of their number become pivots, every vector resides in
     the cell of its nearest pivot, and it searches the ``probes`` nearest cells. Each cell holds at
     least its pivot, so ``k`` neighbors are always found if there are that many.
+
+    ``max_cells`` bounds the pivots, which go to every task. With more distinct vectors than its
+    square, every vector is still searched for, but cells grow and the search slows down.
     """
     points = points.toDF("point", "vector")
     # However many points share a vector, no search can use more than k + 1 of them.
@@ -33,7 +35,8 @@ def nearest_neighbors(points: DataFrame, k: int, probes: int = 8) -> DataFrame:
     vectors = holders.agg(collect_in_order(F.col("point"), F.col("position")).alias("points"))
     vectors = materialize(vectors.withColumn("id", F.col("points")[0]))
 
-    hits = _search_cells(_with_cells(vectors.select("id", "vector"), max(probes, k + 1)), k + 1)
+    probing = _with_cells(vectors.select("id", "vector"), max(probes, k + 1), max_cells)
+    hits = _search_cells(probing, k + 1)
     closest = top_per_group(hits, ["id"], ["distance", "found"], k + 1, "position")
     candidates = lookup(closest, vectors.select(F.col("id").alias("found"), "points"), "found")
     entries = F.transform("points", lambda point: F.struct("distance", point.alias("neighbor")))
@@ -49,9 +52,9 @@ def nearest_neighbors(points: DataFrame, k: int, probes: int = 8) -> DataFrame:
     )
 
 
-def _with_cells(vectors: DataFrame, probes: int) -> DataFrame:
+def _with_cells(vectors: DataFrame, probes: int, max_cells: int) -> DataFrame:
     """A row for each of a vector's nearest cells. It resides in the one with ``probe_no`` 0."""
-    cell_count = min(math.isqrt(vectors.count()) + 1, _MAX_CELLS)
+    cell_count = min(math.isqrt(vectors.count()) + 1, max_cells)
     sample = vectors.orderBy(F.xxhash64("id"), "id").take(cell_count)
     shared = vectors.sparkSession.sparkContext.broadcast(np.array([row.vector for row in sample]))
     step = _BLOCK_ROWS**2 // cell_count + 1
