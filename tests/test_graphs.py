@@ -8,7 +8,6 @@ import numpy as np
 import pytest
 
 from tests.support import frame, rows
-from toxledger.operators import cooccurrence
 from toxledger.operators.cooccurrence import CoOccurrence
 from toxledger.operators.graphs import connected_components, trace_roots
 
@@ -75,11 +74,7 @@ def test_pairs_and_partners_are_exact_whatever_counts_as_crowded(
     ]
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 1000])
-def test_page_rank_equals_power_iteration_on_the_pair_weights(
-    monkeypatch, groups, members, broadcast_limit
-):
-    monkeypatch.setattr(cooccurrence, "_MAX_BROADCAST_SCORES", broadcast_limit)
+def test_page_rank_equals_power_iteration_on_the_pair_weights(groups, members):
     items = sorted({item for held in groups if len(held) > 1 for item in held})
     belongs = np.array([[item in held for held in groups] for item in items], dtype=float)
     weights = belongs @ belongs.T * (1 - np.eye(len(items)))

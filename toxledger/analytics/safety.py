@@ -4,6 +4,10 @@ Events belong to a study and not to an arm, so these figures describe the trials
 took part. They are not evidence that the drug caused the events.
 """
 
+from collections.abc import Callable
+from functools import partial
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +15,7 @@ from toxledger.clinical.organs import OrganRules
 from toxledger.concurrency import together
 from toxledger.functions.events import is_high_grade
 from toxledger.functions.numbers import percent
+from toxledger.operators.cooccurrence import split_crowds
 from toxledger.operators.itemsets import frequent_sets
 from toxledger.operators.joins import BLOCK_SIZE, fan_out, lookup
 from toxledger.operators.ordered import top_per_group
@@ -20,6 +25,9 @@ from toxledger.sources.scratch import materialize
 EVENT = "ae_name_clean"
 ROW_COUNTS = ("event_rows", "serious_rows", "high_grade_rows")
 
+# The studies of one tier differ in their number of drugs by at most this factor.
+_TIER_FACTOR = 8
+
 
 def row_counts() -> list[Column]:
     """Aggregates over cleaned events: all rows, the serious ones and those of a high grade."""
@@ -50,57 +58,89 @@ def pooled_incidence(drug_studies: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def _count_studies(
-    drug_studies: DataFrame, reports: DataFrame, crowded_size: int, also: DataFrame | None = None
+    drug_studies: DataFrame,
+    reports: DataFrame,
+    crowded_size: int,
+    cut: Callable[[DataFrame], DataFrame],
+    also: DataFrame | None = None,
 ) -> DataFrame:
-    """For drugs and events: the exact ``num_studies`` with both, and the maxima over those studies.
+    """``cut`` of the exact ``num_studies`` of drugs and events, and the maxima over those studies.
 
-    ``reports`` holds a study, an event and then the values to maximize. A study with more than
-    ``crowded_size`` drugs would multiply them by all its events, so each drug sits out the largest
-    such study and only looks up there the events that it has met elsewhere. Events that a drug has
-    in that study alone are left out, except for the reports in ``also``.
-    """
-    values = reports.columns[2:]
-    crowded = drug_studies.groupBy("study_id").count().where(F.col("count") > crowded_size)
-    largest = F.max_by("study_id", F.struct("count", "study_id")).alias("study_id")
-    in_crowded = lookup(drug_studies, crowded, "study_id", how="inner")
-    sat_out = in_crowded.groupBy("drug_name").agg(largest)
-
-    elsewhere = lookup(drug_studies, sat_out, "drug_name", "study_id", how="left_anti")
-    met = fan_out(reports, elsewhere, "study_id")
-    if also is not None:
-        # Without its study id, such a row opens the pair but is not counted before the lookup.
-        met = union_all([met, lookup(sat_out, also, "study_id", how="inner").drop("study_id")])
-    counted = met.groupBy("drug_name", EVENT).agg(
-        F.count("study_id").alias("num_studies"), *(F.max(name).alias(name) for name in values)
-    )
+    Both tables should be stored. ``reports`` holds a study, an event and the values to maximize.
 
-    missed = lookup(reports, crowded, "study_id", how="inner").select(
-        "study_id", EVENT, F.struct(F.lit(1).alias("num_studies"), *values).alias("missed")
-    )
-    return lookup(lookup(counted, sat_out, "drug_name"), missed, "study_id", EVENT).select(
-        "drug_name",
-        EVENT,
-        (F.col("num_studies") + F.zeroifnull("missed.num_studies")).alias("num_studies"),
-        *(F.greatest(name, f"missed.{name}").alias(name) for name in values),
-    )
+    Studies with more than ``crowded_size`` drugs are taken in tiers of size, the largest first. A
+    tier is counted once for all drugs that have the same studies so far, and hands on only the
+    events that survive ``cut``. Other counts are looked up there when a lower tier needs them. A
+    drug's largest crowded study is only ever looked up, so an event that the drug has in it alone
+    is left out unless it is among the reports in ``also``.
+    """
+    values, members = reports.columns[2:], drug_studies.select("drug_name", "study_id")
+    tiers = {crowded_size: split_crowds(members, crowded_size)}
+    while not tiers[max(tiers)].peers.isEmpty():
+        size = _TIER_FACTOR * max(*tiers, 1)
+        tiers[size] = split_crowds(members, size)
+
+    # Counts by ``peer`` and event, each with the peer that stands for every drug in them.
+    layers: list[tuple[DataFrame, DataFrame]] = []
+    if len(tiers) > 1:
+        in_largest = reports.withColumns({"peer": F.col("study_id"), "num_studies": F.lit(1)})
+        largest = tiers[crowded_size].peers.withColumn("peer", F.col("largest"))
+        layers.append((in_largest, largest))
+
+    def count(memberships: DataFrame, opened: list[DataFrame]) -> DataFrame:
+        """The events of these memberships. A row of ``opened`` adds a pair but does not count."""
+        met = [fan_out(reports, memberships, "study_id")]
+        met += [pairs.select("drug_name", EVENT) for pairs in opened]
+        maxima = (F.max(name).alias(name) for name in values)
+        grouped = union_all(met).groupBy("drug_name", EVENT)
+        return grouped.agg(F.count("study_id").alias("num_studies"), *maxima)
+
+    def with_higher_tiers(counted: DataFrame) -> DataFrame:
+        totals = {name: F.greatest(name, f"more.{name}") for name in values}
+        totals["num_studies"] = F.col("num_studies") + F.zeroifnull("more.num_studies")
+        for more, peers in layers:
+            more = more.select("peer", EVENT, F.struct("num_studies", *values).alias("more"))
+            counted = lookup(counted, peers.select("drug_name", "peer"), "drug_name")
+            counted = lookup(counted, more, "peer", EVENT).withColumns(totals).drop("peer", "more")
+        return counted
+
+    handed_on: list[DataFrame] = []
+    for upper, lower in pairwise(reversed(tiers)):
+        peers, further, _ = tiers[lower]
+        each_peer = peers.where("drug_name = peer")
+        opened = [lookup(pairs, each_peer, "drug_name", how="left_semi") for pairs in handed_on]
+        if also is not None:
+            best = also.withColumnRenamed("study_id", "largest")
+            opened.append(lookup(each_peer, best, "largest", how="inner"))
+        own = further.where(F.col("size") <= upper).selectExpr("peer AS drug_name", "study_id")
+        counted = materialize(count(own, opened))
+        survivors = cut(with_higher_tiers(counted)).selectExpr("drug_name AS peer", EVENT)
+        handed_on = [fan_out(materialize(survivors), peers.drop("largest"), "peer")]
+        layers.append((counted.withColumnRenamed("drug_name", "peer"), peers))
+    return cut(with_higher_tiers(count(tiers[crowded_size].small, handed_on)))
 
 
 def most_reported_events(
     drug_studies: DataFrame, events: DataFrame, k: int = 20, crowded_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """Each drug's ``k`` events that most of its studies report. The higher frequency wins a tie."""
+    maxima = {"max_frequency_pct": "frequency_pct", "max_grade": "severity_grade"}
     by_study = named_events(events).groupBy("study_id", EVENT)
-    reports = by_study.agg(
-        F.max("frequency_pct").alias("max_frequency_pct"),
-        F.max("severity_grade").alias("max_grade"),
+    exposures, reports = together(
+        events.sparkSession,
+        lambda: materialize(drug_studies),
+        lambda: materialize(by_study.agg(*(F.max(of).alias(name) for name, of in maxima.items()))),
     )
     tie_break = [F.desc_nulls_last("max_frequency_pct"), EVENT]
+
+    def best(counted: DataFrame) -> DataFrame:
+        order = [F.desc("num_studies"), *tie_break]
+        top = top_per_group(counted, ["drug_name"], order, k, "event_rank")
+        return top.select("drug_name", "event_rank", EVENT, "num_studies", *maxima)
+
     # An event of a single study can only be among a drug's best if it is among that study's best.
     best_of_study = top_per_group(reports, ["study_id"], tie_break, k, "rank").drop("rank")
-    counted = _count_studies(drug_studies, reports, crowded_size, also=best_of_study)
-    order = [F.desc("num_studies"), *tie_break]
-    top = top_per_group(counted, ["drug_name"], order, k, "event_rank")
-    return top.select("drug_name", "event_rank", *counted.columns[1:])
+    return _count_studies(exposures, reports, crowded_size, best, also=best_of_study)
 
 
 def organ_profiles(drug_studies: DataFrame, events: DataFrame, rules: OrganRules) -> DataFrame:
@@ -134,16 +174,29 @@ def disproportionality_signals(
         lambda: materialize(named_events(events).select("study_id", EVENT).distinct()),
     )
     exposed, reporting = (rows.select("study_id").distinct() for rows in (exposures, reports))
-    studies = exposed.join(reporting, "study_id")
-    exposures = lookup(exposures, studies, "study_id", how="left_semi")
-    reports = lookup(reports, studies, "study_id", how="left_semi")
-
-    counted = _count_studies(exposures, reports, crowded_size)
-    repeated = counted.where(F.col("num_studies") >= min_studies)
-    per_drug = exposures.groupBy("drug_name").agg(F.count("*").alias("with_drug"))
-    per_event = reports.groupBy(EVENT).agg(F.count("*").alias("with_event"))
-    tables = lookup(lookup(repeated, per_drug, "drug_name"), per_event, EVENT)
-    return _judge_signals(tables, studies.count(), min_ratio)
+    studies = materialize(exposed.join(reporting, "study_id"))
+    total = studies.count()
+
+    def frequent(rows: DataFrame, key: str, count: str) -> tuple[DataFrame, DataFrame]:
+        """The rows and the study counts of the drugs or events that can take part in a signal."""
+        rows = lookup(rows, studies, "study_id", how="left_semi")
+        counts = rows.groupBy(key).count().toDF(key, count)
+        counts = materialize(counts.where(F.col(count) >= min_studies))
+        return materialize(lookup(rows, counts, key, how="left_semi")), counts
+
+    (exposures, per_drug), (reports, per_event) = together(
+        events.sparkSession,
+        partial(frequent, exposures, "drug_name", "with_drug"),
+        partial(frequent, reports, EVENT, "with_event"),
+    )
+
+    # Of drugs that share an event's studies, the one with the fewest studies has the highest ratio.
+    def signals(counted: DataFrame) -> DataFrame:
+        repeated = counted.where(F.col("num_studies") >= min_studies)
+        tables = lookup(lookup(repeated, per_drug, "drug_name"), per_event, EVENT)
+        return _judge_signals(tables, total, min_ratio)
+
+    return _count_studies(exposures, reports, crowded_size, signals)
 
 
 def _judge_signals(tables: DataFrame, total: int, min_ratio: int) -> DataFrame:

@@ -1,25 +1,58 @@
 """The network of items that share groups, analyzed without expanding a large group into pairs."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from toxledger.operators.joins import BLOCK_SIZE, fan_out, lookup
-from toxledger.operators.ordered import top_per_group
-from toxledger.sources.scratch import cached, materialize
+from toxledger.sources.scratch import materialize
 
-# How many of an item's crowded groups are counted as whole sets when its partners are counted.
-_ANCHOR_GROUPS = 8
 
-# A vector of scores has 16 bytes per row. Up to this many rows it is broadcast, beyond it shuffled.
-_MAX_BROADCAST_SCORES = 1_000_000
+class Crowds(NamedTuple):
+    """Memberships, split so that work on crowded groups is done once for all items alike in them.
 
-# The memberships that one task keeps in memory from one iteration to the next.
-_MEMBERS_PER_TASK = 2_000_000
+    ``peers`` gives each item in a crowded group its ``largest`` one, and a ``peer`` that stands for
+    all items with the same crowded groups: the one of them with the fewest groups in all.
+    ``further`` pairs each peer with its other crowded groups and their ``size``. ``small`` has the
+    memberships in groups that are not crowded.
+    """
+
+    peers: DataFrame
+    further: DataFrame
+    small: DataFrame
+
+
+def split_crowds(members: DataFrame, crowded_size: int) -> Crowds:
+    """Split stored, distinct rows of an item and a group, in that order, keeping their names."""
+    item, group = members.columns
+    sizes = members.groupBy(group).count().where(F.col("count") > crowded_size)
+    sized = lookup(members, materialize(sizes), group)
+    crowded = F.col("count").isNotNull()
+    hashes = (F.when(crowded, F.xxhash64(F.lit(seed), group)) for seed in (1, 2))
+    items = sized.groupBy(item).agg(
+        F.max(F.when(crowded, F.struct("count", group)))[group].alias("largest"),
+        F.array(*map(F.bit_xor, hashes)).alias("crowds"),
+        F.count("*").alias("groups"),
+    )
+    items = items.where(F.col("largest").isNotNull())
+    chosen = items.groupBy("crowds").agg(F.min(F.struct("groups", item))[item].alias("peer"))
+    peers = materialize(lookup(items, chosen, "crowds").select(item, "peer", "largest"))
 
-# After this many iterations the scores are stored, which keeps plans and recovery short.
-_ITERATIONS_PER_PLAN = 5
+    own = lookup(sized.where(crowded), peers.where(F.col(item) == F.col("peer")), item, how="inner")
+    further = own.where(F.col(group) != F.col("largest"))
+    further = further.select("peer", "largest", group, F.col("count").alias("size"))
+    return Crowds(peers, further, sized.where(~crowded).select(item, group))
+
+
+def sum_through_groups(members: DataFrame, values: DataFrame) -> DataFrame:
+    """For each ``item``, the ``total`` over its groups of their members' ``value``, its own too.
+
+    Values are pooled per group, so this takes time in proportion to the memberships.
+    """
+    pools = lookup(members, values, "item").groupBy("group").agg(F.sum("value").alias("pool"))
+    return lookup(members, pools, "group").groupBy("item").agg(F.sum("pool").alias("total"))
 
 
 class CoOccurrence:
@@ -33,7 +66,7 @@ class CoOccurrence:
         members = members.toDF("item", "group")
         sizes = members.groupBy("group").agg(F.count("*").alias("size"))
         self._members = materialize(lookup(members, sizes, "group").where(F.col("size") > 1))
-        self._crowded = F.col("size") > crowded_size
+        self._crowded_size = crowded_size
 
     def repeated_pairs(self, measures: DataFrame) -> DataFrame:
         """Every pair ``item_a`` < ``item_b`` that shares two or more groups, counted in ``shared``.
@@ -46,7 +79,7 @@ class CoOccurrence:
         """
         counts = measures.columns[1:]
         members = lookup(self._members, measures.toDF("group", *counts), "group")
-        crowded = members.where(self._crowded)
+        crowded = members.where(F.col("size") > self._crowded_size)
         largest = crowded.groupBy("item").agg(F.max(F.struct("size", "group")).alias("sat_out"))
         takes_part = ~F.col("group").eqNullSafe(F.col("sat_out.group"))
         pairs = _count_meetings(lookup(members, largest, "item").where(takes_part), counts)
@@ -55,61 +88,55 @@ class CoOccurrence:
     def partner_counts(self) -> DataFrame:
         """For each ``item``, the exact number of ``partners`` with which it shares a group.
 
-        Items with the same largest crowded groups, their anchors, share the union of these groups,
-        which is built once. Only partners from their other groups are visited one by one.
+        An item's largest crowded group counts by its size. What its other crowded groups add to
+        that is gathered once per peer, and only partners in small groups are visited one by one.
         """
-        anchors = self._anchors()
-        partners = self._members.select("group", F.col("item").alias("partner"))
-
-        anchor_sets = anchors.select("anchors").distinct()
-        anchor_groups = anchor_sets.withColumn("group", F.explode("anchors"))
-        unions = fan_out(anchor_groups, partners, "group").drop("group").distinct()
-        union_sizes = unions.groupBy("anchors").agg(F.count("*").alias("reached"))
-        through_anchors = lookup(anchors, union_sizes, "anchors").select("item", "reached")
-
-        is_anchor = F.array_contains("anchors", F.col("group")).eqNullSafe(True)
-        other_groups = lookup(self._members.drop("size"), anchors, "item").where(~is_anchor)
-        visited = fan_out(other_groups, partners, "group").drop("group").distinct()
-        beyond_anchors = lookup(visited, unions, "anchors", "partner", how="left_anti")
-
-        reached = through_anchors.union(beyond_anchors.select("item", F.lit(1)))
-        # Either way an item has reached itself exactly once.
-        return reached.groupBy("item").agg((F.sum("reached") - 1).alias("partners"))
-
-    def _anchors(self) -> DataFrame:
-        crowded, largest_first = self._members.where(self._crowded), [F.desc("size"), "group"]
-        chosen = top_per_group(crowded, ["item"], largest_first, _ANCHOR_GROUPS, "position")
-        return chosen.groupBy("item").agg(F.sort_array(F.collect_list("group")).alias("anchors"))
+        members = self._members.select("item", "group")
+        peers, further, small = split_crowds(members, self._crowded_size)
+        partners, insiders = members.toDF("partner", "group"), members.toDF("partner", "largest")
+
+        def outsiders(groups: DataFrame) -> DataFrame:
+            met = fan_out(groups, partners, "group")
+            return lookup(met, insiders, "largest", "partner", how="left_anti")
+
+        both = F.struct("largest", "group").alias("both")
+        additions = outsiders(further.drop("peer", "size").distinct()).select(both, "partner")
+        added = fan_out(further.select("peer", both), materialize(additions), "both")
+        added = materialize(added.drop("both").distinct())
+        visited = outsiders(lookup(small, peers, "item")).select("item", "peer", "partner")
+
+        sizes = self._members.select(F.col("group").alias("largest"), "size").distinct()
+        others = lookup(visited.distinct(), added, "peer", "partner", how="left_anti")
+        reached = (
+            lookup(peers, sizes, "largest")
+            .select("item", "size")
+            .union(lookup(peers, added.groupBy("peer").count(), "peer").select("item", "count"))
+            .union(others.select("item", F.lit(1)))
+        )
+        # One way or another, an item has reached itself exactly once.
+        return reached.groupBy("item").agg((F.sum("size") - 1).alias("partners"))
 
     def page_rank(self, iterations: int, damping: float) -> DataFrame:
         """Each ``item``'s PageRank ``score``, where a link weighs as much as the groups it shares.
 
         Scores flow through the groups and not along links: an item pays one share into the pool of
-        each of its groups, and receives what the others paid in. An iteration is therefore linear
-        in the memberships.
+        each of its groups, and receives what the others paid in.
         """
-        items = self._members.groupBy("item").agg((1 / F.sum(F.col("size") - 1)).alias("share"))
-        items = materialize(items.withColumn("id", F.monotonically_increasing_id()))
-        item_count = items.count()
-        few_items = item_count <= _MAX_BROADCAST_SCORES
-
-        members = lookup(self._members, items, "item").select("id", "group", "share")
-        with_pools = _pool_by_join
-        if few_items:
-            with_pools = _pool_in_place
-            tasks = self._members.count() // _MEMBERS_PER_TASK + 1
-            cores = members.sparkSession.sparkContext.defaultParallelism
-            members = members.repartition(max(tasks, cores), "group").sortWithinPartitions("group")
-
-        even_score = 1 / max(item_count, 1)
-        new_score = (1 - damping) * even_score + damping * F.sum(F.col("pool") - _paid())
-        scores = items.select("id", F.lit(even_score).alias("score"))
-        with cached(members):
-            for remaining in reversed(range(iterations)):
-                scores = with_pools(members, scores).groupBy("id").agg(new_score.alias("score"))
-                if not few_items or remaining % _ITERATIONS_PER_PLAN == 0:
-                    scores = materialize(scores)
-        return items.join(scores, "id").select("item", "score")
+        members = self._members.select("item", "group")
+        items = self._members.groupBy("item").agg(
+            (1 / F.sum(F.col("size") - 1)).alias("share"), F.count("*").alias("groups")
+        )
+        items = materialize(items)
+        even_score = 1 / max(items.count(), 1)
+
+        paid = F.col("score") * F.col("share")
+        new_score = (1 - damping) * even_score + damping * (F.col("total") - F.col("groups") * paid)
+        scores = items.withColumn("score", F.lit(even_score))
+        for _ in range(iterations):
+            pooled = sum_through_groups(members, scores.select("item", paid.alias("value")))
+            updated = scores.join(pooled, "item").withColumn("score", new_score)
+            scores = materialize(updated.drop("total"))
+        return scores.select("item", "score")
 
 
 def _count_meetings(members: DataFrame, counts: Sequence[str]) -> DataFrame:
@@ -141,19 +168,3 @@ def _add_missed_group(pairs: DataFrame, crowded: DataFrame, counts: Sequence[str
         for name in ("shared", *counts)
     )
     return answered.select("item_a", "item_b", *totals)
-
-
-def _paid() -> Column:
-    return F.col("score") * F.col("share")
-
-
-def _pool_in_place(members: DataFrame, scores: DataFrame) -> DataFrame:
-    """With few items the scores can be broadcast, and no group can be too large for one task."""
-    scored = members.join(F.broadcast(scores), "id")
-    return scored.withColumn("pool", F.sum(_paid()).over(Window.partitionBy("group")))
-
-
-def _pool_by_join(members: DataFrame, scores: DataFrame) -> DataFrame:
-    """Works for any number of items and any size of group."""
-    scored = lookup(members, scores, "id")
-    return lookup(scored, scored.groupBy("group").agg(F.sum(_paid()).alias("pool")), "group")
