@@ -13,7 +13,7 @@ from tests.support import assert_same_rows, file_stamps, frame, rows
 from toxledger.plans import intake
 from toxledger.sources.scratch import materialize, shared_folder
 from toxledger.sources.tables import MissingTableError, read_table, with_row_order
-from toxledger.sources.versioned import KeyedTable, TallyTable
+from toxledger.sources.versioned import AppendTable, KeyedTable, TallyTable
 from toxledger.sources.workspace import Workspace
 
 
@@ -133,3 +133,13 @@ def test_a_version_is_added_only_once(spark, tmp_path, counts, snapshot_every):
     for version, line in [(0, ("a", 1)), (1, ("a", 10)), (1, ("a", 10)), (2, ("b", 5))]:
         table.add(counts(line), version)
     assert rows(table.read()) == [("a", 11), ("b", 5)]
+
+
+def test_appended_rows_count_only_once_their_version_is_committed(spark, tmp_path, counts):
+    table = AppendTable(spark, tmp_path)
+    table.append(counts(("a", 1)), 0)
+    write_file(tmp_path / "version=1/part-0.parquet", key=["half written"], amount=[9])
+    assert rows(table.read()) == [("a", 1)]
+    for _ in range(2):
+        table.append(counts(("b", 2)), 1)
+    assert rows(table.read()) == [("a", 1), ("b", 2)]

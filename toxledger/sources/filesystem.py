@@ -1,6 +1,8 @@
 """The few file operations that the DataFrame API lacks, through Hadoop's file system layer."""
 
 import uuid
+from collections.abc import Callable
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -49,6 +51,35 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(match.getPath().toString() for match in filesystem.globStatus(location) or [])
 
 
+def committed_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders that match ``pattern`` and into which a Spark write ran to its end."""
+    return [marker.rpartition("/")[0] for marker in glob(spark, join(pattern, "_SUCCESS"))]
+
+
+def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Have ``write`` fill the folder ``path``, without destroying what is there.
+
+    An earlier output stays readable until its successor is complete, and is then kept in the
+    neighboring folder ``_superseded``.
+    """
+    if not exists(spark, path):
+        write(path)
+        return
+    parent, _, name = path.rpartition("/")
+    unique_name = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    successor = join(parent, "_unfinished", unique_name)
+    write(successor)
+    _move(spark, path, join(parent, "_superseded", unique_name))
+    _move(spark, successor, path)
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    (filesystem, old), (_, new) = _open(spark, source), _open(spark, target)
+    filesystem.mkdirs(new.getParent())
+    if filesystem.exists(new) or not filesystem.rename(old, new):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file."""
     write_bytes(spark, path, text.encode())

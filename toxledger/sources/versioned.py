@@ -47,8 +47,8 @@ class _Versions:
         return paths
 
     def write(self, rows: DataFrame, version: int, kind: str) -> None:
-        # Only a failed attempt at this same version can have left anything at this path.
-        rows.write.mode("overwrite").parquet(filesystem.join(self.folder, f"{version:012d}-{kind}"))
+        path = filesystem.join(self.folder, f"{version:012d}-{kind}")
+        filesystem.publish(self.spark, path, rows.write.parquet)
 
 
 class KeyedTable:
@@ -84,13 +84,22 @@ class KeyedTable:
         unchanged = lookup(snapshot, changes.select(*self._key), *self._key, how="left_anti")
         return changed.unionByName(unchanged)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert ``rows``, one per key, replacing stored rows with the same key."""
+    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
+        """Insert ``rows``, one per key, replacing stored rows with the same key.
+
+        A given ``version`` that is stored already is not written again. Files are sorted by key, so
+        a reader that filters on it skips most of their pages.
+        """
         live = self._versions.live()
-        version = max(live, default=-1) + 1
-        self._versions.write(rows, version, "changes" if live else "snapshot")
-        if len(live) >= self._snapshot_every:
-            self._versions.write(self.read(), version, "snapshot")
+        newest = max(live, default=-1)
+        version = newest + 1 if version is None else version
+        if version > newest:
+            self._write(rows, version, "changes" if live else "snapshot")
+            if len(live) >= self._snapshot_every:
+                self._write(self.read(), version, "snapshot")
+
+    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+        self._versions.write(rows.sortWithinPartitions(*self._key), version, kind)
 
 
 class TallyTable:
@@ -107,13 +116,12 @@ class TallyTable:
         self._combine = combine
         self._snapshot_every = snapshot_every
 
-    def parts(self) -> DataFrame:
-        """The stored rows before they are combined, for readers that filter or aggregate them."""
+    def _parts(self) -> DataFrame:
         return self._versions.spark.read.parquet(*self._versions.paths())
 
     def read(self) -> DataFrame:
         """The current aggregates."""
-        return self._combine(self.parts())
+        return self._combine(self._parts())
 
     def add(self, rows: DataFrame, version: int) -> None:
         """Add ``rows`` to the aggregates, unless this ``version`` is stored already.
@@ -124,7 +132,8 @@ class TallyTable:
         if version <= max(live, default=-1):
             return
         if len(live) >= self._snapshot_every:
-            self._versions.write(self._combine(rows.unionByName(self.parts())), version, "snapshot")
+            everything = rows.unionByName(self._parts())
+            self._versions.write(self._combine(everything), version, "snapshot")
         else:
             self._versions.write(self._combine(rows), version, "changes" if live else "snapshot")
 
@@ -137,9 +146,19 @@ class AppendTable:
         self._folder = folder
 
     def read(self) -> DataFrame:
-        """All rows."""
-        return self._spark.read.parquet(self._folder).drop("version")
+        """The rows of all versions that were completely written."""
+        committed = filesystem.committed_folders(self._spark, self._path("*"))
+        if not committed:
+            raise MissingTableError(f"No table is stored in {self._folder}")
+        return self._spark.read.parquet(*committed)
 
     def append(self, rows: DataFrame, version: int) -> None:
-        """Add ``rows``. Repeating a version replaces its rows instead of adding them again."""
-        rows.write.mode("overwrite").parquet(filesystem.join(self._folder, f"version={version}"))
+        """Add ``rows``, unless this ``version`` is stored already."""
+        if filesystem.is_committed(self._spark, self._path(version)):
+            # A stream's state moves on only if its replayed batch is computed all the same.
+            rows.write.format("noop").mode("append").save()
+        else:
+            filesystem.publish(self._spark, self._path(version), rows.write.parquet)
+
+    def _path(self, version: int | str) -> str:
+        return filesystem.join(self._folder, f"version={version}")

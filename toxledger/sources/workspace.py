@@ -1,7 +1,7 @@
 """The folder in which a job stores its tables, exports and reports."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +26,9 @@ _CSV_DIALECT = {
 class Workspace:
     """Named outputs in one folder. Saving under a name replaces that output and nothing else.
 
-    Without ``folder``, a new one is taken in the cluster's shared folder.
+    An output stays readable until its successor is completely written, and then moves to
+    ``_superseded``. Nothing is ever deleted. Without ``folder``, a new one is taken in the
+    cluster's shared folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
@@ -45,9 +47,7 @@ class Workspace:
 
     def save(self, table: DataFrame, name: str) -> DataFrame:
         """Store a table as Parquet and return the stored rows."""
-        path = table_path(self.folder, name)
-        table.write.mode("overwrite").parquet(path)
-        reporting.log.info("wrote %s", path)
+        path = self._publish(table_path(self.folder, name), table.write.parquet)
         return self.spark.read.schema(table.schema).parquet(path)
 
     def load(self, name: str) -> DataFrame:
@@ -64,19 +64,20 @@ class Workspace:
 
         CSV cannot tell null from empty text: both are an empty field and come back as null.
         """
-        path = self.path(f"{name}.csv")
-        table.write.mode("overwrite").options(**_CSV_DIALECT).csv(path)
-        reporting.log.info("wrote %s", path)
+        path = self._publish(self.path(f"{name}.csv"), table.write.options(**_CSV_DIALECT).csv)
         reader = self.spark.read.schema(table.schema).options(**_CSV_DIALECT)
         return reader.csv(path, multiLine=True, mode="FAILFAST")
 
     def save_json(self, table: DataFrame, name: str) -> None:
         """Export a table as JSON, one object per line."""
-        path = self.path(f"{name}.json")
-        table.write.mode("overwrite").json(path, ignoreNullFields=False)
-        reporting.log.info("wrote %s", path)
+        self._publish(self.path(f"{name}.json"), table.write.option("ignoreNullFields", False).json)
 
     def report(self, name: str, figures: Mapping[str, Any]) -> None:
         """Log a handful of figures and keep them in ``reports/NAME.json``."""
         text = reporting.report(name, figures)
         filesystem.write_text(self.spark, self.path("reports", f"{name}.json"), text + "\n")
+
+    def _publish(self, path: str, write: Callable[[str], None]) -> str:
+        filesystem.publish(self.spark, path, write)
+        reporting.log.info("wrote %s", path)
+        return path
