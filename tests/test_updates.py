@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 
 from tests.odd_tables import odd_tables
 from tests.support import assert_same_rows, records, rows, run_sql, write_export
-from toxledger.plans import updates
+from toxledger.plans import rollups, updates
 from toxledger.sql_definitions import definition
 
 
@@ -41,6 +41,31 @@ def test_a_refresh_rewrites_only_touched_drugs_and_can_be_repeated(spark, tmp_pa
     assert_same_rows(updates.refresh_drug_table(spark, export, tmp_path), once)
 
 
+def test_a_later_refresh_sees_new_studies_drugs_and_publications(spark, tmp_path):
+    def export(name: str, listings: list, reports: list, links: list) -> str:
+        return write_export(
+            tmp_path / name,
+            drugs=records("row_no study_id drug_name", *listings),
+            adverse_events=records("study_id adverse_event_name reported_at", *reports),
+            relations=records("study_id relation_type related_id", *links),
+        )
+
+    staying = [(1, "S1", "a"), (2, "S2", "spared"), (3, "S3", "cited"), (4, "S4", "late")]
+    reports = [("S1", "rash", None), ("S2", "fever", None)]
+    before = export("before", [*staying, (5, "S1", "gone")], reports, [])
+    after = export(
+        "after",
+        [*staying, (6, "S9", "a"), (7, "S9", "b")],
+        [*reports, ("S9", "cough", updates.LAST_RELEASE), ("S4", "fall", None)],
+        [("S3", "pubmed", "P1")],
+    )
+    updates.refresh_drug_table(spark, before, tmp_path)
+    refreshed = updates.refresh_drug_table(spark, after, tmp_path)
+    assert_same_rows(refreshed.drop("refreshed"), rollups.drug_safety_rollup(spark, after))
+    newest = max((tmp_path / "drug_safety").glob("*-changes"))
+    assert sorted(pq.read_table(newest)["drug_name"].to_pylist()) == ["A", "B", "Cited", "Late"]
+
+
 def test_release_diff_equals_the_difference_of_two_builds(spark, tmp_path):
     count = 60
     tables = odd_tables(seed=2)

@@ -7,6 +7,7 @@ from toxledger.clinical.events import study_events
 from toxledger.clinical.organs import OrganRules, with_primary_organ
 from toxledger.clinical.rollup import DRUG, SAFETY_COLUMNS, roll_up_computed
 from toxledger.clinical.trials import ROW_KEY, attach, drug_trials
+from toxledger.operators.joins import lookup
 from toxledger.operators.periods import validity_periods
 from toxledger.operators.rows import without_nulls
 from toxledger.sources.scratch import materialize
@@ -43,34 +44,69 @@ class DrugSafetyStore:
     """The stored safety columns of every drug, with what it takes to refresh single drugs."""
 
     _DRUG_ROWS = "drug_rows"
+    _EVENT_MARKS = "event_marks"
 
     def __init__(self, workspace: Workspace, rules: OrganRules) -> None:
         self._workspace = workspace
         self._rules = rules
         self._studies = KeyedTable(workspace.spark, workspace.path("study_safety"), ["study_id"])
-        self.table = KeyedTable(workspace.spark, workspace.path("drug_safety"), ["drug_name"])
+        self._drugs = KeyedTable(workspace.spark, workspace.path("drug_safety"), ["drug_name"])
+
+    def exists(self) -> bool:
+        """Whether a build ran to its end."""
+        return self._workspace.has(self._EVENT_MARKS)
+
+    def read(self) -> DataFrame:
+        """The stored row of every drug that is still listed. A later refresh does not change it."""
+        listed = self._workspace.load(self._DRUG_ROWS).select(F.col(DRUG).alias("drug_name"))
+        return self._drugs.read().join(materialize(listed.distinct()), "drug_name", "left_semi")
 
     def build(self, drugs: DataFrame, publications: DataFrame, events: DataFrame) -> None:
         """Compute and store every study and every drug."""
-        rows = self._workspace.save(attach(drugs.select(*ROW_KEY), publications), self._DRUG_ROWS)
-        self._recompute(events, rows)
+        rows = materialize(attach(drugs.select(*ROW_KEY), publications))
+        self._store(with_primary_organ(study_events(events), self._rules), rows)
+        self._remember(rows, _event_marks(events))
 
-    def refresh(self, events: DataFrame, batch: DataFrame) -> DataFrame:
-        """Recompute the studies that ``batch`` reports on and their drugs, whose names it returns.
+    def refresh(
+        self, drugs: DataFrame, publications: DataFrame, events: DataFrame, batch: DataFrame
+    ) -> DataFrame:
+        """Bring the store up to the given whole tables, and return the drugs that it recomputed.
 
-        ``events`` is the whole event table with the batch in it. As nothing is added onto stored
+        These are the drugs whose rows or publications changed, and those of the studies that
+        ``batch`` reports on or that gained or lost an event row. As nothing is added onto stored
         values, a batch may safely be applied again, for instance after a failure.
         """
-        rows = self._workspace.load(self._DRUG_ROWS)
-        studies = materialize(without_nulls(batch.select("study_id")).distinct())
-        drugs = materialize(rows.join(studies, "study_id", "left_semi").select(DRUG).distinct())
-        self._recompute(
-            materialize(events.join(studies, "study_id", "left_semi")),
-            rows.join(drugs, DRUG, "left_semi"),
-        )
-        return drugs.withColumnRenamed(DRUG, "drug_name")
-
-    def _recompute(self, events: DataFrame, drug_rows: DataFrame) -> None:
-        self._studies.upsert(with_primary_organ(study_events(events), self._rules))
+        rows = materialize(attach(drugs.select(*ROW_KEY), publications))
+        marks = materialize(_event_marks(events))
+        altered = _differences(marks, self._workspace.load(self._EVENT_MARKS)).select("study_id")
+        studies = materialize(without_nulls(batch.select("study_id")).union(altered).distinct())
+        relisted = _differences(rows, self._workspace.load(self._DRUG_ROWS))
+        touched = lookup(rows, studies, "study_id", how="left_semi").union(relisted)
+        names = materialize(touched.select(DRUG).distinct())
+
+        their_events = materialize(lookup(events, studies, "study_id", how="left_semi"))
+        summaries = with_primary_organ(study_events(their_events), self._rules)
+        their_rows = lookup(rows, names, DRUG, how="left_semi")
+        self._store(studies.join(summaries, "study_id", "left"), their_rows)
+        self._remember(rows, marks)
+        return names.withColumnRenamed(DRUG, "drug_name")
+
+    def _store(self, summaries: DataFrame, drug_rows: DataFrame) -> None:
+        self._studies.upsert(summaries)
         trials = drug_trials(drug_rows, self._studies.read())
-        self.table.upsert(roll_up_computed(trials, SAFETY_COLUMNS))
+        self._drugs.upsert(roll_up_computed(trials, SAFETY_COLUMNS))
+
+    def _remember(self, drug_rows: DataFrame, event_marks: DataFrame) -> None:
+        """This comes last, so that the changes of a failed run are still changes for the next."""
+        self._workspace.save(drug_rows, self._DRUG_ROWS)
+        self._workspace.save(event_marks, self._EVENT_MARKS)
+
+
+def _event_marks(events: DataFrame) -> DataFrame:
+    """For each study, two numbers that change when it gains or loses an event row."""
+    by_study = without_nulls(events, "study_id").groupBy("study_id")
+    return by_study.agg(F.count("*").alias("rows"), F.bit_xor(F.xxhash64("row_no")).alias("mark"))
+
+
+def _differences(now: DataFrame, before: DataFrame) -> DataFrame:
+    return now.exceptAll(before).union(before.exceptAll(now))

@@ -51,15 +51,17 @@ def refresh_drug_table(
 ) -> DataFrame:
     """Apply the events reported ``since`` to the stored drug safety table, touching few drugs.
 
-    If ``work_dir`` has no such table yet, it is first built from the earlier events.
+    If ``work_dir`` has no such table yet, it is first built from the earlier events. Later runs
+    also pick up new studies, drugs and publications.
     """
     data = TrialData(spark, data_dir)
     store = DrugSafetyStore(Workspace(spark, work_dir), data.organ_rules)
-    if not store.table.exists():
+    if not store.exists():
         store.build(data.drugs, data.publications, data.events.where(~_reported_since(since)))
-    refreshed = store.refresh(data.events, batch=data.events.where(_reported_since(since)))
+    batch = data.events.where(_reported_since(since))
+    refreshed = store.refresh(data.drugs, data.publications, data.events, batch)
     marks = refreshed.withColumn("refreshed", F.lit(True))
-    return store.table.read().join(marks, "drug_name", "left").fillna({"refreshed": False})
+    return store.read().join(marks, "drug_name", "left").fillna({"refreshed": False})
 
 
 def gold_release_diff(
