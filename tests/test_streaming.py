@@ -1,6 +1,7 @@
 """Each stream ends at the result of one pass over all rows, despite restarts and a replay."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -8,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows, run_sql
+from tests.support import arrow_table, assert_same_rows, records, rows, run_sql
 from toxledger.clinical.data import TrialData
 from toxledger.plans.study_tables import study_event_summary
 from toxledger.sources.workspace import Workspace
@@ -43,6 +44,10 @@ def run_stream(spark, data, tmp_path):
         commits = Path(tmp_path, job_type.name, "progress", "commits")
         (commits / "1").unlink()
         (commits / ".1.crc").unlink()
+        # And as if that batch had begun on a machine whose clock is years behind.
+        offsets = commits.with_name("offsets") / "1"
+        offsets.write_text(re.sub(r'(?<="batchTimestampMs":)\d+', "1000", offsets.read_text()))
+        offsets.with_name(".1.crc").unlink()
         deliver_and_catch_up(2)
         return deliver_and_catch_up().result()
 
@@ -72,6 +77,21 @@ def test_summaries_equal_those_of_the_batch_job(run_stream, spark, data):
     assert_same_rows(run_stream(events.StudySummaries, "adverse_events"), expected)
 
 
+def test_a_batch_rewrites_only_its_studies_and_stores_nothing_per_name(spark, data, tmp_path):
+    job, inbox = events.StudySummaries(Workspace(spark, tmp_path)), tmp_path / "inbox"
+    first = [(100 + n, study, f"e{n:02d}") for study in "AB" for n in range(40)]
+    inbox.mkdir()
+    for number, lines in enumerate([first, [(1, "B", "e39"), (999, "B", "new")]]):
+        batch = records("row_no study_id adverse_event_name", *lines)
+        pq.write_table(arrow_table("adverse_events", batch), inbox / f"{number}.parquet")
+        job.catch_up(read_inbox(spark, str(inbox), data.stored("adverse_events").schema))
+
+    stored = sorted((tmp_path / job.name).glob("*/0*-*"))
+    assert [pq.read_table(version).num_rows for version in stored] == [2, 1]
+    names = "; ".join(f"E{n:02d}" for n in [39, *range(29)])
+    assert rows(job.result())[1] == ("B", names, 41, 0, None, 42, None)
+
+
 def test_late_reports_count_in_their_own_month(run_stream, data):
     months = defaultdict(list)
     for event in data.organ_rules.tag(data.events).toArrow().to_pylist():

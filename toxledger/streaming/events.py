@@ -1,21 +1,40 @@
 """Streams of adverse event reports."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from toxledger.analytics.safety import ROW_COUNTS, row_counts
-from toxledger.clinical.events import CLEAN_EVENT_COLUMNS, clean_events, event_names
+from toxledger.clinical.events import CLEAN_EVENT_COLUMNS, LISTED_NAMES, clean_events
 from toxledger.clinical.organs import UNMAPPED, OrganRules
 from toxledger.functions.events import is_high_grade
 from toxledger.functions.times import utc_month
 from toxledger.operators.joins import lookup
-from toxledger.operators.rows import filter_computed, without_nulls
+from toxledger.operators.ordered import top_per_group
+from toxledger.operators.rows import filter_computed, union_all, without_nulls
+from toxledger.sources.scratch import cached
 from toxledger.sources.versioned import AppendTable, KeyedTable, TallyTable
 from toxledger.sources.workspace import Workspace
 from toxledger.streaming.job import StreamJob
 
 
+def _first_arrivals(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch in which it first comes.
+
+    ``dropDuplicates`` sends all copies of a row to one task, so they are thinned out beforehand.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            alike = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+            yield from alike.aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates()
+
+
 class EventIngest(StreamJob):
     """Clean and classify every event row, and append it to a table exactly once."""
 
@@ -50,57 +69,75 @@ class ResentEventFilter(StreamJob):
         return self._lines.read()
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
-        # ``dropDuplicates`` would send all copies of a line to one task, where an aggregate merges
-        # them before the shuffle. A stream's current time is that of its batch, also in a replay.
-        lines, this_batch = rows.drop("row_no"), F.current_timestamp()
-        stamped = lines.withColumn("_batch", this_batch)
-        first_seen = stamped.groupBy(*lines.columns).agg(F.min("_batch").alias("_batch"))
-        new_lines = first_seen.where(F.col("_batch") == this_batch).drop("_batch")
-        return new_lines.writeStream.outputMode("update").foreachBatch(self._lines.append)
+        return _first_arrivals(rows.drop("row_no")).writeStream.foreachBatch(self._lines.append)
 
 
 class StudySummaries(StreamJob):
     """Keep each study's event summary current.
 
-    One tally per study and event name is all that a summary needs, so earlier event rows are never
-    read again, and the names of a very large study stay spread over many tasks.
+    The stream's state knows which names each study has had. So a batch needs only the stored
+    summaries of its own studies, and the names of a very large study stay spread over many tasks.
     """
 
     name = "study_summaries"
+    _SUMS = ("ae_count", "serious_ae_count", "event_rows")
+    _MAXIMA = ("has_high_grade", "last_reported_at")
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
-        self._tallies = TallyTable(self.spark, self._path("tallies"), self._combine)
         self._summaries = KeyedTable(self.spark, self._path("summaries"), ["study_id"])
 
     def result(self) -> DataFrame:
-        return self._summaries.read()
-
-    def _writer(self, rows: DataFrame) -> DataStreamWriter:
-        return without_nulls(rows, "study_id").writeStream.foreachBatch(self._update)
-
-    @staticmethod
-    def _combine(tallies: DataFrame) -> DataFrame:
-        return tallies.groupBy("study_id", "ae_name_clean").agg(
-            F.min("row_no").alias("row_no"),
-            *(F.max(name).alias(name) for name in ("severity_grade", "reported_at")),
-            *(F.sum(name).alias(name) for name in ("event_rows", "serious_rows")),
+        return self._summaries.read().select(
+            "study_id",
+            F.array_join("first_names.ae_name_clean", "; ").alias("adverse_event_names"),
+            "ae_count",
+            "serious_ae_count",
+            "has_high_grade",
+            "event_rows",
+            "last_reported_at",
         )
 
-    def _update(self, batch: DataFrame, batch_id: int) -> None:
-        ones = {"event_rows": F.lit(1), "serious_rows": F.col("is_serious").cast("int")}
-        tallied = ("study_id", "ae_name_clean", "row_no", "severity_grade", "reported_at", *ones)
-        self._tallies.add(clean_events(batch).withColumns(ones).select(*tallied), batch_id)
-
-        changed = batch.select("study_id").distinct()
-        tallies = lookup(self._tallies.parts(), changed, "study_id", how="left_semi")
-        totals = tallies.groupBy("study_id").agg(
-            F.sum("serious_rows").alias("serious_ae_count"),
-            is_high_grade(F.max("severity_grade")).alias("has_high_grade"),
-            F.sum("event_rows").alias("event_rows"),
-            F.max("reported_at").alias("last_reported_at"),
+    def _writer(self, rows: DataFrame) -> DataStreamWriter:
+        events = clean_events(without_nulls(rows, "study_id"))
+        single_rows = events.select(
+            "study_id",
+            "ae_name_clean",
+            "row_no",
+            F.col("is_serious").cast("long").alias("serious_ae_count"),
+            is_high_grade(F.col("severity_grade")).alias("has_high_grade"),
+            F.lit(1).alias("event_rows"),
+            F.col("reported_at").alias("last_reported_at"),
         )
-        self._summaries.upsert(event_names(tallies).join(totals, "study_id"))
+        is_name = F.isnotnull("ae_name_clean").cast("long")
+        new_names = _first_arrivals(events.select("study_id", "ae_name_clean"))
+        additions = union_all([single_rows, new_names.withColumn("ae_count", is_name)])
+        return additions.writeStream.foreachBatch(self._update)
+
+    def _totals(self) -> list[Column]:
+        sums = [F.sum(name).alias(name) for name in self._SUMS]
+        return sums + [F.max(name).alias(name) for name in self._MAXIMA]
+
+    def _update(self, additions: DataFrame, batch_id: int) -> None:
+        by_name = additions.groupBy("study_id", "ae_name_clean")
+        with cached(by_name.agg(F.min("row_no").alias("row_no"), *self._totals())) as tallies:
+            parts, span = [tallies], tallies.agg(F.min("study_id"), F.max("study_id")).first()
+            if self._summaries.exists():
+                nearby = self._summaries.read().where(F.col("study_id").between(*span))
+                stored = nearby.join(tallies.select("study_id").distinct(), "study_id", "left_semi")
+                stored_names = stored.select("study_id", F.inline("first_names"))
+                parts += [stored.drop("first_names"), stored_names]
+            self._summaries.upsert(self._merge(union_all(parts)), batch_id)
+
+    def _merge(self, parts: DataFrame) -> DataFrame:
+        """A name's first row only ever moves forward, so the stored first names are enough."""
+        named = without_nulls(parts, "ae_name_clean").groupBy("study_id", "ae_name_clean")
+        names = named.agg(F.min("row_no").alias("row_no"))
+        first = top_per_group(names, ["study_id"], ["row_no"], LISTED_NAMES, "position")
+        entries = first.select("study_id", F.struct("row_no", "ae_name_clean").alias("entry"))
+        totals = parts.groupBy("study_id").agg(*self._totals())
+        first_names = F.sort_array(F.collect_list("entry")).alias("first_names")
+        return union_all([totals, entries]).groupBy("study_id").agg(first_names, *self._totals())
 
 
 class MonthlyOrganCounts(StreamJob):
