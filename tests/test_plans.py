@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import settings
 from toxledger.clinical.data import TrialData
 from toxledger.clinical.events import event_names, top_events
+from toxledger.clinical.rollup import roll_up
 from toxledger.operators.joins import fan_out, lookup
 from toxledger.plans import cleaning, stages
 
@@ -28,7 +29,7 @@ def final_plan(capsys):
     def run(table) -> str:
         table.collect()
         table.explain()
-        return capsys.readouterr().out.rpartition("== Initial Plan ==")[0]
+        return capsys.readouterr().out.partition("\n+- == Initial Plan ==")[0]
 
     return run
 
@@ -44,6 +45,22 @@ def test_the_drug_trial_table_needs_no_python_and_no_nested_loops(spark, small_e
     assert not re.search("Python|CartesianProduct|NestedLoop", plan)
 
 
+def test_events_are_scanned_twice_and_conditions_once(spark, small_export, final_plan):
+    plan = final_plan(stages.enriched_rows(TrialData(spark, small_export)))
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", plan)
+    assert sum("adverse_event_name" in scan or "severity" in scan for scan in scans) == 2
+    assert sum("condition_" in scan for scan in scans) == 1
+
+
+def test_the_rollup_sorts_only_the_rows_that_hold_a_first_value(spark, small_export, final_plan):
+    trials = stages.enrich_drug_trials(spark, small_export)
+    with settings(spark, LARGE_TABLES):
+        plan = final_plan(roll_up(trials, ["ae_frequency_data"]))
+    below_sort = plan.partition("partial_min_by(ae_frequency_data")[2]
+    assert "LeftSemi" in below_sort
+    assert "Sort " not in below_sort.partition("LeftSemi")[2]
+
+
 def test_scans_read_only_the_columns_in_use(spark, small_export, final_plan):
     plan = final_plan(cleaning.classify_organ_systems(spark, small_export))
     assert re.findall(r"ReadSchema: (\S+)", plan) == ["struct<adverse_event_name:string>"]

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from toxledger.clinical.events import high_grade_shares
 from toxledger.clinical.studies import arms
 from toxledger.functions import dosage
-from toxledger.functions.events import is_high_grade
 from toxledger.operators.joins import BLOCK_SIZE, lookup, substring_join
 from toxledger.operators.ranking import exact_summary
-from toxledger.operators.rows import filter_computed, without_nulls
+from toxledger.operators.rows import filter_computed
 from toxledger.sources.scratch import materialize
 
 DRUG_AND_UNIT = ["drug_name", "dose_unit"]
@@ -64,8 +64,7 @@ def dose_toxicity_slopes(own: DataFrame, events: DataFrame, min_studies: int = 3
 
     Each study with grades is one point, at the highest of its :func:`own_arms` in the unit.
     """
-    high_share = F.avg(is_high_grade(F.col("severity_grade")).cast("int"))
-    shares = without_nulls(events.groupBy("study_id").agg(high_share.alias("y")))
+    shares = high_grade_shares(events).withColumnRenamed("share", "y")
     doses = own.groupBy(*DRUG_AND_UNIT, "study_id").agg(F.log2(F.max("dose_amount")).alias("x"))
     points = lookup(doses, shares, "study_id", how="inner")
     fitted = points.groupBy(*DRUG_AND_UNIT).agg(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from toxledger.clinical.studies import publication_links
+from toxledger.clinical.studies import study_publications
 from toxledger.clinical.trials import drug_trials
 from toxledger.functions.text import blank_to_null, strip, translate
 from toxledger.functions.vocabulary import DOSE_FINDING_PHASES, PHASE_ORDER
@@ -58,9 +58,8 @@ def landscape_totals(drugs: DataFrame, studies: DataFrame, publications: DataFra
 
 def reading_list(drug_studies: DataFrame, relations: DataFrame, studies: DataFrame) -> DataFrame:
     """Every publication of each drug's studies, marked if it stems from a dose-finding trial."""
-    links = publication_links(relations).where(F.col("related_id") != "")
-    publications = links.select("study_id", F.col("related_id").alias("pmid_or_doi")).distinct()
-    phased = lookup(publications, studies.select("study_id", "trial_phase"), "study_id")
+    phases = studies.select("study_id", "trial_phase")
+    phased = lookup(study_publications(relations), phases, "study_id")
     cited = fan_out(phased, drug_studies, "study_id")
     return cited.groupBy("drug_name", "pmid_or_doi").agg(
         F.count("*").alias("num_studies"),

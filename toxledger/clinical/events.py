@@ -10,10 +10,16 @@ from toxledger.functions.events import (
     lacks_event_name,
     serious_flag,
 )
-from toxledger.functions.numbers import to_number, whole_part
+from toxledger.functions.numbers import plain_decimal, to_number, whole_digits, whole_part
 from toxledger.functions.text import blank_to_null
-from toxledger.operators.ordered import collect_in_order, first_distinct, top_per_group
-from toxledger.operators.rows import filter_computed, without_nulls
+from toxledger.operators.ordered import (
+    collect_in_order,
+    first_distinct,
+    first_seen,
+    list_seen_values,
+    top_per_group,
+)
+from toxledger.operators.rows import filter_computed, shared_whole, without_nulls
 from toxledger.sources.fields import EVENT_FIELDS, Fields
 
 CLEAN_EVENT_COLUMNS = (
@@ -78,7 +84,11 @@ def with_faults(raw: DataFrame) -> DataFrame:
 
 def event_names(events: DataFrame, order: str = "row_no", cap: int = LISTED_NAMES) -> DataFrame:
     """Each study's first event names, and the number of all its distinct ones."""
-    return first_distinct(events, ["study_id"], "ae_name_clean", order, cap).select(
+    return _name_columns(first_distinct(events, ["study_id"], "ae_name_clean", order, cap))
+
+
+def _name_columns(listed: DataFrame) -> DataFrame:
+    return listed.select(
         "study_id",
         F.array_join("values", "; ").alias("adverse_event_names"),
         F.col("distinct_count").alias("ae_count"),
@@ -96,17 +106,25 @@ def event_gravity(events: DataFrame) -> DataFrame:
     return without_nulls(events, "study_id").groupBy("study_id").agg(_serious_count(), high_grade)
 
 
+def high_grade_shares(events: DataFrame) -> DataFrame:
+    """For each study with graded rows, the ``share`` of them that have a high grade."""
+    share = F.avg(is_high_grade(F.col("severity_grade")).cast("int"))
+    return without_nulls(events.groupBy("study_id").agg(share.alias("share")))
+
+
 def top_events(events: DataFrame, k: int = TOP_EVENTS) -> DataFrame:
     """Each study's ``k`` most frequent event rows, as a JSON array. The earlier row wins a tie."""
     rated = filter_computed(without_nulls(events, "study_id"), F.col("frequency_pct").isNotNull())
     top = top_per_group(rated, ["study_id"], [F.desc("frequency_pct"), "row_no"], k, "position")
     entry = F.struct(
         F.col("ae_name_clean").alias("name"),
-        "frequency_pct",
-        whole_part(F.col("severity_grade")).alias("grade"),
+        plain_decimal(F.col("frequency_pct")).alias("frequency_pct"),
+        whole_digits(whole_part(F.col("severity_grade"))).alias("grade"),
     )
     entries = F.to_json(collect_in_order(entry, F.col("position")), {"ignoreNullFields": "true"})
-    return top.groupBy("study_id").agg(entries.alias("ae_frequency_data"))
+    # The numbers went in as text. Within a name, these quotes would be escaped.
+    unquoted = F.regexp_replace(entries, r'("frequency_pct":|"grade":)"([-.\d]+)"', "$1$2")
+    return top.groupBy("study_id").agg(unquoted.alias("ae_frequency_data"))
 
 
 def severity_summary(events: DataFrame) -> DataFrame:
@@ -115,14 +133,18 @@ def severity_summary(events: DataFrame) -> DataFrame:
     ``severity_grades`` is a JSON object such as ``{"grade_1":4,"grade_3":2}``, or null without
     grades. Grades such as 2 and 2.5 share a key, which shows the count of the highest of them.
     """
+    by_grade = without_nulls(events, "study_id").groupBy("study_id", "severity_grade")
+    return _severity_columns(by_grade.agg(F.count("*").alias("rows"), _serious_count()))
+
+
+def _severity_columns(grades: DataFrame) -> DataFrame:
     grade, whole_grade = F.col("severity_grade"), F.col("whole_grade")
-    by_grade = without_nulls(events, "study_id").groupBy("study_id", grade)
-    grades = by_grade.agg(F.count("*").alias("rows"), _serious_count())
     serious_count = F.sum("serious_ae_count").alias("serious_ae_count")
     by_key = grades.groupBy("study_id", whole_part(grade).alias("whole_grade"))
     bars = by_key.agg(F.max_by("rows", grade).alias("rows"), serious_count)
 
-    bar = F.when(whole_grade.isNotNull(), F.struct(F.concat(F.lit("grade_"), whole_grade), "rows"))
+    key = F.concat(F.lit("grade_"), whole_digits(whole_grade))
+    bar = F.when(whole_grade.isNotNull(), F.struct(key, "rows"))
     histogram = F.to_json(F.map_from_entries(collect_in_order(bar, whole_grade)))
     return bars.groupBy("study_id").agg(
         F.when(F.count(whole_grade) > 0, histogram).alias("severity_grades"),
@@ -134,13 +156,27 @@ def severity_summary(events: DataFrame) -> DataFrame:
 def study_events(events: DataFrame) -> DataFrame:
     """All six event columns of each study.
 
-    The three parts reduce the events in different ways, each reading only its own columns, and end
-    up partitioned alike. Spark skips the parts that a reader does not select.
+    Names and grades come from one scan, in which each row counts once under its name and once under
+    its grade. The top events take a second. Spark skips the parts that a reader does not select.
     """
+    facets = without_nulls(events, "study_id").selectExpr(
+        "study_id",
+        "row_no",
+        """stack(2, ae_name_clean, NULL, NULL, NULL, severity_grade, is_serious)
+            AS (ae_name_clean, severity_grade, is_serious)""",
+    )
+    tallies = shared_whole(
+        facets.groupBy("study_id", "ae_name_clean", "severity_grade").agg(
+            first_seen("ae_name_clean", "row_no").alias("seen_at"),
+            F.count("*").alias("rows"),
+            _serious_count(),
+        )
+    )
+    names = list_seen_values(tallies, ["study_id"], "ae_name_clean", "seen_at", LISTED_NAMES)
     return (
-        event_names(events)
+        _name_columns(names)
         .join(top_events(events), "study_id", "left")
-        .join(severity_summary(events), "study_id", "left")
+        .join(_severity_columns(tallies), "study_id", "left")
     )
 
 

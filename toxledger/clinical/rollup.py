@@ -7,14 +7,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from toxledger.functions.dosage import dose_range
-from toxledger.operators.ordered import ListRule, commonest, distinct_lists, first_non_null
+from toxledger.operators.ordered import (
+    ListRule,
+    commonest,
+    distinct_lists,
+    first_non_null,
+    first_seen,
+)
 from toxledger.sources.scratch import materialize
 
 DRUG = "drug_name_clean"
 
 
 class Aggregate(NamedTuple):
-    """A value that one aggregate function gives. All of these share a single pass."""
+    """A number or flag that one aggregate function gives. All of these share a single pass."""
 
     source: str
     function: Callable[[str], Column]
@@ -27,8 +33,10 @@ class OwnPass(NamedTuple):
     per_drug: Callable[[DataFrame, str], DataFrame]
 
 
-def _first(source: str) -> Column:
-    return first_non_null(source, "row_no")
+class First(NamedTuple):
+    """The non-null value of ``source`` in the drug's earliest row that has one."""
+
+    source: str
 
 
 def _total(source: str) -> Column:
@@ -39,48 +47,44 @@ def _range(source: str) -> Column:
     return dose_range(F.min(source), F.max(source))
 
 
-def _distinct_count(trials: DataFrame, source: str) -> DataFrame:
-    return trials.groupBy(DRUG).agg(F.count_distinct(source).alias(source))
-
-
 def _commonest(trials: DataFrame, source: str) -> DataFrame:
     return commonest(trials, [DRUG], source)
 
 
 # How each column of the drug table comes about, in the order of the published table.
 RULES = {
-    "drug_moa_id": Aggregate("drug_moa_id", _first),
-    "drug_description": Aggregate("drug_description", _first),
-    "rx_normalized_name": Aggregate("rx_normalized_name", _first),
+    "drug_moa_id": First("drug_moa_id"),
+    "drug_description": First("drug_description"),
+    "rx_normalized_name": First("rx_normalized_name"),
     "fda_approved": Aggregate("fda_approved", F.bool_or),
     "ema_approved": Aggregate("ema_approved", F.bool_or),
     "pmda_approved": Aggregate("pmda_approved", F.bool_or),
     "nct_ids": ListRule("nct_id", 15),
     "trial_phases": ListRule("trial_phase", 10),
-    "num_trials": OwnPass("study_id", _distinct_count),
+    "num_trials": Aggregate("study_id", F.count_distinct),
     "current_statuses": ListRule("current_status", 10),
     "disease_indications": ListRule("disease_indications", 15),
-    "age_range": Aggregate("age_range", _first),
+    "age_range": First("age_range"),
     "sex": ListRule("sex", 5),
     "total_sample_size": Aggregate("sample_size", _total),
     "dose_range": Aggregate("dose_amount", _range),
-    "dose_unit": Aggregate("dose_unit", _first),
+    "dose_unit": First("dose_unit"),
     "routes": ListRule("route", 5),
     "frequencies": ListRule("frequency", 5),
     "is_used_in_combination": Aggregate("is_combination", F.bool_or),
     "adverse_event_names": ListRule("adverse_event_names", 30),
-    "ae_frequency_data": Aggregate("ae_frequency_data", _first),
-    "severity_grades": Aggregate("severity_grades", _first),
+    "ae_frequency_data": First("ae_frequency_data"),
+    "severity_grades": First("severity_grades"),
     "primary_toxic_organ_system": OwnPass("primary_toxic_organ_system", _commonest),
     "high_grade_toxicity_present": Aggregate("high_grade_toxicity_present", F.bool_or),
-    "has_dlt": Aggregate("has_dlt", _first),
-    "dlt_description": Aggregate("dlt_description", _first),
-    "mtd_value": Aggregate("mtd_value", _first),
-    "rp2d_value": Aggregate("rp2d_value", _first),
-    "dose_toxicity_pattern": Aggregate("dose_toxicity_pattern", _first),
+    "has_dlt": First("has_dlt"),
+    "dlt_description": First("dlt_description"),
+    "mtd_value": First("mtd_value"),
+    "rp2d_value": First("rp2d_value"),
+    "dose_toxicity_pattern": First("dose_toxicity_pattern"),
     "source_type": ListRule("source_type", 3),
     "pmid_or_doi": ListRule("pmid_or_doi", 5),
-    "drugbank_id_clean": Aggregate("drugbank_id_clean", _first),
+    "drugbank_id_clean": First("drugbank_id_clean"),
     "study_source": ListRule("study_source", 5),
 }
 
@@ -119,7 +123,7 @@ SAFETY_COLUMNS = (*EVENT_COLUMNS, "source_type", "pmid_or_doi")
 def roll_up(trials: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per ``drug_name`` with ``columns``: by default all that ``trials`` has inputs for.
 
-    Lists hold whole per-study values, in the order of the drug rows. ``trials`` is read up to four
+    Lists hold whole per-study values, in the order of the drug rows. ``trials`` is read several
     times, with different columns, so it should be a stored table.
     """
     if columns is None:
@@ -132,6 +136,8 @@ def roll_up(trials: DataFrame, columns: Sequence[str] | None = None) -> DataFram
         rule.function(rule.source).alias(name) for name, rule in rules_of(Aggregate).items()
     ]
     drugs = trials.groupBy(DRUG).agg(F.count("*"), *aggregates)
+    if firsts := rules_of(First):
+        drugs = drugs.join(_first_values(trials, firsts), DRUG, "left")
     if lists := rules_of(ListRule):
         drugs = drugs.join(distinct_lists(trials, DRUG, lists, "row_no", "; "), DRUG, "left")
     for name, rule in rules_of(OwnPass).items():
@@ -140,6 +146,15 @@ def roll_up(trials: DataFrame, columns: Sequence[str] | None = None) -> DataFram
     return drugs.select(F.col(DRUG).alias("drug_name"), *columns)
 
 
+def _first_values(trials: DataFrame, rules: dict[str, First]) -> DataFrame:
+    """Aggregating text makes Spark sort it, so the few rows that matter are picked by number."""
+    earliest = F.array(*(first_seen(rule.source, "row_no") for rule in rules.values()))
+    per_drug = trials.groupBy(DRUG).agg(F.array_distinct(earliest).alias("rows"))
+    winners = per_drug.select(F.explode("rows").alias("row_no")).hint("shuffle_hash")
+    values = (first_non_null(rule.source, "row_no").alias(name) for name, rule in rules.items())
+    return trials.join(winners, "row_no", "left_semi").groupBy(DRUG).agg(*values)
+
+
 def roll_up_computed(trials: DataFrame, columns: Sequence[str] = tuple(RULES)) -> DataFrame:
     """:func:`roll_up` for rows that are not stored. Their inputs are computed once beforehand."""
     inputs = trials.select(DRUG, "row_no", *(RULES[name].source for name in columns))

@@ -12,7 +12,7 @@ from toxledger.functions.studies import (
     normalize_sex,
     normalize_status,
 )
-from toxledger.operators.ordered import first_distinct, first_non_null, keep_first
+from toxledger.operators.ordered import collect_in_order, first_distinct, first_non_null, keep_first
 from toxledger.operators.rows import without_nulls
 from toxledger.sources.fields import CONDITION_FIELDS, INTERVENTION_FIELDS, STUDY_FIELDS, Fields
 
@@ -79,15 +79,16 @@ def latest_records(records: DataFrame) -> DataFrame:
 def study_conditions(conditions: DataFrame, cap: int = LISTED_CONDITIONS) -> DataFrame:
     """Each study's first indications and, as a list of its own, its first MeSH ids."""
     fields = Fields(conditions, CONDITION_FIELDS)
-
-    def listed(field: str, name: str) -> DataFrame:
-        values = conditions.select("study_id", "row_no", fields[field].alias(field))
-        text = F.when(F.lit(field in fields), F.array_join("values", "; "))
-        lists = first_distinct(values, ["study_id"], field, "row_no", cap)
-        return lists.select("study_id", text.alias(name))
-
-    names = listed("condition_name", "disease_indications")
-    return names.join(listed("condition_mesh_id", "condition_mesh_ids"), "study_id", "left")
+    lists = {"disease_indications": "condition_name", "condition_mesh_ids": "condition_mesh_id"}
+    cells = F.posexplode(F.array(*(fields[field] for field in lists.values())))
+    values = conditions.select("study_id", "row_no", cells.alias("list_no", "value"))
+    listed = first_distinct(values, ["study_id", "list_no"], "value", "row_no", cap)
+    texts = collect_in_order(F.array_join("values", "; "), F.col("list_no"))
+    columns = (
+        F.when(F.lit(field in fields), texts[number]).alias(name)
+        for number, (name, field) in enumerate(lists.items())
+    )
+    return listed.groupBy("study_id").agg(*columns)
 
 
 def study_mesh_ids(conditions: DataFrame) -> DataFrame:
@@ -155,6 +156,12 @@ def publication_links(relations: DataFrame) -> DataFrame:
     return without_nulls(relations, "study_id").where(is_publication | ~labels_its_links)
 
 
+def study_publications(relations: DataFrame) -> DataFrame:
+    """Each pair of ``study_id`` and a non-empty ``pmid_or_doi`` once."""
+    links = publication_links(relations).where(F.col("related_id") != "")
+    return links.select("study_id", F.col("related_id").alias("pmid_or_doi")).distinct()
+
+
 def first_publications(relations: DataFrame) -> DataFrame:
     """The id of each study's first linked publication."""
     first_id = first_non_null("related_id", "row_no")

@@ -23,6 +23,11 @@ def first_non_null(value: str, order: str) -> Column:
     return F.min_by(value, F.when(F.col(value).isNotNull(), F.col(order)))
 
 
+def first_seen(value: str, order: str) -> Column:
+    """Aggregate: the lowest ``order`` at which ``value`` is not null."""
+    return F.min(F.when(F.col(value).isNotNull(), F.col(order)))
+
+
 def top_per_group(df: DataFrame, by: Sequence[str], order: Order, k: int, rank: str) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in the column ``rank``.
 
@@ -53,15 +58,22 @@ def first_distinct(
     ``distinct_count``. Rows are reduced per group and value, which spreads a large group over all
     tasks, and are cut to ``cap`` before anything is collected. A null key forms no group.
     """
-    seen_at = F.min(F.when(F.col(value).isNotNull(), F.col(order)))
-    seen = without_nulls(df, *by).groupBy(*by, value).agg(seen_at.alias("_seen_at"))
+    by_value = without_nulls(df, *by).groupBy(*by, value)
+    seen = by_value.agg(first_seen(value, order).alias("_seen_at"))
+    # Both branches of the listing read the same columns, so Spark scans and shuffles only once.
+    return list_seen_values(seen, by, value, "_seen_at", cap)
+
+
+def list_seen_values(
+    seen: DataFrame, by: Sequence[str], value: str, seen_at: str, cap: int
+) -> DataFrame:
+    """:func:`first_distinct` for one row per group and value, with its :func:`first_seen`."""
     listed = (
-        top_per_group(seen, by, [F.asc_nulls_last("_seen_at")], cap, "_position")
+        top_per_group(seen, by, [F.asc_nulls_last(seen_at)], cap, "_position")
         .groupBy(*by)
         .agg(collect_in_order(F.col(value), F.col("_position")).alias("values"))
     )
-    # Both branches read the same columns of ``seen``, so Spark scans and shuffles it only once.
-    counted = seen.groupBy(*by).agg(F.count("_seen_at").alias("distinct_count"))
+    counted = seen.groupBy(*by).agg(F.count(seen_at).alias("distinct_count"))
     return listed.join(counted, list(by), "left")
 
 
