@@ -29,6 +29,7 @@ LAYOUTS = {
     "outcomes": "row_no:int study_id outcome_type why_stopped outcome_text",
     "drug_moa": "row_no:int drug_moa_id drugbank_id drug_name target_name action_type",
     "organ_keywords": "rule_no:int organ_system keyword",
+    "publications": "row_no:int pmid_or_doi text published_at:time",
     "alt_studies": "row_no:int study_id study_phase recruitment_status overall_status min_age sex "
     "target_size:int enrollment_count:float posted_at:time",
     "alt_drugs": "row_no:int study_id drug name rxnorm_name db_id moa fda_approved:bool "

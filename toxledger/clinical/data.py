@@ -1,14 +1,22 @@
 """One export's raw tables, and the cleaned views of them that jobs start from."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from toxledger.clinical import drugs, events, studies
 from toxledger.clinical.organs import OrganRules
+from toxledger.concurrency import together
 from toxledger.sources import filesystem
 from toxledger.sources.fields import RELATION_FIELDS, resolve_columns
-from toxledger.sources.tables import read_table, table_path, with_row_order
+from toxledger.sources.tables import (
+    ALL_TABLES,
+    RULES_TABLE,
+    TEXTS_TABLE,
+    read_table,
+    table_path,
+    with_row_order,
+)
 
 
 class TrialData:
@@ -34,6 +42,20 @@ class TrialData:
             self._stored[name] = read_table(self.spark, self.folder, self._prefix + name)
         return self._stored[name]
 
+    def open(self, *names: str) -> None:
+        """Open several tables at once, failing if one is missing."""
+        together(self.spark, *(partial(self.stored, name) for name in names))
+
+    def landed_tables(self) -> list[str]:
+        """The usual tables of an export that are here, and any other that an ingest has landed."""
+        pattern = table_path(self.folder, f"{self._prefix}*")
+        written = (
+            path.rpartition("/")[2].removeprefix(self._prefix).removesuffix(".parquet")
+            for path in filesystem.committed_folders(self.spark, pattern)
+        )
+        usual = filter(self.has, (*ALL_TABLES, TEXTS_TABLE))
+        return [name for name in dict.fromkeys([*usual, *written]) if name != RULES_TABLE]
+
     def raw(self, name: str) -> DataFrame:
         """A raw table with its row order in ``row_no``."""
         if name not in self._ordered:
@@ -95,7 +117,14 @@ class TrialData:
         """The first linked publication of each study."""
         return studies.first_publications(self.relations)
 
+    @cached_property
+    def publication_texts(self) -> DataFrame:
+        """The ``text`` of each ``pmid_or_doi``. An export need not have any."""
+        if self.has(TEXTS_TABLE):
+            return self.raw(TEXTS_TABLE)
+        return self.spark.createDataFrame([], "row_no long, pmid_or_doi string, text string")
+
     @cached_property
     def organ_rules(self) -> OrganRules:
         """The rules that map event names to organ systems."""
-        return OrganRules(self.stored("organ_keywords"))
+        return OrganRules(self.stored(RULES_TABLE))

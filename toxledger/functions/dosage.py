@@ -16,11 +16,21 @@ from toxledger.functions.text import (
 from toxledger.functions.vocabulary import DOSE_UNITS, ROUTE_WORDS, SCHEDULE_PHRASES
 
 
-def _dose_part(text: Column, units: Sequence[str], group: int) -> Column:
+def _dose_pattern(units: Sequence[str]) -> str:
     # The look-behind and the possessive quantifiers keep long runs of digits linear in time.
     amount = r"(?<!\d)(\d++\.?\d*+)"
-    pattern = f"{amount}[{WHITESPACE}]*+({any_of(units)})(?!{WORD_CHARACTER})"
-    return blank_to_null(F.regexp_extract(F.lower(text), pattern, group))
+    return f"{amount}[{WHITESPACE}]*+({any_of(units)})(?!{WORD_CHARACTER})"
+
+
+def _dose_part(text: Column, units: Sequence[str], group: int) -> Column:
+    return blank_to_null(F.regexp_extract(F.lower(text), _dose_pattern(units), group))
+
+
+def written_doses(prose: Column, units: Sequence[str] = DOSE_UNITS) -> Column:
+    """All doses in running text, where commas group thousands: ``1,200mg`` gives ``1200 mg``."""
+    plain = F.regexp_replace(F.lower(prose), r"(?<=\d),(?=\d{3})", "")
+    parts = (F.regexp_extract_all(plain, F.lit(_dose_pattern(units)), group) for group in (1, 2))
+    return F.zip_with(*parts, lambda amount, unit: F.concat_ws(" ", amount, unit))
 
 
 def dose_amount(text: Column, units: Sequence[str] = DOSE_UNITS) -> Column:

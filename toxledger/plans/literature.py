@@ -1,31 +1,47 @@
-"""The job that fills the gold table's literature fields."""
-
-from functools import partial
+"""Jobs that read the texts in the table ``publications``."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from toxledger.analytics import literature
-from toxledger.analytics.dosing import own_arms
 from toxledger.analytics.landscape import reading_list
 from toxledger.clinical import gold
 from toxledger.clinical.data import TrialData
-from toxledger.clinical.studies import publication_links
-from toxledger.clinical.trials import LITERATURE_COLUMNS
 from toxledger.concurrency import together
+from toxledger.literature import statements
+from toxledger.literature.fields import literature_fields
+from toxledger.literature.sentences import tag_sentences
 from toxledger.operators.joins import lookup
 from toxledger.plans.reports import scoring_inputs
 from toxledger.sources.scratch import materialize
 from toxledger.sources.workspace import Workspace
 
+FIELDS_TABLE = "literature_fields"
+
+
+def tagged_sentences(data: TrialData) -> DataFrame:
+    """The sentences of all publications, each with the drugs that it is about."""
+    return tag_sentences(data.publication_texts, data.drugs, data.relations)
+
+
+def publications_of(drugs: DataFrame, data: TrialData) -> DataFrame:
+    """The reading list of the drugs in a table with one row per ``drug_name``."""
+    tested = lookup(data.drug_studies, drugs.select("drug_name"), "drug_name", how="left_semi")
+    return reading_list(tested, data.relations, data.studies)
+
+
+def tag_publication_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which drugs each sentence of every publication is about, cited by their trials or not."""
+    return tagged_sentences(TrialData(spark, data_dir))
 
-def _published_trials(data: TrialData, drugs: DataFrame) -> DataFrame:
-    """The studies of ``drugs`` that have a linked publication, each with its phase."""
-    links = publication_links(data.relations).where(F.col("related_id") != "")
-    phases = data.studies.select("study_id", "trial_phase")
-    published = lookup(links.select("study_id").distinct(), phases, "study_id")
-    tested = lookup(data.drug_studies, drugs, "drug_name", how="inner")
-    return lookup(tested, published, "study_id", how="inner")
+
+def extract_literature_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every statement on dose-limiting toxicity and doses, with its sentence for a curator."""
+    return statements.findings(tagged_sentences(TrialData(spark, data_dir)))
+
+
+def literature_event_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The graded events in each drug's publications, and whether its trials reported them too."""
+    data = TrialData(spark, data_dir)
+    return statements.graded_events(tagged_sentences(data), data.drug_studies, data.events)
 
 
 def fill_literature_fields(
@@ -36,34 +52,16 @@ def fill_literature_fields(
 ) -> DataFrame:
     """Dose-limiting toxicity, tolerated and recommended dose and dose pattern of the gold drugs.
 
-    Only trials with a linked publication count. Their texts are quoted if ``data_dir`` has a table
-    ``publications`` of ``pmid_or_doi`` and ``text``; otherwise their posted results give estimates.
-    The result is stored beside the gold table and not in it, with the kind of evidence per drug.
+    All are quoted from publications that the drug's trials cite. Where they are null, ``evidence``
+    says why. The result is stored beside the gold table and not in it.
     """
     data = TrialData(spark, data_dir)
     ranks = gold.top_ranks(gold.rank_keys_from_trials(scoring_inputs(data)), target_count)
-    gold_drugs = materialize(ranks.select("drug_name"))
-
-    trials = materialize(_published_trials(data, gold_drugs))
-    drug_studies = trials.drop("trial_phase")
-    events = lookup(data.events, trials.select("study_id").distinct(), "study_id", how="left_semi")
-    own, events = together(
+    drugs, findings = together(
         spark,
-        lambda: materialize(own_arms(drug_studies, data.raw("disposition"))),
-        partial(materialize, events),
-    )
-    estimated = literature.estimated_fields(trials, own, events)
-
-    quoted = None
-    if data.has("publications"):
-        cited = reading_list(drug_studies, data.relations, data.studies)
-        quoted = literature.quoted_fields(cited, data.stored("publications"))
-
-    counts = trials.groupBy("drug_name").agg(F.count("*").alias("published_trials"))
-    filled = (
-        gold_drugs.join(counts, "drug_name", "left")
-        .fillna({"published_trials": 0})
-        .join(literature.prefer_quotes(quoted, estimated), "drug_name", "left")
-        .select("drug_name", *LITERATURE_COLUMNS, "evidence", "published_trials")
+        lambda: materialize(ranks),
+        lambda: materialize(statements.findings(tagged_sentences(data))),
     )
-    return Workspace(spark, work_dir).save(filled, "literature_fields")
+    links = publications_of(drugs, data)
+    fields = literature_fields(drugs, links, data.publication_texts, findings)
+    return Workspace(spark, work_dir).save(fields, FIELDS_TABLE)

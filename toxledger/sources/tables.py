@@ -32,6 +32,10 @@ PRIORITY_TABLES = (
     "relations",
 )
 
+# Beside an export lie the texts of publications and the user's rules for organ systems.
+TEXTS_TABLE = "publications"
+RULES_TABLE = "organ_keywords"
+
 # A derived row number keeps its low bits for the position within a file.
 _ROW_INDEX_BITS = 36
 
