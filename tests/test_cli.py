@@ -16,17 +16,21 @@ def run(*arguments) -> int:
     return main([str(argument) for argument in arguments])
 
 
-def test_an_export_without_keywords_is_landed_and_built(small_export, tmp_path):
+def test_an_export_is_landed_with_the_users_rules_and_built(small_export, tmp_path, caplog):
     source, raw, work = tmp_path / "source", tmp_path / "raw", tmp_path / "work"
     source.mkdir()
     for table in PRIORITY_TABLES:
         shutil.copyfile(Path(small_export, f"{table}.parquet"), source / f"{table}-00000.parquet")
 
-    assert run("ingest", source, raw, "--priority-only") == 0
+    assert run("ingest", source, raw, "--priority-only") == 1
+    assert "Pass --organ-rules" in caplog.text
+    rules = tmp_path / "rules.csv"
+    rules.write_text("rule_no,organ_system,keyword\n10,Other,e\n9,Skin,Rash\n")
+    assert run("ingest", source, raw, "--priority-only", "--organ-rules", rules) == 0
     assert run("profile", raw, work) == 0
     profile = pq.read_table(work / "column_profile.parquet")
     assert set(profile["table_name"].to_pylist()) == set(PRIORITY_TABLES)
-    assert run("build", raw, work, "--count", 7) == 0
+    assert run("build", raw, work, "--count", 7, "--sketch-profile") == 0
     published = pq.read_table(work / "gold_table.parquet")
     assert (published.num_rows, published["primary_toxic_organ_system"].null_count) == (7, 0)
 

@@ -62,7 +62,18 @@ def test_histogram_keys_ascend_by_number_and_show_their_highest_grade(spark):
     ]
 
 
-def test_built_in_organ_rules(spark):
+def test_the_first_matching_rule_wins_even_inside_a_word(spark):
+    keywords = [
+        *(("Gastrointestinal", keyword) for keyword in ("abdom", "naus", "vomit")),
+        ("Hepatobiliary", "liver"),
+        ("Skin/Subcutaneous", "rash"),
+        ("Cardiac", "tension"),
+        ("Respiratory", "pulmo"),
+        ("Renal/Urinary", "renal"),
+        ("Musculoskeletal", "back"),
+        ("General/Constitutional", "pain"),
+        ("Endocrine", "adrenal"),
+    ]
     expected = {
         "Abdominal Pain": "Gastrointestinal",
         "Back Pain": "Musculoskeletal",
@@ -72,7 +83,9 @@ def test_built_in_organ_rules(spark):
         "Premature Delivery": "Hepatobiliary",
         "Fall": None,
     }
-    rules = organs.OrganRules(organs.standard_rules(spark))
+    numbered = [(number, *rule) for number, rule in enumerate(keywords)]
+    table = raw_frame(spark, "organ_keywords", "rule_no organ_system keyword", *numbered)
+    rules = organs.OrganRules(table)
     tagged = rules.tag(frame(spark, "ae_name_clean string", zip(expected)))
     assert dict(tagged.drop("keyword").collect()) == expected
 

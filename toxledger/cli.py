@@ -12,14 +12,13 @@ from pyspark.sql import DataFrame
 from toxledger import plans
 from toxledger.clinical.data import TrialData
 from toxledger.clinical.gold import TARGET_DRUG_COUNT
-from toxledger.clinical.organs import standard_rules
 from toxledger.plans.build import STAGES, Build, StageError, run_stages, stage_number
 from toxledger.plans.intake import store_profile
 from toxledger.reporting import log
 from toxledger.session import get_session
-from toxledger.sources.ingest import Landing, land_tables
+from toxledger.sources.ingest import Landing, land_tables, read_organ_rules
 from toxledger.sources.scratch import materialize
-from toxledger.sources.tables import ALL_TABLES, PRIORITY_TABLES, MissingTableError
+from toxledger.sources.tables import ALL_TABLES, PRIORITY_TABLES, RULES_TABLE, MissingTableError
 from toxledger.sources.workspace import Workspace
 from toxledger.streaming import events, studies
 from toxledger.streaming.job import read_inbox
@@ -62,16 +61,21 @@ def _list_jobs(_: argparse.Namespace) -> int:
 
 def _ingest(args: argparse.Namespace) -> int:
     raw = Workspace(get_session(args.master), args.raw_dir)
-    landed = land_tables(args.source_dir, raw, [*args.tables, "organ_keywords"])
-    if landed["organ_keywords"] is Landing.MISSING:
-        raw.save(standard_rules(raw.spark), "organ_keywords")
+    landed = land_tables(args.source_dir, raw, [*args.tables, RULES_TABLE])
+    if args.organ_rules:
+        raw.save(read_organ_rules(raw.spark, args.organ_rules), RULES_TABLE)
+    elif landed[RULES_TABLE] is Landing.MISSING:
+        raise MissingTableError(
+            f"The export has no table '{RULES_TABLE}', which the build needs. Pass --organ-rules "
+            "with a Parquet or CSV file of rule_no, organ_system and keyword."
+        )
     return int(Landing.FAILED in landed.values())
 
 
 def _profile(args: argparse.Namespace) -> int:
     spark = get_session(args.master)
     data = TrialData(spark, args.data_dir)
-    tables = [name for name in ALL_TABLES if data.has(name)]
+    tables = data.landed_tables()
     if not tables:
         raise MissingTableError(f"There is no raw table in {args.data_dir}")
     profile = store_profile(data, tables, Workspace(spark, args.work_dir))
@@ -81,8 +85,10 @@ def _profile(args: argparse.Namespace) -> int:
 
 def _build(args: argparse.Namespace) -> int:
     spark = get_session(args.master)
-    build = Build(TrialData(spark, args.data_dir), Workspace(spark, args.work_dir), args.count)
-    run_stages(build, first=args.only or args.start, last=args.only or len(STAGES))
+    data, workspace = TrialData(spark, args.data_dir), Workspace(spark, args.work_dir)
+    build = Build(data, workspace, args.count, exact_profile=not args.sketch_profile)
+    last = len(STAGES) if args.complete or args.start > stage_number("export") else "export"
+    run_stages(build, first=args.only or args.start, last=args.only or last)
     return 0
 
 
@@ -122,6 +128,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest = command("ingest", _ingest, "land an export's Parquet files as raw tables")
     ingest.add_argument("source_dir", help="the folder of the export")
     ingest.add_argument("raw_dir", help="the folder for the raw tables")
+    ingest.add_argument("--organ-rules", help="Parquet or CSV with rule_no, organ_system, keyword")
     tables = ingest.add_mutually_exclusive_group()
     tables.add_argument("--tables", nargs="+", default=ALL_TABLES, help="by default all eleven")
     tables.add_argument(
@@ -133,9 +140,11 @@ def _parser() -> argparse.ArgumentParser:
     build = command("build", _build, "build and publish the gold table")
     add_folders(build)
     build.add_argument("--count", type=int, default=TARGET_DRUG_COUNT, help="drugs to publish")
+    build.add_argument("--complete", action="store_true", help="then fill gaps from the literature")
+    build.add_argument("--sketch-profile", action="store_true", help="estimate distinct counts")
     stages = build.add_mutually_exclusive_group()
     stages.add_argument("--from", dest="start", type=stage_number, default=1, help="resume here")
-    stages.add_argument("--only", type=stage_number, help=f"1 to 10, or: {', '.join(STAGES)}")
+    stages.add_argument("--only", type=stage_number, help=f"1 to 13, or: {', '.join(STAGES)}")
 
     run = command("run", _run, "run one job and store its result in WORK_DIR/results")
     run.add_argument("job", choices=find_jobs(), metavar="job")

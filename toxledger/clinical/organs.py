@@ -1,11 +1,10 @@
 """Mapping adverse event names to organ systems by ordered keyword rules."""
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from toxledger.functions.evaluation import computed_once
 from toxledger.functions.text import strip
-from toxledger.functions.vocabulary import ORGAN_KEYWORDS
 from toxledger.operators.joins import lookup, substring_join
 from toxledger.operators.ordered import commonest
 
@@ -57,13 +56,6 @@ def _compile(rules: list[Row]) -> Column:
     return computed_once(F.expr(f"CASE {branches} END"))
 
 
-def standard_rules(spark: SparkSession) -> DataFrame:
-    """The built-in keywords as a rule table."""
-    pairs = [(organ, word) for organ, words in ORGAN_KEYWORDS.items() for word in words]
-    rules = [(rule_no, *pair) for rule_no, pair in enumerate(pairs, start=1)]
-    return spark.createDataFrame(rules, "rule_no bigint, organ_system string, keyword string")
-
-
 def classified_names(events: DataFrame, rules: OrganRules) -> DataFrame:
     """Each distinct event name with its rule, its number of rows and its lowest ``row_no``."""
     names = events.groupBy("ae_name_clean").agg(

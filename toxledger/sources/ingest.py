@@ -47,6 +47,14 @@ def union_shards(spark: SparkSession, shards: Sequence[str]) -> DataFrame:
     )
 
 
+def read_organ_rules(spark: SparkSession, path: str) -> DataFrame:
+    """A rule table from Parquet, or from CSV with a header, with its keywords in lower case."""
+    is_csv = path.lower().endswith(".csv")
+    rules = spark.read.csv(path, header=True, escape='"') if is_csv else spark.read.parquet(path)
+    keyword = F.lower("keyword").alias("keyword")
+    return rules.select(F.col("rule_no").cast("long"), "organ_system", keyword).dropna()
+
+
 def land_tables(source_dir: str, raw: Workspace, tables: Iterable[str]) -> dict[str, Landing]:
     """Copy ``tables`` from an export into ``raw``, and say what became of each.
 
