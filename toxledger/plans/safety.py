@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from toxledger.analytics import safety
+from toxledger.analytics.attribution import own_effects
+from toxledger.analytics.coding import harmonized_codes
 from toxledger.clinical.data import TrialData
 
 
@@ -33,3 +35,14 @@ def drug_event_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_event_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs and triples of events that at least 1% of the studies report together."""
     return safety.events_reported_together(TrialData(spark, data_dir).events)
+
+
+def attribute_toxicity_to_drugs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each drug's own part in high-grade toxicity, apart from that of the drugs tested with it."""
+    data = TrialData(spark, data_dir)
+    return own_effects(data.drug_studies, data.events)
+
+
+def harmonize_event_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill missing event codes from the names, and give each code one preferred name."""
+    return harmonized_codes(TrialData(spark, data_dir).events)

@@ -6,7 +6,7 @@ FROM (
     UNION SELECT unnest([drug_name, drugbank_id]) FROM drug_moa
     UNION SELECT unnest([minimum_age, maximum_age]) FROM studies
     UNION SELECT min_age FROM alt_studies
-    UNION SELECT adverse_event_name FROM adverse_events
+    UNION SELECT unnest([adverse_event_name, meddra_id]) FROM adverse_events
     UNION SELECT event_name FROM alt_adverse_events
     UNION SELECT why_stopped FROM outcomes
 )
