@@ -27,6 +27,8 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample exports sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder of the sample exports.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

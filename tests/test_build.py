@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
     assert_same_rows,
@@ -20,7 +21,7 @@ from tests.support import (
 )
 from toxledger.clinical import gold
 from toxledger.clinical.data import TrialData
-from toxledger.plans import build, publishing, stages
+from toxledger.plans import build, figures, publishing, stages
 from toxledger.sources.tables import MissingTableError
 from toxledger.sources.workspace import Workspace
 from toxledger.sql_definitions import definition
@@ -144,11 +145,58 @@ def test_exports_and_reports_are_written(built):
         "lowest_score_kept": 1,
     }
     assert read_report(built, "trials_per_drug") == {"median": 1, "max": 2}
-    assert read_report(built, "drug_trials")["dose_amount"] == 3
+    assert read_report(built, "field_sources")["relations"]["related_id"] == "related_id"
     assert read_report(built, "coverage")["phase2_columns"] == 5
     assert [check["found"] for check in read_report(built, "validation")["checks"]] == [0, 0, 0]
 
 
+def test_every_stage_reports_its_figures(spark, built):
+    stored = figures.stored_figures(Workspace(spark, built), range(1, 11))
+    assert {
+        (1, "columns", "outcomes", 5),
+        (2, "linked_rows", "", 2),
+        (3, "dropped_rows", "", 1),
+        (4, "registry_rows", "eu_clinical_trials", 2),
+        (4, "phase_rows", "NA", 2),
+        (5, "adverse_event_names", "", 3),
+        (6, "median_sample_size", "", 50),
+        (7, "dose_amount", "", 3),
+        (8, "source_rows", "registry_only", 3),
+        (9, "rows", "", 3),
+        (10, "rows", "", 3),
+    } <= set(rows(stored))
+
+
+def test_a_field_without_a_column_is_warned_of_and_any_landed_table_is_profiled(
+    spark, tmp_path, caplog
+):
+    raw, work = tmp_path / "raw", Workspace(spark, tmp_path / "work")
+    write_export(raw, **EXAMPLE)
+    drugs = pq.read_table(raw / "drugs.parquet")
+    renamed = drugs.rename_columns({"drug_name": "compound", "fda_approved": "fda_approval"})
+    pq.write_table(renamed, raw / "drugs.parquet")
+    Workspace(spark, raw).save(spark.range(7), "sites")
+
+    assert build.build_gold_table(spark, raw, work.folder, exact_profile=False).isEmpty()
+    assert "No column of 'drugs' feeds 'drug_name'" in caplog.text and "compound" in caplog.text
+    sources = rows(work.load("field_sources"))
+    assert len(sources) == 26
+    assert ("drugs", "drug_name", None, 0, 5) in sources
+    assert ("drugs", "fda_approved", "fda_approval", 4, 5) in sources
+    assert work.load("column_profile").where("table_name = 'sites'").first().nunique == 7
+
+
+def test_a_failed_export_leaves_the_last_release_readable(spark, tmp_path):
+    workspace = Workspace(spark, tmp_path)
+    release = frame(spark, "drug_name string, num_trials bigint", [("A", 1)])
+    publishing.publish(release, workspace)
+    broken = release.withColumn("sex", F.raise_error("disk full").cast("string"))
+    with pytest.raises(Exception, match="disk full"):
+        publishing.publish(broken, workspace)
+    assert rows(workspace.load("gold_table")) == [("A", 1)]
+    assert read_csv(tmp_path / "gold_table.csv") == [{"drug_name": "A", "num_trials": "1"}]
+
+
 def test_profile_summary_lists_columns_in_order(built):
     parts = (built / "profile_summary.json").glob("part-*.json")
     tables = [json.loads(line) for part in parts for line in part.read_text().splitlines()]
@@ -197,8 +245,8 @@ def test_ranking_alone_replaces_the_top_list_and_needs_no_raw_table(spark, examp
     stages.enrich_drug_trials(spark, example, tmp_path)
     stored = file_stamps(tmp_path)
     ranking = [("Alpha", 1, 8, 2), ("Beta-X", 2, 7, 1), ("Gamma", 3, 1, 1)]
-    assert rows(build.rerun_ranking_stage(spark, "nowhere", tmp_path)) == ranking
-    shorter = build.rerun_ranking_stage(spark, "nowhere", tmp_path, target_count=2)
+    assert rows(build.rerun_ranking(spark, tmp_path)) == ranking
+    shorter = build.rerun_ranking(spark, tmp_path, target_count=2)
     assert rows(shorter) == ranking[:2]
     assert Workspace(spark, tmp_path).load("top_drugs").count() == 2
     assert read_report(tmp_path, "ranking")["lowest_score_kept"] == 7
@@ -233,7 +281,7 @@ def test_an_export_with_other_names_few_columns_and_no_row_numbers(spark, tmp_pa
 
 
 @pytest.mark.parametrize(
-    ("job", "report", "figures"),
+    ("job", "report", "expected"),
     [
         (
             stages.flatten_drug_trials,
@@ -248,9 +296,9 @@ def test_an_export_with_other_names_few_columns_and_no_row_numbers(spark, tmp_pa
         (stages.derive_toxicity_profile, "toxicity", {"pmid_or_doi_pct": 25, "has_dlt_pct": 0}),
     ],
 )
-def test_single_stages_report_their_figures(spark, example, tmp_path, job, report, figures):
+def test_single_stages_report_their_figures(spark, example, tmp_path, job, report, expected):
     job(spark, example, tmp_path)
-    assert {name: read_report(tmp_path, report)[name] for name in figures} == figures
+    assert {name: read_report(tmp_path, report)[name] for name in expected} == expected
 
 
 def test_publishing_repairs_and_reports_but_never_stops(spark, tmp_path):

@@ -1,89 +1,188 @@
-"""The literature fields, on trials and abstracts that are made up for the test."""
+"""Reading publications: hand-worked cases, and a plain reading of the sample texts.
+
+The abstracts and drugs written here are made up for the tests.
+"""
+
+import re
+from collections import Counter, defaultdict
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import frame, records, rows, write_export
-from toxledger.analytics.literature import quoted_fields
-from toxledger.plans.literature import fill_literature_fields
-
-DOSES = {"S1": 10, "S2": 20, "S3": 40, "S4": 15, "UNPUBLISHED": 500}
-NO_EVIDENCE = ("Beta", None, None, None, None, None, None, 0)
-
-
-@pytest.fixture
-def export(tmp_path) -> str:
-    return write_export(
-        tmp_path,
-        studies=records(
-            "study_id phase", *((study, "PHASE2" if study == "S4" else "PHASE1") for study in DOSES)
-        ),
-        drugs=records(
-            "study_id drug_name", *((study, "alpha") for study in DOSES), ("UNPUBLISHED", "beta")
-        ),
-        relations=records(
-            "study_id relation_type related_id", *((f"S{i}", "pubmed", str(i)) for i in range(1, 5))
-        ),
-        disposition=records(
-            "study_id intervention_type intervention_name",
-            *((study, "Drug", f"Alpha {dose} mg") for study, dose in DOSES.items()),
-            ("S1", "Drug", "Alpha 900 mcg"),
-        ),
-        adverse_events=records(
-            "study_id adverse_event_name severity serious num_affected num_at_risk",
-            ("S1", "rash", "1", "no", "5", "6"),
-            ("S2", "rash", "2", "no", "5", "6"),
-            ("S2", "neutropenia", "4", "yes", "1", "6"),
-            ("S3", "neutropenia", "4", "yes", "2", "6"),
-            ("S3", "colitis", "3", "yes", "1", "6"),
-            ("UNPUBLISHED", "rash", "1", "no", "1", "6"),
-        ),
-    )
+from tests.support import assert_same_rows, file_stamps, records, rows, run_sql, write_export
+from toxledger.clinical.data import TrialData
+from toxledger.literature import statements
+from toxledger.plans import build, literature
+from toxledger.sources.scratch import materialize
+from toxledger.sources.workspace import Workspace
+from toxledger.sql_definitions import definition
+
+ABSTRACTS = [
+    ("P1", None),
+    ("P1", "Aims. The MTD of alpha was 10 mg. The MTD of BETA was 500 mg;  Its RP2D was 1,200mg."),
+    ("P1", "A later version says that the MTD of alpha was 99 mg."),
+    ("P2", "Alpha is a pill. Two DLTs occurred, both grade 4 rash that did not resolve."),
+    ("P3", "Alpha XR beat placebo. 80 mg was too toxic, so 60 mg was the MTD. No DLTs were seen."),
+    ("P4", "Beta: the objective was an MTD of 1 g. Its recommended dose (RP2D) was not set."),
+    ("P5", "Beta toxicity was dose-related. Toxicity was not dose dependent. No grade 3 rash."),
+    ("P6", "Alpha caused grade ≥3 rash on arms, grade 1-2 cough and grade 2 rashes."),
+    ("P7", "The MTD of ace was 7 mg."),
+    ("P8", ""),
+    ("", "The MTD of alpha was 8 mg."),
+]
+EXAMPLE = {
+    "drugs": records(
+        "study_id drug_name drugbank_id",
+        *(("S1", name, None) for name in ("alpha", "alpha xr", "beta", "ace", "")),
+        ("S2", "gamma", "DB1"),
+        ("S3", "delta", None),
+        ("S4", "beta", None),
+    ),
+    "relations": records(
+        "study_id relation_type related_id",
+        *(("S1", "pubmed", f"P{number}") for number in (1, 2, 3, 4, 5, 6, 8)),
+        ("S2", "pubmed", "P9"),
+    ),
+    "adverse_events": records(
+        "study_id adverse_event_name severity",
+        ("S1", "rash", None),
+        ("S4", "rash on arms", "1"),
+        ("S4", "cough", None),
+    ),
+    "drug_moa": records("drug_moa_id drugbank_id", ("M1", " DB1")),
+    "publications": records("pmid_or_doi text", *ABSTRACTS),
+}
+DLT_SENTENCE = "Two DLTs occurred, both grade 4 rash that did not resolve."
+FIELDS = [
+    ("", None, None, None, None, None, None, 7, 7, "no_finding"),
+    ("Ace", None, None, None, None, None, None, 7, 7, "no_finding"),
+    ("Alpha", True, DLT_SENTENCE, "10 mg", None, None, "P1", 7, 7, "text"),
+    ("Alpha Xr", False, None, "60 mg", None, None, "P3", 7, 7, "text"),
+    ("Beta", None, None, "500 mg", "1200 mg", "mixed", "P1", 7, 7, "text"),
+    ("Delta", None, None, None, None, None, None, 0, 0, "no_publication"),
+    ("Gamma", None, None, None, None, None, None, 1, 0, "no_text"),
+]
+
+
+@pytest.fixture(scope="module")
+def example(tmp_path_factory) -> str:
+    return write_export(tmp_path_factory.mktemp("abstracts"), **EXAMPLE)
 
 
-def test_without_texts_the_published_trials_give_estimates(spark, export):
-    estimates = (True, "Neutropenia; Colitis", "20.0 mg", "15.0 mg", "rising")
-    alpha = ("Alpha", *estimates, "estimated from posted results", 4)
-    assert rows(fill_literature_fields(spark, export)) == [alpha, NO_EVIDENCE]
+def test_each_drug_gets_only_its_own_statements(spark, example):
+    assert rows(literature.fill_literature_fields(spark, example)) == FIELDS
 
 
-def test_texts_that_name_the_drug_take_the_place_of_estimates(spark, export):
-    abstracts = {
-        "1": "The MTD of gamma was 1 g.",
-        "2": "No DLTs were seen. The RP2D of alpha is 25 mg.",
+def test_without_texts_the_fields_are_empty_and_say_why(spark, tmp_path):
+    export = write_export(tmp_path, **EXAMPLE)
+    (tmp_path / "publications.parquet").unlink()
+    found = rows(literature.fill_literature_fields(spark, export).drop("drug_name").distinct())
+    reasons = [(0, 0, "no_publication"), (1, 0, "no_text"), (7, 0, "no_text")]
+    assert found == [(None,) * 6 + reason for reason in reasons]
+
+
+def test_completion_fills_only_gaps_and_leaves_the_gold_table_alone(spark, example, tmp_path):
+    completed = build.complete_gold_table(spark, example, tmp_path).toArrow()
+    published = Workspace(spark, tmp_path).load("gold_table").toArrow()
+    before = {row["drug_name"]: row for row in published.to_pylist()}
+    changes = {
+        (row["drug_name"], column): value
+        for row in completed.to_pylist()
+        for column, value in row.items()
+        if value != before[row["drug_name"]][column]
     }
-    texts = pa.table({"pmid_or_doi": list(abstracts), "text": list(abstracts.values())})
-    pq.write_table(texts, f"{export}/publications.parquet")
-    alpha = ("Alpha", False, None, None, "25.0 mg", None, "publication text", 4)
-    assert rows(fill_literature_fields(spark, export)) == [alpha, NO_EVIDENCE]
-
-
-@pytest.mark.parametrize(
-    ("abstract", "stated"),
-    [
-        ("The maximum tolerated dose (MTD) was 2.5 mg/kg.", {"mtd_value": "2.5 mg/kg"}),
-        ("The MTD was not reached at 90 mg.", {}),
-        ("The MTD is unclear, and the RP2D is 60 mg.", {"rp2d_value": "60.0 mg"}),
-        ("The DLT was rash.", {"has_dlt": True, "dlt_description": "The DLT was rash."}),
-        ("Toxicity was dose-dependent.", {"dose_toxicity_pattern": "rising"}),
-        ("Adverse events were not dose related.", {"dose_toxicity_pattern": "flat"}),
-        ("Exposure was dose-dependent.", {}),
-        pytest.param(
-            "The MTD was" + " really" * 20_000 + " 3 g", {"mtd_value": "3.0 g"}, id="long"
-        ),
-    ],
-)
-def test_statements_are_read_from_sentences(spark, abstract, stated):
-    cited = frame(spark, "drug_name string, pmid_or_doi string", [("Alpha", "1")])
-    texts = frame(
-        spark, "pmid_or_doi string, text string", [("1", f"Alpha, 5 mg. {abstract}"), ("1", None)]
-    )
-    found = quoted_fields(cited, texts).drop("drug_name").collect()
-    fields = {name: value for row in found for name, value in row.asDict().items()}
-    assert {name: value for name, value in fields.items() if value is not None} == stated
+    quoted = ("has_dlt", "dlt_description", "mtd_value", "rp2d_value", "dose_toxicity_pattern")
+    expected = {(row[0], name): value for row in FIELDS for name, value in zip(quoted, row[1:])}
+    assert (completed.column_names, len(completed)) == (published.column_names, len(published))
+    assert changes == {cell: value for cell, value in expected.items() if value is not None} | {
+        ("Alpha", "drug_description"): "Alpha is a pill.",
+        ("Alpha", "severity_grades"): '{"grade_1":1,"grade_3":1,"grade_4":1}',
+        ("Gamma", "drug_moa_id"): "M1",
+    }
+    assert rows(Workspace(spark, tmp_path).load("literature_events")) == [
+        ("Alpha", "Cough", 1, 1, False),
+        ("Alpha", "Rash", 4, 1, True),
+        ("Alpha", "Rash On Arms", 3, 1, False),
+    ]
+
+    gold_files = file_stamps(tmp_path / "gold_table.parquet")
+    assert_same_rows(build.complete_gold_table(spark, example, tmp_path), completed)
+    assert file_stamps(tmp_path / "gold_table.parquet") == gold_files
+    for name in ("gold_publication_links", "completed_gold_table"):
+        assert next((tmp_path / f"{name}.csv").glob("part-*")).read_text().startswith("drug_name,")
+
 
+@pytest.fixture(scope="module")
+def tagged(spark, medium_export):
+    return materialize(literature.tag_publication_sentences(spark, medium_export))
 
-def test_every_gold_drug_has_one_row_on_odd_tables(spark, odd_export):
-    filled = rows(fill_literature_fields(spark, odd_export, target_count=40))
-    assert len({row[0] for row in filled}) == len(filled) == 40
+
+def is_word_part(text: str) -> bool:
+    return text.isalpha() or text.isdecimal() or text == "_"
+
+
+def spans_of(names, said: str, starts) -> list[tuple[int, int]]:
+    ends = [end for end in range(1, len(said) + 1) if not is_word_part(said[end : end + 1])]
+    return [(start, end) for start in starts for end in ends if said[start:end] in names]
+
+
+def test_tags_match_a_plain_reading(tagged, medium_export):
+    names = run_sql(definition("drug_rows"), medium_export)["drug_name_clean"].to_pylist()
+    names = {name.lower(): name for name in names if name}
+    links = {row[:2] for row in rows(run_sql(definition("drug_publication_list"), medium_export))}
+    first_texts = {}
+    for row in pq.read_table(f"{medium_export}/publications.parquet").sort_by("row_no").to_pylist():
+        if row["pmid_or_doi"] and row["text"] is not None:
+            first_texts.setdefault(row["pmid_or_doi"], row)
+
+    expected = []
+    for paper, row in first_texts.items():
+        sentences = filter(None, map(str.strip, re.split(r"(?<=[.;!?])\s", row["text"])))
+        drugs = set()
+        for number, sentence in enumerate(sentences, 1):
+            said = sentence.lower()
+            starts = [at for at in range(len(said)) if not is_word_part(said[at - 1 : at])]
+            spans = spans_of(names, said, starts)
+            outer = [(a, b) for a, b in spans if sum(c <= a and b <= d for c, d in spans) == 1]
+            drugs = {names[said[a:b]] for a, b in outer} or drugs
+            facts = (row["row_no"], sentence, bool(outer))
+            expected += [(paper, number, drug, *facts, (drug, paper) in links) for drug in drugs]
+    assert rows(tagged) == sorted(expected)
+
+
+def test_graded_events_match_a_plain_reading(spark, tagged, medium_export):
+    data = TrialData(spark, medium_export)
+    names = {name.lower(): name for (name,) in rows(data.events.select("ae_name_clean")) if name}
+    reported = data.drug_studies.join(data.events, "study_id").select("drug_name", "ae_name_clean")
+    reported = set(rows(reported))
+    papers = defaultdict(set)
+    for row in tagged.where("is_linked").collect():
+        said = row.sentence.lower()
+        for match in re.finditer(r"\bgrade\s+≥?([1-5])([/-][1-5])?\s+", said):
+            spans = spans_of(names, said, [match.end()])
+            if spans and not re.search(r"\b(no|without)\s+$", said[: match.start()]):
+                event = names[said[slice(*max(spans))]]
+                papers[row.drug_name, event, int(match[1])].add(row.pmid_or_doi)
+    expected = sorted((*key, len(ids), key[:2] in reported) for key, ids in papers.items())
+    assert len(Counter(row[-1] for row in expected)) == 2
+    assert rows(statements.graded_events(tagged, data.drug_studies, data.events)) == expected
+
+
+def test_denials_and_doses_are_tied_to_their_term(spark):
+    cases = {
+        "No DLTs, and the MTD was 5 mg.": [("dlt", False, None), ("mtd", True, "5 mg")],
+        "Dose-limiting toxicity was not seen.": [("dlt", True, None)],
+        "DLTs were not seen at 5 mg.": [("dlt", False, None)],
+        "The MTD was not reached at 5 mg.": [("mtd", False, None)],
+        "The MTD, notably, is open.": [("mtd", True, None)],
+        "After 1 g and 2.5 mg/kg, the MTD stood.": [("mtd", True, "2.5 mg/kg")],
+        "Recommended phase II dose: 1,000,000 IU or 2 g.": [("rp2d", True, "1000000 iu")],
+        "Levels of mtDNA were dose-dependent.": [],
+        "The primary endpoint was DLT.": [],
+    }
+    tagged = spark.createDataFrame(
+        [("P", 1, "Drug", 1, sentence, True) for sentence in cases],
+        "pmid_or_doi sentence_no drug_name row_no sentence is_linked".split(),
+    )
+    found = statements.findings(tagged).select("sentence", "finding_type", "affirmed", "dose_value")
+    assert rows(found) == sorted((text, *each) for text, stated in cases.items() for each in stated)

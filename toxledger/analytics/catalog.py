@@ -19,6 +19,11 @@ def _by_drugbank_id(mechanisms: DataFrame) -> DataFrame:
 
 
 def drug_mechanisms(drugs: DataFrame, mechanisms: DataFrame) -> DataFrame:
+    """:func:`catalog_mechanisms` for drug rows that are not yet rolled up."""
+    return catalog_mechanisms(roll_up(drugs, ["drugbank_id_clean", "drug_moa_id"]), mechanisms)
+
+
+def catalog_mechanisms(identities: DataFrame, mechanisms: DataFrame) -> DataFrame:
     """Each drug's mechanism, its own or else the catalog's, and all its targets in the catalog."""
     by_id = _by_drugbank_id(mechanisms).groupBy("drugbank_id_clean")
     entries = by_id.agg(
@@ -27,7 +32,6 @@ def drug_mechanisms(drugs: DataFrame, mechanisms: DataFrame) -> DataFrame:
     )
     own, found = F.col("drug_moa_id"), F.col("catalog_moa_id")
     num_targets = F.zeroifnull(F.array_size("targets")).cast("long")
-    identities = roll_up(drugs, ["drugbank_id_clean", "drug_moa_id"])
     return lookup(identities, entries, "drugbank_id_clean").select(
         "drug_name",
         "drugbank_id_clean",

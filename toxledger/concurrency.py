@@ -1,8 +1,8 @@
 """Submitting independent Spark actions together, so that small ones do not leave cores idle."""
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from concurrent.futures import Future, ThreadPoolExecutor
+from typing import Any, Self
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -10,9 +10,36 @@ from pyspark.sql import SparkSession
 _MAX_ACTIONS_AT_ONCE = 8
 
 
+class Background:
+    """Actions that run beside a ``with`` block, at whose end the first failure is raised."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._pool = ThreadPoolExecutor(_MAX_ACTIONS_AT_ONCE)
+        self._started: list[Future] = []
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._pool.shutdown()
+        self.raise_failure()
+
+    def start(self, action: Callable, *arguments: object) -> Future:
+        """Start ``action``, with its own copy of the caller's job group and scheduler pool."""
+        inheriting = inheritable_thread_target(self._spark)(action)
+        self._started.append(self._pool.submit(inheriting, *arguments))
+        return self._started[-1]
+
+    def raise_failure(self, wait: bool = False) -> None:
+        """Raise the first failure among the actions that have ended, or ``wait`` for all."""
+        for action in self._started:
+            if wait or action.done():
+                action.result()
+
+
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """The results of ``actions``, in order. A failure is raised once all of them have ended."""
-    with ThreadPoolExecutor(_MAX_ACTIONS_AT_ONCE) as pool:
-        # Each action gets its own copy of the caller's job group and scheduler pool.
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    with Background(spark) as background:
+        running = [background.start(action) for action in actions]
     return [action.result() for action in running]

@@ -5,9 +5,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, TimestampType
+from pyspark.sql.types import DataType, DoubleType, TimestampType
 
-from toxledger.functions.numbers import percent, round_half_even
+from toxledger.functions.numbers import percent, plain_decimal, round_half_even
 from toxledger.functions.text import translate
 from toxledger.functions.times import in_utc
 from toxledger.operators.joins import lookup
@@ -42,12 +42,16 @@ def count_where(df: DataFrame, conditions: Mapping[str, Column], weight: Column)
 
 
 def profile_columns(
-    tables: Mapping[str, DataFrame], columns: Mapping[str, list[str]], order: str
+    tables: Mapping[str, DataFrame],
+    columns: Mapping[str, list[str]],
+    order: str,
+    exact: bool = True,
 ) -> DataFrame:
     """One row for each of the ``columns`` of each table: fill, distinct count, type and a sample.
 
     The sample is the non-null value with the lowest ``order``. Columns of one type are stacked and
-    counted together, so the number of shuffles does not grow with tables or columns.
+    counted together, so the number of shuffles does not grow with tables or columns. Unless
+    ``exact``, distinct counts come from sketches, and no value is shuffled.
     """
     catalog = []
     cells_by_type: dict[DataType, list[DataFrame]] = defaultdict(list)
@@ -62,7 +66,8 @@ def profile_columns(
             cells_by_type[data_type].append(table.select(F.col(order).alias("position"), stacked))
 
     statistics = union_all(
-        _cell_statistics(union_all(cells), data_type) for data_type, cells in cells_by_type.items()
+        _cell_statistics(union_all(cells), data_type, exact)
+        for data_type, cells in cells_by_type.items()
     )
     # Starting from the catalog keeps the columns of empty tables.
     entries = F.posexplode(F.lit([list(entry) for entry in catalog])).alias("column_no", "entry")
@@ -76,25 +81,34 @@ def profile_columns(
         F.coalesce("distinct", F.lit(0)).alias("nunique"),
         F.col("entry")[2].alias("dtype"),
         "sample_value",
+        F.zeroifnull(F.col("rows") - F.col("nulls")).alias("filled_rows"),
     )
 
 
-def _cell_statistics(cells: DataFrame, data_type: DataType) -> DataFrame:
+def _cell_statistics(cells: DataFrame, data_type: DataType, exact: bool) -> DataFrame:
     value = F.col("value")
-    tallies = cells.groupBy("column_no", "value").agg(
-        F.count("*").alias("rows"), F.min("position").alias("position")
-    )
+    if exact:
+        by_value = cells.groupBy("column_no", "value")
+        tallies = by_value.agg(F.count("*").alias("rows"), F.min("position").alias("position"))
+    else:
+        tallies = cells.withColumn("rows", F.lit(1))
     sample = F.min_by(value, F.when(value.isNotNull(), F.col("position")))
     if isinstance(data_type, TimestampType):
         sample = in_utc(sample)
     return tallies.groupBy("column_no").agg(
         F.sum("rows").alias("rows"),
         F.sum(F.when(value.isNull(), F.col("rows")).otherwise(0)).alias("nulls"),
-        F.count(value).alias("distinct"),
+        (F.count(value) if exact else _estimated_distinct(value)).alias("distinct"),
         F.substring(sample.cast("string"), 1, SAMPLE_LENGTH).alias("sample_value"),
     )
 
 
+def _estimated_distinct(value: Column) -> Column:
+    # Hashing lets the sketch take any type, and empty text, which it would otherwise skip.
+    hashed = F.when(value.isNotNull(), F.xxhash64(value))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_BITS))
+
+
 def summarize_profile(profile: DataFrame) -> DataFrame:
     """Nest a profile as one row per table: its rows, ordered columns and their statistics."""
     statistics = F.struct("null_pct", "nunique", "dtype", F.col("sample_value").alias("sample"))
@@ -114,13 +128,11 @@ def sketch_columns(table: DataFrame) -> DataFrame:
     """Each column's exact null count and estimated distinct count. Only sketches are shuffled."""
 
     def describe(name: str) -> Column:
-        # Hashing lets the sketch take any type, and empty text, which it would otherwise skip.
-        hashed = F.when(_column(name).isNotNull(), F.xxhash64(_column(name)))
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count("*").alias("row_count"),
             F.count_if(_column(name).isNull()).alias("null_count"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_BITS)).alias("approx_distinct"),
+            _estimated_distinct(_column(name)).alias("approx_distinct"),
         )
 
     described = table.agg(F.array(*map(describe, table.columns)).alias("columns"))
@@ -132,8 +144,12 @@ def count_values(table: DataFrame, columns: list[str], weight: Column) -> DataFr
 
     A row counts ``weight`` times.
     """
-    cells = F.array(*(_column(name).cast("string") for name in columns))
-    cell = F.posexplode(cells).alias("column_no", "field_value")
+
+    def as_text(name: str) -> Column:
+        is_double = isinstance(table.schema[name].dataType, DoubleType)
+        return plain_decimal(_column(name)) if is_double else _column(name).cast("string")
+
+    cell = F.posexplode(F.array(*map(as_text, columns))).alias("column_no", "field_value")
     long = table.select(cell, weight.alias("weight"))
     values = without_nulls(long, "field_value").groupBy("column_no", "field_value")
     counts = values.agg(F.sum("weight").alias("row_count"))

@@ -1,37 +1,57 @@
-"""The full build in ten stages, each of which stores its result so that a run can be resumed.
+"""The build in stages, each of which stores its result so that a run can be resumed.
 
-Stages 2 and 4 to 7 store one narrow row per study. The wide drug-trial table is written only once,
-in stage 8.
+Stages 1 to 10 publish the gold table from registry data. Of these, stages 2 and 4 to 7 store one
+narrow row per study, and the wide drug-trial table is written only once, in stage 8. Stages 11 to
+13 publish a second table, in which the literature fills the gaps of the first.
 """
 
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from toxledger.clinical import gold, quality, studies
+from toxledger.analytics.catalog import catalog_mechanisms
+from toxledger.clinical import gold, studies
 from toxledger.clinical.data import TrialData
 from toxledger.clinical.events import study_events
 from toxledger.clinical.gold import TARGET_DRUG_COUNT
 from toxledger.clinical.organs import primary_organs
-from toxledger.clinical.trials import DRUG_TRIAL_COLUMNS, drug_trials
+from toxledger.clinical.trials import DRUG_TRIAL_COLUMNS, attach, drug_trials
+from toxledger.concurrency import Background, together
+from toxledger.literature import fields, statements
 from toxledger.operators.joins import side_by_side
-from toxledger.plans.intake import STUDY_TABLES, store_profile
+from toxledger.plans import figures
+from toxledger.plans.intake import store_profile
+from toxledger.plans.literature import FIELDS_TABLE, publications_of, tagged_sentences
 from toxledger.plans.publishing import GOLD_TABLE, TOP_DRUGS_TABLE, publish, store_rankings
-from toxledger.plans.stages import DRUG_TRIALS_TABLE, enrich_drug_trials
+from toxledger.plans.stages import DRUG_TRIALS_TABLE
 from toxledger.reporting import log
-from toxledger.sources.fields import STUDY_FIELDS, resolve_columns
+from toxledger.sources.fields import BUILD_FIELDS, STUDY_FIELDS, Fields, resolve_columns
+from toxledger.sources.tables import RULES_TABLE
 from toxledger.sources.workspace import Workspace
 
+FIELD_SOURCES_TABLE = "field_sources"
+COMPLETED_TABLE = "completed_gold_table"
+
 
 @dataclass(frozen=True)
 class Build:
-    """What every stage is given. Stages share nothing else but the tables they store."""
+    """What every stage is given. Stages share nothing else but the tables they store.
+
+    Without ``exact_profile``, stage 1 estimates distinct counts and so shuffles no raw value.
+    """
 
     data: TrialData
     workspace: Workspace
     target_count: int = TARGET_DRUG_COUNT
+    exact_profile: bool = True
+
+
+# A stage stores its tables, and may return a way to work out its figures.
+Figures = Callable[[], DataFrame]
+Stages = Mapping[str, Callable[[Build], Figures | None]]
 
 
 class StageError(RuntimeError):
@@ -42,47 +62,69 @@ class StageError(RuntimeError):
         self.stage = stage
 
 
-def _profile(build: Build) -> None:
-    # Only stage 8 needs the keywords, but a missing table should stop the build at once.
-    build.data.stored("organ_keywords")
-    store_profile(build.data, STUDY_TABLES, build.workspace)
+def _profile(build: Build) -> Figures:
+    data, workspace = build.data, build.workspace
+    # Only stage 8 needs the rules, but a missing table should stop the build at once.
+    data.open(RULES_TABLE, *BUILD_FIELDS)
+    sources = {table: Fields(data.stored(table), names) for table, names in BUILD_FIELDS.items()}
+    workspace.report("field_sources", {table: found.sources for table, found in sources.items()})
+    for table, found in sources.items():
+        for field in (field for field in found.sources if field not in found):
+            columns = ", ".join(data.stored(table).columns)
+            log.warning("No column of '%s' feeds '%s'. The table has: %s", table, field, columns)
+
+    def profile() -> DataFrame:
+        stored = store_profile(data, data.landed_tables(), workspace, build.exact_profile)
+        workspace.save(figures.field_sources(sources, stored), FIELD_SOURCES_TABLE)
+        return figures.table_sizes(stored)
 
+    return profile
 
-def _flatten(build: Build) -> None:
+
+def _flatten(build: Build) -> Figures:
     data = build.data
     records = studies.first_records(resolve_columns(data.raw("studies"), STUDY_FIELDS))
     facts = [records, data.conditions, data.interventions, data.publications]
-    build.workspace.save(side_by_side(facts, "study_id"), "study_facts")
+    stored = build.workspace.save(side_by_side(facts, "study_id"), "study_facts")
+    return lambda: figures.flattened(data, stored)
 
 
-def _drug_identity(build: Build) -> None:
-    build.workspace.save(build.data.drugs, "drug_identity")
+def _drug_identity(build: Build) -> Figures:
+    stored = build.workspace.save(build.data.drugs, "drug_identity")
+    return lambda: figures.identified(build.data, stored)
 
 
-def _trial_info(build: Build) -> None:
+def _trial_info(build: Build) -> Figures:
     facts = build.workspace.load("study_facts")
-    build.workspace.save(facts.select("study_id", *studies.trial_info(facts)), "study_trial_info")
+    info = facts.select("study_id", *studies.trial_info(facts))
+    stored = build.workspace.save(info, "study_trial_info")
+    return lambda: figures.registered(_drugs(build), stored)
 
 
-def _adverse_events(build: Build) -> None:
-    build.workspace.save(study_events(build.data.events), "study_events")
+def _adverse_events(build: Build) -> Figures:
+    stored = build.workspace.save(study_events(build.data.events), "study_events")
+    return lambda: figures.totals(attach(_drugs(build), stored), "adverse_event_names")
 
 
-def _cohort(build: Build) -> None:
+def _cohort(build: Build) -> Figures:
     facts = build.workspace.load("study_facts")
     cohorts = facts.select("study_id", "disease_indications", *studies.cohort(facts))
-    build.workspace.save(cohorts, "study_cohorts")
+    stored = build.workspace.save(cohorts, "study_cohorts")
+    return lambda: figures.cohorts(_drugs(build), stored)
 
 
-def _dosage(build: Build) -> None:
-    build.workspace.save(studies.study_dosage(build.workspace.load("study_facts")), "study_dosage")
+def _dosage(build: Build) -> Figures:
+    dosage = studies.study_dosage(build.workspace.load("study_facts"))
+    stored = build.workspace.save(dosage, "study_dosage")
+    parsed = ("dose_amount", "route", "frequency", "is_combination")
+    return lambda: figures.totals(attach(_drugs(build), stored), *parsed)
 
 
-def _toxicity(build: Build) -> None:
+def _toxicity(build: Build) -> Figures:
     load = build.workspace.load
     events = load("study_events")
     rows = drug_trials(
-        load("drug_identity"),
+        _drugs(build),
         load("study_facts").select("study_id", "condition_mesh_ids", "pmid_or_doi"),
         load("study_trial_info"),
         load("study_cohorts"),
@@ -91,18 +133,61 @@ def _toxicity(build: Build) -> None:
         primary_organs(events, build.data.organ_rules),
     )
     stored = build.workspace.save(rows.select(*DRUG_TRIAL_COLUMNS), DRUG_TRIALS_TABLE)
-    build.workspace.report("drug_trials", quality.fill_figures(stored))
+    return lambda: figures.sourced(stored)
 
 
-def _rollup(build: Build) -> None:
-    store_rankings(build.workspace.load(DRUG_TRIALS_TABLE), build.workspace, build.target_count)
+def _rollup(build: Build) -> Figures:
+    trials = build.workspace.load(DRUG_TRIALS_TABLE)
+    all_drugs = store_rankings(trials, build.workspace, build.target_count)
+    return lambda: figures.totals(all_drugs)
 
 
-def _export(build: Build) -> None:
+def _export(build: Build) -> Figures:
     publish(build.workspace.load(TOP_DRUGS_TABLE), build.workspace)
+    return lambda: figures.totals(build.workspace.load(GOLD_TABLE))
+
+
+def _publication_links(build: Build) -> Figures:
+    links = publications_of(build.workspace.load(GOLD_TABLE), build.data)
+    stored = build.workspace.save(links, "gold_publication_links")
+    build.workspace.save_csv(stored, "gold_publication_links")
+    return lambda: figures.totals(stored)
+
+
+def _literature(build: Build) -> Figures:
+    data, load, save = build.data, build.workspace.load, build.workspace.save
+    drugs, links = load(GOLD_TABLE), load("gold_publication_links")
+    tagged = save(tagged_sentences(data).where("is_linked"), "linked_sentences")
+    findings = statements.findings(tagged)
+    found = fields.literature_fields(drugs, links, data.publication_texts, findings)
+
+    def store_graded_events() -> None:
+        save(statements.graded_events(tagged, data.drug_studies, data.events), "literature_events")
+
+    stored, _ = together(data.spark, lambda: save(found, FIELDS_TABLE), store_graded_events)
+    return lambda: figures.per_value(stored, evidence_rows="evidence")
+
+
+def _completion(build: Build) -> Figures:
+    load = build.workspace.load
+    published = load(GOLD_TABLE)
+    sources = [
+        load(FIELDS_TABLE),
+        fields.descriptions(load("linked_sentences")),
+        fields.grade_histograms(load("literature_events")),
+    ]
+    if build.data.has("drug_moa"):
+        sources.append(catalog_mechanisms(published, build.data.raw("drug_moa")))
+    completed = fields.fill_gaps(published, *sources)
+    order = gold.rank_order(completed)
+    stored = build.workspace.save(completed.orderBy(*order), COMPLETED_TABLE)
+    build.workspace.save_csv(stored.orderBy(*order), COMPLETED_TABLE)
+    return lambda: figures.totals(stored, "drug_moa_id", "drug_description", "has_dlt", "mtd_value")
 
 
-Stages = Mapping[str, Callable[[Build], None]]
+def _drugs(build: Build) -> DataFrame:
+    return build.workspace.load("drug_identity")
+
 
 # The stages in order. They are numbered from 1.
 STAGES: Stages = {
@@ -116,7 +201,11 @@ STAGES: Stages = {
     "toxicity": _toxicity,
     "rollup": _rollup,
     "export": _export,
+    "publication_links": _publication_links,
+    "literature": _literature,
+    "completion": _completion,
 }
+_PUBLISHING_STAGES = ("export", "completion")
 
 
 def stage_number(stage: int | str) -> int:
@@ -130,17 +219,35 @@ def stage_number(stage: int | str) -> int:
 def run_stages(
     build: Build, first: int | str = "profile", last: int | str = "export", stages: Stages = STAGES
 ) -> None:
-    """Run the stages from ``first`` to ``last``, and stop at the first that fails."""
+    """Run the stages from ``first`` to ``last``, and stop at the first that fails.
+
+    A stage's figures are worked out while the next stage runs. Nothing is published before all
+    earlier figures are stored.
+    """
+
+    def report(number: int, name: str, stage_figures: Figures) -> None:
+        with _as_stage(number, name):
+            figures.store_figures(stage_figures(), number, build.workspace)
+
     wanted = range(stage_number(first), stage_number(last) + 1)
-    for number, (name, run) in enumerate(stages.items(), start=1):
-        if number not in wanted:
-            continue
-        started = time.monotonic()
-        try:
-            run(build)
-        except Exception as error:
-            raise StageError(number, name, error) from error
-        log.info("stage %d (%s) took %.1f s", number, name, time.monotonic() - started)
+    with Background(build.workspace.spark) as reports:
+        for number, (name, run) in enumerate(stages.items(), start=1):
+            if number not in wanted:
+                continue
+            reports.raise_failure(wait=name in _PUBLISHING_STAGES)
+            started = time.monotonic()
+            with _as_stage(number, name):
+                if stage_figures := run(build):
+                    reports.start(report, number, name, stage_figures)
+            log.info("stage %d (%s) took %.1f s", number, name, time.monotonic() - started)
+
+
+@contextmanager
+def _as_stage(number: int, name: str) -> Iterator[None]:
+    try:
+        yield
+    except Exception as error:
+        raise StageError(number, name, error) from error
 
 
 def build_gold_table(
@@ -149,31 +256,45 @@ def build_gold_table(
     work_dir: str | None = None,
     target_count: int = TARGET_DRUG_COUNT,
     start: int | str = "profile",
+    exact_profile: bool = True,
 ) -> DataFrame:
     """From raw tables to the published safety table of the best documented drugs.
 
     To resume a build that stopped, pass its ``work_dir`` and the stage to ``start`` from.
     """
-    build = Build(TrialData(spark, data_dir), Workspace(spark, work_dir), target_count)
-    run_stages(build, first=start)
-    return build.workspace.load(GOLD_TABLE)
+    workspace = Workspace(spark, work_dir)
+    run_stages(Build(TrialData(spark, data_dir), workspace, target_count, exact_profile), start)
+    return workspace.load(GOLD_TABLE)
 
 
-def rerun_ranking_stage(
-    spark: SparkSession,
-    data_dir: str,
-    work_dir: str | None = None,
-    target_count: int = TARGET_DRUG_COUNT,
+def build_run_report(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Build and publish the gold table, and return the figures that its ten stages stored."""
+    workspace = Workspace(spark, work_dir)
+    build_gold_table(spark, data_dir, workspace.folder)
+    return figures.stored_figures(workspace, range(1, stage_number("export") + 1))
+
+
+def complete_gold_table(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Publish a copy of the gold table with its gaps filled from publications and mechanisms.
+
+    The gold table in ``work_dir`` stays as it is, and is built first if there is none.
+    """
+    build = Build(TrialData(spark, data_dir), Workspace(spark, work_dir))
+    first = "publication_links" if build.workspace.has(GOLD_TABLE) else "profile"
+    run_stages(build, first, last="completion")
+    return build.workspace.load(COMPLETED_TABLE)
+
+
+def rerun_ranking(
+    spark: SparkSession, work_dir: str, target_count: int = TARGET_DRUG_COUNT
 ) -> DataFrame:
     """Rank the stored drug-trial table again, replace the stored top list and return its ranks.
 
-    The rerun reads no raw table and exports nothing. Without a ``work_dir`` there is nothing to
-    run again, so the drug-trial table and its first ranking are stored in a new folder beforehand.
+    The rerun reads no raw table and exports nothing.
     """
-    build = Build(TrialData(spark, data_dir), Workspace(spark, work_dir), target_count)
-    if work_dir is None:
-        enrich_drug_trials(spark, data_dir, build.workspace.folder)
-        run_stages(build, first="rollup", last="rollup")
+    build = Build(TrialData(spark, work_dir), Workspace(spark, work_dir), target_count)
     run_stages(build, first="rollup", last="rollup")
     ranks = gold.top_ranks(gold.with_score(build.workspace.load(TOP_DRUGS_TABLE)), target_count)
     return ranks.select("drug_name", "drug_rank", "completeness_score", "num_trials")

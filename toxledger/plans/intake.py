@@ -50,12 +50,16 @@ def append_shards(
     return Workspace(spark, work_dir).save(union_shards(spark, shards), table)
 
 
-def store_profile(data: TrialData, tables: Sequence[str], workspace: Workspace) -> DataFrame:
+def store_profile(
+    data: TrialData, tables: Sequence[str], workspace: Workspace, exact: bool = True
+) -> DataFrame:
     """Profile ``tables``, and store the result both flat and as a JSON summary per table."""
+    data.open(*tables)
     profile = profiling.profile_columns(
         {name: data.raw(name) for name in tables},
         {name: data.stored(name).columns for name in tables},
         order="row_no",
+        exact=exact,
     )
     stored = workspace.save(profile, "column_profile")
     workspace.save_json(profiling.summarize_profile(stored), "profile_summary")
@@ -69,7 +73,8 @@ def profile_raw_tables(
     tables: Sequence[str] = PRIORITY_TABLES,
 ) -> DataFrame:
     """Type, fill, exact distinct count and first value of every column, to check before a build."""
-    return store_profile(TrialData(spark, data_dir), tables, Workspace(spark, work_dir))
+    profile = store_profile(TrialData(spark, data_dir), tables, Workspace(spark, work_dir))
+    return profile.drop("filled_rows")
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:

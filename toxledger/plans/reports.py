@@ -77,12 +77,12 @@ def unpack_gold_events(
 ) -> DataFrame:
     """The JSON columns of the gold table as typed rows, one per drug and listed event.
 
-    The gold table is taken from ``work_dir``, and built there first if it is not stored yet.
+    If ``work_dir`` has no published gold table, the same rows are stored there as a draft instead.
     """
     workspace = Workspace(spark, work_dir)
-    if not workspace.has(GOLD_TABLE):
-        workspace.save(_gold_rows(spark, data_dir), GOLD_TABLE)
-    return gold.unpack_events(workspace.load(GOLD_TABLE))
+    if workspace.has(GOLD_TABLE):
+        return gold.unpack_events(workspace.load(GOLD_TABLE))
+    return gold.unpack_events(workspace.save(_gold_rows(spark, data_dir), "gold_draft"))
 
 
 def toxicity_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

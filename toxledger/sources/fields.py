@@ -89,6 +89,13 @@ TABLE_FIELDS = {
     "adverse_events": EVENT_FIELDS,
 }
 
+# The fields that the gold table is built from: all but those that only analyses and streams use.
+_UNPUBLISHED = ("start_year", "study_type", "sponsor_type", "posted_at", "reported_at")
+BUILD_FIELDS = {
+    table: {field: names for field, names in accepted.items() if field not in _UNPUBLISHED}
+    for table, accepted in TABLE_FIELDS.items()
+}
+
 
 class Fields:
     """Where the fields of one table are.
