@@ -65,12 +65,6 @@ def fill_counts(table: DataFrame, columns: Sequence[str], weight: Column) -> Dat
     return counts.toDF("column_name", "filled", "total")
 
 
-def fill_figures(trials: DataFrame) -> dict[str, int]:
-    """The number of drug-trial rows, and in how many of them each stage filled its main columns."""
-    counts = fill_counts(trials, _MEASURED_COLUMNS, F.lit(1)).collect()
-    return {"rows": counts[0].total} | {row.column_name: row.filled for row in counts}
-
-
 def coverage_report(gold: DataFrame) -> DataFrame:
     """How well each gold column is filled, where it comes from, and a tier for a quick look."""
     name, coverage = F.col("column_name"), F.col("coverage_pct")
