@@ -76,6 +76,14 @@ def test_fan_out_equals_a_plain_join(spark, rng, monkeypatch, block_size, split_
     assert rows(joined) == rows(facts.join(members, "key"))
 
 
+@pytest.mark.parametrize("block_size", [2, 64])
+def test_pairs_within_a_key_come_once(spark, rng, block_size):
+    members = [(rng.choice(KEYS), number) for number in range(50)]
+    pairs = joins.pairs_within(frame(spark, "key string, n int", members), "key", block_size)
+    expected = [(a, b) for (x, a), (y, b) in combinations(members, 2) if x == y and x is not None]
+    assert rows(pairs.select("a.n", "b.n")) == expected
+
+
 def test_substring_join_finds_patterns_of_every_length_once(spark, rng):
     texts = ["".join(rng.choices("a😀\n", k=rng.randrange(40))) for _ in range(40)]
     patterns = {

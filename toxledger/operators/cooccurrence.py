@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from toxledger.operators.joins import BLOCK_SIZE, fan_out, lookup
+from toxledger.operators.joins import BLOCK_SIZE, fan_out, lookup, pairs_within
 from toxledger.sources.scratch import materialize
 
 
@@ -141,15 +141,12 @@ class CoOccurrence:
 
 def _count_meetings(members: DataFrame, counts: Sequence[str]) -> DataFrame:
     """Each pair that meets in a group, with the groups that its two items sat out."""
-
-    def side(suffix: str, extra: Sequence[str] = ()) -> DataFrame:
-        own = (F.col(name).alias(f"{name}_{suffix}") for name in ("item", "sat_out"))
-        return members.select("group", *own, *extra)
-
-    met = fan_out(side("a", counts), side("b"), "group").where(F.col("item_a") < F.col("item_b"))
-    return met.groupBy("item_a", "item_b", "sat_out_a", "sat_out_b").agg(
-        F.count("*").alias("shared"), *(F.sum(name).alias(name) for name in counts)
+    met = pairs_within(members.select("group", "item", "sat_out", *counts), "group")
+    sides = (
+        F.col(side)[name].alias(f"{name}_{side}") for name in ("item", "sat_out") for side in "ab"
     )
+    totals = (F.sum(F.col("a")[name]).alias(name) for name in counts)
+    return met.groupBy(*sides).agg(F.count("*").alias("shared"), *totals)
 
 
 def _add_missed_group(pairs: DataFrame, crowded: DataFrame, counts: Sequence[str]) -> DataFrame:

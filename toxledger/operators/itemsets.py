@@ -7,11 +7,11 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from toxledger.operators.joins import lookup
+from toxledger.operators.joins import lookup, pairs_within
+from toxledger.operators.rows import union_all
 from toxledger.sources.scratch import materialize
 
 # Up to this many frequent items, and this many candidate triples, are sent to every task.
@@ -37,7 +37,7 @@ def frequent_sets(members: DataFrame, min_baskets: int, min_percent: int) -> Dat
 
     sets = _sets_by_bitmaps(members, singles, threshold)
     if sets is None:
-        sets = _sets_by_pattern_growth(members, singles, threshold)
+        sets = _sets_by_joins(members, singles, threshold)
 
     support = F.col("baskets") / basket_count
     expected_support = F.product(F.col("item_baskets") / basket_count)
@@ -111,13 +111,25 @@ def _count(baskets: DataFrame, candidates: np.ndarray, item_count: int) -> DataF
     return partial.groupBy("item_nos").agg(F.sum("baskets").alias("baskets"))
 
 
-def _sets_by_pattern_growth(members: DataFrame, singles: DataFrame, threshold: int) -> DataFrame:
-    """The slower way, for any number of frequent items. A basket is a sequence of one step."""
-    by_basket = lookup(members, singles, "item", how="left_semi").groupBy("basket")
-    baskets = materialize(by_basket.agg(F.array(F.collect_list("item")).alias("sequence")))
-    # Half a basket below the threshold, rounding up gives the threshold itself.
-    miner = PrefixSpan(minSupport=(threshold - 0.5) / baskets.count(), maxPatternLength=3)
-    sets = miner.findFrequentSequentialPatterns(baskets).select(
-        F.sort_array(F.flatten("sequence")).alias("items"), F.col("freq").alias("baskets")
+def _sets_by_joins(members: DataFrame, singles: DataFrame, threshold: int) -> DataFrame:
+    """The slower way, for any number of frequent items (Zaki's Eclat, 2000).
+
+    A set has one row of ``bits`` for every 64 baskets. Two frequent sets that differ only in their
+    last item make a candidate, so no basket is ever collected.
+    """
+    numbers = members.select("basket").distinct().withColumn("no", F.monotonically_increasing_id())
+    held = lookup(lookup(members, singles, "item", how="left_semi"), materialize(numbers), "basket")
+    sets = held.groupBy(F.shiftright("no", 6).alias("word"), F.array("item").alias("items")).agg(
+        F.expr("bit_or(shiftleft(1L, int(no & 63))) AS bits")
     )
-    return sets.where(F.size("items") > 1)
+    found = []
+    for size in (1, 2):
+        stem = F.struct("word", F.slice("items", 1, size - 1).alias("items")).alias("stem")
+        grown = pairs_within(materialize(sets).select(stem, "items", "bits"), "stem").selectExpr(
+            "stem.word", "array_union(a.items, b.items) AS items", "a.bits & b.bits AS bits"
+        )
+        grown = grown.where("bits != 0")
+        counts = grown.groupBy("items").agg(F.sum(F.bit_count("bits")).alias("baskets"))
+        found.append(materialize(counts.where(F.col("baskets") >= threshold)))
+        sets = lookup(grown, found[-1], "items", how="left_semi")
+    return union_all(found)

@@ -50,23 +50,40 @@ def fan_out(
     block. Every fact then meets about ``block_size`` members, and input size is a fair measure of
     work again.
     """
-    crowded = (
-        members.groupBy(key)
-        .agg(F.ceil(F.count("*") / block_size).alias("_blocks"))
-        .where(F.col("_blocks") > 1)
-        .orderBy(F.desc("_blocks"), key)
-        .limit(_MAX_SPLIT_KEYS)
-    )
-    blocks = F.coalesce("_blocks", F.lit(1))
-    salted = members.join(F.broadcast(crowded), key, "left").withColumn(
-        "_block", F.pmod(F.xxhash64(*members.columns), blocks)
-    )
-    copied = facts.join(F.broadcast(crowded), key, "left").withColumn(
-        "_block", F.explode(F.sequence(F.lit(0), blocks - 1))
-    )
+    crowded = _crowded_keys(members, key, block_size)
+    copied = facts.join(crowded, key, "left").withColumn("_block", _blocks_from(F.lit(0)))
+    salted = _salted(members, key, crowded).drop("_blocks")
     # A broadcast join would leave all the copies in the task that made them.
-    joined = copied.drop("_blocks").join(salted.drop("_blocks").hint("merge"), [key, "_block"])
-    return joined.drop("_block")
+    return copied.drop("_blocks").join(salted.hint("merge"), [key, "_block"]).drop("_block")
+
+
+def pairs_within(members: DataFrame, key: str, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Each two distinct rows with one ``key``, once: their other columns as structs ``a`` < ``b``.
+
+    A crowded key is salted as in :func:`fan_out`, and a block meets only itself and later blocks.
+    """
+    rows = members.select(key, F.struct(*members.drop(key).columns).alias("a"))
+    salted = _salted(rows, key, _crowded_keys(rows, key, block_size))
+    own = F.col("_block")
+    copied = salted.select(key, "a", own.alias("_own"), _blocks_from(own).alias("_block"))
+    met = copied.join(salted.select(key, own, F.col("a").alias("b")).hint("merge"), [key, "_block"])
+    ordered = ["least(a, b) AS a", "greatest(a, b) AS b"]
+    return met.where("_own < _block OR a < b").selectExpr(f"`{key}`", *ordered)
+
+
+def _crowded_keys(members: DataFrame, key: str, block_size: int) -> DataFrame:
+    sizes = members.groupBy(key).agg(F.ceil(F.count("*") / block_size).alias("_blocks"))
+    largest = sizes.where(F.col("_blocks") > 1).orderBy(F.desc("_blocks"), key)
+    return F.broadcast(largest.limit(_MAX_SPLIT_KEYS))
+
+
+def _salted(members: DataFrame, key: str, crowded: DataFrame) -> DataFrame:
+    block = F.pmod(F.xxhash64(*members.columns), F.coalesce("_blocks", F.lit(1)))
+    return members.join(crowded, key, "left").withColumn("_block", block)
+
+
+def _blocks_from(first: Column) -> Column:
+    return F.explode(F.sequence(first, F.coalesce("_blocks", F.lit(1)) - 1))
 
 
 def probe(probes: DataFrame, index: DataFrame, key: Sequence[str], verify: Column) -> DataFrame:
