@@ -33,8 +33,8 @@ NOTHING = sha256(b"").hexdigest()
 
 def run_all(spark, folder: str) -> dict:
     with ThreadPoolExecutor(4) as pool:
-        jobs = ROW_BY_ROW + BY_DOCUMENT
-        return dict(zip(jobs, pool.map(lambda job: job(spark, folder).toArrow(), jobs)))
+        results = pool.map(lambda job: job(spark, folder).toArrow(), queries.JOBS)
+        return dict(zip(queries.JOBS, results))
 
 
 @pytest.fixture(scope="module")

@@ -145,6 +145,20 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+JOBS = (
+    page_texts,
+    license_labels,
+    benchmark_contamination,
+    language_model_scores,
+    near_duplicates,
+    quality_verdicts,
+    token_round_trip,
+    pseudonymized_texts,
+    repeated_bytes,
+    repeated_passages,
+)
+
+
 def _total_length(spans: str) -> Column:
     zero = F.lit(0).cast("long")
     return F.aggregate(spans, zero, lambda total, span: total + span["end"] - span["start"])
