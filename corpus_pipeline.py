@@ -5,6 +5,8 @@ All but the last return the columns that they were given, whatever those are cal
 an empty table into an empty one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from toxledger.llm.privacy.pseudonyms import pseudonymize, session_key
 from toxledger.llm.quality.label_model import judge_quality
 from toxledger.llm.quality.measures import measure
 from toxledger.llm.queries import multilingual_ranks
+from toxledger.session import get_session
 from toxledger.sources.scratch import materialize
 from toxledger.sources.tables import read_table
 
@@ -73,3 +76,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _set_aside(docs: DataFrame) -> DataFrame:
     """``text``, and the whole ``row`` where no new column can replace one of its own."""
     return docs.select(F.struct("*").alias("row"), "text")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder with documents and benchmark")
+    parser.add_argument("output", help="a new folder for the tokenized documents")
+    args = parser.parse_args()
+    run(get_session(), args.data_dir).write.parquet(args.output)
