@@ -3,26 +3,31 @@
 Each candidate joins the *family* of the smallest document that it shares a table key with. Families
 are dealt into *cells* of bounded size, each with a copy of that leader, and linked there. That
 settles a group of any size with work in proportion to it. The documents that then still share a key
-with another component visit the cells that can hold a partner, so no candidate link is lost.
+with another component are packed into *blocks*, which near copies make very small, and blocks meet
+where one can hold a partner for the other. So no candidate link is lost.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from toxledger.llm.documents import distinct_documents, without_documents
 from toxledger.llm.neardup import signatures
 from toxledger.llm.neardup.components import smallest_reachable
-from toxledger.llm.neardup.signatures import TensoredBanding, table_keys
+from toxledger.llm.neardup.signatures import TensoredBanding, table_keys, with_buckets
 from toxledger.llm.neardup.verification import Cell
+from toxledger.llm.packing import pack, unpack
 from toxledger.operators.joins import lookup
 from toxledger.sources.scratch import materialize
 
 # A document weighs its shingles plus this much, which also bounds the documents of a cell.
 _DOCUMENT_WEIGHT = 200
 
-_CELL_COLUMNS = ("cell", "component", "is_visitor", "halves", "shingles")
+_LINKS = "component long, merged long"
 
 
 def near_duplicate_groups(
@@ -56,12 +61,10 @@ def near_duplicate_groups(
     members = members.withColumn("cell", F.xxhash64("family", "part"))
     sets = materialize(signatures.with_shingles(docs.join(members, "doc_id"), shingle_words))
 
-    at_home = materialize(_link_families(sets, min_percent))
-    within_families = smallest_reachable(at_home.select("doc_id", "component"))
+    within_families = smallest_reachable(_link_families(sets, min_percent))
     placed = _relabeled(candidates.withColumn("component", F.col("doc_id")), within_families)
-    unsettled = materialize(_unsettled(placed))
-    visits = materialize(_visits(sets, unsettled, at_home.where("NOT is_visitor")))
-    links = _link_visitors(sets.join(unsettled, "doc_id"), visits, min_percent, cell_weight)
+    unsettled = materialize(_with_rare_shingles(materialize(_unsettled(placed)), sets, min_percent))
+    links = _link_blocks(materialize(_blocks(unsettled, sets, cell_weight)), min_percent)
 
     groups = lookup(signed.drop("halves"), firsts, "fingerprint")
     groups = groups.withColumn("component", F.coalesce("original", "doc_id"))
@@ -80,7 +83,7 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
 def _families(candidates: DataFrame) -> DataFrame:
     keys = table_keys(candidates)
     buckets = keys.groupBy("key").agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
-    members = keys.join(buckets.where("size > 1"), "key")
+    members = with_buckets(keys, buckets.where("size > 1"), "key")
     return members.groupBy("doc_id").agg(F.min("leader").alias("family"))
 
 
@@ -92,75 +95,92 @@ def _dealt(members: DataFrame, group: str, cell_weight: int) -> DataFrame:
 
 
 def _link_families(sets: DataFrame, min_percent: int) -> DataFrame:
-    """For each document of each cell, its ``component`` there and its ``rare`` shingles."""
+    """Each document of each cell, with the smallest one that it is connected to there."""
     cells = sets.select(F.col("family").alias("doc_id"), F.col("cell").alias("host")).distinct()
     leaders = sets.join(cells, "doc_id").where("host != cell").withColumn("cell", F.col("host"))
-    own_component = F.col("doc_id")
-    rows = _seated(sets, own_component, False).union(_seated(leaders, own_component, True))
+    rows = sets.unionByName(leaders.drop("host"))
+    rows = rows.selectExpr("cell", "doc_id AS component", "halves", "shingles")
 
     def link(members: pa.Table) -> pa.Table:
-        cell, everyone = Cell(members, min_percent), np.ones(len(members), bool)
-        cell.link(everyone, everyone)
-        columns = [members["component"], cell.components, cell.visitors, cell.rare_shingles()]
-        return pa.table(columns, ["doc_id", "component", "is_visitor", "rare"])
+        everyone = np.ones(len(members), bool)
+        return Cell(members, min_percent).links(everyone, everyone)
 
-    schema = "doc_id long, component long, is_visitor boolean, rare array<long>"
-    return rows.groupBy("cell").applyInArrow(link, schema)
+    return rows.groupBy("cell").applyInArrow(link, _LINKS)
 
 
 def _unsettled(placed: DataFrame) -> DataFrame:
     """The documents that share a key with another component, with the ``rank`` of their own.
 
-    Larger components rank higher, and only the lower side of a pair ``asks``. So a few strays visit
-    a huge group, and never the other way round.
+    Larger components rank higher, and only the lower side of a pair ``asks``. So a few strays are
+    held against a huge group, but never the group against itself. Documents that ask the same
+    component, or belong to it, form a ``party``.
     """
     magnitude = F.shiftleft(F.floor(F.log2(F.count("*"))), 56)
     rank = magnitude + F.shiftrightunsigned(F.xxhash64("component"), 8)
     ranks = placed.groupBy("component").agg(rank.alias("rank"))
     keys = table_keys(materialize(lookup(placed, ranks, "component")))
     buckets = keys.groupBy("key").agg(F.min("rank").alias("lowest"), F.max("rank").alias("highest"))
-    mixed = keys.join(buckets.where("lowest < highest"), "key")
-    asks = F.bool_or(F.col("rank") < F.col("highest")).alias("asks")
-    return mixed.groupBy("doc_id", "component", "rank").agg(asks)
-
-
-def _visits(sets: DataFrame, unsettled: DataFrame, at_home: DataFrame) -> DataFrame:
-    """Each asker with every other cell, or ``host``, where a higher rank has its rare shingles."""
-    documents = sets.join(unsettled, "doc_id")
-    held = documents.select(F.col("cell").alias("host"), "rank", F.explode("shingles"))
-    held = held.groupBy("col", "host").agg(F.max("rank").alias("highest"))
-    askers = documents.where("asks").join(at_home.select("doc_id", "rare"), "doc_id")
-    probes = askers.select("doc_id", "n_shingles", "cell", "rank", F.explode("rare"))
-    hits = probes.join(held, "col").where("highest > rank AND host != cell")
-    return hits.select("doc_id", "n_shingles", "host").distinct()
-
-
-def _link_visitors(
-    unsettled: DataFrame, visits: DataFrame, min_percent: int, cell_weight: int
-) -> DataFrame:
-    """Links between components. A cell with many visitors meets them in several parts."""
-    visits = _dealt(visits, "host", cell_weight).withColumn("meeting", F.xxhash64("host", "part"))
-    meetings = visits.select(F.col("host").alias("cell"), "meeting").distinct()
-    sides = [
-        (unsettled.join(meetings, "cell"), False),
-        (unsettled.join(visits.select("doc_id", "meeting"), "doc_id"), True),
-    ]
-    hosts, guests = (
-        _seated(side.withColumn("cell", F.col("meeting")), F.col("component"), is_visitor)
-        for side, is_visitor in sides
-    )
+    mixed = with_buckets(keys, buckets.where("lowest < highest"), "key")
+    asks = F.col("rank") < F.max("highest")
+    party = F.xxhash64(F.max("highest"), asks).alias("party")
+    return mixed.groupBy("doc_id", "component", "rank").agg(asks.alias("asks"), party)
 
-    def link(members: pa.Table) -> pa.Table:
-        cell = Cell(members, min_percent)
-        cell.link(cell.visitors, ~cell.visitors)
-        return pa.table({"component": members["component"], "merged": cell.components})
 
-    return hosts.union(guests).groupBy("cell").applyInArrow(link, "component long, merged long")
+def _with_rare_shingles(unsettled: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """Add so many of a document's rarest shingles that any partner must hold one of them.
 
-
-def _seated(sets: DataFrame, component: Column, is_visitor: bool) -> DataFrame:
-    seated = sets.withColumns({"component": component, "is_visitor": F.lit(is_visitor)})
-    return seated.select(*_CELL_COLUMNS)
+    This is the prefix filter of Chaudhuri, Ganti and Kaushik (2006). Shingles that nobody else has
+    are not listed, and a document left without any has no partner and is settled. So are, for
+    instance, all that merely share a passage.
+    """
+    own = sets.join(unsettled, "doc_id", "left_semi").select("doc_id", F.explode("shingles"))
+    holders = own.groupBy("col").count().where("count > 1")
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "col")))["col"]
+    by_document = with_buckets(own, holders, "col").groupBy("doc_id")
+    shared = by_document.agg(rarest_first.alias("rare"))
+    needed = F.size("rare") - F.ceil(F.col("n_shingles") * min_percent / 100) + 1
+    sized = unsettled.join(sets.select("doc_id", "n_shingles"), "doc_id").join(shared, "doc_id")
+    return sized.where(needed > 0).withColumn("rare", F.slice("rare", 1, needed.cast("int")))
+
+
+def _blocks(unsettled: DataFrame, sets: DataFrame, weight: int) -> DataFrame:
+    """One row per part of a party: its packed ``content``, its ranks, and its distinct shingles."""
+    dealt = _dealt(unsettled, "party", weight).withColumn("block", F.xxhash64("party", "part"))
+    rows = dealt.join(sets.select("doc_id", "halves", "shingles"), "doc_id")
+
+    def summarize(members: pa.Table) -> pa.Table:
+        (rows,) = members.combine_chunks().to_batches()
+        lowest, highest = pc.min_max(rows["rank"]).values()
+        summary = {"block": rows["block"][0], "asks": rows["asks"][0]}
+        summary |= {"lowest": lowest, "highest": highest}
+        summary |= {name: rows[name].flatten().unique().to_numpy() for name in ("shingles", "rare")}
+        summary["content"] = pack(rows.select(["component", "halves", "shingles"]))
+        return pa.Table.from_pylist([summary])
+
+    schema = """block long, asks boolean, lowest long, highest long, shingles array<long>,
+        rare array<long>, content binary"""
+    return rows.groupBy("block").applyInArrow(summarize, schema)
+
+
+def _link_blocks(blocks: DataFrame, min_percent: int) -> DataFrame:
+    """Links between components. A block asks those with a higher rank and a rare shingle of it."""
+    probes = blocks.where("asks").selectExpr("block AS guest", "lowest", "explode(rare) AS shingle")
+    held = blocks.selectExpr("block AS host", "highest", "explode(shingles) AS shingle")
+    hits = with_buckets(probes, held, "shingle").where("lowest < highest")
+    meetings = hits.select("guest", "host").distinct()
+    for side in ("guest", "host"):
+        contents = blocks.select("block", "content").toDF(side, f"{side}_content")
+        meetings = lookup(meetings, contents.hint("merge"), side)
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for contents in zip(batch["guest_content"], batch["host_content"]):
+                guests, hosts = map(unpack, contents)
+                members = pa.Table.from_batches([guests, hosts])
+                is_guest = np.arange(len(members)) < len(guests)
+                yield from Cell(members, min_percent).links(is_guest, ~is_guest).to_batches()
+
+    return meetings.mapInArrow(link, _LINKS)
 
 
 def _relabeled(table: DataFrame, smallest: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from xxhash import xxh3_128_digest
 from toxledger.llm import arrays
 from toxledger.llm.words import Words
 from toxledger.llm.workers import annotate, utf8
+from toxledger.operators.joins import lookup
 
 
 @dataclass(frozen=True)
@@ -110,7 +111,7 @@ def shared_halves(signed: DataFrame) -> DataFrame:
     halves = signed.select("doc_id", F.explode("halves").alias("half"))
     common = halves.groupBy("half").count().where("count > 1")
     shared = F.sort_array(F.collect_list("half")).alias("shared")
-    per_document = halves.join(common, "half", "left_semi").groupBy("doc_id").agg(shared)
+    per_document = with_buckets(halves, common, "half").groupBy("doc_id").agg(shared)
     return per_document.where(F.size("shared") > 1)
 
 
@@ -121,3 +122,11 @@ def table_keys(documents: DataFrame) -> DataFrame:
     pairs = first.withColumn("second", F.explode(later))
     key = F.xxhash64("first", "second").alias("key")
     return pairs.select(*documents.drop("shared").columns, key)
+
+
+def with_buckets(rows: DataFrame, buckets: DataFrame, key: str) -> DataFrame:
+    """The exploded ``rows`` whose key is among ``buckets``, in a join that can split a hot key.
+
+    Spark's size estimates ignore an explode, so neither side may be broadcast.
+    """
+    return lookup(rows, buckets.hint("merge"), key, how="inner")

@@ -7,7 +7,7 @@ from toxledger.llm import arrays
 
 
 class Cell:
-    """Rows with ``component``, ``is_visitor``, ``halves`` and ``shingles``.
+    """Rows with ``component``, ``halves`` and ``shingles``.
 
     Each set becomes a row of bits over the shingles that occur more than once in the cell, so that
     one document is intersected with many at a time. A pair is tested only if it shares a table key
@@ -16,40 +16,31 @@ class Cell:
 
     def __init__(self, rows: pa.Table, min_percent: int):
         self._min_percent = min_percent
-        self.components = rows["component"].to_numpy().copy()
-        self.visitors = rows["is_visitor"].to_numpy()
+        self._components = rows["component"].to_numpy()
         self._halves = rows["halves"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
         sets = rows["shingles"].combine_chunks()
-        self._shingles = sets.flatten().to_numpy()
         self._sizes = sets.value_lengths().to_numpy().astype(np.int64)
-        self._owners = np.repeat(np.arange(len(rows)), self._sizes)
 
-        _, codes, counts = np.unique(self._shingles, return_inverse=True, return_counts=True)
-        self._holders = counts[codes]
-        repeated = self._holders > 1
+        _, codes, counts = np.unique(sets.flatten(), return_inverse=True, return_counts=True)
+        repeated = counts[codes] > 1
         columns = np.cumsum(counts > 1)[codes[repeated]]
         self._bits = np.zeros((len(rows), columns.max(initial=0) // 64 + 1), np.uint64)
         masks = np.uint64(1) << (columns % 64).astype(np.uint64)
-        places = self._owners[repeated] * self._bits.shape[1] + columns // 64
-        np.add.at(self._bits.ravel(), places, masks)
+        row_starts = arrays.owners(arrays.bounds_of(self._sizes))[repeated] * self._bits.shape[1]
+        np.add.at(self._bits.ravel(), row_starts + columns // 64, masks)
 
-    def link(self, askers: np.ndarray, partners: np.ndarray) -> None:
-        """Merge the components of all similar pairs of an asker and a partner, given as masks."""
-        partners = partners.copy()
+    def links(self, askers: np.ndarray, partners: np.ndarray) -> pa.Table:
+        """Each ``component`` that is ``merged`` into another by pairs from these two masks."""
+        merged, partners = self._components.copy(), partners.copy()
         for asker in np.flatnonzero(askers):
             partners[asker] = False
-            others = np.flatnonzero(partners & (self.components != self.components[asker]))
+            others = np.flatnonzero(partners & (merged != merged[asker]))
             others = others[(self._halves[others] == self._halves[asker]).sum(axis=1) >= 2]
             common = np.bitwise_count(self._bits[others] & self._bits[asker]).sum(1, np.int64)
             union = self._sizes[others] + self._sizes[asker] - common
             similar = others[100 * common >= self._min_percent * union]
             if len(similar):
-                merged = self.components[np.append(similar, asker)]
-                self.components[np.isin(self.components, merged)] = merged.min()
-
-    def rare_shingles(self) -> pa.ListArray:
-        """For each row, so many of its rarest shingles that any similar set must hold one."""
-        needed = self._sizes * (100 - self._min_percent) // 100 + 1
-        by_rarity = np.lexsort((self._holders, self._owners))
-        chosen = by_rarity[arrays.ranges(arrays.bounds_of(self._sizes)[:-1], needed)]
-        return arrays.list_array(self._shingles[chosen], arrays.bounds_of(needed))
+                joining = merged[np.append(similar, asker)]
+                merged[np.isin(merged, joining)] = joining.min()
+        links = pa.table({"component": self._components, "merged": merged})
+        return links.filter(merged != self._components)
