@@ -177,7 +177,7 @@ def test_a_field_without_a_column_is_warned_of_and_any_landed_table_is_profiled(
     pq.write_table(renamed, raw / "drugs.parquet")
     Workspace(spark, raw).save(spark.range(7), "sites")
 
-    assert build.build_gold_table(spark, raw, work.folder, exact_profile=False).isEmpty()
+    assert build.build_gold_table(spark, raw, work.folder).isEmpty()
     assert "No column of 'drugs' feeds 'drug_name'" in caplog.text and "compound" in caplog.text
     sources = rows(work.load("field_sources"))
     assert len(sources) == 26

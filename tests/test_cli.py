@@ -30,7 +30,7 @@ def test_an_export_is_landed_with_the_users_rules_and_built(small_export, tmp_pa
     assert run("profile", raw, work) == 0
     profile = pq.read_table(work / "column_profile.parquet")
     assert set(profile["table_name"].to_pylist()) == set(PRIORITY_TABLES)
-    assert run("build", raw, work, "--count", 7, "--sketch-profile") == 0
+    assert run("build", raw, work, "--count", 7, "--exact-profile") == 0
     published = pq.read_table(work / "gold_table.parquet")
     assert (published.num_rows, published["primary_toxic_organ_system"].null_count) == (7, 0)
 

@@ -86,7 +86,7 @@ def _profile(args: argparse.Namespace) -> int:
 def _build(args: argparse.Namespace) -> int:
     spark = get_session(args.master)
     data, workspace = TrialData(spark, args.data_dir), Workspace(spark, args.work_dir)
-    build = Build(data, workspace, args.count, exact_profile=not args.sketch_profile)
+    build = Build(data, workspace, args.count, args.exact_profile)
     last = len(STAGES) if args.complete or args.start > stage_number("export") else "export"
     run_stages(build, first=args.only or args.start, last=args.only or last)
     return 0
@@ -141,7 +141,7 @@ def _parser() -> argparse.ArgumentParser:
     add_folders(build)
     build.add_argument("--count", type=int, default=TARGET_DRUG_COUNT, help="drugs to publish")
     build.add_argument("--complete", action="store_true", help="then fill gaps from the literature")
-    build.add_argument("--sketch-profile", action="store_true", help="estimate distinct counts")
+    build.add_argument("--exact-profile", action="store_true", help="count distinct values exactly")
     stages = build.add_mutually_exclusive_group()
     stages.add_argument("--from", dest="start", type=stage_number, default=1, help="resume here")
     stages.add_argument("--only", type=stage_number, help=f"1 to 13, or: {', '.join(STAGES)}")

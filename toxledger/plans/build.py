@@ -46,7 +46,7 @@ class Build:
     data: TrialData
     workspace: Workspace
     target_count: int = TARGET_DRUG_COUNT
-    exact_profile: bool = True
+    exact_profile: bool = False
 
 
 # A stage stores its tables, and may return a way to work out its figures.
@@ -256,7 +256,7 @@ def build_gold_table(
     work_dir: str | None = None,
     target_count: int = TARGET_DRUG_COUNT,
     start: int | str = "profile",
-    exact_profile: bool = True,
+    exact_profile: bool = False,
 ) -> DataFrame:
     """From raw tables to the published safety table of the best documented drugs.
 

@@ -12,6 +12,7 @@ from toxledger.clinical.events import event_gravity, event_names, study_events
 from toxledger.clinical.organs import primary_organs, with_primary_organ
 from toxledger.clinical.studies import COHORT_COLUMNS, TRIAL_INFO_COLUMNS, first_records
 from toxledger.clinical.trials import DRUG_TRIAL_COLUMNS, ROW_KEY, attach, drug_trials
+from toxledger.concurrency import together
 from toxledger.functions.numbers import percent
 from toxledger.functions.vocabulary import PHASE_ORDER
 from toxledger.operators.ranking import exact_summary
@@ -164,15 +165,18 @@ def derive_toxicity_profile(
 
 def enriched_rows(data: TrialData) -> DataFrame:
     """The whole drug-trial table, straight from the raw tables."""
-    rows = drug_trials(
-        data.drugs,
-        data.studies.select("study_id", *TRIAL_INFO_COLUMNS, *COHORT_COLUMNS),
-        data.conditions,
-        data.dosage,
-        data.publications,
-        with_primary_organ(study_events(data.events), data.organ_rules),
+    # Opening a table and declaring its cleaning mostly wait for the JVM, so they can overlap.
+    *parts, events, rules = together(
+        data.spark,
+        lambda: data.drugs,
+        lambda: data.studies.select("study_id", *TRIAL_INFO_COLUMNS, *COHORT_COLUMNS),
+        lambda: data.conditions,
+        lambda: data.dosage,
+        lambda: data.publications,
+        lambda: study_events(data.events),
+        lambda: data.organ_rules,
     )
-    return rows.select(*DRUG_TRIAL_COLUMNS)
+    return drug_trials(*parts, with_primary_organ(events, rules)).select(*DRUG_TRIAL_COLUMNS)
 
 
 def enrich_drug_trials(

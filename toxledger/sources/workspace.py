@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from toxledger import reporting
 from toxledger.sources import filesystem
@@ -36,6 +37,7 @@ class Workspace:
             folder = filesystem.join(shared_folder(spark), f"job-{uuid.uuid4().hex}")
         self.spark = spark
         self.folder = str(folder)
+        self._schemas: dict[str, StructType] = {}
 
     def path(self, *names: str) -> str:
         """The path of an entry of the workspace."""
@@ -48,6 +50,7 @@ class Workspace:
     def save(self, table: DataFrame, name: str) -> DataFrame:
         """Store a table as Parquet and return the stored rows."""
         path = self._publish(table_path(self.folder, name), table.write.parquet)
+        self._schemas[name] = table.schema
         return self.spark.read.schema(table.schema).parquet(path)
 
     def load(self, name: str) -> DataFrame:
@@ -57,7 +60,10 @@ class Workspace:
                 f"The table '{name}' is not stored in {self.folder}: "
                 "run the stage that writes it first."
             )
-        return self.spark.read.parquet(table_path(self.folder, name))
+        # Reading a schema from the files takes a job, which a table saved here can do without.
+        known = self._schemas.get(name)
+        reader = self.spark.read.schema(known) if known else self.spark.read
+        return reader.parquet(table_path(self.folder, name))
 
     def save_csv(self, table: DataFrame, name: str) -> DataFrame:
         """Export a table as UTF-8 CSV with a header and return it as read back, with its types.
