@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from toxledger.llm.documents import distinct_documents, without_documents
@@ -26,6 +26,7 @@ from toxledger.sources.scratch import materialize
 
 # A document weighs its shingles plus this much, which also bounds the documents of a cell.
 _DOCUMENT_WEIGHT = 200
+_SMALL_CELL_WEIGHT = 10_000
 
 _LINKS = "component long, merged long"
 
@@ -40,9 +41,10 @@ def near_duplicate_groups(
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every document.
 
     Two documents are linked if their shingle sets have a Jaccard similarity of ``min_percent`` or
-    more. Every link is confirmed on the whole sets. One exactly at the threshold is overlooked with
-    ``miss_probability``, and a closer one far less often. ``component_id`` is the smallest id that
-    links lead to, and that document is the one ``kept``. ``cell_weight`` only sizes the tasks.
+    more. Every link is confirmed on the whole sets of 64-bit shingle hashes. One exactly at the
+    threshold is overlooked with ``miss_probability``, and a closer one far less often.
+    ``component_id`` is the smallest id that links lead to, and that document is the one ``kept``.
+    ``cell_weight`` only bounds the tasks.
 
     A null or empty text is linked with nothing. Rows that share an id are one document, with the
     greatest text, and rows without an id are left out. Other columns are ignored, and an empty
@@ -56,8 +58,8 @@ def near_duplicate_groups(
     originals = signed.join(firsts, F.col("doc_id") == F.col("original"), "left_semi")
 
     candidates = materialize(signatures.shared_halves(originals))
-    members = _families(candidates).join(signed.drop("fingerprint"), "doc_id")
-    members = materialize(_dealt(members, "family", cell_weight))
+    members = materialize(_families(candidates).join(signed.drop("fingerprint"), "doc_id"))
+    members = _dealt(members, "family", min(cell_weight, _even_share(members)))
     members = members.withColumn("cell", F.xxhash64("family", "part"))
     sets = materialize(signatures.with_shingles(docs.join(members, "doc_id"), shingle_words))
 
@@ -87,10 +89,19 @@ def _families(candidates: DataFrame) -> DataFrame:
     return members.groupBy("doc_id").agg(F.min("leader").alias("family"))
 
 
+def _weight() -> Column:
+    return F.sum(F.col("n_shingles") + _DOCUMENT_WEIGHT)
+
+
+def _even_share(members: DataFrame) -> float:
+    """The weight that gives every shuffle partition a cell, unless cells would then be tiny."""
+    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(_SMALL_CELL_WEIGHT, (members.agg(_weight()).first()[0] or 0) / partitions)
+
+
 def _dealt(members: DataFrame, group: str, cell_weight: int) -> DataFrame:
     """Deal the documents of each group into ``parts`` of bounded weight, and add their ``part``."""
-    weight = F.sum(F.col("n_shingles") + _DOCUMENT_WEIGHT)
-    parts = members.groupBy(group).agg(F.ceil(weight / cell_weight).alias("parts"))
+    parts = members.groupBy(group).agg(F.ceil(_weight() / cell_weight).alias("parts"))
     return lookup(members, parts, group).withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
 
 
