@@ -233,7 +233,9 @@ def test_profile_takes_any_column_and_empty_tables(spark):
         {"full": full.columns[1:], "empty": ["seen"]},
         "position",
     )
-    assert rows(profile) == [
+    filled = [row.filled_rows for row in profile.orderBy("column_no").collect()]
+    assert (filled[0], filled[-1]) == (2, 0)
+    assert rows(profile.drop("filled_rows")) == [
         (0, "full", "odd.name", 3, 33.3, 2, "string", "é" * 100),
         (1, "full", "tags", 3, 33.3, 1, "array<int>", "[1]"),
         (2, "full", "seen", 3, 66.7, 1, "timestamp", "2020-01-31 08:05:00"),
