@@ -11,6 +11,7 @@ from tests.support import frame
 
 _SYLLABLES = "ka lo mi ne su ta ri vo ché ün pa do".split()
 _STOP_WORDS = "the of and to in is".split()
+_VECTOR = pa.list_(pa.float32())
 
 # Null, empty and blank texts, control characters, other scripts and extreme repetition.
 ODD_TEXTS = [
@@ -66,20 +67,23 @@ def utf8(text: str | None) -> bytes:
 
 
 def write_corpus(folder: Path, docs: list[tuple], items: list[tuple], extra: str = "") -> str:
-    """Write rows of an id and a text as ``documents``, ``pages`` and ``benchmark``.
+    """Write rows of an id and a text as ``documents``, ``pages``, ``embeddings``, ``benchmark``.
 
     Each of the space-separated ``extra`` names becomes a further column that holds its own name.
     """
     pages = [(key, None, text and f"<article><p>{text}</article>") for key, text in docs]
+    vectors = [(key, "label", [len(text), text.count("a")] if text else None) for key, text in docs]
     tables = {
         "documents": ("doc_id text", docs),
         "pages": ("page_id url html", pages),
+        "embeddings": ("vec_id label embedding", vectors),
         "benchmark": ("item_id text", items),
     }
     folder.mkdir(exist_ok=True)
     for name, (columns, values) in tables.items():
         key, *others = names = f"{columns} {extra}".split()
-        schema = pa.schema({key: pa.int64()} | dict.fromkeys(others, pa.string()))
+        types = {name: _VECTOR if name == "embedding" else pa.string() for name in others}
+        schema = pa.schema({key: pa.int64()} | types)
         lines = [dict(zip(names, (*row, *extra.split()))) for row in values]
         pq.write_table(pa.Table.from_pylist(lines, schema), folder / f"{name}.parquet")
     return str(folder)

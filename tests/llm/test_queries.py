@@ -26,6 +26,7 @@ BY_DOCUMENT = [
     queries.near_duplicates,
     queries.repeated_bytes,
     queries.repeated_passages,
+    queries.embedding_duplicates,
 ]
 CLASHING = "row place count kept score n_words token_ids replaced component key span_ends seeds"
 NOTHING = sha256(b"").hexdigest()
@@ -41,7 +42,8 @@ def run_all(spark, folder: str) -> dict:
 def sample(spark, small_export, tmp_path_factory) -> tuple[str, dict]:
     texts = pq.read_table(f"{small_export}/documents.parquet")["text"].to_pylist()
     docs = list(enumerate([*texts, *ODD_TEXTS, *ODD_TEXTS, "cc-BY all rights reserved, CC by"], -5))
-    folder = write_corpus(tmp_path_factory.mktemp("sample"), docs, [])
+    items = pq.read_table(f"{small_export}/benchmark.parquet")["text"].to_pylist()
+    folder = write_corpus(tmp_path_factory.mktemp("sample"), docs, [*enumerate(items + ODD_TEXTS)])
     return folder, run_all(spark, folder)
 
 
@@ -54,12 +56,14 @@ def sample(spark, small_export, tmp_path_factory) -> tuple[str, dict]:
         (queries.near_duplicates, "near_duplicates"),
         (queries.repeated_bytes, "repeated_bytes"),
         (queries.repeated_passages, "repeated_passages"),
+        (queries.benchmark_search, "benchmark_search"),
     ],
 )
 def test_a_job_matches_its_definition(sample, job, statement):
     folder, results = sample
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{folder}/documents.parquet").create_view("documents")
+        for table in ("documents", "benchmark"):
+            connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
         expected = connection.sql(definition(statement, [queries.SQL_FOLDER])).to_arrow_table()
     found = results[job].select(range(expected.num_columns))
     assert found.schema.types == expected.schema.types
@@ -88,6 +92,8 @@ def test_odd_tables_have_defined_results(spark, tmp_path):
     assert of(1, queries.near_duplicates) == (0, 1, True)
     assert of(1, queries.repeated_bytes) == (0, 0, 0, NOTHING)
     assert of(1, queries.repeated_passages) == (0, 0, NOTHING)
+    assert of(1, queries.embedding_duplicates) == (0, 1, True)
+    assert rows(results[queries.benchmark_search].drop("score")) == [(None, 1, 3), (None, 2, 2)]
     assert of(2, queries.page_texts)[1] == " ".join(long.split())
     assert of(2, queries.token_round_trip)[2] == sha256(long.encode()).hexdigest()
     assert of(2, queries.language_model_scores)[1] == 150_001

@@ -1,15 +1,36 @@
-"""The command line: run one corpus job and write its result as Parquet."""
+"""The command line: run one corpus job, or make or check the manifest of a corpus."""
 
 import argparse
 
+from toxledger.llm.manifest import build_manifest, open_manifest
 from toxledger.llm.queries import JOBS
 from toxledger.session import get_session
+from toxledger.sources.tables import read_table
 
-if __name__ == "__main__":
+
+def main(argv: list[str] | None = None) -> int:
+    """Run a command and return its exit code, which is 1 if an audit finds a difference."""
     jobs = {job.__name__: job for job in JOBS}
     parser = argparse.ArgumentParser(prog="python -m toxledger.llm", description=__doc__)
-    parser.add_argument("job", choices=jobs)
-    parser.add_argument("data_dir", help="the folder with documents, pages and benchmark")
-    parser.add_argument("output", help="a new folder for the result")
-    args = parser.parse_args()
-    jobs[args.job](get_session(), args.data_dir).write.parquet(args.output)
+    parser.add_argument("job", choices=[*jobs, "manifest", "audit"])
+    parser.add_argument("data_dir", help="the folder with documents, pages, embeddings, benchmark")
+    parser.add_argument("folder", help="a new folder for the result; for an audit, the manifest")
+    args = parser.parse_args(argv)
+    spark = get_session()
+    if args.job in jobs:
+        jobs[args.job](spark, args.data_dir).write.parquet(args.folder)
+        return 0
+
+    docs = read_table(spark, args.data_dir, "documents")
+    if args.job == "manifest":
+        print(build_manifest(docs, args.folder).root)
+        return 0
+    manifest = open_manifest(spark, args.folder)
+    failed = manifest.audit(docs).where("NOT verified").count()
+    unlisted = manifest.unlisted(docs).count()
+    print(f"{failed} listed rows are changed or missing, and {unlisted} rows are not listed")
+    return int(failed + unlisted > 0)
+
+
+if __name__ == "__main__":
+    raise SystemExit(main())

@@ -75,6 +75,19 @@ def covered_by(starts: np.ndarray, width: int) -> np.ndarray:
     return covered
 
 
+def least_connected(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each element, the least label that equal labels and the linked pairs lead to."""
+    names, nodes = np.unique(labels, return_inverse=True)
+    roots, left, right = np.arange(len(names)), nodes[left], nodes[right]
+    while (apart := left != right).any():
+        left, right = left[apart], right[apart]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(higher := roots[roots], roots):
+            roots = higher
+        left, right = roots[left], roots[right]
+    return names[roots[nodes]]
+
+
 def octets(data: bytes) -> np.ndarray:
     """For each position of ``data`` and its end, the next eight bytes as a little-endian number."""
     return np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=(1,))

@@ -1,20 +1,22 @@
 """What counts as one document for the operators that compare documents with each other."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def distinct_documents(docs: DataFrame) -> DataFrame:
-    """One row per ``doc_id``, with all columns.
+def distinct_documents(
+    docs: DataFrame, key: str = "doc_id", content: Column | str = "text"
+) -> DataFrame:
+    """One row per ``key``, with all columns.
 
-    Of rows that share an id, the one with the greatest text stands for all. A row without an id
-    cannot be named in a result and is left out. Where ids are unique, which a pass over that one
+    Of rows that share an id, the one with the greatest ``content`` stands for all. A row without an
+    id cannot be named in a result and is left out. Where ids are unique, which a pass over that one
     column shows, no text is shuffled.
     """
-    named = docs.where(F.col("doc_id").isNotNull())
-    if named.groupBy("doc_id").count().where("count > 1").isEmpty():
+    named = docs.where(F.col(key).isNotNull())
+    if named.groupBy(key).count().where("count > 1").isEmpty():
         return named
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("text")))
+    place = F.row_number().over(Window.partitionBy(key).orderBy(F.desc(content)))
     ranked = named.select(F.struct("*").alias("row"), place.alias("place"))
     return ranked.where("place = 1").select("row.*")
 

@@ -1,4 +1,4 @@
-"""Each corpus operator as a job over a folder of tables, reporting one row per document."""
+"""Each corpus operator as a job over a folder of tables, with production parameters."""
 
 import math
 import os
@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from toxledger.concurrency import together
 from toxledger.llm import bpe
 from toxledger.llm.documents import distinct_documents
+from toxledger.llm.embeddings.groups import embedding_groups
 from toxledger.llm.html.extraction import extract_main_text
 from toxledger.llm.leaks.decontamination import find_leaks
 from toxledger.llm.licenses.scan import scan_licenses
+from toxledger.llm.manifest import build_manifest, siblings
 from toxledger.llm.neardup.groups import near_duplicate_groups
 from toxledger.llm.privacy.pseudonyms import pseudonymize, session_key
 from toxledger.llm.quality.label_model import judge_quality
@@ -21,6 +23,7 @@ from toxledger.llm.repeats.suffix_array import remove_repeated_bytes
 from toxledger.llm.repeats.suffix_tree import remove_repeated_passages
 from toxledger.llm.scoring.ppm import code_lengths, train_trie
 from toxledger.llm.scoring.unigrams import unigram_scores
+from toxledger.llm.search.ranking import rank_documents
 from toxledger.sources.scratch import materialize
 from toxledger.sources.tables import read_table
 
@@ -145,6 +148,31 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def audit_report(released: DataFrame, held: DataFrame) -> DataFrame:
+    """Make the manifest of the ``released`` documents, and check each against the copy ``held``."""
+    manifest = build_manifest(released)
+    return manifest.audit(held).select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        F.lit(manifest.root).cast("string").alias("root"),
+        F.sha2(siblings(F.col("proof")), 256).alias("proof_sha256"),
+        "folded_root",
+        "verified",
+    )
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings of one label from a cosine of 0.93 on, keeping the first of each."""
+    return embedding_groups(read_table(spark, data_dir, "embeddings"), min_cosine=0.93)
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank all documents for each benchmark item by BM25, and list the best 20."""
+    items = read_table(spark, data_dir, "benchmark")
+    return rank_documents(_documents(spark, data_dir), items, k=20)
+
+
 JOBS = (
     page_texts,
     license_labels,
@@ -156,6 +184,8 @@ JOBS = (
     pseudonymized_texts,
     repeated_bytes,
     repeated_passages,
+    embedding_duplicates,
+    benchmark_search,
 )
 
 
