@@ -69,6 +69,7 @@ STATUSES = [
     "TERMINATED",
     "UNKNOWN_STATUS",
     "NOT_YET_RECRUITING",
+    "RECRUITING",
 ]
 AGES = [None, "", "18 Years", " 65 Years\u00a0", "N/A", "nan", "None", "none"]
 SEXES = [None, "", "ALL", "All", "FEMALE", "female", "MALE", "Both"]

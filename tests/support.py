@@ -37,6 +37,10 @@ LAYOUTS = {
     "alt_adverse_events": "row_no:int study_id term event_name meddra_code subjects_affected:int "
     "num_events:int subjects_at_risk:float is_serious:bool",
 }
+
+# Keeps even a small table in many slices and tasks.
+MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 _TYPES = {
     "": pa.string(),
     "int": pa.int64(),
@@ -119,6 +123,12 @@ def file_stamps(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
+def forget_commit(job_folder: Path, batch_id: int) -> None:
+    """Make it look as if a stream had died after storing a batch, but before noting that it had."""
+    for name in (f"{batch_id}", f".{batch_id}.crc"):
+        (job_folder / "progress" / "commits" / name).unlink()
+
+
 def frame(spark: SparkSession, schema: str, values: Iterable[tuple]) -> DataFrame:
     """A DataFrame from a DDL schema and a tuple per row, spread over several partitions."""
     fields = to_arrow_schema(StructType.fromDDL(schema))

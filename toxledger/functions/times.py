@@ -1,5 +1,7 @@
 """Timestamps, independent of the session's time zone."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,7 +12,22 @@ def in_utc(instant: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
 
 
+def utc_day(instant: Column) -> Column:
+    """The UTC calendar day of ``instant``."""
+    return in_utc(instant).cast("date")
+
+
 def utc_month(instant: Column) -> Column:
     """The UTC calendar month of ``instant``, written like ``2020-01``."""
-    day = in_utc(instant).cast("date")
-    return F.date_format(day, "yyyy-MM")
+    return F.date_format(utc_day(instant), "yyyy-MM")
+
+
+def in_micros(span: timedelta) -> int:
+    """A span in microseconds. Unlike a day in Spark's intervals, it ignores summer time."""
+    return span // timedelta(microseconds=1)
+
+
+def time_bin(instant: Column, width: timedelta) -> Column:
+    """The number of the stretch of ``width``, counted from 1970, in which ``instant`` lies."""
+    micros, step = F.unix_micros(instant), F.lit(in_micros(width))
+    return F.call_function("div", micros - F.pmod(micros, step), step)
