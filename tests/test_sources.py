@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, file_stamps, frame, rows
 from toxledger.plans import intake
-from toxledger.sources.scratch import materialize, shared_folder
+from toxledger.sources import filesystem
+from toxledger.sources.scratch import materialize, shared_folder, short_lived_scratch
 from toxledger.sources.tables import MissingTableError, read_table, with_row_order
 from toxledger.sources.versioned import AppendTable, KeyedTable, TallyTable
 from toxledger.sources.workspace import Workspace
@@ -84,6 +85,32 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert shared in Workspace(spark).folder
 
 
+def test_short_lived_tables_go_with_their_block_and_no_others(spark):
+    lasting = materialize(spark.range(3))
+    with short_lived_scratch(spark):
+        passing = materialize(lasting).inputFiles()[0]
+        assert filesystem.exists(spark, passing)
+    assert not filesystem.exists(spark, passing)
+    assert materialize(lasting).count() == 3
+
+
+def test_a_crash_between_the_two_moves_of_a_replacement_is_recovered(spark, tmp_path, monkeypatch):
+    def die_before_the_second(session, source: str, target: str) -> None:
+        if "_unfinished" in source:
+            raise OSError("power cut")
+        move(session, source, target)
+
+    workspace, move = Workspace(spark, tmp_path), filesystem.move
+    workspace.save(spark.range(1), "release")
+    with pytest.raises(Exception, match="disk full"):
+        workspace.save(spark.range(1).select(F.raise_error("disk full").cast("long")), "release")
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="power cut"):
+        patched.setattr(filesystem, "move", die_before_the_second)
+        workspace.save(spark.range(2), "release")
+    assert not (tmp_path / "release.parquet").exists()
+    assert rows(Workspace(spark, tmp_path).load("release")) == [(0,), (1,)]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock()
     cluster.conf.get.return_value = None

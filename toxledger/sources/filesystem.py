@@ -1,11 +1,15 @@
 """The few file operations that the DataFrame API lacks, through Hadoop's file system layer."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+# What makes the name of a successor unique: a time and eight random digits.
+_STAMP = "????????T??????-????????"
+
 
 def join(folder: str, *names: str) -> str:
     """Append ``names`` to a path or URI."""
@@ -29,6 +33,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    filesystem, location = _open(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as a full URI, with the scheme of its file system."""
     filesystem, location = _open(spark, path)
@@ -62,21 +72,39 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> Non
     An earlier output stays readable until its successor is complete, and is then kept in the
     neighboring folder ``_superseded``.
     """
-    if not exists(spark, path):
+    if not recover(spark, path):
         write(path)
         return
     parent, _, name = path.rpartition("/")
     unique_name = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     successor = join(parent, "_unfinished", unique_name)
     write(successor)
-    _move(spark, path, join(parent, "_superseded", unique_name))
-    _move(spark, successor, path)
+    move(spark, path, join(parent, "_superseded", unique_name))
+    move(spark, successor, path)
 
 
-def _move(spark: SparkSession, source: str, target: str) -> None:
+def recover(spark: SparkSession, path: str) -> bool:
+    """Whether anything is at ``path``, after finishing a :func:`publish` that died between moves.
+
+    A successor is complete exactly if its predecessor was moved aside under the same name.
+    """
+    if exists(spark, path):
+        return True
+    parent, _, name = path.rpartition("/")
+    for successor in reversed(glob(spark, join(parent, "_unfinished", f"{name}-{_STAMP}"))):
+        if exists(spark, join(parent, "_superseded", successor.rpartition("/")[2])):
+            move(spark, successor, path)
+            return True
+    return False
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder, never onto another."""
     (filesystem, old), (_, new) = _open(spark, source), _open(spark, target)
     filesystem.mkdirs(new.getParent())
-    if filesystem.exists(new) or not filesystem.rename(old, new):
+    # A reader that recovers an output may make this very move first.
+    moved = not filesystem.exists(new) and filesystem.rename(old, new)
+    if not moved and (filesystem.exists(old) or not filesystem.exists(new)):
         raise OSError(f"Could not move {source} to {target}")
 
 
@@ -102,3 +130,15 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     filesystem.mkdirs(location)
     filesystem.deleteOnExit(location)
     return folder
+
+
+@contextmanager
+def short_lived_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new, unique name in ``parent``, and remove that folder after a block."""
+    folder = join(parent, uuid.uuid4().hex)
+    filesystem, location = _open(spark, folder)
+    filesystem.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        filesystem.delete(location, True)

@@ -4,12 +4,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from toxledger.sources import filesystem
 
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may go without one."""
@@ -30,7 +33,18 @@ def _scratch_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in the shared folder, for something that is needed only during this run."""
-    return filesystem.join(_scratch_folder(spark), uuid.uuid4().hex)
+    return filesystem.join(_block_folder.get() or _scratch_folder(spark), uuid.uuid4().hex)
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep the intermediate tables of a block only until it ends, as a run without end must."""
+    with filesystem.short_lived_folder(spark, _scratch_folder(spark)) as folder:
+        outer = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(outer)
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -52,7 +52,7 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table exactly as it is stored."""
     path = table_path(folder, name)
-    if not filesystem.exists(spark, path):
+    if not filesystem.recover(spark, path):
         raise MissingTableError(f"The raw table '{name}' is missing: nothing at {path}")
     return spark.read.parquet(path)
 
@@ -65,6 +65,8 @@ def with_row_order(table: DataFrame) -> DataFrame:
     """
     if "row_no" in table.columns:
         return table
+    if len(table.inputFiles()) == 1:
+        return table.withColumn("row_no", F.col("_metadata.row_index") + (1 << _ROW_INDEX_BITS))
     located = table.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _index")
     files = materialize(with_rank(located.select("_file").distinct(), ["_file"], "_file_no"))
     row_no = F.shiftleft("_file_no", _ROW_INDEX_BITS) + F.col("_index")

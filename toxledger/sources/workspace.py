@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Mapping
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from toxledger import reporting
 from toxledger.sources import filesystem
+from toxledger.sources.buckets import Buckets
 from toxledger.sources.scratch import shared_folder
 from toxledger.sources.tables import MissingTableError, table_path
 
@@ -45,11 +47,13 @@ class Workspace:
 
     def has(self, name: str) -> bool:
         """Whether the table ``name`` was completely written."""
-        return filesystem.is_committed(self.spark, table_path(self.folder, name))
+        path = table_path(self.folder, name)
+        return filesystem.recover(self.spark, path) and filesystem.is_committed(self.spark, path)
 
-    def save(self, table: DataFrame, name: str) -> DataFrame:
-        """Store a table as Parquet and return the stored rows."""
-        path = self._publish(table_path(self.folder, name), table.write.parquet)
+    def save(self, table: DataFrame, name: str, buckets: Buckets | None = None) -> DataFrame:
+        """Store a table as Parquet, in ``buckets`` if given, and return the stored rows."""
+        write = partial(buckets.write, table) if buckets else table.write.parquet
+        path = self._publish(table_path(self.folder, name), write)
         self._schemas[name] = table.schema
         return self.spark.read.schema(table.schema).parquet(path)
 
@@ -65,6 +69,16 @@ class Workspace:
         reader = self.spark.read.schema(known) if known else self.spark.read
         return reader.parquet(table_path(self.folder, name))
 
+    def buckets(self, name: str) -> Buckets | None:
+        """The buckets in which the table ``name`` was stored, if any."""
+        return Buckets.of_folder(self.spark, table_path(self.folder, name))
+
+    def load_bucketed(self, name: str) -> DataFrame:
+        """Like :meth:`load`, for a join or an aggregate that can use the table's buckets."""
+        table, buckets = self.load(name), self.buckets(name)
+        path = table_path(self.folder, name)
+        return buckets.read(self.spark, path, table.schema) if buckets else table
+
     def save_csv(self, table: DataFrame, name: str) -> DataFrame:
         """Export a table as UTF-8 CSV with a header and return it as read back, with its types.
 
@@ -78,6 +92,13 @@ class Workspace:
         """Export a table as JSON, one object per line."""
         self._publish(self.path(f"{name}.json"), table.write.option("ignoreNullFields", False).json)
 
+    def load_json(self, name: str, schema: str) -> DataFrame:
+        """A table that :meth:`save_json` exported."""
+        path = self.path(f"{name}.json")
+        if not (filesystem.recover(self.spark, path) and filesystem.is_committed(self.spark, path)):
+            raise MissingTableError(f"There is no complete '{name}.json' in {self.folder}")
+        return self.spark.read.json(path, schema, mode="FAILFAST")
+
     def report(self, name: str, figures: Mapping[str, Any]) -> None:
         """Log a handful of figures and keep them in ``reports/NAME.json``."""
         text = reporting.report(name, figures)
