@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import arrow_table, assert_same_rows, records, rows, run_sql
+from tests.support import arrow_table, assert_same_rows, forget_commit, records, rows, run_sql
 from toxledger.clinical.data import TrialData
 from toxledger.plans.study_tables import study_event_summary
 from toxledger.sources.workspace import Workspace
@@ -40,12 +40,9 @@ def run_stream(spark, data, tmp_path):
             return job
 
         deliver_and_catch_up(0, 1)
-        # As if the job had died after storing the second batch, but before noting that it had.
-        commits = Path(tmp_path, job_type.name, "progress", "commits")
-        (commits / "1").unlink()
-        (commits / ".1.crc").unlink()
+        forget_commit(tmp_path / job_type.name, 1)
         # And as if that batch had begun on a machine whose clock is years behind.
-        offsets = commits.with_name("offsets") / "1"
+        offsets = Path(tmp_path, job_type.name, "progress", "offsets", "1")
         offsets.write_text(re.sub(r'(?<="batchTimestampMs":)\d+', "1000", offsets.read_text()))
         offsets.with_name(".1.crc").unlink()
         deliver_and_catch_up(2)
@@ -69,6 +66,17 @@ def test_resent_lines_are_passed_on_once(run_stream, spark, data, tmp_path):
     assert spark.conf.getAll == session_settings
 
 
+@pytest.mark.parametrize("job_type", [events.ResentEventFilter, events.StudySummaries])
+def test_copies_are_dropped_without_a_python_worker(spark, data, tmp_path, capsys, job_type):
+    data.stored("adverse_events").write.parquet(inbox := str(tmp_path / "inbox"))
+    arriving = read_inbox(spark, inbox, data.stored("adverse_events").schema)
+    query = job_type(Workspace(spark, tmp_path)).start(arriving)
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("StreamingDeduplicate") == 2 and not re.search("Python|Arrow|Pandas", plan)
+
+
 def test_summaries_equal_those_of_the_batch_job(run_stream, spark, data):
     totals = data.events.groupBy("study_id").agg(
         F.count("*").alias("event_rows"), F.max("reported_at").alias("last_reported_at")

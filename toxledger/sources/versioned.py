@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from toxledger.operators.joins import lookup
 from toxledger.operators.ordered import keep_first
@@ -69,6 +70,10 @@ class KeyedTable:
         """Whether any version was completely written."""
         return bool(self._versions.live())
 
+    def has(self, version: int) -> bool:
+        """Whether this version, or a later one, was completely written."""
+        return version <= max(self._versions.live(), default=-1)
+
     def read(self) -> DataFrame:
         """The current rows. Later upserts do not change what the returned frame holds."""
         spark = self._versions.spark
@@ -116,6 +121,10 @@ class TallyTable:
         self._combine = combine
         self._snapshot_every = snapshot_every
 
+    def exists(self) -> bool:
+        """Whether any version was completely written."""
+        return bool(self._versions.live())
+
     def _parts(self) -> DataFrame:
         return self._versions.spark.read.parquet(*self._versions.paths())
 
@@ -145,6 +154,14 @@ class AppendTable:
         self._spark = spark
         self._folder = folder
 
+    def exists(self) -> bool:
+        """Whether any version was completely written."""
+        return bool(filesystem.committed_folders(self._spark, self._path("*")))
+
+    def follow(self, schema: StructType) -> DataFrame:
+        """The rows as a stream, which must run only between one append and the next."""
+        return self._spark.readStream.schema(schema).parquet(self._path("*"))
+
     def read(self) -> DataFrame:
         """The rows of all versions that were completely written."""
         committed = filesystem.committed_folders(self._spark, self._path("*"))

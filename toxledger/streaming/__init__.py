@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep tables current as Parquet files arrive in a folder.
 
-Registries send reports more than a year late, so no job has a watermark and no row is dropped for
-being late. Results do not depend on how rows are split into batches or in which order they come.
+Registries send reports more than a year late, so no row is dropped for being late, also where a
+watermark bounds the state. Results do not depend on how rows are split into batches and, but for
+the sequential test, not on the order in which they come.
 """

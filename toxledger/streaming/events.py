@@ -1,8 +1,5 @@
 """Streams of adverse event reports."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -20,19 +17,17 @@ from toxledger.sources.versioned import AppendTable, KeyedTable, TallyTable
 from toxledger.sources.workspace import Workspace
 from toxledger.streaming.job import StreamJob
 
+# The copies of one row are first spread over this many tasks.
+_SALTS = 32
+
 
 def _first_arrivals(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, in the batch in which it first comes.
+    """Each row of a stream that is distinct but for its ``row_no``, in the batch of its first copy.
 
-    ``dropDuplicates`` sends all copies of a row to one task, so they are thinned out beforehand.
+    ``dropDuplicates`` sends all copies of a row to one task, so a salted pass thins them out first.
     """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            alike = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
-            yield from alike.aggregate([]).to_batches()
-
-    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates()
+    salted = rows.withColumn("row_no", F.pmod(F.xxhash64("row_no"), F.lit(_SALTS)))
+    return salted.dropDuplicates().drop("row_no").dropDuplicates()
 
 
 class EventIngest(StreamJob):
@@ -69,7 +64,7 @@ class ResentEventFilter(StreamJob):
         return self._lines.read()
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
-        return _first_arrivals(rows.drop("row_no")).writeStream.foreachBatch(self._lines.append)
+        return _first_arrivals(rows).writeStream.foreachBatch(self._lines.append)
 
 
 class StudySummaries(StreamJob):
@@ -110,7 +105,7 @@ class StudySummaries(StreamJob):
             F.col("reported_at").alias("last_reported_at"),
         )
         is_name = F.isnotnull("ae_name_clean").cast("long")
-        new_names = _first_arrivals(events.select("study_id", "ae_name_clean"))
+        new_names = _first_arrivals(events.select("row_no", "study_id", "ae_name_clean"))
         additions = union_all([single_rows, new_names.withColumn("ae_count", is_name)])
         return additions.writeStream.foreachBatch(self._update)
 

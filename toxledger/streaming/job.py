@@ -1,13 +1,14 @@
 """What all streaming jobs have in common: their source, and how they start and resume."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from toxledger.sources.scratch import scratch_path, short_lived_scratch
 from toxledger.sources.workspace import Workspace
 
 # Without a watermark, state grows with the stream, so it must not live on the executors' heaps.
@@ -60,24 +61,41 @@ class StreamJob(ABC):
         self.workspace = workspace
         self.spark = workspace.spark
 
-    def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process raw ``rows`` at an interval such as ``"5 minutes"``, or only those at hand."""
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Process raw rows at an interval such as ``"5 minutes"``, or only those at hand."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self._writer(rows).option("checkpointLocation", self._path("progress"))
+        writer = self._writer(*streams).option("checkpointLocation", self._path("progress"))
         with _stream_settings(self.spark):
             return writer.trigger(**trigger).start()
 
-    def catch_up(self, rows: DataFrame) -> None:
+    def catch_up(self, *streams: DataFrame) -> None:
         """Process what has arrived since the last run, then stop."""
-        self.start(rows).awaitTermination()
+        self.start(*streams).awaitTermination()
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The stored table as it is now."""
 
     @abstractmethod
-    def _writer(self, rows: DataFrame) -> DataStreamWriter:
-        """The transformation of ``rows`` and its sink."""
+    def _writer(self, *streams: DataFrame) -> DataStreamWriter:
+        """The transformation of the job's streams, and its sink."""
+
+    def _for_each_batch(
+        self, rows: DataFrame, update: Callable[[DataFrame, int], None]
+    ) -> DataStreamWriter:
+        """A sink for an ``update`` of several steps, whose intermediate tables go when it ends.
+
+        The batch is computed once, also if ``update`` skips it, and is handed over in the job's own
+        session. In that of a stream with state, adaptive execution could not split a hot key.
+        """
+
+        def run(batch: DataFrame, batch_id: int) -> None:
+            with short_lived_scratch(self.spark):
+                path = scratch_path(self.spark)
+                batch.write.parquet(path)
+                update(self.spark.read.schema(batch.schema).parquet(path), batch_id)
+
+        return rows.writeStream.foreachBatch(run)
 
     def _path(self, *names: str) -> str:
         return self.workspace.path(self.name, *names)
