@@ -21,7 +21,7 @@ from tests.support import (
 )
 from toxledger.clinical import gold
 from toxledger.clinical.data import TrialData
-from toxledger.plans import build, figures, publishing, stages
+from toxledger.plans import build, figures, intake, publishing, stages
 from toxledger.sources.tables import MissingTableError
 from toxledger.sources.workspace import Workspace
 from toxledger.sql_definitions import definition
@@ -186,6 +186,66 @@ def test_a_field_without_a_column_is_warned_of_and_any_landed_table_is_profiled(
     assert work.load("column_profile").where("table_name = 'sites'").first().nunique == 7
 
 
+def test_the_profile_is_exact_unless_estimates_are_asked_for_and_so_named(spark, tmp_path):
+    raw = write_export(tmp_path / "raw", adverse_events=[{}] * 36_035)
+    pq.write_table(pa.table({"site": ["a", "a", None]}), f"{raw}/partner feed.parquet")
+    data = TrialData(spark, raw)
+
+    def summary(name: str) -> dict:
+        parts = (tmp_path / name / "profile_summary.json").glob("part-*.json")
+        tables = (json.loads(line) for part in parts for line in part.read_text().splitlines())
+        return {table["table"]: table for table in tables}
+
+    for name, options in {"default": {}, "sketched": {"exact_profile": False}}.items():
+        stage = build.Build(data, Workspace(spark, tmp_path / name), **options)
+        build.run_stages(stage, last="profile")
+    intake.profile_raw_tables(spark, raw, tmp_path / "alone", data.landed_tables())
+
+    assert summary("default") == summary("alone")
+    assert summary("default")["adverse_events"]["column_stats"]["row_no"]["nunique"] == 36_035
+    assert summary("default")["partner feed"]["column_stats"]["site"]["nunique"] == 1
+    estimated = summary("sketched")["adverse_events"]["column_stats"]["row_no"]
+    assert "nunique" not in estimated
+    assert estimated["approx_nunique"] == pytest.approx(36_035, rel=0.03)
+
+
+def test_row_and_fill_counts_come_from_the_write_and_need_no_table_afterwards(spark, tmp_path):
+    export = write_export(tmp_path / "raw", **EXAMPLE)
+    run = build.Build(TrialData(spark, export), Workspace(spark, tmp_path / "work"))
+    pending = [build.STAGES[name](run) for name in ("flatten", "adverse_events", "dosage")]
+    for path in tmp_path.rglob("*.parquet"):
+        if path.is_file():
+            path.write_text("made unreadable for the test")
+    assert [{row.metric: row.amount for row in counted().collect()} for counted in pending] == [
+        {"rows": 5, "raw_names": 5, "studies": 3, "linked_rows": 2},
+        {"rows": 4, "adverse_event_names": 3},
+        {"rows": 4, "dose_amount": 3, "route": 3, "frequency": 3, "is_combination": 1},
+    ]
+
+
+def test_combining_the_study_tables_shuffles_only_the_null_id(spark, example, built, capsys):
+    stored = build.Build(TrialData(spark, example), Workspace(spark, built))
+    combined = build.combined_studies(stored)
+    assert sorted(row.study_id for row in combined.collect()) == ["EUCTR2", "NCT1", "X3"]
+    combined.explain()
+    joined, shuffled = capsys.readouterr().out.partition("Initial Plan")[0].split("Exchange")
+    assert (joined.count("SortMergeJoin"), joined.count("Bucketed: true")) == (5, 6)
+    assert shuffled.count("FileScan") == shuffled.count("PushedFilters: [IsNull(study_id)")
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
+def test_a_trace_starts_from_the_stored_build_and_leaves_it_alone(spark, built, tmp_path):
+    before = file_stamps(built / "gold_table.parquet")
+    trace = build.trace_gold_values(spark, tmp_path / "no raw tables", built)
+    assert rows(trace.where("column_name = 'dose_unit'")) == [
+        ("Alpha", "dose_unit", "mg", 1, "NCT1", 2, 2, 1, "mg"),
+        ("Beta-X", "dose_unit", "mg", 4, "EUCTR2", 1, 1, 1, "mg"),
+    ]
+    disputed = trace.where("agreeing_rows < candidate_rows").select("drug_name", "column_name")
+    assert rows(disputed) == [("Alpha", "ae_frequency_data"), ("Alpha", "severity_grades")]
+    assert file_stamps(built / "gold_table.parquet") == before
+
+
 def test_a_failed_export_leaves_the_last_release_readable(spark, tmp_path):
     workspace = Workspace(spark, tmp_path)
     release = frame(spark, "drug_name string, num_trials bigint", [("A", 1)])

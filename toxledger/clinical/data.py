@@ -10,7 +10,6 @@ from toxledger.concurrency import together
 from toxledger.sources import filesystem
 from toxledger.sources.fields import RELATION_FIELDS, resolve_columns
 from toxledger.sources.tables import (
-    ALL_TABLES,
     RULES_TABLE,
     TEXTS_TABLE,
     read_table,
@@ -34,7 +33,7 @@ class TrialData:
 
     def has(self, name: str) -> bool:
         """Whether the export holds this table."""
-        return filesystem.exists(self.spark, table_path(self.folder, self._prefix + name))
+        return filesystem.recover(self.spark, table_path(self.folder, self._prefix + name))
 
     def stored(self, name: str) -> DataFrame:
         """A raw table exactly as it is stored."""
@@ -47,14 +46,15 @@ class TrialData:
         together(self.spark, *(partial(self.stored, name) for name in names))
 
     def landed_tables(self) -> list[str]:
-        """The usual tables of an export that are here, and any other that an ingest has landed."""
-        pattern = table_path(self.folder, f"{self._prefix}*")
-        written = (
-            path.rpartition("/")[2].removeprefix(self._prefix).removesuffix(".parquet")
-            for path in filesystem.committed_folders(self.spark, pattern)
-        )
-        usual = filter(self.has, (*ALL_TABLES, TEXTS_TABLE))
-        return [name for name in dict.fromkeys([*usual, *written]) if name != RULES_TABLE]
+        """Every table that is here, as a file or a folder, but for the user's own organ rules."""
+        paths = filesystem.glob(self.spark, table_path(self.folder, f"{self._prefix}[^._]*"))
+        names = (path.rpartition("/")[2].removesuffix(".parquet") for path in paths)
+        return [name.removeprefix(self._prefix) for name in names if name != RULES_TABLE]
+
+    def size(self, *names: str) -> int:
+        """The stored bytes of these tables."""
+        paths = (table_path(self.folder, self._prefix + name) for name in names)
+        return sum(filesystem.size(self.spark, path) for path in paths)
 
     def raw(self, name: str) -> DataFrame:
         """A raw table with its row order in ``row_no``."""

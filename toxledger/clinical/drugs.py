@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from toxledger.functions.drugs import approval_flag, clean_drug_name
+from toxledger.functions.drugs import approval_flag, clean_drug_name, names_a_drug
 from toxledger.functions.text import strip
 from toxledger.operators.rows import require_computed, without_nulls
 from toxledger.sources.fields import DRUG_FIELDS, Fields
@@ -36,9 +36,33 @@ def standardize_drugs(raw: DataFrame) -> DataFrame:
     )
 
 
+def named_drugs(standardized: DataFrame) -> DataFrame:
+    """Standardized drug rows without the placebo and unnamed ones. Repeats stay."""
+    return require_computed(standardized, "drug_name_clean").drop("drug_name")
+
+
 def clean_drugs(raw: DataFrame) -> DataFrame:
-    """The standardized drug rows, without placebo and unnamed rows. Repeats stay."""
-    return require_computed(standardize_drugs(raw), "drug_name_clean").drop("drug_name")
+    """The raw rows that name a drug, in standard form."""
+    return named_drugs(standardize_drugs(raw))
+
+
+def drug_listings(raw: DataFrame) -> DataFrame:
+    """How many raw rows each study has ``listed``, and how many of them are ``drug_rows``.
+
+    The same scan counts the different ``raw_names`` of the whole table, on the row of the null id.
+    """
+    name = Fields(raw, DRUG_FIELDS)["drug_name"]
+    rows = raw.select("study_id", name.alias("name"), names_a_drug(name).alias("is_drug"))
+    groups = rows.groupingSets([["study_id"], ["name"]], "study_id", "name").agg(
+        (F.grouping("name") == 1).alias("is_study"),
+        F.count("*").alias("listed"),
+        F.count_if("is_drug").alias("drug_rows"),
+    )
+    return groups.groupBy("study_id").agg(
+        F.expr("sum(listed) FILTER (WHERE is_study) AS listed"),
+        F.expr("sum(drug_rows) FILTER (WHERE is_study) AS drug_rows"),
+        F.count("name").alias("raw_names"),
+    )
 
 
 def drug_studies(drugs: DataFrame) -> DataFrame:

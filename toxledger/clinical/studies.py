@@ -131,7 +131,7 @@ def parsed_dosage(text: Column) -> dict[str, Column]:
     }
 
 
-def study_dosage(interventions: DataFrame) -> DataFrame:
+def study_dosage(interventions: DataFrame, *carried: str) -> DataFrame:
     """Each study's dose, route, schedule and combination flag, from :func:`study_interventions`.
 
     The study's joined texts are parsed as one, so the values may come from different arms.
@@ -139,6 +139,7 @@ def study_dosage(interventions: DataFrame) -> DataFrame:
     parsed = parsed_dosage(F.col("intervention_descriptions"))
     return interventions.withColumns(parsed).select(
         "study_id",
+        *carried,
         *parsed,
         dosage.combination_flag(F.col("num_drug_arms")).alias("is_combination"),
         dosage.dose_summary(*map(F.col, parsed)).alias("dose_summary"),

@@ -11,11 +11,14 @@ from toxledger.functions.text import strip, title_case
 from toxledger.functions.vocabulary import APPROVED_TEXTS, NOISE_DRUG_NAMES
 
 
+def names_a_drug(name: Column, noise: Sequence[str] = NOISE_DRUG_NAMES) -> Column:
+    """Whether the name is anything but placebo or other noise. Null stays null."""
+    return ~F.lower(computed_once(strip(name))).isin(*map(str.lower, noise))
+
+
 def clean_drug_name(name: Column, noise: Sequence[str] = NOISE_DRUG_NAMES) -> Column:
     """The stripped name in title case. Null for placebo and other noise; empty text stays."""
-    stripped = strip(name)
-    is_noise = F.lower(computed_once(stripped)).isin(*map(str.lower, noise))
-    return F.when(~is_noise, title_case(stripped))
+    return F.when(names_a_drug(name, noise), title_case(strip(name)))
 
 
 def approval_flag(flag: Column, data_type: DataType, any_text_counts: bool = False) -> Column:

@@ -40,6 +40,18 @@ def side_by_side(tables: Sequence[DataFrame], *key: str) -> DataFrame:
     return stacked.groupBy(*key).agg(*(F.max(name).alias(name) for name in values))
 
 
+def bucket_by_bucket(tables: Sequence[DataFrame], key: str) -> DataFrame:
+    """:func:`side_by_side` for tables in the same buckets, of which the first has all keys.
+
+    Spark uses buckets only in a join on plain equality. So the row of the null key goes apart, and
+    is the only one that is shuffled.
+    """
+    joined = without_nulls(tables[0], key)
+    for table in tables[1:]:
+        joined = joined.join(table.hint("merge"), key, "left")
+    return joined.unionByName(side_by_side([table.where(F.isnull(key)) for table in tables], key))
+
+
 def fan_out(
     facts: DataFrame, members: DataFrame, key: str, block_size: int = BLOCK_SIZE
 ) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from collections import defaultdict
 from collections.abc import Mapping
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, TimestampType
+from pyspark.sql.types import DataType, DoubleType, StringType, TimestampType
 
 from toxledger.functions.numbers import percent, plain_decimal, round_half_even
 from toxledger.functions.text import translate
@@ -17,6 +18,10 @@ from toxledger.operators.rows import one_row, union_all, without_nulls
 # How many characters of a column's first value a profile shows.
 SAMPLE_LENGTH = 100
 
+# What a comparison reads of a stored summary.
+SUMMARY_SCHEMA = """table string, rows bigint,
+    column_stats map<string, struct<null_pct: double, nunique: bigint>>"""
+
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _SKETCH_BITS = 14
 
@@ -51,7 +56,7 @@ def profile_columns(
 
     The sample is the non-null value with the lowest ``order``. Columns of one type are stacked and
     counted together, so the number of shuffles does not grow with tables or columns. Unless
-    ``exact``, distinct counts come from sketches, and no value is shuffled.
+    ``exact``, no value is shuffled, and sketches give ``approx_nunique`` in place of ``nunique``.
     """
     catalog = []
     cells_by_type: dict[DataType, list[DataFrame]] = defaultdict(list)
@@ -78,7 +83,7 @@ def profile_columns(
         F.col("entry")[1].alias("column_name"),
         F.coalesce("rows", F.lit(0)).alias("row_count"),
         round_half_even(percent(F.col("nulls"), F.col("rows")), 1).alias("null_pct"),
-        F.coalesce("distinct", F.lit(0)).alias("nunique"),
+        F.coalesce("distinct", F.lit(0)).alias("nunique" if exact else "approx_nunique"),
         F.col("entry")[2].alias("dtype"),
         "sample_value",
         F.zeroifnull(F.col("rows") - F.col("nulls")).alias("filled_rows"),
@@ -88,6 +93,8 @@ def profile_columns(
 def _cell_statistics(cells: DataFrame, data_type: DataType, exact: bool) -> DataFrame:
     value = F.col("value")
     if exact:
+        if isinstance(data_type, StringType):
+            cells = cells.withColumn("value", _shortened(value))
         by_value = cells.groupBy("column_no", "value")
         tallies = by_value.agg(F.count("*").alias("rows"), F.min("position").alias("position"))
     else:
@@ -103,6 +110,12 @@ def _cell_statistics(cells: DataFrame, data_type: DataType, exact: bool) -> Data
     )
 
 
+def _shortened(text: Column) -> Column:
+    """A long text as its start, which a sample shows, and its SHA-256, which tells it apart."""
+    stand_in = F.concat(F.left(text, F.lit(SAMPLE_LENGTH)), F.sha2(text, 256))
+    return F.when(F.length(text) >= SAMPLE_LENGTH + 64, stand_in).otherwise(text)
+
+
 def _estimated_distinct(value: Column) -> Column:
     # Hashing lets the sketch take any type, and empty text, which it would otherwise skip.
     hashed = F.when(value.isNotNull(), F.xxhash64(value))
@@ -111,7 +124,8 @@ def _estimated_distinct(value: Column) -> Column:
 
 def summarize_profile(profile: DataFrame) -> DataFrame:
     """Nest a profile as one row per table: its rows, ordered columns and their statistics."""
-    statistics = F.struct("null_pct", "nunique", "dtype", F.col("sample_value").alias("sample"))
+    distinct = "nunique" if "nunique" in profile.columns else "approx_nunique"
+    statistics = F.struct("null_pct", distinct, "dtype", F.col("sample_value").alias("sample"))
     entry = F.struct("column_no", "column_name", statistics.alias("statistics"))
     nested = profile.groupBy("table_name").agg(
         F.max("row_count").alias("rows"), F.sort_array(F.collect_list(entry)).alias("entries")
@@ -124,6 +138,30 @@ def summarize_profile(profile: DataFrame) -> DataFrame:
     )
 
 
+def compare_summaries(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each column of either result of :func:`summarize_profile`, with its ``change_type``.
+
+    A column has changed if its table's rows, its share of nulls or its distinct values have.
+    Estimates are never read: in a summary that was sketched, ``nunique`` is null.
+    """
+    key = ["table_name", "column_name"]
+    compared = product(("row_count", "null_pct", "nunique"), ("old", "new"))
+
+    def columns(summary: DataFrame, side: str) -> DataFrame:
+        figures = F.struct(F.col("rows").alias("row_count"), "value.null_pct", "value.nunique")
+        listed = summary.select("table", "rows", F.explode("column_stats"))
+        return listed.select("table", "key", figures).toDF(*key, side)
+
+    change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed")
+    change = change.when(F.col("old") == F.col("new"), "same").otherwise("changed")
+    return columns(old, "old").join(columns(new, "new"), key, "full").select(
+        *key,
+        change.alias("change_type"),
+        *(F.col(side)[name].alias(f"{side}_{name}") for name, side in compared),
+        (F.col("new.nunique") == F.col("new.row_count")).alias("is_unique"),
+    )
+
+
 def sketch_columns(table: DataFrame) -> DataFrame:
     """Each column's exact null count and estimated distinct count. Only sketches are shuffled."""
 

@@ -5,7 +5,7 @@ Both cut the sorted rows into slices, count within each slice, and add what the
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from toxledger.operators.joins import lookup
@@ -39,14 +39,17 @@ def top_rows(df: DataFrame, order: Order, n: int, rank: str) -> DataFrame:
     return df.orderBy(*order).limit(n).withColumn(rank, position)
 
 
-def exact_summary(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+def exact_summary(
+    df: DataFrame, by: Sequence[str], value: str, weight: Column | None = None
+) -> DataFrame:
     """Each group's ``count``, ``min``, exact ``median`` and ``max`` of the non-null ``value``.
 
-    With an even count, the median is the mean of the middle two. Spark's own ``median`` would hold
-    all distinct values of a group in the memory of one task.
+    A row counts ``weight`` times. With an even count, the median is the mean of the middle two.
+    Spark's own ``median`` would hold all distinct values of a group in the memory of one task.
     """
-    number = F.col(value)
-    tallies = without_nulls(df, value).groupBy(*by, value).agg(F.count("*").alias("_copies"))
+    number, weight = F.col(value), F.lit(1) if weight is None else weight
+    by_value = without_nulls(df, value).where(weight > 0).groupBy(*by, value)
+    tallies = by_value.agg(F.sum(weight).alias("_copies"))
     doubled, total = 2 * F.col("_so_far"), F.col("_total")
     lower_middle = F.min(F.when(doubled >= total, number))
     upper_middle = F.min(F.when(doubled > total, number))

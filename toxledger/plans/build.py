@@ -1,8 +1,8 @@
 """The build in stages, each of which stores its result so that a run can be resumed.
 
 Stages 1 to 10 publish the gold table from registry data. Of these, stages 2 and 4 to 7 store one
-narrow row per study, and the wide drug-trial table is written only once, in stage 8. Stages 11 to
-13 publish a second table, in which the literature fills the gaps of the first.
+narrow row per study, all in the same buckets, and the wide drug-trial table is written only once,
+in stage 8. Stages 11 to 13 publish a second table, in which the literature fills the first's gaps.
 """
 
 import time
@@ -10,47 +10,51 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from toxledger.analytics.catalog import catalog_mechanisms
-from toxledger.clinical import gold, studies
+from toxledger.clinical import drugs, gold, studies
 from toxledger.clinical.data import TrialData
 from toxledger.clinical.events import study_events
 from toxledger.clinical.gold import TARGET_DRUG_COUNT
+from toxledger.clinical.lineage import trace_first_values
 from toxledger.clinical.organs import primary_organs
-from toxledger.clinical.trials import DRUG_TRIAL_COLUMNS, attach, drug_trials
+from toxledger.clinical.trials import DRUG_TRIAL_COLUMNS, drug_trials
 from toxledger.concurrency import Background, together
+from toxledger.functions.studies import nct_id, registry_source
 from toxledger.literature import fields, statements
-from toxledger.operators.joins import side_by_side
+from toxledger.operators.joins import bucket_by_bucket, side_by_side
 from toxledger.plans import figures
+from toxledger.plans.figures import Figures
 from toxledger.plans.intake import store_profile
 from toxledger.plans.literature import FIELDS_TABLE, publications_of, tagged_sentences
 from toxledger.plans.publishing import GOLD_TABLE, TOP_DRUGS_TABLE, publish, store_rankings
 from toxledger.plans.stages import DRUG_TRIALS_TABLE
 from toxledger.reporting import log
+from toxledger.sources.buckets import Buckets
 from toxledger.sources.fields import BUILD_FIELDS, STUDY_FIELDS, Fields, resolve_columns
 from toxledger.sources.tables import RULES_TABLE
 from toxledger.sources.workspace import Workspace
 
 FIELD_SOURCES_TABLE = "field_sources"
 COMPLETED_TABLE = "completed_gold_table"
+_FACTS = "study_facts"
 
 
 @dataclass(frozen=True)
 class Build:
     """What every stage is given. Stages share nothing else but the tables they store.
 
-    Without ``exact_profile``, stage 1 estimates distinct counts and so shuffles no raw value.
+    Without ``exact_profile``, stage 1 shuffles no raw value and gives only ``approx_nunique``.
     """
 
     data: TrialData
     workspace: Workspace
     target_count: int = TARGET_DRUG_COUNT
-    exact_profile: bool = False
+    exact_profile: bool = True
 
 
-# A stage stores its tables, and may return a way to work out its figures.
-Figures = Callable[[], DataFrame]
 Stages = Mapping[str, Callable[[Build], Figures | None]]
 
 
@@ -63,10 +67,9 @@ class StageError(RuntimeError):
 
 
 def _profile(build: Build) -> Figures:
-    data, workspace = build.data, build.workspace
-    # Only stage 8 needs the rules, but a missing table should stop the build at once.
-    data.open(RULES_TABLE, *BUILD_FIELDS)
-    sources = {table: Fields(data.stored(table), names) for table, names in BUILD_FIELDS.items()}
+    data, workspace, tables = build.data, build.workspace, build.data.landed_tables()
+    used = {table: names for table, names in BUILD_FIELDS.items() if table in tables}
+    sources = {table: Fields(data.stored(table), names) for table, names in used.items()}
     workspace.report("field_sources", {table: found.sources for table, found in sources.items()})
     for table, found in sources.items():
         for field in (field for field in found.sources if field not in found):
@@ -74,7 +77,7 @@ def _profile(build: Build) -> Figures:
             log.warning("No column of '%s' feeds '%s'. The table has: %s", table, field, columns)
 
     def profile() -> DataFrame:
-        stored = store_profile(data, data.landed_tables(), workspace, build.exact_profile)
+        stored = store_profile(data, tables, workspace, build.exact_profile)
         workspace.save(figures.field_sources(sources, stored), FIELD_SOURCES_TABLE)
         return figures.table_sizes(stored)
 
@@ -82,90 +85,124 @@ def _profile(build: Build) -> Figures:
 
 
 def _flatten(build: Build) -> Figures:
-    data = build.data
+    """Gather the facts of the studies that list a drug. No later stage has use for any other."""
+    data, listed = build.data, F.col("listed")
     records = studies.first_records(resolve_columns(data.raw("studies"), STUDY_FIELDS))
-    facts = [records, data.conditions, data.interventions, data.publications]
-    stored = build.workspace.save(side_by_side(facts, "study_id"), "study_facts")
-    return lambda: figures.flattened(data, stored)
+    parts = [records, data.conditions, data.interventions, data.publications]
+    facts, counted = figures.observed(
+        side_by_side([*parts, drugs.drug_listings(data.raw("drugs"))], "study_id"),
+        rows=F.sum(listed),
+        raw_names=F.sum("raw_names"),
+        studies=F.count(F.when(listed > 0, F.col("study_id"))),
+        linked_rows=F.sum(F.when(F.isnotnull("pmid_or_doi"), listed)),
+    )
+    buckets = Buckets.for_input(data.spark, "study_id", data.size(*BUILD_FIELDS))
+    build.workspace.save(facts.where(listed > 0).drop("listed", "raw_names"), _FACTS, buckets)
+    return counted
 
 
 def _drug_identity(build: Build) -> Figures:
-    stored = build.workspace.save(build.data.drugs, "drug_identity")
-    return lambda: figures.identified(build.data, stored)
+    is_named = F.isnotnull("drug_name_clean")
+    rows, counted = figures.observed(
+        drugs.standardize_drugs(build.data.raw("drugs")),
+        rows=F.count_if(is_named),
+        dropped_rows=F.count_if(~is_named),
+        **{flag: F.count_if(is_named & F.col(flag)) for flag in drugs.APPROVAL_FLAGS},
+    )
+    stored = build.workspace.save(drugs.named_drugs(rows), "drug_identity")
+    names = F.count_distinct("drug_name_clean")
+    return lambda: counted().union(figures.totals(stored, clean_names=names))
 
 
 def _trial_info(build: Build) -> Figures:
-    facts = build.workspace.load("study_facts")
-    info = facts.select("study_id", *studies.trial_info(facts))
-    stored = build.workspace.save(info, "study_trial_info")
-    return lambda: figures.registered(_drugs(build), stored)
+    facts, study = build.workspace.load(_FACTS), F.col("study_id")
+    info = facts.select(study, "drug_rows", *studies.trial_info(facts))
+    amounts = figures.drug_rows(*studies.TRIAL_INFO_COLUMNS, nct_id=nct_id(study).isNotNull())
+    stored, counted = _store_studies(build, info, "study_trial_info", amounts)
+    values = {"registry_rows": registry_source(study), "phase_rows": F.col("trial_phase")}
+    weighted = stored.where("drug_rows > 0"), F.col("drug_rows")
+    return lambda: counted().union(figures.per_value(*weighted, **values))
 
 
 def _adverse_events(build: Build) -> Figures:
-    stored = build.workspace.save(study_events(build.data.events), "study_events")
-    return lambda: figures.totals(attach(_drugs(build), stored), "adverse_event_names")
+    weights = build.workspace.load_bucketed(_FACTS).select("study_id", "drug_rows")
+    events = weights.join(study_events(build.data.events), "study_id", "left")
+    amounts = figures.drug_rows("adverse_event_names")
+    return _store_studies(build, events, "study_events", amounts)[1]
 
 
 def _cohort(build: Build) -> Figures:
-    facts = build.workspace.load("study_facts")
-    cohorts = facts.select("study_id", "disease_indications", *studies.cohort(facts))
-    stored = build.workspace.save(cohorts, "study_cohorts")
-    return lambda: figures.cohorts(_drugs(build), stored)
+    facts = build.workspace.load(_FACTS)
+    cohorts = facts.select("study_id", "drug_rows", "disease_indications", *studies.cohort(facts))
+    amounts = figures.drug_rows(*studies.COHORT_COLUMNS)
+    stored, counted = _store_studies(build, cohorts, "study_cohorts", amounts)
+    return lambda: counted().union(figures.median(stored, "sample_size"))
 
 
 def _dosage(build: Build) -> Figures:
-    dosage = studies.study_dosage(build.workspace.load("study_facts"))
-    stored = build.workspace.save(dosage, "study_dosage")
-    parsed = ("dose_amount", "route", "frequency", "is_combination")
-    return lambda: figures.totals(attach(_drugs(build), stored), *parsed)
+    dosage = studies.study_dosage(build.workspace.load(_FACTS), "drug_rows")
+    amounts = figures.drug_rows("dose_amount", "route", "frequency", "is_combination")
+    return _store_studies(build, dosage, "study_dosage", amounts)[1]
 
 
-def _toxicity(build: Build) -> Figures:
-    load = build.workspace.load
+def _store_studies(
+    build: Build, table: DataFrame, name: str, amounts: Mapping[str, Column]
+) -> tuple[DataFrame, Figures]:
+    table, counted = figures.observed(table, **amounts)
+    return build.workspace.save(table, name, build.workspace.buckets(_FACTS)), counted
+
+
+def combined_studies(build: Build) -> DataFrame:
+    """All that stages 2 to 7 stored of each study. Their common buckets spare it a shuffle."""
+    load = build.workspace.load_bucketed
     events = load("study_events")
-    rows = drug_trials(
-        _drugs(build),
-        load("study_facts").select("study_id", "condition_mesh_ids", "pmid_or_doi"),
-        load("study_trial_info"),
-        load("study_cohorts"),
-        load("study_dosage"),
+    tables = [
+        load(_FACTS).select("study_id", "condition_mesh_ids", "pmid_or_doi"),
+        *map(load, ("study_trial_info", "study_cohorts", "study_dosage")),
         events,
         primary_organs(events, build.data.organ_rules),
-    )
-    stored = build.workspace.save(rows.select(*DRUG_TRIAL_COLUMNS), DRUG_TRIALS_TABLE)
-    return lambda: figures.sourced(stored)
+    ]
+    return bucket_by_bucket([table.drop("drug_rows") for table in tables], "study_id")
+
+
+def _toxicity(build: Build) -> Figures:
+    rows = drug_trials(build.workspace.load("drug_identity"), combined_studies(build))
+    rows, counted = figures.observed(rows.select(*DRUG_TRIAL_COLUMNS), **figures.row_counts())
+    stored, source = build.workspace.save(rows, DRUG_TRIALS_TABLE), F.col("source_type")
+    return lambda: counted().union(figures.per_value(stored, F.lit(1), source_rows=source))
 
 
 def _rollup(build: Build) -> Figures:
     trials = build.workspace.load(DRUG_TRIALS_TABLE)
     all_drugs = store_rankings(trials, build.workspace, build.target_count)
-    return lambda: figures.totals(all_drugs)
+    return lambda: figures.totals(all_drugs, **figures.row_counts())
 
 
 def _export(build: Build) -> Figures:
     publish(build.workspace.load(TOP_DRUGS_TABLE), build.workspace)
-    return lambda: figures.totals(build.workspace.load(GOLD_TABLE))
+    return lambda: figures.totals(build.workspace.load(GOLD_TABLE), **figures.row_counts())
 
 
 def _publication_links(build: Build) -> Figures:
     links = publications_of(build.workspace.load(GOLD_TABLE), build.data)
+    links, counted = figures.observed(links, **figures.row_counts())
     stored = build.workspace.save(links, "gold_publication_links")
     build.workspace.save_csv(stored, "gold_publication_links")
-    return lambda: figures.totals(stored)
+    return counted
 
 
 def _literature(build: Build) -> Figures:
     data, load, save = build.data, build.workspace.load, build.workspace.save
-    drugs, links = load(GOLD_TABLE), load("gold_publication_links")
+    published, links = load(GOLD_TABLE), load("gold_publication_links")
     tagged = save(tagged_sentences(data).where("is_linked"), "linked_sentences")
     findings = statements.findings(tagged)
-    found = fields.literature_fields(drugs, links, data.publication_texts, findings)
+    found = fields.literature_fields(published, links, data.publication_texts, findings)
 
     def store_graded_events() -> None:
         save(statements.graded_events(tagged, data.drug_studies, data.events), "literature_events")
 
     stored, _ = together(data.spark, lambda: save(found, FIELDS_TABLE), store_graded_events)
-    return lambda: figures.per_value(stored, evidence_rows="evidence")
+    return lambda: figures.per_value(stored, F.lit(1), evidence_rows=F.col("evidence"))
 
 
 def _completion(build: Build) -> Figures:
@@ -182,11 +219,8 @@ def _completion(build: Build) -> Figures:
     order = gold.rank_order(completed)
     stored = build.workspace.save(completed.orderBy(*order), COMPLETED_TABLE)
     build.workspace.save_csv(stored.orderBy(*order), COMPLETED_TABLE)
-    return lambda: figures.totals(stored, "drug_moa_id", "drug_description", "has_dlt", "mtd_value")
-
-
-def _drugs(build: Build) -> DataFrame:
-    return build.workspace.load("drug_identity")
+    amounts = figures.row_counts("drug_moa_id", "drug_description", "has_dlt", "mtd_value")
+    return lambda: figures.totals(stored, **amounts)
 
 
 # The stages in order. They are numbered from 1.
@@ -230,6 +264,10 @@ def run_stages(
             figures.store_figures(stage_figures(), number, build.workspace)
 
     wanted = range(stage_number(first), stage_number(last) + 1)
+    if wanted.start == 1 and len(wanted) > 1:
+        # Stage 1 by itself takes any folder. In a build, a missing table should stop it at once.
+        with _as_stage(1, "profile"):
+            build.data.open(RULES_TABLE, *BUILD_FIELDS)
     with Background(build.workspace.spark) as reports:
         for number, (name, run) in enumerate(stages.items(), start=1):
             if number not in wanted:
@@ -256,7 +294,7 @@ def build_gold_table(
     work_dir: str | None = None,
     target_count: int = TARGET_DRUG_COUNT,
     start: int | str = "profile",
-    exact_profile: bool = False,
+    exact_profile: bool = True,
 ) -> DataFrame:
     """From raw tables to the published safety table of the best documented drugs.
 
@@ -287,6 +325,18 @@ def complete_gold_table(
     return build.workspace.load(COMPLETED_TABLE)
 
 
+def trace_gold_values(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Trace the gold values that come from one trial row to it, and show where others disagree.
+
+    The trace is a table of its own, made from the build in ``work_dir``, or else from a new one.
+    """
+    workspace = Workspace(spark, work_dir)
+    if not (workspace.has(GOLD_TABLE) and workspace.has(DRUG_TRIALS_TABLE)):
+        run_stages(Build(TrialData(spark, data_dir), workspace))
+    trace = trace_first_values(workspace.load(GOLD_TABLE), workspace.load(DRUG_TRIALS_TABLE))
+    return workspace.save(trace, "gold_value_trace")
+
+
 def rerun_ranking(
     spark: SparkSession, work_dir: str, target_count: int = TARGET_DRUG_COUNT
 ) -> DataFrame:

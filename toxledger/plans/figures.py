@@ -1,23 +1,26 @@
 """What each stage of the build reports about the tables that it has just stored.
 
-A figure is a row of ``metric``, ``item`` and ``amount``. Those of stages 3 to 8 count drug-trial
-rows, also where the stage itself stores one row per study.
+A figure is a row of ``metric``, ``item`` and ``amount``. Those of stages 2 to 8 count drug rows,
+also where the stage stores one row per study, which then has its number of ``drug_rows`` as a
+weight. Row and fill counts are observed during the stage's own write.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from toxledger.clinical.data import TrialData
-from toxledger.clinical.drugs import APPROVAL_FLAGS
 from toxledger.clinical.quality import is_filled
-from toxledger.clinical.studies import COHORT_COLUMNS, TRIAL_INFO_COLUMNS
-from toxledger.clinical.trials import attach, drug_trials
+from toxledger.operators.profiling import count_values
 from toxledger.operators.ranking import exact_summary
-from toxledger.operators.rows import one_row, union_all, without_nulls
+from toxledger.operators.rows import one_row, union_all
 from toxledger.reporting import report
-from toxledger.sources.fields import DRUG_FIELDS, Fields, resolve_columns
+from toxledger.sources.fields import Fields
 from toxledger.sources.workspace import Workspace
 
+# A stage stores its tables, and may return a way to work out its figures.
+Figures = Callable[[], DataFrame]
+
 # The log shows this many figures of a stage. The stored table has all.
 _LOGGED_FIGURES = 60
 
@@ -35,83 +38,78 @@ def stored_figures(workspace: Workspace, stages: range) -> DataFrame:
     return union_all(_folder(workspace).load(f"{stage:02d}") for stage in stages)
 
 
-def totals(rows: DataFrame, *filled: str, **aggregates: Column) -> DataFrame:
-    """The number of ``rows``, the given aggregates, and how many rows fill each named column."""
-    counts = {name: F.count_if(is_filled(name)) for name in filled}
-    amounts = {"rows": F.count("*"), **aggregates, **counts}
-    figures = (_figure(name, F.lit(""), amount) for name, amount in amounts.items())
-    return rows.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+def observed(table: DataFrame, **amounts: Column) -> tuple[DataFrame, Figures]:
+    """The same rows, and the ``amounts`` that writing them will have added up on the side.
 
+    No shuffle may lie between here and the write. Only in a job's last stage does Spark count a
+    task once when it has to run again.
+    """
+    observation = Observation()
+    named = (amount.alias(name) for name, amount in amounts.items())
 
-def table_sizes(profile: DataFrame) -> DataFrame:
-    """The rows and columns of each profiled table."""
-    sizes = {"rows": F.max("row_count"), "columns": F.count("*")}
-    figures = (_figure(name, F.col("table_name"), amount) for name, amount in sizes.items())
-    per_table = profile.groupBy("table_name").agg(F.array(*figures).alias("figures"))
-    return per_table.select(F.inline("figures"))
+    def figures() -> DataFrame:
+        found = {name: F.lit(observation.get.get(name) or 0) for name in amounts}
+        return one_row(table.sparkSession).select(F.inline(_figures(found)))
 
+    return table.observe(observation, *named), figures
 
-def field_sources(fields: dict[str, Fields], profile: DataFrame) -> DataFrame:
-    """Each field's ``source_column``, and how many of its table's rows that column fills."""
-    found = [[table, *source] for table, own in fields.items() for source in own.sources.items()]
-    entries = one_row(profile.sparkSession).select(F.explode(F.lit(found)).alias("entry"))
-    names = ["table_name", "field_name", "source_column"]
-    sources = entries.select(*(F.col("entry")[i].alias(name) for i, name in enumerate(names)))
-    is_source = F.col("column_name") == F.col("source_column")
-    return sources.join(profile, "table_name").groupBy(*names).agg(
-        F.max(F.when(is_source, F.col("filled_rows")).otherwise(0)).alias("filled_rows"),
-        F.max("row_count").alias("row_count"),
-    )
 
+def drug_rows(*filled: str, **conditions: Column) -> dict[str, Column]:
+    """Aggregates over studies: all their drug ``rows``, and those that fill a column or hold."""
+    conditions = {"rows": F.lit(True), **conditions, **{name: is_filled(name) for name in filled}}
+    return {name: F.sum(F.when(holds, F.col("drug_rows"))) for name, holds in conditions.items()}
 
-def flattened(data: TrialData, study_facts: DataFrame) -> DataFrame:
-    """The raw drug rows, their different names and studies, and how many have a publication."""
-    drugs = resolve_columns(data.raw("drugs"), DRUG_FIELDS)
-    return totals(
-        attach(drugs, study_facts.select("study_id", "pmid_or_doi")),
-        raw_names=F.count_distinct("drug_name"),
-        studies=F.count_distinct("study_id"),
-        linked_rows=F.count("pmid_or_doi"),
-    )
 
+def row_counts(*filled: str) -> dict[str, Column]:
+    """Aggregates: all ``rows``, and those that fill each column."""
+    return {"rows": F.count("*"), **{name: F.count_if(is_filled(name)) for name in filled}}
 
-def identified(data: TrialData, drugs: DataFrame) -> DataFrame:
-    """The rows that name no drug, the different clean names, and the approvals."""
-    dropped = data.stored("drugs").count() - F.count("*")
-    names = F.count_distinct("drug_name_clean")
-    return totals(drugs, *APPROVAL_FLAGS, dropped_rows=dropped, clean_names=names)
 
+def totals(table: DataFrame, **amounts: Column) -> DataFrame:
+    """The ``amounts`` of a stored table, for those that cannot be observed."""
+    return table.agg(_figures(amounts).alias("figures")).select(F.inline("figures"))
 
-def registered(drugs: DataFrame, trial_info: DataFrame) -> DataFrame:
-    """The fill of the registry columns, and the rows per registry and per phase."""
-    rows = drug_trials(drugs, trial_info)
-    counts = per_value(rows, registry_rows="study_source", phase_rows="trial_phase")
-    return totals(rows, "nct_id", *TRIAL_INFO_COLUMNS).union(counts)
 
+def per_value(table: DataFrame, weight: Column, **values: Column) -> DataFrame:
+    """For each metric, the weight of the rows with each of its non-null values."""
+    counts = count_values(table.withColumns(values), list(values), weight)
+    amounts = counts.withColumn("row_count", F.col("row_count").cast("double"))
+    return amounts.toDF("metric", "item", "amount")
 
-def cohorts(drugs: DataFrame, study_cohorts: DataFrame) -> DataFrame:
-    """The fill of the cohort columns, and the median enrolment."""
-    rows = attach(drugs, study_cohorts)
-    median = _figure("median_sample_size", F.lit(""), F.col("median"))
-    summary = exact_summary(rows, [], "sample_size").select(F.inline(F.array(median)))
-    return totals(rows, *COHORT_COLUMNS).union(summary)
 
+def median(studies: DataFrame, column: str) -> DataFrame:
+    """The median of a column of studies over their drug rows."""
+    summary = exact_summary(studies, [], column, weight=F.col("drug_rows"))
+    return summary.select(F.inline(_figures({f"median_{column}": F.col("median")})))
 
-def sourced(trials: DataFrame) -> DataFrame:
-    """The rows with and without a publication."""
-    return totals(trials).union(per_value(trials, source_rows="source_type"))
 
+def table_sizes(profile: DataFrame) -> DataFrame:
+    """The rows and columns of each profiled table."""
+    sizes = _figures({"rows": F.max("row_count"), "columns": F.count("*")}, "table_name")
+    return profile.groupBy("table_name").agg(sizes.alias("figures")).select(F.inline("figures"))
 
-def per_value(rows: DataFrame, **columns: str) -> DataFrame:
-    """For each metric, the rows with each non-null value of its column."""
-    cells = rows.select(*columns.values()).toDF(*columns).unpivot([], None, "metric", "item")
-    by_value = without_nulls(cells).groupBy("metric", "item")
-    return by_value.agg(F.count("*").cast("double").alias("amount"))
+
+def field_sources(fields: dict[str, Fields], profile: DataFrame) -> DataFrame:
+    """Each field's ``source_column``, and how many of its table's rows that column fills."""
+    found = [[table, *source] for table, own in fields.items() for source in own.sources.items()]
+    entries = F.explode(F.lit(found).cast("array<array<string>>")).alias("entry")
+    names = ["table_name", "field_name", "source_column"]
+    sources = one_row(profile.sparkSession).select(entries)
+    sources = sources.select(*(F.col("entry")[i].alias(name) for i, name in enumerate(names)))
+    is_source = F.col("column_name") == F.col("source_column")
+    return sources.join(profile, "table_name").groupBy(*names).agg(
+        F.max(F.when(is_source, F.col("filled_rows")).otherwise(0)).alias("filled_rows"),
+        F.max("row_count").alias("row_count"),
+    )
 
 
-def _figure(metric: str, item: Column, amount: Column) -> Column:
-    amount = amount.cast("double").alias("amount")
-    return F.struct(F.lit(metric).alias("metric"), item.alias("item"), amount)
+def _figures(amounts: Mapping[str, Column], item: str | None = None) -> Column:
+    label = (F.col(item) if item else F.lit("")).alias("item")
+    figures = (
+        F.struct(F.lit(metric).alias("metric"), label, amount.cast("double").alias("amount"))
+        for metric, amount in amounts.items()
+    )
+    return F.array(*figures)
 
 
 def _folder(workspace: Workspace) -> Workspace:

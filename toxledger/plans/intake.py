@@ -12,7 +12,7 @@ from toxledger.concurrency import together
 from toxledger.operators import profiling
 from toxledger.operators.rows import filter_computed, one_row, union_all
 from toxledger.sources.ingest import Landing, land_tables, union_shards
-from toxledger.sources.tables import ALL_TABLES, PRIORITY_TABLES, read_table
+from toxledger.sources.tables import ALL_TABLES, PRIORITY_TABLES, MissingTableError, read_table
 from toxledger.sources.workspace import Workspace
 
 # The tables that grow with the number of studies and feed the build.
@@ -54,6 +54,8 @@ def store_profile(
     data: TrialData, tables: Sequence[str], workspace: Workspace, exact: bool = True
 ) -> DataFrame:
     """Profile ``tables``, and store the result both flat and as a JSON summary per table."""
+    if not tables:
+        raise MissingTableError(f"There is no raw table in {data.folder}")
     data.open(*tables)
     profile = profiling.profile_columns(
         {name: data.raw(name) for name in tables},
@@ -66,6 +68,11 @@ def store_profile(
     return stored.drop("column_no")
 
 
+def stored_summary(workspace: Workspace) -> DataFrame:
+    """The JSON summary that :func:`store_profile` wrote."""
+    return workspace.load_json("profile_summary", profiling.SUMMARY_SCHEMA)
+
+
 def profile_raw_tables(
     spark: SparkSession,
     data_dir: str,
