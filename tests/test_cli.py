@@ -62,3 +62,28 @@ def test_a_stream_catches_up_and_stops(small_export, tmp_path):
     assert run("stream", "event_ingest", inbox, small_export, tmp_path) == 0
     stored = pq.read_table(tmp_path / "event_ingest" / "events")
     assert stored.num_rows == pq.read_metadata(arrived).num_rows
+
+
+def test_a_stream_of_two_tables_has_a_folder_for_each(small_export, tmp_path):
+    for table in ("adverse_events", "studies"):
+        (tmp_path / "inbox" / table).mkdir(parents=True)
+        shutil.copy(Path(small_export, f"{table}.parquet"), tmp_path / "inbox" / table)
+    assert run("stream", "serious_near_stops", tmp_path / "inbox", small_export, tmp_path) == 0
+    assert pq.read_table(tmp_path / "serious_near_stops" / "matches").num_rows > 0
+
+
+def test_a_statement_may_use_the_cleaning_functions(small_export, capsys):
+    statement = "SELECT DISTINCT normalize_status(status) FROM {studies} WHERE status = 'COMPLETED'"
+    assert run("sql", small_export, statement) == 0
+    assert "Completed|" in capsys.readouterr().out
+
+
+def test_records_are_landed_and_compared_with_the_last_delivery(tmp_path, capsys):
+    for name, record in {"old": "{}", "new": '{"drugs":[{"row_no":1}]}'}.items():
+        (tmp_path / f"{name}.jsonl").write_text(record)
+        assert run("records", tmp_path / f"{name}.jsonl", tmp_path / name) == 0
+    assert run("profile", tmp_path / "old", tmp_path / "before") == 0
+    capsys.readouterr()
+    assert run("profile", tmp_path / "new", tmp_path / "now", "--since", tmp_path / "before") == 0
+    shown = capsys.readouterr().out
+    assert "drug_name" in shown and "condition_name" not in shown

@@ -9,21 +9,24 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from toxledger import plans
+from toxledger import plans, sql_functions
 from toxledger.clinical.data import TrialData
 from toxledger.clinical.gold import TARGET_DRUG_COUNT
 from toxledger.plans.build import STAGES, Build, StageError, run_stages, stage_number
+from toxledger.plans.deliveries import report_changes
 from toxledger.plans.intake import store_profile
 from toxledger.reporting import log
 from toxledger.session import get_session
+from toxledger.sources import filesystem
 from toxledger.sources.ingest import Landing, land_tables, read_organ_rules
+from toxledger.sources.records import land_records
 from toxledger.sources.scratch import materialize
 from toxledger.sources.tables import ALL_TABLES, PRIORITY_TABLES, RULES_TABLE, MissingTableError
 from toxledger.sources.workspace import Workspace
-from toxledger.streaming import events, studies
+from toxledger.streaming import bursts, events, monitoring, studies
 from toxledger.streaming.job import read_inbox
 
-# Each stream's raw table, and how to set it up from a workspace and the static tables.
+# Each stream's raw tables, and how to set it up from a workspace and the static tables.
 STREAMS = {
     "event_ingest": ("adverse_events", lambda out, data: events.EventIngest(out, data.organ_rules)),
     "distinct_events": ("adverse_events", lambda out, _: events.ResentEventFilter(out)),
@@ -37,6 +40,16 @@ STREAMS = {
         lambda out, data: events.HighGradeAlerts(out, materialize(data.drug_studies)),
     ),
     "latest_studies": ("studies", lambda out, _: studies.LatestStudies(out)),
+    "reporting_bursts": ("adverse_events", lambda out, _: bursts.ReportingBursts(out)),
+    "sequential_safety_test": (
+        "adverse_events",
+        lambda out, data: monitoring.SequentialSafetyTest(out, materialize(data.drug_studies)),
+    ),
+    "serious_near_stops": (
+        "adverse_events",
+        "studies",
+        lambda out, _: monitoring.SeriousEventsNearStops(out),
+    ),
 }
 
 
@@ -72,14 +85,19 @@ def _ingest(args: argparse.Namespace) -> int:
     return int(Landing.FAILED in landed.values())
 
 
+def _records(args: argparse.Namespace) -> int:
+    land_records(args.source, Workspace(get_session(args.master), args.raw_dir))
+    return 0
+
+
 def _profile(args: argparse.Namespace) -> int:
     spark = get_session(args.master)
-    data = TrialData(spark, args.data_dir)
-    tables = data.landed_tables()
-    if not tables:
-        raise MissingTableError(f"There is no raw table in {args.data_dir}")
-    profile = store_profile(data, tables, Workspace(spark, args.work_dir))
-    profile.orderBy("table_name").show(profile.count(), truncate=40)
+    data, workspace = TrialData(spark, args.data_dir), Workspace(spark, args.work_dir)
+    shown = store_profile(data, data.landed_tables(), workspace)
+    if args.since:
+        changes = report_changes(Workspace(spark, args.since), workspace, workspace)
+        shown = changes.where("change_type != 'same'")
+    shown.orderBy("table_name").show(shown.count(), truncate=40)
     return 0
 
 
@@ -101,11 +119,25 @@ def _run(args: argparse.Namespace) -> int:
     return 0
 
 
+def _sql(args: argparse.Namespace) -> int:
+    result = sql_functions.query(TrialData(get_session(args.master), args.data_dir), args.statement)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=40)
+    return 0
+
+
 def _stream(args: argparse.Namespace) -> int:
     spark = get_session(args.master)
-    data, (table, set_up) = TrialData(spark, args.data_dir), STREAMS[args.stream]
-    rows = read_inbox(spark, args.inbox, data.stored(table).schema, args.max_files)
-    set_up(Workspace(spark, args.work_dir), data).start(rows, args.every).awaitTermination()
+    data, (*tables, set_up) = TrialData(spark, args.data_dir), STREAMS[args.stream]
+
+    def arriving(table: str) -> DataFrame:
+        inbox = filesystem.join(args.inbox, table) if len(tables) > 1 else args.inbox
+        return read_inbox(spark, inbox, data.stored(table).schema, args.max_files)
+
+    job = set_up(Workspace(spark, args.work_dir), data)
+    job.start(*map(arriving, tables), every=args.every).awaitTermination()
     return 0
 
 
@@ -135,13 +167,24 @@ def _parser() -> argparse.ArgumentParser:
         "--priority-only", dest="tables", action="store_const", const=PRIORITY_TABLES
     )
 
-    add_folders(command("profile", _profile, "profile every raw table that is there"))
+    records = command("records", _records, "land nested JSON study records as raw tables")
+    records.add_argument("source", help="a file or folder of JSON Lines")
+    records.add_argument("raw_dir", help="the folder for the raw tables")
+
+    profile = command("profile", _profile, "profile every raw table that is there")
+    add_folders(profile)
+    profile.add_argument("--since", help="an earlier work folder; show what has changed since")
 
     build = command("build", _build, "build and publish the gold table")
     add_folders(build)
     build.add_argument("--count", type=int, default=TARGET_DRUG_COUNT, help="drugs to publish")
     build.add_argument("--complete", action="store_true", help="then fill gaps from the literature")
-    build.add_argument("--exact-profile", action="store_true", help="count distinct values exactly")
+    build.add_argument(
+        "--exact-profile",
+        action=argparse.BooleanOptionalAction,
+        default=True,
+        help="count distinct values, which is the default, or only estimate them",
+    )
     stages = build.add_mutually_exclusive_group()
     stages.add_argument("--from", dest="start", type=stage_number, default=1, help="resume here")
     stages.add_argument("--only", type=stage_number, help=f"1 to 13, or: {', '.join(STAGES)}")
@@ -150,9 +193,14 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=find_jobs(), metavar="job")
     add_folders(run)
 
+    sql = command("sql", _sql, "query a folder of tables in SQL, with the cleaning functions")
+    sql.add_argument("data_dir", help="a folder of raw tables, or a work folder")
+    sql.add_argument("statement", help="such as 'SELECT clean_drug_name(drug_name) FROM {drugs}'")
+    sql.add_argument("--output", help="a new folder for the result; by default it is shown")
+
     stream = command("stream", _stream, "keep a table current from files that arrive in a folder")
     stream.add_argument("stream", choices=STREAMS)
-    stream.add_argument("inbox", help="where files with the raw table's schema arrive")
+    stream.add_argument("inbox", help="where raw files arrive; for two tables, in a folder each")
     add_folders(stream)
     stream.add_argument("--every", help="such as '5 minutes'; by default catch up and stop")
     stream.add_argument("--max-files", type=int, help="the most files in one batch")

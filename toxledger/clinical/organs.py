@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from toxledger.functions.evaluation import computed_once
-from toxledger.functions.text import strip
+from toxledger.functions.text import first_true, strip
 from toxledger.operators.joins import lookup, substring_join
 from toxledger.operators.ordered import commonest
 
@@ -24,8 +24,16 @@ class OrganRules:
 
     def __init__(self, rules: DataFrame, max_compiled: int = MAX_COMPILED_RULES) -> None:
         self._rules = rules.select("rule_no", "organ_system", "keyword")
-        head = self._rules.orderBy("rule_no").take(max_compiled + 1)
-        self._compiled = _compile(head) if 0 < len(head) <= max_compiled else None
+        self._head = self._rules.orderBy("rule_no").take(max_compiled + 1)
+        self.fits_expression = len(self._head) <= max_compiled
+        self._compiled = _compile(self._head) if self._head and self.fits_expression else None
+
+    def organ_system(self, name: Column) -> Column:
+        """The organ system of a name as a single expression, if the rules fit into one."""
+        if not self.fits_expression:
+            raise ValueError("These rules are too many for one expression. Use tag() instead.")
+        lowered = F.lower(name)
+        return first_true((lowered.contains(r.keyword), r.organ_system) for r in self._head)
 
     def tag(self, df: DataFrame, name: str = "ae_name_clean") -> DataFrame:
         """Add the ``organ_system`` and ``keyword`` of the winning rule, null if none matches."""

@@ -2,10 +2,29 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from toxledger import sql_functions
 from toxledger.analytics import dosing
 from toxledger.clinical.data import TrialData
+from toxledger.clinical.studies import arms
+from toxledger.sources.fields import STUDY_FIELDS, resolve_columns
 from toxledger.sources.scratch import materialize
 
+_DOSING_BY_PHASE = """
+    WITH phases AS (
+        SELECT study_id, min_by(phase, row_no) AS phase
+        FROM {studies} WHERE study_id IS NOT NULL GROUP BY study_id
+    ), dosed AS (
+        SELECT arm.study_id, normalize_phase(phase) AS trial_phase, dosage.*
+        FROM {arms} arm
+        JOIN LATERAL parse_dosage(arm.intervention_name) dosage
+        LEFT JOIN phases ON phases.study_id <=> arm.study_id
+    )
+    SELECT trial_phase, route, frequency, dose_unit, count(*) AS arms,
+        count(DISTINCT study_id) AS studies,
+        min(dose_amount) AS lowest_dose, max(dose_amount) AS highest_dose
+    FROM dosed GROUP BY ALL HAVING lowest_dose IS NOT NULL
+"""
+
 
 def drug_own_doses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each drug's dose range and median per unit, from only those arms that name the drug."""
@@ -19,3 +38,11 @@ def dose_toxicity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     data = TrialData(spark, data_dir)
     own = dosing.own_arms(data.drug_studies, data.raw("disposition"))
     return dosing.dose_toxicity_slopes(own, data.events)
+
+
+def dosing_by_phase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How drug arms are dosed in each trial phase: their number per route, schedule and unit."""
+    data = TrialData(spark, data_dir)
+    records = resolve_columns(data.raw("studies"), STUDY_FIELDS)
+    drug_arms = arms(data.raw("disposition"), drugs_only=True)
+    return sql_functions.query(data, _DOSING_BY_PHASE, studies=records, arms=drug_arms)
