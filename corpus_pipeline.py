@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from toxledger.llm import bpe
 from toxledger.llm.leaks.decontamination import decontaminate
 from toxledger.llm.neardup.groups import drop_near_duplicates
-from toxledger.llm.privacy.pseudonyms import pseudonymize, session_key
+from toxledger.llm.privacy.pseudonyms import pseudonymize, require_key, session_key
 from toxledger.llm.quality.label_model import judge_quality
 from toxledger.llm.quality.measures import measure
 from toxledger.llm.queries import multilingual_ranks
@@ -24,7 +24,8 @@ from toxledger.sources.tables import read_table
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that the quality rules reject, among them all null and empty texts."""
-    return judge_quality(measure(_set_aside(docs))).where("kept").select("row.*")
+    measured = materialize(measure(_set_aside(docs)).drop("text"))
+    return judge_quality(measured).where("kept").select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,12 +49,19 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return rewritten.select(row.alias("row")).select("row.*")
 
 
-def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens`` to every row, and whether they decode to its text."""
+def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str, verify: bool = True) -> DataFrame:
+    """Add ``token_ids`` and ``n_tokens`` to every row.
+
+    With ``verify``, a second pass decodes them, and ``round_trip`` says if that gives the text.
+    These three replace columns of the same name, and all other columns stay.
+    """
     ranks = multilingual_ranks()
-    decoded = bpe.decode(bpe.encode(docs, ranks), ranks)
-    intact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return decoded.withColumn("round_trip", intact).drop("decoded")
+    encoded = bpe.encode(docs, ranks)
+    if not verify:
+        return encoded
+    decoded = bpe.decode(_set_aside(encoded, "token_ids"), ranks)
+    intact = F.col("decoded") == F.coalesce("row.text", F.lit("")).cast("binary")
+    return decoded.select(F.col("row").withField("round_trip", intact).alias("row")).select("row.*")
 
 
 STAGES = [
@@ -73,14 +81,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _set_aside(docs: DataFrame) -> DataFrame:
-    """``text``, and the whole ``row`` where no new column can replace one of its own."""
-    return docs.select(F.struct("*").alias("row"), "text")
+def _set_aside(docs: DataFrame, needed: str = "text") -> DataFrame:
+    """One column, and the whole ``row`` where no new column can replace one of its own."""
+    return docs.select(F.struct("*").alias("row"), needed)
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("data_dir", help="the folder with documents and benchmark")
     parser.add_argument("output", help="a new folder for the tokenized documents")
-    args = parser.parse_args()
-    run(get_session(), args.data_dir).write.parquet(args.output)
+    parser.add_argument("--trial-key", action="store_true", help="allow the public pseudonym key")
+    args, session = parser.parse_args(), get_session()
+    if not args.trial_key:
+        require_key(session)
+    run(session, args.data_dir).write.parquet(args.output)

@@ -67,6 +67,56 @@ def test_the_article_is_found_in_each_layout(layout):
     assert main_texts([LAYOUTS[layout]], layout_model()) == [f"Flood\n{FIRST}\nNo.\n{SECOND}"]
 
 
+TITLED = f"<h2>Flood</h2><p>{FIRST}</p><p>No.</p><p>{SECOND}</p>"
+MORE = "Older maps show that the same fields were flooded twice in the last century."
+LINKS = "<ul><li><a href=/a>River survey</a></li><li><a href=/b>County archive</a></li></ul>"
+
+
+@pytest.mark.parametrize(
+    "addition, lines",
+    [
+        (f"<section id=research><h2>Research</h2><p>{MORE}</p></section>", ["Research", MORE]),
+        (f"<section id=discussion><h2>Debate</h2><p>{MORE}</p></section>", ["Debate", MORE]),
+        (f"<section id=related-work><h2>Others</h2><p>{MORE}</p></section>", ["Others", MORE]),
+        (f"<h2 id=social-impact>Impact</h2><p>{MORE}</p>", ["Impact", MORE]),
+        (f"<p><a href=/report>The full report</a></p><p>{MORE}</p>", ["The full report", MORE]),
+        (f"<h2>Sources</h2>{LINKS}", ["Sources", "River survey", "County archive"]),
+        (f"<p>{MORE[:15]} <span class=advert>Buy boots today</span>{MORE[15:]}</p>", [MORE]),
+        (f"<p>{MORE[:6]}<span class=highlight>{MORE[6:9]}</span>{MORE[9:]}</p>", [MORE]),
+        (f"<article>{REMARK}</article><article>{REMARK}</article>", []),
+        (f"<section><h2>Comments</h2><article><b>Jo</b>{REMARK}</article></section>", []),
+    ],
+)
+def test_misleading_names_and_links_inside_the_article(addition, lines):
+    page = f"<nav>{MENU}</nav><article>{ARTICLE}{addition}</article><footer>{REMARK}</footer>"
+    (found,) = main_texts([page], layout_model())
+    assert found.split("\n") == ["Flood", FIRST, "No.", SECOND, *lines]
+
+
+@pytest.mark.parametrize(
+    "body",
+    [
+        f"<div class=commentary>{ARTICLE}</div>",
+        f'<article class="post has-comments">{TITLED}</article>',
+    ],
+)
+def test_misleading_names_on_the_article_itself(body):
+    page = f"<nav>{MENU}</nav>{body}<footer>{REMARK}</footer>"
+    assert main_texts([page], layout_model()) == [f"Flood\n{FIRST}\nNo.\n{SECOND}"]
+
+
+def test_a_model_learns_the_attribute_tokens_of_a_site(spark):
+    # Nothing but their classes tells the two boxes apart.
+    chance, pages = random.Random(1), []
+    for number in range(100, 200):
+        boxes = [f"<div class=inhalt>Gut {number}</div>", f"<div class=werbung>Weg {number}</div>"]
+        pages.append(("".join(chance.sample(boxes, 2)), f"Gut {number}"))
+    labelled = frame(spark, "html string, text string", pages)
+    model = fit_content_model(labelled, max_pages=50)
+    assert model.names.weights["inhalt"] > 1 > -1 > model.names.weights["werbung"]
+    assert rows(extract_main_text(labelled.select("html"), model)) == rows(labelled)
+
+
 def test_pages_without_an_article_are_empty():
     furniture = f"<nav>{MENU}</nav><div class=ad>Buy boots</div>{{}}<footer>{REMARK}</footer>"
     pages = ["", "<html></html>", furniture.format(""), furniture.format("<article></article>")]

@@ -6,11 +6,12 @@ import re
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.support import ODD_TEXTS, documents, edited, prose
+from tests.llm.support import ODD_TEXTS, documents, edited, prose, write_corpus
 from tests.support import frame, rows
 from toxledger.llm.leaks import seeds
 from toxledger.llm.leaks.decontamination import find_leaks
 from toxledger.llm.leaks.tiling import greedy_tiles
+from toxledger.llm.queries import benchmark_contamination
 
 
 def plain_tiles(pattern: list, text: list, min_match: int) -> list[tuple]:
@@ -37,7 +38,7 @@ def test_running_hashes_give_the_same_tiles_as_plain_search(pattern, text, min_m
     assert sorted(greedy_tiles(pattern, text, min_match)) == plain_tiles(pattern, text, min_match)
 
 
-def test_leaks_match_tiling_of_all_pairs(spark, monkeypatch):
+def test_leaks_match_tiling_of_all_pairs(spark, monkeypatch, tmp_path):
     chance = random.Random(9)
     question = "Which of the following statements is true?"
     items = [f"{question} {prose(chance, chance.randint(5, 40))}" for _ in range(12)]
@@ -55,21 +56,36 @@ def test_leaks_match_tiling_of_all_pairs(spark, monkeypatch):
     texts = [f"{prose(chance, 30)} {passage} {prose(chance, 30)}" for passage in planted]
     texts = dict(enumerate([*texts, *ODD_TEXTS, prose(chance, 200)]))
 
+    odd_items = [(90, None), (91, ""), (92, "word word"), (93, items[0]), (94, "X"), (95, question)]
+    items = [*enumerate(items), *odd_items]
     expected = []
     for doc_id, text in texts.items():
-        for item_id, item in enumerate(items):
+        for item_id, item in (item for item in items if item[1]):
             pattern = re.findall(r"\w+", item.lower())
-            tiles = plain_tiles(pattern, re.findall(r"\w+", (text or "").lower()), 4)
+            shortest = min(4, len(pattern))
+            tiles = plain_tiles(pattern, re.findall(r"\w+", (text or "").lower()), shortest)
             if (coverage := sum(tile[2] for tile in tiles) / len(pattern)) >= 0.5:
                 expected.append((doc_id, item_id, coverage, tiles))
-    assert {(n, n) for n in range(5)} | {(4, 5)} <= {row[:2] for row in expected}
+    assert {(n, n) for n in range(5)} | {(4, 5), (0, 93)} <= {row[:2] for row in expected}
+    assert {92, 94} <= {row[1] for row in expected}
 
-    odd_items = [(90, None), (91, ""), (92, "word word"), (93, items[0]), (None, items[0])]
-    benchmark = frame(spark, "item_id long, text string", [*enumerate(items), *odd_items])
+    benchmark = frame(spark, "item_id long, text string", [*items, items[0]])
     for filter_bits in (seeds.MAX_FILTER_BITS, 0):
         monkeypatch.setattr(seeds, "MAX_FILTER_BITS", filter_bits)
         assert sorted(find_leaks(documents(spark, texts), benchmark).collect()) == expected
 
+    job = benchmark_contamination(spark, write_corpus(tmp_path, list(texts.items()), items))
+    covers = {doc_id: [row[2] for row in expected if row[0] == doc_id] for doc_id in texts}
+    assert rows(job) == [(n, bool(own), len(own), max(own, default=0)) for n, own in covers.items()]
+
+
+def test_short_items_and_scripts_without_spaces_are_found_under_every_id(spark):
+    chinese = "河水在夜里上涨，清晨田地被淹没。"
+    items = [(1, chinese), (None, chinese), (2, "Three small words")]
+    texts = {1: f"据报道{chinese}农民离开了", 2: "Just three small words.", 3: "three small 河水"}
+    found = find_leaks(documents(spark, texts), frame(spark, "item_id long, text string", items))
+    assert rows(found.drop("tiles")) == [(1, None, 1), (1, 1, 1), (2, 2, 1)]
+
 
 def test_half_of_an_item_is_a_leak_and_less_is_not(spark):
     benchmark = frame(spark, "item_id long, text string", [(None, "a b c d e f g h i j")])

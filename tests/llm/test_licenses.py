@@ -1,15 +1,18 @@
 """The suffix automaton against brute force, and notices in hand-made texts."""
 
 import random
+import re
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.support import by_id, documents, prose
+from tests.llm.support import by_id, documents, prose, utf8, write_corpus
+from tests.support import rows
 from toxledger.llm.licenses.automaton import SuffixAutomaton
 from toxledger.llm.licenses.scan import Scanner, scan_licenses
 from toxledger.llm.licenses.templates import NOTICES, TEMPLATES, Template
+from toxledger.llm.queries import license_labels
 
 sequences = st.lists(st.integers(0, 2), max_size=14)
 
@@ -57,3 +60,24 @@ def test_notices_stay_within_their_document(spark):
     found = by_id(scan_licenses(documents(spark, texts).coalesce(1).sortWithinPartitions("doc_id")))
     starts = {doc_id: [notice.start for notice in row.notices] for doc_id, row in found.items()}
     assert starts == {1: [], 2: [], 3: [], 4: [], 5: [100_000, 100_002], 6: []}
+
+
+def test_the_places_of_the_key_phrases_match_a_plain_search(spark, tmp_path):
+    chance = random.Random(1)
+    phrases = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+    parts = [*phrases, *" ".join(phrases).upper().split(), "CC-BY", "ccé", "by_2", "GNU Lesser"]
+    texts = [None, *(" ".join(chance.choices(parts, k=chance.randrange(9))) for _ in range(300))]
+    expected = []
+    for doc_id, text in enumerate(texts):
+        words = [word.decode() for word in re.findall(rb"[a-z0-9\x80-\xff]+", utf8(text).lower())]
+        found = {
+            start: label
+            for start in range(len(words))
+            for phrase, label in phrases.items()
+            if words[start : start + len(phrase.split())] == phrase.split()
+        }
+        ends = min(found, default=None), max(found, default=None)
+        labels = ",".join(sorted(set(found.values())))
+        expected.append((doc_id, len(words), len(found), *ends, labels))
+    result = license_labels(spark, write_corpus(tmp_path, list(enumerate(texts)), []))
+    assert rows(result.drop("labels", "score")) == expected

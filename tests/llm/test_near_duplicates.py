@@ -5,9 +5,11 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, shuffled_ids, utf8
 from tests.support import frame, rows
+from toxledger.llm import meetings
 from toxledger.llm.neardup.components import smallest_reachable
 from toxledger.llm.neardup.groups import near_duplicate_groups
 from toxledger.llm.neardup.signatures import TensoredBanding, shingle_sets
@@ -40,6 +42,40 @@ def test_groups_match_brute_force(spark, min_percent, cell_weight):
     assert rows(found) == brute_force(texts, min_percent)
 
 
+def templated(chance: random.Random, count: int, slots: int, values: int) -> list[str]:
+    """Pages of 240 words that differ only in which value fills each slot."""
+    words, pages = prose(chance, 240).split(), []
+    for _ in range(count):
+        for slot in range(slots):
+            words[7 + 15 * slot] = f"slot{slot}value{chance.randrange(values)}"
+        pages.append(" ".join(words))
+    return pages
+
+
+@pytest.mark.parametrize("min_percent", [85, 80])
+def test_templated_pages_match_brute_force(spark, min_percent):
+    chance = random.Random(8)
+    texts = templated(chance, 700, 11, 5) + templated(chance, 300, 16, 2)
+    texts += [" ".join(text.split()[chance.randrange(30) :]) for text in texts[-60:]]
+    texts = shuffled_ids(chance, texts)
+    expected = brute_force(texts, min_percent)
+    assert 100 < sum(kept for *_, kept in expected) < 900
+    found = near_duplicate_groups(documents(spark, texts), min_percent, cell_weight=20_000)
+    assert rows(found) == expected
+
+
+def test_a_templated_page_is_compared_with_few_of_its_kind(spark, monkeypatch):
+    def counting(entries, *arguments):
+        compared.append(entries.agg(F.sum("total")).first()[0] / (236 + 200))
+        return invite(entries, *arguments)
+
+    pages, compared, invite = 4_000, [], meetings.invite
+    monkeypatch.setattr(meetings, "invite", counting)
+    docs = documents(spark, dict(enumerate(templated(random.Random(9), pages, 16, 4))))
+    assert near_duplicate_groups(docs, 85, cell_weight=15_000).where("NOT kept").count() > 10
+    assert compared[0] < pages**2 / 8
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     def words(letter: str, count: int) -> str:
         return " ".join(f"{letter}{number}" for number in range(count))

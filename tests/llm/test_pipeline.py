@@ -23,7 +23,7 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
         (40, f"{prose(chance, 100)} {item} {prose(chance, 100)}"),
         (50, f"{prose(chance, 200)} Write to jo.doe@example.com."),
     ]
-    clashing = "row kept n_words quality replaced unwanted_id place n_tokens"
+    clashing = "row kept n_words quality replaced unwanted_id place n_tokens decoded round_trip"
     folder = write_corpus(tmp_path, [*clean.items(), *planted], [(0, item)], clashing)
     after_stage = [[None, 3, 30, 31, 40, 50], [40, 50], [50], [50]]
 
@@ -39,6 +39,25 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
     assert {doc_id: final[doc_id].text for doc_id in clean} == clean
     assert "jo.doe" not in final[50].text and final[50].text.endswith("@example.com.")
     assert all(row.round_trip and row.n_tokens == len(row.token_ids) > 0 for row in final.values())
+    assert {(row.decoded, row.round_trip, row.row) for row in final.values()} == {
+        ("decoded", True, "row")
+    }
+
+
+def test_a_run_takes_very_long_texts_whole_through_every_stage(spark, tmp_path):
+    chance = random.Random(12)
+    long, item, short = prose(chance, 100_000), prose(chance, 30), prose(chance, 200)
+    docs = [
+        (1, f"{long} Write to jo.doe@example.com."),
+        (2, edited(chance, long, 100)),
+        (3, f"{prose(chance, 100_000)} {item}"),
+        (4, f"{prose(chance, 20_000)}{' spam and more spam' * 20_000}"),
+        (5, short),
+    ]
+    final = by_id(corpus_pipeline.run(spark, write_corpus(tmp_path, docs, [(0, item)])))
+    assert sorted(final) == [1, 5] and final[5].text == short
+    assert final[1].text.startswith(long) and "jo.doe" not in final[1].text
+    assert final[1].round_trip and final[1].n_tokens > 100_000
 
 
 def test_the_length_follows_a_pseudonym_of_another_length(spark):

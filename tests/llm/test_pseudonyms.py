@@ -3,12 +3,15 @@
 All numbers, addresses, tokens and keys here are made up for the tests.
 """
 
+import ipaddress
 import random
 import re
+from datetime import date, timedelta
 
 import pytest
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
+from toxledger.llm.__main__ import main
 from toxledger.llm.privacy.feistel import Cipher, Feistel
 from toxledger.llm.privacy.pseudonyms import (
     KEY_SETTING,
@@ -24,6 +27,8 @@ VALUES = [
     ("card", "4111 1111 1111 1111"),
     ("card", "378282246310005"),
     ("iban", "GB82 WEST 1234 5698 7654 32"),
+    ("iban", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"),
+    ("iban", "BE68 5390 0754 7034"),
     ("ssn", "123-45-6789"),
     ("ip", "192.0.2.15"),
     ("phone", "+1 (202) 555-0143"),
@@ -34,6 +39,7 @@ VALUES = [
     ("date", "12/24/2001"),
     ("email", "Zoë.Doe77@mail.example.com"),
     ("secret", 'token = "00ff00ff00ff00ff00ff00ff00ff00ff"'),
+    ("secret", "AKIA" + "MADEUPFORTHETEST"),
 ]
 
 
@@ -81,6 +87,74 @@ def test_neighboring_values_are_told_apart():
             assert [span[0] for span in spans] == [first_kind, second_kind], (first, second)
 
 
+@pytest.mark.parametrize(
+    "before, parts, after",
+    [
+        ("Bearer ", ["eyJtYWRlIjoidXAifQ", "bWFkZS11cC1wYXlsb2Fk", "bWFkZS11cC1zaWdu"], ". Next"),
+        ("sent eyJ", ["tYWRlIjoidXAifQ", "bWFkZS11cC1wYXlsb2Fk", "bWFkZS11cC1zaWdu"], ""),
+        ("token=", ["made-up-0123456789" * 280], " end"),
+        ("", ["made", "up-mailbox" * 30], "@" + "department." * 12 + "example.com"),
+    ],
+)
+def test_no_part_of_a_long_or_dotted_value_stays(before, parts, after):
+    text = before + ".".join(parts) + after
+    changed, _ = rewrite(text, Cipher(KEY))
+    assert changed.startswith(before) and changed.endswith(after) and shape(changed) == shape(text)
+    assert not any(part[-12:] in changed for part in parts)
+    assert rewrite(changed, Cipher(KEY, step=-1))[0] == text
+
+
+def test_a_year_after_an_account_is_not_taken_for_part_of_it():
+    changed, spans = rewrite("BE68 5390 0754 7034 2019", Cipher(KEY))
+    assert spans == [("iban", 0, 19)] and changed.endswith(" 2019")
+
+
+@pytest.mark.parametrize("day_first", [False, True])
+def test_all_dates_with_slashes_map_one_to_one_in_either_order(day_first):
+    days = [date(1900, 1, 1) + timedelta(number) for number in range(73_049)]
+    written = sorted({f"{day:{order}}" for day in days for order in ("%m/%d/%Y", "%d/%m/%Y")})
+    changed, _ = rewrite(" ".join(written), Cipher(KEY), day_first)
+    assert days[-1] == date(2099, 12, 31) and sorted(changed.split()) == written
+    assert not any(map(str.__eq__, changed.split(), written))
+    assert rewrite(changed, Cipher(KEY, step=-1), day_first)[0].split() == written
+
+
+def plain_kind(value: str) -> str | None:
+    """What kind of value a text is as a whole, judged without the library's patterns."""
+    for kind, parse in (("ip", ipaddress.IPv4Address), ("date", date.fromisoformat)):
+        try:
+            if str(parse(value)) == value and (kind == "ip" or value[:2] in ("19", "20")):
+                return kind
+        except ValueError:
+            pass
+    if shape(value) == "9" * 16:
+        doubled = "".join(str(int(digit) * (2 - place % 2)) for place, digit in enumerate(value))
+        return "card" if sum(map(int, doubled)) % 10 == 0 else None
+    if shape(value) == "999-99-9999":
+        area, group, serial = map(int, value.split("-"))
+        return "ssn" if 0 < area < 900 and area != 666 and group and serial else None
+    if value[:2] == "BE" and shape(value[2:]) == "9" * 14:
+        return "iban" if int(value[2:4]) == 98 - int(f"{value[4:]}111400") % 97 else None
+    return None
+
+
+def test_the_scan_finds_what_trying_every_stretch_finds():
+    chance = random.Random(1)
+    patterns = ["#" * 16, "#6#-0#-000#", "1#.2##.#.#", "1.2.3.4.#", "19##-0#-##", "##00-01-01"]
+    patterns += ["BE" + "#" * 14] * 6 + ["word", "#.#", "x###-##-####"]
+    text = "".join(chance.choice(patterns) + chance.choice(" \n,;(") for _ in range(2_000))
+    text = " " + re.sub("#", lambda _: chance.choice("0123456789"), text)
+
+    breaks = [place for place, symbol in enumerate(text) if symbol in " \n,;("]
+    stretches = ((a + 1, b) for a in breaks for b in breaks if 0 < b - a < 60)
+    expected = [(kind, a, b) for a, b in stretches if (kind := plain_kind(text[a:b]))]
+    changed, spans = rewrite(text, Cipher(KEY))
+    assert spans == expected and len({kind for kind, *_ in spans}) == 5
+    assert all(plain_kind(changed[a:b]) == kind for kind, a, b in spans)
+    pairs = {(text[a:b], changed[a:b]) for _, a, b in spans}
+    assert len(pairs) == len(dict(pairs)) == len({pseudonym for _, pseudonym in pairs})
+
+
 def test_spellings_of_one_value_stay_linked():
     def digits(text: str) -> list[str]:
         return re.findall(r"\d+", rewrite(text, Cipher(KEY))[0])
@@ -107,3 +181,10 @@ def test_a_missing_key_is_warned_of(spark, caplog):
     own = spark.newSession()
     own.conf.set(KEY_SETTING, KEY.decode())
     assert session_key(own) == KEY
+
+
+def test_the_command_line_refuses_to_use_the_public_key_unasked(spark, small_export, tmp_path):
+    command = ["pseudonymized_texts", small_export, str(tmp_path / "result")]
+    with pytest.raises(SystemExit, match=KEY_SETTING):
+        main(command)
+    assert main([*command, "--trial-key"]) == 0

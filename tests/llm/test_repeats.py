@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, edited, prose, shuffled_ids, utf8
 from toxledger.llm import arrays, workers
+from toxledger.llm.repeats import exchange
 from toxledger.llm.repeats.loser_tree import merge_runs
 from toxledger.llm.repeats.partitioning import plan_partitioning
 from toxledger.llm.repeats.suffix_array import remove_repeated_bytes
@@ -68,6 +70,23 @@ def test_repeated_passages_match_brute_force(spark, corpus, window, layout):
         assert (found[doc_id].n_words, found[doc_id].kept) == (len(words[doc_id]), kept.decode())
 
 
+def test_a_task_takes_many_groups_and_no_setting_of_the_session_changes(
+    spark, corpus, monkeypatch, capsys
+):
+    def watched(spans):
+        seen.append(spark.conf.getAll)
+        spans.explain()
+        return store(spans)
+
+    workers.prepare_workers(spark)
+    seen, before, store = [], spark.conf.getAll, exchange.materialize
+    monkeypatch.setattr(exchange, "materialize", watched)
+    assert sum(len(utf8(text)) for text in corpus.values()) > 100 * 500
+    remove_repeated_passages(documents(spark, corpus), group_bytes=500)
+    assert re.findall(r"Exchange .*group#\d+\), (\d+)\)", capsys.readouterr().out) == ["8"]
+    assert seen == [before]
+
+
 def test_a_repeat_needs_the_full_length_within_one_document(spark):
     shared = "".join(random.Random(1).choices("abcdefgh", k=100))
     texts = {1: f"<{shared}>", 2: f"[{shared}]", 3: f"({shared[:99]})"}

@@ -2,12 +2,14 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, utf8
 from toxledger.llm.scoring.ppm import code_lengths, train_trie
+from toxledger.llm.scoring.tallies import commonest_tokens
 from toxledger.llm.scoring.unigrams import unigram_scores
 
 END = 256
@@ -87,3 +89,12 @@ def test_word_scores_match_the_formula(spark, training, scored, common_tokens):
         own = [counts[token] for token in [*utf8(text).lower().split(), END]]
         score = pytest.approx(sum(math.log10((count + 0.1) / weight) for count in own))
         assert found[doc_id][1:] == (len(own), sum(map(bool, own)), score, counts.total())
+
+
+def test_the_commonest_tokens_are_chosen_without_sorting_them_in_one_task(spark, capsys):
+    known = spark.range(1, 5_001).selectExpr("id AS token", "id div 2 + 1 AS count")
+    common = commonest_tokens(known, 1_000)
+    tokens = sorted(row.token for row in common.collect())
+    assert 900 < len(tokens) <= 1_000 and tokens == list(range(tokens[0], 5_001))
+    common.explain()
+    assert not re.search("TakeOrdered|Sort|Exchange", capsys.readouterr().out)

@@ -3,7 +3,8 @@
 import argparse
 
 from toxledger.llm.manifest import build_manifest, open_manifest
-from toxledger.llm.queries import JOBS
+from toxledger.llm.privacy.pseudonyms import require_key
+from toxledger.llm.queries import JOBS, pseudonymized_texts
 from toxledger.session import get_session
 from toxledger.sources.tables import read_table
 
@@ -15,8 +16,11 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", choices=[*jobs, "manifest", "audit"])
     parser.add_argument("data_dir", help="the folder with documents, pages, embeddings, benchmark")
     parser.add_argument("folder", help="a new folder for the result; for an audit, the manifest")
+    parser.add_argument("--trial-key", action="store_true", help="allow the public pseudonym key")
     args = parser.parse_args(argv)
     spark = get_session()
+    if jobs.get(args.job) is pseudonymized_texts and not args.trial_key:
+        require_key(spark)
     if args.job in jobs:
         jobs[args.job](spark, args.data_dir).write.parquet(args.folder)
         return 0

@@ -33,8 +33,9 @@ def encode(docs: DataFrame, rank_file: str | Path, piece_chars: int = 8_192) ->
     ``rank_file`` is a ``.tiktoken`` file on the submitting machine. There are no special tokens.
     Long texts are encoded in pieces of about ``piece_chars``, which never changes the ids.
 
-    A null or empty text has no tokens. Every row is encoded by itself, so null and repeated ids
-    stay as they are. Other columns are kept, unless they bear the name of a new one.
+    A null or empty text has no tokens, and an empty table gives an empty one. Every row is encoded
+    by itself, so null and repeated ids stay as they are. Other columns are kept, unless they bear
+    the name of a new one.
     """
     ranks = _share(docs, rank_file)
 

@@ -2,14 +2,14 @@
 
 import re
 from collections import defaultdict
-from collections.abc import Sequence
-from enum import IntFlag
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Sequence
 from html.parser import HTMLParser
 from typing import NamedTuple
 
 import numpy as np
 
+from toxledger.llm.html.names import Tokens, tokens_of
+
 # The elements that begin a new block, grouped by the part that they play.
 BLOCK_KINDS = {
     "box": "div body html center address details summary fieldset hgroup",
@@ -26,6 +26,7 @@ BLOCK_KINDS = {
     "header": "header",
     "form": "form legend",
     "furniture": "nav aside footer menu dialog",
+    "inline": "",
 }
 KIND_NUMBERS = {kind: number for number, kind in enumerate(BLOCK_KINDS)}
 
@@ -44,84 +45,72 @@ IMPLIED_ENDS = {
     "tr": ("tr", "table"),
 }
 
-# Words in class, id and role attributes that hint at what an element holds.
-CONTENT_WORDS = "article body content entry main post prose story text"
-COMMENT_WORDS = "comment comments discussion feedback replies reply respond responses thread"
-CLUTTER_WORDS = """
-    ad ads advert adverts advertisement advertising alert aside banner breadcrumb breadcrumbs
-    complementary consent contentinfo cookie cookies copyright dialog disclaimer foot footer gdpr
-    header legal login masthead menu modal nav navbar navigation newsletter notice pager pagination
-    popular popup promo rail recommended related search share sharing side sidebar signup social
-    sponsor sponsored subscribe tags teaser toolbar topbar trending widget
-"""
-
 _KINDS = {tag: KIND_NUMBERS[kind] for kind, tags in BLOCK_KINDS.items() for tag in tags.split()}
 _UNSEEN, _VOID = frozenset(UNSEEN.split()), frozenset(VOID.split())
-_ATTRIBUTE_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_ANCHORED = {KIND_NUMBERS[kind] for kind in ("section", "title", "heading")}
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-class Hint(IntFlag):
-    """Which word lists the attributes of an element draw on."""
-
-    CONTENT = 1
-    COMMENT = 2
-    CLUTTER = 4
-
-
-_HINTS = {
-    word: hint.value
-    for hint, words in zip(Hint, (CONTENT_WORDS, COMMENT_WORDS, CLUTTER_WORDS))
-    for word in words.split()
-}
-
-# Longer words also count within compounds such as "commentlist".
-_LONG_HINT_WORD = re.compile("|".join(sorted((w for w in _HINTS if len(w) > 4), reverse=True)))
-
-
 class Forest(NamedTuple):
     """The nodes of some pages in document order, so that a subtree runs from a node to its end.
 
-    A root has the parent -1. A block of text has the kind and hints of its element.
+    A root has the parent -1. A block of text has the kind and names of its element. If inline
+    elements were set apart from a block, it has several leaves, and ``spliced`` lists under the
+    first of them all its raw pieces of text, each with its leaf.
     """
 
     parents: np.ndarray
     ends: np.ndarray
     kinds: np.ndarray
-    hints: np.ndarray
     link_chars: np.ndarray
+    names: list[Tokens]
     texts: list[str]
+    spliced: dict[int, list[tuple[int | None, str]]]
 
 
-def parse_pages(pages: Sequence[str]) -> Forest:
-    """Parse whole pages, however broken. Each gives one tree, even if it is empty."""
-    nodes, texts = [], []
+def parse_pages(
+    pages: Sequence[str], is_suspect: Callable[[Tokens], bool] = lambda _: False
+) -> Forest:
+    """Parse whole pages, however broken. Each gives one tree, even if it is empty.
+
+    An inline element whose attribute tokens are suspect becomes a leaf of its own.
+    """
+    nodes, spliced = [], {}
     for page in pages:
-        builder = _TreeBuilder(nodes, texts)
+        builder = _TreeBuilder(nodes, spliced, is_suspect)
         # Browsers read a marked section as a comment, where some Python versions raise an error.
-        builder.feed(page.removeprefix("﻿").replace("<![", "<!-["))
+        builder.feed(page.removeprefix("\ufeff").replace("<![", "<!-["))
         builder.close()
-    return Forest(*np.array(nodes, np.int64).reshape(-1, 5).T, texts)
+    *numbers, names, texts = zip(*nodes)
+    return Forest(*np.array(numbers, np.int64), list(names), list(texts), spliced)
+
+
+def one_line(pieces: Iterable[str]) -> str:
+    """The pieces of a block put together, with single spaces and none at its ends."""
+    return " ".join("".join(pieces).split())
 
 
 class _Element(NamedTuple):
-    """An open element, with the node and the stack position of the nearest block around it."""
+    """An open element, with the node and the stack position of the nearest block around it.
+
+    ``aside`` holds the names of the suspect inline element that it lies in, if any.
+    """
 
     tag: str
     node: int
     block_level: int
-    unseen: bool
-    linked: bool
+    unseen: bool = False
+    linked: bool = False
+    aside: Tokens = ()
 
 
 class _TreeBuilder(HTMLParser):
-    def __init__(self, nodes: list[list[int]], texts: list[str]):
+    def __init__(self, nodes: list[list], spliced: dict, is_suspect: Callable[[Tokens], bool]):
         super().__init__()
-        self._nodes, self._texts = nodes, texts
-        self._stack = [_Element("", self._add_node(-1, _KINDS["html"], 0), 0, False, False)]
+        self._nodes, self._spliced, self._is_suspect = nodes, spliced, is_suspect
+        self._stack = [_Element("", self._add_node(-1, _KINDS["html"], ()), 0)]
         self._levels: dict[str, list[int]] = defaultdict(list, {"": [0]})
-        self._pieces: list[str] = []
-        self._link_chars = 0
+        self._pieces: list[tuple[_Element, str]] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _VOID:
@@ -130,15 +119,17 @@ class _TreeBuilder(HTMLParser):
             return
         self._end_implied(tag)
         outer, level = self._stack[-1], len(self._stack)
-        hints, hidden = _read_attributes(attrs) if attrs else (0, False)
+        kind = _KINDS.get(tag, self._nodes[outer.node][2])
+        names, hidden = _read_attributes(attrs, kind in _ANCHORED) if attrs else ((), False)
         unseen = outer.unseen or tag in _UNSEEN or (hidden and tag not in ("html", "body"))
         if tag in _KINDS:
             self._end_block()
-            node = self._add_node(outer.node, _KINDS[tag], hints)
-            self._stack.append(_Element(tag, node, level, unseen, outer.linked))
+            node = self._add_node(outer.node, kind, names)
+            self._stack.append(_Element(tag, node, level, unseen, outer.linked, outer.aside))
         else:
-            linked = outer.linked or tag in ("a", "label") or bool(hints & Hint.CLUTTER.value)
-            self._stack.append(_Element(tag, outer.node, outer.block_level, unseen, linked))
+            linked = outer.linked or tag in ("a", "label")
+            aside = outer.aside or (names if names and self._is_suspect(names) else ())
+            self._stack.append(_Element(tag, outer.node, outer.block_level, unseen, linked, aside))
         self._levels[tag].append(level)
 
     def handle_endtag(self, tag: str) -> None:
@@ -153,9 +144,7 @@ class _TreeBuilder(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self._stack[-1].unseen:
-            self._pieces.append(data)
-            if self._stack[-1].linked:
-                self._link_chars += len(data.strip())
+            self._pieces.append((self._stack[-1], data))
 
     def close(self) -> None:
         super().close()
@@ -183,30 +172,38 @@ class _TreeBuilder(HTMLParser):
             self._levels[self._stack.pop().tag].pop()
 
     def _end_block(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
-            parent = self._stack[-1].node
-            _, _, kind, hints, _ = self._nodes[parent]
-            self._add_node(parent, kind, hints, min(self._link_chars, len(text)), text)
-        self._pieces, self._link_chars = [], 0
-
-    def _add_node(self, parent: int, kind: int, hints: int, linked: int = 0, text: str = "") -> int:
-        self._nodes.append([parent, len(self._nodes) + 1, kind, hints, linked])
-        self._texts.append(text)
+        if not self._pieces:
+            return
+        pieces, self._pieces, first = self._pieces, [], len(self._nodes)
+        parts = defaultdict(list)
+        for element, data in pieces:
+            parts[element.aside].append((element.linked, data))
+        leaves = {aside: self._add_leaf(own, aside) for aside, own in parts.items()}
+        if len(leaves) > 1 and len(self._nodes) > first:
+            self._spliced[first] = [(leaves[element.aside], data) for element, data in pieces]
+
+    def _add_leaf(self, own: list[tuple[bool, str]], aside: Tokens) -> int | None:
+        if not (text := one_line(data for _, data in own)):
+            return None
+        parent = self._stack[-1].node
+        _, _, kind, _, names, _ = self._nodes[parent]
+        kind, names = (KIND_NUMBERS["inline"], aside) if aside else (kind, names)
+        link_chars = sum(len(data.strip()) for linked, data in own if linked)
+        return self._add_node(parent, kind, names, min(link_chars, len(text)), text)
+
+    def _add_node(
+        self, parent: int, kind: int, names: Tokens, link_chars: int = 0, text: str = ""
+    ) -> int:
+        self._nodes.append([parent, len(self._nodes) + 1, kind, link_chars, names, text])
         return len(self._nodes) - 1
 
 
-def _read_attributes(attrs: list[tuple[str, str | None]]) -> tuple[int, bool]:
-    """The hints of an element, and whether it is hidden."""
-    hints, hidden = 0, False
+def _read_attributes(attrs: list[tuple[str, str | None]], anchored: bool) -> tuple[Tokens, bool]:
+    """The tokens that name an element, and whether it is hidden."""
+    names, hidden = (), False
     for name, value in attrs:
         if name in ("class", "id", "role", "itemprop"):
-            hints |= _hints_in(value or "")
+            names += tokens_of(value or "", anchored and name == "id")
         elif name == "hidden" or (name == "style" and _INVISIBLE.search(value or "")):
             hidden = True
-    return hints, hidden
-
-
-@lru_cache(maxsize=4_096)
-def _hints_in(value: str) -> int:
-    words = [*_ATTRIBUTE_WORD.findall(value), *_LONG_HINT_WORD.findall(value.lower())]
-    return sum({_HINTS.get(word.lower(), 0) for word in words})
+    return tuple(dict.fromkeys(names)), hidden

@@ -3,26 +3,36 @@
 import math
 from collections.abc import Iterable
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from toxledger.llm.html.boosting import BoostedTrees, fit_boosted_trees
-from toxledger.llm.html.dom import parse_pages
+from toxledger.llm.html.dom import Forest, one_line, parse_pages
 from toxledger.llm.html.features import Trees, node_features
 from toxledger.llm.html.layouts import example_pages
+from toxledger.llm.html.names import NameModel
 from toxledger.llm.workers import annotate, utf8
 
 
-def extract_main_text(pages: DataFrame, model: BoostedTrees | None = None) -> DataFrame:
+class ContentModel(NamedTuple):
+    """The weights of attribute tokens, and the trees that take them among their features."""
+
+    names: NameModel
+    trees: BoostedTrees
+
+
+def extract_main_text(pages: DataFrame, model: ContentModel | None = None) -> DataFrame:
     """Add the article of every whole ``html`` as ``text``, without menus, adverts or comments.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by line breaks. A ``<br>`` ends a block. The default ``model`` is :func:`layout_model`.
 
-    A null or empty page, or one without an article, gives an empty text. Every row is handled by
-    itself, whatever its id, and nothing is shuffled. Other columns are kept, except ``text``.
+    A null or empty page, or one without an article, gives an empty text, and an empty table an
+    empty one. Every row is handled by itself, whatever its id, and nothing is shuffled. Other
+    columns are kept, except ``text``.
     """
     model = model or layout_model()
 
@@ -32,7 +42,7 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees | None = None) -> Da
     return annotate(pages, [utf8("html")], compute, "text string")
 
 
-def fit_content_model(labelled: DataFrame, max_pages: int = 1_000) -> BoostedTrees:
+def fit_content_model(labelled: DataFrame, max_pages: int = 1_000) -> ContentModel:
     """Train on at most ``max_pages`` rows, chosen by hash, of ``html`` and its main ``text``."""
     usable = labelled.select("html", "text").dropna()
     sample = usable.orderBy(F.xxhash64("html", "text")).limit(max_pages).collect()
@@ -42,22 +52,28 @@ def fit_content_model(labelled: DataFrame, max_pages: int = 1_000) -> BoostedTre
 
 
 @cache
-def layout_model(pages: int = 1_500) -> BoostedTrees:
+def layout_model(pages: int = 1_500) -> ContentModel:
     """A model trained on that many made-up pages in common layouts."""
     return _fit(example_pages(pages))
 
 
-def main_texts(pages: list[str], model: BoostedTrees) -> list[str]:
+def main_texts(pages: list[str], model: ContentModel) -> list[str]:
     """The main text of each page."""
-    forest = parse_pages(pages)
+    forest = parse_pages(pages, model.names.is_suspect)
     parents = forest.parents.tolist()
-    chosen = best_subtrees(parents, model.log_odds(node_features(forest)).tolist(), forest.texts)
+    log_odds = model.trees.log_odds(node_features(forest, model.names))
+    chosen = best_subtrees(parents, log_odds.tolist(), forest.texts)
+    lines = {node: text for node, text in enumerate(forest.texts) if chosen[node]}
+    for first, pieces in forest.spliced.items():
+        lines |= {leaf: "" for leaf, _ in pieces}
+        lines[first] = one_line(data if leaf and chosen[leaf] else " " for leaf, data in pieces)
+
     blocks: list[list[str]] = []
-    for parent, text, is_chosen in zip(parents, forest.texts, chosen):
+    for node, parent in enumerate(parents):
         if parent < 0:
             blocks.append([])
-        if text and is_chosen:
-            blocks[-1].append(text)
+        if line := lines.get(node):
+            blocks[-1].append(line)
     return ["\n".join(page) for page in blocks]
 
 
@@ -86,11 +102,26 @@ def best_subtrees(parents: list[int], log_odds: list[float], texts: list[str]) -
     return chosen
 
 
-def _fit(examples: Iterable[tuple[str, str]]) -> BoostedTrees:
-    """A node is positive if a block below it is a line of the main text."""
+def _fit(examples: Iterable[tuple[str, str]]) -> ContentModel:
+    """Learn the tokens from whole blocks first, as they decide which inline elements are nodes."""
     pages, articles = zip(*examples)
     forest = parse_pages(pages)
+    is_text = np.array([bool(text) for text in forest.texts])
+    elements = np.flatnonzero(~is_text & (Trees(forest).below(is_text) > 0))
+    tokens = [forest.names[node] for node in elements]
+    names = NameModel.fit(tokens, _labels(forest, articles)[elements])
+
+    forest = parse_pages(pages, names.is_suspect)
+    trees = fit_boosted_trees(node_features(forest, names), _labels(forest, articles))
+    return ContentModel(names, trees)
+
+
+def _labels(forest: Forest, articles: Iterable[str]) -> np.ndarray:
+    """A node is positive if a leaf below it is a line of the main text, or part of one."""
     lines = [set(article.split("\n")) - {""} for article in articles]
     page_nos = np.cumsum(forest.parents < 0) - 1
     is_main = np.array([text in lines[page] for text, page in zip(forest.texts, page_nos)])
-    return fit_boosted_trees(node_features(forest), Trees(forest).below(is_main) > 0)
+    for first, pieces in forest.spliced.items():
+        if one_line(data for _, data in pieces) in lines[page_nos[first]]:
+            is_main[[leaf for leaf, _ in pieces if leaf]] = True
+    return Trees(forest).below(is_main) > 0

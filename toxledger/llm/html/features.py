@@ -3,7 +3,8 @@
 import numpy as np
 
 from toxledger.llm import arrays
-from toxledger.llm.html.dom import BLOCK_KINDS, KIND_NUMBERS, Forest, Hint
+from toxledger.llm.html.dom import BLOCK_KINDS, KIND_NUMBERS, Forest
+from toxledger.llm.html.names import TELLING, NameModel
 
 _ENCLOSING_KINDS = ("article", "header", "form", "furniture", "list")
 
@@ -42,21 +43,28 @@ class Trees:
         return (outer <= inner) & (inner < self.ends[outer])
 
 
-def node_features(forest: Forest) -> np.ndarray:
-    """A matrix with a row per feature and a column per node. No feature looks at the words."""
+def node_features(forest: Forest, names: NameModel) -> np.ndarray:
+    """A matrix with a row per feature and a column per node. No feature reads the text."""
     trees = Trees(forest)
     is_text = np.array([bool(text) for text in forest.texts])
     own_chars = np.array([len(text) for text in forest.texts])
     is_kind = {kind: forest.kinds == KIND_NUMBERS[kind] for kind in BLOCK_KINDS}
-    has_hint = {hint: forest.hints & hint.value > 0 for hint in Hint}
+    known = {tokens: names.scores(tokens) for tokens in set(forest.names)}
+    name_scores = np.array([known[tokens] for tokens in forest.names]).T
+    named_well, named_ill = name_scores[0] > TELLING, name_scores[0] < -TELLING
 
     chars, blocks = trees.below(own_chars), trees.below(is_text)
     link_density = _ratio(trees.below(forest.link_chars), chars)
     page_share = _ratio(chars, chars[trees.roots])
     is_body = ~is_text & (is_kind["article"] | is_kind["main"])
-    is_content = is_body | (~is_text & has_hint[Hint.CONTENT])
+    is_content = is_body | (~is_text & named_well)
+
+    # An article within an article is a reply, and a thread holds replies and at most a heading.
+    in_reply = trees.above(~is_text & is_kind["article"]) > 1
+    reply_share = _ratio(trees.below(own_chars * in_reply), chars)
+    is_thread = (reply_share > 0) & (trees.below(is_text & ~in_reply & ~is_kind["heading"]) == 0)
     is_clutter = is_kind["furniture"] | is_kind["header"] | is_kind["form"]
-    is_clutter = ~is_text & (is_clutter | has_hint[Hint.CLUTTER] | has_hint[Hint.COMMENT])
+    is_clutter = ~is_text & (is_clutter | named_ill | is_thread)
 
     # Clutter that holds a title and further content, such as class="with-sidebar", is a wrapper.
     titles, contents = trees.below(is_text & is_kind["title"]), trees.below(is_content)
@@ -77,8 +85,14 @@ def node_features(forest: Forest) -> np.ndarray:
     columns = [
         is_text,
         *is_kind.values(),
-        *has_hint.values(),
-        *(trees.above(flags & ~is_text) for flags in has_hint.values()),
+        *name_scores,
+        named_well,
+        named_ill,
+        *(trees.above(flags & ~is_text) for flags in (named_well, named_ill)),
+        name_scores[0][clutter],
+        in_reply,
+        reply_share,
+        reply_share[trees.parents],
         *(trees.above(is_kind[kind]) > 0 for kind in _ENCLOSING_KINDS),
         trees.above(~is_text),
         chars,

@@ -1,6 +1,6 @@
 """Made-up pages in common layouts, with their main text, to train on when no labels are at hand.
 
-The features never look at words, so the text is filler. What varies is what they do look at: tags,
+The features never read the text, so that is filler. What varies is what they do look at: tags,
 attribute words, nesting, links and lengths.
 """
 
@@ -8,7 +8,25 @@ import itertools
 import random
 from collections.abc import Callable, Iterator
 
-from toxledger.llm.html.dom import CLUTTER_WORDS, COMMENT_WORDS, CONTENT_WORDS
+# Words by which sites commonly name the parts of a page.
+CONTENT_WORDS = "article body content entry main post prose story text"
+COMMENT_WORDS = "comment comments discussion feedback replies reply respond responses thread"
+ADVERT_WORDS = "ad ads advert adverts advertisement advertising promo sponsor sponsored"
+CLUTTER_WORDS = f"""{ADVERT_WORDS}
+    alert aside banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies
+    copyright dialog disclaimer foot footer gdpr header legal login masthead menu modal nav navbar
+    navigation newsletter notice pager pagination popular popup rail recommended related search
+    share sharing side sidebar signup social subscribe tags teaser toolbar topbar trending widget
+"""
+
+# Words after which a class tells of a state or a subject, as in "has-comments".
+MODIFIER_WORDS = "category has no tag with without"
+
+# Words of section titles, and so of their ids. Many of them also name clutter.
+TOPIC_WORDS = """
+    advertising background conclusion discussion feedback history introduction legal methods notes
+    overview popular recommended references related responses results search share side social
+"""
 
 
 def example_pages(count: int, seed: int = 0) -> Iterator[tuple[str, str]]:
@@ -60,9 +78,11 @@ class _Page:
         if level == "1" and self._odds(0.35):
             title = self._box("header", "header", title)
         first, further = self._paragraph, self._passage
-        if self._odds(0.15):
-            first = further = self._section
+        if self._odds(0.25):
+            first = further = self._chance.choice([self._section, self._titled_section])
         body = first() + self._repeat(further, 0, self._chance.choice([1, 6, 20]))
+        if self._semantic or self._named:
+            body += self._some(self._sources, odds=0.12)
         hinted = True
         if self._odds(0.35):
             body, hinted = self._box("div", CONTENT_WORDS, body), self._odds(0.6)
@@ -71,12 +91,14 @@ class _Page:
         ending = self._some(self._link_box, odds=0.2)
         if self._semantic or self._named:
             ending += self._some(self._comments, self._footer, self._form, odds=0.15)
+        if self._semantic and self._odds(0.12):
+            return self._tag("article", title + body + ending + self._replies())
         return self._box("article article main", CONTENT_WORDS, title + body + ending, hinted)
 
     def _passage(self) -> str:
         kind = self._chance.randrange(30)
         if kind < 2:
-            return self._tag("h2 h3", self._line(8)) + self._paragraph()
+            return self._anchored("h2 h3", self._line(8)) + self._paragraph()
         if kind == 2:
             return self._tag("ul ol", self._repeat(lambda: self._tag("li", self._line(20)), 2, 5))
         if kind == 3:
@@ -90,8 +112,51 @@ class _Page:
             return self._paragraph() + self._line(self._longest) + self._paragraph()
         if kind < 9 and (self._semantic or self._named):
             return self._notice()
+        if kind == 9:
+            return self._titled_section()
+        if kind == 10 and (self._semantic or self._named):
+            return self._tag("p", self._tag("a", self._line(12)))
+        if kind == 11:
+            return self._interrupted_paragraph()
         return self._paragraph()
 
+    def _titled_section(self) -> str:
+        inner = self._some(lambda: self._tag("h2 h3", self._line(4)), odds=0.8)
+        return self._anchored("section", inner + self._repeat(self._paragraph, 1, 3))
+
+    def _sources(self) -> str:
+        heading = self._some(lambda: self._anchored("h2 h3", self._line(2)), odds=0.7)
+        items = self._repeat(lambda: self._tag("li", self._tag("a", self._line(10))), 1, 5)
+        sources = heading + self._tag("ul ol", items)
+        return self._anchored("section", sources) if self._odds(0.25) else sources
+
+    def _interrupted_paragraph(self) -> str:
+        """A paragraph with an advert in it, or with a word of its own that only looks like one."""
+        words = self._line(self._longest).split()
+        place = self._chance.randrange(len(words))
+        if self._odds(0.7):
+            advert = self._link(8) if self._odds(0.3) else self._words(12)
+            words.insert(place + 1, f'<span class="{self._pick(ADVERT_WORDS)}">{advert}</span>')
+        else:
+            words[place] = f'<span class="{self._pick(COMMENT_WORDS)}">{words[place]}</span>'
+        return self._tag("p", " ".join(words))
+
+    def _anchored(self, tags: str, inner: str) -> str:
+        words = [self._pick(TOPIC_WORDS), self._pick("effects impact issues work")]
+        tag, slug = self._pick(tags), "-".join(words[: self._chance.randrange(3)])
+        return f'<{tag} id="{slug}">{inner}</{tag}>' if slug else self._tag(tag, inner)
+
+    def _replies(self) -> str:
+        """Comments that nothing marks but their being articles within the article."""
+
+        def reply() -> str:
+            author = self._some(lambda: self._tag("footer header h4 b", self._words(2)))
+            return self._tag("article", author + self._remark(100))
+
+        replies = self._repeat(reply, 1, 5)
+        heading = self._some(lambda: self._tag("h2 h3", self._words(2)))
+        return self._tag("section div", heading + replies) if self._odds(0.6) else replies
+
     def _section(self) -> str:
         inner = self._repeat(self._paragraph, 1, 3)
         return self._tag("section div", self._tag("div", inner) if self._odds(0.4) else inner)
@@ -164,15 +229,19 @@ class _Page:
         """An element that tells its role by tag or class, as far as the style of the page does."""
         if self._anonymous and words != CONTENT_WORDS:
             hinted = False
-        tag = self._chance.choice(tags.split()) if hinted and self._odds(self._semantic) else "div"
+        tag = self._pick(tags) if hinted and self._odds(self._semantic) else "div"
         needs_name = tag in ("div", "section", "li") and (self._semantic or self._named)
         named = hinted and (needs_name or self._odds(self._named))
         if self._tabular and not named and self._odds(0.7):
             return f"{inner}<br>"
-        name = self._chance.choice(words.split()) if named else "box"
+        name = self._pick(words) if named else ""
         if named and words != CONTENT_WORDS and self._odds(0.15):
-            name = f"{self._chance.choice(CONTENT_WORDS.split())}-{name}"
-        return f'<{tag} class="{name}">{inner}</{tag}>'
+            name = f"{self._pick(CONTENT_WORDS)}-{name}"
+        if named and words == CONTENT_WORDS and self._odds(0.2):
+            subject = self._pick(self._chance.choice([CLUTTER_WORDS, COMMENT_WORDS]))
+            name += f" {self._pick(MODIFIER_WORDS)}-{subject}"
+        attribute = "id" if named and " " not in name and self._odds(0.3) else "class"
+        return f'<{tag} {attribute}="{name}">{inner}</{tag}>'
 
     def _links(self, longest: int) -> str:
         if self._odds(0.35):
@@ -197,9 +266,12 @@ class _Page:
         return first + " lorem" * self._chance.randrange(longest)
 
     def _tag(self, tags: str, inner: str) -> str:
-        tag = self._chance.choice(tags.split())
+        tag = self._pick(tags)
         return f"<{tag}>{inner}</{tag}>"
 
+    def _pick(self, words: str) -> str:
+        return self._chance.choice(words.split())
+
     def _some(self, *parts: Callable[[], str], odds: float = 0.5) -> str:
         return "".join(part() for part in parts if self._odds(odds))
 

@@ -22,15 +22,33 @@ def find_leaks(
 ) -> DataFrame:
     """The pairs of ``doc_id`` and ``item_id`` where tiles cover ``min_percent`` of the item.
 
-    Tokens are words without case or punctuation. A tile is a match of ``min_match`` tokens or more,
-    and no token lies in two tiles. The result has the share as ``coverage``, and the ``tiles``.
-
-    Null texts, and items shorter than ``min_match``, match nothing. Items with the same tokens are
-    one, under their least id. Rows of ``docs`` that share an id are one document, with the greatest
-    text, and rows without an id are left out. Other columns are ignored, and if either table is
-    empty, so is the result.
+    Tokens are words without case or punctuation, or single characters in scripts without spaces. A
+    tile is a match of ``min_match`` tokens or more, or of a shorter item as a whole, and no token
+    lies in two tiles. The result has the share as ``coverage``, and the ``tiles``. Note that an
+    item of one common word is found in most documents.
+
+    Null and empty texts match nothing. Items with the same tokens are tiled once and reported under
+    each of their ids. Rows of ``docs`` that share an id are one document, with the greatest text,
+    and rows without an id are left out. Other columns are ignored, and if either table is empty, so
+    is the result.
     """
     items = materialize(tokenized_items(benchmark, min_match))
+    leaks = _leaks(docs, items, min_percent, min_match)
+    named = fan_out(leaks, items.select("item_key", "item_id").distinct(), "item_key")
+    return named.select("doc_id", "item_id", "coverage", "tiles")
+
+
+def decontaminate(
+    docs: DataFrame, benchmark: DataFrame, min_percent: int = 50, min_match: int = 4
+) -> DataFrame:
+    """The documents, with all columns, in which :func:`find_leaks` finds nothing."""
+    docs, items = distinct_documents(docs), tokenized_items(benchmark, min_match)
+    return without_documents(docs, _leaks(docs, items, min_percent, min_match))
+
+
+def _leaks(docs: DataFrame, items: DataFrame, min_percent: int, min_match: int) -> DataFrame:
+    """The leaks of each distinct item, by its ``item_key``."""
+    items = materialize(items.drop("item_id").distinct())
     docs = distinct_documents(docs.select("doc_id", "text"))
     suspects = materialize(excerpts(docs, items, min_match)).where(F.size("seeds") > 0)
 
@@ -45,15 +63,9 @@ def find_leaks(
 
     tiled = annotate(pairs, [F.col(c) for c in ("excerpt", "positions", "tokens")], tile, _TILES)
     size = F.size("tokens").alias("size")
-    tiled = materialize(tiled.select("doc_id", "item_id", size, "covered", "tiles"))
+    tiled = materialize(tiled.select("doc_id", "item_key", size, "covered", "tiles"))
     leaks = tiled.where(100 * F.col("covered") >= min_percent * F.col("size"))
-    return leaks.selectExpr("doc_id", "item_id", "covered / size AS coverage", "tiles")
-
-
-def decontaminate(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The documents, with all columns, in which :func:`find_leaks` finds nothing."""
-    docs = distinct_documents(docs)
-    return without_documents(docs, find_leaks(docs, benchmark, **options))
+    return leaks.selectExpr("doc_id", "item_key", "covered / size AS coverage", "tiles")
 
 
 def _seed_index(items: DataFrame, min_percent: int, min_match: int) -> DataFrame:
@@ -79,5 +91,5 @@ def _tile_excerpt(
 ) -> list[tuple[int, int, int]]:
     gaps = np.flatnonzero(np.diff(positions) > 1) + 1
     text, places = np.insert(excerpt.astype(object), gaps, None), np.insert(positions, gaps, -1)
-    tiles = sorted(greedy_tiles(item.tolist(), text, min_match))
+    tiles = sorted(greedy_tiles(item.tolist(), text, min(min_match, len(item))))
     return [(here, int(places[there]), length) for here, there, length in tiles]

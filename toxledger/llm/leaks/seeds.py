@@ -1,6 +1,8 @@
 """Seeds: hashes of the shortest matches that count, on which documents and items are joined."""
 
+import math
 import re
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -14,20 +16,30 @@ from toxledger.llm.workers import annotate, utf8
 MAX_FILTER_BITS = 22
 
 # Spaces and punctuation beyond ASCII.
-_WIDE_PUNCTUATION = re.compile("[ -¿ -⁯　-〿]")
+_WIDE_PUNCTUATION = re.compile("[\xa0-\xbf -⁯　-〿！-／：-＠]")
+
+# The scripts that are written without spaces: Thai and Lao, Burmese, Khmer, kana and Han.
+_UNSPACED = re.compile(
+    "[฀-໿က-႟ក-៿぀-ヿ㐀-鿿\U00020000-\U000323af]"
+)
 
 
 def tokenized_items(benchmark: DataFrame, min_match: int) -> DataFrame:
-    """Each distinct item as ``tokens`` and ``seeds``, with an ``item_key`` and its least id."""
+    """Each item as ``tokens`` and ``seeds``, with an ``item_key`` that equal items share.
+
+    An item with fewer than ``min_match`` tokens has one seed, of them all.
+    """
 
     def compute(texts: list[bytes]) -> dict:
-        tokens, seeds, whole, bounds = _tokenize(texts, min_match)
-        return {"tokens": _lists(tokens, bounds), "seeds": _chosen(seeds, whole, bounds)}
+        tokens, bounds = _tokenize(texts)
+        sizes, widths = np.diff(bounds), np.arange(1, min_match + 1)
+        seeds, whole = _seeds(tokens, bounds, widths)
+        wanted = whole & (np.repeat(np.minimum(sizes, min_match), sizes)[:, None] == widths)
+        return {"tokens": _lists(tokens, bounds), "seeds": _chosen(seeds, wanted, bounds)}
 
     items = benchmark.select("item_id", "text")
     items = annotate(items, [utf8("text")], compute, "tokens array<long>, seeds array<long>")
-    items = items.groupBy("tokens", "seeds").agg(F.min("item_id").alias("item_id"))
-    return items.withColumn("item_key", F.xxhash64("tokens"))
+    return items.withColumn("item_key", F.xxhash64("tokens")).drop("text")
 
 
 def excerpts(docs: DataFrame, items: DataFrame, min_match: int) -> DataFrame:
@@ -37,13 +49,16 @@ def excerpts(docs: DataFrame, items: DataFrame, min_match: int) -> DataFrame:
     be shuffled. A benchmark that overfills the filter only makes the excerpts longer.
     """
     blocks = docs.sparkSession.sparkContext.broadcast(_bloom_filter(items))
+    in_use = items.agg(F.collect_set(F.least(F.size("tokens"), F.lit(min_match)))).first()[0]
+    widths = sorted({*in_use, min_match} - {0})
 
     def compute(texts: list[bytes]) -> dict:
-        tokens, seeds, whole, bounds = _tokenize(texts, min_match)
+        tokens, bounds = _tokenize(texts)
+        seeds, whole = _seeds(tokens, bounds, widths)
         block = blocks.value[(seeds >> 18).view(np.int64) & (len(blocks.value) - 1)]
         first, second, third = (block >> (seeds >> shift & 63) for shift in (0, 6, 12))
         hits = whole & (first & second & third & 1).astype(bool)
-        covered = arrays.covered_by(hits, min_match)
+        covered = np.any([arrays.covered_by(*own) for own in zip(hits.T, widths)], axis=0)
         return {
             "seeds": _chosen(seeds, hits, bounds),
             "excerpt": _chosen(tokens, covered, bounds),
@@ -66,16 +81,21 @@ def _bloom_filter(items: DataFrame) -> np.ndarray:
     return blocks.view(np.uint64)
 
 
-def _tokenize(texts: list[bytes], min_match: int) -> tuple[np.ndarray, ...]:
-    """Token hashes, the seed from each token on, whether that seed is whole, and the bounds."""
+def _tokenize(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all tokens, and the bounds of the texts among them."""
     words = Words([text if text.isascii() else _folded(text) for text in texts], ALPHANUMERIC, True)
-    tokens = words.hashes()
-    whole = arrays.whole_windows(words.bounds, min_match)
-    return tokens, arrays.window_hashes(tokens, min_match), whole, words.bounds
+    return words.hashes(), words.bounds
+
+
+def _seeds(tokens: np.ndarray, bounds: np.ndarray, widths: Sequence[int]) -> tuple[np.ndarray, ...]:
+    """By token and width, the seed from that token on, and whether it lies within one text."""
+    seeds = np.column_stack([arrays.window_hashes(tokens, width) for width in widths])
+    return seeds, np.column_stack([arrays.whole_windows(bounds, width) for width in widths])
 
 
 def _folded(text: bytes) -> bytes:
-    return _WIDE_PUNCTUATION.sub(" ", text.decode(errors="replace").casefold()).encode()
+    plain = _WIDE_PUNCTUATION.sub(" ", text.decode(errors="replace").casefold())
+    return _UNSPACED.sub(r" \g<0> ", plain).encode()
 
 
 def _lists(values: np.ndarray, bounds: np.ndarray):
@@ -83,4 +103,5 @@ def _lists(values: np.ndarray, bounds: np.ndarray):
 
 
 def _chosen(values: np.ndarray, wanted: np.ndarray, bounds: np.ndarray):
-    return _lists(values[wanted], arrays.bounds_of(arrays.sums(wanted, bounds)))
+    counts = arrays.sums(wanted.ravel(), bounds * math.prod(wanted.shape[1:]))
+    return _lists(values[wanted], arrays.bounds_of(counts))

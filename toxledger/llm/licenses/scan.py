@@ -46,11 +46,13 @@ def scan_licenses(
 
     Matches of ``min_match`` words or more form a chain if they follow each other in both text and
     template, at most ``max_gap`` words apart. So a notice is found despite inserted names or
-    changed words, if ``min_coverage`` of its template is left. Of overlapping notices the better
-    covered one stands, then the longer, then the first label.
+    changed words, if ``min_coverage`` of its template is left. In a template of up to ten words
+    every word matters, so that one must be covered whole. Of overlapping notices the better covered
+    one stands, then the longer, then the first label.
 
-    Null and empty texts have no words and no notices. Every row is scanned by itself, whatever its
-    id, and nothing is shuffled. Other columns are kept, unless they bear the name of a new one.
+    Null and empty texts have no words and no notices, and an empty table gives an empty one. Every
+    row is scanned by itself, whatever its id, and nothing is shuffled. Other columns are kept,
+    unless they bear the name of a new one.
     """
     scanner = Scanner(templates, min_match, max_gap, min_coverage)
     shared = docs.sparkSession.sparkContext.broadcast(scanner)

@@ -4,9 +4,12 @@ Each candidate joins the *family* of the smallest document that it shares a tabl
 are dealt into *cells* of bounded size, each with a copy of that leader, and linked there. That
 settles a group of any size with work in proportion to it. The documents that then still share a key
 with another component are packed into *blocks*, which near copies make very small, and blocks meet
-where one can hold a partner for the other. So no candidate link is lost.
+where one can hold a partner for the other. Where many such documents are alike, as are pages from
+one template, their blocks do not meet each other: :mod:`.crowds` finds their candidates document by
+document. So no candidate link is lost.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,16 +21,20 @@ from pyspark.sql import functions as F
 from toxledger.llm.documents import distinct_documents, without_documents
 from toxledger.llm.neardup import signatures
 from toxledger.llm.neardup.components import smallest_reachable
+from toxledger.llm.neardup.crowds import suspect_cells
 from toxledger.llm.neardup.signatures import TensoredBanding, table_keys, with_buckets
 from toxledger.llm.neardup.verification import Cell
 from toxledger.llm.packing import pack, unpack
-from toxledger.operators.joins import lookup
+from toxledger.operators.joins import fan_out, lookup
 from toxledger.sources.scratch import materialize
 
 # A document weighs its shingles plus this much, which also bounds the documents of a cell.
 _DOCUMENT_WEIGHT = 200
 _SMALL_CELL_WEIGHT = 10_000
 
+# A party that asks and fills more blocks than this is a crowd.
+_CROWD_BLOCKS = 2
+
 _LINKS = "component long, merged long"
 
 
@@ -66,7 +73,7 @@ def near_duplicate_groups(
     within_families = smallest_reachable(_link_families(sets, min_percent))
     placed = _relabeled(candidates.withColumn("component", F.col("doc_id")), within_families)
     unsettled = materialize(_with_rare_shingles(materialize(_unsettled(placed)), sets, min_percent))
-    links = _link_blocks(materialize(_blocks(unsettled, sets, cell_weight)), min_percent)
+    links = _link_unsettled(unsettled, sets, min_percent, min(cell_weight, _even_share(unsettled)))
 
     groups = lookup(signed.drop("halves"), firsts, "fingerprint")
     groups = groups.withColumn("component", F.coalesce("original", "doc_id"))
@@ -90,18 +97,22 @@ def _families(candidates: DataFrame) -> DataFrame:
 
 
 def _weight() -> Column:
-    return F.sum(F.col("n_shingles") + _DOCUMENT_WEIGHT)
+    return F.col("n_shingles") + _DOCUMENT_WEIGHT
+
+
+def _total_weight(members: DataFrame) -> int:
+    return members.agg(F.sum(_weight())).first()[0] or 0
 
 
 def _even_share(members: DataFrame) -> float:
     """The weight that gives every shuffle partition a cell, unless cells would then be tiny."""
     partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(_SMALL_CELL_WEIGHT, (members.agg(_weight()).first()[0] or 0) / partitions)
+    return max(_SMALL_CELL_WEIGHT, _total_weight(members) / partitions)
 
 
 def _dealt(members: DataFrame, group: str, cell_weight: int) -> DataFrame:
     """Deal the documents of each group into ``parts`` of bounded weight, and add their ``part``."""
-    parts = members.groupBy(group).agg(F.ceil(_weight() / cell_weight).alias("parts"))
+    parts = members.groupBy(group).agg(F.ceil(F.sum(_weight()) / cell_weight).alias("parts"))
     return lookup(members, parts, group).withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
 
 
@@ -110,13 +121,16 @@ def _link_families(sets: DataFrame, min_percent: int) -> DataFrame:
     cells = sets.select(F.col("family").alias("doc_id"), F.col("cell").alias("host")).distinct()
     leaders = sets.join(cells, "doc_id").where("host != cell").withColumn("cell", F.col("host"))
     rows = sets.unionByName(leaders.drop("host"))
-    rows = rows.selectExpr("cell", "doc_id AS component", "halves", "shingles")
+    return _link_cells(rows.withColumn("component", F.col("doc_id")), min_percent)
 
+
+def _link_cells(rows: DataFrame, min_percent: int) -> DataFrame:
     def link(members: pa.Table) -> pa.Table:
         everyone = np.ones(len(members), bool)
         return Cell(members, min_percent).links(everyone, everyone)
 
-    return rows.groupBy("cell").applyInArrow(link, _LINKS)
+    cells = rows.select("cell", "component", "halves", "shingles").groupBy("cell")
+    return cells.applyInArrow(link, _LINKS)
 
 
 def _unsettled(placed: DataFrame) -> DataFrame:
@@ -154,31 +168,54 @@ def _with_rare_shingles(unsettled: DataFrame, sets: DataFrame, min_percent: int)
     return sized.where(needed > 0).withColumn("rare", F.slice("rare", 1, needed.cast("int")))
 
 
-def _blocks(unsettled: DataFrame, sets: DataFrame, weight: int) -> DataFrame:
+def _link_unsettled(
+    unsettled: DataFrame, sets: DataFrame, min_percent: int, weight: float
+) -> DataFrame:
+    """All links between the components that the families have left."""
+    sets = sets.select("doc_id", "halves", "shingles")
+    crowded = F.col("asks") & (F.col("parts") > _CROWD_BLOCKS)
+    dealt = materialize(_dealt(unsettled, "party", weight).withColumn("crowded", crowded))
+    links = _link_blocks(materialize(_blocks(dealt, sets)), min_percent)
+    crowd = dealt.where("crowded").withColumn("weight", _weight())
+    if crowd.isEmpty():
+        return links
+
+    known = crowd.select("doc_id", "component", "n_shingles")
+    suspects = materialize(lookup(suspect_cells(crowd, sets, min_percent, weight), known, "doc_id"))
+    # Most of these cells hold a pair, so many are verified as one.
+    shared_cell = F.pmod("cell", F.lit(math.ceil((_total_weight(suspects) + 1) / weight)))
+    rows = lookup(suspects.withColumn("cell", shared_cell).distinct(), sets, "doc_id")
+    return links.union(_link_cells(rows, min_percent))
+
+
+def _blocks(dealt: DataFrame, sets: DataFrame) -> DataFrame:
     """One row per part of a party: its packed ``content``, its ranks, and its distinct shingles."""
-    dealt = _dealt(unsettled, "party", weight).withColumn("block", F.xxhash64("party", "part"))
-    rows = dealt.join(sets.select("doc_id", "halves", "shingles"), "doc_id")
+    rows = dealt.withColumn("block", F.xxhash64("party", "part")).join(sets, "doc_id")
 
     def summarize(members: pa.Table) -> pa.Table:
         (rows,) = members.combine_chunks().to_batches()
         lowest, highest = pc.min_max(rows["rank"]).values()
-        summary = {"block": rows["block"][0], "asks": rows["asks"][0]}
+        summary = {name: rows[name][0] for name in ("block", "asks", "crowded")}
         summary |= {"lowest": lowest, "highest": highest}
         summary |= {name: rows[name].flatten().unique().to_numpy() for name in ("shingles", "rare")}
         summary["content"] = pack(rows.select(["component", "halves", "shingles"]))
         return pa.Table.from_pylist([summary])
 
-    schema = """block long, asks boolean, lowest long, highest long, shingles array<long>,
-        rare array<long>, content binary"""
+    schema = """block long, asks boolean, crowded boolean, lowest long, highest long,
+        shingles array<long>, rare array<long>, content binary"""
     return rows.groupBy("block").applyInArrow(summarize, schema)
 
 
 def _link_blocks(blocks: DataFrame, min_percent: int) -> DataFrame:
     """Links between components. A block asks those with a higher rank and a rare shingle of it."""
-    probes = blocks.where("asks").selectExpr("block AS guest", "lowest", "explode(rare) AS shingle")
-    held = blocks.selectExpr("block AS host", "highest", "explode(shingles) AS shingle")
-    hits = with_buckets(probes, held, "shingle").where("lowest < highest")
-    meetings = hits.select("guest", "host").distinct()
+    probes = blocks.where("asks").withColumn("shingle", F.explode("rare"))
+    # A probe names the kind of block that it is for, so that two crowded blocks never meet.
+    kinds = F.explode(F.array_distinct(F.array(F.lit(False), ~F.col("crowded"))))
+    key = "xxhash64(shingle, crowded) AS key"
+    probes = probes.withColumn("crowded", kinds).selectExpr("block AS guest", "lowest", key)
+    held = blocks.withColumn("shingle", F.explode("shingles"))
+    hits = fan_out(held.selectExpr("block AS host", "highest", key), probes, "key")
+    meetings = hits.where("lowest < highest").select("guest", "host").distinct()
     for side in ("guest", "host"):
         contents = blocks.select("block", "content").toDF(side, f"{side}_content")
         meetings = lookup(meetings, contents.hint("merge"), side)

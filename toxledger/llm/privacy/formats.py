@@ -7,6 +7,7 @@ equal pseudonyms however they are punctuated.
 import re
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
+from functools import cache, partial
 from string import ascii_lowercase, digits
 from typing import NamedTuple
 
@@ -18,6 +19,31 @@ MONTHS = (
     "January February March April May June July August September October November December"
 ).split()
 
+# The countries of the IBAN registry (ISO 13616), by the length of their numbers.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+# A longer value is permuted in pieces of this many characters, which keeps the work linear.
+_PIECE = 256
+
 # The values that a part of an IPv4 address can have, by its number of digits.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 
@@ -55,13 +81,15 @@ def _permuted(cipher: Cipher, tweak: str, text: str, classes: Sequence[str] = (d
     """Permute the characters that belong to a class, each within its class and keeping its case."""
     lowered = [symbol.lower() if symbol.isascii() else symbol for symbol in text]
     alphabets = [next((held for held in classes if symbol in held), symbol) for symbol in lowered]
-    symbols = cipher.symbols(tweak, lowered, alphabets)
+    symbols = []
+    for start in range(0, len(text), _PIECE):
+        piece = slice(start, start + _PIECE)
+        own_tweak = f"{tweak} from {start}" if start else tweak
+        symbols += cipher.symbols(own_tweak, lowered[piece], alphabets[piece])
     return "".join(new.upper() if old.isupper() else new for old, new in zip(text, symbols))
 
 
-def _secret(match: re.Match, cipher: Cipher) -> str | None:
-    if not _digits_of(match["value"]):
-        return None
+def _secret(match: re.Match, cipher: Cipher) -> str:
     hex_letters, other_letters = ascii_lowercase[:6], ascii_lowercase[6:]
     return _permuted(cipher, "secret", match["value"], (digits, hex_letters, other_letters))
 
@@ -77,8 +105,9 @@ def _iban(match: re.Match, cipher: Cipher) -> str | None:
     country, check, account = compact[:2], compact[2:4], compact[4:]
     if len(account) < 11 or check != iban_check_digits(country, account):
         return None
-    account = _permuted(cipher, f"iban {country}", account)
-    return _with_digits(match["value"], iban_check_digits(country, account) + _digits_of(account))
+    account = _permuted(cipher, f"iban {country}", account, (digits, ascii_lowercase))
+    supply = iter(country + iban_check_digits(country, account) + account)
+    return "".join(symbol if symbol == " " else next(supply) for symbol in match["value"])
 
 
 def _card(match: re.Match, cipher: Cipher) -> str | None:
@@ -120,15 +149,22 @@ def _phone(match: re.Match, cipher: Cipher) -> str | None:
     return _with_digits(match["value"], number[:zone] + _permuted(cipher, "phone", number[zone:]))
 
 
-def _date(match: re.Match, cipher: Cipher) -> str | None:
+def _next_date(day: date, cipher: Cipher) -> date:
+    days = (LAST_DAY - FIRST_DAY).days + 1
+    return FIRST_DAY + timedelta(cipher.number("date", (day - FIRST_DAY).days, days))
+
+
+def _date(match: re.Match, cipher: Cipher, earliest_day: int = 1) -> str | None:
+    """Permute a date among those whose day of the month is ``earliest_day`` or later."""
     named = match["month"] in MONTHS
     month = MONTHS.index(match["month"]) + 1 if named else int(match["month"])
     try:
         day = date(int(match["year"]), month, int(match["day"]))
     except ValueError:
         return None
-    days = (LAST_DAY - FIRST_DAY).days + 1
-    day = FIRST_DAY + timedelta(cipher.number("date", (day - FIRST_DAY).days, days))
+    day = _next_date(day, cipher)
+    while day.day < earliest_day:
+        day = _next_date(day, cipher)
     fields = {
         "year": str(day.year),
         "month": MONTHS[day.month - 1] if named else f"{day.month:02d}",
@@ -148,27 +184,44 @@ def _alone(pattern: str) -> re.Pattern:
 _YEAR, _DAY, _MONTH = r"(?P<year>(?:19|20)\d\d)", r"(?P<day>\d\d?)", r"(?P<month>\d\d?)"
 _MONTH_NAME = f"(?P<month>{'|'.join(MONTHS)})"
 _SECRET_NAME = r"""(?i:key|token|secret|password)["']?[ \t]{0,3}[:=][ \t]{0,3}["']?"""
-_SECRET_PREFIX = r"\b(?:AKIA|gh[pousr]_|sk-|xox[abp]-|Bearer )"
-_SECRET = rf"(?a)(?:{_SECRET_NAME}|{_SECRET_PREFIX})(?P<value>[\w+/-]{{16,4096}})"
-_EMAIL = r"(?<![\w.+-])(?P<value>[\w.+-]{1,64}+@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24})"
+_SECRET_PREFIX = "AKIA|eyJ|gh[pousr]_|sk-|xox[abp]-|Bearer "
+_SECRET = rf"(?a)(?:{_SECRET_NAME}|\b(?:{_SECRET_PREFIX}))(?P<value>(?:\.?[\w+/-]){{16,}}+)"
+_EMAIL = r"(?<![\w.+-])(?P<value>[\w.+-]++@(?:[\w-]++\.)+[A-Za-z]{2,})"
+_LISTED_IBAN = "|".join(
+    rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
+    for length, countries in IBAN_COUNTRIES.items()
+)
 _CARD = r"\d{4}(?:[ -]?\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{5}|[2-6]\d{12,18}"
 _ISO_DATE = rf"(?a)(?<![\w-])(?P<value>{_YEAR}-(?P<month>\d\d)-(?P<day>\d\d))(?!-?\d)"
 
-# Where valid values overlap, the format that comes first here wins.
-FORMATS = (
-    Format("secret", re.compile(_SECRET), _secret),
-    Format("email", re.compile(_EMAIL), _email),
-    Format("iban", _alone(r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?\d{1,3})?"), _iban),
-    Format("phone", _alone(r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"), _phone),
-    Format("card", _alone(_CARD), _card),
-    Format("ssn", _alone(r"\d{3}-\d\d-\d{4}"), _social_security_number),
-    Format("ip", _alone(r"\d{1,3}(?:\.\d{1,3}){3}"), _ip_address),
-    Format("phone", _alone(r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"), _phone),
-    Format("date", re.compile(_ISO_DATE), _date),
-    Format("date", _alone(rf"{_DAY}\.{_MONTH}\.{_YEAR}"), _date),
-    Format("date", _alone(rf"{_MONTH}/{_DAY}/{_YEAR}"), _date),
-    Format("date", _alone(rf"{_DAY}/{_MONTH}/{_YEAR}"), _date),
-    Format("date", _alone(rf"{_DAY} {_MONTH_NAME} {_YEAR}"), _date),
-    Format("date", _alone(rf"{_MONTH_NAME} {_DAY}, {_YEAR}"), _date),
-    Format("phone", _alone(r"\+[1-9](?:\)?[ .-]?\(?\d){7,14}"), _phone),
-)
+# Every value holds or follows one of these, and stays within its line.
+CLUE = re.compile(f"[0-9@:=]|{_SECRET_PREFIX}")
+
+
+@cache
+def formats(day_first: bool) -> tuple[Format, ...]:
+    """All formats. Where valid values overlap, the one that comes first here wins.
+
+    A date with slashes is read in the chosen order if it can be. Otherwise its day is above 12, and
+    so is that of its pseudonym, which thus cannot be mistaken for a date in the chosen order.
+    """
+    orders = [rf"{_MONTH}/{_DAY}/{_YEAR}", rf"{_DAY}/{_MONTH}/{_YEAR}"]
+    chosen_order, other_order = orders[::-1] if day_first else orders
+    return (
+        Format("secret", re.compile(_SECRET), _secret),
+        Format("email", re.compile(_EMAIL), _email),
+        Format("iban", _alone(rf"(?=[A-Z]{{2}}\d)(?:{_LISTED_IBAN})"), _iban),
+        Format("iban", _alone(r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?\d{1,3})?"), _iban),
+        Format("phone", _alone(r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"), _phone),
+        Format("card", _alone(_CARD), _card),
+        Format("ssn", _alone(r"\d{3}-\d\d-\d{4}"), _social_security_number),
+        Format("ip", _alone(r"\d{1,3}(?:\.\d{1,3}){3}"), _ip_address),
+        Format("phone", _alone(r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"), _phone),
+        Format("date", re.compile(_ISO_DATE), _date),
+        Format("date", _alone(rf"{_DAY}\.{_MONTH}\.{_YEAR}"), _date),
+        Format("date", _alone(chosen_order), _date),
+        Format("date", _alone(other_order), partial(_date, earliest_day=13)),
+        Format("date", _alone(rf"{_DAY} {_MONTH_NAME} {_YEAR}"), _date),
+        Format("date", _alone(rf"{_MONTH_NAME} {_DAY}, {_YEAR}"), _date),
+        Format("phone", _alone(r"\+[1-9](?:\)?[ .-]?\(?\d){7,14}"), _phone),
+    )

@@ -1,46 +1,46 @@
 """Pseudonymizing documents without a lookup table: the key alone keeps equal values linked."""
 
 import logging
-import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from toxledger.llm.privacy.feistel import Cipher
-from toxledger.llm.privacy.formats import FORMATS, Format
+from toxledger.llm.privacy.formats import CLUE, Format, formats
 from toxledger.llm.workers import annotate, utf8
 
 # Spark hides settings with "secret" in their name from its logs.
 KEY_SETTING = "spark.toxledger.pseudonym.secret"
 _TRIAL_KEY = "public key for trial runs"
 
-# Every format holds one of these and stays within a line.
-_CLUE = re.compile("[0-9@]")
-
 _SCHEMA = "text string, replaced array<struct<kind: string, start: int, end: int>>"
 
 
-def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
+def pseudonymize(docs: DataFrame, key: bytes, day_first: bool = False) -> DataFrame:
     """Replace the personal data in every whole ``text``, and add where that was as ``replaced``.
 
     Card numbers, IBANs, social security numbers, IP addresses, phone numbers and dates that pass
-    their validation, and also mailboxes and access tokens, are permuted within their format. The
-    spans count characters of the new text. Anything else is left as it is.
+    their validation are permuted within their format. So are the ASCII letters and digits of
+    mailboxes and access tokens of any length. Different values never share a pseudonym. A date such
+    as 03/04/2001 is read month first, unless ``day_first``. The spans count characters of the new
+    text. Anything else is left as it is.
 
-    Null and empty texts stay so. Every row is rewritten by itself, whatever its id, and nothing is
-    shuffled. Other columns are kept, except one named ``replaced``.
+    Null and empty texts stay so, and an empty table gives an empty one. Every row is rewritten by
+    itself, whatever its id, and nothing is shuffled. Other columns are kept, except ``replaced``.
     """
-    return _rewrite_texts(docs, Cipher(key))
+    return _rewrite_texts(docs, Cipher(key), day_first)
 
 
-def restore(docs: DataFrame, key: bytes) -> DataFrame:
-    """Undo :func:`pseudonymize` with the same key.
+def restore(docs: DataFrame, key: bytes, day_first: bool = False) -> DataFrame:
+    """Undo :func:`pseudonymize`. Days and months in all-digit dates come back with two digits."""
+    return _rewrite_texts(docs, Cipher(key, step=-1), day_first)
 
-    Days and months in all-digit dates come back with two digits. A date written day/month/year
-    comes back only if its pseudonym cannot be read month first.
-    """
-    return _rewrite_texts(docs, Cipher(key, step=-1))
+
+def require_key(spark: SparkSession) -> None:
+    """End a command that would write pseudonyms which anyone can undo."""
+    if not spark.conf.get(KEY_SETTING, None):
+        raise SystemExit(f"Set {KEY_SETTING}, or pass --trial-key to use a key that is public.")
 
 
 def session_key(spark: SparkSession) -> bytes:
@@ -51,9 +51,11 @@ def session_key(spark: SparkSession) -> bytes:
     return (key or _TRIAL_KEY).encode()
 
 
-def rewrite(text: str, cipher: Cipher) -> tuple[str, list[tuple[str, int, int]]]:
+def rewrite(
+    text: str, cipher: Cipher, day_first: bool = False
+) -> tuple[str, list[tuple[str, int, int]]]:
     """``text`` with its pseudonyms, and the kind, start and end of each."""
-    replacements = sorted(_replacements(text, cipher))
+    replacements = sorted(_replacements(text, cipher, formats(day_first)))
     spans, growth = [], 0
     for start, end, pseudonym, kind in replacements:
         spans.append((kind, start + growth, start + growth + len(pseudonym)))
@@ -61,13 +63,15 @@ def rewrite(text: str, cipher: Cipher) -> tuple[str, list[tuple[str, int, int]]]
     return _spliced(text, replacements), spans
 
 
-def _replacements(text: str, cipher: Cipher) -> Iterator[tuple[int, int, str, str]]:
+def _replacements(
+    text: str, cipher: Cipher, known: Sequence[Format]
+) -> Iterator[tuple[int, int, str, str]]:
     line_end = 0
-    while clue := _CLUE.search(text, line_end):
+    while clue := CLUE.search(text, line_end):
         line_start = text.rfind("\n", 0, clue.start()) + 1
         line_end = text.find("\n", clue.start()) + 1 or len(text)
         line = text[line_start:line_end]
-        for form in FORMATS:
+        for form in known:
             found = list(_valid_values(form, line, cipher))
             for start, end, pseudonym in found:
                 yield line_start + start, line_start + end, pseudonym, form.kind
@@ -92,12 +96,13 @@ def _spliced(text: str, replacements: list[tuple]) -> str:
     return "".join([*pieces, text[done:]])
 
 
-def _rewrite_texts(docs: DataFrame, cipher: Cipher) -> DataFrame:
+def _rewrite_texts(docs: DataFrame, cipher: Cipher, day_first: bool) -> DataFrame:
     if not cipher.key:
         raise ValueError("The key must not be empty")
 
     def compute(texts: list[bytes], missing: list[bool]) -> dict:
-        rewritten, spans = zip(*(rewrite(text.decode(errors="replace"), cipher) for text in texts))
+        decoded = (text.decode(errors="replace") for text in texts)
+        rewritten, spans = zip(*(rewrite(text, cipher, day_first) for text in decoded))
         texts = [None if is_null else text for text, is_null in zip(rewritten, missing)]
         return {"text": texts, "replaced": spans}
 

@@ -122,26 +122,33 @@ class _Level:
 
 
 def _per_group(pieces: DataFrame, groups: int, step: Callable, schema: pa.Schema) -> DataFrame:
-    """Apply ``step`` to each of at most so many ``groups``, in a task of its own."""
+    """Apply ``step`` to each of at most so many ``groups``.
+
+    Groups are sized for memory, and tasks for the cluster: a task takes its groups one by one.
+    """
 
     def apply(group: pa.Table) -> pa.Table:
         settled = group["settled"].to_pylist()
         runs = [unpack(content) for content, done in zip(group["content"], settled) if not done]
         return pa.Table.from_batches(step(runs, group.filter(settled)), schema)
 
-    dealt = pieces.repartitionById(groups, "group")
+    tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = pieces.repartitionById(min(groups, tasks), "group")
     return dealt.groupBy("group").applyInArrow(apply, from_arrow_schema(schema))
 
 
 def _store_and_release(spans: DataFrame) -> DataFrame:
-    """Store the spans, and let Spark free the exchange before the texts are shuffled to them."""
-    settings = spans.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
-        return materialize(spans)
-    finally:
-        settings.set(_FREE_SHUFFLES, before)
+    """Store the spans, and let Spark free the exchange before the texts are shuffled to them.
+
+    That takes a setting, so the write runs in a session of its own, which no other query sees.
+    """
+    own = spans.sparkSession.newSession()
+    for key, value in (spans.sparkSession.conf.getAll | {_FREE_SHUFFLES: "true"}).items():
+        if own.conf.isModifiable(key):
+            own.conf.set(key, value)
+    # A union belongs to the session of its first part.
+    nothing = own.range(0).select(*(F.lit(None).alias(name) for name in spans.columns))
+    return materialize(nothing.limit(0).union(spans))
 
 
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

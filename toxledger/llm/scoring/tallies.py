@@ -1,7 +1,7 @@
 """Counting the tokens of a corpus, and summing token scores per document.
 
 A model may be of any size. Its commonest tokens are scored where the text lies, and only the
-occurrences of the others are shuffled and joined. Nothing is pruned.
+others are shuffled and joined, once per document. Nothing is pruned.
 """
 
 from collections.abc import Callable, Iterator
@@ -74,7 +74,7 @@ def total_scores(
     the other tokens.
     """
     short = known.where(F.length("token") <= _MAX_COMMON_TOKEN_BYTES)
-    common = short.orderBy(F.desc("count"), "token").limit(common_tokens).drop("count").toArrow()
+    common = commonest_tokens(short, common_tokens).drop("count").toArrow()
     shared = docs.sparkSession.sparkContext.broadcast(
         (common["token"].combine_chunks(), np.append(common["score"].to_numpy(), 0.0))
     )
@@ -83,19 +83,26 @@ def total_scores(
         (tokens, bounds), (vocabulary, scores) = tokenizer.split(texts), shared.value
         places = pc.index_in(tokens, vocabulary).fill_null(len(vocabulary)).to_numpy()
         rare = places == len(vocabulary)
-        rare_bounds = arrays.bounds_of(arrays.sums(rare, bounds))
+        encoded = tokens.filter(rare).dictionary_encode()
+        cells = arrays.owners(bounds)[rare] << 32 | encoded.indices.to_numpy()
+        cells, uses = np.unique(cells, return_counts=True)
+        tallies = [encoded.dictionary.take(cells.astype(np.int32)), uses.astype(np.int32)]
         return {
             "n_tokens": np.diff(bounds),
             "common_score": arrays.sums(scores.take(places), bounds),
-            "rare": arrays.list_array(tokens.filter(rare), rare_bounds),
+            "rare": arrays.list_array(
+                pa.StructArray.from_arrays(tallies, ["token", "uses"]),
+                np.searchsorted(cells >> 32, np.arange(len(bounds))),
+            ),
         }
 
     docs = distinct_documents(docs.select("doc_id", "text"))
-    schema = f"n_tokens long, common_score double, rare array<{tokenizer.type}>"
+    tally = f"struct<token: {tokenizer.type}, uses: int>"
+    schema = f"n_tokens long, common_score double, rare array<{tally}>"
     partly = annotate(docs, [utf8("text")], compute, schema, _PORTION_BYTES)
     partly = materialize(partly.drop("text"))
 
-    rare = partly.select("doc_id", F.explode("rare").alias("token"))
+    rare = partly.select("doc_id", F.inline("rare"))
     rare = materialize(lookup(rare, known.select("token", "score"), "token"))
     unknown = rare.where("score IS NULL").drop("score")
     unknown = lookup(unknown, score_unknown(unknown.select("token").distinct()), "token")
@@ -103,7 +110,8 @@ def total_scores(
         unknown.withColumn("is_unknown", F.lit(True)), allowMissingColumns=True
     )
     rest = rare.groupBy("doc_id").agg(
-        F.sum("score").alias("rare_score"), F.count("is_unknown").alias("n_unknown")
+        F.expr("sum(score * uses) AS rare_score"),
+        F.expr("sum(uses) FILTER (WHERE is_unknown) AS n_unknown"),
     )
     return partly.drop("rare").join(rest, "doc_id", "left").selectExpr(
         "doc_id",
@@ -111,3 +119,16 @@ def total_scores(
         "n_tokens - coalesce(n_unknown, 0) AS n_known",
         "common_score + coalesce(rare_score, 0) AS score",
     )
+
+
+def commonest_tokens(known: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` of the tokens with the highest counts, by a filter instead of a sort.
+
+    The threshold comes from a histogram with 64 bins per doubling, so of about 4,000 at most.
+    """
+    level = F.floor(64 * F.log2("count"))
+    for number, tokens in sorted(known.groupBy(level).count().collect(), reverse=True):
+        limit -= tokens
+        if limit < 0:
+            return known.where(level > number)
+    return known

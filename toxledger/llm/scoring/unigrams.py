@@ -16,6 +16,10 @@ def unigram_scores(
 
     Tokens are the words of a text with A to Z in lower case, and then its end. Every count is
     raised by ``smoothing``, and all unknown words share one more entry.
+
+    A null text is empty and has only its end. Every row of ``training`` counts. Rows of ``docs``
+    that share an id are one document, with the greatest text, and rows without an id are left out.
+    Other columns are ignored, and an empty table gives an empty one.
     """
     tokenizer = Tokenizer(_words_and_end, "binary")
     counts = count_tokens(training, tokenizer)
