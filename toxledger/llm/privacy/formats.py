@@ -191,6 +191,8 @@ _LISTED_IBAN = "|".join(
     rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
     for length, countries in IBAN_COUNTRIES.items()
 )
+_LISTED_COUNTRY = "|".join(" ".join(IBAN_COUNTRIES.values()).split())
+_ANY_IBAN = r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?\d{1,3})?"
 _CARD = r"\d{4}(?:[ -]?\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{5}|[2-6]\d{12,18}"
 _ISO_DATE = rf"(?a)(?<![\w-])(?P<value>{_YEAR}-(?P<month>\d\d)-(?P<day>\d\d))(?!-?\d)"
 
@@ -203,7 +205,8 @@ def formats(day_first: bool) -> tuple[Format, ...]:
     """All formats. Where valid values overlap, the one that comes first here wins.
 
     A date with slashes is read in the chosen order if it can be. Otherwise its day is above 12, and
-    so is that of its pseudonym, which thus cannot be mistaken for a date in the chosen order.
+    so is that of its pseudonym, which thus cannot be mistaken for a date in the chosen order. An
+    IBAN has the length of its country, so it cannot swallow a number that follows it.
     """
     orders = [rf"{_MONTH}/{_DAY}/{_YEAR}", rf"{_DAY}/{_MONTH}/{_YEAR}"]
     chosen_order, other_order = orders[::-1] if day_first else orders
@@ -211,7 +214,7 @@ def formats(day_first: bool) -> tuple[Format, ...]:
         Format("secret", re.compile(_SECRET), _secret),
         Format("email", re.compile(_EMAIL), _email),
         Format("iban", _alone(rf"(?=[A-Z]{{2}}\d)(?:{_LISTED_IBAN})"), _iban),
-        Format("iban", _alone(r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?\d{1,3})?"), _iban),
+        Format("iban", _alone(rf"(?=[A-Z]{{2}}\d)(?!{_LISTED_COUNTRY}){_ANY_IBAN}"), _iban),
         Format("phone", _alone(r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"), _phone),
         Format("card", _alone(_CARD), _card),
         Format("ssn", _alone(r"\d{3}-\d\d-\d{4}"), _social_security_number),
