@@ -52,10 +52,12 @@ def templated(chance: random.Random, count: int, slots: int, values: int) -> lis
     return pages
 
 
-@pytest.mark.parametrize("min_percent", [85, 80])
-def test_templated_pages_match_brute_force(spark, min_percent):
+@pytest.mark.parametrize(
+    "min_percent, first, second", [(85, (11, 5), (16, 2)), (80, (14, 4), (15, 3))]
+)
+def test_templated_pages_match_brute_force(spark, min_percent, first, second):
     chance = random.Random(8)
-    texts = templated(chance, 700, 11, 5) + templated(chance, 300, 16, 2)
+    texts = templated(chance, 700, *first) + templated(chance, 300, *second)
     texts += [" ".join(text.split()[chance.randrange(30) :]) for text in texts[-60:]]
     texts = shuffled_ids(chance, texts)
     expected = brute_force(texts, min_percent)
