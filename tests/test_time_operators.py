@@ -12,7 +12,9 @@ from tests.support import MANY_TASKS, frame, rows, settings
 from toxledger.operators import running
 from toxledger.operators.asof import as_of_join
 from toxledger.operators.intervals import merge_spans, with_overlap_counts
+from toxledger.operators.overlaps import Span, overlap_join
 from toxledger.operators.recurrences import with_states
+from toxledger.operators.survival import kaplan_meier
 from toxledger.operators.trailing import Frame, trailing_sums
 
 KEYS = ["hot"] * 6 + ["a", "A", "", None]
@@ -137,6 +139,69 @@ def test_overlaps_of_a_hot_key_are_counted_without_pairs(spark, slices):
     assert all(s.count() < 20 * 15_000 and largest_slice_share(s) < 0.2 for s in slices)
 
 
+@pytest.mark.parametrize("bin_rows", [2, 64])
+def test_an_overlap_join_matches_a_comparison_of_all_pairs(spark, bin_rows):
+    chance = random.Random(7)
+
+    def side(size: int) -> list[tuple]:
+        lines = []
+        for number in range(size):
+            start, length = chance.choice([None, *range(40)]), chance.choice([None, -1, 0, 1, 2, 9])
+            end = None if length is None else (start or 0) + length
+            lines.append((number, chance.choice(KEYS), start, end))
+        return lines + lines[:5]
+
+    def meet(a: tuple, b: tuple) -> bool:
+        if None in (*a[1:3], *b[1:3]) or a[1] != b[1] or (a[2] == a[3] and b[2] == b[3]):
+            return False
+        held = [{s} if s == e else set(range(s, 99 if e is None else e)) for *_, s, e in (a, b)]
+        return bool(held[0] & held[1])
+
+    left, right, span = side(150), side(120), Span("start", "end")
+    tables = [frame(spark, "id long, key string, start long, end long", s) for s in (left, right)]
+    joined = overlap_join(tables[0], span, tables[1], span, ["key"], bin_rows)
+    expected = sorted((a[1], a[0], b[0]) for a in left for b in right if meet(a, b))
+    assert rows(joined.select("key", "left.id", "right.id")) == expected
+
+
+def test_a_range_join_spreads_a_hot_key_and_a_span_that_holds_everything(spark, slices, capsys):
+    # A third of the points lie at one instant, and the first span never ends.
+    points = spark.range(60_000).selectExpr("'hot' AS key", "least(id, 40000) AS at")
+    spans = spark.range(20_001).selectExpr(
+        "'hot' AS key", "2 * id AS start", "IF(id > 0, 2 * id + 2, NULL) AS end"
+    )
+    joined = overlap_join(points, Span("at", "at"), spans, Span("start", "end"), ["key"])
+    right = F.count_if(F.expr("right.start IN (0, left.at - left.at % 2)"))
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), right)
+    _, sizes, right_sizes = zip(*tasks.collect())
+    assert sizes == right_sizes and sum(sizes) == 119_998 and max(sizes) < 24_000
+    assert largest_slice_share(slices[0]) < 0.2
+    tasks.explain()
+    assert not re.search("NestedLoop|Cartesian", capsys.readouterr().out)
+
+
+def test_a_survival_curve_gives_the_textbook_figures(spark):
+    # Weeks in remission under mercaptopurine (Freireich et al., 1963).
+    relapsed, censored = [6, 6, 6, 7, 10, 13, 16, 22, 23], [6, 9, 10, 11, 17, 19, 20, 25, 32, 32]
+    lines = [("treated", week, True) for week in relapsed]
+    lines += [("treated", week, False) for week in [*censored, 34, 35]]
+    lines += [("all", 1, True), ("all", 2, True), ("none", 5, False)]
+    table = frame(spark, "arm string, week long, relapsed boolean", lines)
+    found = kaplan_meier(table, ["arm"], "week", "relapsed")
+    rounded = found.withColumns({name: F.round(name, 4) for name in ("survival", "std_error")})
+    assert rows(rounded) == [
+        ("all", 1, 2, 1, 0.5, 0.3536),
+        ("all", 2, 1, 1, 0, None),
+        ("treated", 6, 21, 3, 0.8571, 0.0764),
+        ("treated", 7, 17, 1, 0.8067, 0.0869),
+        ("treated", 10, 15, 1, 0.7529, 0.0963),
+        ("treated", 13, 12, 1, 0.6902, 0.1068),
+        ("treated", 16, 11, 1, 0.6275, 0.1141),
+        ("treated", 22, 7, 1, 0.5378, 0.1282),
+        ("treated", 23, 6, 1, 0.4482, 0.1346),
+    ]
+
+
 def test_merged_spans_match_one_sorted_pass(spark):
     chance, gap = random.Random(4), 5
     starts = [(chance.choice(KEYS[:-1]), chance.randrange(-999, 999)) for _ in range(300)]

@@ -79,12 +79,46 @@ def test_a_trial_that_recruits_twice_meanwhile_counts_once(spark, tmp_path):
     ]
 
 
+def test_a_burst_is_followed_through_the_statuses_of_the_next_ninety_days(spark, tmp_path):
+    changes = [(0, "RECRUITING"), (20, "SUSPENDED"), (107, "TERMINATED")]
+    studies = records("study_id posted_at status", *(("A", day(at), s) for at, s in changes))
+    reports = [("A", day(10), "y"), ("A", day(17), "n"), ("A", day(107), "n"), ("B", day(1), "y")]
+    events = records("study_id reported_at serious", *reports)
+    export = write_export(tmp_path, studies=studies, adverse_events=events)
+    assert rows(timelines.statuses_after_bursts(spark, export)) == [
+        ("A", day(10), day(17), 1, 1, "Recruiting", False, 10),
+        ("A", day(10), day(17), 1, 2, "Suspended", True, 87),
+        ("A", day(107), day(107), 0, 3, "Terminated", False, 90),
+    ]
+
+
+def test_a_trial_without_a_serious_report_counts_only_while_it_is_heard_of(spark, tmp_path):
+    studies = records("study_id posted_at", *((study, day(0)) for study in "ABCD"), ("E", None))
+    events = records(
+        "study_id reported_at serious",
+        ("A", day(-3), "y"),
+        ("A", day(5.9), "y"),
+        ("A", day(8), "y"),
+        ("B", day(7), "n"),
+        ("C", day(30), "y"),
+        ("E", day(1), "y"),
+    )
+    drugs = records("study_id drug_name", *((study, "x") for study in "AABCDE"))
+    export = write_export(tmp_path, studies=studies, adverse_events=events, drugs=drugs)
+    assert rows(timelines.drug_time_to_serious_event(spark, export).drop("std_error")) == [
+        ("X", 5, 3, 1, pytest.approx(2 / 3)),
+        ("X", 30, 1, 1, 0),
+    ]
+
+
 @pytest.mark.parametrize(
     "job",
     [
         timelines.event_status_at_report,
         timelines.drug_trailing_toxicity,
         timelines.concurrent_recruiting_trials,
+        timelines.statuses_after_bursts,
+        timelines.drug_time_to_serious_event,
     ],
 )
 def test_empty_tables_give_an_empty_result(spark, empty_export, job):

@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from toxledger.functions.events import is_high_grade
-from toxledger.functions.times import utc_day
+from toxledger.functions.times import in_micros, utc_day
 from toxledger.functions.vocabulary import STATUS_LABELS, STOPPED_STATUSES
 from toxledger.operators.asof import as_of_join
-from toxledger.operators.intervals import with_overlap_counts
+from toxledger.operators.intervals import merge_spans, with_overlap_counts
 from toxledger.operators.joins import fan_out
-from toxledger.operators.rows import without_nulls
+from toxledger.operators.overlaps import Span, overlap_join
+from toxledger.operators.rows import union_all, without_nulls
+from toxledger.operators.survival import kaplan_meier
 from toxledger.operators.trailing import Frame, trailing_sums
 from toxledger.sources.scratch import materialize
 
@@ -20,6 +22,11 @@ TRAILING_DAYS = 365
 # How far before or after a report a stop may lie to count as related to it.
 STOP_REACH = timedelta(days=90)
 
+# The longest pause within a burst of reports.
+BURST_GAP = timedelta(days=7)
+
+_DAY_MICROS = in_micros(timedelta(days=1))
+
 
 def with_status_at_report(events: DataFrame, records: DataFrame) -> DataFrame:
     """Add to each event its study's newest registry record at ``reported_at``, if it had one.
@@ -89,3 +96,71 @@ def recruiting_competition(drug_studies: DataFrame, history: DataFrame) -> DataF
     per_drug = materialize(fan_out(periods, drug_studies, "study_id").select(*columns))
     counted = with_overlap_counts(per_drug, ["drug_name"], "study_id", "valid_from", "valid_to")
     return counted.toDF(*columns, "overlapping_trials", "trials_at_start")
+
+
+def report_sizes(events: DataFrame) -> DataFrame:
+    """The rows and serious rows of each *report*: the events of one study at one instant."""
+    reports = without_nulls(events, "study_id", "reported_at").groupBy("study_id", "reported_at")
+    serious = F.count_if("is_serious").alias("serious_rows")
+    return reports.agg(F.count("*").alias("event_rows"), serious)
+
+
+def group_into_bursts(events: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:
+    """Each study's runs of reports in which none follows the last by more than ``gap``."""
+    ends = "reported_at AS burst_start", "reported_at AS burst_end"
+    counts = "1L AS num_reports", "event_rows", "serious_rows"
+    single = report_sizes(events).selectExpr("study_id", *ends, *counts)
+    return merge_spans(single, ["study_id"], "burst_start", "burst_end", gap)
+
+
+def burst_statuses(
+    bursts: DataFrame, history: DataFrame, follow_up: timedelta = STOP_REACH
+) -> DataFrame:
+    """Pair each burst with its study's status periods from its start until ``follow_up`` after it.
+
+    ``overlap_days`` is how much of that time the period takes. Its status ``is_new`` if it was
+    posted only after the burst had begun.
+    """
+    until = F.timestamp_micros(F.unix_micros("burst_end") + in_micros(follow_up))
+    watched = bursts.withColumn("until", until), Span("burst_start", "until")
+    pairs = overlap_join(*watched, history, Span("valid_from", "valid_to"), ["study_id"])
+    first, last = F.greatest("burst_start", "valid_from"), F.least("until", "valid_to")
+    return pairs.select("study_id", "left.*", "right.*").select(
+        "study_id",
+        "burst_start",
+        "burst_end",
+        "serious_rows",
+        "period_no",
+        "current_status",
+        (F.col("valid_from") > F.col("burst_start")).alias("is_new"),
+        ((F.unix_micros(last) - F.unix_micros(first)) / _DAY_MICROS).alias("overlap_days"),
+    )
+
+
+def serious_event_follow_up(records: DataFrame, events: DataFrame) -> DataFrame:
+    """The whole ``days`` from each study's first posting to its next serious report.
+
+    Unless it ``had_event``, they run to the last posting or report that was heard of it.
+    """
+    postings = records.selectExpr("study_id", "posted_at", "posted_at AS heard_at")
+    reports = materialize(report_sizes(events))
+    signs = union_all([postings, reports.selectExpr("study_id", "reported_at AS heard_at")])
+    watched = signs.groupBy("study_id").agg(
+        F.min("posted_at").alias("since"), F.max("heard_at").alias("heard_at")
+    )
+    watched = materialize(without_nulls(watched))
+    serious = reports.where("serious_rows > 0").select("study_id", "reported_at")
+    joined = as_of_join(
+        watched, "since", serious, "reported_at", ["study_id"], ["reported_at"], "forward"
+    )
+    length = F.unix_micros(F.coalesce("record.reported_at", "heard_at")) - F.unix_micros("since")
+    days = F.call_function("div", length, F.lit(_DAY_MICROS)).alias("days")
+    return joined.select("study_id", days, F.isnotnull("record").alias("had_event"))
+
+
+def event_free_curves(drug_studies: DataFrame, follow_up: DataFrame) -> DataFrame:
+    """For each drug, how the share of its trials without an event falls with the ``days``."""
+    trials = fan_out(follow_up, drug_studies, "study_id")
+    names = "trials_at_risk", "trials_with_event", "event_free_share", "std_error"
+    curves = kaplan_meier(trials, ["drug_name"], "days", "had_event")
+    return curves.toDF("drug_name", "days", *names)

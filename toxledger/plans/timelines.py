@@ -30,3 +30,28 @@ def concurrent_recruiting_trials(spark: SparkSession, data_dir: str) -> DataFram
     """For each recruiting trial, how many others of the same drug compete for participants."""
     data = TrialData(spark, data_dir)
     return timelines.recruiting_competition(data.drug_studies, status_history(data.study_records))
+
+
+def reporting_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each study's bursts of reports in one batch, to backfill or check the stream of them."""
+    return timelines.group_into_bursts(TrialData(spark, data_dir).events)
+
+
+def statuses_after_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statuses that a study went through during each burst of reports and 90 days after it.
+
+    This shows the bursts of serious reports upon which a trial was suspended or just went on.
+    """
+    data = TrialData(spark, data_dir)
+    bursts = timelines.group_into_bursts(data.events)
+    return timelines.burst_statuses(bursts, status_history(data.study_records))
+
+
+def drug_time_to_serious_event(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each drug's Kaplan-Meier curve of the days from a trial's posting to a serious report.
+
+    A plain share would flatter new drugs, whose trials have had no time to report anything.
+    """
+    data = TrialData(spark, data_dir)
+    follow_up = timelines.serious_event_follow_up(data.study_records, data.events)
+    return timelines.event_free_curves(data.drug_studies, follow_up)

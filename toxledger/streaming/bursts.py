@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructField, StructType
 
+from toxledger.analytics.timelines import BURST_GAP, report_sizes
 from toxledger.clinical.events import clean_events
 from toxledger.functions.times import in_micros
 from toxledger.operators.intervals import merge_spans
@@ -22,8 +23,7 @@ from toxledger.sources.versioned import AppendTable, TallyTable
 from toxledger.sources.workspace import Workspace
 from toxledger.streaming.job import StreamJob
 
-# The longest pause within a burst, and how far behind the newest report another is still timely.
-BURST_GAP = timedelta(days=7)
+# How far behind the newest report another is still timely.
 ALLOWED_DELAY = timedelta(days=30)
 
 _REPORT = ["study_id", "reported_at"]
@@ -78,9 +78,7 @@ class ReportingBursts(StreamJob):
 
     def _as_reports(self, events: DataFrame) -> DataFrame:
         """The rows of a report may come in several batches, but it counts only in the first."""
-        reports = events.groupBy(*_REPORT).agg(
-            F.count("*").alias("event_rows"), F.count_if("is_serious").alias("serious_rows")
-        )
+        reports = report_sizes(events)
         seen = reports.select(*_REPORT).limit(0)
         if self._reports.exists():
             time = F.unix_micros("reported_at")
