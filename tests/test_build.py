@@ -22,6 +22,7 @@ from tests.support import (
 from toxledger.clinical import gold
 from toxledger.clinical.data import TrialData
 from toxledger.plans import build, figures, intake, publishing, stages
+from toxledger.sources.fields import BUILD_FIELDS
 from toxledger.sources.tables import MissingTableError
 from toxledger.sources.workspace import Workspace
 from toxledger.sql_definitions import definition
@@ -167,6 +168,17 @@ def test_every_stage_reports_its_figures(spark, built):
     } <= set(rows(stored))
 
 
+def test_every_field_names_its_column_with_the_rows_that_this_fills(spark, example, built):
+    expected = [
+        (table, field, field, *counts)
+        for table, fields in BUILD_FIELDS.items()
+        for field in fields
+        for counts in rows(run_sql(f"SELECT count({field}), count(*) FROM {table}", example))
+    ]
+    assert len(expected) == 26
+    assert rows(Workspace(spark, built).load("field_sources")) == sorted(expected)
+
+
 def test_a_field_without_a_column_is_warned_of_and_any_landed_table_is_profiled(
     spark, tmp_path, caplog
 ):

@@ -55,8 +55,9 @@ def test_events_are_scanned_twice_and_conditions_once(spark, small_export, final
 def test_the_rollup_sorts_only_the_rows_that_hold_a_first_value(spark, small_export, final_plan):
     trials = stages.enrich_drug_trials(spark, small_export)
     with settings(spark, LARGE_TABLES):
-        plan = final_plan(roll_up(trials, ["ae_frequency_data"]))
-    below_sort = plan.partition("partial_min_by(ae_frequency_data")[2]
+        plan = final_plan(roll_up(trials, ["ae_frequency_data", "adverse_event_names"]))
+    assert not re.search(r"hashpartitioning\([^)]*(adverse_event_names|ae_frequency_data)", plan)
+    below_sort = plan.partition("partial_collect_list(")[2]
     assert "LeftSemi" in below_sort
     assert "Sort " not in below_sort.partition("LeftSemi")[2]
 

@@ -7,13 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from toxledger.functions.dosage import dose_range
-from toxledger.operators.ordered import (
-    ListRule,
-    commonest,
-    distinct_lists,
-    first_non_null,
-    first_seen,
-)
+from toxledger.operators.ordered import ListRule, commonest, distinct_lists
 from toxledger.sources.scratch import materialize
 
 DRUG = "drug_name_clean"
@@ -136,23 +130,27 @@ def roll_up(trials: DataFrame, columns: Sequence[str] | None = None) -> DataFram
         rule.function(rule.source).alias(name) for name, rule in rules_of(Aggregate).items()
     ]
     drugs = trials.groupBy(DRUG).agg(F.count("*"), *aggregates)
-    if firsts := rules_of(First):
-        drugs = drugs.join(_first_values(trials, firsts), DRUG, "left")
-    if lists := rules_of(ListRule):
-        drugs = drugs.join(distinct_lists(trials, DRUG, lists, "row_no", "; "), DRUG, "left")
+    if ordered := rules_of(First) | rules_of(ListRule):
+        drugs = drugs.join(_earliest_values(trials, ordered), DRUG, "left")
     for name, rule in rules_of(OwnPass).items():
         values = rule.per_drug(trials, rule.source).withColumnRenamed(rule.source, name)
         drugs = drugs.join(values, DRUG, "left")
     return drugs.select(F.col(DRUG).alias("drug_name"), *columns)
 
 
-def _first_values(trials: DataFrame, rules: dict[str, First]) -> DataFrame:
-    """Aggregating text makes Spark sort it, so the few rows that matter are picked by number."""
-    earliest = F.array(*(first_seen(rule.source, "row_no") for rule in rules.values()))
-    per_drug = trials.groupBy(DRUG).agg(F.array_distinct(earliest).alias("rows"))
-    winners = per_drug.select(F.explode("rows").alias("row_no")).hint("shuffle_hash")
-    values = (first_non_null(rule.source, "row_no").alias(name) for name, rule in rules.items())
-    return trials.join(winners, "row_no", "left_semi").groupBy(DRUG).agg(*values)
+def _earliest_values(trials: DataFrame, rules: dict[str, First | ListRule]) -> DataFrame:
+    """First values and lists share one search for the few rows that hold them."""
+
+    def as_list(rule: First | ListRule) -> ListRule:
+        return ListRule(rule.source, 1) if isinstance(rule, First) else rule
+
+    def shown(name: str) -> Column:
+        if isinstance(rules[name], First):
+            return F.get(name, 0)
+        return F.when(F.size(name) > 0, F.array_join(F.col(name).cast("array<string>"), "; "))
+
+    lists = distinct_lists(trials, DRUG, {name: as_list(rules[name]) for name in rules}, "row_no")
+    return lists.withColumns({name: shown(name) for name in rules})
 
 
 def roll_up_computed(trials: DataFrame, columns: Sequence[str] = tuple(RULES)) -> DataFrame:

@@ -77,21 +77,33 @@ def list_seen_values(
     return listed.join(counted, list(by), "left")
 
 
-def distinct_lists(
-    df: DataFrame, key: str, rules: Mapping[str, ListRule], order: str, separator: str
-) -> DataFrame:
-    """One text column per rule, for all rules in a single pass. A list without values is null."""
-    cells = F.array(*(F.col(rule.source).cast("string") for rule in rules.values()))
-    long = df.select(key, order, F.posexplode(cells).alias("_rule", "_value"))
-    longest = max(rule.cap for rule in rules.values())
-    lists = first_distinct(without_nulls(long, "_value"), [key, "_rule"], "_value", order, longest)
-
-    cap = F.lit([rule.cap for rule in rules.values()])[F.col("_rule")]
-    text = F.array_join(F.slice("values", 1, cap), separator)
-    texts = lists.groupBy(key).agg(
-        F.map_from_entries(F.collect_list(F.struct("_rule", text))).alias("_texts")
-    )
-    return texts.select(key, *(F.col("_texts")[i].alias(name) for i, name in enumerate(rules)))
+def distinct_lists(df: DataFrame, key: str, rules: Mapping[str, ListRule], order: str) -> DataFrame:
+    """An array of non-null values per rule, for each ``key`` that has any. ``order`` is unique.
+
+    Values are ranked by their 64-bit hashes, so no text is a shuffle key or gets sorted. Only the
+    rows that hold a winner are fetched, and a key has no more of these than the caps add up to.
+    """
+    sources = dict.fromkeys(rule.source for rule in rules.values())
+    winners = _winning_rows(df, key, list(rules.values()), order).hint("shuffle_hash")
+    fetched = df.join(winners, order, "left_semi").repartition(key).groupBy(key)
+    in_order = collect_in_order(F.struct(*sources), F.col(order)).alias("_rows")
+
+    def listed(rule: ListRule) -> Column:
+        return F.slice(F.array_compact(F.array_distinct(F.col("_rows")[rule.source])), 1, rule.cap)
+
+    return fetched.agg(in_order).select(key, *(listed(rules[name]).alias(name) for name in rules))
+
+
+def _winning_rows(df: DataFrame, key: str, rules: Sequence[ListRule], order: str) -> DataFrame:
+    def mark(rule: ListRule) -> Column:
+        # A list of one value need not tell values apart.
+        return F.when(F.isnotnull(rule.source), F.xxhash64(rule.source) if rule.cap > 1 else 0)
+
+    marks = df.select(key, order, F.posexplode(F.array(*map(mark, rules))).alias("_rule", "_mark"))
+    by_value = without_nulls(marks, key, "_mark").groupBy(key, "_rule", "_mark")
+    caps, seen = [rule.cap for rule in rules], by_value.agg(F.min(order).alias(order))
+    ranked = top_per_group(seen, [key, "_rule"], [order], max(caps), "_position")
+    return ranked.where(F.col("_position") <= F.lit(caps)[F.col("_rule")]).select(order).distinct()
 
 
 def commonest(df: DataFrame, by: Sequence[str], value: str, ties: str | None = None) -> DataFrame:
