@@ -32,7 +32,7 @@ from toxledger.sources.scratch import materialize
 _DOCUMENT_WEIGHT = 200
 _SMALL_CELL_WEIGHT = 10_000
 
-# A party that asks and fills more blocks than this is a crowd.
+# A party that asks and would fill more blocks of the greatest weight than this is a crowd.
 _CROWD_BLOCKS = 2
 
 _LINKS = "component long, merged long"
@@ -73,7 +73,7 @@ def near_duplicate_groups(
     within_families = smallest_reachable(_link_families(sets, min_percent))
     placed = _relabeled(candidates.withColumn("component", F.col("doc_id")), within_families)
     unsettled = materialize(_with_rare_shingles(materialize(_unsettled(placed)), sets, min_percent))
-    links = _link_unsettled(unsettled, sets, min_percent, min(cell_weight, _even_share(unsettled)))
+    links = _link_unsettled(unsettled, sets, min_percent, cell_weight)
 
     groups = lookup(signed.drop("halves"), firsts, "fingerprint")
     groups = groups.withColumn("component", F.coalesce("original", "doc_id"))
@@ -169,11 +169,12 @@ def _with_rare_shingles(unsettled: DataFrame, sets: DataFrame, min_percent: int)
 
 
 def _link_unsettled(
-    unsettled: DataFrame, sets: DataFrame, min_percent: int, weight: float
+    unsettled: DataFrame, sets: DataFrame, min_percent: int, cell_weight: int
 ) -> DataFrame:
     """All links between the components that the families have left."""
     sets = sets.select("doc_id", "halves", "shingles")
-    crowded = F.col("asks") & (F.col("parts") > _CROWD_BLOCKS)
+    weight = min(cell_weight, _even_share(unsettled))
+    crowded = F.col("asks") & (F.col("parts") * weight > _CROWD_BLOCKS * cell_weight)
     dealt = materialize(_dealt(unsettled, "party", weight).withColumn("crowded", crowded))
     links = _link_blocks(materialize(_blocks(dealt, sets)), min_percent)
     crowd = dealt.where("crowded").withColumn("weight", _weight())
