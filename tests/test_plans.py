@@ -45,10 +45,15 @@ def test_the_drug_trial_table_needs_no_python_and_no_nested_loops(spark, small_e
     assert not re.search("Python|CartesianProduct|NestedLoop", plan)
 
 
-def test_events_are_scanned_twice_and_conditions_once(spark, small_export, final_plan):
+def test_event_scans_are_narrow_and_conditions_are_read_once(spark, small_export, final_plan):
     plan = final_plan(stages.enriched_rows(TrialData(spark, small_export)))
     scans = re.findall(r"FileScan parquet \[(.*?)\]", plan)
-    assert sum("adverse_event_name" in scan or "severity" in scan for scan in scans) == 2
+    read = (re.findall("adverse_event_name|severity|num_affected|serious", scan) for scan in scans)
+    assert sorted(filter(None, read)) == [
+        ["adverse_event_name"],
+        ["adverse_event_name", "severity", "num_affected"],
+        ["severity", "serious"],
+    ]
     assert sum("condition_" in scan for scan in scans) == 1
 
 
@@ -59,7 +64,8 @@ def test_the_rollup_sorts_only_the_rows_that_hold_a_first_value(spark, small_exp
     assert not re.search(r"hashpartitioning\([^)]*(adverse_event_names|ae_frequency_data)", plan)
     below_sort = plan.partition("partial_collect_list(")[2]
     assert "LeftSemi" in below_sort
-    assert "Sort " not in below_sort.partition("LeftSemi")[2]
+    side_with_texts, _, scanned = below_sort.partition("LeftSemi")[2].partition("FileScan")
+    assert "Sort " not in side_with_texts and "ae_frequency_data" in scanned
 
 
 def test_scans_read_only_the_columns_in_use(spark, small_export, final_plan):

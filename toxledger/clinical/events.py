@@ -12,14 +12,8 @@ from toxledger.functions.events import (
 )
 from toxledger.functions.numbers import plain_decimal, to_number, whole_digits, whole_part
 from toxledger.functions.text import blank_to_null
-from toxledger.operators.ordered import (
-    collect_in_order,
-    first_distinct,
-    first_seen,
-    list_seen_values,
-    top_per_group,
-)
-from toxledger.operators.rows import filter_computed, shared_whole, without_nulls
+from toxledger.operators.ordered import collect_in_order, first_distinct, top_per_group
+from toxledger.operators.rows import filter_computed, without_nulls
 from toxledger.sources.fields import EVENT_FIELDS, Fields
 
 CLEAN_EVENT_COLUMNS = (
@@ -84,11 +78,7 @@ def with_faults(raw: DataFrame) -> DataFrame:
 
 def event_names(events: DataFrame, order: str = "row_no", cap: int = LISTED_NAMES) -> DataFrame:
     """Each study's first event names, and the number of all its distinct ones."""
-    return _name_columns(first_distinct(events, ["study_id"], "ae_name_clean", order, cap))
-
-
-def _name_columns(listed: DataFrame) -> DataFrame:
-    return listed.select(
+    return first_distinct(events, ["study_id"], "ae_name_clean", order, cap).select(
         "study_id",
         F.array_join("values", "; ").alias("adverse_event_names"),
         F.col("distinct_count").alias("ae_count"),
@@ -134,10 +124,7 @@ def severity_summary(events: DataFrame) -> DataFrame:
     grades. Grades such as 2 and 2.5 share a key, which shows the count of the highest of them.
     """
     by_grade = without_nulls(events, "study_id").groupBy("study_id", "severity_grade")
-    return _severity_columns(by_grade.agg(F.count("*").alias("rows"), _serious_count()))
-
-
-def _severity_columns(grades: DataFrame) -> DataFrame:
+    grades = by_grade.agg(F.count("*").alias("rows"), _serious_count())
     grade, whole_grade = F.col("severity_grade"), F.col("whole_grade")
     serious_count = F.sum("serious_ae_count").alias("serious_ae_count")
     by_key = grades.groupBy("study_id", whole_part(grade).alias("whole_grade"))
@@ -156,27 +143,13 @@ def _severity_columns(grades: DataFrame) -> DataFrame:
 def study_events(events: DataFrame) -> DataFrame:
     """All six event columns of each study.
 
-    Names and grades come from one scan, in which each row counts once under its name and once under
-    its grade. The top events take a second. Spark skips the parts that a reader does not select.
+    Names, top events and grades each scan only their own columns, which is faster than doubling the
+    rows of a shared scan. Spark skips the parts that a reader does not select.
     """
-    facets = without_nulls(events, "study_id").selectExpr(
-        "study_id",
-        "row_no",
-        """stack(2, ae_name_clean, NULL, NULL, NULL, severity_grade, is_serious)
-            AS (ae_name_clean, severity_grade, is_serious)""",
-    )
-    tallies = shared_whole(
-        facets.groupBy("study_id", "ae_name_clean", "severity_grade").agg(
-            first_seen("ae_name_clean", "row_no").alias("seen_at"),
-            F.count("*").alias("rows"),
-            _serious_count(),
-        )
-    )
-    names = list_seen_values(tallies, ["study_id"], "ae_name_clean", "seen_at", LISTED_NAMES)
     return (
-        _name_columns(names)
+        event_names(events)
         .join(top_events(events), "study_id", "left")
-        .join(_severity_columns(tallies), "study_id", "left")
+        .join(severity_summary(events), "study_id", "left")
     )
 
 

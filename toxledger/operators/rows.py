@@ -44,12 +44,3 @@ def require_computed(df: DataFrame, text: str) -> DataFrame:
     which repeats the work and stops Spark from sharing one scan between the branches of a plan.
     """
     return filter_computed(df, F.col(text).isNotNull()).fillna({text: ""})
-
-
-def shared_whole(df: DataFrame) -> DataFrame:
-    """The same rows, for an aggregate that several branches of one plan read.
-
-    Each branch would prune the aggregate to its own columns, and Spark reuses only identical
-    shuffles. It cannot see through a generator, so the input is scanned and shuffled once.
-    """
-    return df.select(F.stack(F.lit(1), *df.columns).alias(*df.columns))
