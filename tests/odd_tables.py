@@ -259,7 +259,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
                 80,
                 study_id=STUDY_IDS,
                 drug=["Brand"],
-                name=DRUG_NAMES,
+                name=lambda: rng.choice(DRUG_NAMES) or None,
                 rxnorm_name=IDENTIFIERS,
                 db_id=IDENTIFIERS,
                 moa=TEXTS,
