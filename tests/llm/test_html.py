@@ -175,3 +175,43 @@ def test_decoding_finds_the_best_consistent_choice():
             == {node for node, chosen in enumerate(choice) if chosen and not texts[node]}
         ]
         assert best_subtrees(parents, odds, texts) == max(consistent, key=np.array(odds).dot)
+
+
+# These layouts were written after the model was fixed. To stay a fair measure, they must not guide
+# changes to its features or training pages.
+UNSEEN_LAYOUTS = [
+    f"""<div id=page><div id=branding><a href=/>Daily</a></div><div id=access>{MENU}</div>
+        <div id=primary><div class="hentry type-post">{ARTICLE}</div><div id=respond>{REMARK}</div>
+        </div><div id=secondary class=widget-area>{MENU}</div><div id=colophon>Daily</div></div>""",
+    f"""<div class="navbar fixed-top">{MENU}</div><div class=container><div class=row><div
+        class=col-md-8>{ARTICLE}</div><div class=col-md-4><h4>Old</h4>{MENU}</div></div></div>""",
+    f"""<div role=banner>Daily</div><div role=navigation>{MENU}</div><div role=main>{ARTICLE}</div>
+        <div role=complementary>{REMARK}</div><div role=contentinfo>{REMARK}</div>""",
+    f"""<header class="flex p-4">{MENU}</header><main class="mx-auto max-w-2xl"><div class="prose
+        dark:prose-invert">{ARTICLE}</div></main><footer class="text-sm">{REMARK}</footer>""",
+    f"""<nav class=toc>{MENU}</nav><div class=document><div class=body><section id=flood>{ARTICLE}
+        </section></div></div><div class=prev-next><a href=/1>Back</a> <a href=/3>Next</a></div>""",
+    f"""<form id=everything><div id=header>{MENU}</div><div id=mainContent>{ARTICLE}</div>
+        <div id=footer>{REMARK}</div></form>""",
+    f"""<nav>{MENU}</nav><div class=hero><h1>Flood</h1></div><div itemprop=articleBody><p>{FIRST}
+        <p>No.<p>{SECOND}</div><div class=newsletter-signup>{REMARK}</div>""",
+    f"""<main><ol class=breadcrumb><li><a href=/>Home</a><li>Flood news</ol><article>{ARTICLE}<div
+        class=share-buttons>{MENU}</div></article><section class=related-posts><h2>More</h2>{LINKS}
+        </section></main><dialog open>{REMARK}</dialog>""",
+    f"""<div class=kopf>{MENU}</div><div class=inhalt>{ARTICLE}</div><div class=fuss>
+        <a href=/i>Impressum</a> | <a href=/d>Datenschutz</a></div>""",
+    f"""<div id=app><div class=css-1x9>{MENU}</div><div class=css-7q2><div class=css-k3p>{ARTICLE}
+        </div></div><div class=css-0zz><a href=/t>Terms</a></div></div>""",
+    f"""<article><h1>Flood</h1><p>{FIRST}</p><aside class=promo>{REMARK}</aside><p>No.</p><div
+        id=ad-slot-2>Advertisement</div><p>{SECOND}</p></article><div id=disqus_thread>{REMARK}""",
+    f"<center>{MENU}</center><hr>{ARTICLE}<hr><address>Last changed in May</address>",
+]
+
+
+def test_hand_written_layouts_that_did_not_guide_the_model(record_property):
+    wanted = {"Flood", FIRST, "No.", SECOND}
+    found = [set(text.splitlines()) for text in main_texts(UNSEEN_LAYOUTS, layout_model())]
+    hits = sum(len(blocks & wanted) for blocks in found)
+    precision, recall = hits / sum(map(len, found)), hits / (len(wanted) * len(found))
+    record_property("exact pages, precision and recall", (found.count(wanted), precision, recall))
+    assert min(precision, recall) >= 0.9

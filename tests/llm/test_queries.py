@@ -93,7 +93,9 @@ def test_odd_tables_have_defined_results(spark, tmp_path):
     assert of(1, queries.repeated_bytes) == (0, 0, 0, NOTHING)
     assert of(1, queries.repeated_passages) == (0, 0, NOTHING)
     assert of(1, queries.embedding_duplicates) == (0, 1, True)
-    assert rows(results[queries.benchmark_search].drop("score")) == [(None, 1, 3), (None, 2, 2)]
+    # The long text holds most words of the item many times, and so outranks the item's own copy.
+    ranked = [(None, 1, 2, 4_769_130_912), (None, 2, 3, 3_453_625_735)]
+    assert rows(results[queries.benchmark_search]) == ranked
     assert of(2, queries.page_texts)[1] == " ".join(long.split())
     assert of(2, queries.token_round_trip)[2] == sha256(long.encode()).hexdigest()
     assert of(2, queries.language_model_scores)[1] == 150_001
