@@ -1,12 +1,16 @@
 import os
+from itertools import count
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tests.odd_tables import odd_tables
-from tests.support import write_export
+from tests.support import arrow_table, write_export
 from toxledger.session import get_session
+from toxledger.streaming.job import read_inbox
 
 
 @pytest.fixture(scope="session")
@@ -50,3 +54,21 @@ def odd_export(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_export(tmp_path_factory) -> str:
     return write_export(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Put a file into the inbox of each table that has lines, and start the job anew."""
+    numbers = count()
+
+    def run(job, **tables: list[dict]) -> None:
+        streams = []
+        for name, lines in tables.items():
+            table, inbox = arrow_table(name, lines), tmp_path / name
+            inbox.mkdir(exist_ok=True)
+            if lines:
+                pq.write_table(table, inbox / f"{next(numbers)}.parquet")
+            streams.append(read_inbox(spark, str(inbox), from_arrow_schema(table.schema)))
+        job.catch_up(*streams)
+
+    return run

@@ -3,18 +3,15 @@
 import random
 from collections import defaultdict
 from datetime import UTC, datetime, timedelta
-from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from tests.support import arrow_table, forget_commit, frame, records, rows
+from tests.support import forget_commit, frame, records, rows
 from toxledger.sources.scratch import materialize
 from toxledger.sources.versioned import KeyedTable
 from toxledger.sources.workspace import Workspace
 from toxledger.streaming.bursts import ReportingBursts
-from toxledger.streaming.job import read_inbox
 from toxledger.streaming.monitoring import SequentialSafetyTest, SeriousEventsNearStops
 
 TICK = timedelta(microseconds=1)
@@ -29,24 +26,6 @@ def workspace(spark, tmp_path) -> Workspace:
     return Workspace(spark, tmp_path)
 
 
-@pytest.fixture
-def deliver(spark, tmp_path):
-    """Put a file into the inbox of each table that has lines, and start the job anew."""
-    numbers = count()
-
-    def run(job, **tables: list[dict]) -> None:
-        streams = []
-        for name, lines in tables.items():
-            table, inbox = arrow_table(name, lines), tmp_path / name
-            inbox.mkdir(exist_ok=True)
-            if lines:
-                pq.write_table(table, inbox / f"{next(numbers)}.parquet")
-            streams.append(read_inbox(spark, str(inbox), from_arrow_schema(table.schema)))
-        job.catch_up(*streams)
-
-    return run
-
-
 def plain_bursts(events: list[dict]) -> list[tuple]:
     bursts = []
     lines = ((event["study_id"], event["reported_at"], event["serious"]) for event in events)

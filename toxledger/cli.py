@@ -23,7 +23,7 @@ from toxledger.sources.records import land_records
 from toxledger.sources.scratch import materialize
 from toxledger.sources.tables import ALL_TABLES, PRIORITY_TABLES, RULES_TABLE, MissingTableError
 from toxledger.sources.workspace import Workspace
-from toxledger.streaming import bursts, events, monitoring, studies
+from toxledger.streaming import bursts, deadlines, events, monitoring, studies
 from toxledger.streaming.job import read_inbox
 
 # Each stream's raw tables, and how to set it up from a workspace and the static tables.
@@ -50,6 +50,12 @@ STREAMS = {
         "studies",
         lambda out, _: monitoring.SeriousEventsNearStops(out),
     ),
+    "overdue_records": ("studies", lambda out, _: deadlines.OverdueRecords(out)),
+    "stops_after_reports": (
+        "adverse_events",
+        "studies",
+        lambda out, _: deadlines.StopsAfterReports(out),
+    ),
 }
 
 

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from toxledger.analytics import timelines
+from toxledger.analytics import deadlines, timelines
 from toxledger.clinical.data import TrialData
 from toxledger.clinical.updates import status_history
+from toxledger.sources.scratch import materialize
 
 
 def event_status_at_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +56,25 @@ def drug_time_to_serious_event(spark: SparkSession, data_dir: str) -> DataFrame:
     data = TrialData(spark, data_dir)
     follow_up = timelines.serious_event_follow_up(data.study_records, data.events)
     return timelines.event_free_curves(data.drug_studies, follow_up)
+
+
+def overdue_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that call a trial ongoing and were not renewed within a year.
+
+    Such a trial may have ended without saying so, and its status should not be trusted.
+    """
+    postings = deadlines.postings(TrialData(spark, data_dir).study_records)
+    days = materialize(deadlines.as_days(postings))
+    return deadlines.overdue(days, deadlines.first_open_day(days, deadlines.POSTINGS))
+
+
+def stops_after_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day with serious reports and the stops of its trial within 90 days, or that none came.
+
+    A report that is too recent for that to be known is left out, so it does not pass for harmless.
+    """
+    data = TrialData(spark, data_dir)
+    feeds = deadlines.reports_and_stops(data.events, data.study_records)
+    days = materialize(deadlines.as_days(feeds))
+    open_from = deadlines.first_open_day(days, deadlines.REPORTS, deadlines.STOPS)
+    return deadlines.stops_in_reach(days, open_from)
