@@ -77,6 +77,13 @@ def test_bursts_equal_one_pass_despite_late_rows_and_a_replay(workspace, deliver
     assert job.sessions.open_bursts().count() < job.result().count() / 4
 
 
+def test_a_report_from_before_1970_counts_even_in_the_first_batch(workspace, deliver):
+    job, lines = ReportingBursts(workspace), [("A", day(-40_000), "yes"), ("A", day(0), "no")]
+    events = records("study_id reported_at serious", *lines)
+    deliver(job, adverse_events=events)
+    assert rows(job.result()) == plain_bursts(events)
+
+
 def plain_alarms(events: list[dict], listed: list[tuple]) -> list[tuple]:
     scores, seen, alarms = defaultdict(int), defaultdict(int), defaultdict(list)
     for event in (event for event in events if event["severity"].isdigit()):

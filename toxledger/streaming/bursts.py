@@ -34,9 +34,9 @@ _BURST = ("study_id", "burst_start", "burst_end", *_COUNTS)
 class ReportingBursts(StreamJob):
     """Group each study's reports into bursts, in which none follows the last by more than ``gap``.
 
-    A row is late if it lies more than ``delay`` before the newest of all earlier batches. Late rows
-    are kept aside and count all the same, so they may extend closed bursts or join two of them.
-    Rows without a study or a time are ignored.
+    A row is late if it lies more than ``delay`` before the newest of all earlier batches, or before
+    1970. Late rows are kept aside and count all the same, so they may extend closed bursts or join
+    two of them. Rows without a study or a time are ignored.
     """
 
     name = "reporting_bursts"
@@ -74,7 +74,8 @@ class ReportingBursts(StreamJob):
     def _is_late(self) -> Column:
         time = F.unix_micros("reported_at")
         newest = self._clock.read().select(time).first()[0] if self._clock.exists() else None
-        return F.lit(False) if newest is None else time < newest - in_micros(self._delay)
+        # Spark's watermark starts at 1970, and would drop older rows from the first batch on.
+        return time < max(0, (newest or 0) - in_micros(self._delay))
 
     def _as_reports(self, events: DataFrame) -> DataFrame:
         """The rows of a report may come in several batches, but it counts only in the first."""
