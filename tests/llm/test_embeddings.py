@@ -2,7 +2,8 @@
 
 import math
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -149,6 +150,19 @@ def test_members_of_a_bucket_face_each_other_once_except_in_its_main_clique(spar
     assert sorted(tuple(row.pair) for row in found) == [*expected, (50, 51)]
 
 
+@given(
+    st.lists(st.tuples(st.sampled_from(["a", "", None]), st.sampled_from([0, None]))),
+    st.lists(st.integers(0, 12)),
+)
+def test_groups_are_whole_wherever_the_batches_end(keys, cuts):
+    schema = pa.schema({"name": pa.string(), "number": pa.int32(), "place": pa.list_(pa.int64())})
+    lines = [dict(zip(schema.names, (*key, [place]))) for place, key in enumerate(keys)]
+    whole = pa.RecordBatch.from_pylist(lines, schema)
+    batches = (whole[start:stop] for start, stop in pairwise([0, *sorted(cuts), None]))
+    found = [group.to_pylist() for group in meetings.whole_groups(batches, ["name", "number"])]
+    assert found == [list(run) for _, run in groupby(lines, itemgetter("name", "number"))]
+
+
 @given(st.lists(st.integers(0, 30), min_size=12, max_size=12), st.lists(st.integers(0, 143)))
 def test_least_connected_labels(labels, links):
     expected, pairs = list(labels), [divmod(link, 12) for link in links]

@@ -30,7 +30,8 @@ def verified_links(
     pivots, min_shared, min_cosine = len(index.pivots), index.min_shared, index.min_cosine
 
     def retrieve(rows: pa.Table, hosts: int) -> pa.Table:
-        return rows.take(np.union1d(*_candidates(rows, hosts, pivots, min_shared)))
+        left, right = _candidates(rows, hosts, pivots, min_shared)
+        return rows.take(np.union1d(left, right)) if len(left) else rows[:0]
 
     def verify(rows: pa.Table, hosts: int) -> pa.Table:
         left, right = _candidates(rows, hosts, pivots, min_shared)
@@ -45,15 +46,21 @@ def verified_links(
 
 
 def _postings(points: DataFrame, block_size: int) -> DataFrame:
-    """The entries of all lists that have something to compare, with the sizes of their lists."""
+    """The entries of all lists, with the sizes of these. A long list of one clique is left out.
+
+    A list that fits into a block is taken to fill it, so only the long lists are looked up. Spark
+    broadcasts their stored table while its size allows, and otherwise joins by a shuffle.
+    """
     posted = F.sort_array(F.slice("nearest", 1, POSTED))
     # The highest pivot cannot be the lower of two shared ones.
     first = F.explode(F.slice(posted, 1, POSTED - 1)).alias("first")
     whole = points.select("scope", "vec_id", "nearest", "weight", "leader", "clique", first)
     whole = whole.withColumn("second", F.lit(None).cast("int"))
-    sizes = materialize(meetings.bucket_sizes(whole, _LIST, F.lit(1)))
+    sizes = meetings.all_bucket_sizes(whole, _LIST, F.lit(1)).drop("parties")
+    sizes = materialize(sizes.where(F.col("total") > block_size))
+    sized = lookup(whole, sizes, *_LIST).fillna(block_size, ["total", "strays"])
+    entries = sized.where(F.col("strays").between(1, block_size))
     overfull = F.col("strays") > block_size
-    entries = meetings.with_sizes(whole, sizes.where(~overfull), _LIST)
     if sizes.where(overfull).isEmpty():
         return entries
 
@@ -71,17 +78,19 @@ def _candidates(
     nearest = rows["nearest"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
     start = hosts % len(rows)
     ours, theirs = nearest[:hosts], nearest[start:]
-    wanted = shared_counts(ours, theirs, pivots) >= min_shared
+    left, right = np.nonzero(shared_counts(ours, theirs, pivots) >= min_shared)
+    leaders = rows["leader"].to_numpy()
+    is_open = (left < right + start) & (leaders[left] != leaders[right + start])
+    left, right = left[is_open], right[is_open]
+    if not len(left):
+        return left, right
 
     first, second = rows["first"][0].as_py(), rows["second"][0].as_py()
     last, lower_ones = (first, 0) if second is None else (second, 1)
-    wanted &= shared_counts(ours[:, :POSTED], theirs[:, :POSTED], pivots) >= 2
-    wanted &= shared_counts(ours[:, :POSTED], theirs[:, :POSTED], last) == lower_ones
-
-    (left, right), leaders = np.nonzero(wanted), rows["leader"].to_numpy()
-    right += start
-    is_open = (left < right) & (leaders[left] != leaders[right])
-    return left[is_open], right[is_open]
+    ours, theirs = ours[:, :POSTED], theirs[:, :POSTED]
+    is_ours = shared_counts(ours, theirs, pivots)[left, right] >= 2
+    is_ours &= shared_counts(ours, theirs, last)[left, right] == lower_ones
+    return left[is_ours], right[is_ours] + start
 
 
 def _summary(rows: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.Table:

@@ -5,35 +5,40 @@ each other in exactly one meeting, unless both are in its largest *clique*: a se
 not be compared. So a huge clique with a few strays costs work in proportion to its size.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from toxledger.operators.joins import lookup
 
 
 def bucket_sizes(members: DataFrame, key: Sequence[str], weight: Column) -> DataFrame:
-    """The buckets with something to compare: their ``total`` weight and that of the ``strays``.
+    """Those of :func:`all_bucket_sizes` that have something to compare."""
+    return all_bucket_sizes(members, key, weight).where("parties > 1").drop("parties")
 
-    ``members`` has a ``clique``, which is null for one that stands alone. Strays are the members
-    outside the bucket's ``main_clique``.
+
+def all_bucket_sizes(members: DataFrame, key: Sequence[str], weight: Column) -> DataFrame:
+    """Each bucket's ``total`` weight, that of its ``strays``, and its number of ``parties``.
+
+    ``members`` has a ``clique``, which is null for one that stands alone. A party is a clique or
+    such a member, and strays are the members outside the bucket's ``main_clique``.
     """
     by_clique = members.groupBy(*key, "clique")
     cliques = by_clique.agg(F.sum(weight).alias("weight"), F.count("*").alias("n"))
     is_clique = F.col("clique").isNotNull()
     main = F.max(F.when(is_clique, F.struct("weight", "clique")))
-    sizes = cliques.groupBy(*key).agg(
+    return cliques.groupBy(*key).agg(
         F.sum("weight").alias("total"),
         (F.sum("weight") - F.zeroifnull(main["weight"])).alias("strays"),
         main["clique"].alias("main_clique"),
         F.sum(F.when(is_clique, 1).otherwise(F.col("n"))).alias("parties"),
     )
-    return sizes.where("parties > 1").drop("parties")
 
 
 def with_sizes(members: DataFrame, sizes: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -68,16 +73,32 @@ def hold(
 ) -> DataFrame:
     """Call ``compare`` with the rows of each meeting, and with how many are in the first block.
 
-    Those come first. If they are all, they face each other, and otherwise only the rest.
+    Those come first. If they are all, they face each other, and otherwise only the rest. Most
+    meetings are small, so they reach Python as one sorted stream instead of a transfer each.
     """
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    nothing = to_arrow_schema(fields).empty_table()
-
-    def meet(rows: pa.Table) -> pa.Table:
-        first, second = divmod(rows["meeting"][0].as_py(), 1 << 32)
-        hosts = pc.sum(pc.equal(rows["block"], first)).as_py()
-        if first == second:
-            return compare(rows, hosts)
-        return compare(rows.sort_by("block"), hosts) if 0 < hosts < len(rows) else nothing
-
-    return invited.groupBy(*key, "meeting").applyInArrow(meet, fields)
+    place = [*key, "meeting"]
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_groups(batches, place):
+            first, second = divmod(rows["meeting"][0].as_py(), 1 << 32)
+            hosts = int(np.count_nonzero(rows["block"].to_numpy() == first))
+            if (first == second or 0 < hosts < len(rows)) and len(found := compare(rows, hosts)):
+                yield from found.select(fields.names).to_batches()
+
+    seated = invited.repartition(*place).sortWithinPartitions(*place, "block")
+    return seated.mapInArrow(meet, fields)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: Sequence[str]) -> Iterator[pa.Table]:
+    """Each run of rows with one ``key`` as a table, wherever batches cut it. Nulls are equal."""
+    unfinished = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*unfinished, batch])
+        ends = (pc.run_end_encode(rows[name]).run_ends.to_numpy() for name in key)
+        *starts, _ = np.unique(np.concatenate([[0], *ends])).tolist()
+        for start, stop in pairwise(starts):
+            yield pa.Table.from_batches([rows[start:stop]])
+        unfinished = [rows[starts[-1] :]]
+    if unfinished:
+        yield pa.Table.from_batches(unfinished)
