@@ -4,7 +4,10 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, shuffled_ids, utf8
@@ -13,6 +16,7 @@ from toxledger.llm import meetings
 from toxledger.llm.neardup.components import smallest_reachable
 from toxledger.llm.neardup.groups import near_duplicate_groups
 from toxledger.llm.neardup.signatures import TensoredBanding, shingle_sets
+from toxledger.llm.neardup.verification import Cell
 
 
 def brute_force(texts: dict[int, str | None], min_percent: int) -> list[tuple]:
@@ -87,6 +91,29 @@ def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     assert found == [(1, 100, 1, True), (2, 85, 1, False), (3, 100, 3, True), (4, 84, 4, True)]
 
 
+@given(
+    st.lists(st.tuples(st.integers(0, 2), st.sets(st.integers(0, 4), min_size=1)), min_size=1),
+    st.integers(0, 5),
+)
+def test_a_cell_links_just_the_pairs_that_it_is_asked_about(members, split):
+    labels, sets = zip(*sorted(members, key=lambda member: member[0]))
+    ids, split = range(len(sets)), min(split, len(sets))
+    columns = {"component": ids, "halves": [[1, 2]] * len(ids), "shingles": list(map(list, sets))}
+    cell = Cell(pa.table(columns), 60)
+    answers = [
+        (cell.links_within(np.array(labels)), lambda a, b: labels[a] == labels[b]),
+        (cell.links_across(split), lambda a, b: a < split <= b),
+    ]
+    for found, is_asked in answers:
+        merged = list(ids)
+        for a, b in combinations(ids, 2):
+            if is_asked(a, b) and 100 * len(sets[a] & sets[b]) >= 60 * len(sets[a] | sets[b]):
+                low, high = sorted((merged[a], merged[b]))
+                merged = [low if name == high else name for name in merged]
+        expected = [(own, name) for own, name in enumerate(merged) if own != name]
+        assert list(zip(*found.to_pydict().values())) == expected
+
+
 def test_tensoring_needs_far_fewer_minhashes_than_its_tables_hold():
     banding = TensoredBanding.for_similarity(0.85, 1e-6)
     assert (banding.halves * banding.rows, banding.tables * 2 * banding.rows) == (57, 1_026)

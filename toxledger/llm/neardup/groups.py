@@ -12,7 +12,6 @@ document. So no candidate link is lost.
 import math
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -121,16 +120,18 @@ def _link_families(sets: DataFrame, min_percent: int) -> DataFrame:
     cells = sets.select(F.col("family").alias("doc_id"), F.col("cell").alias("host")).distinct()
     leaders = sets.join(cells, "doc_id").where("host != cell").withColumn("cell", F.col("host"))
     rows = sets.unionByName(leaders.drop("host"))
-    return _link_cells(rows.withColumn("component", F.col("doc_id")), min_percent)
+    return _link_cells(rows.withColumn("component", F.col("doc_id")), F.col("cell"), min_percent)
 
 
-def _link_cells(rows: DataFrame, min_percent: int) -> DataFrame:
+def _link_cells(rows: DataFrame, bundle: Column, min_percent: int) -> DataFrame:
+    """The links within each ``cell``. Cells of one ``bundle`` share a call, but are kept apart."""
+
     def link(members: pa.Table) -> pa.Table:
-        everyone = np.ones(len(members), bool)
-        return Cell(members, min_percent).links(everyone, everyone)
+        members = members.sort_by("cell")
+        return Cell(members, min_percent).links_within(members["cell"].to_numpy())
 
-    cells = rows.select("cell", "component", "halves", "shingles").groupBy("cell")
-    return cells.applyInArrow(link, _LINKS)
+    bundles = rows.select(bundle.alias("bundle"), "cell", "component", "halves", "shingles")
+    return bundles.groupBy("bundle").applyInArrow(link, _LINKS)
 
 
 def _unsettled(placed: DataFrame) -> DataFrame:
@@ -183,10 +184,9 @@ def _link_unsettled(
 
     known = crowd.select("doc_id", "component", "n_shingles")
     suspects = materialize(lookup(suspect_cells(crowd, sets, min_percent, weight), known, "doc_id"))
-    # Most of these cells hold a pair, so many are verified as one.
-    shared_cell = F.pmod("cell", F.lit(math.ceil((_total_weight(suspects) + 1) / weight)))
-    rows = lookup(suspects.withColumn("cell", shared_cell).distinct(), sets, "doc_id")
-    return links.union(_link_cells(rows, min_percent))
+    # Most of these cells hold a pair, so many are bundled.
+    bundle = F.pmod("cell", F.lit(math.ceil((_total_weight(suspects) + 1) / weight)))
+    return links.union(_link_cells(lookup(suspects, sets, "doc_id"), bundle, min_percent))
 
 
 def _blocks(dealt: DataFrame, sets: DataFrame) -> DataFrame:
@@ -224,10 +224,9 @@ def _link_blocks(blocks: DataFrame, min_percent: int) -> DataFrame:
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for contents in zip(batch["guest_content"], batch["host_content"]):
-                guests, hosts = map(unpack, contents)
-                members = pa.Table.from_batches([guests, hosts])
-                is_guest = np.arange(len(members)) < len(guests)
-                yield from Cell(members, min_percent).links(is_guest, ~is_guest).to_batches()
+                few, many = sorted(map(unpack, contents), key=len)
+                cell = Cell(pa.Table.from_batches([few, many]), min_percent)
+                yield from cell.links_across(len(few)).to_batches()
 
     return meetings.mapInArrow(link, _LINKS)
 

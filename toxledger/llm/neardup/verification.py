@@ -1,5 +1,7 @@
 """Confirming candidates on their whole sets, within a cell of bounded size."""
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 
@@ -21,7 +23,8 @@ class Cell:
         sets = rows["shingles"].combine_chunks()
         self._sizes = sets.value_lengths().to_numpy().astype(np.int64)
 
-        _, codes, counts = np.unique(sets.flatten(), return_inverse=True, return_counts=True)
+        codes = sets.flatten().dictionary_encode().indices.to_numpy()
+        counts = np.bincount(codes)
         repeated = counts[codes] > 1
         columns = np.cumsum(counts > 1)[codes[repeated]]
         self._bits = np.zeros((len(rows), columns.max(initial=0) // 64 + 1), np.uint64)
@@ -29,12 +32,19 @@ class Cell:
         row_starts = arrays.owners(arrays.bounds_of(self._sizes))[repeated] * self._bits.shape[1]
         np.add.at(self._bits.ravel(), row_starts + columns // 64, masks)
 
-    def links(self, askers: np.ndarray, partners: np.ndarray) -> pa.Table:
-        """Each ``component`` that is ``merged`` into another by pairs from these two masks."""
-        merged, partners = self._components.copy(), partners.copy()
-        for asker in np.flatnonzero(askers):
-            partners[asker] = False
-            others = np.flatnonzero(partners & (merged != merged[asker]))
+    def links_within(self, labels: np.ndarray) -> pa.Table:
+        """Each ``component`` that is ``merged`` into another by rows with one sorted label."""
+        ends = np.searchsorted(labels, labels, side="right").tolist()
+        return self._links((row, row + 1, end) for row, end in enumerate(ends) if row + 1 < end)
+
+    def links_across(self, split: int) -> pa.Table:
+        """The same for the pairs of a row before ``split`` and a row from there on."""
+        return self._links((row, split, len(self._sizes)) for row in range(split))
+
+    def _links(self, questions: Iterable[tuple[int, int, int]]) -> pa.Table:
+        merged = self._components.copy()
+        for asker, start, stop in questions:
+            others = start + np.flatnonzero(merged[start:stop] != merged[asker])
             others = others[(self._halves[others] == self._halves[asker]).sum(axis=1) >= 2]
             common = np.bitwise_count(self._bits[others] & self._bits[asker]).sum(1, np.int64)
             union = self._sizes[others] + self._sizes[asker] - common
