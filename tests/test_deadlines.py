@@ -97,6 +97,18 @@ def test_overdue_records_equal_brute_force_despite_late_rows_and_replays(spark,
     assert rows(overdue_records(spark, export)) == expected
 
 
+def test_many_studies_share_few_keys_of_state_and_stay_apart(spark, deliver, tmp_path):
+    job, studies = OverdueRecords(Workspace(spark, tmp_path)), range(6_000)
+    started = [(n, f"S{n}", at(0), "RECRUITING") for n in studies]
+    renewed = [(6_000 + n, f"S{n}", at(300), "RECRUITING") for n in studies[1::2]]
+    deliver(job, studies=records(POSTING, *started, *renewed, (12_000, "Z", at(500), None)))
+
+    assert rows(job.verdicts().select("row_no")) == [(n,) for n in studies[::2]]
+    assert job.waiting().count() == len(renewed) + 1
+    progress = str(tmp_path / job.name / "follower" / "progress")
+    assert spark.read.load(progress, "statestore").count() <= 1024
+
+
 def test_a_report_without_a_stop_is_sent_once_both_feeds_have_passed_it(spark, deliver, tmp_path):
     job = StopsAfterReports(Workspace(spark, tmp_path))
 

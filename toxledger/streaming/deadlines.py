@@ -1,6 +1,7 @@
 """Streams that speak up when nothing comes: by timeouts of keyed state, and by an outer join."""
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -15,15 +16,25 @@ from toxledger.sources.workspace import Workspace
 from toxledger.streaming.daily import DAY_MILLIS, DailyJob
 
 # A posting in the state. Its last field is the status of an ongoing trial, and otherwise empty.
-_POSTING = {"day": "int", "micros": "long", "row_no": "long", "ongoing_as": "string"}
+_POSTING = {
+    "study_id": "string",
+    "day": "int",
+    "micros": "long",
+    "row_no": "long",
+    "ongoing_as": "string",
+}
+
+# Studies are hashed to this many keys of state. Saved progress depends on the number.
+_SHARDS = 1024
 
 
 class OverdueRecords(DailyJob):
     """Raise an alert for each record of an ongoing trial that is not renewed in ``valid_days``.
 
-    A study's state is its postings that are not settled, at most one a day, and a timeout wakes it
-    when the first of them is. So a silent study costs nothing until it is due, and then its state
-    is freed.
+    The state holds the postings that are not settled, at most one per study and day. A call into
+    Python costs as much as hundreds of postings do, so studies share their key of state with the
+    others of a shard. A timeout wakes a shard when its first posting is due, and frees those that
+    are settled.
     """
 
     name = "overdue_records"
@@ -41,7 +52,7 @@ class OverdueRecords(DailyJob):
     def waiting(self) -> DataFrame:
         """The ``study_id`` and ``day`` of each posting in the stream's state."""
         state = self._state("applyInPandasWithState")
-        held = state.select("key.study_id", F.inline("value.groupState.postings"))
+        held = state.select("value.groupState.*").select(F.inline(F.arrays_zip(*_POSTING)))
         return held.select("study_id", F.date_from_unix_date("day").alias("day"))
 
     def _as_feeds(self, records: DataFrame) -> DataFrame:
@@ -53,6 +64,7 @@ class OverdueRecords(DailyJob):
     def _judge_stream(self, days: DataFrame) -> DataFrame:
         status = F.col("last.current_status")
         postings = days.select(
+            F.pmod(F.xxhash64("study_id"), F.lit(_SHARDS)).alias("shard"),
             "study_id",
             "midnight",
             F.unix_date("day").alias("day"),
@@ -60,11 +72,10 @@ class OverdueRecords(DailyJob):
             "last.row_no",
             F.when(deadlines.is_ongoing(status), status).otherwise("").alias("ongoing_as"),
         )
-        fields = ", ".join(f"{name} {kind}" for name, kind in _POSTING.items())
-        alerts = postings.groupBy("study_id").applyInPandasWithState(
+        alerts = postings.groupBy("shard").applyInPandasWithState(
             _watcher(self._valid_days),
-            outputStructType=f"study_id string, {fields}",
-            stateStructType=f"postings array<struct<{fields}>>",
+            outputStructType=", ".join(f"{name} {kind}" for name, kind in _POSTING.items()),
+            stateStructType=", ".join(f"{name} array<{kind}>" for name, kind in _POSTING.items()),
             outputMode="append",
             timeoutConf=GroupStateTimeout.EventTimeTimeout,
         )
@@ -78,35 +89,37 @@ class OverdueRecords(DailyJob):
 
 
 def _watcher(valid_days: int) -> Callable:
-    """What a study does with new postings or a timeout. Workers need not import this package."""
+    """What a shard does with new postings or a timeout. Workers need not import this package."""
 
     def watch(
-        key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+        _shard: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        postings = [tuple(posting) for posting in state.get[0]] if state.exists else []
+        postings = list(zip(*state.get)) if state.exists else []
         for batch in batches:
             postings += zip(*(batch[name].tolist() for name in _POSTING))
-        last_of_day = {posting[0]: posting for posting in sorted(postings)}
+        last_of_days = list({posting[:2]: posting for posting in sorted(postings)}.values())
 
         alerts, unsettled, deadlines_ahead = [], [], []
-        following_days = [*list(last_of_day)[1:], float("inf")]
-        for (day, posting), following in zip(last_of_day.items(), following_days):
-            at_risk = bool(posting[-1]) and following > day + valid_days
+        watermark = state.getCurrentWatermarkMs()
+        for posting, following in pairwise([*last_of_days, (None, None)]):
+            study, day = posting[:2]
+            renewed = following[0] == study and following[1] <= day + valid_days
+            at_risk = bool(posting[-1]) and not renewed
             # Any other posting matters only while an earlier one can still come in time.
             deadline = (day + valid_days if at_risk else day) * DAY_MILLIS
-            if deadline >= state.getCurrentWatermarkMs():
+            if deadline >= watermark:
                 unsettled.append(posting)
                 deadlines_ahead.append(deadline)
             elif at_risk:
-                alerts.append((*key, *posting))
+                alerts.append(posting)
 
         if unsettled:
-            state.update((unsettled,))
+            state.update(tuple(map(list, zip(*unsettled))))
             state.setTimeoutTimestamp(min(deadlines_ahead))
         else:
             state.remove()
         if alerts:
-            yield pd.DataFrame(alerts, columns=["study_id", *_POSTING])
+            yield pd.DataFrame(alerts, columns=list(_POSTING))
 
     return watch
 
