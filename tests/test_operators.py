@@ -32,6 +32,22 @@ def grouped(pairs) -> dict:
     return groups
 
 
+@pytest.mark.parametrize("thinned_keys", [1, 10_000])
+def test_distinct_lists_are_whole_however_many_keys_are_thinned(
+    spark, rng, monkeypatch, thinned_keys
+):
+    monkeypatch.setattr(ordered, "_MAX_THINNED_KEYS", thinned_keys)
+    keys, values = [*KEYS * 5, *"uvwxyz"], [None, *"abcdefgh"]
+    lines = [(rng.choice(keys), place, rng.choice(values)) for place in range(800)]
+    table = frame(spark, "key string, place long, value string", [*lines, ("blank", 800, None)])
+    rules = {"first": ordered.ListRule("value", 1), "some": ordered.ListRule("value", 5)}
+
+    found = ordered.distinct_lists(table, "key", rules, "place").collect()
+    filled = grouped((key, value) for key, _, value in lines if None not in (key, value))
+    expected = {key: (seen[:1], list(dict.fromkeys(seen))[:5]) for key, seen in filled.items()}
+    assert {key: (first, some) for key, first, some in found} == expected
+
+
 def test_first_distinct_keeps_order_cap_and_groups_of_nulls(spark, rng):
     lines = [(rng.choice(KEYS), rng.choice([None, "", *"uvwxyz"]), i) for i in range(60)]
     lines.append(("only nulls", None, 60))

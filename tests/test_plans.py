@@ -68,6 +68,13 @@ def test_the_rollup_sorts_only_the_rows_that_hold_a_first_value(spark, small_exp
     assert "Sort " not in side_with_texts and "ae_frequency_data" in scanned
 
 
+def test_the_rollup_shuffles_its_texts_only_by_drug(spark, small_export, final_plan):
+    trials = stages.enrich_drug_trials(spark, small_export)
+    with settings(spark, LARGE_TABLES):
+        plan = final_plan(roll_up(trials, ["ae_frequency_data", "adverse_event_names"]))
+    assert set(re.findall(r"hashpartitioning\((\w+)", plan)) == {"drug_name_clean"}
+
+
 def test_scans_read_only_the_columns_in_use(spark, small_export, final_plan):
     plan = final_plan(cleaning.classify_organ_systems(spark, small_export))
     assert re.findall(r"ReadSchema: (\S+)", plan) == ["struct<adverse_event_name:string>"]
