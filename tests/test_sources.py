@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, file_stamps, frame, rows
 from toxledger.plans import intake
 from toxledger.sources import filesystem
+from toxledger.sources.buckets import Buckets
 from toxledger.sources.scratch import materialize, shared_folder, short_lived_scratch
 from toxledger.sources.tables import MissingTableError, read_table, with_row_order
 from toxledger.sources.versioned import AppendTable, KeyedTable, TallyTable
@@ -79,6 +80,14 @@ def test_accepted_and_quarantined_rows_together_are_the_input(spark, odd_export,
     assert_same_rows(together, read_table(spark, odd_export, "adverse_events"))
 
 
+def test_an_empty_bucketed_table_keeps_its_schema_for_a_later_run(spark, tmp_path):
+    empty = spark.range(5).selectExpr("string(id) AS study_id", "id").where("id < 0")
+    Workspace(spark, tmp_path).save(empty, "facts", Buckets("study_id", 4))
+    later = Workspace(spark, tmp_path)
+    for table in (later.load("facts"), later.load_bucketed("facts")):
+        assert table.dtypes == empty.dtypes and table.isEmpty()
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     shared = shared_folder(spark).removeprefix("file:")
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())

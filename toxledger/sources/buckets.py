@@ -52,6 +52,10 @@ class Buckets(NamedTuple):
         folder = filesystem.qualified(spark, folder)
         with _catalog_entry(spark) as name:
             table.write.bucketBy(self.count, self.key).saveAsTable(name, "parquet", path=folder)
+        if not filesystem.glob(spark, filesystem.join(folder, "part-*")):
+            # Without rows Spark writes no bucket, and only a plain file can keep the schema.
+            spark.createDataFrame([], table.schema).limit(0).write.mode("append").parquet(folder)
+            return
         marker = filesystem.join(folder, f"{_MARKER}-{self.count}-{self.key}")
         filesystem.write_bytes(spark, marker, b"")
 
