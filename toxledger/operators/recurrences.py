@@ -15,6 +15,9 @@ from toxledger.sources.scratch import materialize
 
 CHUNK_ROWS = 256
 
+# A chunk is worked through in stretches of this many rows.
+_STRETCH_ROWS = 16
+
 
 def with_states(
     rows: DataFrame,
@@ -33,21 +36,49 @@ def with_states(
     in_order = F.sort_array(F.collect_list(F.struct("position", *own))).alias("_rows")
     chunk_no = F.expr(f"(position - 1) div {chunk_rows} + 1").alias("position")
     chunks = materialize(rows.groupBy(*by, "initial", chunk_no).agg(in_order))
-    inputs = F.col("_rows.input")
 
     if chunks.where("position > 1").isEmpty():
         chunks = chunks.withColumn("state", F.col("initial"))
     else:
-        ends = F.transform(F.lit(list(range(states))), lambda s: F.aggregate(inputs, s, step))
         # Only a full chunk can have another after it.
-        summary = F.when(F.size("_rows") == chunk_rows, ends).alias("input")
+        summary = F.when(F.size("_rows") == chunk_rows, _ends(step, states)).alias("input")
         summaries = chunks.select(*by, "initial", "position", summary)
         started = with_states(summaries, by, lambda s, end: F.get(end, s), states, chunk_rows)
         chunks = lookup(chunks, started.select(*by, "position", "state"), *by, "position")
 
+    walk = _walk(step).alias("state")
+    walked = chunks.select(*by, "initial", F.inline(F.arrays_zip("_rows", walk)))
+    return walked.select(*by, "initial", "_rows.*", "state")
+
+
+def _by_stretches(start: Column, advance: Callable[[Column, Column], Column]) -> Column:
+    """Fold the inputs of a chunk, handing ``advance`` an array of them at a time."""
+    firsts = F.sequence(F.lit(1), F.size("_rows"), F.lit(_STRETCH_ROWS))
+    stretches = F.transform(firsts, lambda first: F.slice("_rows", first, _STRETCH_ROWS)["input"])
+    return F.aggregate(stretches, start, advance)
+
+
+def _ends(step: Callable[[Column, Column], Column], states: int) -> Column:
+    """Where a chunk takes each state. States that have met are followed only once from there on."""
+
+    def advance(reached: Column, inputs: Column) -> Column:
+        different = F.array_distinct(reached)
+        moved = F.transform(different, lambda state: F.aggregate(inputs, state, step))
+        # As the element of an array, the map is built once and not for every state.
+        moves = F.array(F.map_from_arrays(different, moved))
+        return F.transform(moves, lambda move: F.transform(reached, lambda state: move[state]))[0]
+
+    return _by_stretches(F.lit(list(range(states))), advance)
+
+
+def _walk(step: Callable[[Column, Column], Column]) -> Column:
+    """The state before each row of a chunk. Appending copies an array, so only short ones grow."""
+
     def extend(seen: Column, value: Column) -> Column:
         return F.array_append(seen, step(F.element_at(seen, -1), value))
 
-    walk = F.slice(F.aggregate(inputs, F.array("state"), extend), 1, F.size("_rows"))
-    walked = chunks.select(*by, "initial", F.inline(F.arrays_zip("_rows", walk.alias("state"))))
-    return walked.select(*by, "initial", "_rows.*", "state")
+    def advance(seen: Column, inputs: Column) -> Column:
+        further = F.aggregate(inputs, F.slice(seen, -1, 1), extend)
+        return F.concat(seen, F.slice(further, 2, _STRETCH_ROWS))
+
+    return F.slice(_by_stretches(F.array("state"), advance), 1, F.size("_rows"))

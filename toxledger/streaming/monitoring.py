@@ -84,26 +84,34 @@ class SequentialSafetyTest(StreamJob):
         if self._scores.has(batch_id):
             return
         test, drug = self._test, ["drug_name"]
-        taken = fan_out(events, self._drug_studies, "study_id")
-        earlier = self.scores().withColumnRenamed("score", "initial")
-        taken = lookup(with_position(taken, drug, ["row_no"], "position"), earlier, *drug)
-        taken = taken.fillna(0, ["initial", "rows_seen", "alarms"])
+        # An event is repeated for every drug of its study, so only its number goes along.
+        events = materialize(events.withColumn("event", F.monotonically_increasing_id()))
+        taken = fan_out(events.drop("reported_at"), self._drug_studies, "study_id").drop("study_id")
+        taken = with_position(taken, drug, ["row_no"], "position").drop("row_no")
+        earlier = materialize(self.scores().withColumnRenamed("score", "initial"))
+        taken = lookup(taken, earlier.select(*drug, "initial"), *drug).fillna(0, ["initial"])
+
+        # Each alarm stays a row, and all other rows of a drug are reduced to the last of them.
         before = F.col("state"), F.col("input")
-        outcome = {
-            "is_alarm": test.is_alarm(*before),
-            "score": test.step(*before),
-            "rows_seen": F.col("rows_seen") + F.col("position"),
-        }
-        scored = materialize(with_states(taken, drug, test.step, test.limit).withColumns(outcome))
-
-        alarms = with_position(scored.where("is_alarm"), drug, ["position"], "alarm_no")
+        alarm = F.when(test.is_alarm(*before), F.col("position")).alias("alarm")
+        by_alarm = with_states(taken, drug, test.step, test.limit).groupBy(*drug, alarm)
+        scored = by_alarm.agg(
+            F.max_by(test.step(*before), "position").alias("score"),
+            F.max_by("event", "position").alias("event"),
+            F.max("position").alias("position"),
+        )
+        scored = lookup(scored, earlier, *drug).fillna(0, ["rows_seen", "alarms"])
+        scored = materialize(scored.withColumn("rows_seen", F.col("rows_seen") + F.col("position")))
+
+        alarms = with_position(without_nulls(scored, "alarm"), drug, ["position"], "alarm_no")
         alarm_no = (F.col("alarms") + F.col("alarm_no")).alias("alarm_no")
+        alarms = lookup(alarms, events, "event")
         alarms = alarms.select(*drug, alarm_no, "row_no", "study_id", "reported_at", "rows_seen")
         self._alarms.append(alarms, batch_id)
         scores = scored.groupBy(*drug).agg(
             F.max_by("score", "position").alias("score"),
             F.max("rows_seen").alias("rows_seen"),
-            (F.max("alarms") + F.count_if("is_alarm")).alias("alarms"),
+            (F.max("alarms") + F.count("alarm")).alias("alarms"),
         )
         self._scores.upsert(scores, batch_id)
 
