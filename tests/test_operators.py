@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, rows, settings
-from toxledger.operators import itemsets, joins, neighbors, ordered, ranking
+from toxledger.operators import itemsets, joins, neighbors, ordered, ranking, sieves
 from toxledger.operators.fuzzy import near_matches
 from toxledger.operators.periods import validity_periods
 from toxledger.operators.profiling import profile_columns
@@ -257,3 +257,10 @@ def test_profile_takes_any_column_and_empty_tables(spark):
         (2, "full", "seen", 3, 66.7, 1, "timestamp", "2020-01-31 08:05:00"),
         (3, "empty", "seen", 0, None, 0, "timestamp", None),
     ]
+
+
+@pytest.mark.parametrize("word_no_bits, most_rows", [(19, 1_010), (1, 10_000)])
+def test_a_sieve_keeps_every_match_however_full_it_is(spark, monkeypatch, word_no_bits, most_rows):
+    monkeypatch.setattr(sieves, "_WORD_NO_BITS", word_no_bits)
+    kept = [n for (n,) in sieves.sift(spark.range(10_000), spark.range(0, 10_000, 10)).collect()]
+    assert set(kept) >= set(range(0, 10_000, 10)) and len(set(kept)) == len(kept) <= most_rows

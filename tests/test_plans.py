@@ -10,6 +10,7 @@ from toxledger.clinical.data import TrialData
 from toxledger.clinical.events import event_names, top_events
 from toxledger.clinical.rollup import roll_up
 from toxledger.operators.joins import fan_out, lookup
+from toxledger.operators.phrases import find_phrases
 from toxledger.plans import cleaning, stages
 
 LARGE_TABLES = {
@@ -92,6 +93,17 @@ def test_top_events_are_cut_before_the_shuffle(spark, small_export, final_plan):
     )
 
 
+def test_a_phrase_search_shuffles_neither_texts_nor_their_words(spark, final_plan):
+    texts = spark.range(50).selectExpr("id", "concat('took drug ', id, ' twice') AS text")
+    phrases = spark.range(0, 50, 10).selectExpr("concat('drug ', id)")
+    with settings(spark, LARGE_TABLES):
+        found = find_phrases(texts, "text", phrases)
+        plan = final_plan(found)
+    assert sorted(map(tuple, found.collect())) == [(n, 2, 5, f"drug {n}") for n in range(0, 50, 10)]
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*)", plan)
+    assert len(shuffles) == 2 and all("phrase" in key for key in shuffles)
+
+
 def test_a_lookup_into_an_aggregate_splits_the_hot_key(spark):
     key = F.when(F.col("id") % 3 == 0, "hot").when(F.col("id") > 1, F.col("id").cast("string"))
     skewed = spark.range(60_000, numPartitions=8).select(

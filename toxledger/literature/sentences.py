@@ -10,6 +10,7 @@ from toxledger.functions.text import WHITESPACE, strip
 from toxledger.operators.joins import connected_pairs, fan_out, lookup
 from toxledger.operators.ordered import keep_first
 from toxledger.operators.phrases import find_phrases
+from toxledger.operators.rows import union_all, without_nulls
 from toxledger.sources.scratch import materialize
 
 SENTENCE_KEY = ["pmid_or_doi", "sentence_no"]
@@ -41,16 +42,18 @@ def tag_sentences(publications: DataFrame, drugs: DataFrame, relations: DataFram
     sentences, drugs = together(
         drugs.sparkSession,
         lambda: materialize(split_sentences(publications)),
-        lambda: materialize(drugs.select("drug_name_clean", "study_id").distinct()),
+        lambda: materialize(drugs.select("drug_name_clean", "study_id")),
     )
     named = materialize(_named_drugs(sentences, drugs.select("drug_name_clean").distinct()))
 
     place = F.struct(*SENTENCE_KEY).alias("subject")
     naming = named.select(*SENTENCE_KEY, place).distinct()
-    so_far = Window.partitionBy("pmid_or_doi").orderBy("sentence_no")
-    subjects = sentences.join(naming, SENTENCE_KEY, "left").withColumns(
-        {"is_named": F.isnotnull("subject"), "subject": F.last("subject", True).over(so_far)}
-    )
+    # The mark of a naming sentence sorts just before it, so one shuffle carries subjects forward.
+    so_far = Window.partitionBy("pmid_or_doi").orderBy("sentence_no", F.isnull("subject"))
+    latest = F.last("subject", True).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
+    carried = union_all([sentences, naming]).withColumn("subject", latest)
+    is_named = F.col("subject.sentence_no").eqNullSafe(F.col("sentence_no"))
+    subjects = without_nulls(carried, "sentence").withColumn("is_named", is_named)
 
     pair = ["drug_name", "pmid_or_doi"]
     cited = connected_pairs(

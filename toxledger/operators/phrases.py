@@ -4,6 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from toxledger.operators.joins import lookup
+from toxledger.operators.rows import filter_computed
+from toxledger.operators.sieves import sift
+from toxledger.sources.scratch import materialize
 
 # A phrase must not touch one of these.
 WORD_PART = r"[\p{L}\p{Nd}_]"
@@ -15,32 +18,31 @@ def find_phrases(texts: DataFrame, text: str, phrases: DataFrame) -> DataFrame:
     The other columns of ``texts`` identify a row and are kept. ``phrases`` has one column. Both
     should be stored. Positions count atoms, which are whole words and single other characters.
 
-    Each text first learns how long the phrases are that begin with its atoms, and then looks up
-    those stretches whole. So phrases that begin alike are never tried one by one.
+    A stretch of a text is looked up whole, if some phrase may begin like it and be as long. So
+    phrases that begin alike are never tried one by one. Sieves decide that where the text is read,
+    and only the stretches that pass them are shuffled, to be compared exactly.
     """
     key = [name for name in texts.columns if name != text]
     phrases = phrases.toDF("phrase").where(F.col("phrase") != "").distinct()
-    openings = phrases.groupBy(F.get(_atoms("phrase"), 0).alias("atom")).agg(
-        F.collect_set(F.size(_atoms("phrase"))).alias("sizes")
+    shape = {"atom": F.get(_atoms("phrase"), 0), "size": F.size(_atoms("phrase"))}
+    phrases = materialize(phrases.withColumns(shape))
+    sizes = F.lit(phrases.agg(F.collect_set("size")).first()[0]).cast("array<int>")
+
+    split = texts.select(*key, _atoms(text).alias("atoms"))
+    # An inner explode would have Spark split the text again, to test whether it is empty.
+    held = split.select("*", F.posexplode_outer("atoms").alias("start", "atom"))
+    openings = sift(held, phrases.select("atom")).withColumn("size", F.explode(sizes))
+    start, end = F.col("start"), F.col("start") + F.col("size")
+    neighbors = F.concat_ws("", F.get("atoms", start - 1), F.get("atoms", end))
+    alone = (end <= F.size("atoms")) & ~neighbors.rlike(WORD_PART)
+    stretch = F.when(alone, F.array(F.array_join(F.slice("atoms", start + 1, F.col("size")), "")))
+    stretches = sift(openings, phrases.select(*shape)).select(
+        *key, start, end.alias("end"), F.explode(stretch).alias("phrase")
     )
-    held = texts.select(*key, F.explode(F.array_distinct(_atoms(text))).alias("atom"))
-    opening = F.when(F.col("sizes").isNotNull(), F.struct("atom", "sizes"))
-    sizes = F.map_from_entries(F.collect_list(opening)).alias("sizes")
-    promising = lookup(held, openings, "atom").groupBy(*key).agg(sizes).where(F.size("sizes") > 0)
-
-    def stretches(atom: Column, start: Column) -> Column:
-        def stretch(size: Column) -> Column:
-            end = start + size
-            neighbors = F.concat_ws("", F.get("atoms", start - 1), F.get("atoms", end))
-            alone = (end <= F.size("atoms")) & ~neighbors.rlike(WORD_PART)
-            phrase = F.when(alone, F.array_join(F.slice("atoms", start + 1, size), ""))
-            return F.struct(start.alias("start"), end.alias("end"), phrase.alias("phrase"))
-
-        return F.transform(F.coalesce(F.try_element_at("sizes", atom), F.array()), stretch)
-
-    split = texts.join(promising, key).withColumn("atoms", _atoms(text))
-    candidates = split.select(*key, F.inline(F.flatten(F.transform("atoms", stretches))))
-    return lookup(candidates, phrases, "phrase", how="left_semi")
+
+    known = phrases.select("phrase", F.lit(True).alias("_known"))
+    compared = lookup(sift(stretches, phrases.select("phrase")), known, "phrase")
+    return filter_computed(compared, F.col("_known")).drop("_known")
 
 
 def _atoms(text: str) -> Column:
