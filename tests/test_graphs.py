@@ -3,11 +3,13 @@
 import random
 from collections import defaultdict
 from itertools import combinations, pairwise
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from tests.support import frame, rows
+from toxledger.operators import cooccurrence
 from toxledger.operators.cooccurrence import CoOccurrence
 from toxledger.operators.graphs import connected_components, trace_roots
 
@@ -84,3 +86,12 @@ def test_page_rank_equals_power_iteration_on_the_pair_weights(groups, members):
 
     ranked = dict(CoOccurrence(members).page_rank(iterations=6, damping=0.85).collect())
     assert ranked == pytest.approx(dict(zip(items, scores)), rel=1e-10)
+
+
+def test_page_rank_passes_numbers_and_not_names_through_its_rounds(spark, monkeypatch):
+    pooling = Mock(wraps=cooccurrence.sum_through_groups)
+    monkeypatch.setattr(cooccurrence, "sum_through_groups", pooling)
+    members = frame(spark, "drug string, study string", [("a", "S"), ("", "S"), ("alone", "T")])
+    ranked = dict(CoOccurrence(members).page_rank(iterations=1, damping=0.85).collect())
+    assert ranked == pytest.approx({"a": 0.5, "": 0.5})
+    assert pooling.call_args.args[0].dtypes == [("item", "bigint"), ("group", "bigint")]

@@ -51,7 +51,8 @@ def sum_through_groups(members: DataFrame, values: DataFrame) -> DataFrame:
 
     Values are pooled per group, so this takes time in proportion to the memberships.
     """
-    pools = lookup(members, values, "item").groupBy("group").agg(F.sum("value").alias("pool"))
+    paying = lookup(members, values.hint("shuffle_hash"), "item")
+    pools = paying.groupBy("group").agg(F.sum("value").alias("pool")).hint("shuffle_hash")
     return lookup(members, pools, "group").groupBy("item").agg(F.sum("pool").alias("total"))
 
 
@@ -120,13 +121,18 @@ class CoOccurrence:
         """Each ``item``'s PageRank ``score``, where a link weighs as much as the groups it shares.
 
         Scores flow through the groups and not along links: an item pays one share into the pool of
-        each of its groups, and receives what the others paid in.
+        each of its groups, and receives what the others paid in. Items and groups are numbered
+        first, so that no round has to shuffle or sort their names.
         """
-        members = self._members.select("item", "group")
         items = self._members.groupBy("item").agg(
             (1 / F.sum(F.col("size") - 1)).alias("share"), F.count("*").alias("groups")
         )
-        items = materialize(items)
+        number = F.monotonically_increasing_id()
+        named = materialize(items.withColumn("item_no", number))
+        groups = self._members.select("group").distinct().withColumn("group_no", number)
+        members = lookup(lookup(self._members, named, "item"), materialize(groups), "group")
+        members = materialize(members.selectExpr("item_no AS item", "group_no AS `group`"))
+        items = named.selectExpr("item_no AS item", "share", "groups")
         even_score = 1 / max(items.count(), 1)
 
         paid = F.col("score") * F.col("share")
@@ -136,7 +142,8 @@ class CoOccurrence:
             pooled = sum_through_groups(members, scores.select("item", paid.alias("value")))
             updated = scores.join(pooled, "item").withColumn("score", new_score)
             scores = materialize(updated.drop("total"))
-        return scores.select("item", "score")
+        scores = scores.selectExpr("item AS item_no", "score")
+        return named.join(scores, "item_no").select("item", "score")
 
 
 def _count_meetings(members: DataFrame, counts: Sequence[str]) -> DataFrame:
