@@ -77,6 +77,14 @@ def test_copies_are_dropped_without_a_python_worker(spark, data, tmp_path, capsy
     assert plan.count("StreamingDeduplicate") == 2 and not re.search("Python|Arrow|Pandas", plan)
 
 
+@pytest.mark.parametrize("job_type", [events.ResentEventFilter, events.StudySummaries])
+def test_a_short_run_leaves_no_changes_for_the_next_to_replay(spark, deliver, tmp_path, job_type):
+    job = job_type(Workspace(spark, tmp_path))
+    deliver(job, adverse_events=records("row_no study_id adverse_event_name", (1, "A", "rash")))
+    changes = list((tmp_path / job.name).rglob("1.changelog"))
+    assert changes and all(path.with_suffix(".zip").exists() for path in changes)
+
+
 def test_summaries_equal_those_of_the_batch_job(run_stream, spark, data):
     totals = data.events.groupBy("study_id").agg(
         F.count("*").alias("event_rows"), F.max("reported_at").alias("last_reported_at")

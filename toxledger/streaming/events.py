@@ -55,6 +55,7 @@ class ResentEventFilter(StreamJob):
     """Append each report line only the first time it comes, whatever its ``row_no``."""
 
     name = "distinct_events"
+    state_keeps_growing = True
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
@@ -75,6 +76,7 @@ class StudySummaries(StreamJob):
     """
 
     name = "study_summaries"
+    state_keeps_growing = True
     _SUMS = ("ae_count", "serious_ae_count", "event_rows")
     _MAXIMA = ("has_high_grade", "last_reported_at")
 
