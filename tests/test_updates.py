@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 
 from tests.odd_tables import odd_tables
 from tests.support import assert_same_rows, records, rows, run_sql, write_export
+from toxledger.clinical.updates import _differences
 from toxledger.plans import rollups, updates
 from toxledger.sql_definitions import definition
 
@@ -66,6 +67,15 @@ def test_a_later_refresh_sees_new_studies_drugs_and_publications(spark, tmp_path
     assert sorted(pq.read_table(newest)["drug_name"].to_pylist()) == ["A", "B", "Cited", "Late"]
 
 
+def test_changed_rows_are_found_in_one_shuffle(spark, capsys):
+    now = spark.createDataFrame([("a",), ("b",), ("b",), (None,)], "name string")
+    before = spark.createDataFrame([("b",), ("c",), (None,)], "name string")
+    changed = _differences(now, before)
+    changed.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert rows(changed) == [("a",), ("b",), ("c",)]
+
+
 def test_release_diff_equals_the_difference_of_two_builds(spark, tmp_path):
     count = 60
     tables = odd_tables(seed=2)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from toxledger.clinical.events import study_events
+from toxledger.clinical.events import SUMMARY_INPUTS, study_events
 from toxledger.clinical.organs import OrganRules, with_primary_organ
 from toxledger.clinical.rollup import DRUG, SAFETY_COLUMNS, roll_up_computed
 from toxledger.clinical.trials import ROW_KEY, attach, drug_trials
@@ -84,7 +84,8 @@ class DrugSafetyStore:
         touched = lookup(rows, studies, "study_id", how="left_semi").union(relisted)
         names = materialize(touched.select(DRUG).distinct())
 
-        their_events = materialize(lookup(events, studies, "study_id", how="left_semi"))
+        inputs = events.select(*SUMMARY_INPUTS)
+        their_events = materialize(lookup(inputs, studies, "study_id", how="left_semi"))
         summaries = with_primary_organ(study_events(their_events), self._rules)
         their_rows = lookup(rows, names, DRUG, how="left_semi")
         self._store(studies.join(summaries, "study_id", "left"), their_rows)
@@ -109,4 +110,7 @@ def _event_marks(events: DataFrame) -> DataFrame:
 
 
 def _differences(now: DataFrame, before: DataFrame) -> DataFrame:
-    return now.exceptAll(before).union(before.exceptAll(now))
+    """Each row that one table holds more often than the other, once. Both are shuffled once."""
+    signed = now.withColumn("_sign", F.lit(1)).union(before.withColumn("_sign", F.lit(-1)))
+    balances = signed.groupBy(*now.columns).agg(F.sum("_sign").alias("_balance"))
+    return balances.where("_balance != 0").drop("_balance")
