@@ -73,6 +73,18 @@ def test_each_drug_gets_only_its_own_statements(spark, example):
     assert rows(literature.fill_literature_fields(spark, example)) == FIELDS
 
 
+def test_fields_are_sought_in_linked_sentences_only(spark, example, monkeypatch):
+    searched, findings = [], statements.findings
+
+    def recording(tagged):
+        searched.extend(rows(tagged.select("is_linked").distinct()))
+        return findings(tagged)
+
+    monkeypatch.setattr(statements, "findings", recording)
+    literature.fill_literature_fields(spark, example)
+    assert searched == [(True,)]
+
+
 def test_without_texts_the_fields_are_empty_and_say_why(spark, tmp_path):
     export = write_export(tmp_path, **EXAMPLE)
     (tmp_path / "publications.parquet").unlink()

@@ -60,7 +60,7 @@ def fill_literature_fields(
     drugs, findings = together(
         spark,
         lambda: materialize(ranks),
-        lambda: materialize(statements.findings(tagged_sentences(data))),
+        lambda: materialize(statements.findings(tagged_sentences(data).where("is_linked"))),
     )
     links = publications_of(drugs, data)
     fields = literature_fields(drugs, links, data.publication_texts, findings)
