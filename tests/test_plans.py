@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import settings
+from tests.support import frame, rows, settings
 from toxledger.clinical.data import TrialData
 from toxledger.clinical.events import event_names, top_events
 from toxledger.clinical.rollup import roll_up
@@ -119,3 +119,18 @@ def test_fan_out_spreads_a_key_that_is_small_only_before_the_join(spark):
     members = spark.range(3000).select(F.lit("hot").alias("key"), F.col("id").alias("member"))
     with settings(spark, LARGE_TABLES):
         assert largest_task_share(fan_out(facts, members, "key")) < 0.15
+
+
+def test_top_events_are_written_from_their_ranked_rows(spark, final_plan):
+    columns = "row_no long, study_id string, ae_name_clean string, frequency_pct double"
+    events = frame(
+        spark,
+        f"{columns}, severity_grade double",
+        [(1, "A", None, 0.0, None), (2, "A", '["x"]', 5.0, 2.5), (3, "A", "", float("-inf"), 1.0)],
+    )
+    assert "ObjectHashAggregate" not in final_plan(top_events(events))
+    entries = (
+        r'[{"name":"[\"x\"]","frequency_pct":5.0,"grade":2},{"frequency_pct":0.0},'
+        '{"name":"","frequency_pct":"-Infinity","grade":1}]'
+    )
+    assert rows(top_events(events)) == [("A", entries)]
