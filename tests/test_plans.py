@@ -134,3 +134,10 @@ def test_top_events_are_written_from_their_ranked_rows(spark, final_plan):
         '{"name":"","frequency_pct":"-Infinity","grade":1}]'
     )
     assert rows(top_events(events)) == [("A", entries)]
+
+
+def test_names_are_listed_from_their_ranked_rows(spark, final_plan):
+    lines = [(4, "A", "Rash"), (1, "A", None), (3, "A", "Cough"), (2, "A", "Rash"), (5, "B", None)]
+    names = event_names(frame(spark, "row_no long, study_id string, ae_name_clean string", lines))
+    assert "ObjectHashAggregate" not in final_plan(names)
+    assert rows(names) == [("A", "Rash; Cough", 2), ("B", "", 0)]
