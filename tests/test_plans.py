@@ -11,6 +11,7 @@ from toxledger.clinical.events import event_names, top_events
 from toxledger.clinical.rollup import roll_up
 from toxledger.operators.joins import fan_out, lookup
 from toxledger.operators.phrases import find_phrases
+from toxledger.operators.profiling import profile_columns
 from toxledger.plans import cleaning, stages
 
 LARGE_TABLES = {
@@ -141,3 +142,13 @@ def test_names_are_listed_from_their_ranked_rows(spark, final_plan):
     names = event_names(frame(spark, "row_no long, study_id string, ae_name_clean string", lines))
     assert "ObjectHashAggregate" not in final_plan(names)
     assert rows(names) == [("A", "Rash; Cough", 2), ("B", "", 0)]
+
+
+def test_a_profile_shuffles_bare_values_and_tells_long_texts_apart(spark, final_plan):
+    start = "x" * 200
+    lines = [(1, None), (2, start + "a"), (3, start + "b"), (4, start + "a"), (5, "")]
+    table = frame(spark, "row_no long, text string", lines)
+    profile = profile_columns({"notes": table}, {"notes": ["text"]}, "row_no")
+    below = re.findall(r"hashpartitioning\(column_no#\d+, value.*\n(.*)", final_plan(profile))
+    assert below and all("functions=[]" in aggregate for aggregate in below)
+    assert rows(profile.select("nunique", "filled_rows", "sample_value")) == [(3, 4, start[:100])]

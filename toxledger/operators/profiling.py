@@ -1,19 +1,20 @@
 """Column statistics of arbitrary tables."""
 
 from collections import defaultdict
-from collections.abc import Mapping
-from itertools import product
+from collections.abc import Mapping, Sequence
+from itertools import count, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StringType, TimestampType
 
 from toxledger.functions.numbers import percent, plain_decimal, round_half_even
-from toxledger.functions.text import translate
+from toxledger.functions.text import fingerprint, translate
 from toxledger.functions.times import in_utc
 from toxledger.operators.joins import lookup
 from toxledger.operators.ranking import with_rank
-from toxledger.operators.rows import one_row, union_all, without_nulls
+from toxledger.operators.rows import union_all, without_nulls
+from toxledger.sources.scratch import materialize
 
 # How many characters of a column's first value a profile shows.
 SAMPLE_LENGTH = 100
@@ -54,66 +55,98 @@ def profile_columns(
 ) -> DataFrame:
     """One row for each of the ``columns`` of each table: fill, distinct count, type and a sample.
 
-    The sample is the non-null value with the lowest ``order``. Columns of one type are stacked and
-    counted together, so the number of shuffles does not grow with tables or columns. Unless
-    ``exact``, no value is shuffled, and sketches give ``approx_nunique`` in place of ``nunique``.
+    The sample is the non-null value with the lowest ``order``. A scan that returns a few numbers
+    per column finds its row, along with the fill. Unless ``exact``, sketches in that scan give
+    ``approx_nunique`` in place of ``nunique``, and no value is shuffled at all.
     """
-    catalog = []
-    cells_by_type: dict[DataType, list[DataFrame]] = defaultdict(list)
-    for table_name, table in tables.items():
-        cells: dict[DataType, list[Column]] = defaultdict(list)
-        for name in columns[table_name]:
-            data_type = table.schema[name].dataType
-            cells[data_type] += [F.lit(len(catalog)), _column(name)]
-            catalog.append((table_name, name, data_type.simpleString()))
-        for data_type, flat in cells.items():
-            stacked = F.stack(F.lit(len(flat) // 2), *flat).alias("column_no", "value")
-            cells_by_type[data_type].append(table.select(F.col(order).alias("position"), stacked))
-
-    statistics = union_all(
-        _cell_statistics(union_all(cells), data_type, exact)
-        for data_type, cells in cells_by_type.items()
+    numbers = count()
+    numbered = {name: dict(zip(columns[name], numbers)) for name in tables if columns[name]}
+    parts = [(tables[name], own) for name, own in numbered.items()]
+    fill = materialize(union_all(_fill(*part, order, sketch=not exact) for part in parts))
+    first_rows = dict(fill.select("column_no", "position").collect())
+    samples = union_all(
+        _samples(tables[name], name, own, order, first_rows) for name, own in numbered.items()
     )
-    # Starting from the catalog keeps the columns of empty tables.
-    entries = F.posexplode(F.lit([list(entry) for entry in catalog])).alias("column_no", "entry")
-    described = one_row(statistics.sparkSession).select(entries)
-    return described.join(statistics, "column_no", "left").select(
+    profile = samples.join(fill, "column_no")
+    if exact:
+        profile = profile.join(_distinct_counts(parts), "column_no", "left")
+    nulls = F.col("rows") - F.col("filled_rows")
+    return profile.select(
         "column_no",
-        F.col("entry")[0].alias("table_name"),
-        F.col("entry")[1].alias("column_name"),
-        F.coalesce("rows", F.lit(0)).alias("row_count"),
-        round_half_even(percent(F.col("nulls"), F.col("rows")), 1).alias("null_pct"),
+        "table_name",
+        "column_name",
+        F.col("rows").alias("row_count"),
+        round_half_even(percent(nulls, F.col("rows")), 1).alias("null_pct"),
         F.coalesce("distinct", F.lit(0)).alias("nunique" if exact else "approx_nunique"),
-        F.col("entry")[2].alias("dtype"),
+        "dtype",
         "sample_value",
-        F.zeroifnull(F.col("rows") - F.col("nulls")).alias("filled_rows"),
+        "filled_rows",
     )
 
 
-def _cell_statistics(cells: DataFrame, data_type: DataType, exact: bool) -> DataFrame:
-    value = F.col("value")
-    if exact:
-        if isinstance(data_type, StringType):
-            cells = cells.withColumn("value", _shortened(value))
-        by_value = cells.groupBy("column_no", "value")
-        tallies = by_value.agg(F.count("*").alias("rows"), F.min("position").alias("position"))
-    else:
-        tallies = cells.withColumn("rows", F.lit(1))
-    sample = F.min_by(value, F.when(value.isNotNull(), F.col("position")))
-    if isinstance(data_type, TimestampType):
-        sample = in_utc(sample)
-    return tallies.groupBy("column_no").agg(
-        F.sum("rows").alias("rows"),
-        F.sum(F.when(value.isNull(), F.col("rows")).otherwise(0)).alias("nulls"),
-        (F.count(value) if exact else _estimated_distinct(value)).alias("distinct"),
-        F.substring(sample.cast("string"), 1, SAMPLE_LENGTH).alias("sample_value"),
-    )
+def _fill(table: DataFrame, numbers: Mapping[str, int], order: str, sketch: bool) -> DataFrame:
+    def describe(name: str) -> Column:
+        value = _column(name)
+        return F.struct(
+            F.lit(numbers[name]).alias("column_no"),
+            F.count("*").alias("rows"),
+            F.count(value).alias("filled_rows"),
+            F.min(F.when(value.isNotNull(), F.col(order))).alias("position"),
+            *([_estimated_distinct(value).alias("distinct")] if sketch else []),
+        )
+
+    return table.agg(F.array(*map(describe, numbers)).alias("columns")).select(F.inline("columns"))
+
+
+def _samples(
+    table: DataFrame,
+    table_name: str,
+    numbers: Mapping[str, int],
+    order: str,
+    first_rows: Mapping[int, object],
+) -> DataFrame:
+    """Each column's names, type and sample, from the few rows that hold a first value."""
+
+    def describe(name: str) -> Column:
+        value, data_type = _column(name), table.schema[name].dataType
+        sample = F.min_by(value, F.when(value.isNotNull(), F.col(order)))
+        if isinstance(data_type, TimestampType):
+            sample = in_utc(sample)
+        return F.struct(
+            F.lit(numbers[name]).alias("column_no"),
+            F.lit(table_name).alias("table_name"),
+            F.lit(name).alias("column_name"),
+            F.lit(data_type.simpleString()).alias("dtype"),
+            F.substring(sample.cast("string"), 1, SAMPLE_LENGTH).alias("sample_value"),
+        )
+
+    places = {first_rows[number] for number in numbers.values()} - {None}
+    rows = table.where(F.col(order).isin(*sorted(places)))
+    return rows.agg(F.array(*map(describe, numbers)).alias("columns")).select(F.inline("columns"))
+
 
+def _distinct_counts(tables: Sequence[tuple[DataFrame, Mapping[str, int]]]) -> DataFrame:
+    """How many ``distinct`` values each numbered column has, if it has any.
+
+    Columns of one type are stacked and counted together, so the number of shuffles does not grow
+    with tables or columns. Only the bare values are shuffled, and of a long text its fingerprint.
+    """
+    cells_by_type: dict[DataType, list[DataFrame]] = defaultdict(list)
+    for table, numbers in tables:
+        cells: dict[DataType, list[Column]] = defaultdict(list)
+        for name, number in numbers.items():
+            cells[table.schema[name].dataType] += [F.lit(number), _column(name)]
+        for data_type, flat in cells.items():
+            stacked = F.stack(F.lit(len(flat) // 2), *flat).alias("column_no", "value")
+            cells_by_type[data_type].append(table.select(stacked))
+
+    def counted(data_type: DataType) -> DataFrame:
+        values = without_nulls(union_all(cells_by_type[data_type]), "value")
+        if isinstance(data_type, StringType):
+            values = values.withColumn("value", fingerprint(F.col("value")))
+        return values.distinct().groupBy("column_no").agg(F.count("*").alias("distinct"))
 
-def _shortened(text: Column) -> Column:
-    """A long text as its start, which a sample shows, and its SHA-256, which tells it apart."""
-    stand_in = F.concat(F.left(text, F.lit(SAMPLE_LENGTH)), F.sha2(text, 256))
-    return F.when(F.length(text) >= SAMPLE_LENGTH + 64, stand_in).otherwise(text)
+    return union_all(map(counted, cells_by_type))
 
 
 def _estimated_distinct(value: Column) -> Column:
