@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import frame, rows, settings
 from toxledger.clinical.data import TrialData
 from toxledger.clinical.events import event_names, top_events
+from toxledger.clinical.lineage import TRACED_COLUMNS, trace_first_values
 from toxledger.clinical.rollup import roll_up
 from toxledger.operators.joins import fan_out, lookup
 from toxledger.operators.phrases import find_phrases
@@ -152,3 +153,15 @@ def test_a_profile_shuffles_bare_values_and_tells_long_texts_apart(spark, final_
     below = re.findall(r"hashpartitioning\(column_no#\d+, value.*\n(.*)", final_plan(profile))
     assert below and all("functions=[]" in aggregate for aggregate in below)
     assert rows(profile.select("nunique", "filled_rows", "sample_value")) == [(3, 4, start[:100])]
+
+
+def test_a_trace_counts_values_without_grouping_by_their_texts(spark, final_plan):
+    first, common = "x" * 40 + "a", "x" * 40 + "b"
+    lines = [(1, None, "D", first), (2, "B", "D", common), (3, "C", "D", common)]
+    columns = "row_no long, study_id string, drug_name_clean string, age_range string"
+    empty = {name: F.lit(None).cast("string") for name in TRACED_COLUMNS if name != "age_range"}
+    trials = frame(spark, columns, lines).withColumns(empty)
+    gold = trials.where("row_no = 1").withColumnRenamed("drug_name_clean", "drug_name")
+    trace = trace_first_values(gold, trials)
+    assert not re.search(r"partial_count|keys?=\[[^]]*gold_value", final_plan(trace))
+    assert rows(trace) == [("D", "age_range", first, 1, None, 3, 1, 2, common)]

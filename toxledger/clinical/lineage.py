@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from toxledger.clinical.rollup import DRUG, RULES, First
 from toxledger.clinical.trials import LITERATURE_COLUMNS
-from toxledger.operators.joins import lookup
+from toxledger.functions.text import fingerprint
 from toxledger.operators.rows import without_nulls
+from toxledger.operators.sieves import sift
+from toxledger.sources.scratch import materialize
 
 # The gold columns that the build takes from a single drug-trial row.
 TRACED_COLUMNS = [
@@ -21,24 +23,43 @@ def trace_first_values(gold: DataFrame, trials: DataFrame) -> DataFrame:
 
     The candidates are the drug's rows that fill the column. They are reduced per value first, which
     spreads a large drug over all tasks. Of equally common values, the one seen first is named.
+    Values are counted by their fingerprints, and texts are fetched from the named rows alone.
     """
     cell = ["drug_name", "column_name"]
     published = without_nulls(gold.unpivot("drug_name", TRACED_COLUMNS, cell[1], "gold_value"))
     rows = trials.withColumnRenamed(DRUG, "drug_name")
-    rows = lookup(rows, gold.select("drug_name"), "drug_name", how="left_semi")
-    candidates = rows.unpivot(["drug_name", "row_no"], TRACED_COLUMNS, cell[1], "value")
-    by_value = without_nulls(candidates, "value").groupBy(*cell, "value")
-    values = by_value.agg(F.count("*").alias("rows"), F.min("row_no").alias("row_no"))
 
-    agreeing = F.when(F.col("value") == F.col("gold_value"), F.col("rows"))
-    traced = published.join(values, cell, "left").groupBy(*cell, "gold_value").agg(
+    def cells_of(some_rows: DataFrame) -> DataFrame:
+        cells = some_rows.unpivot(["drug_name", "row_no"], TRACED_COLUMNS, cell[1], "value")
+        return without_nulls(cells, "value").withColumn("mark", fingerprint(F.col("value")))
+
+    by_value = cells_of(sift(rows, gold.select("drug_name"))).groupBy(*cell, "mark")
+    values = by_value.agg(F.count("*").alias("rows"), F.min("row_no").alias("row_no"))
+    marked = published.select(*cell, fingerprint(F.col("gold_value")).alias("gold_mark"))
+    agreeing = F.when(F.col("mark") == F.col("gold_mark"), F.col("rows"))
+    commonest = F.min(F.struct(-F.col("rows"), "row_no", "mark"))
+    counts = marked.join(values, cell, "left").groupBy(*cell).agg(
         F.min("row_no").alias("source_row_no"),
         F.zeroifnull(F.sum("rows")).alias("candidate_rows"),
         F.zeroifnull(F.sum(agreeing)).alias("agreeing_rows"),
-        F.count("value").alias("distinct_values"),
-        F.min_by("value", F.struct(-F.col("rows"), "row_no")).alias("commonest_value"),
+        F.count("mark").alias("distinct_values"),
+        commonest["row_no"].alias("row_no"),
+        commonest["mark"].alias("mark"),
+    )
+    counts = materialize(counts)
+
+    texts = cells_of(sift(rows, counts.select("row_no"))).drop("row_no").distinct()
+    sources = rows.selectExpr("drug_name", "row_no AS source_row_no", "study_id AS source_study_id")
+    place = ["drug_name", "source_row_no"]
+    studies = sift(sources, counts.select(*place)).distinct()
+    traced = published.join(counts, cell).join(texts, [*cell, "mark"], "left")
+    return traced.join(studies, place, "left").select(
+        *cell,
+        "gold_value",
+        "source_row_no",
+        "source_study_id",
+        "candidate_rows",
+        "agreeing_rows",
+        "distinct_values",
+        F.col("value").alias("commonest_value"),
     )
-    studies = rows.selectExpr("row_no AS source_row_no", "study_id AS source_study_id").distinct()
-    leading = [*cell, "gold_value", *studies.columns]
-    located = traced.join(studies, "source_row_no", "left")
-    return located.select(*leading, *located.drop(*leading).columns)
