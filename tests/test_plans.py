@@ -165,3 +165,8 @@ def test_a_trace_counts_values_without_grouping_by_their_texts(spark, final_plan
     trace = trace_first_values(gold, trials)
     assert not re.search(r"partial_count|keys?=\[[^]]*gold_value", final_plan(trace))
     assert rows(trace) == [("D", "age_range", first, 1, None, 3, 1, 2, common)]
+
+
+def test_study_summaries_are_lined_up_without_being_regrouped(spark, small_export, final_plan):
+    plan = final_plan(stages.enriched_rows(TrialData(spark, small_export)))
+    assert not re.search(r"partial_max\((trial_phase|adverse_event_names)", plan)

@@ -16,7 +16,7 @@ from toxledger.concurrency import together
 from toxledger.functions.numbers import percent
 from toxledger.functions.vocabulary import PHASE_ORDER
 from toxledger.operators.ranking import exact_summary
-from toxledger.operators.rows import without_nulls
+from toxledger.operators.rows import union_all, without_nulls
 from toxledger.sources.fields import DRUG_FIELDS, Fields, select_present
 from toxledger.sources.workspace import Workspace
 
@@ -166,7 +166,7 @@ def derive_toxicity_profile(
 def enriched_rows(data: TrialData) -> DataFrame:
     """The whole drug-trial table, straight from the raw tables."""
     # Opening a table and declaring its cleaning mostly wait for the JVM, so they can overlap.
-    *parts, events, rules = together(
+    drugs, records, *parts, events, rules = together(
         data.spark,
         lambda: data.drugs,
         lambda: data.studies.select("study_id", *TRIAL_INFO_COLUMNS, *COHORT_COLUMNS),
@@ -176,7 +176,13 @@ def enriched_rows(data: TrialData) -> DataFrame:
         lambda: study_events(data.events),
         lambda: data.organ_rules,
     )
-    return drug_trials(*parts, with_primary_organ(events, rules)).select(*DRUG_TRIAL_COLUMNS)
+    # Every part comes grouped by study, so plain joins line them up without another shuffle.
+    facts = without_nulls(data.raw("drugs").select("study_id")).distinct()
+    for part in (records, *parts, with_primary_organ(events, rules)):
+        facts = facts.join(part.hint("merge"), "study_id", "left")
+    # Of all parts, only the registry records have a row for the null id.
+    facts = union_all([facts, records.where(F.isnull("study_id"))])
+    return drug_trials(drugs, facts).select(*DRUG_TRIAL_COLUMNS)
 
 
 def enrich_drug_trials(
