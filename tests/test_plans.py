@@ -170,3 +170,14 @@ def test_a_trace_counts_values_without_grouping_by_their_texts(spark, final_plan
 def test_study_summaries_are_lined_up_without_being_regrouped(spark, small_export, final_plan):
     plan = final_plan(stages.enriched_rows(TrialData(spark, small_export)))
     assert not re.search(r"partial_max\((trial_phase|adverse_event_names)", plan)
+
+
+def test_the_rollup_fetches_a_first_value_once_and_blanks_the_rest(spark, final_plan, tmp_path):
+    lines = [(n, "Rare" if n < 5 else "Common", f"text {n}" if n % 5 else None) for n in range(99)]
+    table = frame(spark, "row_no long, drug_name_clean string, drug_description string", lines)
+    table.write.parquet(path := str(tmp_path / "trials"))
+    drugs = roll_up(spark.read.parquet(path))
+    plan = final_plan(drugs)
+    assert len(re.findall(r"FileScan parquet \[[^]]*drug_description", plan)) == 1
+    assert re.search(r"THEN drug_description#\d+ END AS drug_description", plan)
+    assert rows(drugs) == [("Common", "text 6"), ("Rare", "text 1")]

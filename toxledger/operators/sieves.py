@@ -19,13 +19,25 @@ def sift(rows: DataFrame, keys: DataFrame) -> DataFrame:
     This is a Bloom filter in which the bits of a key lie in one word. The columns must have the
     same types on both sides. ``rows`` is not shuffled.
     """
+    words, passes = _sieve(keys)
+    return rows.join(words, passes).drop(*words.columns)
+
+
+def with_sieve_flag(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
+    """All ``rows``, with a column ``flag`` that is true for those that :func:`sift` keeps."""
+    words, passes = _sieve(keys)
+    flagged = rows.join(words, passes, "left").withColumn(flag, F.isnotnull("_word"))
+    return flagged.drop(*words.columns)
+
+
+def _sieve(keys: DataFrame) -> tuple[DataFrame, list[Column]]:
     hashed = F.xxhash64(*keys.columns)
     word_no = F.shiftrightunsigned(hashed, 64 - _WORD_NO_BITS)
     bits = (_bit(hashed, number) for number in range(_BITS_PER_KEY))
     mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
     words = materialize(keys.groupBy(word_no.alias("_word_no")).agg(F.bit_or(mask).alias("_word")))
     passes = [word_no == F.col("_word_no"), F.col("_word").bitwiseAND(mask) == mask]
-    return rows.join(F.broadcast(words), passes).drop(*words.columns)
+    return F.broadcast(words), passes
 
 
 def _bit(hashed: Column, number: int) -> Column:
