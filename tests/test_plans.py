@@ -10,7 +10,7 @@ from toxledger.clinical.data import TrialData
 from toxledger.clinical.events import event_names, top_events
 from toxledger.clinical.lineage import TRACED_COLUMNS, trace_first_values
 from toxledger.clinical.rollup import roll_up
-from toxledger.operators.joins import fan_out, lookup
+from toxledger.operators.joins import connected_pairs, fan_out, lookup
 from toxledger.operators.phrases import find_phrases
 from toxledger.operators.profiling import profile_columns
 from toxledger.plans import cleaning, stages
@@ -181,3 +181,17 @@ def test_the_rollup_fetches_a_first_value_once_and_blanks_the_rest(spark, final_
     assert len(re.findall(r"FileScan parquet \[[^]]*drug_description", plan)) == 1
     assert re.search(r"THEN drug_description#\d+ END AS drug_description", plan)
     assert rows(drugs) == [("Common", "text 6"), ("Rare", "text 1")]
+
+
+@pytest.mark.parametrize("events_of_last_study", [3, 600])
+def test_only_a_crowded_link_is_searched_in_blocks(spark, final_plan, events_of_last_study):
+    listed = frame(spark, "drug int, study int", [(1, 1), (1, 1), (2, 1), (3, 2), (3, 2), (4, 3)])
+    reports = [(1, -1), (1, -2), *((2, event) for event in range(events_of_last_study))]
+    asked = [(1, -1), (2, -2), (4, -1), *((3, event) for event in range(-1, 600))]
+    found = connected_pairs(
+        frame(spark, "drug int, event int", asked),
+        listed,
+        frame(spark, "study int, event int", reports),
+    )
+    assert ("_block" in final_plan(found)) == (events_of_last_study == 600)
+    assert rows(found) == [(1, -1), (2, -2), *((3, n) for n in range(events_of_last_study))]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from toxledger.clinical.drugs import drug_studies
+from toxledger.clinical.drugs import study_listings
 from toxledger.clinical.studies import study_publications
 from toxledger.concurrency import together
 from toxledger.functions.text import WHITESPACE, strip
@@ -57,7 +57,7 @@ def tag_sentences(publications: DataFrame, drugs: DataFrame, relations: DataFram
 
     pair = ["drug_name", "pmid_or_doi"]
     cited = connected_pairs(
-        named.select(*pair).distinct(), drug_studies(drugs), study_publications(relations)
+        named.select(*pair).distinct(), study_listings(drugs), study_publications(relations)
     )
     named = lookup(named, cited.withColumn("cited", F.lit(True)), *pair)
     named = materialize(named.select(place, "drug_name", F.isnotnull("cited").alias("is_linked")))

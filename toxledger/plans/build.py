@@ -199,7 +199,8 @@ def _literature(build: Build) -> Figures:
     found = fields.literature_fields(published, links, data.publication_texts, findings)
 
     def store_graded_events() -> None:
-        save(statements.graded_events(tagged, data.drug_studies, data.events), "literature_events")
+        listings = drugs.study_listings(data.drugs)
+        save(statements.graded_events(tagged, listings, data.events), "literature_events")
 
     stored, _ = together(data.spark, lambda: save(found, FIELDS_TABLE), store_graded_events)
     return lambda: figures.per_value(stored, F.lit(1), evidence_rows=F.col("evidence"))
