@@ -1,6 +1,7 @@
 """Properties of the physical plans that the jobs rely on at scale."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from toxledger.clinical.rollup import roll_up
 from toxledger.operators.joins import connected_pairs, fan_out, lookup
 from toxledger.operators.phrases import find_phrases
 from toxledger.operators.profiling import profile_columns
-from toxledger.plans import cleaning, stages
+from toxledger.plans import cleaning, stages, updates
 
 LARGE_TABLES = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -195,3 +196,11 @@ def test_only_a_crowded_link_is_searched_in_blocks(spark, final_plan, events_of_
     )
     assert ("_block" in final_plan(found)) == (events_of_last_study == 600)
     assert rows(found) == [(1, -1), (2, -2), *((3, n) for n in range(events_of_last_study))]
+
+
+def test_one_pass_over_the_drug_rows_scores_both_releases(spark, small_export):
+    with patch.object(updates, "attach", wraps=updates.attach) as attach:
+        changes = updates.gold_release_diff(spark, small_export, target_count=20)
+    assert attach.call_count == 1
+    kinds = [kind for (kind,) in rows(changes.select("change_type"))]
+    assert "changed" in kinds and kinds.count("entered") == kinds.count("left")

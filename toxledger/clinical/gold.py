@@ -77,18 +77,26 @@ def scoring_inputs(table: DataFrame) -> DataFrame:
     )
 
 
-def rank_keys_from_trials(inputs: DataFrame) -> DataFrame:
-    """Each drug's score and number of trials from :func:`scoring_inputs`, without a full rollup."""
+def scored_values(inputs: DataFrame, *flags: str) -> DataFrame:
+    """One row per drug of :func:`scoring_inputs`, with its trials and what is filled.
+
+    Each of the further columns ``flags`` is true if it is in any of the drug's rows.
+    """
 
     def stand_in(name: str) -> Column:
         rule = RULES[name]
         return rule.function(rule.source) if name in _SCORED_NUMBERS else F.bool_or(rule.source)
 
-    drugs = inputs.groupBy(F.col(DRUG).alias("drug_name")).agg(
+    return inputs.groupBy(F.col(DRUG).alias("drug_name")).agg(
         F.count_distinct("study_id").alias("num_trials"),
         *(stand_in(name).alias(name) for name in SCORED_COLUMNS),
+        *(F.bool_or(name).alias(name) for name in flags),
     )
-    return _rank_keys(with_score(drugs))
+
+
+def rank_keys_from_trials(inputs: DataFrame) -> DataFrame:
+    """Each drug's score and number of trials from :func:`scoring_inputs`, without a full rollup."""
+    return _rank_keys(with_score(scored_values(inputs)))
 
 
 def score_distribution(scored: DataFrame, count: int = TARGET_DRUG_COUNT) -> DataFrame:

@@ -13,6 +13,8 @@ from toxledger.clinical.studies import latest_records
 from toxledger.clinical.trials import attach, drug_trials
 from toxledger.clinical.updates import DrugSafetyStore, merge_studies, status_history
 from toxledger.concurrency import together
+from toxledger.operators.joins import lookup
+from toxledger.operators.sieves import sift
 from toxledger.sources.scratch import materialize
 from toxledger.sources.versioned import KeyedTable
 from toxledger.sources.workspace import Workspace
@@ -88,16 +90,26 @@ def gold_release_diff(
         lambda: summarize(data.events),
         lambda: summarize(history),
     )
+    earlier = now.join(touched, "study_id", "left_anti").unionByName(before)
 
-    def release(studies: DataFrame) -> DataFrame:
-        keys = gold.rank_keys_from_trials(attach(rows, gold.scoring_inputs(studies)))
-        ranks = materialize(gold.top_ranks(keys, target_count).select("drug_name", "drug_rank"))
-        ranked_rows = rows.join(ranks, F.col(rollup.DRUG) == F.col("drug_name"), "left_semi")
-        drugs = rollup.roll_up_computed(drug_trials(ranked_rows, studies), rollup.EVENT_COLUMNS)
-        return drugs.join(ranks, "drug_name")
+    # One pass over the drug rows scores both releases.
+    then = {name: f"old_{name}" for name in gold.SCORED_COLUMNS if name in rollup.EVENT_COLUMNS}
+    filled = gold.scoring_inputs(now), gold.scoring_inputs(earlier).withColumnsRenamed(then)
+    values = materialize(gold.scored_values(attach(rows, *filled), *then.values()))
+    old_values = values.withColumns({name: F.col(old) for name, old in then.items()})
 
-    earlier = now.join(touched, "study_id", "left_anti").unionByName(before)
-    return gold.diff_releases(*together(spark, lambda: release(earlier), lambda: release(now)))
+    def release(studies: DataFrame, scored: DataFrame) -> DataFrame:
+        ranks = gold.top_ranks(gold.with_score(scored), target_count)
+        ranks = materialize(ranks.select("drug_name", "drug_rank"))
+        ranked_rows = rows.join(ranks, F.col(rollup.DRUG) == F.col("drug_name"), "left_semi")
+        # A row whose study has no events adds nothing to these columns.
+        reported = lookup(sift(ranked_rows, studies.select("study_id")), studies, "study_id")
+        reported = reported.withColumnRenamed("has_high_grade", "high_grade_toxicity_present")
+        drugs = rollup.roll_up_computed(reported, rollup.EVENT_COLUMNS)
+        return ranks.join(drugs, "drug_name", "left")
+
+    releases = together(spark, lambda: release(earlier, old_values), lambda: release(now, values))
+    return gold.diff_releases(*releases)
 
 
 def study_status_history(
