@@ -11,10 +11,11 @@ from toxledger.clinical.data import TrialData
 from toxledger.clinical.events import event_names, top_events
 from toxledger.clinical.lineage import TRACED_COLUMNS, trace_first_values
 from toxledger.clinical.rollup import roll_up
+from toxledger.literature.statements import findings
 from toxledger.operators.joins import connected_pairs, fan_out, lookup
 from toxledger.operators.phrases import find_phrases
 from toxledger.operators.profiling import profile_columns
-from toxledger.plans import cleaning, stages, updates
+from toxledger.plans import cleaning, literature, stages, updates
 
 LARGE_TABLES = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -204,3 +205,10 @@ def test_one_pass_over_the_drug_rows_scores_both_releases(spark, small_export):
     assert attach.call_count == 1
     kinds = [kind for (kind,) in rows(changes.select("change_type"))]
     assert "changed" in kinds and kinds.count("entered") == kinds.count("left")
+
+
+def test_only_sentences_with_a_finding_are_shuffled(spark, small_export, final_plan):
+    found = literature.extract_literature_findings(spark, small_export)
+    scans = re.findall(r"(.*)\n.*\n.*FileScan parquet \[[^]]*sentence#", final_plan(found))
+    assert scans and all("endpoint|objective" in step for step in scans)
+    assert rows(found) == rows(findings(literature.tag_publication_sentences(spark, small_export)))

@@ -1,6 +1,6 @@
 """Splitting publications into sentences, and finding the drugs that each sentence is about."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from toxledger.clinical.drugs import study_listings
@@ -33,11 +33,16 @@ def split_sentences(publications: DataFrame) -> DataFrame:
     return sentences.withColumn("sentence_no", F.col("sentence_no") + 1)
 
 
-def tag_sentences(publications: DataFrame, drugs: DataFrame, relations: DataFrame) -> DataFrame:
+def tag_sentences(
+    publications: DataFrame, drugs: DataFrame, relations: DataFrame, wanted: Column | None = None
+) -> DataFrame:
     """A row for each sentence and each drug that it is about.
 
     A sentence is about the drugs that it names, or else about those of the nearest earlier sentence
     that names any. ``is_linked`` says whether a study of the drug cites the publication.
+
+    ``wanted`` is a condition on ``sentence``. It gives the same rows as a filter on the result, but
+    Spark cannot move that below the window, and would shuffle every sentence twice.
     """
     sentences, drugs = together(
         drugs.sparkSession,
@@ -51,7 +56,8 @@ def tag_sentences(publications: DataFrame, drugs: DataFrame, relations: DataFram
     # The mark of a naming sentence sorts just before it, so one shuffle carries subjects forward.
     so_far = Window.partitionBy("pmid_or_doi").orderBy("sentence_no", F.isnull("subject"))
     latest = F.last("subject", True).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
-    carried = union_all([sentences, naming]).withColumn("subject", latest)
+    shown = sentences if wanted is None else sentences.where(wanted)
+    carried = union_all([shown, naming]).withColumn("subject", latest)
     is_named = F.col("subject.sentence_no").eqNullSafe(F.col("sentence_no"))
     subjects = without_nulls(carried, "sentence").withColumn("is_named", is_named)
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from toxledger.functions.dosage import written_doses
-from toxledger.functions.text import WHITESPACE
+from toxledger.functions.text import WHITESPACE, contains_any
 from toxledger.literature.sentences import SENTENCE_KEY
 from toxledger.operators.joins import connected_pairs, lookup
 from toxledger.operators.phrases import WORD_PART, find_phrases
@@ -33,6 +33,20 @@ _SPACE = f"[{WHITESPACE}]++"
 _GAP = f"[-{WHITESPACE}]"
 
 
+def states_finding() -> Column:
+    """Whether :func:`findings` can make anything of the ``sentence``."""
+    said = F.lower("sentence")
+    terms = [term for own in TERMS.values() for term in own]
+    # The substring test is far cheaper than the patterns and rules out most sentences.
+    openings = dict.fromkeys(term.split()[0] for term in terms)
+    return contains_any(said, openings) & said.rlike(_words(terms)) & ~said.rlike(_words(AIM_WORDS))
+
+
+def mentions_grade() -> Column:
+    """Whether :func:`graded_events` can make anything of the ``sentence``."""
+    return F.lower("sentence").contains("grade")
+
+
 def findings(tagged: DataFrame) -> DataFrame:
     """A row for each tagged sentence and kind of finding in it, judged at its leftmost term.
 
@@ -46,8 +60,7 @@ def findings(tagged: DataFrame) -> DataFrame:
         sides = F.when(applies, F.split(said, _words(TERMS[kind]), 2))
         return F.struct(F.lit(kind).alias("finding_type"), sides.alias("sides"))
 
-    any_term = _words(term for terms in TERMS.values() for term in terms)
-    relevant = tagged.where(said.rlike(any_term) & ~said.rlike(_words(AIM_WORDS)))
+    relevant = tagged.where(states_finding())
     stated = relevant.select("*", F.inline(F.array(*map(sides_of_term, TERMS))))
 
     before, after = F.col("sides")[0], F.col("sides")[1]
