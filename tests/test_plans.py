@@ -15,7 +15,7 @@ from toxledger.literature.statements import findings
 from toxledger.operators.joins import connected_pairs, fan_out, lookup
 from toxledger.operators.phrases import find_phrases
 from toxledger.operators.profiling import profile_columns
-from toxledger.plans import cleaning, literature, stages, updates
+from toxledger.plans import cleaning, literature, reports, stages, updates
 
 LARGE_TABLES = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -212,3 +212,10 @@ def test_only_sentences_with_a_finding_are_shuffled(spark, small_export, final_p
     scans = re.findall(r"(.*)\n.*\n.*FileScan parquet \[[^]]*sentence#", final_plan(found))
     assert scans and all("endpoint|objective" in step for step in scans)
     assert rows(found) == rows(findings(literature.tag_publication_sentences(spark, small_export)))
+
+
+def test_only_the_drugs_that_make_the_cut_are_rolled_up(spark, small_export):
+    with patch.object(reports, "roll_up", wraps=roll_up) as rolled_up:
+        best = reports.gold_sample_rows(spark, small_export)
+    (trials,) = rolled_up.call_args.args
+    assert rows(trials.select("drug_name_clean").distinct()) == rows(best.select("drug_name"))

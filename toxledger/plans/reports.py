@@ -8,11 +8,12 @@ from toxledger.clinical.data import TrialData
 from toxledger.clinical.drugs import standardize_drugs
 from toxledger.clinical.events import event_names
 from toxledger.clinical.organs import primary_organs, with_primary_organ
-from toxledger.clinical.rollup import roll_up_computed
+from toxledger.clinical.rollup import DRUG, RULES, roll_up
 from toxledger.clinical.trials import drug_trials
 from toxledger.operators.profiling import commonest_values, count_values
 from toxledger.operators.ranking import exact_summary
 from toxledger.operators.rows import without_nulls
+from toxledger.operators.sieves import sift
 from toxledger.plans.publishing import GOLD_TABLE, SAMPLE_ROWS, store_coverage
 from toxledger.plans.stages import enriched_rows, with_toxicity
 from toxledger.sources.scratch import materialize
@@ -39,9 +40,16 @@ SHOWN_VALUES = {
 
 
 def _best_drugs(data: TrialData, count: int) -> DataFrame:
-    """The gold columns and rank of the best drugs, without storing any stage."""
-    scored = materialize(gold.with_score(roll_up_computed(enriched_rows(data))))
-    return gold.top_drugs(scored, count)
+    """The gold columns and rank of the best drugs, without storing any stage.
+
+    Ranks need no texts, so they come first, and only the drugs that make the cut are rolled up.
+    """
+    sources = (rule.source for rule in RULES.values())
+    trials = materialize(enriched_rows(data).select(DRUG, "row_no", *sources))
+    ranks = gold.top_ranks(gold.rank_keys_from_trials(gold.scoring_inputs(trials)), count)
+    ranks = materialize(ranks.select("drug_name", "drug_rank"))
+    best = sift(trials, ranks.select(F.col("drug_name").alias(DRUG)))
+    return materialize(roll_up(best).join(ranks, "drug_name"))
 
 
 def _gold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
