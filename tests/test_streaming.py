@@ -85,6 +85,20 @@ def test_a_short_run_leaves_no_changes_for_the_next_to_replay(spark, deliver, tm
     assert changes and all(path.with_suffix(".zip").exists() for path in changes)
 
 
+@pytest.mark.parametrize("step, entries", [(1, 1), (100_000, 32)])
+def test_only_far_apart_copies_take_state_of_their_own(spark, data, tmp_path, step, entries):
+    copies = ((number * step, "A", "x") for number in range(999))
+    lines = records("row_no study_id adverse_event_name", *copies)
+    (inbox := tmp_path / "inbox").mkdir()
+    pq.write_table(arrow_table("adverse_events", lines), inbox / "0.parquet")
+    job = events.StudySummaries(Workspace(spark, tmp_path))
+    query = job.start(read_inbox(spark, str(inbox), data.stored("adverse_events").schema))
+    query.awaitTermination()
+    passes = query.recentProgress[0].stateOperators
+    assert sorted(state.numRowsUpdated for state in passes) == [1, entries]
+    assert rows(job.result()) == [("A", "X", 1, 0, None, 999, None)]
+
+
 def test_summaries_equal_those_of_the_batch_job(run_stream, spark, data):
     totals = data.events.groupBy("study_id").agg(
         F.count("*").alias("event_rows"), F.max("reported_at").alias("last_reported_at")

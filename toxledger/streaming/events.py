@@ -10,7 +10,7 @@ from toxledger.clinical.organs import UNMAPPED, OrganRules
 from toxledger.functions.events import is_high_grade
 from toxledger.functions.times import utc_month
 from toxledger.operators.joins import lookup
-from toxledger.operators.ordered import top_per_group
+from toxledger.operators.ordered import top_lists
 from toxledger.operators.rows import filter_computed, union_all, without_nulls
 from toxledger.sources.scratch import cached
 from toxledger.sources.versioned import AppendTable, KeyedTable, TallyTable
@@ -20,13 +20,19 @@ from toxledger.streaming.job import StreamJob
 # The copies of one row are first spread over this many tasks.
 _SALTS = 32
 
+# Rows whose numbers differ only in this many low bits share a salt.
+_NEIGHBOR_BITS = 14
+
 
 def _first_arrivals(rows: DataFrame) -> DataFrame:
     """Each row of a stream that is distinct but for its ``row_no``, in the batch of its first copy.
 
     ``dropDuplicates`` sends all copies of a row to one task, so a salted pass thins them out first.
+    Neighboring rows share a salt, so that the copies within one report take a single entry of its
+    state. Numerous copies span many stretches of row numbers, and are spread all the same.
     """
-    salted = rows.withColumn("row_no", F.pmod(F.xxhash64("row_no"), F.lit(_SALTS)))
+    stretch = F.shiftright("row_no", _NEIGHBOR_BITS)
+    salted = rows.withColumn("row_no", F.pmod(F.xxhash64(stretch), F.lit(_SALTS)))
     return salted.dropDuplicates().drop("row_no").dropDuplicates()
 
 
@@ -118,23 +124,35 @@ class StudySummaries(StreamJob):
     def _update(self, additions: DataFrame, batch_id: int) -> None:
         by_name = additions.groupBy("study_id", "ae_name_clean")
         with cached(by_name.agg(F.min("row_no").alias("row_no"), *self._totals())) as tallies:
-            parts, span = [tallies], tallies.agg(F.min("study_id"), F.max("study_id")).first()
+            order = ["row_no", "ae_name_clean"]
+            named, entry = without_nulls(tallies, "ae_name_clean"), F.struct(*order)
+            names = top_lists(named, ["study_id"], order, LISTED_NAMES, entry, "first_names")
+            totals = tallies.groupBy("study_id").agg(*self._totals())
+            summaries = totals.join(names.hint("merge"), "study_id", "left")
+            summaries = summaries.withColumn("first_names", F.coalesce("first_names", F.array()))
             if self._summaries.exists():
+                span = tallies.agg(F.min("study_id"), F.max("study_id")).first()
                 nearby = self._summaries.read().where(F.col("study_id").between(*span))
-                stored = nearby.join(tallies.select("study_id").distinct(), "study_id", "left_semi")
-                stored_names = stored.select("study_id", F.inline("first_names"))
-                parts += [stored.drop("first_names"), stored_names]
-            self._summaries.upsert(self._merge(union_all(parts)), batch_id)
-
-    def _merge(self, parts: DataFrame) -> DataFrame:
-        """A name's first row only ever moves forward, so the stored first names are enough."""
-        named = without_nulls(parts, "ae_name_clean").groupBy("study_id", "ae_name_clean")
-        names = named.agg(F.min("row_no").alias("row_no"))
-        first = top_per_group(names, ["study_id"], ["row_no"], LISTED_NAMES, "position")
-        entries = first.select("study_id", F.struct("row_no", "ae_name_clean").alias("entry"))
-        totals = parts.groupBy("study_id").agg(*self._totals())
-        first_names = F.sort_array(F.collect_list("entry")).alias("first_names")
-        return union_all([totals, entries]).groupBy("study_id").agg(first_names, *self._totals())
+                summaries = self._merge(summaries, nearby)
+            self._summaries.upsert(summaries, batch_id)
+
+    def _merge(self, batch: DataFrame, stored: DataFrame) -> DataFrame:
+        """A name's first row only ever moves forward, so both sides' first names are enough."""
+        old = F.col("old")
+        nested = stored.select("study_id", F.struct("*").alias("old"))
+        paired = batch.join(nested, "study_id", "left")
+        entries = F.concat("first_names", F.coalesce(old["first_names"], F.array()))
+        merged = paired.select(
+            "study_id",
+            *(F.coalesce(F.col(n) + old[n], F.col(n), old[n]).alias(n) for n in self._SUMS),
+            *(F.greatest(name, old[name]).alias(name) for name in self._MAXIMA),
+            F.sort_array(entries).alias("entries"),
+        ).withColumn("names", F.col("entries.ae_name_clean"))
+        first_names = F.transform(
+            F.slice(F.array_distinct("names"), 1, LISTED_NAMES),
+            lambda name: F.get("entries", (F.array_position("names", name) - 1).cast("int")),
+        )
+        return merged.withColumn("first_names", first_names).drop("entries", "names")
 
 
 class MonthlyOrganCounts(StreamJob):
