@@ -1,5 +1,6 @@
 """Column expressions, against cases worked out by hand and against Python's own rules."""
 
+import json
 import random
 import sys
 from datetime import UTC, datetime
@@ -37,6 +38,17 @@ def test_strip_agrees_with_python(check):
     check(text.strip, {each: each.strip() for each in texts} | {None: None})
 
 
+def test_strip_agrees_with_python_at_the_edges_of_visible_ascii(check):
+    texts = random_texts("!~a  \x00\x1f\x7f\x85é\u3000")
+    check(text.strip, {each: each.strip() for each in texts})
+
+
+def test_json_strings_agree_with_python(check):
+    texts = random_texts('a !#[]~/"\\\n\x01\x7fé😀')
+    written = {each: json.dumps(each, ensure_ascii=False) for each in texts}
+    check(text.json_string, written | {None: None})
+
+
 def test_title_case_agrees_with_python(check):
     texts = random_texts("aZ  -5'_éÉβΒßǆﬁµªŉʼ注😀\u0301\n")
     check(text.title_case, {each: each.title() for each in texts} | {None: None})

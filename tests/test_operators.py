@@ -61,6 +61,13 @@ def test_first_distinct_keeps_order_cap_and_groups_of_nulls(spark, rng):
     assert {key: (values, count) for key, values, count in result} == expected
 
 
+def test_first_distinct_joins_its_values_with_a_separator(spark):
+    lines = [(1, "b", 4), (1, None, 1), (1, "", 2), (1, "b", 3), (1, "c", 5), (2, None, 6)]
+    table = frame(spark, "key int, value string, position int", lines)
+    listed = ordered.first_distinct(table, ["key"], "value", "position", 2, " | ")
+    assert rows(listed) == [(1, " | b", 3), (2, "", 0)]
+
+
 def test_commonest_breaks_ties_as_asked(spark):
     lines = [(1, "b", 1), (1, "a", 2), (1, None, 3), (1, None, 4), (2, None, 5)]
     table = frame(spark, "key int, value string, position int", lines)

@@ -6,11 +6,12 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows, settings
+from tests.support import frame, raw_frame, rows, settings
 from toxledger.clinical.data import TrialData
 from toxledger.clinical.events import event_names, top_events
 from toxledger.clinical.lineage import TRACED_COLUMNS, trace_first_values
 from toxledger.clinical.rollup import roll_up
+from toxledger.clinical.studies import study_conditions
 from toxledger.literature.statements import findings
 from toxledger.operators.joins import connected_pairs, fan_out, lookup
 from toxledger.operators.phrases import find_phrases
@@ -147,6 +148,20 @@ def test_names_are_listed_from_their_ranked_rows(spark, final_plan):
     assert rows(names) == [("A", "Rash; Cough", 2), ("B", "", 0)]
 
 
+def test_no_window_repeats_a_list_as_an_array_in_each_row(spark, small_export, final_plan):
+    plan = final_plan(stages.enriched_rows(TrialData(spark, small_export)))
+    assert "Window [listagg(" in plan
+    assert "Window [collect_list(" not in plan
+
+
+def test_both_lists_of_conditions_meet_without_being_collected(spark, final_plan):
+    columns = "study_id condition_name condition_mesh_id"
+    lines = [("A", "Gout", None), ("A", "", "D2"), ("A", "Gout", "D1"), ("B", None, "D3")]
+    conditions = study_conditions(raw_frame(spark, "conditions", columns, *lines))
+    assert "ObjectHashAggregate" not in final_plan(conditions)
+    assert rows(conditions) == [("A", "Gout; ", "D2; D1"), ("B", "", "D3")]
+
+
 def test_a_profile_shuffles_bare_values_and_tells_long_texts_apart(spark, final_plan):
     start = "x" * 200
     lines = [(1, None), (2, start + "a"), (3, start + "b"), (4, start + "a"), (5, "")]
